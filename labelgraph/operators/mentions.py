@@ -23,6 +23,17 @@ def _items(disease_list: str) -> Column:
     return F.split(disease_list, r"\|")
 
 
+def is_answered() -> Column:
+    """Whether a row's `disease_list` is a real answer rather than a failure. Never null."""
+    return F.coalesce("disease_list", F.lit(EXTRACTION_ERROR)) != EXTRACTION_ERROR
+
+
+def disease_names() -> Column:
+    """The cleaned names in a row's `disease_list`, as an array."""
+    terms = F.filter(_items("disease_list"), lambda item: is_term(item))
+    return F.transform(terms, lambda item: clean_name(item))
+
+
 def ask_for_diseases(passages: DataFrame, model: Responder) -> DataFrame:
     """Add the model's raw `disease_list`. Passages without a text are not asked about."""
     return model.ask(passages, questions.diseases(), "disease_list")
@@ -49,10 +60,10 @@ def extract_mentions(passages: DataFrame, model: Responder) -> DataFrame:
 
 def with_extraction_outcome(lists: DataFrame) -> DataFrame:
     """Add each passage's `n_mentions` and its `outcome`: missing, failed, none or found."""
-    n_mentions = F.array_size(F.filter(_items("disease_list"), lambda item: is_term(item)))
+    n_mentions = F.array_size(disease_names())
     outcome = (
         F.when(~has_text("text"), "missing")
-        .when(F.coalesce("disease_list", F.lit(EXTRACTION_ERROR)) == EXTRACTION_ERROR, "failed")
+        .when(~is_answered(), "failed")
         .when(F.col("n_mentions") > 0, "found")
         .otherwise("none")
     )
