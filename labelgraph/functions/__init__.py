@@ -11,3 +11,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """The value, for a new column that is costly to compute and is filtered on afterwards.
+
+    Spark moves a filter below the projection that defines its column, computing the column again
+    for each use. It cannot move it below a generator.
+    """
+    return F.explode(F.array(value))

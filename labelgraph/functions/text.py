@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from string import Formatter
+from string import Formatter, ascii_lowercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ UNICODE_SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
 ASCII_SPACE_RUN = r"\s+"
 UNICODE_SPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 MARKUP_TAG = r"<[^>]++>"
-NOT_IN_CLEAN_NAME = r"[^a-z0-9 ]+"
+
+# Spelled out, because Java matches a class of ranges many times slower when tasks run in parallel.
+NOT_IN_CLEAN_NAME = f"[^{ascii_lowercase}{digits} ]+"
 
 
 def has_text(text: ColumnOrName) -> Column:
@@ -75,9 +77,10 @@ def text_words(text: ColumnOrName) -> Column:
     return split_words(clean_name(F.regexp_replace(text, UNICODE_SPACE_RUN, " ")))
 
 
-def jaccard(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """Shared elements of two arrays over all their elements; null if both are empty."""
-    return F.try_divide(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right)))
+def edit_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The Levenshtein distance, which is just the difference in length if one holds the other."""
+    nested = F.contains(left, right) | F.contains(right, left)
+    return F.when(nested, F.abs(F.length(left) - F.length(right))).otherwise(F.levenshtein(left, right))
 
 
 def parse_name_set(text: ColumnOrName) -> Column:

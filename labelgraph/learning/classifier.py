@@ -10,11 +10,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelgraph.functions import ColumnOrName, as_column
+from labelgraph.functions import ColumnOrName, as_column, computed_once
+from labelgraph.runtime import materialize_measured
 from labelgraph.sources.stored import current_folder, mark_finished, next_folder
 
 HASHED_FEATURES = 1 << 16
 MAX_ITERATIONS = 30
+PRIOR_WEIGHT = 0.1
 
 # Sums over tasks differ in their last bits from run to run; this many decimals do not.
 STABLE_DECIMALS = 6
@@ -26,16 +28,16 @@ def is_held_out(hex_digest: ColumnOrName) -> Column:
 
 
 def token(kind: str, *values: ColumnOrName) -> Column:
-    """One feature: its kind and the values that it combines."""
-    return F.array_join(F.array(F.lit(kind), *(as_column(v).cast("string") for v in values)), ":", "")
+    """One feature: the hash of its kind and of the values that it combines."""
+    return F.hash(F.lit(kind), *(F.coalesce(as_column(v).cast("string"), F.lit("")) for v in values))
 
 
 def tokens(kind: str, values: ColumnOrName) -> Column:
     """One feature for each string in an array."""
-    return F.transform(values, lambda value: F.concat(F.lit(f"{kind}:"), value))
+    return F.transform(values, lambda value: token(kind, value))
 
 
-def _hashed(rows: DataFrame, n_features: int) -> DataFrame:
+def _as_vectors(rows: DataFrame, n_features: int) -> DataFrame:
     hashing = HashingTF(inputCol="tokens", outputCol="_features", numFeatures=n_features, binary=True)
     return hashing.transform(rows)
 
@@ -47,42 +49,45 @@ class TokenClassifier:
     model: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, n_classes: int = 2, balanced: bool = False) -> TokenClassifier:
-        """Learn `target`, a boolean or a class number. `balanced` gives all classes equal weight.
+    def train(
+        cls, examples: DataFrame, path: str, n_classes: int = 2, balanced: bool = False
+    ) -> TokenClassifier:
+        """Learn `target`, a boolean or a class number, and replace the model stored at `path`.
 
-        Each class also gets one example without tokens, so that a class may be absent.
+        `balanced` gives all classes equal weight. Each class also gets one light example
+        without tokens, so that a class may be absent.
         """
-        priors = examples.sparkSession.range(n_classes, numPartitions=1).select(F.array(), "id")
-        rows = examples.select("tokens", F.col("target").cast("long")).union(priors)
-        sizes = rows.agg(*(F.count_if(F.col("target") == target) for target in range(n_classes))).first()
+        spark, target = examples.sparkSession, F.col("target").cast("int")
+        distinct = examples.select("tokens", target).groupBy("tokens", "target").count()
+        totals = (F.sum(F.when(target == n, F.col("count"))) for n in range(n_classes))
+        rows, counted = materialize_measured(distinct, "training", F.array(*totals))
+        sizes = [size or 1 for size in counted]
         weights = [sum(sizes) / n_classes / size if balanced else 1.0 for size in sizes]
+        weighted = rows.select("tokens", "target", (F.col("count") * F.lit(weights)[target]).alias("_weight"))
+        priors = spark.range(n_classes, numPartitions=1).select(F.array(), "id", F.lit(PRIOR_WEIGHT))
         regression = LogisticRegression(
             featuresCol="_features",
             labelCol="target",
             weightCol="_weight",
             probabilityCol="probabilities",
-            predictionCol="",
-            rawPredictionCol="",
             regParam=1 / sum(sizes),
             standardization=False,
             maxIter=MAX_ITERATIONS,
         )
-        weighted = rows.withColumn("_weight", F.lit(weights)[F.col("target").cast("int")])
-        return cls(regression.fit(_hashed(weighted, HASHED_FEATURES)))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Replace `tokens` by `probabilities`, an array with one entry per class."""
-        scored = self.model.transform(_hashed(rows, self.model.numFeatures))
-        stable = F.transform(vector_to_array("probabilities"), lambda p: F.round(p, STABLE_DECIMALS))
-        return scored.withColumn("probabilities", stable).drop("tokens", "_features")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the model stored at `path`."""
         folder = next_folder(spark, path)
-        self.model.save(folder)
+        regression.fit(_as_vectors(weighted.union(priors), HASHED_FEATURES)).save(folder)
         mark_finished(spark, folder)
+        # A model fresh from training holds on to its session, which cannot be sent to tasks.
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TokenClassifier:
         """The model stored at `path`."""
         return cls(LogisticRegressionModel.load(current_folder(spark, path)))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Replace `tokens` by `probabilities`, an array with one entry per class."""
+        scored = self.model.transform(_as_vectors(rows, self.model.numFeatures))
+        raw = scored.withColumn("probabilities", computed_once(vector_to_array("probabilities")))
+        stable = (F.round(F.col("probabilities")[n], STABLE_DECIMALS) for n in range(self.model.numClasses))
+        return raw.select(*rows.drop("tokens").columns, F.array(*stable).alias("probabilities"))

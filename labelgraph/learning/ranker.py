@@ -39,9 +39,10 @@ def candidate_tokens(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("tokens", features)
 
 
-def fit_ranker(examples: DataFrame) -> TokenClassifier:
+def train_ranker(examples: DataFrame, path: str) -> TokenClassifier:
     """Learn from the examples that are not held out whether a candidate is the chosen one."""
-    return TokenClassifier.fit(examples.where("NOT held_out").withColumn("target", F.expr("curie = chosen_id")))
+    training = examples.where("NOT held_out").withColumn("target", F.expr("curie = chosen_id"))
+    return TokenClassifier.train(training, path)
 
 
 def pick_candidates(candidates: DataFrame, classifier: TokenClassifier) -> DataFrame:

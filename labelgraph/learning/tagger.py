@@ -10,11 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelgraph.functions.text import (
-    clean_name,
-    normalize_unicode_whitespace,
-    split_words,
-)
+from labelgraph.functions.text import clean_name, normalize_unicode_whitespace, split_words
 from labelgraph.learning.classifier import TokenClassifier, token
 from labelgraph.operators.dictionary import find_phrases, lexicon_phrases
 from labelgraph.runtime import materialize
@@ -30,19 +26,23 @@ def _span(start: Column, n_words: Column) -> Column:
     return F.struct(start.alias("word_pos"), n_words.alias("n_words"))
 
 
-def _tag_at(spans: str, position: Column) -> Column:
-    """The tag that an array of spans gives the word at a position."""
-    inside = F.exists(spans, lambda s: (s["word_pos"] < position) & (position < s["word_pos"] + s["n_words"]))
-    begins = F.array_contains(F.col(spans)["word_pos"], position)
-    return F.when(inside, CONTINUES).when(begins, BEGINS).otherwise(OUTSIDE)
+def _tags(spans: str) -> Column:
+    """The tag that an array of spans gives each of a sentence's `words`."""
+
+    def tag(_word: Column, at: Column) -> Column:
+        inside = F.exists(spans, lambda span: (at - span["word_pos"]).between(1, span["n_words"] - 1))
+        begins = F.exists(spans, lambda span: span["word_pos"] == at)
+        return F.when(inside, CONTINUES).when(begins, BEGINS).otherwise(OUTSIDE)
+
+    return F.transform("words", tag)
 
 
 def split_sentences(passages: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The sentences of each distinct text: raw `pieces`, cleaned `words` and dictionary `matches`."""
+    """The sentences of each distinct text: raw `pieces`, cleaned `words` and `listed` tags."""
     texts = passages.select(*TEXT, "text").dropDuplicates(TEXT)
     plain = normalize_unicode_whitespace(F.regexp_replace("text", HTML_TAG, " "))
     split = texts.select(*TEXT, F.posexplode(F.split(plain, SENTENCE_BREAK)).alias("number", "sentence"))
-    pieces = F.filter(F.split("sentence", " "), lambda piece: F.lower(piece).rlike("[a-z0-9]"))
+    pieces = F.filter(F.split("sentence", " "), lambda piece: clean_name(piece) != "")
     sentences = materialize(
         split.select(
             *TEXT,
@@ -54,7 +54,7 @@ def split_sentences(passages: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
     found = find_phrases(sentences.select("text_key", "words"), lexicon_phrases(lexicon))
     matches = found.groupBy("text_key").agg(F.collect_list(F.struct("word_pos", "n_words")).alias("matches"))
-    return sentences.join(matches, "text_key", "left")
+    return sentences.join(matches, "text_key", "left").withColumn("listed", _tags("matches")).drop("matches")
 
 
 def _word_tokens(sentences: DataFrame) -> DataFrame:
@@ -68,22 +68,22 @@ def _word_tokens(sentences: DataFrame) -> DataFrame:
         last = F.right(F.get("pieces", at + offset), F.lit(1))
         return F.when(last.isin(*",.:;"), last)
 
-    listed, opening = _tag_at("matches", at), F.array_join(F.slice("words", 2, 2), " ")
+    listed, opening = F.get("listed", at), F.array_join(F.slice("words", 2, 2), " ")
     features = F.array(
         *(token(f"word {offset}", word(offset)) for offset in (-2, -1, 0, 1)),
         token("pair", word(-1), word(0)),
         token("ending", F.right("word", F.lit(4))),
         token("marks", mark(-1), mark(0)),
-        token("listed", "listed", "listed_next"),
-        token("listed after", "listed", mark(-1), F.when(mark(-1).isNull(), word(-1))),
+        token("listed", listed, F.get("listed", at + 1)),
+        token("listed after", listed, mark(-1), F.when(mark(-1).isNull(), word(-1))),
         token("first word", F.get("words", 0)),
         token("opening", "relation", opening),
     )
     words = sentences.select("*", F.posexplode("words").alias("at", "word"))
-    return words.withColumns({"listed": listed, "listed_next": _tag_at("matches", at + 1)}).withColumn("tokens", features)
+    return words.withColumn("tokens", features)
 
 
-def fit_tagger(sentences: DataFrame, answers: DataFrame) -> TokenClassifier:
+def train_tagger(sentences: DataFrame, answers: DataFrame, path: str) -> TokenClassifier:
     """Learn from the texts in `answers`, which lists the `disease_names` extracted from each."""
 
     def places(name: Column) -> Column:
@@ -92,8 +92,8 @@ def fit_tagger(sentences: DataFrame, answers: DataFrame) -> TokenClassifier:
 
     names = answers.select(*TEXT, F.transform("disease_names", lambda name: split_words(name)).alias("names"))
     marked = sentences.join(names, TEXT).withColumn("truth", F.flatten(F.transform("names", places)))
-    examples = _word_tokens(marked).select("tokens", _tag_at("truth", F.col("at")).alias("target"))
-    return TokenClassifier.fit(materialize(examples, "words"), n_classes=3)
+    examples = _word_tokens(marked.withColumn("truth", _tags("truth")))
+    return TokenClassifier.train(examples.withColumn("target", F.get("truth", "at")), path, n_classes=3)
 
 
 def tag_mentions(sentences: DataFrame, classifier: TokenClassifier) -> DataFrame:

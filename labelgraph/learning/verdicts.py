@@ -58,10 +58,10 @@ def name_tokens(names: DataFrame) -> DataFrame:
     return names.withColumn("tokens", F.concat(tokens("word", words), tokens("ending", endings)))
 
 
-def fit_verdicts(examples: DataFrame) -> TokenClassifier:
+def train_verdicts(examples: DataFrame, path: str) -> TokenClassifier:
     """Learn `verdict` from the examples that are not held out, weighting both verdicts alike."""
     training = examples.where("NOT held_out").withColumnRenamed("verdict", "target")
-    return TokenClassifier.fit(training, balanced=True)
+    return TokenClassifier.train(training, path, balanced=True)
 
 
 def predict_verdicts(rows: DataFrame, classifier: TokenClassifier) -> DataFrame:

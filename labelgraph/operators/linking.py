@@ -90,12 +90,12 @@ def rerank_links(links: DataFrame, candidates: DataFrame, model: Responder) -> D
 
     Only unverified names are asked about. A reply that is not a candidate counts as no choice.
     """
-    doubted = candidates.join(links.where(~F.col("verified")), NAME, "left_semi")
-    replies = model.ask(lookup.format_candidates(doubted), questions.by_entity_type("choose", "name"))
+    offered = links.join(lookup.format_candidates(candidates), NAME, "left")
+    doubted = F.when(~F.col("verified") & F.col("curies").isNotNull(), F.col("name"))
+    replies = model.ask(offered, questions.by_entity_type("choose", doubted))
     pick = strip_ascii("answer")
-    picks = replies.select(*NAME, F.when(F.array_contains("curies", pick), pick).alias("chosen_id"))
-    chosen = F.when(F.col("verified"), F.col("first_id")).otherwise(F.col("chosen_id"))
-    return links.join(picks, NAME, "left").withColumn("chosen_id", chosen)
+    chosen = F.when(F.col("verified"), F.col("first_id")).when(F.array_contains("curies", pick), pick)
+    return replies.select(*links.columns, chosen.alias("chosen_id"))
 
 
 def with_link_status(links: DataFrame) -> DataFrame:
@@ -120,13 +120,10 @@ def link_entities(
     The first hit under prefix search is kept if the model verifies it. Otherwise the model
     chooses among `k` candidates found without prefix search. The choice is then normalized.
     """
-    synonyms = lookup.distinct_synonyms(lexicon)
-    by_words = materialize(lookup.word_matches(names, synonyms), "matches")
-    matches = by_words.union(lookup.prefix_matches(names, synonyms))
-    hits = lookup.rank_matches(matches, lexicon, k=1, prefix=True)
+    matches = materialize(lookup.match_concepts(names, lexicon, k, prefix=True), "matches")
+    hits = lookup.rank_concepts(matches, k=1, prefix=True)
     first = names.join(hits.selectExpr(*NAME, "curie AS first_id", "label AS first_label"), NAME, "left")
-    verified = materialize(verify_links(first, model), "verified")
-    chosen = rerank_links(verified, lookup.rank_matches(by_words, lexicon, k), model)
+    chosen = rerank_links(verify_links(first, model), lookup.rank_concepts(matches, k), model)
     return with_link_status(normalize_ids(chosen, "chosen_id", equivalences, "final_id", "final_label"))
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelgraph.functions import ColumnOrName
-from labelgraph.functions.text import clean_name, has_text, jaccard, split_words, word_set
+from labelgraph.functions import ColumnOrName, computed_once
+from labelgraph.functions.text import clean_name, edit_distance, has_text, word_set
 from labelgraph.operators.joins import attach
 from labelgraph.operators.ordering import first_row, top_rows
 from labelgraph.schemas import NAME
@@ -19,27 +19,25 @@ from labelgraph.schemas import NAME
 MAX_CANDIDATES = 30
 STRINGS_PER_SLICE = 20_000
 
-SYNONYM = ["entity_type", "synonym"]
-WORD = ["entity_type", "word"]
+SYNONYM = ["synonym", "entity_type"]
+WORD = ["word", "entity_type"]
+BY_NAME = ["name", "entity_type"]
+
+
+def _cleaned(rows: DataFrame, column: str) -> DataFrame:
+    cleaned = rows.withColumn(column, computed_once(clean_name(column)))
+    return cleaned.where(has_text(column) & F.col("entity_type").isNotNull())
 
 
 def distinct_names(rows: DataFrame, **columns: ColumnOrName) -> DataFrame:
     """The distinct cleaned names in some columns, each given under its entity type."""
-    typed = [
-        F.struct(F.lit(entity_type).alias("entity_type"), clean_name(column).alias("name"))
-        for entity_type, column in columns.items()
-    ]
-    return rows.select(F.inline(F.array(*typed))).where(has_text("name")).distinct()
+    by_type = F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))
+    return _cleaned(rows.select(F.explode(by_type).alias(*NAME)), "name").distinct()
 
 
 def searchable(lexicon: DataFrame) -> DataFrame:
     """The lexicon with its synonyms cleaned like names, without those that cleaning empties."""
-    return lexicon.withColumn("synonym", clean_name("synonym")).where(has_text("synonym"))
-
-
-def distinct_synonyms(lexicon: DataFrame) -> DataFrame:
-    """Each `entity_type` and cleaned `synonym` once."""
-    return searchable(lexicon).select(*SYNONYM).distinct()
+    return _cleaned(lexicon, "synonym")
 
 
 def word_matches(
@@ -51,80 +49,103 @@ def word_matches(
     one: the word that is rarest on the other side. Common words are thus followed only by strings
     that have no others, and their long lists are cut into slices for different tasks.
     """
-    is_name = F.col("is_name")
-    strings = names.select("entity_type", F.col("name").alias("text"), F.lit(True).alias("is_name"))
-    strings = strings.union(synonyms.select(*SYNONYM, F.lit(False)))
+    strings = names.selectExpr("name AS text", "entity_type", "true AS is_name").union(
+        synonyms.selectExpr(*SYNONYM, "false")
+    )
     words = strings.withColumn("word", F.explode(word_set("text")))
     usage = words.groupBy(*WORD).agg(
-        F.count_if(is_name).alias("n_names"), F.count_if(~is_name).alias("n_synonyms")
+        F.expr("count_if(is_name) AS n_names"), F.expr("count_if(NOT is_name) AS n_synonyms")
     )
     counted = attach(words, usage.where("n_names > 0 AND n_synonyms > 0"), WORD).selectExpr(
         *words.columns,
         "coalesce(if(is_name, n_names, n_synonyms), 0) AS n_here",
         "coalesce(if(is_name, n_synonyms, n_names), 0) AS n_across",
     )
-
-    def slices(count: str) -> Column:
-        return F.ceil(F.col(count) / strings_per_slice)
-
-    rarest = first_row(counted.drop("n_here"), ["text", "entity_type", "is_name"], ["n_across", "word"])
-    parts = rarest.where("n_across > 0").select(
-        *WORD,
-        (~is_name).alias("is_name"),
-        F.col("text").alias("part"),
-        F.explode(F.sequence(F.lit(0), slices("n_across") - 1)).alias("slice"),
+    rarest = counted.groupBy(*strings.columns).agg(F.expr("min(struct(n_across, word)) AS rarest"))
+    parts = rarest.where("rarest.n_across > 0").selectExpr(
+        "rarest.word",
+        "entity_type",
+        "NOT is_name AS is_name",
+        "text AS part",
+        f"explode(sequence(0, rarest.n_across DIV {strings_per_slice})) AS slice",
     )
-    wholes = counted.where("n_here > 0").select(
+    wholes = counted.where("n_here > 0").selectExpr(
         *WORD,
         "is_name",
-        F.col("text").alias("whole"),
-        F.pmod(F.xxhash64("text"), F.greatest(slices("n_here"), F.lit(1))).alias("slice"),
+        "text AS whole",
+        f"pmod(xxhash64(text), n_here DIV {strings_per_slice} + 1) AS slice",
     )
-    contained = F.size(F.array_except(split_words("part"), F.split("whole", " "))) == 0
-    pairs = attach(wholes, parts, [*WORD, "is_name", "slice"], "inner").where(contained)
-    return pairs.selectExpr(
+    contained = F.size(F.array_except(word_set("part"), F.split("whole", " "))) == 0
+    pairs = attach(wholes, parts, [*WORD, "is_name", "slice"], "inner")
+    return pairs.where(F.when(F.expr("part = whole"), F.col("is_name")).otherwise(contained)).selectExpr(
         "entity_type", "if(is_name, whole, part) AS name", "if(is_name, part, whole) AS synonym"
     )
 
 
 def prefix_matches(names: DataFrame, synonyms: DataFrame) -> DataFrame:
-    """The `name, synonym` pairs in which the synonym starts with the name.
+    """The `name, synonym` pairs in which the name is a start of the synonym that ends mid-word.
 
-    Every start of every synonym is looked up among the names, so nothing is compared in vain and
-    the work grows with the lexicon's length in characters.
+    Each such start is looked up among the names, so nothing is compared in vain and the work
+    grows with the lexicon's length. Starts made of whole words are among the word matches.
     """
-    starts = synonyms.withColumn("length", F.explode(F.sequence(F.lit(1), F.length("synonym"))))
-    starts = starts.select("entity_type", F.left("synonym", "length").alias("name"), "synonym")
-    return attach(starts, names.select(*NAME), NAME, "left_semi")
+    cuts = synonyms.selectExpr("*", "explode(sequence(1, length(synonym) - 1)) AS cut")
+    starts = cuts.where("NOT contains(substr(synonym, cut, 2), ' ')").selectExpr(
+        "entity_type", "left(synonym, cut) AS name", "synonym"
+    )
+    return attach(starts, names, NAME, "left_semi")
 
 
-def rank_matches(matches: DataFrame, lexicon: DataFrame, k: int, prefix: bool = False) -> DataFrame:
-    """The best `k` concepts per name: `rank, curie, label, score, match_kind`.
+def match_synonyms(names: DataFrame, lexicon: DataFrame, prefix: bool = False) -> DataFrame:
+    """All matching `name, synonym` pairs. Pairs may repeat."""
+    synonyms = searchable(lexicon).select(*SYNONYM).distinct()
+    matches = word_matches(names, synonyms)
+    return matches.union(prefix_matches(names, synonyms)) if prefix else matches
 
-    Equal strings come first, then under `prefix` the synonyms that start with the name. Ties go
-    to the higher Jaccard `score` of the word sets, the lower edit distance, curie and label.
+
+def unmatched_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The names that not even prefix search finds."""
+    matched = match_synonyms(names, lexicon, prefix=True).select(*NAME).distinct()
+    return names.join(matched, NAME, "left_anti")
+
+
+def match_concepts(names: DataFrame, lexicon: DataFrame, k: int, prefix: bool = False) -> DataFrame:
+    """The concepts that can be among the best `k` of each name, with how well their synonym fits.
+
+    `score` is the Jaccard similarity of the word sets, `distance` the edit distance, and
+    `by_words` tells whether the match holds without prefix search.
     """
     # Concepts that share a synonym tie on everything but their curie, so only the first k of them
     # can be among the best k of any name.
     concepts = searchable(lexicon).select(*SYNONYM, "curie", "label")
     if k > 1:
-        concepts = concepts.groupBy("synonym", "entity_type", "curie").agg(F.min("label").alias("label"))
-    concepts = top_rows(concepts, ["synonym", "entity_type"], ["curie", "label"], k).drop("rank")
+        concepts = concepts.groupBy(*SYNONYM, "curie").agg(F.min("label").alias("label"))
+    leading = top_rows(concepts, SYNONYM, ["curie", "label"], k).drop("rank")
+
+    n_shared = F.size(F.array_intersect(word_set("name"), word_set("synonym")))
+    sizes = F.size(word_set("name")), F.size(word_set("synonym"))
+    return attach(match_synonyms(names, lexicon, prefix), leading, SYNONYM, "inner").withColumns(
+        {
+            "score": n_shared / (sizes[0] + sizes[1] - n_shared),
+            "distance": edit_distance("name", "synonym"),
+            "by_words": n_shared == F.least(*sizes),
+        }
+    )
+
+
+def rank_concepts(matches: DataFrame, k: int, prefix: bool = False) -> DataFrame:
+    """The best `k` different concepts per name: `rank, curie, label, score, match_kind`.
 
+    Equal strings come first, then under `prefix` the synonyms that start with the name. Ties go
+    to the higher score, the lower edit distance, then curie and label.
+    """
     name, synonym = F.col("name"), F.col("synonym")
     kind = F.when(name == synonym, "equal").when(F.lit(prefix) & synonym.startswith(name), "prefix")
-    scored = attach(matches, concepts, SYNONYM, "inner").select(
-        *NAME,
-        "curie",
-        "label",
-        jaccard(split_words(name), split_words(synonym)).alias("score"),
-        kind.otherwise("words").alias("match_kind"),
-        F.levenshtein(name, synonym).alias("distance"),
-    )
+    rows = matches if prefix else matches.where("by_words")
+    rows = rows.withColumn("match_kind", kind.otherwise("words")).drop("synonym", "by_words")
     order = ["match_kind", -F.col("score"), "distance", "curie", "label"]
     if k > 1:
-        scored = first_row(scored, ["name", "entity_type", "curie"], order)
-    ranked = top_rows(scored, ["name", "entity_type"], order, k)
+        rows = first_row(rows, [*BY_NAME, "curie"], order)
+    ranked = top_rows(rows, BY_NAME, order, k)
     return ranked.select(*NAME, "rank", "curie", "label", "score", "match_kind")
 
 
@@ -132,11 +153,7 @@ def lookup_candidates(
     names: DataFrame, lexicon: DataFrame, k: int = MAX_CANDIDATES, prefix: bool = False
 ) -> DataFrame:
     """Up to `k` ranked candidates for each name. Names without a match give no row."""
-    synonyms = distinct_synonyms(lexicon)
-    matches = word_matches(names, synonyms)
-    if prefix:
-        matches = matches.union(prefix_matches(names, synonyms))
-    return rank_matches(matches, lexicon, k, prefix)
+    return rank_concepts(match_concepts(names, lexicon, k, prefix), k, prefix)
 
 
 def resolve_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from labelgraph.operators.call_log import succeeded
 from labelgraph.operators.cleaning import EXTRACTION_ERROR, clean_terms, drop_missing, is_term
 from labelgraph.operators.counts import stage_yield
 from labelgraph.operators.enrichment import Responder
-from labelgraph.schemas import CONTRAINDICATION, DISEASE, DRUG, RELATIONS
+from labelgraph.operators.joins import stack
+from labelgraph.operators.lookup import distinct_names
+from labelgraph.schemas import CONTRAINDICATION, RELATIONS
 
 PREVENTATIVE_TAG = " (PREVENTATIVE)"
 
@@ -112,7 +114,6 @@ def extract_list_items(passages: DataFrame, model: Responder) -> DataFrame:
 def names_to_link(passages: DataFrame, log: DataFrame) -> DataFrame:
     """Every distinct cleaned name: the passages' drugs and all diseases the model ever listed."""
     lists = log.where(succeeded() & F.col("task").isin(*RELATIONS))
-    drugs = passages.select(F.lit(DRUG).alias("entity_type"), F.col("drug_name").alias("name"))
-    diseases = lists.select(F.lit(DISEASE), F.explode(_items("response")))
-    names = drugs.union(diseases).withColumn("name", clean_name("name"))
-    return names.distinct().where(has_text("name"))
+    listed = lists.select(F.explode(_items("response")).alias("disease_name"))
+    named = stack([passages.select("drug_name"), listed])
+    return distinct_names(named, drug="drug_name", disease="disease_name")

@@ -35,8 +35,7 @@ def learn_link_verifier(spark: SparkSession, data_dir: str, output_dir: str | No
     pairs = split_pair_key(asked, "request", "name", "label")
     typed = pairs.withColumn("entity_type", F.substring_index("task", "_", -1))
     examples = materialize(verdicts.link_tokens(typed, inputs["lexicon"]), "examples")
-    classifier = verdicts.fit_verdicts(examples)
-    classifier.save(spark, outputs.path("model"))
+    classifier = verdicts.train_verdicts(examples, outputs.path("model"))
     judged = verdicts.predict_verdicts(examples.where("held_out"), classifier)
     predictions = outputs.save("predictions", judged.select("task", "request", "verdict", "probability", "predicted"))
     outputs.save("quality", verdicts.verdict_quality(predictions))
@@ -51,8 +50,7 @@ def learn_drug_tags(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     def learn(task: str) -> DataFrame:
         own = examples.where(F.col("task") == task)
-        classifier = verdicts.fit_verdicts(own)
-        classifier.save(spark, outputs.path(f"{task}_model"))
+        classifier = verdicts.train_verdicts(own, outputs.path(f"{task}_model"))
         return verdicts.predict_verdicts(own.where("held_out"), classifier)
 
     judged = stack(side_by_side(spark, *(partial(learn, task) for task in tasks)))
@@ -67,8 +65,7 @@ def learn_candidate_ranker(spark: SparkSession, data_dir: str, output_dir: str |
     names = mentions.names_to_link(inputs["passages"], inputs["replies"])
     chosen = ranker.choice_examples(lookup_candidates(names, inputs["lexicon"]), inputs["replies"])
     examples = materialize(ranker.candidate_tokens(chosen), "examples")
-    classifier = ranker.fit_ranker(examples)
-    classifier.save(spark, outputs.path("model"))
+    classifier = ranker.train_ranker(examples, outputs.path("model"))
     held_out = examples.where("held_out")
     picked = ranker.pick_candidates(held_out, classifier)
     return outputs.save_all(
@@ -87,15 +84,14 @@ def learn_mention_extractor(spark: SparkSession, data_dir: str, output_dir: str
         lambda: materialize(asked.select("passage_id", *tagger.TEXT, "disease_list"), "lists"),
         lambda: materialize(tagger.split_sentences(passages, inputs["lexicon"]), "sentences"),
     )
-    answered = lists.where(mentions.is_answered())
-    taught = answered.where(~held_out).select(*tagger.TEXT, "disease_list").distinct()
-    classifier = tagger.fit_tagger(sentences, taught.withColumn("disease_names", mentions.disease_names()))
-    classifier.save(spark, outputs.path("model"))
+    taught = lists.where(~held_out & mentions.is_answered()).select(*tagger.TEXT, "disease_list").distinct()
+    answers = taught.withColumn("disease_names", mentions.disease_names())
+    classifier = tagger.train_tagger(sentences, answers, outputs.path("model"))
 
     tagged = tagger.tag_mentions(sentences.where(held_out), classifier)
     found = attach(lists.where(held_out), tagged, tagger.TEXT, "inner")
     predictions = outputs.save("predictions", found.select("passage_id", "disease_name"))
-    judged = answered.where(held_out)
+    judged = lists.where(held_out & F.col("disease_list").isNotNull())
     quality = tagger.mention_quality(predictions.join(judged, "passage_id", "left_semi"), mentions.mentions_in(judged))
     outputs.save("quality", quality)
     return predictions

@@ -49,8 +49,9 @@ def prefer_namespace(spark: SparkSession, data_dir: str, namespace: str = "RXCUI
 
 def misspelled_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a near spelling from the lexicon for names that the search cannot resolve."""
-    unresolved = resolve_names(spark, data_dir).where(F.col("curie").isNull())
-    return spelling.suggest_spellings(unresolved, Inputs(spark, data_dir)["lexicon"])
+    inputs = Inputs(spark, data_dir)
+    unresolved = lookup.unmatched_names(_names(inputs), inputs["lexicon"])
+    return spelling.suggest_spellings(unresolved, inputs["lexicon"])
 
 
 def link_entities(
