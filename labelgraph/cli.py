@@ -68,7 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("data_dir", help="folder of the input tables")
     run.add_argument("output_dir")
-    run.add_argument("options", nargs="*", metavar="NAME=VALUE", help="the job's further parameters")
+    run.add_argument(
+        "options", nargs="*", metavar="NAME=VALUE", help="the job's further parameters"
+    )
 
     build = commands.add_parser("build", help="build all lists, going on from any saved steps")
     build.set_defaults(command=_build)
@@ -88,7 +90,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("labelgraph").config("spark.ui.enabled", False).getOrCreate()
+    return SparkSession.builder.appName("labelgraph").config(
+        "spark.ui.enabled", False
+    ).getOrCreate()
 
 
 def _list_jobs(_args: argparse.Namespace) -> None:
@@ -101,7 +105,9 @@ def _job_options(job: Callable, settings: Sequence[str]) -> dict[str, Any]:
     options = {}
     for name, _, text in (setting.partition("=") for setting in settings):
         try:
-            options[name] = OPTION_READERS[parameters[name].annotation.removesuffix(" | None")](text)
+            options[name] = OPTION_READERS[
+                parameters[name].annotation.removesuffix(" | None")
+            ](text)
         except (KeyError, ValueError) as error:
             raise SystemExit(f"{job.__name__} cannot take {name}={text}") from error
     return options

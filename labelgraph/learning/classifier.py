@@ -29,7 +29,9 @@ def is_held_out(hex_digest: ColumnOrName) -> Column:
 
 def token(kind: str, *values: ColumnOrName) -> Column:
     """One feature: the hash of its kind and of the values that it combines."""
-    return F.hash(F.lit(kind), *(F.coalesce(as_column(v).cast("string"), F.lit("")) for v in values))
+    return F.hash(
+        F.lit(kind), *(F.coalesce(as_column(v).cast("string"), F.lit("")) for v in values)
+    )
 
 
 def tokens(kind: str, values: ColumnOrName) -> Column:
@@ -38,7 +40,9 @@ def tokens(kind: str, values: ColumnOrName) -> Column:
 
 
 def _as_vectors(rows: DataFrame, n_features: int) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="_features", numFeatures=n_features, binary=True)
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="_features", numFeatures=n_features, binary=True
+    )
     return hashing.transform(rows)
 
 
@@ -63,8 +67,12 @@ class TokenClassifier:
         rows, counted = materialize_measured(distinct, "training", F.array(*totals))
         sizes = [size or 1 for size in counted]
         weights = [sum(sizes) / n_classes / size if balanced else 1.0 for size in sizes]
-        weighted = rows.select("tokens", "target", (F.col("count") * F.lit(weights)[target]).alias("_weight"))
-        priors = spark.range(n_classes, numPartitions=1).select(F.array(), "id", F.lit(PRIOR_WEIGHT))
+        weighted = rows.select(
+            "tokens", "target", (F.col("count") * F.lit(weights)[target]).alias("_weight")
+        )
+        priors = spark.range(n_classes, numPartitions=1).select(
+            F.array(), "id", F.lit(PRIOR_WEIGHT)
+        )
         regression = LogisticRegression(
             featuresCol="_features",
             labelCol="target",
@@ -89,5 +97,8 @@ class TokenClassifier:
         """Replace `tokens` by `probabilities`, an array with one entry per class."""
         scored = self.model.transform(_as_vectors(rows, self.model.numFeatures))
         raw = scored.withColumn("probabilities", computed_once(vector_to_array("probabilities")))
-        stable = (F.round(F.col("probabilities")[n], STABLE_DECIMALS) for n in range(self.model.numClasses))
+        stable = (
+            F.round(F.col("probabilities")[n], STABLE_DECIMALS)
+            for n in range(self.model.numClasses)
+        )
         return raw.select(*rows.drop("tokens").columns, F.array(*stable).alias("probabilities"))

@@ -13,21 +13,27 @@ from labelgraph.schemas import NAME
 
 
 def choice_examples(candidates: DataFrame, log: DataFrame) -> DataFrame:
-    """The candidates of the names for which the model chose one, with `chosen_id` and `held_out`."""
+    """The candidates of each name that has a valid choice, with `chosen_id` and `held_out`."""
     choices = latest_answers(log, "choose_drug", "choose_disease").select(
         F.substring_index("task", "_", -1), "request", strip_ascii("response")
     )
     offered = F.bool_or(F.col("curie") == F.col("chosen_id")).over(Window.partitionBy(*NAME))
-    examples = candidates.join(choices.toDF(*NAME, "chosen_id"), NAME).withColumn("offered", offered)
-    return examples.where("offered").drop("offered").withColumn("held_out", is_held_out(digest("name")))
+    examples = candidates.join(
+        choices.toDF(*NAME, "chosen_id"), NAME
+    ).withColumn("offered", offered)
+    return examples.where("offered").drop("offered").withColumn(
+        "held_out", is_held_out(digest("name"))
+    )
 
 
 def candidate_tokens(candidates: DataFrame) -> DataFrame:
-    """Add `tokens`: the candidate's namespace, how well it matches, and how it stands to its rivals."""
+    """Add `tokens`: the candidate's namespace, its fit, and how it stands to its rivals."""
     namespace = F.substring_index("curie", ":", 1)
     rivals = Window.partitionBy(*NAME).orderBy("rank")
     ties_with_first = F.col("score") == F.first("score").over(rivals)
-    leads_namespace = F.array_position(F.collect_list(namespace).over(rivals), namespace) == F.col("rank")
+    leads_namespace = F.array_position(
+        F.collect_list(namespace).over(rivals), namespace
+    ) == F.col("rank")
     features = F.array(
         token("namespace", "entity_type", namespace),
         token("after", namespace, F.first(namespace).over(rivals), ties_with_first),
@@ -57,4 +63,6 @@ def ranker_quality(examples: DataFrame, picked: DataFrame) -> DataFrame:
     methods = picked.select(F.lit("learned").alias("method"), right).union(
         examples.where("rank = 1").select(F.lit("first_candidate"), right)
     )
-    return methods.groupBy("method").agg(F.count("*").alias("n_names"), F.count_if("right").alias("n_right"))
+    return methods.groupBy("method").agg(
+        F.count("*").alias("n_names"), F.count_if("right").alias("n_right")
+    )

@@ -92,13 +92,20 @@ def suggest(model: RepurposingModel, edges: DataFrame, k: int = 10) -> DataFrame
     seen = edges.select(*PAIR).distinct()
     needs = model.families.join(seen.groupBy("drug_id").count(), "drug_id", "left")
     last = F.coalesce("count", F.lit(0)) + k - 1
-    blocks = needs.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(PLACES_PER_TASK))))
+    blocks = needs.withColumn(
+        "first", F.explode(F.sequence(F.lit(0), last, F.lit(PLACES_PER_TASK)))
+    )
     places = (
         blocks.repartition("drug_id", "first")
         .withColumn("family", F.explode(F.array_distinct(F.array("family", F.lit(EVERYONE)))))
-        .withColumn("place", F.explode(F.sequence("first", F.least(last, F.col("first") + PLACES_PER_TASK - 1))))
+        .withColumn(
+            "place",
+            F.explode(F.sequence("first", F.least(last, F.col("first") + PLACES_PER_TASK - 1))),
+        )
+    )
+    offers = attach(
+        places.select("drug_id", "family", "place"), model.rankings, ["family", "place"], "inner"
     )
-    offers = attach(places.select("drug_id", "family", "place"), model.rankings, ["family", "place"], "inner")
     best = offers.groupBy(*PAIR).agg(F.max("score").alias("score")).join(seen, PAIR, "left_anti")
     ranked = top_rows(best, ["drug_id"], [F.desc("score"), "disease_id"], k)
     return ranked.select("drug_id", "rank", "disease_id", "score")
@@ -106,7 +113,9 @@ def suggest(model: RepurposingModel, edges: DataFrame, k: int = 10) -> DataFrame
 
 def by_popularity(model: RepurposingModel) -> RepurposingModel:
     """The baseline that offers every drug the diseases that most drugs treat."""
-    return model._replace(families=model.families.withColumn("family", F.lit(EVERYONE).cast("long")))
+    return model._replace(
+        families=model.families.withColumn("family", F.lit(EVERYONE).cast("long"))
+    )
 
 
 def count_found(later_edges: DataFrame, **suggestions: DataFrame) -> DataFrame:
@@ -114,4 +123,6 @@ def count_found(later_edges: DataFrame, **suggestions: DataFrame) -> DataFrame:
     later = later_edges.where(F.col("relation") == INDICATION).select(*PAIR).distinct()
     offered = stack(rows.withColumn("method", F.lit(name)) for name, rows in suggestions.items())
     checked = offered.join(later.withColumn("found", F.lit(True)), PAIR, "left")
-    return checked.groupBy("method").agg(F.count("*").alias("n_suggested"), F.count("found").alias("n_found"))
+    return checked.groupBy("method").agg(
+        F.count("*").alias("n_suggested"), F.count("found").alias("n_found")
+    )

@@ -30,7 +30,9 @@ def _tags(spans: str) -> Column:
     """The tag that an array of spans gives each of a sentence's `words`."""
 
     def tag(_word: Column, at: Column) -> Column:
-        inside = F.exists(spans, lambda span: (at - span["word_pos"]).between(1, span["n_words"] - 1))
+        inside = F.exists(
+            spans, lambda span: (at - span["word_pos"]).between(1, span["n_words"] - 1)
+        )
         begins = F.exists(spans, lambda span: span["word_pos"] == at)
         return F.when(inside, CONTINUES).when(begins, BEGINS).otherwise(OUTSIDE)
 
@@ -41,7 +43,9 @@ def split_sentences(passages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The sentences of each distinct text: raw `pieces`, cleaned `words` and `listed` tags."""
     texts = passages.select(*TEXT, "text").dropDuplicates(TEXT)
     plain = normalize_unicode_whitespace(F.regexp_replace("text", HTML_TAG, " "))
-    split = texts.select(*TEXT, F.posexplode(F.split(plain, SENTENCE_BREAK)).alias("number", "sentence"))
+    split = texts.select(
+        *TEXT, F.posexplode(F.split(plain, SENTENCE_BREAK)).alias("number", "sentence")
+    )
     pieces = F.filter(F.split("sentence", " "), lambda piece: clean_name(piece) != "")
     sentences = materialize(
         split.select(
@@ -53,8 +57,12 @@ def split_sentences(passages: DataFrame, lexicon: DataFrame) -> DataFrame:
         "sentences",
     )
     found = find_phrases(sentences.select("text_key", "words"), lexicon_phrases(lexicon))
-    matches = found.groupBy("text_key").agg(F.collect_list(F.struct("word_pos", "n_words")).alias("matches"))
-    return sentences.join(matches, "text_key", "left").withColumn("listed", _tags("matches")).drop("matches")
+    matches = found.groupBy("text_key").agg(
+        F.collect_list(F.struct("word_pos", "n_words")).alias("matches")
+    )
+    return sentences.join(matches, "text_key", "left").withColumn(
+        "listed", _tags("matches")
+    ).drop("matches")
 
 
 def _word_tokens(sentences: DataFrame) -> DataFrame:
@@ -87,18 +95,30 @@ def train_tagger(sentences: DataFrame, answers: DataFrame, path: str) -> TokenCl
     """Learn from the texts in `answers`, which lists the `disease_names` extracted from each."""
 
     def places(name: Column) -> Column:
-        spans = F.transform("words", lambda word, at: F.when(word == F.get(name, 0), _span(at, F.size(name))))
-        return F.filter(spans, lambda span: F.slice("words", span["word_pos"] + 1, span["n_words"]) == name)
-
-    names = answers.select(*TEXT, F.transform("disease_names", lambda name: split_words(name)).alias("names"))
-    marked = sentences.join(names, TEXT).withColumn("truth", F.flatten(F.transform("names", places)))
+        spans = F.transform(
+            "words", lambda word, at: F.when(word == F.get(name, 0), _span(at, F.size(name)))
+        )
+        return F.filter(
+            spans, lambda span: F.slice("words", span["word_pos"] + 1, span["n_words"]) == name
+        )
+
+    names = answers.select(
+        *TEXT, F.transform("disease_names", lambda name: split_words(name)).alias("names")
+    )
+    marked = sentences.join(names, TEXT).withColumn(
+        "truth", F.flatten(F.transform("names", places))
+    )
     examples = _word_tokens(marked.withColumn("truth", _tags("truth")))
-    return TokenClassifier.train(examples.withColumn("target", F.get("truth", "at")), path, n_classes=3)
+    return TokenClassifier.train(
+        examples.withColumn("target", F.get("truth", "at")), path, n_classes=3
+    )
 
 
 def tag_mentions(sentences: DataFrame, classifier: TokenClassifier) -> DataFrame:
     """The distinct `disease_name` values that the tagger finds in each text."""
-    scored = classifier.score(_word_tokens(sentences).select(*TEXT, "text_key", "at", "word", "tokens"))
+    scored = classifier.score(
+        _word_tokens(sentences).select(*TEXT, "text_key", "at", "word", "tokens")
+    )
     chance = F.col("probabilities")
     inside = scored.where(chance[OUTSIDE] < 0.5)
     sentence = Window.partitionBy("text_key").orderBy("at")
@@ -114,7 +134,9 @@ def mention_quality(predicted: DataFrame, truth: DataFrame) -> DataFrame:
     """Precision, recall and F1 over distinct `passage_id, disease_name` pairs."""
     pair = ["passage_id", "disease_name"]
     both = predicted.selectExpr(*pair, "true AS predicted").union(truth.selectExpr(*pair, "false"))
-    pairs = both.groupBy(*pair).agg(F.max("predicted").alias("said"), (~F.min("predicted")).alias("real"))
+    pairs = both.groupBy(*pair).agg(
+        F.max("predicted").alias("said"), (~F.min("predicted")).alias("real")
+    )
     return pairs.selectExpr(
         "count_if(said) AS n_predicted",
         "count_if(real) AS n_extracted",

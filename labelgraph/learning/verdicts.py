@@ -19,7 +19,9 @@ ENDING_LENGTH = 4
 def verdict_examples(log: DataFrame, *tasks: str) -> DataFrame:
     """`task, request, verdict, held_out` for every request whose answer is a clear verdict."""
     verdicts = latest_answers(log, *tasks).select(*CALL, parse_verdict("response").alias("verdict"))
-    return verdicts.where("verdict IS NOT NULL").withColumn("held_out", is_held_out(digest("request")))
+    return verdicts.where("verdict IS NOT NULL").withColumn(
+        "held_out", is_held_out(digest("request"))
+    )
 
 
 def link_tokens(pairs: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -43,11 +45,19 @@ def link_tokens(pairs: DataFrame, lexicon: DataFrame) -> DataFrame:
         token("overlap", *(size > 0 for size in shape)),
         token("edits", F.levenshtein("name", label, 3)),
         token("start", label.startswith(F.col("name"))),
-        token("listed", "entity_type", F.col("_curie").isNotNull(), "_n_labels", label == F.col("name")),
+        token(
+            "listed",
+            "entity_type",
+            F.col("_curie").isNotNull(),
+            "_n_labels",
+            label == F.col("name"),
+        ),
         token("namespace", F.substring_index("_curie", ":", 1)),
     )
     endings = F.transform(only_name, lambda word: F.right(word, F.lit(ENDING_LENGTH)))
-    features = F.concat(summary, tokens("name", only_name), tokens("label", only_label), tokens("ending", endings))
+    features = F.concat(
+        summary, tokens("name", only_name), tokens("label", only_label), tokens("ending", endings)
+    )
     return known.select(*pairs.columns, features.alias("tokens"))
 
 

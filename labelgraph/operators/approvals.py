@@ -11,7 +11,9 @@ NOT_REFUSED = "not_refused"
 
 def _ema_counts(policy: str) -> Column:
     status = F.col("authorisation_status")
-    accepted = {AUTHORISED: status.eqNullSafe("Authorised"), NOT_REFUSED: ~status.eqNullSafe("Refused")}
+    accepted = {
+        AUTHORISED: status.eqNullSafe("Authorised"), NOT_REFUSED: ~status.eqNullSafe("Refused")
+    }
     if policy not in accepted:
         raise ValueError(f"policy must be one of {', '.join(accepted)}, not {policy!r}")
     return F.col("category").eqNullSafe("Human") & accepted[policy]

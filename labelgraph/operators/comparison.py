@@ -16,7 +16,9 @@ LEVELS = ("drug", "disease", "pair")
 
 def graph_pairs(graph_edges: DataFrame, graph_name: str | None = None) -> DataFrame:
     """`list_name, drug_id, disease_id` of the edges with both ends, of one graph or of all."""
-    edges = graph_edges.selectExpr("graph_name AS list_name", "drug AS drug_id", "disease AS disease_id")
+    edges = graph_edges.selectExpr(
+        "graph_name AS list_name", "drug AS drug_id", "disease AS disease_id"
+    )
     whole = edges.where("drug_id IS NOT NULL AND disease_id IS NOT NULL")
     return whole if graph_name is None else whole.where(F.col("list_name") == graph_name)
 
@@ -39,7 +41,9 @@ def uncovered(universe: DataFrame, covered: DataFrame, column: str) -> DataFrame
 def uncovered_diseases(lists: DataFrame, covered: DataFrame) -> DataFrame:
     """The curated diseases whose id is not a `disease_id` of `covered`, each with one label."""
     listed = curated(lists, DISEASE).where("curie IS NOT NULL")
-    diseases = listed.groupBy(F.col("curie").alias("disease_id")).agg(F.min("curie_label").alias("label"))
+    diseases = listed.groupBy(F.col("curie").alias("disease_id")).agg(
+        F.min("curie_label").alias("label")
+    )
     return uncovered(diseases, covered, "disease_id")
 
 
@@ -47,9 +51,13 @@ def compare_sets(
     left: DataFrame, right: DataFrame, column: str, names: tuple[str, str] = ("left", "right")
 ) -> DataFrame:
     """Each non-null value of two one-column tables, and its `side`: `both` or `NAME_only`."""
-    values = left.toDF(column).withColumn("side", F.lit(1)).union(right.withColumn("side", F.lit(2)))
+    values = left.toDF(column).withColumn("side", F.lit(1)).union(
+        right.withColumn("side", F.lit(2))
+    )
     found = F.bit_or("side")
-    side = F.when(found == 1, f"{names[0]}_only").when(found == 2, f"{names[1]}_only").otherwise("both")
+    side = F.when(found == 1, f"{names[0]}_only").when(
+        found == 2, f"{names[1]}_only"
+    ).otherwise("both")
     return values.where(F.col(column).isNotNull()).groupBy(column).agg(side.alias("side"))
 
 
@@ -65,15 +73,21 @@ def overlap_regions(lists: Mapping[str, DataFrame]) -> DataFrame:
         edges.select(*PAIR, F.lit(1 << position).alias("region"))
         for position, edges in enumerate(lists.values())
     )
-    level = F.when(F.grouping("disease_id") == 1, "drug").when(F.grouping("drug_id") == 1, "disease")
+    level = F.when(F.grouping("disease_id") == 1, "drug").when(
+        F.grouping("drug_id") == 1, "disease"
+    )
     placed = members.groupingSets([["drug_id"], ["disease_id"], PAIR], *PAIR).agg(
         level.otherwise("pair").alias("level"), F.bit_or("region").alias("region")
     )
     empty = members.sparkSession.range(1, 1 << len(lists), numPartitions=1).select(
         F.explode(F.lit(list(LEVELS))), F.col("id").cast("int"), F.lit(0)
     )
-    sizes = placed.selectExpr("level", "region", "1 AS n").union(empty).groupBy("level", "region").sum("n")
-    flags = [(F.bit_get("region", F.lit(bit)) == 1).alias(f"in_{name}") for bit, name in enumerate(lists)]
+    sizes = placed.selectExpr(
+        "level", "region", "1 AS n"
+    ).union(empty).groupBy("level", "region").sum("n")
+    flags = [
+        (F.bit_get("region", F.lit(bit)) == 1).alias(f"in_{name}") for bit, name in enumerate(lists)
+    ]
     return sizes.select("level", *flags, F.col("sum(n)").alias("n"))
 
 
@@ -96,6 +110,8 @@ def explain_novel_edges(ours: DataFrame, theirs: DataFrame, ancestry: DataFrame)
         "drug_id", "ancestor", "'narrower_known'", "disease_id", "depth"
     )
     nearest = first_row(broader.union(narrower), PAIR, ["kind", "distance", "related_id"])
-    explained = flag_membership(novel.join(nearest, PAIR, "left"), "drug_id", known.select("drug_id"), "has_drug")
+    explained = flag_membership(
+        novel.join(nearest, PAIR, "left"), "drug_id", known.select("drug_id"), "has_drug"
+    )
     unrelated = F.when(F.col("has_drug"), "new_disease_for_drug").otherwise("new_drug")
     return explained.withColumn("kind", F.coalesce("kind", unrelated)).drop("has_drug")

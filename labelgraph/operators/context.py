@@ -28,7 +28,9 @@ def with_request_key(passages: DataFrame) -> DataFrame:
     return drop_missing(passages, "text").withColumn("request_key", digest("text"))
 
 
-def extract_context(rows: DataFrame, model: Responder, request: Column | str | None = None) -> DataFrame:
+def extract_context(
+    rows: DataFrame, model: Responder, request: Column | str | None = None
+) -> DataFrame:
     """Add `context`: the model's unparsed description of the indications in each row's `text`."""
     request = questions.passage_key() if request is None else request
     return model.ask(rows, questions.about(questions.CONTEXT, request), "context")
@@ -67,5 +69,7 @@ def explode_context(rows: DataFrame) -> DataFrame:
         rows.select(*kept, F.posexplode("entries").alias("entry_pos", "entry"))
         .select("*", F.posexplode("entry.context").alias("context_pos", "qualifiers"))
         .select("*", F.explode("qualifiers").alias("qualifier", "value"))
-        .select(*kept, "entry_pos", "context_pos", "qualifier", "entry.drug", "entry.disease", "value")
+        .select(
+            *kept, "entry_pos", "context_pos", "qualifier", "entry.drug", "entry.disease", "value"
+        )
     )

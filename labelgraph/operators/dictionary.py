@@ -39,7 +39,9 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     openings = places.select("text_key", "word_pos", F.explode(hashes).alias("opening"))
     starts = (
         attach(openings, lengths, ["opening"])
-        .select("text_key", "word_pos", F.explode(F.coalesce("lengths", F.array())).alias("n_words"))
+        .select(
+            "text_key", "word_pos", F.explode(F.coalesce("lengths", F.array())).alias("n_words")
+        )
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("word_pos", "n_words")).alias("runs"))
     )
@@ -57,11 +59,15 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         .orderBy("word_pos", F.desc("n_words"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    matches = attach(runs, phrases, ["phrase"], "inner").withColumn("covered", F.max(end).over(earlier))
+    matches = attach(runs, phrases, ["phrase"], "inner").withColumn(
+        "covered", F.max(end).over(earlier)
+    )
     return matches.where(end > F.coalesce("covered", F.lit(0))).drop("covered")
 
 
-def lexicon_mentions(passages: DataFrame, lexicon: DataFrame, entity_type: str = DISEASE) -> DataFrame:
+def lexicon_mentions(
+    passages: DataFrame, lexicon: DataFrame, entity_type: str = DISEASE
+) -> DataFrame:
     """One row per passage and lexicon name in its text. Equal texts are searched once."""
     keyed = passages.where(has_text("text")).withColumn("text_key", digest("text"))
     texts = keyed.select("text_key", "text").dropDuplicates(["text_key"])

@@ -22,7 +22,9 @@ def inheritance(
     ontology_edges: DataFrame, fanout_limit: int = hierarchy.BROAD_CLASS_CHILDREN
 ) -> DataFrame:
     """Each `disease_id` with every `heir`: a subclass that is reached through no broad class."""
-    reach = hierarchy.descendants(hierarchy.subclass_links(ontology_edges), fanout_limit=fanout_limit)
+    reach = hierarchy.descendants(
+        hierarchy.subclass_links(ontology_edges), fanout_limit=fanout_limit
+    )
     return reach.selectExpr("ancestor AS disease_id", "descendant AS heir")
 
 
@@ -48,7 +50,12 @@ def downfill(
     reached = first_row(pass_down(seeds, heirs), keys, ["_order"]).drop("_order")
     new = reached.join(asserted, list(keys), "left_anti")
     inferred = hierarchy.with_term_name(new, "disease_id", nodes, "disease_label")
-    return stack([asserted.withColumn("inferred", F.lit(False)), inferred.withColumn("inferred", F.lit(True))])
+    return stack(
+        [
+            asserted.withColumn("inferred", F.lit(False)),
+            inferred.withColumn("inferred", F.lit(True)),
+        ]
+    )
 
 
 def _along(seeds: DataFrame, paths: DataFrame) -> DataFrame:
@@ -56,7 +63,9 @@ def _along(seeds: DataFrame, paths: DataFrame) -> DataFrame:
     routes = paths.select(
         F.get("path", 0).alias("seed"), F.array_join("path", ">").alias("id_path"), "*"
     ).drop("path")
-    return salted_join(seeds.selectExpr("drug_id", "disease_id AS seed"), routes, "seed", "drug_id").drop("seed")
+    return salted_join(
+        seeds.selectExpr("drug_id", "disease_id AS seed"), routes, "seed", "drug_id"
+    ).drop("seed")
 
 
 def downfill_paths(
@@ -82,14 +91,18 @@ def downfill_seed_gated(
 ) -> DataFrame:
     """One row per distinct pair and path below its disease, if that disease itself is narrow."""
     diseases = edges.select("disease_id").distinct()
-    paths = hierarchy.paths_from(hierarchy.without_broad(diseases, "disease_id", links, fanout_limit), links)
+    paths = hierarchy.paths_from(
+        hierarchy.without_broad(diseases, "disease_id", links, fanout_limit), links
+    )
     ends = paths.withColumn("disease_id", F.element_at("path", -1))
     return _along(edges.select(*PAIR).distinct(), ends)
 
 
 def with_asserted(inherited: DataFrame, edges: DataFrame) -> DataFrame:
     """Rows along paths together with the distinct pairs of `edges`, told apart by `inferred`."""
-    seeds = edges.select(*PAIR).distinct().selectExpr("*", "disease_id AS id_path", "false AS inferred")
+    seeds = edges.select(*PAIR).distinct().selectExpr(
+        "*", "disease_id AS id_path", "false AS inferred"
+    )
     return stack([inherited.withColumn("inferred", F.lit(True)), seeds])
 
 
@@ -99,18 +112,30 @@ def covered_diseases(edges: DataFrame, heirs: DataFrame) -> DataFrame:
     return direct.union(attach(heirs, direct, ["disease_id"], "left_semi").select("heir"))
 
 
+def downfill_impact(edges: DataFrame, heirs: DataFrame) -> DataFrame:
+    """Per relation and asserted disease with heirs, how many copies of edges downfill makes.
+
+    It is computed from two counts, without making them.
+    """
+    pairs = edges.select(*RELATION_PAIR).distinct()
+    drugs = pairs.groupBy("relation", "disease_id").agg(F.count("*").alias("n_drugs"))
+    reach = heirs.groupBy("disease_id").agg(F.count("*").alias("n_heirs"))
+    counted = attach(drugs, reach, ["disease_id"], "inner")
+    return counted.withColumn("n_copies", F.col("n_drugs") * F.col("n_heirs"))
+
+
 def conflicting_pairs(edges: DataFrame, heirs: DataFrame) -> DataFrame:
     """Pairs that are both indicated and contraindicated, with the assertions that cover each."""
+
+    def covering(relation: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("relation") == relation, F.col("via"))))
+
     asserted = edges.select(*RELATION_PAIR).distinct().withColumn("via", F.col("disease_id"))
     covered = asserted.unionByName(pass_down(asserted, heirs))
-    sides = {"indicated_via": INDICATION, "contraindicated_via": CONTRAINDICATION}
     pairs = covered.groupBy(*PAIR).agg(
-        *(
-            F.sort_array(F.collect_list(F.when(F.col("relation") == relation, F.col("via")))).alias(name)
-            for name, relation in sides.items()
-        )
-    )
-    return pairs.where("size(indicated_via) > 0 AND size(contraindicated_via) > 0").withColumn(
-        "direct",
-        F.expr("array_contains(indicated_via, disease_id) AND array_contains(contraindicated_via, disease_id)"),
+        covering(INDICATION).alias("indicated_via"),
+        covering(CONTRAINDICATION).alias("contraindicated_via"),
     )
+    conflicts = pairs.where("size(indicated_via) > 0 AND size(contraindicated_via) > 0")
+    on_both_sides = F.array_intersect("indicated_via", "contraindicated_via")
+    return conflicts.withColumn("direct", F.array_contains(on_both_sides, F.col("disease_id")))

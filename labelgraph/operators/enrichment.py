@@ -67,7 +67,9 @@ class Responder:
         answered = attach(keyed, answers, {"_task": "task", "_request": "request"})
         if origin:
             reply_id = F.col("_reply_id")
-            kind = F.when(reply_id.isNull(), "error").when(reply_id >= F.lit(first_new_id), "called")
+            kind = F.when(reply_id.isNull(), "error").when(
+                reply_id >= F.lit(first_new_id), "called"
+            )
             answered = answered.withColumn(origin, kind.otherwise("cached"))
         return answered.drop("_task", "_request", "_reply_id")
 

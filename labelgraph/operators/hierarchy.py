@@ -72,7 +72,9 @@ def closure(links: DataFrame) -> DataFrame:
         longer = attach(pairs, heads, {"ancestor": "descendant"}, "inner").select(
             "top", "descendant", F.col("depth") + covered
         )
-        shortest = pairs.union(longer).groupBy("ancestor", "descendant").agg(F.min("depth").alias("depth"))
+        shortest = pairs.union(longer).groupBy("ancestor", "descendant").agg(
+            F.min("depth").alias("depth")
+        )
         pairs, deepest = materialize_measured(shortest, "closure", F.max("depth"))
         covered *= 2
     return pairs
@@ -89,7 +91,9 @@ def descendants(
     if fanout_limit is not None:
         links = without_broad(links, "parent", links, fanout_limit)
     pairs = closure(links).where("ancestor != descendant")
-    return pairs if roots is None else attach(pairs, roots.toDF("ancestor"), ["ancestor"], "left_semi")
+    return pairs if roots is None else attach(
+        pairs, roots.toDF("ancestor"), ["ancestor"], "left_semi"
+    )
 
 
 def paths_from(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -125,7 +129,9 @@ def with_ancestors(pairs: DataFrame, ancestry: DataFrame) -> DataFrame:
     return itself.unionByName(attach(pairs, ancestry, {"disease_id": "descendant"}, "inner"))
 
 
-def drugs_for_disease(indications: DataFrame, ancestry: DataFrame, diseases: DataFrame) -> DataFrame:
+def drugs_for_disease(
+    indications: DataFrame, ancestry: DataFrame, diseases: DataFrame
+) -> DataFrame:
     """For each of the `diseases`, the drugs indicated for it or for any of its subclasses."""
     upward = with_ancestors(indications.select(*PAIR).distinct(), ancestry)
     asked = attach(upward, diseases.toDF("ancestor").distinct(), ["ancestor"], "left_semi")
@@ -143,7 +149,9 @@ def coverage_by_branch(indications: DataFrame, links: DataFrame, ancestry: DataF
         "n_treated": with_ancestors(pairs.select("disease_id").distinct(), ancestry),
         "n_drugs": with_ancestors(pairs, ancestry).select("ancestor", "drug_id").distinct(),
     }
-    marks = stack(rows.select("ancestor", F.lit(name).alias("tally")) for name, rows in tallies.items())
+    marks = stack(
+        rows.select("ancestor", F.lit(name).alias("tally")) for name, rows in tallies.items()
+    )
     branches = marks.groupBy("ancestor").agg(
         *(F.count_if(F.col("tally") == name).alias(name) for name in tallies)
     )

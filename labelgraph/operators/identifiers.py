@@ -42,7 +42,9 @@ def apply_overrides(
     return matched.withColumns(
         {
             "drug_id": F.when(untouched, F.col("drug_id")).otherwise(F.col("_override.curie")),
-            "drug_label": F.when(untouched, F.col("drug_label")).otherwise(F.col("_override.curie_label")),
+            "drug_label": F.when(untouched, F.col("drug_label")).otherwise(
+                F.col("_override.curie_label")
+            ),
             "override_id": F.col("_override.override_id"),
         }
     ).drop("_override")
@@ -69,7 +71,11 @@ def settle_identifiers(equivalences: DataFrame) -> DataFrame:
     while going_on:
         starts = walks.where(is_open).selectExpr("curie", "reached AS via", "hops AS hops_before")
         extended = attach(starts, stack([*ended, walks]), {"via": "curie"}).selectExpr(
-            "curie", "coalesce(status, 'dangling') AS status", "reached", "label", "hops_before + hops AS hops"
+            "curie",
+            "coalesce(status, 'dangling') AS status",
+            "reached",
+            "label",
+            "hops_before + hops AS hops",
         )
         ended.append(walks.where(~is_open))
         walks, going_on = materialize_measured(extended, "walks", progress)

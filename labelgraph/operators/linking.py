@@ -10,6 +10,7 @@ from labelgraph.functions.identifiers import pair_key
 from labelgraph.functions.replies import parse_verdict
 from labelgraph.functions.text import clean_name, strip_ascii
 from labelgraph.operators import lookup, questions
+from labelgraph.operators.counts import stage_yield
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.identifiers import normalize_ids
 from labelgraph.operators.joins import attach, flag_membership
@@ -18,6 +19,7 @@ from labelgraph.runtime import materialize
 from labelgraph.schemas import DISEASE, DRUG, ENTITY_TYPES, NAME
 
 LOOKUP_FAILED = "Error"
+LINK_STATUSES = ("ok", "no_candidate", "no_match", "not_normalized")
 
 
 def resolve_concepts(
@@ -48,26 +50,34 @@ def link_top_hits(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     return rows
 
 
-def repair_unresolved(rows: DataFrame, lexicon: DataFrame, marker: str = LOOKUP_FAILED) -> DataFrame:
-    """Look up again, with prefix search, the ends whose id is `marker`; flag those repaired."""
-    failed = {end: F.when(F.col(f"{end}_id") == marker, F.col(f"{end}_name")) for end in ENTITY_TYPES}
-    broken = rows.where((F.col("drug_id") == marker) | (F.col("disease_id") == marker))
-    names = lookup.distinct_names(broken, **failed)
-    hits = materialize(lookup.lookup_candidates(names, lexicon, k=1, prefix=True), "hits")
-    repaired = F.col("hit_id").isNotNull()
-    for end, name in failed.items():
-        rows = resolve_concepts(rows, name, end, hits, keep_unresolved=True, into="hit")
-        rows = rows.withColumns(
-            {
-                f"{end}_id": F.coalesce("hit_id", f"{end}_id"),
-                f"{end}_label": F.when(repaired, F.col("hit_label")).otherwise(F.col(f"{end}_label")),
-                f"{end}_repaired": repaired,
-            }
-        ).drop("hit_id", "hit_label")
-    return rows
-
+def repair_unresolved(
+    rows: DataFrame, lexicon: DataFrame, marker: str = LOOKUP_FAILED
+) -> DataFrame:
+    """Look up again, with prefix search, the ends whose id is `marker`; flag those repaired.
 
-def tag_rows(rows: DataFrame, question: questions.Question, model: Responder, tag: str) -> DataFrame:
+    Rows without the marker take no part in any join.
+    """
+    has_failed = {end: F.col(f"{end}_id").eqNullSafe(marker) for end in ENTITY_TYPES}
+    retried = {end: F.when(has_failed[end], F.col(f"{end}_name")) for end in ENTITY_TYPES}
+    is_broken = has_failed[DRUG] | has_failed[DISEASE]
+    broken, sound = rows.where(is_broken), rows.where(~is_broken)
+    names = lookup.distinct_names(broken, **retried)
+    hits = materialize(lookup.lookup_candidates(names, lexicon, k=1, prefix=True), "hits")
+    for end, name in retried.items():
+        resolved = resolve_concepts(broken, name, end, hits, keep_unresolved=True, into="hit")
+        repairs = {
+            f"{end}_id": F.coalesce("hit_id", f"{end}_id"),
+            f"{end}_label": F.nvl2("hit_id", "hit_label", f"{end}_label"),
+            f"{end}_repaired": F.col("hit_id").isNotNull(),
+        }
+        broken = resolved.withColumns(repairs).drop("hit_id", "hit_label")
+        sound = sound.withColumn(f"{end}_repaired", F.lit(False))
+    return sound.unionByName(broken)
+
+
+def tag_rows(
+    rows: DataFrame, question: questions.Question, model: Responder, tag: str
+) -> DataFrame:
     """Add the model's verdict on each row as the boolean `tag`; null without a clear one."""
     return model.ask(rows, question, tag).withColumn(tag, parse_verdict(tag))
 
@@ -94,7 +104,9 @@ def rerank_links(links: DataFrame, candidates: DataFrame, model: Responder) -> D
     doubted = F.when(~F.col("verified") & F.col("curies").isNotNull(), F.col("name"))
     replies = model.ask(offered, questions.by_entity_type("choose", doubted))
     pick = strip_ascii("answer")
-    chosen = F.when(F.col("verified"), F.col("first_id")).when(F.array_contains("curies", pick), pick)
+    chosen = F.when(F.col("verified"), F.col("first_id")).when(
+        F.array_contains("curies", pick), pick
+    )
     return replies.select(*links.columns, chosen.alias("chosen_id"))
 
 
@@ -122,9 +134,21 @@ def link_entities(
     """
     matches = materialize(lookup.match_concepts(names, lexicon, k, prefix=True), "matches")
     hits = lookup.rank_concepts(matches, k=1, prefix=True)
-    first = names.join(hits.selectExpr(*NAME, "curie AS first_id", "label AS first_label"), NAME, "left")
+    first = names.join(
+        hits.selectExpr(*NAME, "curie AS first_id", "label AS first_label"), NAME, "left"
+    )
     chosen = rerank_links(verify_links(first, model), lookup.rank_concepts(matches, k), model)
-    return with_link_status(normalize_ids(chosen, "chosen_id", equivalences, "final_id", "final_label"))
+    return with_link_status(
+        normalize_ids(chosen, "chosen_id", equivalences, "final_id", "final_label")
+    )
+
+
+def link_yield(links: DataFrame) -> DataFrame:
+    """Per entity type, the names with each status and those whose first hit the model replaced."""
+    replaced = F.count_if(F.col("chosen_id") != F.col("first_id"))
+    return stage_yield(
+        links, ["entity_type"], LINK_STATUSES, "status", total="n_names", n_replaced=replaced
+    )
 
 
 def link_mentions(mentions: DataFrame, links: DataFrame) -> DataFrame:
@@ -149,7 +173,9 @@ def unresolved_worklist(mentions: DataFrame, links: DataFrame) -> DataFrame:
     )
     failed = links.where(F.col("status") != "ok").select(*NAME, "status", "first_label")
     worklist = materialize(failed.join(costs, NAME), "worklist")
-    return number_rows(worklist, [F.desc("n_passages"), "name"], "priority", ["entity_type"], start=1)
+    return number_rows(
+        worklist, [F.desc("n_passages"), "name"], "priority", ["entity_type"], start=1
+    )
 
 
 def propose_ids(rows: DataFrame, lexicon: DataFrame, model: Responder) -> DataFrame:
@@ -177,5 +203,7 @@ def judge_sufficiency(rows: DataFrame, model: Responder) -> DataFrame:
     """Per disease name and label: does the label keep every critical detail of the name?"""
     named = ["disease_name", "disease_label"]
     pairs = rows.dropna(subset=named).groupBy(*named).agg(F.count("*").alias("n_rows"))
-    question = questions.about("sufficient", pair_key(*named), name="disease_name", label="disease_label")
+    question = questions.about(
+        "sufficient", pair_key(*named), name="disease_name", label="disease_label"
+    )
     return model.ask(pairs, question).withColumn("sufficient", parse_verdict("answer"))

@@ -7,7 +7,7 @@ starts with the name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgraph.functions import ColumnOrName, computed_once
@@ -77,7 +77,9 @@ def word_matches(
     )
     contained = F.size(F.array_except(word_set("part"), F.split("whole", " "))) == 0
     pairs = attach(wholes, parts, [*WORD, "is_name", "slice"], "inner")
-    return pairs.where(F.when(F.expr("part = whole"), F.col("is_name")).otherwise(contained)).selectExpr(
+    return pairs.where(
+        F.when(F.expr("part = whole"), F.col("is_name")).otherwise(contained)
+    ).selectExpr(
         "entity_type", "if(is_name, whole, part) AS name", "if(is_name, part, whole) AS synonym"
     )
 
@@ -167,7 +169,12 @@ def format_candidates(candidates: DataFrame) -> DataFrame:
     gathered = candidates.groupBy(*NAME).agg(
         F.sort_array(F.collect_list(F.struct("rank", "curie", "label"))).alias("options")
     )
-    entries = F.transform("options", lambda o: F.concat(o["rank"].cast("string"), F.lit(": "), o["curie"], F.lit(" ("), o["label"], F.lit(")")))
+    entries = F.transform(
+        "options",
+        lambda o: F.concat(
+            o["rank"].cast("string"), F.lit(": "), o["curie"], F.lit(" ("), o["label"], F.lit(")")
+        ),
+    )
     return gathered.select(
         *NAME,
         F.size("options").cast("long").alias("n_candidates"),

@@ -47,7 +47,9 @@ def explode_mentions(rows: DataFrame, column: str = "disease_list") -> DataFrame
     Lists that are null, the error marker or `None` give no rows.
     """
     listed = rows.where((F.col(column) != EXTRACTION_ERROR) & (strip_unicode(column) != "None"))
-    return listed.select("*", F.posexplode(_items(column)).alias("pos", "disease_name")).drop(column)
+    return listed.select(
+        "*", F.posexplode(_items(column)).alias("pos", "disease_name")
+    ).drop(column)
 
 
 def mentions_in(lists: DataFrame) -> DataFrame:
@@ -69,7 +71,9 @@ def with_extraction_outcome(lists: DataFrame) -> DataFrame:
         .when(F.col("n_mentions") > 0, "found")
         .otherwise("none")
     )
-    return lists.withColumn("n_mentions", F.coalesce(n_mentions, F.lit(0))).withColumn("outcome", outcome)
+    return lists.withColumn(
+        "n_mentions", F.coalesce(n_mentions, F.lit(0))
+    ).withColumn("outcome", outcome)
 
 
 def extraction_yield(passages: DataFrame, model: Responder) -> DataFrame:
@@ -91,7 +95,9 @@ def explode_list_literal(rows: DataFrame, column: str, separator: Column | str =
     """
     pattern = F.concat(F.lit(r"\Q"), F.lit(separator), F.lit(r"\E"))
     pieces = F.split(F.regexp_replace(column, r"[\[\]']", ""), pattern)
-    tidied = F.transform(pieces, lambda piece: F.replace(F.upper(strip_unicode(piece)), F.lit(" \n")))
+    tidied = F.transform(
+        pieces, lambda piece: F.replace(F.upper(strip_unicode(piece)), F.lit(" \n"))
+    )
     items = rows.select("*", F.posexplode(tidied).alias("pos", "item")).withColumns(
         {
             "item": F.replace("item", F.lit(PREVENTATIVE_TAG)),
@@ -107,7 +113,9 @@ def extract_list_items(passages: DataFrame, model: Responder) -> DataFrame:
     EU passages and contraindications are answered with bracketed lists, the rest with pipes.
     """
     bracketed = (F.col("source") == "EMA") | (F.col("relation") == CONTRAINDICATION)
-    lists = model.ask(drop_missing(passages, "text"), questions.listed_diseases(bracketed), "source_list")
+    lists = model.ask(
+        drop_missing(passages, "text"), questions.listed_diseases(bracketed), "source_list"
+    )
     return explode_list_literal(lists, "source_list", F.when(bracketed, ",").otherwise("|"))
 
 

@@ -22,7 +22,6 @@ from labelgraph.operators.ordering import first_row
 from labelgraph.schemas import (
     INDICATION,
     PAIR,
-    REGULATORS,
     RELATION_PAIR,
     RELATIONS,
     STRING,
@@ -92,7 +91,9 @@ def union_sources(lists: Mapping[str, DataFrame]) -> DataFrame:
 def merge_lists(edges: DataFrame, *order: ColumnOrName) -> DataFrame:
     """One row per pair: the first by precedence. Only the winning regulator's flag is set."""
     require_columns(edges, REGULATOR_LIST, "regulator lists")
-    return with_pair_key(first_row(edges, PAIR, by_precedence(*order))).withColumns(regulator_flags())
+    return with_pair_key(
+        first_row(edges, PAIR, by_precedence(*order))
+    ).withColumns(regulator_flags())
 
 
 def merge_provenance(
@@ -102,7 +103,9 @@ def merge_provenance(
     flags = regulator_flags()
     firsts = edges.groupBy(*PAIR).agg(
         *(
-            F.min_by(F.when(is_source, F.struct(*columns)), F.when(is_source, F.col(order))).alias(flag)
+            F.min_by(
+                F.when(is_source, F.struct(*columns)), F.when(is_source, F.col(order))
+            ).alias(flag)
             for flag, is_source in flags.items()
         )
     )
@@ -111,7 +114,9 @@ def merge_provenance(
         values = F.array_distinct(F.array_compact(F.array(*(f"{flag}.{column}" for flag in flags))))
         return F.when(F.size(values) > 0, F.array_join(values, "; ")).alias(column)
 
-    return firsts.select(*PAIR, *map(joined, columns), *(F.col(flag).isNotNull().alias(flag) for flag in flags))
+    return firsts.select(
+        *PAIR, *map(joined, columns), *(F.col(flag).isNotNull().alias(flag) for flag in flags)
+    )
 
 
 def collect_evidence(edges: DataFrame, order: str = "row_id") -> DataFrame:
@@ -123,7 +128,9 @@ def collect_evidence(edges: DataFrame, order: str = "row_id") -> DataFrame:
     return edges.groupBy(*PAIR).agg(
         first_known("drug_label"),
         first_known("disease_label"),
-        F.sort_array(F.collect_set(F.regexp_replace("drug_name", "[{}']", ""))).alias("ingredients"),
+        F.sort_array(
+            F.collect_set(F.regexp_replace("drug_name", "[{}']", ""))
+        ).alias("ingredients"),
         F.sort_array(F.collect_set("disease_name")).alias("disease_names"),
         F.count("*").alias("n_rows"),
     )
@@ -170,10 +177,17 @@ def ground_truth(indications: DataFrame, contraindications: DataFrame) -> DataFr
     treated = conform_columns(indications, renames, GROUND_TRUTH_COLUMNS)
     forbidden = conform_columns(contraindications, renames, [*GROUND_TRUTH_COLUMNS, "source_text"])
     rows = stack(
-        [treated.withColumn("indication", F.lit(True)), forbidden.withColumn("indication", F.lit(False))]
+        [
+            treated.withColumn("indication", F.lit(True)),
+            forbidden.withColumn("indication", F.lit(False)),
+        ]
     )
     return with_pair_key(rows).selectExpr(
-        *GROUND_TRUTH_COLUMNS, "pair_key", "indication", "NOT indication AS contraindication", "source_text"
+        *GROUND_TRUTH_COLUMNS,
+        "pair_key",
+        "indication",
+        "NOT indication AS contraindication",
+        "source_text",
     )
 
 
@@ -183,7 +197,9 @@ def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     credits = old.select(*RELATION_PAIR, regulator_bit().alias("old"), nobody.alias("new")).union(
         new.select(*RELATION_PAIR, nobody, regulator_bit())
     )
-    pairs = credits.groupBy(*RELATION_PAIR).agg(F.bit_or("old").alias("old"), F.bit_or("new").alias("new"))
+    pairs = credits.groupBy(*RELATION_PAIR).agg(
+        F.bit_or("old").alias("old"), F.bit_or("new").alias("new")
+    )
     kind = F.when(F.col("old") == 0, "added").when(F.col("new") == 0, "removed")
     return pairs.where("old != new").select(
         *RELATION_PAIR,

@@ -24,7 +24,9 @@ def first_row(
     return grouped.select(*keys, "_first.*", *totals)
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int
+) -> DataFrame:
     """The first `k` rows of each key in ascending `order`, with their `rank` from 1.
 
     Spark applies the limit before the shuffle too, for `k` up to

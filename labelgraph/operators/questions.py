@@ -51,7 +51,8 @@ PROMPTS = {
     CONTEXT: (
         "Describe each indication in this passage as a JSON object with the strings drug and "
         "disease and with context, an array of objects whose keys come from "
-        f"{', '.join(CONTEXT_QUALIFIERS)}. Reply with a JSON array of these, or with None.\n\n{{text}}"
+        f"{', '.join(CONTEXT_QUALIFIERS)}. Reply with a JSON array of these, or with None."
+        "\n\n{text}"
     ),
     "allergen": f"Is '{{name}}' an allergen that is used to test for allergies? {_AS_VERDICT}",
     "diagnostic": f"Is '{{name}}' a tracer, contrast or other diagnostic agent? {_AS_VERDICT}",
@@ -60,7 +61,9 @@ PROMPTS = {
         f"the other. {_AS_VERDICT}"
     ),
     "verify_disease": f"Do '{{name}}' and '{{label}}' name the same disease? {_AS_VERDICT}",
-    "choose_drug": f"Which option is the drug '{{name}}', with all its ingredients? {_AS_ID}\n\n{{menu}}",
+    "choose_drug": (
+        f"Which option is the drug '{{name}}', with all its ingredients? {_AS_ID}\n\n{{menu}}"
+    ),
     "choose_disease": f"Which option is the disease '{{name}}'? {_AS_ID}\n\n{{menu}}",
     "propose": (
         "The disease '{name}' was linked to {curie}. Repeat that identifier if it is right, or "
@@ -108,7 +111,9 @@ def passage_key() -> Column:
 
 def diseases(key_column: str | None = None) -> Question:
     """Which diseases does the passage treat or forbid, as its `relation` says?"""
-    return Question(RELATIONS, F.col("relation"), F.col(key_column) if key_column else passage_key())
+    return Question(
+        RELATIONS, F.col("relation"), F.col(key_column) if key_column else passage_key()
+    )
 
 
 def listed_diseases(bracketed: Column) -> Question:

@@ -6,21 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgraph.operators.ordering import number_rows
-from labelgraph.runtime import materialize_measured
-
-# Up to this many leading keys are found by a top-k scan, which shuffles nothing else.
-MAX_LEADING_KEYS = 100_000
 
 
 def slice_rows(rows: DataFrame, key: str, size: int, offset: int = 0) -> DataFrame:
-    """`size` rows from `offset` on, in the order of a unique `key`, with their `row_index`."""
+    """`size` rows from `offset` on, in the order of a unique `key`, with their `row_index`.
+
+    Only the keys are sorted, in parallel, so a slice may be of any size and lie anywhere.
+    """
     if min(size, offset) < 0:
         raise ValueError("size and offset cannot be negative")
-    keys, end = rows.select(key), offset + size
-    if end <= MAX_LEADING_KEYS:
-        keys = keys.orderBy(key).limit(end)
-    wanted = number_rows(keys, [key], "row_index").where(F.col("row_index").between(offset, end - 1))
-    return wanted.join(rows, key)
+    numbered = number_rows(rows.select(key), [key], "row_index")
+    return numbered.where(F.col("row_index").between(offset, offset + size - 1)).join(rows, key)
 
 
 def sample_exact(
@@ -33,19 +29,23 @@ def sample_exact(
     """
     if replace:
         return _sample_with_replacement(rows, key, size, seed)
-    lowest = rows.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
-    sample, drawn = materialize_measured(lowest, "sample", F.count("*"))
-    if drawn < size:
-        raise ValueError(f"cannot draw {size} different rows from {drawn}")
-    return sample
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
+    # Counting the tickets by their number of bits shows how far the smallest ones reach. Then
+    # about twice the sample is gathered to pick them, rather than a sample from every task.
+    bits = F.length(F.bin(ticket))
+    n_rows = 0
+    for n_bits, count in sorted(rows.groupBy(bits).count().collect()):
+        n_rows += count
+        if n_rows >= size:
+            return rows.where(bits <= n_bits).orderBy(ticket, key).limit(size)
+    raise ValueError(f"cannot draw {size} different rows from {n_rows}")
 
 
 def _sample_with_replacement(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    population = rows.count()
+    numbered = number_rows(rows.select(key), [key], "_index")
+    population = numbered.count()
     if population == 0:
         raise ValueError("cannot draw from no rows")
-    draws = rows.sparkSession.range(size).select(
-        F.col("id").alias("draw"), F.pmod(F.xxhash64(F.lit(seed), "id"), population).alias("_index")
-    )
-    drawn = draws.join(number_rows(rows.select(key), [key], "_index"), "_index")
-    return rows.join(drawn.drop("_index"), key)
+    index = F.pmod(F.xxhash64(F.lit(seed), "draw"), population)
+    draws = rows.sparkSession.range(size).toDF("draw").withColumn("_index", index)
+    return rows.join(draws.join(numbered, "_index").drop("_index"), key)

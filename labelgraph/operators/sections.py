@@ -38,7 +38,9 @@ def mine_labels(archives: DataFrame, all_blocks: bool = False) -> DataFrame:
         for name, code in SECTION_CODES.items()
     }
     drug_name = F.nullif(F.array_join("ingredients", ", "), F.lit(""))
-    return labels.withColumns({"drug_name": drug_name, **texts}).drop("member", "n_bytes", "sections")
+    return labels.withColumns({"drug_name": drug_name, **texts}).drop(
+        "member", "n_bytes", "sections"
+    )
 
 
 def extract_ingredients(archives: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ def parse_lookup_responses(rows: DataFrame, column: str = "response") -> DataFra
     checked = parsed.withColumn("_hits", hits)
     status = F.when(F.col("_hits").isNull(), "error").when(F.size("_hits") == 0, "no_match")
     ranked = checked.select(
-        *kept, status.otherwise("ok").alias("status"), F.posexplode_outer("_hits").alias("_pos", "_hit")
+        *kept,
+        status.otherwise("ok").alias("status"),
+        F.posexplode_outer("_hits").alias("_pos", "_hit"),
     )
     return ranked.select(
         *kept,
@@ -59,7 +61,9 @@ def parse_normalizer_responses(
         *kept,
         status.otherwise("ok").alias("status"),
         identifier.alias("canonical_id"),
-        F.when(identifier.isNotNull(), json_string(json_field(entry, "id.label"))).alias("canonical_label"),
+        F.when(
+            identifier.isNotNull(), json_string(json_field(entry, "id.label"))
+        ).alias("canonical_label"),
     )
 
 

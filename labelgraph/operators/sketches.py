@@ -1,10 +1,14 @@
 """Estimates from fixed-size sketches, for lists too large to count or compare exactly.
 
-Each task reduces its rows to a few sketches, so no identifier is ever shuffled.
+Each task reduces its rows to a few sketches, so no identifier is ever shuffled. The estimates
+depend only on the sets of identifiers, not on their order, repeats or partitioning.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,25 +18,43 @@ from labelgraph.schemas import PAIR
 # 2^14 entries give a standard error of about 0.8%.
 LOG_SKETCH_SIZE = 14
 
+# The sketches of one group, one from every task, are first merged in this many lots.
+MERGE_LOTS = 256
 
-def _members() -> dict[str, Column]:
-    return {"drug": F.xxhash64("drug_id"), "disease": F.xxhash64("disease_id"), "pair": F.xxhash64(*PAIR)}
+MEMBERS = {"drug": ["drug_id"], "disease": ["disease_id"], "pair": PAIR}
 
 
-def monthly_growth(edges: DataFrame) -> DataFrame:
-    """Per relation and UTC month, about how many drugs, diseases and pairs, and pairs to date."""
-    members = _members()
-    months = edges.groupBy("relation", utc_month("linked_at").alias("linked_month")).agg(
+def _sketches(
+    edges: DataFrame,
+    keys: list[str],
+    sketch: Callable[[Column, int], Column],
+    merge: Callable[[str], Column],
+) -> DataFrame:
+    """Per group, the sketches `drug`, `disease` and `pair`, and its `n_rows`."""
+    lots = edges.groupBy(*keys, F.spark_partition_id() % MERGE_LOTS).agg(
         F.count("*").alias("n_rows"),
-        *(F.hll_sketch_agg(member, LOG_SKETCH_SIZE).alias(level) for level, member in members.items()),
+        *(sketch(F.xxhash64(*ids), LOG_SKETCH_SIZE).alias(level) for level, ids in MEMBERS.items()),
     )
+    merged = (merge(level).alias(level) for level in MEMBERS)
+    return lots.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), *merged)
+
+
+def _distinct_count(sketch: str) -> Column:
+    # A sketch that was never merged is estimated from the order in which it was filled.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
+def monthly_growth(edges: DataFrame) -> DataFrame:
+    """Per relation and UTC month, about how many drugs, diseases and pairs, and pairs to date."""
+    keys = ["relation", "linked_month"]
+    dated = edges.select("relation", utc_month("linked_at").alias("linked_month"), *PAIR)
     to_date = F.hll_union_agg("pair").over(Window.partitionBy("relation").orderBy("linked_month"))
-    return months.select(
-        "relation",
-        "linked_month",
+    months = _sketches(dated, keys, F.hll_sketch_agg, F.hll_union_agg)
+    return months.withColumn("to_date", to_date).select(
+        *keys,
         "n_rows",
-        *(F.hll_sketch_estimate(level).alias(f"n_{level}s") for level in members),
-        F.hll_sketch_estimate(to_date).alias("n_pairs_to_date"),
+        *(_distinct_count(level).alias(f"n_{level}s") for level in MEMBERS),
+        _distinct_count("to_date").alias("n_pairs_to_date"),
     )
 
 
@@ -42,12 +64,11 @@ def estimate_overlap(edges: DataFrame) -> DataFrame:
     The sketch of a union is a uniform sample of it, and the estimate is the share of that sample
     that lies in both lists. So equal lists give exactly 1.
     """
-    members = _members()
-    sketches = edges.groupBy("list_name").agg(
-        *(F.theta_sketch_agg(member, LOG_SKETCH_SIZE).alias(level) for level, member in members.items())
-    )
-    lists = sketches.unpivot("list_name", list(members), "level", "sketch")
-    left, right = lists.toDF("left_list", "level", "left"), lists.toDF("right_list", "level", "right")
+    merge = partial(F.theta_union_agg, lgNomEntries=LOG_SKETCH_SIZE)
+    sketches = _sketches(edges, ["list_name"], F.theta_sketch_agg, merge)
+    lists = sketches.unpivot("list_name", list(MEMBERS), "level", "sketch")
+    left = lists.toDF("left_list", "level", "left")
+    right = lists.toDF("right_list", "level", "right")
     either = F.theta_union("left", "right", LOG_SKETCH_SIZE)
     both = F.theta_intersection(either, F.theta_intersection("left", "right"))
     share = F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)

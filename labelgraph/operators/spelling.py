@@ -31,7 +31,9 @@ def _signatures(strings: DataFrame, column: str, max_growth: int) -> DataFrame:
     ]
     a, b, grow_a, grow_b = map(F.col, ["a", "b", "grow_a", "grow_b"])
     size = F.length(column) - grow_a - grow_b
-    start_a, end_a, start_b, end_b = ((chunk * size / CHUNKS).cast("int") for chunk in (a, a + 1, b, b + 1))
+    start_a, end_a, start_b, end_b = (
+        (chunk * size / CHUNKS).cast("int") for chunk in (a, a + 1, b, b + 1)
+    )
     head = F.left(column, start_a)
     middle = F.substr(column, end_a + grow_a + 1, start_b - end_a)
     tail = F.right(column, size - end_b)
@@ -40,16 +42,22 @@ def _signatures(strings: DataFrame, column: str, max_growth: int) -> DataFrame:
     return cut.select(*strings.columns, signature.alias("signature"))
 
 
-def suggest_spellings(names: DataFrame, lexicon: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+def suggest_spellings(
+    names: DataFrame, lexicon: DataFrame, min_length: int = MIN_LENGTH
+) -> DataFrame:
     """For each name of `min_length` or more, the nearest synonym within two edits, if any.
 
     Two edits touch at most two chunks of a synonym, so a name and each of its near spellings
     agree on everything outside some two chunks. Joining on that misses none.
     """
     synonyms = searchable(lexicon).groupBy(*SYNONYM).agg(F.min("curie").alias("curie"))
-    probes = _signatures(names.select(*NAME).where(F.length("name") >= min_length), "name", MAX_EDITS)
+    probes = _signatures(
+        names.select(*NAME).where(F.length("name") >= min_length), "name", MAX_EDITS
+    )
     # Both sides are far larger than the tables they come from, which size estimates do not see.
-    pairs = probes.join(_signatures(synonyms, "synonym", 0).hint("merge"), ["signature", "entity_type"])
+    pairs = probes.join(
+        _signatures(synonyms, "synonym", 0).hint("merge"), ["signature", "entity_type"]
+    )
     distance = F.levenshtein("name", "synonym", MAX_EDITS).alias("distance")
     near = pairs.select(*NAME, "curie", "synonym", distance).where("distance >= 0")
     return first_row(near, NAME, ["distance", "curie", "synonym"])

@@ -7,24 +7,35 @@ from pyspark.sql import functions as F
 
 from labelgraph.functions.identifiers import is_curie
 from labelgraph.functions.text import has_text
-from labelgraph.operators.identifiers import renormalize
-from labelgraph.schemas import ENTITY_TYPES, TABLES, require_columns
+from labelgraph.operators.joins import flag_membership
+from labelgraph.runtime import materialize
+from labelgraph.schemas import ENTITY_TYPES, PAIR, TABLES, require_columns
+
+
+def unknown_ids(rows: DataFrame, equivalences: DataFrame) -> DataFrame:
+    """The distinct ids of either end that have no preferred id."""
+    used = rows.select(F.explode(F.array(*PAIR)).alias("curie")).distinct()
+    return used.join(equivalences.where("canonical_id IS NOT NULL"), "curie", "left_anti")
 
 
 def check_linked_rows(rows: DataFrame, equivalences: DataFrame) -> DataFrame:
     """Add `reasons`: every check that the row fails. It is empty for a sound row.
 
-    An id can be `missing`, a marker of a `failed` lookup, or `unknown` to the equivalences.
+    An id can be `missing`, a marker of a `failed` lookup, or `unknown` to the equivalences. The
+    unknown ids are stored first: when they prove few, the wide rows need no shuffle at all.
     """
     require_columns(rows, TABLES["linked_rows"], "linked_rows")
-    checks = [
-        F.when(~has_text(f"{end}_id"), f"missing_{end}")
-        .when(~is_curie(f"{end}_id"), f"failed_{end}")
-        .when(F.col(f"curie_{end}").isNull(), f"unknown_{end}")
-        for end in ENTITY_TYPES
-    ]
+    unknown = materialize(unknown_ids(rows, equivalences), "unknown")
+    flagged, checks = rows, []
+    for end in ENTITY_TYPES:
+        flagged = flag_membership(flagged, f"{end}_id", unknown, f"_unknown_{end}")
+        checks.append(
+            F.when(~has_text(f"{end}_id"), f"missing_{end}")
+            .when(~is_curie(f"{end}_id"), f"failed_{end}")
+            .when(F.col(f"_unknown_{end}"), f"unknown_{end}")
+        )
     reasons = F.array_compact(F.array(*checks, F.when(~has_text("text"), "missing_text")))
-    return renormalize(rows, equivalences).select(*rows.columns, reasons.alias("reasons"))
+    return flagged.select(*rows.columns, reasons.alias("reasons"))
 
 
 def count_reasons(checked: DataFrame) -> DataFrame:

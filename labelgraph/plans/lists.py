@@ -32,10 +32,9 @@ from labelgraph.operators.sections import mine_labels
 from labelgraph.plans.pairs import links_step
 from labelgraph.plans.steps import Build, Step
 from labelgraph.schemas import CONTRAINDICATION, INDICATION, PAIR, REGULATORS, RELATIONS
-from labelgraph.sources.approvals import approval_files_in, read_approval_files, records
+from labelgraph.sources.approvals import read_approval_files, records
 from labelgraph.sources.files import OK, readable, rejected
 from labelgraph.sources.folders import Inputs, Outputs
-from labelgraph.sources.labels import label_archives_in
 
 LIST = ["source", "relation"]
 PASSAGE = ["document_id", "row_no"]
@@ -114,20 +113,14 @@ class _ListSteps:
         return [*steps, Step("training_pairs", self.training_pairs, list(asserted.values()))]
 
     def labels(self) -> DataFrame:
-        folders = self.settings.label_folders
-        archives = label_archives_in(self.inputs.spark, folders) if folders else self.inputs["label_archives"]
+        archives = self.inputs.label_archives(self.settings.label_folders)
         return mine_labels(archives, self.settings.all_text_blocks)
 
     def approvals(self) -> DataFrame:
         folders = {"EMA": self.settings.ema_folders, "PMDA": self.settings.pmda_folders}
-        files = (
-            approval_files_in(self.inputs.spark, folders[source], source)
-            if folders[source]
-            else self.inputs["approval_files"].where(F.col("source") == source)
-            for source in folders
-            if source in self.settings.regulators
-        )
-        return read_approval_files(stack(files))
+        wanted = [source for source in folders if source in self.settings.regulators]
+        files = stack(self.inputs.approval_files(source, folders[source]) for source in wanted)
+        return read_approval_files(files)
 
     def passages(self, *parsed: DataFrame) -> DataFrame:
         """Every wanted section and kept record, with the model's raw list of its diseases."""
@@ -136,7 +129,9 @@ class _ListSteps:
     def _passages_in(self, parsed: DataFrame) -> DataFrame:
         if "records" in parsed.columns:
             kept = approvals.standardize_approvals(records(parsed), self.settings.ema_policy)
-            return kept.withColumnRenamed("file_id", "document_id").withColumn("relation", F.lit(INDICATION))
+            return kept.withColumnRenamed("file_id", "document_id").withColumn(
+                "relation", F.lit(INDICATION)
+            )
         labels = readable(parsed).withColumns(
             {"source": F.lit("FDA"), "document_id": F.col("archive_id"), "row_no": F.lit(0)}
         )
@@ -152,14 +147,18 @@ class _ListSteps:
         if set(self.settings.regulators) - {"FDA"}:
             linked = apply_overrides(linked, self.inputs["drug_overrides"].where("source != 'FDA'"))
         withdrawn = F.when(F.col("drug_id").isNull(), "withdrawn_by_override")
-        return linked.withColumn("outcome", F.coalesce("outcome", withdrawn, F.lit("kept"))).drop("override_id")
+        return linked.withColumn(
+            "outcome", F.coalesce("outcome", withdrawn, F.lit("kept"))
+        ).drop("override_id")
 
     def regulator_list(
         self, source: str, relation: str, passages: DataFrame, mentions: DataFrame, links: DataFrame
     ) -> DataFrame:
         """The first mention of each pair. Only the winners fetch their passage's text."""
         in_list = (F.col("source") == source) & (F.col("relation") == relation)
-        kept = self._linked(mentions.where(in_list), links).where("outcome = 'kept'").drop("outcome")
+        kept = self._linked(
+            mentions.where(in_list), links
+        ).where("outcome = 'kept'").drop("outcome")
         texts = passages.where(in_list).select(*PASSAGE, "text")
         pairs = first_row(kept, PAIR, MENTION_ORDER).join(texts, PASSAGE)
         if relation == CONTRAINDICATION:
@@ -175,7 +174,9 @@ class _ListSteps:
 
     def downfilled(self, asserted: DataFrame, heirs: DataFrame) -> DataFrame:
         order = merging.by_precedence(*MENTION_ORDER)
-        return downfill.downfill(asserted, heirs, self.inputs["ontology_nodes"], order, ["relation", *PAIR])
+        return downfill.downfill(
+            asserted, heirs, self.inputs["ontology_nodes"], order, ["relation", *PAIR]
+        )
 
     def training_pairs(self, *asserted: DataFrame) -> DataFrame:
         return merging.labelled_pairs(stack(asserted))
@@ -185,7 +186,9 @@ class _ListSteps:
     ) -> DataFrame:
         """Per step, how many rows were `kept` and how many were dropped for each reason."""
 
-        def tally(rows: DataFrame, step: str, outcome: Column, n_rows: Column = F.lit(1)) -> DataFrame:
+        def tally(
+            rows: DataFrame, step: str, outcome: Column, n_rows: Column = F.lit(1)
+        ) -> DataFrame:
             return rows.select(F.lit(step), outcome, n_rows).toDF("step", "outcome", "n_rows")
 
         def kept_if(column: str, value: str) -> Column:

@@ -16,12 +16,14 @@ FIRST_LOAD = "first-load"
 
 RULES = MergeRules(
     schema=(
-        "relation string, drug_id string, disease_id string, "
-        "latest struct<linked_at: timestamp, row_id: bigint, drug_label: string, disease_label: string>, "
+        "relation string, drug_id string, disease_id string, latest struct<"
+        "linked_at: timestamp, row_id: bigint, drug_label: string, disease_label: string>, "
         "first_seen timestamp, n_rows bigint, loaded boolean, merged boolean"
     ),
     keys=RELATION_PAIR,
-    aggregates={"latest": F.max, "first_seen": F.min, "n_rows": F.sum, "loaded": F.max, "merged": F.max},
+    aggregates={
+        "latest": F.max, "first_seen": F.min, "n_rows": F.sum, "loaded": F.max, "merged": F.max
+    },
 )
 
 
@@ -53,7 +55,9 @@ class PairTable:
         The rows are read once and reduced per batch. A month that was merged before is skipped,
         so pass only months that are complete.
         """
-        batch = F.when(F.col("linked_at") < first_load_end, FIRST_LOAD).otherwise(utc_month("linked_at"))
+        batch = F.when(F.col("linked_at") < first_load_end, FIRST_LOAD).otherwise(
+            utc_month("linked_at")
+        )
         reduced = RULES.combine(_changes(edges, batch), "batch")
         changes, names = materialize_measured(reduced, "batches", F.collect_set("batch"), "batch")
         for name in sorted(names, key=lambda name: (name != FIRST_LOAD, name)):

@@ -53,7 +53,9 @@ def build_release(
     spark = inputs.spark
     checked = Inputs(spark, inputs.folder, check=True)
     loads = [partial(checked.__getitem__, name) for name in INPUT_TABLES]
-    rows, nodes, ontology_edges, equivalences, graph_edges, curated_lists = side_by_side(spark, *loads)
+    rows, nodes, ontology_edges, equivalences, graph_edges, curated_lists = side_by_side(
+        spark, *loads
+    )
     folder = next_folder(spark, path)
 
     def write(name: str, table: DataFrame) -> DataFrame:
@@ -75,7 +77,9 @@ def build_release(
     covered = downfill.covered_diseases(indications, heirs)
     derived = {
         **{
-            f"{name}_downfilled": downfill.downfill(edges, heirs, nodes, merging.by_precedence(), RELATION_PAIR)
+            f"{name}_downfilled": downfill.downfill(
+                edges, heirs, nodes, merging.by_precedence(), RELATION_PAIR
+            )
             for name, edges in written.items()
         },
         "training_pairs": merging.labelled_pairs(stack(lists)),

@@ -102,6 +102,8 @@ class Build:
         return _Outcome(table, "ran", written.get["n_rows"])
 
     def _report(self, outcomes: dict[str, _Outcome]) -> None:
-        rows = [{"step": name, "action": o.action, "n_rows": o.n_rows} for name, o in outcomes.items()]
+        rows = [
+            {"step": name, "action": o.action, "n_rows": o.n_rows} for name, o in outcomes.items()
+        ]
         report = self.outputs.spark.createDataFrame(pa.Table.from_pylist(rows))
         self.outputs.save(REPORT, report.coalesce(1))

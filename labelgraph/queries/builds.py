@@ -28,14 +28,19 @@ def _build_one_list(
 ) -> DataFrame:
     """Run afresh the steps of one list, with its quarantine and its counts of dropped rows."""
     inputs, settings = Inputs(spark, data_dir), BuildSettings((source,), (relation,))
-    build = list_build(inputs, Outputs(spark, output_dir), model or Responder(inputs["replies"]), settings)
+    build = list_build(
+        inputs, Outputs(spark, output_dir), model or Responder(inputs["replies"]), settings
+    )
     last_step = last_step or list_name(source, relation)
     quarantine = "rejected_labels" if source == "FDA" else "rejected_approvals"
     return build.run(last_step, quarantine, "row_counts", reuse=False)[last_step]
 
 
 def fda_indications(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Responder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Responder | None = None,
 ) -> DataFrame:
     """Build the US indication pairs, with clinical context, from raw label archives."""
     pairs = _build_one_list(spark, data_dir, output_dir, model, "FDA")
@@ -45,31 +50,44 @@ def fda_indications(
 
 
 def _approval_columns(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr(*LABELLED_PAIR, "document_id AS file_id", "row_no", "drug_name", "disease_name", "text")
+    return pairs.selectExpr(
+        *LABELLED_PAIR, "document_id AS file_id", "row_no", "drug_name", "disease_name", "text"
+    )
 
 
 def ema_indications(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Responder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Responder | None = None,
 ) -> DataFrame:
     """Build the EU indication pairs, with curated drug ids, from approval workbooks."""
     return _approval_columns(_build_one_list(spark, data_dir, output_dir, model, "EMA"))
 
 
 def pmda_indications(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Responder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Responder | None = None,
 ) -> DataFrame:
     """Build the Japanese indication pairs, with curated drug ids, from approval CSV files."""
     return _approval_columns(_build_one_list(spark, data_dir, output_dir, model, "PMDA"))
 
 
 def fda_contraindications(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Responder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Responder | None = None,
 ) -> DataFrame:
     """Build the US contraindication pairs, tag their drugs and extend them to subclasses."""
     pairs = _build_one_list(
         spark, data_dir, output_dir, model, "FDA", CONTRAINDICATION, "contraindications_downfilled"
     )
-    return pairs.selectExpr(*LABELLED_PAIR, "inferred", "document_id AS archive_id", "disease_name", *DRUG_TAGS)
+    return pairs.selectExpr(
+        *LABELLED_PAIR, "inferred", "document_id AS archive_id", "disease_name", *DRUG_TAGS
+    )
 
 
 def full_build(
@@ -111,4 +129,6 @@ def build_pairs(
 
 def build_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a whole `release` of lists, training table and reports, and return its manifest."""
-    return release.build_release(Inputs(spark, data_dir), Outputs(spark, output_dir).path("release"))
+    return release.build_release(
+        Inputs(spark, data_dir), Outputs(spark, output_dir).path("release")
+    )

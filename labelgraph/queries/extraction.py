@@ -5,8 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelgraph.functions.text import clean_name, has_text, normalize_whitespace, render, strip_markup
-from labelgraph.operators import call_log, cleaning, context, dictionary, linking, mentions, questions
+from labelgraph.functions.text import (
+    clean_name,
+    has_text,
+    normalize_whitespace,
+    render,
+    strip_markup,
+)
+from labelgraph.operators import (
+    call_log,
+    cleaning,
+    context,
+    dictionary,
+    linking,
+    mentions,
+    questions,
+)
 from labelgraph.operators.calling import Backend, CallPolicy
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.joins import attach
@@ -25,7 +39,9 @@ def _indication_passages(inputs: Inputs) -> DataFrame:
 def normalize_passage_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each passage two plain forms: `tidy` in its white space, and `plain` without markup."""
     return Inputs(spark, data_dir)["passages"].select(
-        "passage_id", normalize_whitespace("text").alias("tidy"), strip_markup("text").alias("plain")
+        "passage_id",
+        normalize_whitespace("text").alias("tidy"),
+        strip_markup("text").alias("plain"),
     )
 
 
@@ -35,7 +51,10 @@ def ingredient_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_mentions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Responder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Responder | None = None,
 ) -> DataFrame:
     """Turn each passage into one row per disease that the model names in it.
 
@@ -54,7 +73,9 @@ def extraction_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.extraction_yield(inputs["passages"], Responder(inputs["replies"]))
 
 
-def split_list_literals(spark: SparkSession, data_dir: str, model: Responder | None = None) -> DataFrame:
+def split_list_literals(
+    spark: SparkSession, data_dir: str, model: Responder | None = None
+) -> DataFrame:
     """Split disease lists in the earlier reply formats into items, keeping the preventative tag."""
     inputs = Inputs(spark, data_dir)
     items = mentions.extract_list_items(inputs["passages"], model or Responder(inputs["replies"]))
@@ -69,7 +90,10 @@ def lexicon_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clinical_context(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Responder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Responder | None = None,
 ) -> DataFrame:
     """List the clinical qualifiers of each indication, parsing each distinct answer once.
 
@@ -79,8 +103,12 @@ def clinical_context(
     passages = _indication_passages(inputs)
     texts = passages.select("request_key", "text").dropDuplicates(["request_key"])
     answers = context.extract_context(texts, model or Responder(inputs["replies"]), "request_key")
-    parsed = materialize(context.parse_context(answers.drop("text").where("context IS NOT NULL")), "context")
-    Outputs(spark, output_dir).save("unparsable_context", parsed.where("entries IS NULL").drop("entries"))
+    parsed = materialize(
+        context.parse_context(answers.drop("text").where("context IS NOT NULL")), "context"
+    )
+    Outputs(spark, output_dir).save(
+        "unparsable_context", parsed.where("entries IS NULL").drop("entries")
+    )
     described = attach(passages, parsed, ["request_key"], "inner")
     return context.explode_context(described.select("passage_id", "entries"))
 

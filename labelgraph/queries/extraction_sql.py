@@ -103,7 +103,8 @@ WITH phrases AS (
     FROM places, (SELECT DISTINCT len(words) AS n FROM phrases)
     WHERE place + n - 1 <= len(places.words)
 ), matches AS MATERIALIZED (SELECT * FROM runs JOIN phrases USING (words))
-SELECT passage_id, (place - 1)::INT AS word_pos, array_to_string(words, ' ') AS phrase, curie, n_curies
+SELECT passage_id, (place - 1)::INT AS word_pos, array_to_string(words, ' ') AS phrase,
+    curie, n_curies
 FROM matches m
 WHERE NOT EXISTS (
     SELECT 1 FROM matches o WHERE o.passage_id = m.passage_id
@@ -143,7 +144,9 @@ WHERE relation = 'indication' AND text <> '' AND request NOT IN (SELECT request
 """
 
 TAG_DRUGS = f"""
-WITH names AS (SELECT {cleaned("drug_name")} AS name, count(*) AS n_passages FROM passages GROUP BY 1)
+WITH names AS (
+    SELECT {cleaned("drug_name")} AS name, count(*) AS n_passages FROM passages GROUP BY 1
+)
 SELECT name, n_passages,
     {verdict("a.response")} AS is_allergen, {verdict("d.response")} AS is_diagnostic_agent
 FROM names

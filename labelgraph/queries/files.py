@@ -1,4 +1,7 @@
-"""Jobs that read label archives and approval files, and export delimited files."""
+"""Jobs that read label archives and approval files, and export delimited files.
+
+A job that takes `files_dir` reads the raw files below that folder instead of the table of files.
+"""
 
 from __future__ import annotations
 
@@ -17,9 +20,11 @@ from labelgraph.sources.files import rejected
 from labelgraph.sources.folders import Inputs, Outputs
 
 
-def read_label_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_label_archives(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None
+) -> DataFrame:
     """Unpack every label archive, pick its XML document and say why a file cannot be used."""
-    archives = labels.read_label_archives(Inputs(spark, data_dir)["label_archives"])
+    archives = labels.read_label_archives(Inputs(spark, data_dir).label_archives(files_dir))
     return archives.select("archive_id", "status", "member", "n_bytes")
 
 
@@ -28,13 +33,15 @@ def _section_yield(mined: DataFrame) -> DataFrame:
     return stage_yield(outcomes, ["section"], ["found", "missing", "failed"], total="n_archives")
 
 
-def mine_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mine_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Turn label archives into one table of ingredients and section texts.
 
     Writes `labels`, `rejected_labels` and `section_yield`.
     """
-    outputs = Outputs(spark, output_dir)
-    mined = outputs.save("labels", sections.mine_labels(Inputs(spark, data_dir)["label_archives"]))
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    mined = outputs.save("labels", sections.mine_labels(inputs.label_archives(files_dir)))
     outputs.save_all(rejected_labels=rejected(mined), section_yield=_section_yield(mined))
     return mined.select("archive_id", "status", "ingredients", "drug_name", *sections.SECTION_CODES)
 
@@ -65,19 +72,27 @@ def _records_quarantining(parsed: DataFrame, outputs: Outputs) -> DataFrame:
     return approval_files.records(parsed)
 
 
-def read_ema_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_ema_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Read the records of all EU workbooks. Writes `rejected_approvals`."""
-    parsed = approval_files.read_ema_files(Inputs(spark, data_dir)["approval_files"])
+    files = Inputs(spark, data_dir).approval_files("EMA", files_dir)
+    parsed = approval_files.read_ema_files(files)
     return _records_quarantining(parsed, Outputs(spark, output_dir)).drop("source")
 
 
-def read_pmda_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_pmda_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Read the records of all Japanese CSV files. Writes `rejected_approvals`."""
-    parsed = approval_files.read_pmda_files(Inputs(spark, data_dir)["approval_files"])
+    files = Inputs(spark, data_dir).approval_files("PMDA", files_dir)
+    parsed = approval_files.read_pmda_files(files)
     return _records_quarantining(parsed, Outputs(spark, output_dir)).drop("source")
 
 
-def standardize_approvals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def standardize_approvals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring authorised human EU approvals and complete Japanese ones into one table.
 
     Writes `approvals`, `approval_counts` and `rejected_approvals`.
@@ -85,7 +100,9 @@ def standardize_approvals(spark: SparkSession, data_dir: str, output_dir: str |
     files = Inputs(spark, data_dir)["approval_files"]
     parsed = materialize(approval_files.read_approval_files(files), "approvals")
     records = approval_files.records(parsed)
-    outcomes = records.withColumn("outcome", F.when(approvals.is_kept(), "kept").otherwise("dropped"))
+    outcomes = records.withColumn(
+        "outcome", F.when(approvals.is_kept(), "kept").otherwise("dropped")
+    )
     return Outputs(spark, output_dir).save_all(
         approvals=approvals.standardize_approvals(records),
         approval_counts=stage_yield(outcomes, ["source"], ["kept", "dropped"], total="n_records"),
@@ -100,8 +117,10 @@ def ema_not_refused(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.drop("source", "category")
 
 
-def export_delimited(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the linked rows as `linked_rows_tsv` and `linked_rows_csv`; return the first, reread."""
+def export_delimited(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the linked rows as `linked_rows_tsv` and `linked_rows_csv`, and reread the first."""
     rows, outputs = Inputs(spark, data_dir)["linked_rows"], Outputs(spark, output_dir)
     side_by_side(
         spark,

@@ -8,7 +8,8 @@ from labelgraph.operators import comparison, downfill, hierarchy, merging
 from labelgraph.operators.joins import attach, flag_membership, stack
 from labelgraph.operators.ordering import first_row
 from labelgraph.runtime import materialize, side_by_side
-from labelgraph.schemas import CONTRAINDICATION, DISEASE, INDICATION, PAIR, RELATION_PAIR
+from labelgraph.schemas import CONTRAINDICATION, DISEASE, INDICATION, PAIR, RELATION_PAIR, TABLES
+from labelgraph.sources.delimited import TAB, read_delimited
 from labelgraph.sources.folders import Inputs, Outputs
 
 
@@ -24,11 +25,23 @@ def _curated_diseases(inputs: Inputs) -> DataFrame:
     return comparison.curated(inputs["curated_lists"], DISEASE).select("curie")
 
 
-def subclass_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reduce the ontology to its named parent-child links. Writes `subclass_links`."""
+def subclass_graph(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    nodes_tsv: str | None = None,
+    edges_tsv: str | None = None,
+) -> DataFrame:
+    """Reduce the ontology to its named parent-child links. Writes `subclass_links`.
+
+    Nodes and edges come from the tab-separated files, if given, or else from the tables.
+    """
     inputs = Inputs(spark, data_dir)
-    graph = hierarchy.subclass_graph(inputs["ontology_nodes"], inputs["ontology_edges"])
-    return Outputs(spark, output_dir).save("subclass_links", graph)
+    nodes, edges = (
+        read_delimited(spark, path, TABLES[name], TAB) if path else inputs[name]
+        for name, path in [("ontology_nodes", nodes_tsv), ("ontology_edges", edges_tsv)]
+    )
+    return Outputs(spark, output_dir).save("subclass_links", hierarchy.subclass_graph(nodes, edges))
 
 
 def disease_closure(
@@ -75,7 +88,9 @@ def downfill_edges(
     """
     inputs, order = Inputs(spark, data_dir), merging.by_precedence()
     labels = ("drug_label", "disease_label")
-    edges = merging.linked_edges(inputs["linked_rows"]).select(*RELATION_PAIR, *labels, "source", "row_id")
+    edges = merging.linked_edges(inputs["linked_rows"]).select(
+        *RELATION_PAIR, *labels, "source", "row_id"
+    )
     asserted, heirs = side_by_side(
         spark,
         lambda: materialize(first_row(edges, RELATION_PAIR, order), "asserted"),
@@ -86,6 +101,15 @@ def downfill_edges(
     return Outputs(spark, output_dir).save("downfilled", listed, "relation")
 
 
+def downfill_impact(
+    spark: SparkSession, data_dir: str, fanout_limit: int = hierarchy.BROAD_CLASS_CHILDREN
+) -> DataFrame:
+    """Show before downfill which asserted diseases it multiplies most, to choose its limit."""
+    inputs = Inputs(spark, data_dir)
+    heirs = downfill.inheritance(inputs["ontology_edges"], fanout_limit)
+    return downfill.downfill_impact(merging.linked_edges(inputs["linked_rows"]), heirs)
+
+
 def downfill_paths(
     spark: SparkSession,
     data_dir: str,
@@ -98,8 +122,12 @@ def downfill_paths(
     """
     inputs = Inputs(spark, data_dir)
     edges = _indications(inputs)
-    inherited = downfill.downfill_paths(edges, inputs["ontology_nodes"], _links(inputs), fanout_limit)
-    saved = Outputs(spark, output_dir).save("downfill_paths", downfill.with_asserted(inherited, edges))
+    inherited = downfill.downfill_paths(
+        edges, inputs["ontology_nodes"], _links(inputs), fanout_limit
+    )
+    saved = Outputs(spark, output_dir).save(
+        "downfill_paths", downfill.with_asserted(inherited, edges)
+    )
     return saved.where("inferred").drop("inferred")
 
 
@@ -115,14 +143,18 @@ def downfill_seed_gated(
     """
     inputs = Inputs(spark, data_dir)
     edges = _indications(inputs)
-    rows = downfill.with_asserted(downfill.downfill_seed_gated(edges, _links(inputs), fanout_limit), edges)
+    rows = downfill.with_asserted(
+        downfill.downfill_seed_gated(edges, _links(inputs), fanout_limit), edges
+    )
     flagged = flag_membership(rows, "disease_id", _curated_diseases(inputs), "in_disease_list")
     listed = materialize(flagged, "downfilled")
     Outputs(spark, output_dir).export("downfill_seed_gated", listed)
     return listed
 
 
-def ground_truth_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ground_truth_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stack indications, the rows they pass down narrow paths, and contraindications.
 
     Exports `ground_truth`, tab-separated. An inherited row shows its chain as the disease name.
@@ -130,10 +162,16 @@ def ground_truth_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     inputs = Inputs(spark, data_dir)
     indications = _indications(inputs)
     paths = downfill.downfill_paths(indications, inputs["ontology_nodes"], _links(inputs))
-    drugs = first_row(indications.select("drug_id", "drug_name", "drug_label", "row_id"), ["drug_id"], ["row_id"])
-    inherited = attach(paths.selectExpr(*PAIR, "disease_label", "inheritance AS disease_name"), drugs, ["drug_id"])
+    drugs = first_row(
+        indications.select("drug_id", "drug_name", "drug_label", "row_id"), ["drug_id"], ["row_id"]
+    )
+    inherited = attach(
+        paths.selectExpr(*PAIR, "disease_label", "inheritance AS disease_name"), drugs, ["drug_id"]
+    )
     contraindications = merging.linked_edges(inputs["linked_rows"], CONTRAINDICATION)
-    table = materialize(merging.ground_truth(stack([indications, inherited]), contraindications), "truth")
+    table = materialize(
+        merging.ground_truth(stack([indications, inherited]), contraindications), "truth"
+    )
     Outputs(spark, output_dir).export("ground_truth", table)
     return table
 

@@ -14,7 +14,9 @@ from labelgraph.queries.shared_sql import (
     reach,
 )
 
-CURATED_DISEASES = "(SELECT curie FROM curated_lists WHERE list_name = 'disease' AND curie IS NOT NULL)"
+CURATED_DISEASES = """(
+    SELECT curie FROM curated_lists WHERE list_name = 'disease' AND curie IS NOT NULL
+)"""
 
 SUBCLASS_GRAPH = f"""
 SELECT parent, child, p.name AS parent_name, c.name AS child_name, n_children
@@ -31,7 +33,8 @@ SELECT id, id IN (SELECT id FROM {TERMS}) AS declared,
     (SELECT count(*) FROM links WHERE parent = id) AS n_children,
     (SELECT count(*) FROM links WHERE parent = id) >= 100 AS blocks_downfill,
     if(id = 'MONDO:0000001', 0,
-        (SELECT depth FROM reached WHERE ancestor = 'MONDO:0000001' AND descendant = id)) AS root_depth,
+        (SELECT depth FROM reached WHERE ancestor = 'MONDO:0000001' AND descendant = id)
+    ) AS root_depth,
     id IN (SELECT ancestor FROM reached WHERE ancestor = descendant) AS on_cycle
 FROM ids
 """
@@ -58,15 +61,23 @@ WITH asserted AS MATERIALIZED {FIRST_ROWS},
 reached AS (
     SELECT relation, drug_id, descendant AS disease_id,
         first(drug_label ORDER BY {SOURCE_ORDER}, row_id) AS drug_label
-    FROM asserted JOIN {HEIRS} ON ancestor = asserted.disease_id GROUP BY relation, drug_id, descendant
+    FROM asserted JOIN {HEIRS} ON ancestor = asserted.disease_id
+    GROUP BY relation, drug_id, descendant
 )
-SELECT relation, drug_id, disease_id, drug_label, disease_label, false AS inferred, row_id FROM asserted
+SELECT relation, drug_id, disease_id, drug_label, disease_label, false AS inferred, row_id
+FROM asserted
 UNION ALL
 SELECT relation, drug_id, disease_id, drug_label, name, true, NULL
 FROM reached ANTI JOIN asserted USING (relation, drug_id, disease_id)
 LEFT JOIN {TERMS} ON id = disease_id
 """
 
+DOWNFILL_IMPACT = f"""
+SELECT relation, disease_id, count(DISTINCT drug_id) AS n_drugs,
+    count(DISTINCT descendant) AS n_heirs, count(*) AS n_copies
+FROM {FIRST_ROWS} JOIN {HEIRS} ON ancestor = disease_id GROUP BY ALL
+"""
+
 DOWNFILL_PATHS = f"""
 WITH RECURSIVE paths(drug_id, ids, names) AS (
     SELECT drug_id, [disease_id], []::VARCHAR[] FROM {INDICATION_PAIRS}
@@ -87,8 +98,8 @@ WITH RECURSIVE paths(drug_id, ids) AS (
     SELECT drug_id, list_append(ids, child) FROM paths JOIN {COUNTED_LINKS} ON parent = ids[-1]
     WHERE (len(ids) > 1 OR n_children < 4) AND NOT list_contains(ids, child)
 )
-SELECT drug_id, array_to_string(ids, '>') AS id_path, ids[-1] AS disease_id, len(ids) > 1 AS inferred,
-    ids[-1] IN {CURATED_DISEASES} AS in_disease_list
+SELECT drug_id, array_to_string(ids, '>') AS id_path, ids[-1] AS disease_id,
+    len(ids) > 1 AS inferred, ids[-1] IN {CURATED_DISEASES} AS in_disease_list
 FROM paths
 """
 
@@ -98,12 +109,14 @@ stacked AS (
     SELECT drug_name, drug_id, drug_label, disease_name, disease_id, disease_label, relation, text
     FROM {EDGES}
     UNION ALL
-    SELECT drug_name, drug_id, drug_label, inheritance, p.disease_id, p.disease_label, relation, NULL
+    SELECT drug_name, drug_id, drug_label, inheritance, p.disease_id, p.disease_label,
+        relation, NULL
     FROM ({DOWNFILL_PATHS}) p JOIN drugs USING (drug_id)
 )
-SELECT drug_name AS active_ingredients, drug_id, drug_label, disease_name, disease_id, disease_label,
-    drug_id || '|' || disease_id AS pair_key, relation = 'indication' AS indication,
-    relation = 'contraindication' AS contraindication, if(contraindication, text, NULL) AS source_text
+SELECT drug_name AS active_ingredients, drug_id, drug_label, disease_name, disease_id,
+    disease_label, drug_id || '|' || disease_id AS pair_key, relation = 'indication' AS indication,
+    relation = 'contraindication' AS contraindication,
+    if(contraindication, text, NULL) AS source_text
 FROM stacked
 """
 

@@ -28,7 +28,9 @@ from labelgraph.sources.folders import Inputs, Outputs
 LAST_QUARTER = datetime(2025, 10, 1, tzinfo=UTC)
 
 
-def learn_link_verifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learn_link_verifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn from stored verdicts whether a name and a label mean the same thing."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     asked = verdicts.verdict_examples(inputs["replies"], "verify_drug", "verify_disease")
@@ -37,7 +39,9 @@ def learn_link_verifier(spark: SparkSession, data_dir: str, output_dir: str | No
     examples = materialize(verdicts.link_tokens(typed, inputs["lexicon"]), "examples")
     classifier = verdicts.train_verdicts(examples, outputs.path("model"))
     judged = verdicts.predict_verdicts(examples.where("held_out"), classifier)
-    predictions = outputs.save("predictions", judged.select("task", "request", "verdict", "probability", "predicted"))
+    predictions = outputs.save(
+        "predictions", judged.select("task", "request", "verdict", "probability", "predicted")
+    )
     outputs.save("quality", verdicts.verdict_quality(predictions))
     return predictions
 
@@ -46,7 +50,9 @@ def learn_drug_tags(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Learn from stored verdicts to tag allergens and diagnostic agents by name."""
     outputs, tasks = Outputs(spark, output_dir), DRUG_TAGS.values()
     asked = verdicts.verdict_examples(Inputs(spark, data_dir)["replies"], *tasks)
-    examples = materialize(verdicts.name_tokens(asked.withColumnRenamed("request", "name")), "examples")
+    examples = materialize(
+        verdicts.name_tokens(asked.withColumnRenamed("request", "name")), "examples"
+    )
 
     def learn(task: str) -> DataFrame:
         own = examples.where(F.col("task") == task)
@@ -59,7 +65,9 @@ def learn_drug_tags(spark: SparkSession, data_dir: str, output_dir: str | None =
     return predictions
 
 
-def learn_candidate_ranker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learn_candidate_ranker(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn from the model's past choices which candidate identifier to pick for a name."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     names = mentions.names_to_link(inputs["passages"], inputs["replies"])
@@ -74,7 +82,9 @@ def learn_candidate_ranker(spark: SparkSession, data_dir: str, output_dir: str |
     )["predictions"]
 
 
-def learn_mention_extractor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learn_mention_extractor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn from stored extractions which diseases a passage really treats or forbids."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     passages, held_out = with_request_key(inputs["passages"]), is_held_out("request_key")
@@ -84,7 +94,9 @@ def learn_mention_extractor(spark: SparkSession, data_dir: str, output_dir: str
         lambda: materialize(asked.select("passage_id", *tagger.TEXT, "disease_list"), "lists"),
         lambda: materialize(tagger.split_sentences(passages, inputs["lexicon"]), "sentences"),
     )
-    taught = lists.where(~held_out & mentions.is_answered()).select(*tagger.TEXT, "disease_list").distinct()
+    taught = lists.where(~held_out & mentions.is_answered()).select(
+        *tagger.TEXT, "disease_list"
+    ).distinct()
     answers = taught.withColumn("disease_names", mentions.disease_names())
     classifier = tagger.train_tagger(sentences, answers, outputs.path("model"))
 
@@ -92,7 +104,9 @@ def learn_mention_extractor(spark: SparkSession, data_dir: str, output_dir: str
     found = attach(lists.where(held_out), tagged, tagger.TEXT, "inner")
     predictions = outputs.save("predictions", found.select("passage_id", "disease_name"))
     judged = lists.where(held_out & F.col("disease_list").isNotNull())
-    quality = tagger.mention_quality(predictions.join(judged, "passage_id", "left_semi"), mentions.mentions_in(judged))
+    quality = tagger.mention_quality(
+        predictions.join(judged, "passage_id", "left_semi"), mentions.mentions_in(judged)
+    )
     outputs.save("quality", quality)
     return predictions
 
@@ -106,10 +120,19 @@ def rank_repurposing_candidates(
 ) -> DataFrame:
     """Train on the pairs linked before `train_until` and suggest `k` new diseases per drug."""
     outputs = Outputs(spark, output_dir)
-    edges, is_training = linked_edges(Inputs(spark, data_dir)["linked_rows"]), F.col("linked_at") < train_until
+    edges, is_training = linked_edges(
+        Inputs(spark, data_dir)["linked_rows"]
+    ), F.col("linked_at") < train_until
     training = edges.where(is_training)
-    model = repurposing.RepurposingModel(**outputs.save_all(**repurposing.fit_repurposing(training)._asdict()))
+    model = repurposing.RepurposingModel(
+        **outputs.save_all(**repurposing.fit_repurposing(training)._asdict())
+    )
     suggestions = outputs.save("predictions", repurposing.suggest(model, training, k))
     baseline = repurposing.suggest(repurposing.by_popularity(model), training, k)
-    outputs.save("quality", repurposing.count_found(edges.where(~is_training), learned=suggestions, popularity=baseline))
+    outputs.save(
+        "quality",
+        repurposing.count_found(
+            edges.where(~is_training), learned=suggestions, popularity=baseline
+        ),
+    )
     return suggestions

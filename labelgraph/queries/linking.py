@@ -15,14 +15,23 @@ from labelgraph.runtime import materialize
 from labelgraph.schemas import CONTRAINDICATION, DRUG, INDICATION, NAME
 from labelgraph.sources.folders import Inputs, Outputs
 
-TOP_HIT_COLUMNS = ("drug_name", "drug_id", "drug_label", "disease_name", "disease_id", "disease_label")
+TOP_HIT_COLUMNS = (
+    "drug_name", "drug_id", "drug_label", "disease_name", "disease_id", "disease_label"
+)
 
 
 def _names(inputs: Inputs) -> DataFrame:
     return mentions.names_to_link(inputs["passages"], inputs["replies"])
 
 
-def lookup_candidates(spark: SparkSession, data_dir: str, k: int = lookup.MAX_CANDIDATES) -> DataFrame:
+def _links(inputs: Inputs, model: Responder | None = None) -> DataFrame:
+    model = model or Responder(inputs["replies"])
+    return linking.link_entities(_names(inputs), inputs["lexicon"], inputs["equivalences"], model)
+
+
+def lookup_candidates(
+    spark: SparkSession, data_dir: str, k: int = lookup.MAX_CANDIDATES
+) -> DataFrame:
     """Rank up to `k` candidate identifiers for every drug and disease name."""
     inputs = Inputs(spark, data_dir)
     return lookup.lookup_candidates(_names(inputs), inputs["lexicon"], k).drop("match_kind")
@@ -39,12 +48,16 @@ def candidate_menus(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.format_candidates(lookup_candidates(spark, data_dir)).drop("curies")
 
 
-def prefer_namespace(spark: SparkSession, data_dir: str, namespace: str = "RXCUI", k: int = 10) -> DataFrame:
+def prefer_namespace(
+    spark: SparkSession, data_dir: str, namespace: str = "RXCUI", k: int = 10
+) -> DataFrame:
     """Pick for each drug name the best of its first `k` candidates in a namespace, or its first."""
     inputs = Inputs(spark, data_dir)
     names = lookup.distinct_names(inputs["passages"], drug="drug_name")
     drugs = inputs["lexicon"].where(F.col("entity_type") == DRUG)
-    return lookup.prefer_namespace(lookup.lookup_candidates(names, drugs, k), namespace).drop("entity_type")
+    return lookup.prefer_namespace(
+        lookup.lookup_candidates(names, drugs, k), namespace
+    ).drop("entity_type")
 
 
 def misspelled_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +68,18 @@ def misspelled_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_entities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Responder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Responder | None = None,
 ) -> DataFrame:
     """Link every name to a preferred identifier, with the model as judge. Writes `links`."""
-    inputs = Inputs(spark, data_dir)
-    model = model or Responder(inputs["replies"])
-    links = linking.link_entities(_names(inputs), inputs["lexicon"], inputs["equivalences"], model)
-    return Outputs(spark, output_dir).save("links", links)
+    return Outputs(spark, output_dir).save("links", _links(Inputs(spark, data_dir), model))
+
+
+def link_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the drug and disease names that were linked, and those lost at each stage."""
+    return linking.link_yield(_links(Inputs(spark, data_dir)))
 
 
 def link_through_services(
@@ -99,14 +117,19 @@ def _top_hits(inputs: Inputs, relation: str, model: Responder | None, *kept: str
 
 
 def top_hit_indications(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Responder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Responder | None = None,
 ) -> DataFrame:
     """Build indication rows cheaply, from first lookup hits. Unknown diseases are dropped.
 
     Writes `indications`, with one folder per regulator, and `unresolved_counts`.
     """
     rows = _top_hits(Inputs(spark, data_dir), INDICATION, model, "source")
-    resolved = rows.where("disease_id IS NOT NULL").select("passage_id", "pos", "source", *TOP_HIT_COLUMNS)
+    resolved = rows.where("disease_id IS NOT NULL").select(
+        "passage_id", "pos", "source", *TOP_HIT_COLUMNS
+    )
     counts = rows.groupBy("source").agg(
         F.count("*").alias("n_items"),
         F.count_if(F.col("drug_id").isNull()).alias("n_unresolved_drugs"),
@@ -118,7 +141,10 @@ def top_hit_indications(
 
 
 def top_hit_contraindications(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Responder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Responder | None = None,
 ) -> DataFrame:
     """Build contraindication rows from first lookup hits, keeping failed lookups for repair.
 
@@ -129,15 +155,19 @@ def top_hit_contraindications(
     return Outputs(spark, output_dir).save("contraindications", listed).drop("text")
 
 
-def repair_unresolved(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Look up again the saved rows whose lookup failed. Writes the whole list as `repaired_rows`."""
+def repair_unresolved(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Look up again the saved rows whose lookup failed. Writes all rows as `repaired_rows`."""
     inputs = Inputs(spark, data_dir)
     repaired = linking.repair_unresolved(inputs["linked_rows"], inputs["lexicon"])
     ends = [f"{end}_{part}" for end in ("drug", "disease") for part in ("id", "label", "repaired")]
     return Outputs(spark, output_dir).save("repaired_rows", repaired).select("row_id", *ends)
 
 
-def renormalize_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def renormalize_edges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Map both ends of every saved row to their current preferred identifier and label.
 
     Writes the whole list as `renormalized_rows`, which `renormalize_saved` refreshes later.
@@ -179,7 +209,10 @@ def propose_ids(spark: SparkSession, data_dir: str, model: Responder | None = No
 
 
 def judge_sufficiency(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Responder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Responder | None = None,
 ) -> DataFrame:
     """Tell where the ontology's label loses critical detail of a disease. Writes `sufficiency`."""
     inputs = Inputs(spark, data_dir)

@@ -24,17 +24,20 @@ def candidates(names: str, prefix: bool = False) -> str:
     ), matches AS (
         SELECT s.entity_type, name, curie, label, levenshtein(name, term) AS distance,
             CASE WHEN term = name THEN 'equal'
-                WHEN {prefix} AND starts_with(term, name) THEN 'prefix' ELSE 'words' END AS match_kind,
+                WHEN {prefix} AND starts_with(term, name) THEN 'prefix'
+                ELSE 'words' END AS match_kind,
             len(list_intersect(s.words, k.words)) / len(list_distinct(s.words || k.words)) AS score
         FROM sought s JOIN known k USING (entity_type)
         WHERE list_has_all(s.words, k.words) OR list_has_all(k.words, s.words)
             OR ({prefix} AND starts_with(term, name))
     ), best AS (
         SELECT * FROM matches QUALIFY row_number() OVER (
-            PARTITION BY entity_type, name, curie ORDER BY match_kind, score DESC, distance, label) = 1
+            PARTITION BY entity_type, name, curie
+            ORDER BY match_kind, score DESC, distance, label) = 1
     )
     SELECT *, row_number() OVER (
-        PARTITION BY entity_type, name ORDER BY match_kind, score DESC, distance, curie)::INT AS rank
+        PARTITION BY entity_type, name ORDER BY match_kind, score DESC, distance, curie
+    )::INT AS rank
     FROM best
 )"""
 
@@ -75,11 +78,21 @@ SELECT entity_type, name, rank, curie, label, score FROM {candidates(NAMES)} WHE
 
 RESOLVE_NAMES = f"""
 SELECT entity_type, name, curie, label, match_kind
-FROM {NAMES} LEFT JOIN (FROM {candidates(NAMES, prefix=True)} WHERE rank = 1) USING (entity_type, name)
+FROM {NAMES}
+LEFT JOIN (FROM {candidates(NAMES, prefix=True)} WHERE rank = 1) USING (entity_type, name)
 """
 
 LINK_ENTITIES = f"SELECT * FROM {links(NAMES)}"
 
+LINK_YIELD = f"""
+SELECT entity_type, count(*) AS n_names, count(*) FILTER (status = 'ok') AS n_ok,
+    count(*) FILTER (status = 'no_candidate') AS n_no_candidate,
+    count(*) FILTER (status = 'no_match') AS n_no_match,
+    count(*) FILTER (status = 'not_normalized') AS n_not_normalized,
+    count(*) FILTER (chosen_id <> first_id) AS n_replaced
+FROM ({LINK_ENTITIES}) GROUP BY ALL
+"""
+
 CANDIDATE_MENUS = f"""
 SELECT entity_type, name, count(*) AS n_candidates,
     string_agg(rank || ': ' || curie || ' (' || label || ')', ';' || chr(10) ORDER BY rank) AS menu,
@@ -174,7 +187,9 @@ WITH RECURSIVE walks(curie, path) AS (
     SELECT w.curie, list_append(w.path, e.canonical_id)
     FROM walks w JOIN equivalences e ON e.curie = w.path[-1]
     WHERE NOT list_contains(w.path, e.canonical_id)
-), ends AS (SELECT curie, arg_max(path[-1], len(path)) AS last, max(len(path)) AS n FROM walks GROUP BY 1)
+), ends AS (
+    SELECT curie, arg_max(path[-1], len(path)) AS last, max(len(path)) AS n FROM walks GROUP BY 1
+)
 SELECT ends.curie,
     CASE WHEN canonical_id IS NULL THEN 'dangling' WHEN canonical_id = last THEN 'ok'
         ELSE 'cycle' END AS status,

@@ -19,7 +19,9 @@ def _edges(spark: SparkSession, data_dir: str, relation: str | None = None) -> D
     return merging.linked_edges(Inputs(spark, data_dir)["linked_rows"], relation)
 
 
-def validate_linked_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_linked_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check the saved rows and return those that fail, with all their reasons.
 
     Writes `accepted_rows`, `quarantined_rows` and `quarantine_counts`.
@@ -39,11 +41,15 @@ def dedupe_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.dedupe_edges(_edges(spark, data_dir).drop("linked_at"))
 
 
-def merge_regulator_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_regulator_lists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the regulators' indications into one row per pair. Writes `indications`."""
     edges = merging.linked_edges(Inputs(spark, data_dir, check=True)["linked_rows"], INDICATION)
     merged = merging.merge_lists(edges.select(*PAIR, "source", "row_id", *merging.EVIDENCE_COLUMNS))
-    listed = merged.select(*PAIR, "pair_key", "row_id", *merging.EVIDENCE_COLUMNS, "fda", "ema", "pmda")
+    listed = merged.select(
+        *PAIR, "pair_key", "row_id", *merging.EVIDENCE_COLUMNS, "fda", "ema", "pmda"
+    )
     return Outputs(spark, output_dir).save("indications", listed)
 
 
@@ -71,7 +77,10 @@ def training_pairs(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def upsert_edges(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_load_end: datetime = MID_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_load_end: datetime = MID_YEAR,
 ) -> DataFrame:
     """Load the stored table `pairs`, then merge each later month of linked rows into it."""
     table = PairTable(spark, Outputs(spark, output_dir).path("pairs"))

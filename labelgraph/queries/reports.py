@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelgraph.operators import call_log, comparison, counts, downfill, hierarchy, merging, sampling, sketches
+from labelgraph.operators import (
+    call_log,
+    comparison,
+    counts,
+    downfill,
+    hierarchy,
+    merging,
+    sampling,
+    sketches,
+)
 from labelgraph.operators.cleaning import drop_missing
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.mentions import ask_for_diseases
@@ -25,7 +34,9 @@ def edge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows, drugs, diseases and pairs of every regulator list and outside graph."""
     inputs = Inputs(spark, data_dir)
     names = F.array(F.concat_ws("/", "source", "relation"), F.concat(F.lit("all/"), "relation"))
-    ours = merging.linked_edges(inputs["linked_rows"]).select(F.explode(names).alias("list_name"), *PAIR)
+    ours = merging.linked_edges(inputs["linked_rows"]).select(
+        F.explode(names).alias("list_name"), *PAIR
+    )
     return counts.edge_stats(ours.union(comparison.graph_pairs(inputs["graph_edges"])))
 
 
@@ -48,7 +59,9 @@ def novel_edges(
     return novel
 
 
-def explain_novel_edges(spark: SparkSession, data_dir: str, graph_name: str = "graph_a") -> DataFrame:
+def explain_novel_edges(
+    spark: SparkSession, data_dir: str, graph_name: str = "graph_a"
+) -> DataFrame:
     """Tell which novel indications are really new, and which the graph has at another level."""
     inputs = Inputs(spark, data_dir)
     graph = comparison.graph_pairs(inputs["graph_edges"], graph_name)
@@ -56,19 +69,27 @@ def explain_novel_edges(spark: SparkSession, data_dir: str, graph_name: str = "g
     return comparison.explain_novel_edges(_indications(inputs), graph, ancestry)
 
 
-def uncovered_diseases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def uncovered_diseases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """List the curated diseases that no indication reaches, even after downfill.
 
     Writes `uncovered_diseases` and their number, `uncovered_count`.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    covered = downfill.covered_diseases(_indications(inputs), downfill.inheritance(inputs["ontology_edges"]))
-    missed = outputs.save("uncovered_diseases", comparison.uncovered_diseases(inputs["curated_lists"], covered))
+    covered = downfill.covered_diseases(
+        _indications(inputs), downfill.inheritance(inputs["ontology_edges"])
+    )
+    missed = outputs.save(
+        "uncovered_diseases", comparison.uncovered_diseases(inputs["curated_lists"], covered)
+    )
     outputs.save("uncovered_count", missed.agg(F.count("*").alias("n_diseases")))
     return missed
 
 
-def compare_drug_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_drug_list(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compare the drugs that have an indication with the curated drug list, by label.
 
     Writes `drug_list_comparison` and the size of each side, `drug_list_sides`.
@@ -76,7 +97,9 @@ def compare_drug_list(spark: SparkSession, data_dir: str, output_dir: str | None
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     edges = _indications(inputs).select(*PAIR, "drug_label", "source", "row_id")
     merged = first_row(edges, PAIR, merging.by_precedence())
-    labels = outputs.save("drug_list_comparison", comparison.compare_drug_list(merged, inputs["curated_lists"]))
+    labels = outputs.save(
+        "drug_list_comparison", comparison.compare_drug_list(merged, inputs["curated_lists"])
+    )
     sides = ["both", "indications_only", "list_only"]
     outputs.save("drug_list_sides", counts.stage_yield(labels, [], sides, "side", total="n_labels"))
     return labels
@@ -124,7 +147,9 @@ def review_sample(
     return sample
 
 
-def slice_passages(spark: SparkSession, data_dir: str, offset: int = 100, size: int = 5000) -> DataFrame:
+def slice_passages(
+    spark: SparkSession, data_dir: str, offset: int = 100, size: int = 5000
+) -> DataFrame:
     """Cut a range out of the ordered passages, for trial runs or for work in chunks."""
     passages = Inputs(spark, data_dir)["passages"].drop("mined_at")
     return sampling.slice_rows(passages, "passage_id", size, offset)

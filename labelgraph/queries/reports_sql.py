@@ -29,16 +29,20 @@ NOVEL_EDGES = f"SELECT drug_id AS source, disease_id AS target FROM {NOVEL_PAIRS
 EXPLAIN_NOVEL_EDGES = f"""
 WITH novel AS MATERIALIZED {NOVEL_PAIRS}, ancestry AS MATERIALIZED {ANCESTRY},
 relatives AS (
-    SELECT descendant AS disease_id, ancestor AS related_id, depth, 'broader_known' AS kind FROM ancestry
+    SELECT descendant AS disease_id, ancestor AS related_id, depth, 'broader_known' AS kind
+    FROM ancestry
     UNION ALL SELECT ancestor, descendant, depth, 'narrower_known' FROM ancestry
 ), nearest AS (
     SELECT n.*, related_id, depth, kind
     FROM novel n JOIN relatives USING (disease_id)
     JOIN {GRAPH_A} g ON g.drug_id = n.drug_id AND g.disease_id = related_id
-    QUALIFY row_number() OVER (PARTITION BY n.drug_id, n.disease_id ORDER BY kind, depth, related_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY n.drug_id, n.disease_id ORDER BY kind, depth, related_id) = 1
 )
 SELECT drug_id, disease_id,
-    coalesce(kind, if(drug_id IN (SELECT drug_id FROM {GRAPH_A}), 'new_disease_for_drug', 'new_drug')) AS kind,
+    CASE WHEN kind IS NOT NULL THEN kind
+        WHEN drug_id IN (SELECT drug_id FROM {GRAPH_A}) THEN 'new_disease_for_drug'
+        ELSE 'new_drug' END AS kind,
     related_id, depth AS distance
 FROM novel LEFT JOIN nearest USING (drug_id, disease_id)
 """
@@ -72,7 +76,8 @@ WITH members AS (
         bool_or(list_name = 'graph_a') AS in_a, bool_or(list_name = 'graph_b') AS in_b
     FROM {LIST_MEMBERS} GROUP BY ALL
 ), regions AS (
-    FROM unnest(['drug', 'disease', 'pair']) AS levels(level), unnest([false, true]) AS ours(in_ours),
+    FROM unnest(['drug', 'disease', 'pair']) AS levels(level),
+        unnest([false, true]) AS ours(in_ours),
         unnest([false, true]) AS a(in_a), unnest([false, true]) AS b(in_b)
     WHERE in_ours OR in_a OR in_b
 )
@@ -81,18 +86,23 @@ FROM regions LEFT JOIN members USING (level, in_ours, in_a, in_b) GROUP BY ALL
 """
 
 EXACT_GRAPH_OVERLAP = f"""
-WITH sets AS (SELECT level, list_name, list(member::VARCHAR) AS members FROM {LIST_MEMBERS} GROUP BY ALL)
+WITH sets AS (
+    SELECT level, list_name, list(member::VARCHAR) AS ids FROM {LIST_MEMBERS} GROUP BY ALL
+)
 SELECT level, l.list_name AS left_list, r.list_name AS right_list,
-    len(list_intersect(l.members, r.members)) / len(list_distinct(l.members || r.members)) AS jaccard
+    len(list_intersect(l.ids, r.ids)) / len(list_distinct(l.ids || r.ids)) AS jaccard
 FROM sets l JOIN sets r USING (level) WHERE l.list_name < r.list_name
 """
 
 EXACT_MONTHLY_GROWTH = f"""
-WITH dated AS (SELECT *, strftime(linked_at AT TIME ZONE 'UTC', '%Y-%m') AS linked_month FROM {EDGES})
+WITH dated AS (
+    SELECT *, strftime(linked_at AT TIME ZONE 'UTC', '%Y-%m') AS linked_month FROM {EDGES}
+)
 SELECT relation, linked_month, count(*) AS n_rows, count(DISTINCT drug_id) AS n_drugs,
     count(DISTINCT disease_id) AS n_diseases, count(DISTINCT (drug_id, disease_id)) AS n_pairs,
     (SELECT count(DISTINCT (drug_id, disease_id)) FROM dated earlier
-        WHERE earlier.relation = d.relation AND earlier.linked_month <= d.linked_month) AS n_pairs_to_date
+        WHERE earlier.relation = d.relation AND earlier.linked_month <= d.linked_month
+    ) AS n_pairs_to_date
 FROM dated d GROUP BY relation, linked_month
 """
 

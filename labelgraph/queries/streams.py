@@ -15,13 +15,17 @@ from labelgraph.streaming.pairs import DownfilledList, MergedList
 from labelgraph.streaming.replies import AnswerCache, CallHealth, PassageAnswers
 
 
-def stream_label_mining(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_label_mining(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Mine label archives as they arrive and keep the latest readable version of each file."""
     archives = Inputs(spark, data_dir).stream("label_archives")
     return LatestLabels(Outputs(spark, output_dir)).catch_up(archives)
 
 
-def stream_merged_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_merged_list(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the merged pair list and its regulator flags current while linked rows stream in."""
     rows = Inputs(spark, data_dir).stream("linked_rows")
     return MergedList(Outputs(spark, output_dir)).catch_up(rows)
@@ -34,20 +38,26 @@ def stream_downfill(spark: SparkSession, data_dir: str, output_dir: str | None =
     return table.catch_up(inputs.stream("linked_rows"))
 
 
-def stream_answer_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_answer_cache(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the current answer to every request, despite retries and repeated deliveries."""
     replies = Inputs(spark, data_dir).stream("replies")
     return AnswerCache(Outputs(spark, output_dir)).catch_up(replies)
 
 
-def stream_passage_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_passage_answers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Match passages with model replies, whichever comes first, and show what is still pending."""
     inputs = Inputs(spark, data_dir)
     table = PassageAnswers(Outputs(spark, output_dir))
     return table.catch_up(inputs.stream("passages"), inputs.stream("replies"))
 
 
-def stream_call_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_call_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Track hourly call volume, failures, latency and peak rate of the model and the services."""
     replies = Inputs(spark, data_dir).stream("replies")
     return CallHealth(Outputs(spark, output_dir)).catch_up(replies)

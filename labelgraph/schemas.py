@@ -78,6 +78,9 @@ TABLES = {
     "graph_edges": struct(graph_name=STRING, drug=STRING, disease=STRING),
 }
 
+# Other writers store these types in a form that Spark reads as the declared one.
+READ_WITHOUT_LOSS = {"bigint": "int", "timestamp": "timestamp_ntz"}
+
 
 class SchemaError(ValueError):
     """A table lacks a required column or holds it with another type."""
@@ -91,7 +94,7 @@ def require_columns(df: DataFrame, schema: T.StructType, name: str) -> DataFrame
         wanted = field.dataType.simpleString()
         if field.name not in found:
             problems.append(f"{field.name} is missing")
-        elif found[field.name] != wanted:
+        elif found[field.name] not in (wanted, READ_WITHOUT_LOSS.get(wanted)):
             problems.append(f"{field.name} is {found[field.name]}, not {wanted}")
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")

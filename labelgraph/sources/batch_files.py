@@ -27,7 +27,8 @@ def export_requests(requests: DataFrame, path: str, batch_size: int = REQUESTS_P
     parts = F.array(F.struct(F.col("prompt").alias("text")))
     turn = F.struct(F.lit("user").alias("role"), parts.alias("parts"))
     lines = requests.select(
-        F.col("request_key").alias("key"), F.struct(F.array(turn).alias("contents")).alias("request")
+        F.col("request_key").alias("key"),
+        F.struct(F.array(turn).alias("contents")).alias("request"),
     )
     folder = next_folder(requests.sparkSession, path)
     marking_writer(lines).option("maxRecordsPerFile", batch_size).json(folder)
@@ -59,4 +60,6 @@ def read_results(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
         )
     )
     usable = F.expr("reply_id IS NOT NULL AND request IS NOT NULL AND status IS NOT NULL")
-    return lines.where(usable).select(RESULT_LINE.names), lines.where(~usable).select("file_name", "line")
+    return lines.where(usable).select(RESULT_LINE.names), lines.where(~usable).select(
+        "file_name", "line"
+    )

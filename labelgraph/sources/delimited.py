@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelgraph.schemas import STRING, TABLES, require_columns, struct
+from labelgraph.schemas import STRING, require_columns, struct
 from labelgraph.sources.stored import current_folder, marking_writer, next_folder
 
 COMMA = ","
@@ -33,7 +33,11 @@ def write_delimited(df: DataFrame, path: str, sep: str = TAB) -> str:
     """
     nested = (T.ArrayType, T.MapType, T.StructType)
     flat = df.withColumns(
-        {field.name: F.to_json(field.name) for field in df.schema if isinstance(field.dataType, nested)}
+        {
+            field.name: F.to_json(field.name)
+            for field in df.schema
+            if isinstance(field.dataType, nested)
+        }
     )
     folder = next_folder(df.sparkSession, path)
     writer = marking_writer(flat).options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
@@ -66,16 +70,6 @@ def read_delimited(
     return found.select([F.col(f"`{field.name}`").cast(field.dataType) for field in schema])
 
 
-def read_ontology_files(
-    spark: SparkSession, nodes_path: str, edges_path: str
-) -> tuple[DataFrame, DataFrame]:
-    """The nodes and edges of an ontology published as two tab-separated files."""
-    return (
-        read_delimited(spark, nodes_path, TABLES["ontology_nodes"], TAB),
-        read_delimited(spark, edges_path, TABLES["ontology_edges"], TAB),
-    )
-
-
 def read_graph_file(
     spark: SparkSession,
     path: str,
@@ -85,5 +79,7 @@ def read_graph_file(
     sep: str = COMMA,
 ) -> DataFrame:
     """The edges of an outside knowledge graph, in the shape of the `graph_edges` table."""
-    edges = read_delimited(spark, path, struct(**{drug_column: STRING, disease_column: STRING}), sep)
+    edges = read_delimited(
+        spark, path, struct(**{drug_column: STRING, disease_column: STRING}), sep
+    )
     return edges.toDF("drug", "disease").select(F.lit(graph_name).alias("graph_name"), "*")

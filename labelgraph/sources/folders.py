@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labelgraph.runtime import scratch_folder, side_by_side
 from labelgraph.schemas import TABLES, require_columns
+from labelgraph.sources.approvals import approval_files_in
 from labelgraph.sources.delimited import TAB, write_delimited
+from labelgraph.sources.labels import label_archives_in
 from labelgraph.sources.stored import read_table, write_table
 
+# By default a stream skips files that are a week older than the newest it has seen.
+ANY_AGE = "36500d"
+
 
 class Inputs:
     """A folder that holds each input table as `NAME.parquet`, a file or a folder of files.
@@ -27,12 +34,22 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         path, schema = f"{self.folder}/{name}.parquet", TABLES[name]
         if self.check:
-            return require_columns(self.spark.read.parquet(path), schema, name).select(schema.names)
+            require_columns(self.spark.read.parquet(path), schema, name)
         return self.spark.read.schema(schema).parquet(path)
 
+    def label_archives(self, folders: str | Sequence[str] | None = None) -> DataFrame:
+        """The zip files below `folders` or, without any, the `label_archives` table."""
+        return label_archives_in(self.spark, folders) if folders else self["label_archives"]
+
+    def approval_files(self, source: str, folders: str | Sequence[str] | None = None) -> DataFrame:
+        """One regulator's files below `folders` or, without any, in the `approval_files` table."""
+        if folders:
+            return approval_files_in(self.spark, folders, source)
+        return self["approval_files"].where(F.col("source") == source)
+
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of the files that are added to it."""
-        reader = self.spark.readStream.schema(TABLES[name])
+        reader = self.spark.readStream.schema(TABLES[name]).option("maxFileAge", ANY_AGE)
         # A stream accepts a single file only through a pattern, hence the braces.
         pattern = f"{self.folder}/{{{name}}}.parquet"
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

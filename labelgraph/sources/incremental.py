@@ -1,12 +1,13 @@
 """Stored tables that grow batch by batch.
 
-Each batch is one version folder, tagged with the batch's name. A batch that is already there is
-not written again, and one that was cut short is not read, so replaying batches after a stop
-neither loses nor repeats rows.
+Each batch is one numbered folder under `parts`, tagged with the batch's name. A batch that is
+already there is not written again, and one that was cut short is not read, so replaying batches
+after a stop neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,31 +23,28 @@ from labelgraph.sources.stored import (
     write_table,
 )
 
-COMPACTED = "compacted"
+# The tag of a part that stands for all parts from a number on, after so many compactions.
+COMPACTED = re.compile(r"from-(\d+)-level-(\d+)")
 
 
-def _read(spark: SparkSession, versions: Sequence[Version], schema: StructType | str) -> DataFrame:
-    if not versions:
+def _read(spark: SparkSession, parts: Sequence[Version], schema: StructType | str) -> DataFrame:
+    if not parts:
         return spark.createDataFrame([], schema).where(F.lit(False))
-    return spark.read.schema(schema).parquet(*(version.folder for version in versions))
-
-
-def _find_batch(spark: SparkSession, path: str, batch: str | int) -> list[Version]:
-    tagged = (version for version in list_versions(spark, path) if version.tag == f"batch-{batch}")
-    return [version for version in tagged if is_finished(spark, version)]
+    return spark.read.schema(schema).parquet(*(part.folder for part in parts))
 
 
 def append_batch(rows: DataFrame, path: str, batch: str | int) -> DataFrame:
     """Add a named batch to the table at `path`, unless it is there, and return it as stored."""
-    stored = _find_batch(rows.sparkSession, path, batch)
-    if stored:
-        return _read(rows.sparkSession, stored, rows.schema)
-    return write_table(rows, path, f"batch-{batch}")
+    spark, tag = rows.sparkSession, f"batch-{batch}"
+    for part in list_versions(spark, f"{path}/parts"):
+        if part.tag == tag and is_finished(spark, part):
+            return _read(spark, [part], rows.schema)
+    return write_table(rows, f"{path}/parts", tag)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """All rows that `append_batch` has added to the table at `path`."""
-    return _read(spark, list(finished_versions(spark, path)), schema)
+    return _read(spark, list(finished_versions(spark, f"{path}/parts")), schema)
 
 
 @dataclass(frozen=True)
@@ -67,24 +65,30 @@ class MergeRules:
         return rows.groupBy(*self.keys, *also_by).agg(*merged)
 
 
+def _extent(part: Version) -> tuple[int, int]:
+    """The number of the oldest part that this one stands for, and its level."""
+    compacted = COMPACTED.fullmatch(part.tag)
+    return (int(compacted[1]), int(compacted[2])) if compacted else (part.number, 0)
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A keyed table with upserts.
 
-    A merge writes only the batch, reduced to one row per key; readers combine the stored parts.
-    After `max_parts` parts they are compacted into one, which bounds the cost of a read.
+    A merge writes only the batch, reduced to one row per key, and readers combine the parts. Every
+    `fan_in` parts of one level are compacted into one of the next. So a merge never rewrites the
+    whole table, and the parts to read grow only with the logarithm of the batches.
     """
 
     spark: SparkSession
     path: str
     rules: MergeRules
-    max_parts: int = 16
+    fan_in: int = 16
 
     def merge(self, rows: DataFrame, batch: str | int) -> DataFrame:
         """Upsert a named batch and return it as stored. Merging a name again changes nothing."""
         stored = append_batch(self.rules.combine(rows), self.path, batch)
-        if len(self._live_parts()) > self.max_parts:
-            self.compact()
+        self._compact()
         return stored
 
     def read(self) -> DataFrame:
@@ -93,15 +97,22 @@ class MergedTable:
         rows = _read(self.spark, parts, self.rules.schema)
         return self.rules.combine(rows) if len(parts) > 1 else rows
 
-    def compact(self) -> None:
-        """Store the current rows as one part."""
-        if len(self._live_parts()) > 1:
-            write_table(self.read(), self.path, COMPACTED)
+    def read_uncombined(self) -> DataFrame:
+        """The rows of all parts, which needs no shuffle. A key has at most one row per part."""
+        return _read(self.spark, self._live_parts(), self.rules.schema)
 
     def _live_parts(self) -> list[Version]:
         parts = []
-        for version in finished_versions(self.spark, self.path):
-            parts.append(version)
-            if version.tag == COMPACTED:
-                break
+        for part in list_versions(self.spark, f"{self.path}/parts"):
+            replaced = parts and part.number >= _extent(parts[-1])[0]
+            if not replaced and is_finished(self.spark, part):
+                parts.append(part)
         return parts
+
+    def _compact(self) -> None:
+        while len(newest := self._live_parts()[: self.fan_in]) == self.fan_in:
+            oldest, level = _extent(newest[-1])
+            if level > _extent(newest[0])[1]:
+                return
+            rows = self.rules.combine(_read(self.spark, newest, self.rules.schema))
+            write_table(rows, f"{self.path}/parts", f"from-{oldest}-level-{level + 1}")

@@ -24,7 +24,12 @@ COMPANION_PREFIXES = ("._", "~$")
 DECLARED_ENCODING = re.compile(rb"<\?xml[^>]*encoding\s*=\s*[\"']([\w.-]+)")
 
 SECTION = struct(
-    code=STRING, section_id=STRING, code_system=STRING, display_name=STRING, title=STRING, text=STRING
+    code=STRING,
+    section_id=STRING,
+    code_system=STRING,
+    display_name=STRING,
+    title=STRING,
+    text=STRING,
 )
 
 
@@ -81,7 +86,9 @@ def sections(codes: Collection[str] | None, glue: str, all_blocks: bool = False)
 
 
 def _is_document(member: str) -> bool:
-    return "/" not in member and member.endswith(".xml") and not member.startswith(COMPANION_PREFIXES)
+    return "/" not in member and member.endswith(".xml") and not member.startswith(
+        COMPANION_PREFIXES
+    )
 
 
 def _parse_document(document: bytes) -> Element:

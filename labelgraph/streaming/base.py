@@ -25,6 +25,10 @@ class StreamedTable(ABC):
         self.outputs = outputs
         self.table = MergedTable(outputs.spark, outputs.path(self.name), self.rules)
 
+    def side_table(self, purpose: str, rules: MergeRules) -> MergedTable:
+        """A further table, for what must be remembered between batches."""
+        return MergedTable(self.outputs.spark, self.outputs.path(f"{self.name}_{purpose}"), rules)
+
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The row-wise work, done on the stream so that only what is needed is read."""
@@ -41,7 +45,9 @@ class StreamedTable(ABC):
         """Follow the streams at an interval such as `1 minute`, or without one to their end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.option("checkpointLocation", self.outputs.path(f"{self.name}_progress")).start()
+        return writer.option(
+            "checkpointLocation", self.outputs.path(f"{self.name}_progress")
+        ).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run and return the table."""

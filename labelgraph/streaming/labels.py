@@ -19,7 +19,8 @@ class LatestLabels(StreamedTable):
     rules = MergeRules(
         schema=(
             "file_name string, latest struct<received_at: timestamp, archive_id: bigint, "
-            "drug_name: string, indications: string, contraindications: string>, n_deliveries bigint"
+            "drug_name: string, indications: string, contraindications: string>, "
+            "n_deliveries bigint"
         ),
         keys=["file_name"],
         aggregates={"latest": F.max, "n_deliveries": F.sum},
@@ -29,18 +30,26 @@ class LatestLabels(StreamedTable):
         return mine_labels(archives).drop("ingredients", "usage")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        latest = F.struct("received_at", "archive_id", "drug_name", "indications", "contraindications")
+        latest = F.struct(
+            "received_at", "archive_id", "drug_name", "indications", "contraindications"
+        )
         mined = batch.persist()
-        deliveries = readable(mined).select("file_name", latest.alias("latest"), F.lit(1).alias("n_deliveries"))
+        deliveries = readable(mined).select(
+            "file_name", latest.alias("latest"), F.lit(1).alias("n_deliveries")
+        )
         try:
             side_by_side(
                 batch.sparkSession,
                 lambda: self.table.merge(deliveries, batch_id),
-                lambda: append_batch(rejected(mined), self.outputs.path("rejected_labels"), batch_id),
+                lambda: append_batch(
+                    rejected(mined), self.outputs.path("rejected_labels"), batch_id
+                ),
             )
         finally:
             mined.unpersist()
 
     def read(self) -> DataFrame:
         latest = ("archive_id", "received_at", "drug_name", "indications", "contraindications")
-        return self.table.read().select("file_name", *(f"latest.{name}" for name in latest), "n_deliveries")
+        return self.table.read().select(
+            "file_name", *(f"latest.{name}" for name in latest), "n_deliveries"
+        )

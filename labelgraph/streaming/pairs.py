@@ -44,7 +44,12 @@ class MergedList(StreamedTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         first = F.struct(regulator_rank().alias("rank"), "row_id", "drug_label", "disease_label")
         changes = linked_edges(batch).withColumns(
-            {"first": first, **regulator_flags(), "n_rows": F.lit(1), "last_seen": F.col("linked_at")}
+            {
+                "first": first,
+                **regulator_flags(),
+                "n_rows": F.lit(1),
+                "last_seen": F.col("linked_at"),
+            }
         )
         failed = batch.where(~is_linked().eqNullSafe(True))
         side_by_side(
@@ -55,7 +60,9 @@ class MergedList(StreamedTable):
 
     def read(self) -> DataFrame:
         first = ("first.row_id", "first.drug_label", "first.disease_label")
-        return self.table.read().select(*RELATION_PAIR, *first, "fda", "ema", "pmda", "n_rows", "last_seen")
+        return self.table.read().select(
+            *RELATION_PAIR, *first, "fda", "ema", "pmda", "n_rows", "last_seen"
+        )
 
 
 class DownfilledList(StreamedTable):
@@ -82,4 +89,6 @@ class DownfilledList(StreamedTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         pairs = batch.groupBy(*RELATION_PAIR).agg(F.min("linked_at").alias("first_seen"))
         inherited = pass_down(pairs, self.heirs).withColumn("inferred", F.lit(True))
-        self.table.merge(pairs.withColumn("inferred", F.lit(False)).unionByName(inherited), batch_id)
+        self.table.merge(
+            pairs.withColumn("inferred", F.lit(False)).unionByName(inherited), batch_id
+        )

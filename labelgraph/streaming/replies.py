@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,37 +14,47 @@ from labelgraph.operators.joins import attach, stack
 from labelgraph.runtime import side_by_side
 from labelgraph.schemas import RELATIONS
 from labelgraph.sources.folders import Outputs
-from labelgraph.sources.incremental import MergedTable, MergeRules, append_batch, read_batches
-from labelgraph.sources.stored import current_version
+from labelgraph.sources.incremental import MergeRules
 from labelgraph.streaming.base import StreamedTable
 
-REPLY_SCHEMA = "reply struct<reply_id: bigint, response: string>"
+REPLY = "reply struct<reply_id: bigint, response: string>"
 
 
-def first_deliveries(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """The batch's calls that were not delivered before, as added to the log at `path`.
+class CallTable(StreamedTable):
+    """A table in which each `reply_id` counts once, however often it is delivered."""
 
-    Ids grow with time, so restricting the log to the batch's id range skips nearly all its files.
-    """
-    spark = batch.sparkSession
-    calls = batch.distinct()
-    if current_version(spark, path):
-        low, high = batch.agg(F.min("reply_id"), F.max("reply_id")).first()
-        seen = read_batches(spark, path, "reply_id bigint").where(F.col("reply_id").between(low, high))
-        calls = calls.join(seen, "reply_id", "left_anti")
-    return append_batch(calls, path, batch_id)
+    seen_rules = MergeRules("reply_id bigint, batch bigint", ["reply_id"], {"batch": F.min})
 
+    def __init__(self, outputs: Outputs):
+        super().__init__(outputs)
+        self.seen = self.side_table("seen", self.seen_rules)
 
-def _tallies(total: str) -> dict[str, Column]:
-    return {total: F.lit(1), "n_errors": (~succeeded()).cast("int")}
+    @abstractmethod
+    def changes(self, calls: DataFrame) -> DataFrame:
+        """The rows to merge for new calls, which carry their share of `n_calls` and `n_errors`."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        calls = batch.distinct()
+        if batch_id > 0:
+            # Ids grow with time, so the batch's range of ids skips nearly all stored files.
+            low, high = batch.agg(F.min("reply_id"), F.max("reply_id")).first()
+            earlier = F.col("reply_id").between(low, high) & (F.col("batch") < batch_id)
+            calls = calls.join(self.seen.read_uncombined().where(earlier), "reply_id", "left_anti")
+        counted = calls.withColumns({"n_calls": F.lit(1), "n_errors": (~succeeded()).cast("int")})
+        ids = batch.select("reply_id", F.lit(batch_id).cast("long").alias("batch"))
+        side_by_side(
+            batch.sparkSession,
+            lambda: self.table.merge(self.changes(counted), batch_id),
+            lambda: self.seen.merge(ids, batch_id),
+        )
 
 
-class AnswerCache(StreamedTable):
+class AnswerCache(CallTable):
     """The current answer to each request, with its attempts. An error replaces no answer."""
 
     name = "answers"
     rules = MergeRules(
-        schema=f"task string, request string, {REPLY_SCHEMA}, n_attempts bigint, n_errors bigint",
+        schema=f"task string, request string, {REPLY}, n_attempts bigint, n_errors bigint",
         keys=CALL,
         aggregates={"reply": F.max, "n_attempts": F.sum, "n_errors": F.sum},
     )
@@ -50,9 +62,8 @@ class AnswerCache(StreamedTable):
     def prepare(self, replies: DataFrame) -> DataFrame:
         return replies.select("reply_id", *CALL, "status", "response")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        calls = first_deliveries(batch, self.outputs.path("answers_calls"), batch_id)
-        self.table.merge(calls.withColumns({"reply": ok_reply(), **_tallies("n_attempts")}), batch_id)
+    def changes(self, calls: DataFrame) -> DataFrame:
+        return calls.withColumn("reply", ok_reply()).withColumnRenamed("n_calls", "n_attempts")
 
     def read(self) -> DataFrame:
         answered = F.col("reply").isNotNull().alias("answered")
@@ -68,7 +79,7 @@ def _add_maps(column: str) -> Column:
     )
 
 
-class CallHealth(StreamedTable):
+class CallHealth(CallTable):
     """Calls, failures, mean latency and the busiest minute per task and UTC hour."""
 
     name = "call_health"
@@ -85,17 +96,14 @@ class CallHealth(StreamedTable):
     def prepare(self, replies: DataFrame) -> DataFrame:
         return replies.select("reply_id", "task", "status", "replied_at", "latency_ms")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        calls = first_deliveries(batch, self.outputs.path("call_health_calls"), batch_id)
+    def changes(self, calls: DataFrame) -> DataFrame:
         latency = F.col("latency_ms")
-        counted = calls.withColumns(
-            {**_tallies("n_calls"), "n_timed": latency.isNotNull().cast("int"), "total_ms": latency}
-        )
-        minutes = counted.groupBy("task", floor_time("replied_at", MINUTE).alias("minute")).agg(
+        timed = calls.withColumns({"n_timed": latency.isNotNull().cast("int"), "total_ms": latency})
+        minutes = timed.groupBy("task", floor_time("replied_at", MINUTE).alias("minute")).agg(
             *(F.sum(name).alias(name) for name in self.sums)
         )
-        hourly = {"hour_start": floor_time("minute", HOUR), "per_minute": F.create_map("minute", "n_calls")}
-        self.table.merge(minutes.withColumns(hourly), batch_id)
+        hours = minutes.withColumn("hour_start", floor_time("minute", HOUR))
+        return hours.withColumn("per_minute", F.create_map("minute", "n_calls"))
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -109,7 +117,7 @@ class CallHealth(StreamedTable):
 
 
 class PassageAnswers(StreamedTable):
-    """Each passage's state, `pending`, `failed` or `answered`, from streams of passages and replies.
+    """Each passage as `pending`, `failed` or `answered`, from streams of passages and replies.
 
     Both sides are kept: a new passage looks up the replies so far, and a new reply updates the
     passages so far.
@@ -117,31 +125,39 @@ class PassageAnswers(StreamedTable):
 
     name = "passage_answers"
     outcome = {"called": F.max, "reply": F.max}
-    rules = MergeRules(f"passage_id bigint, called boolean, {REPLY_SCHEMA}", ["passage_id"], outcome)
-    request_rules = MergeRules(f"task string, request string, called boolean, {REPLY_SCHEMA}", CALL, outcome)
+    rules = MergeRules(f"passage_id bigint, called boolean, {REPLY}", ["passage_id"], outcome)
+    reply_rules = MergeRules(f"task string, request string, called boolean, {REPLY}", CALL, outcome)
+    passage_rules = MergeRules(
+        "passage_id bigint, task string, request string", ["passage_id"], dict.fromkeys(CALL, F.max)
+    )
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.requests = MergedTable(outputs.spark, outputs.path("request_outcomes"), self.request_rules)
+        self.passages = self.side_table("passages", self.passage_rules)
+        self.replies = self.side_table("replies", self.reply_rules)
 
     def prepare(self, passages: DataFrame, replies: DataFrame) -> DataFrame:
-        asking = with_request_key(passages).selectExpr("passage_id", "relation AS task", "request_key AS request")
-        about_passages = replies.where(F.col("task").isin(*RELATIONS))
-        return stack([asking, about_passages.select(*CALL, F.lit(True).alias("called"), ok_reply().alias("reply"))])
+        asking = with_request_key(passages).select("passage_id", "relation", "request_key")
+        answering = replies.where(F.col("task").isin(*RELATIONS)).select(
+            *CALL, F.lit(True).alias("called"), ok_reply().alias("reply")
+        )
+        return stack([asking.toDF("passage_id", *CALL), answering])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark, passages_path = batch.sparkSession, self.outputs.path("passage_requests")
-        arrived = batch.where(F.col("passage_id").isNotNull()).select("passage_id", *CALL)
-        new_passages, new_outcomes = side_by_side(
-            spark,
-            lambda: append_batch(arrived, passages_path, batch_id),
-            lambda: self.requests.merge(batch.where("called"), batch_id),
+        new_passages, new_replies = side_by_side(
+            batch.sparkSession,
+            lambda: self.passages.merge(batch.where("passage_id IS NOT NULL"), batch_id),
+            lambda: self.replies.merge(batch.where("called"), batch_id),
         )
-        all_passages = read_batches(spark, passages_path, arrived.schema)
-        looked_up = attach(new_passages, self.requests.read(), CALL)
-        updated = attach(all_passages, new_outcomes, CALL, "inner")
-        self.table.merge(looked_up.unionByName(updated), batch_id)
+        changes = [
+            new_passages, attach(self.passages.read_uncombined(), new_replies, CALL, "inner")
+        ]
+        if batch_id > 0:
+            changes.append(attach(new_passages, self.replies.read_uncombined(), CALL, "inner"))
+        self.table.merge(stack(changes), batch_id)
 
     def read(self) -> DataFrame:
         state = F.when(F.col("reply").isNotNull(), "answered").when(F.col("called"), "failed")
-        return self.table.read().select("passage_id", state.otherwise("pending").alias("state"), "reply.*")
+        return self.table.read().select(
+            "passage_id", state.otherwise("pending").alias("state"), "reply.*"
+        )

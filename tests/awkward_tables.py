@@ -35,7 +35,9 @@ ODD_TEXTS = [
     "\u212a\u0130 \U0001f48a \uffee\x85",
     "long " * 5000,
 ]
-VERDICTS = ["TRUE", "true\n", " True", "TRUE", "FALSE", "false ", "yes", "1", "TRUE.", "\xa0TRUE", None]
+VERDICTS = [
+    "TRUE", "true\n", " True", "TRUE", "FALSE", "false ", "yes", "1", "TRUE.", "\xa0TRUE", None
+]
 LOOKUP_REPLIES = [
     '[{"curie": "A:1", "label": "\\u00e9"}, {"curie": "A:1"}, {"label": null, "more": [1]}, {}]',
     '[{"curie": 5, "label": {"a": "b"}}]',
@@ -112,7 +114,9 @@ class _Maker:
         cut = ["fev", "acute fe", "type 1", "feverizh", "xlinkad palsi", "acute  fever", "zzz"]
         self.diseases = [self.phrase(DISEASE_WORDS) for _ in range(25)] + cut
         self.drugs = [self.phrase(DRUG_WORDS) for _ in range(10)] + ["alf", "gamazolle", "???"]
-        self.texts = [f"For {self.pick(self.diseases)}, {self.pick(self.diseases)} ({n})." for n in range(40)]
+        self.texts = [
+            f"For {self.pick(self.diseases)}, {self.pick(self.diseases)} ({n})." for n in range(40)
+        ]
         self.lexicon = [
             *(self.entry("disease", self.disease_ids, DISEASE_WORDS) for _ in range(50)),
             *(self.entry("drug", self.drug_ids, DRUG_WORDS) for _ in range(20)),
@@ -148,18 +152,23 @@ class _Maker:
         for key in (sha(text) for text in self.texts + ODD_TEXTS if text is not None):
             yield "indication", key, self.disease_list()
             yield "contraindication", key, self.disease_list()
-            yield "bracket_list", key, f"{(self.disease_list() or 'non-therapeutic').split('|')}\xa0"
+            items = (self.disease_list() or "non-therapeutic").split("|")
+            yield "bracket_list", key, f"{items}\xa0"
             yield "context", key, self.pick(CONTEXT_REPLIES)
         kinds = [("disease", self.diseases, self.disease_ids), ("drug", self.drugs, self.drug_ids)]
         for kind, names, ids in kinds:
             labels = sorted({label for _, label, _, of in self.lexicon if of == kind})
             for name in map(clean, names):
                 yield f"choose_{kind}", name, self.pick([*ids, "NONE"]) + self.pick(["", "\n"])
-                yield from ((task, name, self.pick(VERDICTS)) for task in ("allergen", "diagnostic"))
+                yield from (
+                    (task, name, self.pick(VERDICTS)) for task in ("allergen", "diagnostic")
+                )
                 for task in (f"verify_{kind}", "sufficient"):
                     yield from ((task, f"{name}|{label}", self.pick(VERDICTS)) for label in labels)
                 for curie in ids:
-                    yield "propose", f"{name}|{curie}", self.pick([curie, " HP:1", "GENE:1", "NONE", None])
+                    yield "propose", f"{name}|{curie}", self.pick(
+                        [curie, " HP:1", "GENE:1", "NONE", None]
+                    )
         yield from (("lookup_drug", f"n{n}", reply) for n, reply in enumerate(LOOKUP_REPLIES))
         yield from (("normalize", f"B:{n}", reply) for n, reply in enumerate(LOOKUP_REPLIES))
         for n, entry in enumerate(NORMALIZER_ENTRIES):
@@ -176,12 +185,16 @@ class _Maker:
         return self.random.sample(rows + rows[::7], len(rows + rows[::7]))
 
     def source_and_relation(self):
-        return self.pick(["FDA", "EMA", "PMDA"]), self.pick(["indication", "indication", "contraindication"])
+        return self.pick(["FDA", "EMA", "PMDA"]), self.pick(
+            ["indication", "indication", "contraindication"]
+        )
 
     def passage(self, number):
         sets = ["set()", "{'B', 'A'}", "{'A', 'B', 'A', ''}", "['a',  'É']", "{}"]
         drug = self.sometimes_odd(self.drugs + sets)
-        return 3 * number, *self.source_and_relation(), drug, self.sometimes_odd(self.texts), self.instant()
+        return 3 * number, *self.source_and_relation(), drug, self.sometimes_odd(
+            self.texts
+        ), self.instant()
 
     def linked_row(self, number):
         return (
@@ -209,14 +222,21 @@ class _Maker:
         codes = (documents.INDICATIONS, documents.CONTRAINDICATIONS)
         sections = [documents.section(code, escape(self.pick([*self.texts, ""]))) for code in codes]
         content = documents.label_zip(*sections, ingredients=[self.pick(self.drugs)])
-        return number, "folder", f"{number % 12}.zip", self.instant(), content[: self.pick([None] * 5 + [40])]
+        return number, "folder", f"{number % 12}.zip", self.instant(), content[
+            : self.pick([None] * 5 + [40])
+        ]
 
     def approval_file(self, number):
-        records = [(self.pick([*self.drugs, None]), self.pick([*self.texts, None])) for _ in range(25)]
+        records = [
+            (self.pick([*self.drugs, None]), self.pick([*self.texts, None])) for _ in range(25)
+        ]
         if number % 2:
             return number, "PMDA", "approvals.csv", documents.pmda_csv(*records)
         statuses = ["Authorised"] * 4 + ["Refused", "Withdrawn", None]
-        rows = [(self.pick(["Human"] * 5 + ["human"]), self.pick(statuses), *record) for record in records]
+        rows = [
+            (self.pick(["Human"] * 5 + ["human"]), self.pick(statuses), *record)
+            for record in records
+        ]
         return number, "EMA", "approvals.xlsx", documents.ema_workbook(*rows)
 
 
@@ -230,19 +250,33 @@ def awkward_tables(seed=7):
         "label_archives": [make.label_archive(n) for n in range(40)],
         "approval_files": [make.approval_file(n) for n in range(4)],
         "drug_overrides": [
-            (n, pick(["EMA", "PMDA"]), pick([*make.drugs[:5], None]), pick(drugs), pick(["curated", None]))
+            (
+                n,
+                pick(["EMA", "PMDA"]),
+                pick([*make.drugs[:5], None]),
+                pick(drugs),
+                pick(["curated", None]),
+            )
             for n in range(12)
         ],
         "passages": [make.passage(n) for n in range(300)],
         "replies": make.replies(),
         "lexicon": make.lexicon + make.lexicon[::5],
         "equivalences": make.equivalences(),
-        "ontology_nodes": [(term(n), pick(categories), pick([f"name {n}"] * 4 + [None])) for n in range(3, 50)],
+        "ontology_nodes": [
+            (term(n), pick(categories), pick([f"name {n}"] * 4 + [None])) for n in range(3, 50)
+        ],
         "ontology_edges": subclass + subclass[::3] + foreign,
         "curated_lists": [
-            (pick(["drug", "disease"]), pick([*diseases, "OLD:1", "OLD:2"]), make.sometimes_odd(["alfa", "ALFA"]))
+            (
+                pick(["drug", "disease"]),
+                pick([*diseases, "OLD:1", "OLD:2"]),
+                make.sometimes_odd(["alfa", "ALFA"]),
+            )
             for _ in range(120)
         ],
         "linked_rows": [make.linked_row(n) for n in range(400)],
-        "graph_edges": [(pick(["graph_a", "graph_b"]), pick(drugs), pick(diseases)) for _ in range(60)],
+        "graph_edges": [
+            (pick(["graph_a", "graph_b"]), pick(drugs), pick(diseases)) for _ in range(60)
+        ],
     }

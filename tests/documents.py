@@ -26,7 +26,9 @@ def section(code, text=None, more=""):
 
 
 def label(*body, ingredients=()):
-    names = "".join(f"<activeMoiety><name>{escape(name)}</name></activeMoiety>" for name in ingredients)
+    names = "".join(
+        f"<activeMoiety><name>{escape(name)}</name></activeMoiety>" for name in ingredients
+    )
     return f'<document xmlns="urn:hl7-org:v3">{names}{"".join(body)}</document>'
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from labelgraph.operators.enrichment import Responder
 from labelgraph.schemas import TABLES
@@ -41,7 +42,9 @@ def table(spark, name, *rows):
 
 def frame(spark, schema, *rows):
     """A DataFrame from tuples or, for one column, from plain values."""
-    return spark.createDataFrame([row if isinstance(row, tuple) else (row,) for row in rows], schema)
+    schema = StructType.fromDDL(schema)
+    named = [dict(zip(schema.names, row if isinstance(row, tuple) else [row])) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
 def add_file(folder, name, rows):
@@ -64,7 +67,10 @@ def read_rows(folder, name):
 
 def ok_replies(*answers):
     """Log rows for `(task, request, response)` triples."""
-    return [(n, task, request, "ok", response, NEW_YEAR) for n, (task, request, response) in enumerate(answers)]
+    return [
+        (n, task, request, "ok", response, NEW_YEAR)
+        for n, (task, request, response) in enumerate(answers)
+    ]
 
 
 def recorded(spark, *answers):
@@ -77,7 +83,10 @@ def run_sql(folder, statement, **replaced):
         connection.execute("SET TimeZone = 'UTC'; SET enable_progress_bar = false")
         for name in TABLES:
             stored = f"{folder}/{name}.parquet"
-            connection.register(name, arrow_table(name, replaced[name]) if name in replaced else pq.read_table(stored))
+            connection.register(
+                name,
+                arrow_table(name, replaced[name]) if name in replaced else pq.read_table(stored),
+            )
         return connection.sql(statement).to_arrow_table()
 
 
@@ -103,7 +112,9 @@ def bag(result):
 def assert_rows(result, expected):
     """The same rows equally often, in any order."""
     got, wanted = bag(result), bag(expected)
-    assert {"extra": list(got - wanted)[:5], "missing": list(wanted - got)[:5]} == {"extra": [], "missing": []}
+    assert {"extra": list(got - wanted)[:5], "missing": list(wanted - got)[:5]} == {
+        "extra": [], "missing": []
+    }
 
 
 def column(result, name):

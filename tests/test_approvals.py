@@ -32,9 +32,16 @@ def reasons(spark, out):
 
 def test_written_records_come_back_exactly(spark, tmp_path):
     pairs = [(a, b) for a in VALUES for b in VALUES]
-    data = folder_with(tmp_path, EMA=[ema_workbook(*(("Human", None, *p) for p in pairs))], PMDA=[pmda_csv(*pairs)])
-    assert_rows(files.read_ema_workbooks(spark, data), [(0, n, "Human", None, *p) for n, p in enumerate(pairs, 10)])
-    assert_rows(files.read_pmda_csv(spark, data), [(1, n, *pair) for n, pair in enumerate(pairs, 1)])
+    data = folder_with(
+        tmp_path, EMA=[ema_workbook(*(("Human", None, *p) for p in pairs))], PMDA=[pmda_csv(*pairs)]
+    )
+    assert_rows(
+        files.read_ema_workbooks(spark, data),
+        [(0, n, "Human", None, *p) for n, p in enumerate(pairs, 10)],
+    )
+    assert_rows(
+        files.read_pmda_csv(spark, data), [(1, n, *pair) for n, pair in enumerate(pairs, 1)]
+    )
 
 
 def test_cells_are_found_however_they_are_stored(spark, tmp_path):
@@ -46,7 +53,9 @@ def test_cells_are_found_however_they_are_stored(spark, tmp_path):
         '<row r="12"><c r="B12" t="s"><v>0</v></c><c r="C12"/><c r="AB12" t="s"><v>1</v></c></row>'
         "<row><c><v>1</v></c><c><v>2.50</v></c></row>"
     )
-    data = folder_with(tmp_path, EMA=[workbook(header + body + sheet_row(20, ["x", "", None, None, "x"]), shared)])
+    data = folder_with(
+        tmp_path, EMA=[workbook(header + body + sheet_row(20, ["x", "", None, None, "x"]), shared)]
+    )
     expected = [(0, 12, "Human", None, None, "rich"), (0, 13, "2.50", None, None, None)]
     assert_rows(files.read_ema_workbooks(spark, data), expected)
 
@@ -54,7 +63,9 @@ def test_cells_are_found_however_they_are_stored(spark, tmp_path):
 def test_unusable_workbooks_are_quarantined(spark, tmp_path, out):
     good = ema_workbook(("Human", "Authorised", "a", "b"))
     renamed = ema_workbook(("Human", "Authorised", "a", "b"), header=["category", *HEADER[1:]])
-    data = folder_with(tmp_path, EMA=[good, good[:200], zipped({"a": ""}), workbook("<row"), renamed])
+    data = folder_with(
+        tmp_path, EMA=[good, good[:200], zipped({"a": ""}), workbook("<row"), renamed]
+    )
     assert column(files.read_ema_workbooks(spark, data, out), "file_id") == [0]
     bad = [(n, "bad_workbook") for n in (1, 2, 3)]
     assert_rows(reasons(spark, out), [*bad, (4, "missing_header: Category")])
@@ -63,7 +74,9 @@ def test_unusable_workbooks_are_quarantined(spark, tmp_path, out):
 def test_csv_records_may_be_short_long_blank_or_on_several_lines(spark, tmp_path):
     text = f'\ufeff\n{TEXT},Notes,{DRUG},{TEXT}\r\n"a\r\n\nb ""c""",,d,x,y\n\r\nshort\n""\n,,e'
     rows = files.read_pmda_csv(spark, folder_with(tmp_path, PMDA=[text.encode()])).drop("file_id")
-    assert_rows(rows, [(1, "d", 'a\r\n\nb "c"'), (2, None, "short"), (3, None, None), (4, "e", None)])
+    assert_rows(
+        rows, [(1, "d", 'a\r\n\nb "c"'), (2, None, "short"), (3, None, None), (4, "e", None)]
+    )
 
 
 def test_unusable_csv_files_give_no_rows_at_all(spark, tmp_path, out):
@@ -75,22 +88,30 @@ def test_unusable_csv_files_give_no_rows_at_all(spark, tmp_path, out):
 
 
 def test_files_are_read_from_folders(spark, tmp_path):
-    contents = {"EMA": ema_workbook(("Human", "Authorised", "a", "b")), "PMDA": pmda_csv(("a", "b"))}
+    contents = {
+        "EMA": ema_workbook(("Human", "Authorised", "a", "b")), "PMDA": pmda_csv(("a", "b"))
+    }
     for source, content in contents.items():
         (tmp_path / source).mkdir()
         (tmp_path / source / "approvals").write_bytes(content)
-        read = records(read_approval_files(approval_files_in(spark, str(tmp_path / source), source)))
+        read = records(
+            read_approval_files(approval_files_in(spark, str(tmp_path / source), source))
+        )
         assert_rows(read.select("source", "drug_name", "text"), [(source, "a", "b")])
 
 
 def test_which_records_count(spark, tmp_path, out):
     statuses = ["Authorised", "Withdrawn", "Refused", None, "authorised"]
-    ema = ema_workbook(*(("Human", status, "maß", None) for status in statuses), ("Human ", "Authorised"))
+    ema = ema_workbook(
+        *(("Human", status, "maß", None) for status in statuses), ("Human ", "Authorised")
+    )
     data = folder_with(tmp_path, EMA=[ema], PMDA=[pmda_csv(("a", "b"), ("a", None), (None, "b"))])
     kept = files.standardize_approvals(spark, data, out)
     assert_rows(kept, [(0, 10, "EMA", "maß", None), (1, 1, "PMDA", "a", "b")])
     assert_rows(Outputs(spark, out).read("approval_counts"), [("EMA", 6, 1, 5), ("PMDA", 3, 1, 2)])
-    wider = [(0, n, status, "MASS", None) for n, status in enumerate(statuses, 10) if status != "Refused"]
+    wider = [
+        (0, n, status, "MASS", None) for n, status in enumerate(statuses, 10) if status != "Refused"
+    ]
     assert_rows(files.ema_not_refused(spark, data), wider)
 
 

@@ -33,7 +33,9 @@ QUALIFY row_number() OVER (
     PARTITION BY l.source, l.relation, drug_id, disease_id ORDER BY passage_id, pos) = 1
 """
 
-BUILDS = ["fda_indications", "ema_indications", "pmda_indications", "fda_contraindications", "full_build"]
+BUILDS = [
+    "fda_indications", "ema_indications", "pmda_indications", "fda_contraindications", "full_build"
+]
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
@@ -82,7 +84,10 @@ def assert_holds(result, rows):
 @pytest.mark.parametrize("source", ["FDA", "EMA", "PMDA"])
 def test_a_regulators_list_holds_the_first_mention_of_each_pair(built, first_mentions, source):
     result, _ = built(f"{source.lower()}_indications")
-    assert_holds(result, [r for r in first_mentions if (r["source"], r["relation"]) == (source, "indication")])
+    assert_holds(
+        result,
+        [r for r in first_mentions if (r["source"], r["relation"]) == (source, "indication")],
+    )
 
 
 def test_contraindications_are_tagged_and_saved_before_and_after_downfill(built, downfilled):
@@ -94,7 +99,9 @@ def test_contraindications_are_tagged_and_saved_before_and_after_downfill(built,
 def test_the_full_build_merges_downfills_and_trains_on_asserted_pairs(built, downfilled):
     result, outputs = built("full_build")
     assert_holds(result, downfilled)
-    asserted = result.where("NOT inferred").selectExpr("drug_id", "disease_id", "relation = 'indication'")
+    asserted = result.where("NOT inferred").selectExpr(
+        "drug_id", "disease_id", "relation = 'indication'"
+    )
     assert_rows(outputs.read("training_pairs"), asserted)
 
 
@@ -104,10 +111,14 @@ def test_every_row_of_the_full_build_is_accounted_for(built, first_mentions):
     counts = dicts(outputs.read("row_counts"))
 
     def total(step, outcome=None):
-        return sum(c["n_rows"] for c in counts if c["step"] == step and outcome in (None, c["outcome"]))
+        return sum(
+            c["n_rows"] for c in counts if c["step"] == step and outcome in (None, c["outcome"])
+        )
 
     assert total("files") == sizes["labels"] + sizes["approvals"]
-    assert total("files") - total("files", "kept") == sizes["rejected_labels"] + sizes["rejected_approvals"]
+    assert total("files") - total("files", "kept") == sizes["rejected_labels"] + sizes[
+        "rejected_approvals"
+    ]
     assert (total("passages"), total("mentions")) == (sizes["passages"], sizes["mentions"])
     assert total("mentions", "kept") == total("pairs")
     assert total("pairs", "kept") == len(first_mentions)

@@ -22,7 +22,9 @@ def test_a_job_takes_its_options_and_saves_its_result(spark, tiny_dir, out):
 
 def test_the_build_reads_folders_of_raw_files(spark, tmp_path, out):
     raw = {
-        "labels": documents.label_zip(documents.section(documents.CONTRAINDICATIONS, "No flu"), ingredients=["a"]),
+        "labels": documents.label_zip(
+            documents.section(documents.CONTRAINDICATIONS, "No flu"), ingredients=["a"]
+        ),
         "pmda": documents.pmda_csv(("A", "For flu")),
     }
     for name, content in raw.items():
@@ -40,7 +42,15 @@ def test_the_build_reads_folders_of_raw_files(spark, tmp_path, out):
             ("choose_disease", "flu", "MONDO:1"),
         ),
     )
-    command = ["build", data, out, "--label-folders", f"{tmp_path}/labels", "--pmda-folders", f"{tmp_path}/pmda"]
+    command = [
+        "build",
+        data,
+        out,
+        "--label-folders",
+        f"{tmp_path}/labels",
+        "--pmda-folders",
+        f"{tmp_path}/pmda",
+    ]
     cli.main(command)
     outputs = Outputs(spark, out)
     downfilled = outputs.read("indications_downfilled").select("disease_id", "source")

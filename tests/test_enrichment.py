@@ -82,7 +82,9 @@ def test_retries_wait_as_long_as_the_service_asks_and_are_logged(spark, spy, out
             raise HTTPError("", 429, failures.pop(), {"Retry-After": "1"}, None)
         return "at last"
 
-    model = Responder(table(spark, "replies"), spy.on(reply), out, CallPolicy(backoff_seconds=0, per_minute=None))
+    model = Responder(
+        table(spark, "replies"), spy.on(reply), out, CallPolicy(backoff_seconds=0, per_minute=None)
+    )
     assert_rows(ask(spark, model, "a"), [("a", "at last", "called")])
     assert column(model.log().orderBy("reply_id"), "status") == ["error", "ok"]
     first, second = (call[-1] for call in spy.calls())
@@ -91,7 +93,11 @@ def test_retries_wait_as_long_as_the_service_asks_and_are_logged(spark, spy, out
 
 def test_the_rate_limit_holds_across_tasks_and_threads(spark, spy, out):
     policy = CallPolicy(tasks=2, threads=8, per_minute=1200)
-    ask(spark, Responder(table(spark, "replies"), spy.on(lambda call: ""), out, policy), *map(str, range(42)))
+    ask(
+        spark,
+        Responder(table(spark, "replies"), spy.on(lambda call: ""), out, policy),
+        *map(str, range(42)),
+    )
     times = [call[-1] for call in spy.calls()]
     assert len(times) == 42 and max(times) - min(times) > 1.9
 
@@ -101,7 +107,7 @@ def test_replies_are_stored_in_instalments(spark, spy, out):
     model = Responder(table(spark, "replies"), spy.on(lambda call: call.prompt), out, policy)
     names = [str(n) for n in range(25)]
     assert_rows(ask(spark, model, *names), [(name, name, "called") for name in names])
-    assert len(list(Path(out).iterdir())) == 3
+    assert len(list(Path(out, "parts").iterdir())) == 3
     assert len(spy.calls()) == len(set(column(model.log(), "reply_id"))) == 25
 
 
@@ -115,28 +121,47 @@ def test_settings_that_cannot_work_are_refused(spark):
 def test_names_are_escaped_in_urls(monkeypatch):
     monkeypatch.setattr(calling.request, "urlopen", lambda url, timeout: io.BytesIO(url.encode()))
     service = HttpService({"lookup_drug": "https://search.example/?q={query}&n=30"})
-    assert service(Call("lookup_drug", "key", "a&b/é")) == "https://search.example/?q=a%26b%2F%C3%A9&n=30"
+    assert service(
+        Call("lookup_drug", "key", "a&b/é")
+    ) == "https://search.example/?q=a%26b%2F%C3%A9&n=30"
 
 
 def test_only_unverified_names_are_shown_a_menu(spark, spy, out):
-    lexicon = table(spark, "lexicon", ("D:1", "Flu", "flu", "disease"), ("D:2", "Gout", "gout", "disease"))
+    lexicon = table(
+        spark, "lexicon", ("D:1", "Flu", "flu", "disease"), ("D:2", "Gout", "gout", "disease")
+    )
     backend = spy.on(lambda call: {"flu|Flu": "TRUE", "gout": "D:2"}.get(call.request, "FALSE"))
     model = Responder(table(spark, "replies"), backend, out, AT_ONCE)
-    names = frame(spark, "entity_type string, name string", *(("disease", n) for n in ("flu", "gout", "rash")))
+    names = frame(
+        spark, "entity_type string, name string", *(("disease", n) for n in ("flu", "gout", "rash"))
+    )
     links = linking.link_entities(names, lexicon, table(spark, "equivalences"), model)
-    assert_rows(links.select("name", "chosen_id"), [("flu", "D:1"), ("gout", "D:2"), ("rash", None)])
-    assert spy.requests() == [("choose_disease", "gout"), ("verify_disease", "flu|Flu"), ("verify_disease", "gout|Gout")]
+    assert_rows(
+        links.select("name", "chosen_id"), [("flu", "D:1"), ("gout", "D:2"), ("rash", None)]
+    )
+    assert spy.requests() == [
+        ("choose_disease", "gout"), ("verify_disease", "flu|Flu"), ("verify_disease", "gout|Gout")
+    ]
     assert spy.calls()[-1][2].endswith("1: D:2 (Gout)")
 
 
 def test_passages_are_enriched_and_annotated_from_one_store(spark, spy, tmp_path, out):
     data = write_tables(tmp_path / "tables", passages=passages("For flu.", "For flu.", ""))
-    backend = spy.on(lambda call: {"indication": "flu", "context": "{}", "allergen": "TRUE"}[call.task])
+    backend = spy.on(
+        lambda call: {"indication": "flu", "context": "{}", "allergen": "TRUE"}[call.task]
+    )
     enriched = extraction.enrich_passages(spark, data, backend, out, AT_ONCE)
     assert_rows(enriched, [(n, sha("For flu."), "called", "flu") for n in (0, 1)])
-    annotated = extraction.annotate_passages(spark, data, backend, out, AT_ONCE).drop("passage_id", "relation")
-    assert_rows(annotated, [("found", 1, "flu", "{}", True, None)] * 2 + [("missing", 0, None, None, True, None)])
-    assert [task for task, _ in spy.requests()] == ["allergen", "context", "diagnostic", "indication"]
+    annotated = extraction.annotate_passages(spark, data, backend, out, AT_ONCE).drop(
+        "passage_id", "relation"
+    )
+    assert_rows(
+        annotated,
+        [("found", 1, "flu", "{}", True, None)] * 2 + [("missing", 0, None, None, True, None)],
+    )
+    assert [task for task, _ in spy.requests()] == [
+        "allergen", "context", "diagnostic", "indication"
+    ]
 
 
 def test_service_failures_are_told_from_unknown_names(spark, tmp_path, out):
@@ -166,7 +191,9 @@ def test_service_failures_are_told_from_unknown_names(spark, tmp_path, out):
 def test_batch_files_hold_each_unanswered_request_once(spark, tmp_path, out):
     texts = [*filter(None, ODD_TEXTS), *map(str, range(2500))]
     answered = ok_replies(("context", sha("done"), None))
-    data = write_tables(tmp_path / "tables", passages=passages(*texts, *ODD_TEXTS, "done"), replies=answered)
+    data = write_tables(
+        tmp_path / "tables", passages=passages(*texts, *ODD_TEXTS, "done"), replies=answered
+    )
     for _ in range(2):
         requests = extraction.export_batch_requests(spark, data, out)
     prompts = [(sha(text), f"Describe each indication as JSON.\n\nInput: {text}") for text in texts]
@@ -178,21 +205,43 @@ def test_batch_files_hold_each_unanswered_request_once(spark, tmp_path, out):
 
 def test_batch_results_are_attached_by_key_and_bad_lines_set_aside(spark, tmp_path, out):
     def line(reply_id, text, status):
-        return json.dumps({"reply_id": reply_id, "request": sha(text), "status": status, "response": f"r\n{reply_id}"})
-
-    good = [line(3, "a", "error"), line(2, "a", "ok"), line(2, "a", "ok"), line(1, "a", "ok"), line(4, "b", "error")]
+        return json.dumps(
+            {
+                "reply_id": reply_id,
+                "request": sha(text),
+                "status": status,
+                "response": f"r\n{reply_id}",
+            }
+        )
+
+    good = [
+        line(3, "a", "error"),
+        line(2, "a", "ok"),
+        line(2, "a", "ok"),
+        line(1, "a", "ok"),
+        line(4, "b", "error"),
+    ]
     bad = [line(5, "c", "ok")[:-1], line(6, "c", "ok") + "x", '{"reply_id": "x"}', "[]"]
     (tmp_path / "results").mkdir()
-    (tmp_path / "results" / "0.jsonl").write_text("\n".join([*good, "", *bad, line(7, "other", "ok")]))
+    (tmp_path / "results" / "0.jsonl").write_text(
+        "\n".join([*good, "", *bad, line(7, "other", "ok")])
+    )
     data = write_tables(tmp_path / "tables", passages=passages("a", "b", "c"))
     attached = extraction.attach_batch_results(spark, data, str(tmp_path / "results"), out)
-    assert_rows(attached, [(0, "ok", 2, "r\n2", 3), (1, "error", None, None, 1), (2, "error", None, None, 0)])
+    assert_rows(
+        attached,
+        [(0, "ok", 2, "r\n2", 3), (1, "error", None, None, 1), (2, "error", None, None, 0)],
+    )
     assert sorted(column(Outputs(spark, out).read("unreadable_lines"), "line")) == sorted(bad)
     assert_rows(Outputs(spark, out).read("resubmit"), [(sha("b"), 1), (sha("c"), 0)])
 
 
 def test_unparsable_context_is_set_aside_as_it_came(spark, tmp_path, out):
-    log = ok_replies(("context", sha("a"), '{"context": [{"stage": "I"}]}'), ("context", sha("b"), " [{ "))
+    log = ok_replies(
+        ("context", sha("a"), '{"context": [{"stage": "I"}]}'), ("context", sha("b"), " [{ ")
+    )
     data = write_tables(tmp_path / "tables", passages=passages("a", "b", "b"), replies=log)
-    assert_rows(extraction.clinical_context(spark, data, out), [(0, 0, 0, "stage", None, None, "I")])
+    assert_rows(
+        extraction.clinical_context(spark, data, out), [(0, 0, 0, "stage", None, None, "I")]
+    )
     assert_rows(Outputs(spark, out).read("unparsable_context"), [(sha("b"), " [{ ")])

@@ -26,6 +26,17 @@ def test_monthly_growth_is_within_five_percent(spark, data):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05)
 
 
+def test_repeats_and_layout_change_no_estimate(spark):
+    edges = spark.range(50_000, numPartitions=1).selectExpr(
+        "'indication' AS relation",
+        "string(id) AS drug_id",
+        "string(id % 9) AS disease_id",
+        "timestamp_seconds(0) AS linked_at",
+    )
+    twice = sketches.monthly_growth(edges.union(edges).repartition(5))
+    assert_rows(twice, sketches.monthly_growth(edges).withColumn("n_rows", F.col("n_rows") * 2))
+
+
 def test_overlaps_are_within_five_points(spark, data):
     estimates = {row[:3]: row[3] for row in bag(reports.approx_graph_overlap(spark, data))}
     exact = {row[:3]: row[3] for row in bag(run_sql(data, reports_sql.EXACT_GRAPH_OVERLAP))}
@@ -35,10 +46,14 @@ def test_overlaps_are_within_five_points(spark, data):
 def test_equal_lists_far_larger_than_a_sketch_overlap_fully(spark):
     def edges(name, start, parts):
         ids = spark.range(start, start + 300_000, numPartitions=parts)
-        return ids.selectExpr(f"'{name}' AS list_name", "string(id) AS drug_id", "'D:1' AS disease_id")
+        return ids.selectExpr(
+            f"'{name}' AS list_name", "string(id) AS drug_id", "'D:1' AS disease_id"
+        )
 
     lists = edges("a", 0, 1).union(edges("b", 0, 7)).union(edges("c", 150_000, 3))
-    overlaps = {row[1:3]: row[3] for row in bag(sketches.estimate_overlap(lists).where("level = 'pair'"))}
+    overlaps = {
+        row[1:3]: row[3] for row in bag(sketches.estimate_overlap(lists).where("level = 'pair'"))
+    }
     assert overlaps["a", "b"] == 1
     assert overlaps["a", "c"] == pytest.approx(1 / 3, abs=0.02)
 
@@ -62,7 +77,9 @@ def test_latency_quantiles_are_within_half_a_percent_in_rank(spark, data):
 
 def test_the_sample_holds_real_passages_from_both_halves(spark, sample_dir, out):
     sample = reports.review_sample(spark, sample_dir, out)
-    population = bag(run_sql(sample_dir, f"SELECT * EXCLUDE (mined_at) FROM {DISEASE_LISTS} WHERE text <> ''"))
+    population = bag(
+        run_sql(sample_dir, f"SELECT * EXCLUDE (mined_at) FROM {DISEASE_LISTS} WHERE text <> ''")
+    )
     assert len(bag(sample)) == 100 and bag(sample) <= population
     middle = sorted(row[0] for row in population)[len(population) // 2]
     assert 30 <= sum(key < middle for key in column(sample, "passage_id")) <= 70
@@ -72,7 +89,9 @@ def test_the_sample_holds_real_passages_from_both_halves(spark, sample_dir, out)
 def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):
     rows = spark.range(0, 9000, 3)
     sample = sampling.sample_exact(rows, "id")
-    assert_rows(sampling.sample_exact(rows.repartition(5).sortWithinPartitions(F.desc("id")), "id"), sample)
+    assert_rows(
+        sampling.sample_exact(rows.repartition(5).sortWithinPartitions(F.desc("id")), "id"), sample
+    )
     assert len(bag(sample) & bag(sampling.sample_exact(rows, "id", seed=1))) < 20
 
 
@@ -85,8 +104,7 @@ def test_only_drawing_with_replacement_can_exceed_the_population(spark):
     assert dict(drawn) == pytest.approx(dict.fromkeys([0, 10, 20, 30], 500), abs=80)
 
 
-def test_adjacent_slices_make_up_the_table(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "MAX_LEADING_KEYS", 50)
+def test_adjacent_slices_make_up_the_table(spark):
     rows = spark.range(0, 700, 7).repartition(3)
     slices = [bag(sampling.slice_rows(rows, "id", 40, offset)) for offset in range(0, 160, 40)]
     assert [part.total() for part in slices] == [40, 40, 20, 0]
@@ -97,4 +115,6 @@ def test_rows_are_numbered_across_many_ranges(spark):
     rows = spark.range(3000).selectExpr("id", "nullif(least(id % 5, 2), 0) AS kind")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(rows, [F.desc("id")], "n", ["kind"], start=1)
-    assert_rows(numbered, rows.selectExpr("*", "row_number() OVER (PARTITION BY kind ORDER BY id DESC)"))
+    assert_rows(
+        numbered, rows.selectExpr("*", "row_number() OVER (PARTITION BY kind ORDER BY id DESC)")
+    )

@@ -11,12 +11,16 @@ from labelgraph.schemas import SchemaError
 from tests.support import assert_rows, column, frame
 
 CASES = {
-    text.clean_name: {"Non-Hodgkin's lymphoma": "nonhodgkins lymphoma", " Sjögren / 2 ": "sjgren  2", "??": ""},
+    text.clean_name: {
+        "Non-Hodgkin's lymphoma": "nonhodgkins lymphoma", " Sjögren / 2 ": "sjgren  2", "??": ""
+    },
     text.normalize_whitespace: {" a\t\r\n b\x0b": "a b", "a\xa0 b": "a\xa0 b", "": ""},
     text.strip_markup: {"<p>a&amp;</p> b<br/>c": "a&amp; b c", "1 < 2 > 0 <>": "1 0 <>"},
     text.text_words: {"A\xa0b-c <i>d</i> --": ["a", "bc", "idi"], "!": []},
     text.parse_name_set: {"{'B', 'A', 'B', ''}": ["A", "B"], "set()": [], "[a]": ["a"]},
-    replies.parse_verdict: {"true": True, "TRUE\n": True, "False": False, "yes": None, "TRUE.": None},
+    replies.parse_verdict: {
+        "true": True, "TRUE\n": True, "False": False, "yes": None, "TRUE.": None
+    },
     replies.strip_code_fence: {" ```json[1]``` ": "[1]", "a```b": "a```b"},
 }
 
@@ -28,7 +32,9 @@ def test_expression(spark, function):
 
 
 def test_json_must_be_one_whole_value(spark):
-    cases = {'{"a": 1}': '{"a":1}', " [] ": "[]", '{"a": 1} ok': None, "1, 2": None, "1]": None, "": None}
+    cases = {
+        '{"a": 1}': '{"a":1}', " [] ": "[]", '{"a": 1} ok': None, "1, 2": None, "1]": None, "": None
+    }
     parsed = frame(spark, "x string", *cases).select("x", F.to_json(replies.parse_whole_json("x")))
     assert_rows(parsed, list(cases.items()))
 
@@ -59,7 +65,9 @@ def test_markers_are_dropped_by_exact_case_and_nulls_stay(spark):
 def test_terms_are_checked_again_only_when_trimmed(spark):
     rows = frame(spark, "term string", "A-b", " None", "???", "ERROR", "Error", None)
     assert column(cleaning.clean_terms(rows, "term"), "term") == ["ab", "error"]
-    assert column(cleaning.clean_terms(rows, "term", trim=False), "term") == ["ab", " none", "", "error"]
+    assert column(cleaning.clean_terms(rows, "term", trim=False), "term") == [
+        "ab", " none", "", "error"
+    ]
 
 
 def test_lists_explode_with_their_empty_items(spark):

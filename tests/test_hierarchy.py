@@ -16,7 +16,9 @@ def breadth_first(pairs):
     for start in {parent for parent, _ in pairs}:
         seen, frontier, depth = {start}, {start}, 0
         while frontier:
-            frontier, depth = {child for parent, child in pairs if parent in frontier} - seen, depth + 1
+            frontier, depth = {
+                child for parent, child in pairs if parent in frontier
+            } - seen, depth + 1
             seen |= frontier
             found += [(str(start), str(term), depth) for term in frontier]
     return found
@@ -33,7 +35,9 @@ def test_the_closure_is_that_of_a_breadth_first_search(spark):
 
 def test_the_closure_takes_roots_and_a_limit_on_children(spark):
     tree = links(spark, ["ab", "bc", "cd", "ce", "xy"])
-    reach = hierarchy.descendants(tree, roots=frame(spark, "id string", "a", "a", "c"), fanout_limit=2)
+    reach = hierarchy.descendants(
+        tree, roots=frame(spark, "id string", "a", "a", "c"), fanout_limit=2
+    )
     assert_rows(reach, [("a", "b", 1), ("a", "c", 2)])
 
 
@@ -44,13 +48,23 @@ def test_a_diamond_has_two_paths_and_a_cycle_ends(spark):
 
 
 def test_a_class_of_100_receives_but_does_not_pass_on(spark):
-    tree = [("top", "99"), ("top", "100"), *((n, f"{n}.{leaf}") for n in ("99", "100") for leaf in range(int(n)))]
+    tree = [
+        ("top", "99"),
+        ("top", "100"),
+        *((n, f"{n}.{leaf}") for n in ("99", "100") for leaf in range(int(n))),
+    ]
     edges = ((f"MONDO:{child}", hierarchy.SUBCLASS_OF, f"MONDO:{parent}") for parent, child in tree)
-    heirs, nodes = downfill.inheritance(table(spark, "ontology_edges", *edges)), table(spark, "ontology_nodes")
+    heirs, nodes = downfill.inheritance(table(spark, "ontology_edges", *edges)), table(
+        spark, "ontology_nodes"
+    )
     schema = "drug_id string, disease_id string, drug_label string, n int"
-    asserted = frame(spark, schema, ("A:1", "MONDO:top", "second", 2), ("A:1", "MONDO:99", "first", 1))
+    asserted = frame(
+        spark, schema, ("A:1", "MONDO:top", "second", 2), ("A:1", "MONDO:99", "first", 1)
+    )
     filled = downfill.downfill(asserted, heirs, nodes, ["n"])
-    expected = [("MONDO:top", "second", False), ("MONDO:99", "first", False), ("MONDO:100", "second", True)]
+    expected = [
+        ("MONDO:top", "second", False), ("MONDO:99", "first", False), ("MONDO:100", "second", True)
+    ]
     expected += [(f"MONDO:99.{leaf}", "first", True) for leaf in range(99)]
     assert_rows(filled.select("disease_id", "drug_label", "inferred"), expected)
     assert downfill.downfill(filled, heirs, nodes, ["n"]).count() == len(expected)
@@ -58,5 +72,7 @@ def test_a_class_of_100_receives_but_does_not_pass_on(spark):
 
 def test_identifiers_settle_over_long_chains(spark):
     steps = pairwise([*map(str, range(300)), "299"])
-    settled = identifiers.settle_identifiers(table(spark, "equivalences", *((a, b, a) for a, b in steps)))
+    settled = identifiers.settle_identifiers(
+        table(spark, "equivalences", *((a, b, a) for a, b in steps))
+    )
     assert_rows(settled, [(str(n), "ok", "299", "299", 299 - n) for n in range(300)])

@@ -47,11 +47,15 @@ def test_every_unusable_file_gets_its_reason(spark):
         zipped({"a.xml": "<a><!-- <!DOCTYPE --></a>"}): ("ok", "a.xml", 25),
         zipped({"a.xml": label(), "B.xml": "<cut"}): ("ok", "a.xml", size),
     }
-    read = read_label_archives(archives(spark, *cases)).select("archive_id", "status", "member", "n_bytes")
+    read = read_label_archives(archives(spark, *cases)).select(
+        "archive_id", "status", "member", "n_bytes"
+    )
     assert_rows(read, [(n, *expected) for n, expected in enumerate(cases.values())])
 
 
-@pytest.mark.parametrize(("encoding", "name"), [("ISO-8859-1", "É"), ("UTF-16", "É"), ("Shift_JIS", "薬")])
+@pytest.mark.parametrize(
+    ("encoding", "name"), [("ISO-8859-1", "É"), ("UTF-16", "É"), ("Shift_JIS", "薬")]
+)
 def test_the_declared_encoding_is_used(spark, encoding, name):
     content = zipped({"a.xml": declared(encoding, label(ingredients=[name])).encode(encoding)})
     assert_rows(sections.extract_ingredients(archives(spark, content)), [(0, [name])])
@@ -59,11 +63,17 @@ def test_the_declared_encoding_is_used(spark, encoding, name):
 
 def test_tags_become_spaces_or_nothing(spark):
     text = "<paragraph>A &amp; B</paragraph><paragraph>C<sub>2</sub>\xa0</paragraph>"
-    rows = archives(spark, label_zip(section(INDICATIONS, text), section(USAGE), section(INDICATIONS, "later")))
+    rows = archives(
+        spark, label_zip(section(INDICATIONS, text), section(USAGE), section(INDICATIONS, "later"))
+    )
     assert_rows(sections.section_text(rows), [(0, INDICATIONS, "A & BC2\xa0"), (0, USAGE, "")])
     assert_rows(
         sections.extract_sections(rows).select("code", "found", "section_id", "text"),
-        [(INDICATIONS, True, "", "A & B C 2"), (USAGE, True, "", None), (CONTRAINDICATIONS, False, None, None)],
+        [
+            (INDICATIONS, True, "", "A & B C 2"),
+            (USAGE, True, "", None),
+            (CONTRAINDICATIONS, False, None, None),
+        ],
     )
 
 
@@ -74,8 +84,12 @@ def test_further_text_blocks_are_an_option(spark):
 
 
 def test_a_combination_has_one_spelling_and_foreign_elements_do_not_count(spark):
-    foreign = zipped({"a.xml": label(section(INDICATIONS, "x"), ingredients=["a"]).replace(HL7, "urn:other")})
-    mined = sections.mine_labels(archives(spark, label_zip(ingredients=["b", "", "aß ", "B"]), foreign, b""))
+    foreign = zipped(
+        {"a.xml": label(section(INDICATIONS, "x"), ingredients=["a"]).replace(HL7, "urn:other")}
+    )
+    mined = sections.mine_labels(
+        archives(spark, label_zip(ingredients=["b", "", "aß ", "B"]), foreign, b"")
+    )
     assert_rows(
         mined.select("ingredients", "drug_name", "indications"),
         [(["ASS ", "B"], "ASS , B", None), ([], None, None), (None, None, None)],
@@ -83,7 +97,9 @@ def test_a_combination_has_one_spelling_and_foreign_elements_do_not_count(spark)
 
 
 def test_archives_are_read_from_nested_folders_which_stay_unchanged(spark, tmp_path):
-    contents = {"a.zip": label_zip(ingredients=["a"]), "x y/deep/b c.zip": b"cut", "x y/~$a.zip": b"lock"}
+    contents = {
+        "a.zip": label_zip(ingredients=["a"]), "x y/deep/b c.zip": b"cut", "x y/~$a.zip": b"lock"
+    }
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
@@ -101,7 +117,10 @@ def test_mining_writes_its_quarantine_and_counts(spark, sample_dir, out):
     failed = [(row["archive_id"], row["status"]) for row in mined if row["status"] != "ok"]
     assert_rows(Outputs(spark, out).read("rejected_labels").select("archive_id", "reason"), failed)
     found = {name: sum(bool(row[name]) for row in mined) for name in sections.SECTION_CODES}
-    expected = [(name, len(mined), n, len(mined) - n - len(failed), len(failed)) for name, n in found.items()]
+    expected = [
+        (name, len(mined), n, len(mined) - n - len(failed), len(failed))
+        for name, n in found.items()
+    ]
     assert_rows(Outputs(spark, out).read("section_yield"), expected)
     assert_rows(files.label_section_yield(spark, sample_dir), expected)
 
@@ -142,7 +161,10 @@ def described(node):
 @pytest.fixture(scope="module")
 def parsed(spark, sample_dir):
     """The readable sample labels, parsed again with another XML library."""
-    members = {row["archive_id"]: row["member"] for row in dicts(files.read_label_archives(spark, sample_dir).where("status = 'ok'"))}
+    members = {
+        row["archive_id"]: row["member"]
+        for row in dicts(files.read_label_archives(spark, sample_dir).where("status = 'ok'"))
+    }
     return {
         row["archive_id"]: minidom.parse(zipfile.ZipFile(io.BytesIO(row["content"])).open(member))
         for row in read_rows(sample_dir, "label_archives")
@@ -152,10 +174,18 @@ def parsed(spark, sample_dir):
 
 def test_sections_match_a_walk_over_each_document(spark, sample_dir, parsed):
     found = {key: coded_sections(document) for key, document in parsed.items()}
-    expected = [(key, code, *described(found[key].get(code))) for key in found for code in sections.MINED_CODES]
+    expected = [
+        (key, code, *described(found[key].get(code)))
+        for key in found
+        for code in sections.MINED_CODES
+    ]
     assert_rows(files.label_sections(spark, sample_dir), expected)
     joined = [
-        (key, code, re.sub(r"\s+", " ", content(text, "") if text else "", flags=re.ASCII).strip(" "))
+        (
+            key,
+            code,
+            re.sub(r"\s+", " ", content(text, "") if text else "", flags=re.ASCII).strip(" "),
+        )
         for key in found
         for code, text in ((code, first(node, "text")) for code, node in found[key].items())
     ]
@@ -166,7 +196,11 @@ def test_mined_labels_match_a_walk_over_each_document(spark, sample_dir, parsed)
     expected = []
     for key, document in parsed.items():
         names = document.getElementsByTagNameNS(HL7, "name")
-        moieties = sorted({content(n, "").upper() for n in names if n.parentNode.localName == "activeMoiety"} - {""})
+        moieties = sorted(
+            {
+                content(n, "").upper() for n in names if n.parentNode.localName == "activeMoiety"
+            } - {""}
+        )
         texts = [described(coded_sections(document).get(code))[-1] for code in sections.MINED_CODES]
         expected.append((key, "ok", moieties, ", ".join(moieties) or None, *texts))
     assert_rows(files.mine_labels(spark, sample_dir).where("status = 'ok'"), expected)
@@ -179,4 +213,7 @@ def test_code_inventory_matches_a_plain_count(spark, sample_dir, parsed):
         codes = [node.getAttribute("code") for node in nodes if node.hasAttribute("code")]
         occurrences.update(codes)
         labels.update(set(codes))
-    assert_rows(files.label_code_inventory(spark, sample_dir), [(c, n, labels[c]) for c, n in occurrences.items()])
+    assert_rows(
+        files.label_code_inventory(spark, sample_dir),
+        [(c, n, labels[c]) for c, n in occurrences.items()],
+    )

@@ -11,13 +11,12 @@ from labelgraph.learning.classifier import TokenClassifier
 from labelgraph.queries import extraction, learning
 from labelgraph.queries.extraction_sql import DISEASE_LISTS, EXTRACT_MENTIONS
 from labelgraph.queries.linking_sql import LOOKUP_CANDIDATES
-from labelgraph.queries.shared_sql import EDGES
+from labelgraph.queries.shared_sql import EDGES, INDICATIONS
 from labelgraph.schemas import TABLES
 from labelgraph.sources.folders import Outputs
 from tests.support import (
     assert_rows,
     bag,
-    clean,
     column,
     computed_ahead,
     dicts,
@@ -51,7 +50,9 @@ def with_other_held_out_answers(data_dir, folder):
             reply["response"] = "FALSE" if verdict == "TRUE" else "TRUE"
         elif reply["task"].endswith("indication") and reply["request"][0] in "0123":
             reply["response"] = "shake well"
-    tables["linked_rows"] = [row for row in tables["linked_rows"] if row["linked_at"] < learning.LAST_QUARTER]
+    tables["linked_rows"] = [
+        row for row in tables["linked_rows"] if row["linked_at"] < learning.LAST_QUARTER
+    ]
     return write_tables(folder, **tables)
 
 
@@ -70,14 +71,19 @@ def trained(spark, sample_dir, awkward_dir, empty_dir, tmp_path_factory):
 
 
 def mean_recall(rows):
-    by_verdict = [[row["predicted"] == verdict for row in rows if row["verdict"] == verdict] for verdict in (True, False)]
+    by_verdict = [
+        [row["predicted"] == verdict for row in rows if row["verdict"] == verdict]
+        for verdict in (True, False)
+    ]
     return sum(sum(hits) / len(hits) for hits in by_verdict) / 2
 
 
 def test_the_link_verifier_recalls_both_verdicts(trained):
     result, outputs = trained(learning.learn_link_verifier)
     rows = dicts(result)
-    assert all(held_out(row["request"]) and row["predicted"] == (row["probability"] >= 0.5) for row in rows)
+    assert all(
+        held_out(row["request"]) and row["predicted"] == (row["probability"] >= 0.5) for row in rows
+    )
     assert mean_recall(rows) > 0.85
     for reported in dicts(outputs.read("quality")):
         own = [row for row in rows if row["task"] == reported["task"]]
@@ -86,18 +92,28 @@ def test_the_link_verifier_recalls_both_verdicts(trained):
 
 def test_the_ranker_beats_the_first_candidate(trained, sample_dir):
     result, outputs = trained(learning.learn_candidate_ranker)
-    ranks = {(kind, name, curie): rank for kind, name, rank, curie, *_ in bag(run_sql(sample_dir, LOOKUP_CANDIDATES))}
+    ranks = {
+        (kind, name, curie): rank
+        for kind, name, rank, curie, *_ in bag(run_sql(sample_dir, LOOKUP_CANDIDATES))
+    }
     rows = list(bag(result))
-    assert all(held_out(name) and (kind, name, predicted) in ranks for kind, name, _, predicted in rows)
+    assert all(
+        held_out(name) and (kind, name, predicted) in ranks for kind, name, _, predicted in rows
+    )
     learned = sum(chosen == predicted for *_, chosen, predicted in rows)
     first = sum(ranks[row[:3]] == 1 for row in rows)
     assert learned > first
-    assert_rows(outputs.read("quality"), [("learned", len(rows), learned), ("first_candidate", len(rows), first)])
+    assert_rows(
+        outputs.read("quality"),
+        [("learned", len(rows), learned), ("first_candidate", len(rows), first)],
+    )
 
 
 def test_the_tagger_beats_the_dictionary(spark, trained, sample_dir):
     result, outputs = trained(learning.learn_mention_extractor)
-    answered = run_sql(sample_dir, f"SELECT passage_id, text FROM {DISEASE_LISTS} WHERE response IS NOT NULL")
+    answered = run_sql(
+        sample_dir, f"SELECT passage_id, text FROM {DISEASE_LISTS} WHERE response IS NOT NULL"
+    )
     judged = {key for key, text in bag(answered) if held_out(text)}
 
     def pairs(rows):
@@ -108,7 +124,9 @@ def test_the_tagger_beats_the_dictionary(spark, trained, sample_dir):
     def f1(rows):
         return 2 * len(pairs(rows) & truth) / (len(pairs(rows)) + len(truth))
 
-    assert f1(result) > 0.9 > f1(extraction.lexicon_mentions(spark, sample_dir).select("passage_id", "phrase"))
+    assert f1(result) > 0.9 > f1(
+        extraction.lexicon_mentions(spark, sample_dir).select("passage_id", "phrase")
+    )
     assert outputs.read("quality").first().f1 == pytest.approx(f1(result))
 
 
@@ -130,15 +148,25 @@ def test_drug_taggers_that_saw_one_verdict_predict_it(spark, tmp_path):
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_suggestions_are_those_of_scoring_every_candidate(trained, request, data):
     result, outputs = trained(learning.rank_repurposing_candidates, data)
-    edges = run_sql(request.getfixturevalue(f"{data}_dir"), f"FROM {EDGES} WHERE linked_at < '2025-10-01'").to_pylist()
+    edges = run_sql(
+        request.getfixturevalue(f"{data}_dir"), f"FROM {EDGES} WHERE linked_at < '2025-10-01'"
+    ).to_pylist()
     seen = {(edge["drug_id"], edge["disease_id"]) for edge in edges}
-    treats = {(edge["drug_id"], edge["disease_id"]) for edge in edges if edge["relation"] == "indication"}
+    treats = {
+        (edge["drug_id"], edge["disease_id"]) for edge in edges if edge["relation"] == "indication"
+    }
     family = dict(iter(bag(outputs.read("families"))))
-    fame = {disease: math.log1p(n) for disease, n in Counter(disease for _, disease in treats).items()}
+    fame = {
+        disease: math.log1p(n) for disease, n in Counter(disease for _, disease in treats).items()
+    }
     in_family = Counter((family[drug], disease) for drug, disease in treats)
     expected = []
     for drug in {drug for drug, _ in treats}:
-        scores = {d: in_family[family[drug], d] + fame[d] / (1 + fame[d]) for d in fame if (drug, d) not in seen}
+        scores = {
+            d: in_family[family[drug], d] + fame[d] / (1 + fame[d])
+            for d in fame
+            if (drug, d) not in seen
+        }
         best = sorted(scores, key=lambda disease: (-scores[disease], disease))[:10]
         expected += [(drug, rank, disease, scores[disease]) for rank, disease in enumerate(best, 1)]
     assert_rows(result, expected)
@@ -146,7 +174,7 @@ def test_suggestions_are_those_of_scoring_every_candidate(trained, request, data
 
 def test_suggestions_find_more_later_pairs_than_popularity(trained, sample_dir):
     result, outputs = trained(learning.rank_repurposing_candidates)
-    later = f"SELECT drug_id, disease_id FROM {EDGES} WHERE linked_at >= '2025-10-01' AND relation = 'indication'"
+    later = f"SELECT drug_id, disease_id FROM {INDICATIONS} WHERE linked_at >= '2025-10-01'"
     n_found = len(bag(result.select("drug_id", "disease_id")) & bag(run_sql(sample_dir, later)))
     found = {row["method"]: row["n_found"] for row in dicts(outputs.read("quality"))}
     assert found["learned"] == n_found > 1.5 * found["popularity"]
@@ -154,7 +182,9 @@ def test_suggestions_find_more_later_pairs_than_popularity(trained, sample_dir):
 
 def test_a_disease_that_every_drug_treats_does_not_join_families(spark):
     drugs = spark.range(24).selectExpr("string(id) AS drug_id", "id DIV 8 AS kind")
-    own = drugs.select("drug_id", F.expr("explode(array(concat('a', kind), concat('b', kind)))"), F.lit(8))
+    own = drugs.select(
+        "drug_id", F.expr("explode(array(concat('a', kind), concat('b', kind)))"), F.lit(8)
+    )
     pairs = drugs.selectExpr("drug_id", "'pain' AS disease_id", "24 AS n_drugs").union(own)
     members = defaultdict(set)
     for drug, family in bag(repurposing.drug_families(pairs)):

@@ -16,13 +16,17 @@ def diseases(spark, *names):
 
 
 def lexicon(spark, *entries):
-    return table(spark, "lexicon", *((curie, synonym, synonym, "disease") for curie, synonym in entries))
+    return table(
+        spark, "lexicon", *((curie, synonym, synonym, "disease") for curie, synonym in entries)
+    )
 
 
 def test_slicing_common_words_loses_no_match(spark):
     phrases = [" ".join(words) for n in (1, 2, 3) for words in combinations("abcdefg", n)]
     synonyms = diseases(spark, *phrases).withColumnRenamed("name", "synonym")
-    matches = lookup.word_matches(diseases(spark, *phrases, "b a", "a z"), synonyms, strings_per_slice=4)
+    matches = lookup.word_matches(
+        diseases(spark, *phrases, "b a", "a z"), synonyms, strings_per_slice=4
+    )
     expected = [
         ("disease", name, synonym)
         for name in [*phrases, "b a", "a z"]
@@ -33,10 +37,15 @@ def test_slicing_common_words_loses_no_match(spark):
 
 
 def test_prefix_search_puts_equal_then_started_then_contained_names_first(spark):
-    known = lexicon(spark, ("D:4", "Hay Fev"), ("D:3", "hay fever"), ("D:2", "fev, hay"), ("D:1", "hay"))
+    known = lexicon(
+        spark, ("D:4", "Hay Fev"), ("D:3", "hay fever"), ("D:2", "fev, hay"), ("D:1", "hay")
+    )
 
     def ranked(**options):
-        return column(lookup.lookup_candidates(diseases(spark, "hay fev"), known, **options).orderBy("rank"), "curie")
+        return column(
+            lookup.lookup_candidates(diseases(spark, "hay fev"), known, **options).orderBy("rank"),
+            "curie",
+        )
 
     assert ranked(prefix=True) == ["D:4", "D:3", "D:2", "D:1"]
     assert ranked(k=2) == ["D:4", "D:2"]
@@ -85,16 +94,25 @@ def test_each_way_of_losing_a_name_has_its_status(spark):
 
 def test_unresolved_rows_are_dropped_unless_kept(spark):
     rows = frame(spark, "said string", "Flu!", "rash", None)
-    hits = lookup.lookup_candidates(lookup.distinct_names(rows, disease="said"), lexicon(spark, ("D:1", "flu")))
+    hits = lookup.lookup_candidates(
+        lookup.distinct_names(rows, disease="said"), lexicon(spark, ("D:1", "flu"))
+    )
     assert_rows(linking.resolve_concepts(rows, "said", "disease", hits), [("Flu!", "D:1", "flu")])
-    assert linking.resolve_concepts(rows, "said", "disease", hits, keep_unresolved=True).count() == 3
+    assert linking.resolve_concepts(
+        rows, "said", "disease", hits, keep_unresolved=True
+    ).count() == 3
 
 
 def test_top_hit_lists_are_written_per_regulator_with_their_losses(spark, tiny_dir, out):
     rows = jobs.top_hit_indications(spark, tiny_dir, out)
-    assert {name.split("/")[-2] for name in rows.inputFiles()} == {"source=FDA", "source=EMA", "source=PMDA"}
+    assert {name.split("/")[-2] for name in rows.inputFiles()} == {
+        "source=FDA", "source=EMA", "source=PMDA"
+    }
     counts = Outputs(spark, out).read("unresolved_counts")
-    assert_rows(counts.selectExpr("source", "n_items - n_unresolved_diseases"), rows.groupBy("source").count())
+    assert_rows(
+        counts.selectExpr("source", "n_items - n_unresolved_diseases"),
+        rows.groupBy("source").count(),
+    )
 
 
 def test_a_saved_list_is_renormalized_in_place(spark, tiny_dir, tmp_path, out):

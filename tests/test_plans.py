@@ -42,7 +42,10 @@ def test_a_stopped_build_redoes_only_the_unfinished_step(outputs):
     with pytest.raises(SparkRuntimeException, match="stopped"):
         counting_build(outputs, last="if(id < 3, id, raise_error('stopped'))").run()
     assert_rows(counting_build(outputs).run()["last"], [(2,), (4,), (6,)])
-    assert_rows(outputs.read("steps"), [("numbers", "reused", 3), ("shifted", "reused", 3), ("last", "ran", 3)])
+    assert_rows(
+        outputs.read("steps"),
+        [("numbers", "reused", 3), ("shifted", "reused", 3), ("last", "ran", 3)],
+    )
 
 
 def test_running_one_step_or_changing_settings_outdates_later_steps(outputs):
@@ -66,7 +69,9 @@ def test_a_release_is_replaced_only_by_a_whole_one(spark, awkward_dir, out, monk
     manifest, path = builds.build_release(spark, awkward_dir, out), f"{out}/release"
     first = current_folder(spark, path)
     with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="stopped"):
-        patch.setattr(release, "renormalize", lambda rows, _: rows.selectExpr("int(raise_error('stopped'))"))
+        patch.setattr(
+            release, "renormalize", lambda rows, _: rows.selectExpr("int(raise_error('stopped'))")
+        )
         builds.build_release(spark, awkward_dir, out)
     assert current_folder(spark, path) == first
     assert_rows(builds.build_release(spark, awkward_dir, out), manifest)
@@ -77,7 +82,9 @@ def test_a_release_is_replaced_only_by_a_whole_one(spark, awkward_dir, out, monk
         "graph_overlap": reports_sql.OVERLAP_REGIONS,
     }
     for name, statement in statements.items():
-        assert_rows(release.read_asset(spark, path, f"reports/{name}"), run_sql(awkward_dir, statement))
+        assert_rows(
+            release.read_asset(spark, path, f"reports/{name}"), run_sql(awkward_dir, statement)
+        )
 
 
 def test_a_release_checks_its_inputs_before_writing(spark, tiny_dir, tmp_path, out):
@@ -117,7 +124,9 @@ def test_novel_edges_read_and_write_csv(spark, tiny_dir, outputs):
 
 def test_equal_rows_multiply_and_nulls_match_in_an_outer_merge(spark):
     left = frame(spark, "id string, only_here int", ("a", 1), ("a", 2), (None, 3), ("b", 4))
-    merged = merging.natural_outer_merge({"left": left, "right": frame(spark, "id string", "a", "a", "a", None)})
+    merged = merging.natural_outer_merge(
+        {"left": left, "right": frame(spark, "id string", "a", "a", "a", None)}
+    )
     assert_rows(merged, [("a", 2, 3, 6), (None, 1, 1, 1), ("b", 1, 0, 1)])
 
 
@@ -128,7 +137,13 @@ def test_lists_with_older_headers_join_the_ground_truth(spark):
     shared = ("drug ID", "drug ID Label", "list of diseases", "disease IDs", "disease ID labels")
     indications = saved("active ingredients in therapy", *shared, "Unnamed: 0")
     contraindications = saved(
-        "active ingredients", "drug ID", "drug label", "disease list", "disease curie", "disease label", "original source text"
+        "active ingredients",
+        "drug ID",
+        "drug label",
+        "disease list",
+        "disease curie",
+        "disease label",
+        "original source text",
     )
     expected = [(*"012345", "1|4", True, False, None), (*"012345", "1|4", False, True, "6")]
     assert_rows(merging.ground_truth(indications, contraindications), expected)

@@ -26,9 +26,13 @@ def folders(sample_dir, awkward_dir, empty_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     cases = [(params["job"], params["data"]) for params in selected]
-    with computed_ahead(cases, lambda job, data: JOBS[job](spark, folders[data]).toArrow()) as futures:
+    with computed_ahead(
+        cases, lambda job, data: JOBS[job](spark, folders[data]).toArrow()
+    ) as futures:
         yield futures
 
 

@@ -33,7 +33,9 @@ def plan_of(capsys):
 
 
 def test_a_lookup_in_a_grouped_table_splits_a_hot_key(spark):
-    rows = spark.range(0, 90_000, numPartitions=16).selectExpr("nullif(id, 0) AS id", "if(id % 3 = 0, 0, id) AS key")
+    rows = spark.range(0, 90_000, numPartitions=16).selectExpr(
+        "nullif(id, 0) AS id", "if(id % 3 = 0, 0, id) AS key"
+    )
     totals = spark.range(200_000).groupBy((F.col("id") % 100_000).alias("key")).count()
     with settings(spark, NO_BROADCAST | NO_COALESCING | SMALL_PARTITIONS):
         assert largest_share(rows.join(totals, "key")) > 1 / 3
@@ -72,7 +74,9 @@ def test_no_plan_pairs_all_rows_gathers_them_or_leaves_the_jvm(spark, tiny_dir,
 
 
 def test_candidates_are_limited_before_their_shuffle(spark, tiny_dir, plan_of):
-    assert re.search(r"WindowGroupLimit \[name.*30, Partial", plan_of(linking.lookup_candidates(spark, tiny_dir)))
+    assert re.search(
+        r"WindowGroupLimit \[name.*30, Partial", plan_of(linking.lookup_candidates(spark, tiny_dir))
+    )
 
 
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir, plan_of):

@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from labelgraph import runtime
+from labelgraph.queries.hierarchy import subclass_graph
 from labelgraph.schemas import STRING, SchemaError, struct
 from labelgraph.sources import delimited, stored
 from labelgraph.sources.folders import Inputs
@@ -22,7 +23,9 @@ TOTALS = MergeRules("key bigint, n bigint", ["key"], {"n": F.sum})
 def failing(spark):
     """Rows whose computation stops half-way."""
     stop = F.raise_error(F.lit("stopped"))
-    return spark.range(8).select(F.col("id").alias("key"), F.when(F.col("id") < 7, 1).otherwise(stop).alias("n"))
+    return spark.range(8).select(
+        F.col("id").alias("key"), F.when(F.col("id") < 7, 1).otherwise(stop).alias("n")
+    )
 
 
 def test_a_write_replaces_the_table_even_from_itself(spark, out):
@@ -51,7 +54,7 @@ def test_other_files_in_an_output_folder_are_left_alone(spark, tmp_path):
 
 
 def test_merges_survive_repeats_stops_and_compaction(spark, out):
-    totals = MergedTable(spark, out, TOTALS, max_parts=2)
+    totals = MergedTable(spark, out, TOTALS, fan_in=3)
     assert totals.read().isEmpty()
     batch = frame(spark, TOTALS.schema, (1, 1), (1, 1), (2, 5))
     for name in "abca":
@@ -64,6 +67,14 @@ def test_merges_survive_repeats_stops_and_compaction(spark, out):
     assert_rows(totals.read(), [(1, 8), (2, 20)])
 
 
+def test_compaction_leaves_older_and_larger_parts_alone(spark, out):
+    totals = MergedTable(spark, out, TOTALS, fan_in=2)
+    for n in range(1, 8):
+        totals.merge(spark.sql(f"SELECT 0L AS key, {n} AS n"), n)
+        assert_rows(totals.read(), [(0, n * (n + 1) // 2)])
+        assert totals.read_uncombined().count() == n.bit_count()
+
+
 def test_a_batch_name_cannot_leave_the_table(spark, out):
     with pytest.raises(ValueError, match="tag"):
         MergedTable(spark, out, TOTALS).merge(frame(spark, TOTALS.schema), "../elsewhere")
@@ -80,7 +91,10 @@ def test_exports_are_read_back_unchanged_by_spark_and_by_other_tools(spark, out,
     reread = []
     for part in Path(folder).glob("part-*"):
         with part.open(newline="", encoding="utf-8") as file:
-            reread += [[value or None for value in row.values()] for row in csv.DictReader(file, delimiter=sep)]
+            reread += [
+                [value or None for value in row.values()]
+                for row in csv.DictReader(file, delimiter=sep)
+            ]
     assert_rows(reread, expected)
 
 
@@ -91,17 +105,18 @@ def test_arrays_are_exported_as_json(spark, out):
 
 def test_foreign_files_are_read_by_header_name(spark, tmp_path):
     nodes, edges = tmp_path / "nodes.tsv", tmp_path / "edges.tsv"
-    nodes.write_text("name\txref\tid\tcategory\nNone\tx\tM:1\t\n")
-    edges.write_text("object\tpredicate\tsubject\r\nM:1\tis\tM:2\r\n")
-    read_nodes, read_edges = delimited.read_ontology_files(spark, str(nodes), str(edges))
-    assert_rows(read_nodes, [("M:1", None, "None")])
-    assert_rows(read_edges, [("M:2", "is", "M:1")])
+    nodes.write_text("name\txref\tid\tcategory\nNone\t\tMONDO:1\tbiolink:Disease\n")
+    edges.write_text("object\tpredicate\tsubject\r\nMONDO:1\tbiolink:subclass_of\tMONDO:2\r\n")
+    graph = subclass_graph(spark, str(tmp_path), nodes_tsv=str(nodes), edges_tsv=str(edges))
+    assert_rows(graph, [("MONDO:1", "MONDO:2", "None", None, 1)])
     with pytest.raises(SchemaError, match="subject is missing"):
-        delimited.read_ontology_files(spark, str(nodes), str(nodes))
+        subclass_graph(spark, str(tmp_path), nodes_tsv=str(nodes), edges_tsv=str(nodes))
 
 
 def test_checked_inputs_name_every_difference(spark, tmp_path):
-    frame(spark, "subject string, object int", ("a", 1)).write.parquet(str(tmp_path / "ontology_edges.parquet"))
+    frame(spark, "subject string, object int", ("a", 1)).write.parquet(
+        str(tmp_path / "ontology_edges.parquet")
+    )
     with pytest.raises(SchemaError, match="predicate is missing; object is int, not string"):
         Inputs(spark, str(tmp_path), check=True)["ontology_edges"]
 
@@ -109,7 +124,9 @@ def test_checked_inputs_name_every_difference(spark, tmp_path):
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     rows, total = runtime.materialize_measured(spark.range(5), "test", F.sum("id"))
     assert total == 10
-    assert all(runtime.shared_folder(spark).removeprefix("file:") in name for name in rows.inputFiles())
+    assert all(
+        runtime.shared_folder(spark).removeprefix("file:") in name for name in rows.inputFiles()
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from labelgraph.operators.downfill import inheritance
 from labelgraph.queries import files, streams, streams_sql
+from labelgraph.queries.shared_sql import EDGES
 from labelgraph.sources.folders import Inputs, Outputs
 from labelgraph.sources.incremental import read_batches
 from labelgraph.streaming.labels import LatestLabels
@@ -17,7 +18,7 @@ from tests.support import add_file, assert_rows, dicts, read_rows, run_sql
 
 
 def feed_with_a_stop(table, data_dir, arrivals, *names):
-    """Deliver shuffled rows in three files, stopping once between a write and its acknowledgement."""
+    """Deliver shuffled rows in three files, stopping once between a write and its commit."""
     inputs = Inputs(table.outputs.spark, arrivals)
     rows = {name: read_rows(data_dir, name) for name in names}
     for name in names:
@@ -67,8 +68,11 @@ def test_tables_of_the_call_log(outputs, awkward_dir, tmp_path, kind, statement,
 def test_the_merged_list_sets_failed_rows_aside(spark, outputs, awkward_dir, tmp_path):
     result = feed_with_a_stop(MergedList(outputs), awkward_dir, tmp_path, "linked_rows")
     assert_rows(result, run_sql(awkward_dir, streams_sql.STREAM_MERGED_LIST))
-    failed = "SELECT row_id FROM linked_rows WHERE (drug_id LIKE '%:%' AND disease_id LIKE '%:%') IS NOT TRUE"
-    assert_rows(read_batches(spark, outputs.path("failed_rows"), "row_id bigint"), run_sql(awkward_dir, failed))
+    failed = f"SELECT row_id FROM linked_rows EXCEPT SELECT row_id FROM {EDGES}"
+    assert_rows(
+        read_batches(spark, outputs.path("failed_rows"), "row_id bigint"),
+        run_sql(awkward_dir, failed),
+    )
 
 
 def test_the_downfilled_list(spark, outputs, awkward_dir, tmp_path):
@@ -83,16 +87,25 @@ def latest_labels(mined, data_dir):
     for label in dicts(mined.where("status = 'ok'")):
         label.update(archives[label["archive_id"]])
         deliveries[label["file_name"]].append(label)
-    latest = (max(labels, key=lambda row: (row["received_at"], row["archive_id"])) for labels in deliveries.values())
-    columns = ("file_name", "archive_id", "received_at", "drug_name", "indications", "contraindications")
+    latest = (
+        max(labels, key=lambda row: (row["received_at"], row["archive_id"]))
+        for labels in deliveries.values()
+    )
+    columns = (
+        "file_name", "archive_id", "received_at", "drug_name", "indications", "contraindications"
+    )
     return [(*map(label.get, columns), len(deliveries[label["file_name"]])) for label in latest]
 
 
-def test_the_latest_readable_label_wins_and_the_rest_is_quarantined(spark, outputs, awkward_dir, tmp_path):
+def test_the_latest_readable_label_wins_and_the_rest_is_quarantined(
+    spark, outputs, awkward_dir, tmp_path
+):
     mined = files.mine_labels(spark, awkward_dir)
     result = feed_with_a_stop(LatestLabels(outputs), awkward_dir, tmp_path, "label_archives")
     assert_rows(result, latest_labels(mined, awkward_dir))
-    quarantined = read_batches(spark, outputs.path("rejected_labels"), "archive_id bigint, reason string")
+    quarantined = read_batches(
+        spark, outputs.path("rejected_labels"), "archive_id bigint, reason string"
+    )
     assert_rows(quarantined, mined.where("status != 'ok'").select("archive_id", "status"))
 
 
