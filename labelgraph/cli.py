@@ -82,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--ema-policy", choices=[AUTHORISED, NOT_REFUSED], default=AUTHORISED)
     build.add_argument("--fanout-limit", type=int, default=BuildSettings.fanout_limit)
     build.add_argument("--backend", type=pkgutil.resolve_name, help="the model, as module:callable")
+    build.add_argument("--services", type=pkgutil.resolve_name, help="the name services, likewise")
     build.add_argument("--calls-per-minute", type=float, default=CallPolicy.per_minute)
     scope = build.add_mutually_exclusive_group()
     scope.add_argument("--step", help="run only this step, from its saved inputs")
@@ -90,9 +91,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("labelgraph").config(
-        "spark.ui.enabled", False
-    ).getOrCreate()
+    return (
+        SparkSession.builder.appName("labelgraph")
+        .config("spark.ui.enabled", False)
+        .getOrCreate()
+    )
 
 
 def _list_jobs(_args: argparse.Namespace) -> None:
@@ -134,8 +137,10 @@ def _build(args: argparse.Namespace) -> None:
         fanout_limit=args.fanout_limit,
     )
     policy = CallPolicy(per_minute=args.calls_per_minute)
-    model = Responder(inputs["replies"], args.backend, outputs.path("replies"), policy)
-    build = list_build(inputs, outputs, model, settings)
+    recorded = inputs["replies"]
+    model = Responder(recorded, args.backend, outputs.path("replies"), policy)
+    services = Responder(recorded, args.services, outputs.path("service_replies"), policy)
+    build = list_build(inputs, outputs, model, settings, services if args.services else None)
     if args.step:
         build.run_step(args.step)
     else:

@@ -106,5 +106,5 @@ def render(template: str, **values: ColumnOrName) -> Column:
         if literal:
             pieces.append(F.lit(literal))
         if placeholder:
-            pieces.append(values.get(placeholder, placeholder))
+            pieces.append(as_column(values.get(placeholder, placeholder)).cast("string"))
     return F.concat(*pieces)

@@ -18,11 +18,14 @@ def choice_examples(candidates: DataFrame, log: DataFrame) -> DataFrame:
         F.substring_index("task", "_", -1), "request", strip_ascii("response")
     )
     offered = F.bool_or(F.col("curie") == F.col("chosen_id")).over(Window.partitionBy(*NAME))
-    examples = candidates.join(
-        choices.toDF(*NAME, "chosen_id"), NAME
-    ).withColumn("offered", offered)
-    return examples.where("offered").drop("offered").withColumn(
-        "held_out", is_held_out(digest("name"))
+    examples = (
+        candidates.join(choices.toDF(*NAME, "chosen_id"), NAME)
+        .withColumn("offered", offered)
+    )
+    return (
+        examples.where("offered")
+        .drop("offered")
+        .withColumn("held_out", is_held_out(digest("name")))
     )
 
 
@@ -31,9 +34,8 @@ def candidate_tokens(candidates: DataFrame) -> DataFrame:
     namespace = F.substring_index("curie", ":", 1)
     rivals = Window.partitionBy(*NAME).orderBy("rank")
     ties_with_first = F.col("score") == F.first("score").over(rivals)
-    leads_namespace = F.array_position(
-        F.collect_list(namespace).over(rivals), namespace
-    ) == F.col("rank")
+    namespaces_so_far = F.collect_list(namespace).over(rivals)
+    leads_namespace = F.array_position(namespaces_so_far, namespace) == F.col("rank")
     features = F.array(
         token("namespace", "entity_type", namespace),
         token("after", namespace, F.first(namespace).over(rivals), ties_with_first),

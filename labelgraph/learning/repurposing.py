@@ -17,6 +17,7 @@ from labelgraph.operators.joins import attach, stack
 from labelgraph.operators.ordering import number_rows, top_rows
 from labelgraph.runtime import materialize
 from labelgraph.schemas import INDICATION, PAIR
+from labelgraph.sources.folders import Outputs
 
 # A drug starts in the family of its disease whose number of drugs is nearest to this.
 SEED_FAMILY_SIZE = 8
@@ -37,6 +38,19 @@ class RepurposingModel(NamedTuple):
     families: DataFrame
     rankings: DataFrame
 
+    def save(self, outputs: Outputs) -> RepurposingModel:
+        """Store both tables and return the model as stored."""
+        return RepurposingModel(**outputs.save_all(**self._asdict()))
+
+    @classmethod
+    def load(cls, outputs: Outputs) -> RepurposingModel:
+        """The model that was stored in an output folder."""
+        return cls(*map(outputs.read, cls._fields))
+
+    def by_popularity(self) -> RepurposingModel:
+        """The baseline that offers every drug the diseases that most drugs treat."""
+        return self._replace(families=self.families.withColumn("family", F.lit(EVERYONE)))
+
 
 def _elect(ballots: DataFrame, voter: str, vote: Column) -> DataFrame:
     """Per voter, the `family` with the most `votes`."""
@@ -111,13 +125,6 @@ def suggest(model: RepurposingModel, edges: DataFrame, k: int = 10) -> DataFrame
     return ranked.select("drug_id", "rank", "disease_id", "score")
 
 
-def by_popularity(model: RepurposingModel) -> RepurposingModel:
-    """The baseline that offers every drug the diseases that most drugs treat."""
-    return model._replace(
-        families=model.families.withColumn("family", F.lit(EVERYONE).cast("long"))
-    )
-
-
 def count_found(later_edges: DataFrame, **suggestions: DataFrame) -> DataFrame:
     """Per named set of suggestions, how many of them later became indications."""
     later = later_edges.where(F.col("relation") == INDICATION).select(*PAIR).distinct()

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from labelgraph.functions.text import clean_name, normalize_unicode_whitespace, split_words
 from labelgraph.learning.classifier import TokenClassifier, token
+from labelgraph.operators.context import with_request_key
 from labelgraph.operators.dictionary import find_phrases, lexicon_phrases
+from labelgraph.operators.joins import attach
+from labelgraph.operators.mentions import disease_names, is_answered
 from labelgraph.runtime import materialize
 
 OUTSIDE, BEGINS, CONTINUES = range(3)
@@ -22,47 +25,43 @@ HTML_TAG = r"</?[A-Za-z][^<>]*+>"
 SENTENCE_BREAK = r"(?<=[.!?]) "
 
 
-def _span(start: Column, n_words: Column) -> Column:
-    return F.struct(start.alias("word_pos"), n_words.alias("n_words"))
-
-
 def _tags(spans: str) -> Column:
-    """The tag that an array of spans gives each of a sentence's `words`."""
+    """The tag that an array of `start, size` spans gives each of a sentence's `words`."""
 
     def tag(_word: Column, at: Column) -> Column:
-        inside = F.exists(
-            spans, lambda span: (at - span["word_pos"]).between(1, span["n_words"] - 1)
-        )
-        begins = F.exists(spans, lambda span: span["word_pos"] == at)
+        inside = F.exists(spans, lambda span: (at - span["start"]).between(1, span["size"] - 1))
+        begins = F.exists(spans, lambda span: span["start"] == at)
         return F.when(inside, CONTINUES).when(begins, BEGINS).otherwise(OUTSIDE)
 
     return F.transform("words", tag)
 
 
+def _occurrences(name: Column) -> Column:
+    """The spans at which an array of words occurs in a sentence's `words`."""
+
+    def span_from(word: Column, at: Column) -> Column:
+        span = F.struct(at.alias("start"), F.size(name).alias("size"))
+        return F.when(word == F.get(name, 0), span)
+
+    spans = F.transform("words", span_from)
+    return F.filter(spans, lambda span: F.slice("words", span["start"] + 1, span["size"]) == name)
+
+
 def split_sentences(passages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The sentences of each distinct text: raw `pieces`, cleaned `words` and `listed` tags."""
-    texts = passages.select(*TEXT, "text").dropDuplicates(TEXT)
     plain = normalize_unicode_whitespace(F.regexp_replace("text", HTML_TAG, " "))
-    split = texts.select(
-        *TEXT, F.posexplode(F.split(plain, SENTENCE_BREAK)).alias("number", "sentence")
-    )
-    pieces = F.filter(F.split("sentence", " "), lambda piece: clean_name(piece) != "")
-    sentences = materialize(
-        split.select(
-            *TEXT,
-            F.concat_ws("/", "request_key", "relation", "number").alias("text_key"),
-            pieces.alias("pieces"),
-            split_words(clean_name("sentence")).alias("words"),
-        ),
-        "sentences",
+    split = (
+        passages.dropDuplicates(TEXT)
+        .select(*TEXT, F.posexplode(F.split(plain, SENTENCE_BREAK)).alias("number", "sentence"))
+        .withColumn("text_key", F.concat_ws("/", "request_key", "relation", "number"))
+        .withColumn("pieces", F.filter(F.split("sentence", " "), lambda p: clean_name(p) != ""))
+        .withColumn("words", split_words(clean_name("sentence")))
     )
+    sentences = materialize(split.drop("number", "sentence"), "sentences")
     found = find_phrases(sentences.select("text_key", "words"), lexicon_phrases(lexicon))
-    matches = found.groupBy("text_key").agg(
-        F.collect_list(F.struct("word_pos", "n_words")).alias("matches")
-    )
-    return sentences.join(matches, "text_key", "left").withColumn(
-        "listed", _tags("matches")
-    ).drop("matches")
+    span = F.expr("struct(word_pos AS start, n_words AS size)")
+    matches = found.groupBy("text_key").agg(F.collect_list(span).alias("listed"))
+    return sentences.join(matches, "text_key", "left").withColumn("listed", _tags("listed"))
 
 
 def _word_tokens(sentences: DataFrame) -> DataFrame:
@@ -91,34 +90,23 @@ def _word_tokens(sentences: DataFrame) -> DataFrame:
     return words.withColumn("tokens", features)
 
 
-def train_tagger(sentences: DataFrame, answers: DataFrame, path: str) -> TokenClassifier:
-    """Learn from the texts in `answers`, which lists the `disease_names` extracted from each."""
-
-    def places(name: Column) -> Column:
-        spans = F.transform(
-            "words", lambda word, at: F.when(word == F.get(name, 0), _span(at, F.size(name)))
-        )
-        return F.filter(
-            spans, lambda span: F.slice("words", span["word_pos"] + 1, span["n_words"]) == name
-        )
-
-    names = answers.select(
-        *TEXT, F.transform("disease_names", lambda name: split_words(name)).alias("names")
-    )
-    marked = sentences.join(names, TEXT).withColumn(
-        "truth", F.flatten(F.transform("names", places))
-    )
-    examples = _word_tokens(marked.withColumn("truth", _tags("truth")))
-    return TokenClassifier.train(
-        examples.withColumn("target", F.get("truth", "at")), path, n_classes=3
+def train_tagger(sentences: DataFrame, lists: DataFrame, path: str) -> TokenClassifier:
+    """Learn from the texts for which `lists` holds the language model's `disease_list`."""
+    answers = lists.where(is_answered()).select(*TEXT, "disease_list").distinct()
+    marked = (
+        sentences.join(answers.withColumn("names", F.transform(disease_names(), split_words)), TEXT)
+        .withColumn("truth", F.flatten(F.transform("names", _occurrences)))
+        .withColumn("truth", _tags("truth"))
     )
+    examples = _word_tokens(marked).withColumn("target", F.get("truth", "at"))
+    return TokenClassifier.train(examples, path, n_classes=3)
 
 
-def tag_mentions(sentences: DataFrame, classifier: TokenClassifier) -> DataFrame:
-    """The distinct `disease_name` values that the tagger finds in each text."""
-    scored = classifier.score(
-        _word_tokens(sentences).select(*TEXT, "text_key", "at", "word", "tokens")
-    )
+def tag_mentions(
+    passages: DataFrame, sentences: DataFrame, classifier: TokenClassifier
+) -> DataFrame:
+    """One row per passage and distinct `disease_name` that the tagger finds in its sentences."""
+    scored = classifier.score(_word_tokens(sentences))
     chance = F.col("probabilities")
     inside = scored.where(chance[OUTSIDE] < 0.5)
     sentence = Window.partitionBy("text_key").orderBy("at")
@@ -127,7 +115,14 @@ def tag_mentions(sentences: DataFrame, classifier: TokenClassifier) -> DataFrame
     numbered = begins.withColumn("mention", F.count_if("begins").over(sentence))
     name = F.array_join(F.sort_array(F.collect_list(F.struct("at", "word")))["word"], " ")
     mentions = numbered.groupBy(*TEXT, "text_key", "mention").agg(name.alias("disease_name"))
-    return mentions.select(*TEXT, "disease_name").distinct()
+    return attach(passages, mentions.select(*TEXT, "disease_name").distinct(), TEXT, "inner")
+
+
+def extract_mentions(passages: DataFrame, lexicon: DataFrame, model_path: str) -> DataFrame:
+    """The diseases of new passages by a stored tagger, with no call to a language model."""
+    keyed = with_request_key(passages)
+    classifier = TokenClassifier.load(passages.sparkSession, model_path)
+    return tag_mentions(keyed, split_sentences(keyed, lexicon), classifier).drop("request_key")
 
 
 def mention_quality(predicted: DataFrame, truth: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelgraph.functions import computed_once
 from labelgraph.functions.identifiers import PAIR_SEPARATOR, pair_key
 from labelgraph.functions.text import (
     NOT_IN_CLEAN_NAME,
@@ -38,15 +39,9 @@ def drop_sentinels(rows: DataFrame, column: str, markers: Collection[str]) -> Da
     return rows.where(F.col(column).isNull() | ~F.col(column).isin(*markers))
 
 
-def is_term(
-    item: Column,
-    stop: Collection[str] = STOP_TERMS,
-    pattern: str = NOT_IN_CLEAN_NAME,
-    trim: bool = True,
-) -> Column:
-    """Whether `clean_terms` keeps an item."""
-    kept = ~item.isin(*stop)
-    return kept & ~clean_name(item, pattern).isin(*stop) if trim else kept
+def is_term(item: Column) -> Column:
+    """Whether `clean_terms`, with its defaults, keeps an item."""
+    return ~item.isin(*STOP_TERMS) & ~clean_name(item).isin(*STOP_TERMS)
 
 
 def clean_terms(
@@ -60,8 +55,10 @@ def clean_terms(
 
     With `trim`, terms are also trimmed and those that only now are stop terms go too.
     """
-    kept = rows.where(is_term(F.col(column), stop, pattern, trim))
-    return kept.withColumn(column, clean_name(column, pattern, trim))
+    allowed = ~F.col(column).isin(*stop)
+    cleaned = computed_once(clean_name(column, pattern, trim))
+    terms = rows.where(allowed).withColumn(column, cleaned)
+    return terms.where(allowed) if trim else terms
 
 
 def conform_columns(

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelgraph.operators.joins import attach, flag_membership, stack
+from labelgraph.operators.joins import attach, flag_membership, stack, stack_flagged
 from labelgraph.operators.ordering import first_row
 from labelgraph.schemas import DISEASE, DRUG, PAIR
 
@@ -51,13 +51,9 @@ def compare_sets(
     left: DataFrame, right: DataFrame, column: str, names: tuple[str, str] = ("left", "right")
 ) -> DataFrame:
     """Each non-null value of two one-column tables, and its `side`: `both` or `NAME_only`."""
-    values = left.toDF(column).withColumn("side", F.lit(1)).union(
-        right.withColumn("side", F.lit(2))
-    )
-    found = F.bit_or("side")
-    side = F.when(found == 1, f"{names[0]}_only").when(
-        found == 2, f"{names[1]}_only"
-    ).otherwise("both")
+    left_only, right_only = (F.lit(f"{name}_only") for name in names)
+    side = F.when(F.min("is_left"), left_only).when(F.max("is_left"), "both").otherwise(right_only)
+    values = stack_flagged("is_left", true=left.toDF(column), false=right.toDF(column))
     return values.where(F.col(column).isNotNull()).groupBy(column).agg(side.alias("side"))
 
 
@@ -68,27 +64,26 @@ def compare_drug_list(merged: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def overlap_regions(lists: Mapping[str, DataFrame]) -> DataFrame:
-    """The size of every region of the lists' Venn diagram, by drug, by disease and by pair."""
-    members = stack(
-        edges.select(*PAIR, F.lit(1 << position).alias("region"))
-        for position, edges in enumerate(lists.values())
-    )
-    level = F.when(F.grouping("disease_id") == 1, "drug").when(
-        F.grouping("drug_id") == 1, "disease"
+    """The size of every region of the lists' Venn diagram, by drug, by disease and by pair.
+
+    A region is a number with one bit per list. Empty regions are reported too.
+    """
+    bits = {name: 1 << position for position, name in enumerate(lists)}
+    members = stack(lists[name].select(*PAIR, F.lit(bits[name]).alias("region")) for name in lists)
+    level = (
+        F.when(F.grouping("disease_id") == 1, "drug")
+        .when(F.grouping("drug_id") == 1, "disease")
+        .otherwise("pair")
     )
     placed = members.groupingSets([["drug_id"], ["disease_id"], PAIR], *PAIR).agg(
-        level.otherwise("pair").alias("level"), F.bit_or("region").alias("region")
+        level.alias("level"), F.bit_or("region").alias("region"), F.lit(1).alias("n")
     )
-    empty = members.sparkSession.range(1, 1 << len(lists), numPartitions=1).select(
-        F.explode(F.lit(list(LEVELS))), F.col("id").cast("int"), F.lit(0)
+    zeros = members.sparkSession.range(1, 1 << len(lists), numPartitions=1).select(
+        F.explode(F.lit(list(LEVELS))).alias("level"), F.col("id").alias("region"), F.lit(0)
     )
-    sizes = placed.selectExpr(
-        "level", "region", "1 AS n"
-    ).union(empty).groupBy("level", "region").sum("n")
-    flags = [
-        (F.bit_get("region", F.lit(bit)) == 1).alias(f"in_{name}") for bit, name in enumerate(lists)
-    ]
-    return sizes.select("level", *flags, F.col("sum(n)").alias("n"))
+    sizes = placed.drop(*PAIR).union(zeros).groupBy("level", "region").agg(F.sum("n").alias("n"))
+    flags = [f"region & {bit} != 0 AS `in_{name}`" for name, bit in bits.items()]
+    return sizes.selectExpr("level", *flags, "n")
 
 
 def explain_novel_edges(ours: DataFrame, theirs: DataFrame, ancestry: DataFrame) -> DataFrame:
@@ -97,21 +92,24 @@ def explain_novel_edges(ours: DataFrame, theirs: DataFrame, ancestry: DataFrame)
     Both searches walk upwards, ours to find broader diseases and theirs to find narrower ones,
     because a term has few ancestors however many descendants it has.
     """
-    known = theirs.select(*PAIR).distinct()
-    novel = novel_edges(ours, theirs)
-    upward = {"disease_id": "descendant"}
+    novel, known = novel_edges(ours, theirs), theirs.select(*PAIR).distinct()
+    above_novel = attach(novel, ancestry, {"disease_id": "descendant"}, "inner")
+    above_known = attach(known, ancestry, {"disease_id": "descendant"}, "inner")
+    broader = above_novel.selectExpr(
+        *PAIR, "'broader_known' AS kind", "ancestor AS related_id", "depth AS distance"
+    )
     broader = attach(
-        attach(novel, ancestry, upward, "inner"),
-        known,
-        {"drug_id": "drug_id", "ancestor": "disease_id"},
-        "left_semi",
-    ).selectExpr(*PAIR, "'broader_known' AS kind", "ancestor AS related_id", "depth AS distance")
-    narrower = attach(known, ancestry, upward, "inner").selectExpr(
-        "drug_id", "ancestor", "'narrower_known'", "disease_id", "depth"
+        broader, known, {"drug_id": "drug_id", "related_id": "disease_id"}, "left_semi"
     )
-    nearest = first_row(broader.union(narrower), PAIR, ["kind", "distance", "related_id"])
-    explained = flag_membership(
-        novel.join(nearest, PAIR, "left"), "drug_id", known.select("drug_id"), "has_drug"
+    narrower = above_known.selectExpr(
+        "drug_id",
+        "ancestor AS disease_id",
+        "'narrower_known' AS kind",
+        "disease_id AS related_id",
+        "depth AS distance",
     )
+    nearest = first_row(broader.unionByName(narrower), PAIR, ["kind", "distance", "related_id"])
+    related = novel.join(nearest, PAIR, "left")
+    explained = flag_membership(related, "drug_id", known.select("drug_id"), "has_drug")
     unrelated = F.when(F.col("has_drug"), "new_disease_for_drug").otherwise("new_drug")
     return explained.withColumn("kind", F.coalesce("kind", unrelated)).drop("has_drug")

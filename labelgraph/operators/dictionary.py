@@ -5,64 +5,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelgraph.functions import computed_once
 from labelgraph.functions.text import digest, has_text, text_words
 from labelgraph.operators.joins import attach
 from labelgraph.schemas import DISEASE
 
-OPENING_WORDS = 2
-
 
 def lexicon_phrases(lexicon: DataFrame, entity_type: str = DISEASE) -> DataFrame:
     """Each `phrase` that names a concept, with its smallest `curie` and their number."""
-    phrases = lexicon.where(F.col("entity_type") == entity_type).select(
-        F.array_join(text_words("synonym"), " ").alias("phrase"), "curie"
+    phrase = computed_once(F.array_join(text_words("synonym"), " "))
+    return (
+        lexicon.where(F.col("entity_type") == entity_type)
+        .select(phrase.alias("phrase"), "curie")
+        .where(has_text("phrase"))
+        .distinct()
+        .groupBy("phrase")
+        .agg(F.min("curie").alias("curie"), F.count("*").alias("n_curies"))
     )
-    concepts = phrases.distinct().groupBy("phrase")
-    return concepts.agg(F.min("curie").alias("curie"), F.count("*").alias("n_curies"))
 
 
-def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Where the phrases occur in `text_key, words` rows, except inside a longer occurrence.
+def _likely_runs(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Per text, the `runs` of words that have the opening and the length of some phrase.
 
-    Rather than trying every run of words, each position looks up the lengths of the phrases that
-    open with its next one or two words. Only runs of those lengths are compared in full.
+    An opening is a phrase's first two words, or its only one.
     """
-    words = F.split("phrase", " ")
-    opening = F.xxhash64(F.substring_index("phrase", " ", OPENING_WORDS))
-    lengths = phrases.groupBy(opening.alias("opening")).agg(
-        F.collect_set(F.size(words)).alias("lengths")
+    lengths = (
+        phrases.withColumn("opening", F.xxhash64(F.substring_index("phrase", " ", 2)))
+        .groupBy("opening")
+        .agg(F.collect_set(F.size(F.split("phrase", " "))).alias("lengths"))
     )
-
-    places = texts.select("*", F.posexplode_outer("words").alias("word_pos", "word"))
     two_words = F.concat("word", F.lit(" "), F.get("words", F.col("word_pos") + 1))
-    hashes = F.array(F.xxhash64("word"), F.xxhash64(two_words))
-    openings = places.select("text_key", "word_pos", F.explode(hashes).alias("opening"))
-    starts = (
-        attach(openings, lengths, ["opening"])
-        .select(
-            "text_key", "word_pos", F.explode(F.coalesce("lengths", F.array())).alias("n_words")
-        )
+    openings = (
+        texts.select("*", F.posexplode_outer("words").alias("word_pos", "word"))
+        .withColumn("opening", F.explode(F.array(F.xxhash64("word"), F.xxhash64(two_words))))
+        .select("text_key", "word_pos", "opening")
+    )
+    # An outer join, so that the many openings are never taken for the side to broadcast.
+    return (
+        attach(openings, lengths, ["opening"], "left")
+        .withColumn("n_words", F.explode(F.coalesce("lengths", F.array())))
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("word_pos", "n_words")).alias("runs"))
     )
 
+
+def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Where the phrases occur in `text_key, words` rows, except inside a longer occurrence.
+
+    Phrases may have any length, yet only the few runs that could match are compared in full.
+    """
     end = F.col("word_pos") + F.col("n_words")
-    run = F.array_join(F.slice("words", F.col("word_pos") + 1, F.col("n_words")), " ")
+    phrase = F.array_join(F.slice("words", F.col("word_pos") + 1, F.col("n_words")), " ")
     runs = (
-        texts.join(starts, "text_key")
+        texts.join(_likely_runs(texts, phrases), "text_key")
         .select("text_key", "words", F.inline("runs"))
         .where(end <= F.size("words"))
-        .select("text_key", "word_pos", "n_words", run.alias("phrase"))
+        .select("text_key", "word_pos", "n_words", phrase.alias("phrase"))
     )
     earlier = (
         Window.partitionBy("text_key")
         .orderBy("word_pos", F.desc("n_words"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    matches = attach(runs, phrases, ["phrase"], "inner").withColumn(
-        "covered", F.max(end).over(earlier)
+    return (
+        attach(runs, phrases, ["phrase"], "inner")
+        .withColumn("covered_to", F.coalesce(F.max(end).over(earlier), F.lit(0)))
+        .where(end > F.col("covered_to"))
+        .drop("covered_to")
     )
-    return matches.where(end > F.coalesce("covered", F.lit(0))).drop("covered")
 
 
 def lexicon_mentions(

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgraph.functions import ColumnOrName
 from labelgraph.operators import hierarchy
-from labelgraph.operators.joins import attach, salted_join, stack
+from labelgraph.operators.joins import attach, salted_join, stack_flagged
 from labelgraph.operators.ordering import first_row
 from labelgraph.schemas import CONTRAINDICATION, INDICATION, PAIR, RELATION_PAIR
 
@@ -22,9 +22,8 @@ def inheritance(
     ontology_edges: DataFrame, fanout_limit: int = hierarchy.BROAD_CLASS_CHILDREN
 ) -> DataFrame:
     """Each `disease_id` with every `heir`: a subclass that is reached through no broad class."""
-    reach = hierarchy.descendants(
-        hierarchy.subclass_links(ontology_edges), fanout_limit=fanout_limit
-    )
+    links = hierarchy.subclass_links(ontology_edges)
+    reach = hierarchy.descendants(links, fanout_limit=fanout_limit)
     return reach.selectExpr("ancestor AS disease_id", "descendant AS heir")
 
 
@@ -50,30 +49,26 @@ def downfill(
     reached = first_row(pass_down(seeds, heirs), keys, ["_order"]).drop("_order")
     new = reached.join(asserted, list(keys), "left_anti")
     inferred = hierarchy.with_term_name(new, "disease_id", nodes, "disease_label")
-    return stack(
-        [
-            asserted.withColumn("inferred", F.lit(False)),
-            inferred.withColumn("inferred", F.lit(True)),
-        ]
-    )
+    return stack_flagged("inferred", true=inferred, false=asserted)
 
 
-def _along(seeds: DataFrame, paths: DataFrame) -> DataFrame:
-    """One row per seed and path from its disease. Paths are found once for all its drugs."""
-    routes = paths.select(
-        F.get("path", 0).alias("seed"), F.array_join("path", ">").alias("id_path"), "*"
-    ).drop("path")
-    return salted_join(
-        seeds.selectExpr("drug_id", "disease_id AS seed"), routes, "seed", "drug_id"
-    ).drop("seed")
+def _along(edges: DataFrame, paths: DataFrame) -> DataFrame:
+    """One row per distinct pair and path from its disease. A path is found once for all drugs."""
+    seeds = edges.selectExpr("drug_id", "disease_id AS seed").distinct()
+    routes = paths.selectExpr("path[0] AS seed", "array_join(path, '>') AS id_path", "*")
+    return salted_join(seeds, routes.drop("path"), "seed", spread_by="drug_id").drop("seed")
 
 
 def downfill_paths(
-    edges: DataFrame, nodes: DataFrame, links: DataFrame, fanout_limit: int = NARROW_CLASS_CHILDREN
+    edges: DataFrame,
+    nodes: DataFrame,
+    links: DataFrame,
+    fanout_limit: int | None = NARROW_CLASS_CHILDREN,
 ) -> DataFrame:
     """One row per distinct pair and path below its disease that leads through narrow classes only.
 
     `id_path` lists the ids along the path, and `inheritance` the names of all but the last.
+    Without a `fanout_limit`, every path counts.
     """
     narrow = hierarchy.without_broad(links, "parent", links, fanout_limit)
     named = hierarchy.with_term_name(narrow, "parent", nodes, "step")
@@ -83,7 +78,7 @@ def downfill_paths(
     ends = paths.withColumn("disease_id", F.element_at("path", -1))
     labelled = hierarchy.with_term_name(ends, "disease_id", nodes, "disease_label")
     explained = labelled.withColumn("inheritance", F.array_join("steps", "-->")).drop("steps")
-    return _along(edges.select(*PAIR).distinct(), explained)
+    return _along(edges, explained)
 
 
 def downfill_seed_gated(
@@ -95,15 +90,13 @@ def downfill_seed_gated(
         hierarchy.without_broad(diseases, "disease_id", links, fanout_limit), links
     )
     ends = paths.withColumn("disease_id", F.element_at("path", -1))
-    return _along(edges.select(*PAIR).distinct(), ends)
+    return _along(edges, ends)
 
 
 def with_asserted(inherited: DataFrame, edges: DataFrame) -> DataFrame:
     """Rows along paths together with the distinct pairs of `edges`, told apart by `inferred`."""
-    seeds = edges.select(*PAIR).distinct().selectExpr(
-        "*", "disease_id AS id_path", "false AS inferred"
-    )
-    return stack([inherited.withColumn("inferred", F.lit(True)), seeds])
+    seeds = edges.select(*PAIR).distinct().withColumn("id_path", F.col("disease_id"))
+    return stack_flagged("inferred", true=inherited, false=seeds)
 
 
 def covered_diseases(edges: DataFrame, heirs: DataFrame) -> DataFrame:

@@ -79,10 +79,10 @@ class Responder:
             question.task.alias("task"),
             question.request.alias("request"),
             question.prompt(self.prompts).alias("prompt"),
-        ).dropna(subset=CALL)
+        )
         # Steps that run side by side take turns, so that together they keep to the rate limit.
         with self._calling:
-            missing = unanswered(requests, self.log(), *question.tasks)
+            missing = unanswered(requests.dropna(subset=CALL), self.log(), *question.tasks)
             pending, n_pending = materialize_measured(missing, "requests", F.count("*"))
             n_saves = math.ceil(n_pending / self.policy.calls_per_save)
             first_ids = [

@@ -45,10 +45,14 @@ def child_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("parent").agg(F.count("*").alias("n_children"))
 
 
-def without_broad(rows: DataFrame, column: str, links: DataFrame, fanout_limit: int) -> DataFrame:
-    """The rows whose term in `column` has fewer than `fanout_limit` children."""
-    broad = child_counts(links).where(F.col("n_children") >= fanout_limit)
-    return attach(rows, broad, {column: "parent"}, "left_anti")
+def without_broad(
+    rows: DataFrame, column: str, links: DataFrame, fanout_limit: int | None
+) -> DataFrame:
+    """The rows whose term in `column` has fewer than `fanout_limit` children, if one is given."""
+    if fanout_limit is None:
+        return rows
+    broad = child_counts(links).where(F.col("n_children") >= fanout_limit).toDF("parent", "_broad")
+    return attach(rows, broad, {column: "parent"}).where("_broad IS NULL").drop("_broad")
 
 
 def subclass_graph(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -72,8 +76,10 @@ def closure(links: DataFrame) -> DataFrame:
         longer = attach(pairs, heads, {"ancestor": "descendant"}, "inner").select(
             "top", "descendant", F.col("depth") + covered
         )
-        shortest = pairs.union(longer).groupBy("ancestor", "descendant").agg(
-            F.min("depth").alias("depth")
+        shortest = (
+            pairs.union(longer)
+            .groupBy("ancestor", "descendant")
+            .agg(F.min("depth").alias("depth"))
         )
         pairs, deepest = materialize_measured(shortest, "closure", F.max("depth"))
         covered *= 2
@@ -88,12 +94,11 @@ def descendants(
     `roots`, a table of one column, restricts the ancestors. A term with `fanout_limit` or more
     children can be reached, but nothing is reached through it.
     """
-    if fanout_limit is not None:
-        links = without_broad(links, "parent", links, fanout_limit)
-    pairs = closure(links).where("ancestor != descendant")
-    return pairs if roots is None else attach(
-        pairs, roots.toDF("ancestor"), ["ancestor"], "left_semi"
-    )
+    passable = without_broad(links, "parent", links, fanout_limit)
+    pairs = closure(passable).where("ancestor != descendant")
+    if roots is None:
+        return pairs
+    return attach(pairs, roots.toDF("ancestor").distinct(), ["ancestor"], "left_semi")
 
 
 def paths_from(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -104,8 +109,10 @@ def paths_from(starts: DataFrame, links: DataFrame) -> DataFrame:
     """
     gathered = ["array_append(steps, step) AS steps"] if "step" in links.columns else []
     links = materialize(links, "links")
-    frontier = starts.toDF("last").distinct().selectExpr(
-        "last", "array(last) AS path", "CAST(array() AS array<string>) AS steps"
+    frontier = (
+        starts.toDF("last")
+        .distinct()
+        .selectExpr("last", "array(last) AS path", "CAST(array() AS array<string>) AS steps")
     )
     found, covered, longest = [], 0, 0
     while longest == covered:

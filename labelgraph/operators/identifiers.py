@@ -38,16 +38,12 @@ def apply_overrides(
     """
     last = F.max(F.struct("override_id", "curie", "curie_label")).alias("_override")
     matched = attach(rows, overrides.groupBy(*keys).agg(last), keys)
-    untouched = F.col("_override").isNull()
-    return matched.withColumns(
-        {
-            "drug_id": F.when(untouched, F.col("drug_id")).otherwise(F.col("_override.curie")),
-            "drug_label": F.when(untouched, F.col("drug_label")).otherwise(
-                F.col("_override.curie_label")
-            ),
-            "override_id": F.col("_override.override_id"),
-        }
-    ).drop("_override")
+    corrections = {
+        "drug_id": F.nvl2("_override", "_override.curie", "drug_id"),
+        "drug_label": F.nvl2("_override", "_override.curie_label", "drug_label"),
+        "override_id": F.col("_override.override_id"),
+    }
+    return matched.withColumns(corrections).drop("_override")
 
 
 def settle_identifiers(equivalences: DataFrame) -> DataFrame:

@@ -73,6 +73,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def stack_flagged(flag: str, true: DataFrame, false: DataFrame) -> DataFrame:
+    """`stack` of two tables, with a boolean column that tells their rows apart."""
+    return stack([true.withColumn(flag, F.lit(True)), false.withColumn(flag, F.lit(False))])
+
+
 def flag_membership(rows: DataFrame, column: str, members: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: whether `column` is among the values of the one-column table `members`."""
     listed = members.toDF(column).distinct().withColumn(flag, F.lit(True))

@@ -163,9 +163,8 @@ def link_mentions(mentions: DataFrame, links: DataFrame) -> DataFrame:
 
 def unresolved_worklist(mentions: DataFrame, links: DataFrame) -> DataFrame:
     """The names that failed to link, numbered by `priority`: most passages lost first."""
-    uses = mentions.select(
-        "passage_id", clean_name("drug_name").alias(DRUG), F.col("disease_name").alias(DISEASE)
-    ).unpivot("passage_id", list(ENTITY_TYPES), *NAME)
+    names = [clean_name("drug_name").alias(DRUG), F.col("disease_name").alias(DISEASE)]
+    uses = mentions.unpivot("passage_id", names, *NAME)
     costs = uses.groupBy(*NAME).agg(
         F.count("*").alias("n_mentions"),
         F.count_distinct("passage_id").alias("n_passages"),

@@ -7,11 +7,11 @@ starts with the name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgraph.functions import ColumnOrName, computed_once
-from labelgraph.functions.text import clean_name, edit_distance, has_text, word_set
+from labelgraph.functions.text import clean_name, edit_distance, has_text, render, word_set
 from labelgraph.operators.joins import attach
 from labelgraph.operators.ordering import first_row, top_rows
 from labelgraph.schemas import NAME
@@ -76,10 +76,10 @@ def word_matches(
         f"pmod(xxhash64(text), n_here DIV {strings_per_slice} + 1) AS slice",
     )
     contained = F.size(F.array_except(word_set("part"), F.split("whole", " "))) == 0
-    pairs = attach(wholes, parts, [*WORD, "is_name", "slice"], "inner")
-    return pairs.where(
-        F.when(F.expr("part = whole"), F.col("is_name")).otherwise(contained)
-    ).selectExpr(
+    # Equal strings meet from both sides. They are common, so one meeting is skipped.
+    matching = F.when(F.expr("part = whole"), F.col("is_name")).otherwise(contained)
+    pairs = attach(wholes, parts, [*WORD, "is_name", "slice"], "inner").where(matching)
+    return pairs.selectExpr(
         "entity_type", "if(is_name, whole, part) AS name", "if(is_name, part, whole) AS synonym"
     )
 
@@ -166,19 +166,17 @@ def resolve_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def format_candidates(candidates: DataFrame) -> DataFrame:
     """Per name, the numbered `menu` that a model chooses from, and its entries for audits."""
-    gathered = candidates.groupBy(*NAME).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "curie", "label"))).alias("options")
-    )
-    entries = F.transform(
-        "options",
-        lambda o: F.concat(
-            o["rank"].cast("string"), F.lit(": "), o["curie"], F.lit(" ("), o["label"], F.lit(")")
-        ),
-    )
+
+    def entry(option: Column) -> Column:
+        return render("{rank}: {curie} ({label})", **{part: option[part] for part in parts})
+
+    parts = ("rank", "curie", "label")
+    options = F.sort_array(F.collect_list(F.struct(*parts)))
+    gathered = candidates.groupBy(*NAME).agg(options.alias("options"))
     return gathered.select(
         *NAME,
         F.size("options").cast("long").alias("n_candidates"),
-        F.array_join(entries, ";\n").alias("menu"),
+        F.array_join(F.transform("options", entry), ";\n").alias("menu"),
         F.array_join("options.curie", "|").alias("option_ids"),
         F.array_join("options.label", "|").alias("option_labels"),
         F.col("options.curie").alias("curies"),

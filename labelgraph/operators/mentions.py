@@ -32,7 +32,7 @@ def is_answered() -> Column:
 
 def disease_names() -> Column:
     """The cleaned names in a row's `disease_list`, as an array."""
-    terms = F.filter(_items("disease_list"), lambda item: is_term(item))
+    terms = F.filter(_items("disease_list"), is_term)
     return F.transform(terms, lambda item: clean_name(item))
 
 
@@ -47,9 +47,10 @@ def explode_mentions(rows: DataFrame, column: str = "disease_list") -> DataFrame
     Lists that are null, the error marker or `None` give no rows.
     """
     listed = rows.where((F.col(column) != EXTRACTION_ERROR) & (strip_unicode(column) != "None"))
-    return listed.select(
-        "*", F.posexplode(_items(column)).alias("pos", "disease_name")
-    ).drop(column)
+    return (
+        listed.select("*", F.posexplode(_items(column)).alias("pos", "disease_name"))
+        .drop(column)
+    )
 
 
 def mentions_in(lists: DataFrame) -> DataFrame:
@@ -71,9 +72,10 @@ def with_extraction_outcome(lists: DataFrame) -> DataFrame:
         .when(F.col("n_mentions") > 0, "found")
         .otherwise("none")
     )
-    return lists.withColumn(
-        "n_mentions", F.coalesce(n_mentions, F.lit(0))
-    ).withColumn("outcome", outcome)
+    return (
+        lists.withColumn("n_mentions", F.coalesce(n_mentions, F.lit(0)))
+        .withColumn("outcome", outcome)
+    )
 
 
 def extraction_yield(passages: DataFrame, model: Responder) -> DataFrame:

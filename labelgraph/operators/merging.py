@@ -17,7 +17,7 @@ from labelgraph.functions.identifiers import (
     regulators_in,
 )
 from labelgraph.operators.cleaning import conform_columns, with_pair_key
-from labelgraph.operators.joins import attach, stack
+from labelgraph.operators.joins import attach, stack, stack_flagged
 from labelgraph.operators.ordering import first_row
 from labelgraph.schemas import (
     INDICATION,
@@ -91,9 +91,10 @@ def union_sources(lists: Mapping[str, DataFrame]) -> DataFrame:
 def merge_lists(edges: DataFrame, *order: ColumnOrName) -> DataFrame:
     """One row per pair: the first by precedence. Only the winning regulator's flag is set."""
     require_columns(edges, REGULATOR_LIST, "regulator lists")
-    return with_pair_key(
-        first_row(edges, PAIR, by_precedence(*order))
-    ).withColumns(regulator_flags())
+    return (
+        with_pair_key(first_row(edges, PAIR, by_precedence(*order)))
+        .withColumns(regulator_flags())
+    )
 
 
 def merge_provenance(
@@ -101,22 +102,17 @@ def merge_provenance(
 ) -> DataFrame:
     """One row per pair that keeps what each regulator's first row says, joined by `; `."""
     flags = regulator_flags()
-    firsts = edges.groupBy(*PAIR).agg(
-        *(
-            F.min_by(
-                F.when(is_source, F.struct(*columns)), F.when(is_source, F.col(order))
-            ).alias(flag)
-            for flag, is_source in flags.items()
-        )
-    )
+
+    def first_of(is_source: Column) -> Column:
+        return F.min_by(F.when(is_source, F.struct(*columns)), F.when(is_source, F.col(order)))
 
     def joined(column: str) -> Column:
         values = F.array_distinct(F.array_compact(F.array(*(f"{flag}.{column}" for flag in flags))))
         return F.when(F.size(values) > 0, F.array_join(values, "; ")).alias(column)
 
-    return firsts.select(
-        *PAIR, *map(joined, columns), *(F.col(flag).isNotNull().alias(flag) for flag in flags)
-    )
+    firsts = edges.groupBy(*PAIR).agg(*(first_of(flags[flag]).alias(flag) for flag in flags))
+    listed = (F.col(flag).isNotNull().alias(flag) for flag in flags)
+    return firsts.select(*PAIR, *map(joined, columns), *listed)
 
 
 def collect_evidence(edges: DataFrame, order: str = "row_id") -> DataFrame:
@@ -125,12 +121,11 @@ def collect_evidence(edges: DataFrame, order: str = "row_id") -> DataFrame:
     def first_known(column: str) -> Column:
         return F.min_by(column, F.when(F.col(column).isNotNull(), F.col(order))).alias(column)
 
+    spelling = F.regexp_replace("drug_name", "[{}']", "")
     return edges.groupBy(*PAIR).agg(
         first_known("drug_label"),
         first_known("disease_label"),
-        F.sort_array(
-            F.collect_set(F.regexp_replace("drug_name", "[{}']", ""))
-        ).alias("ingredients"),
+        F.sort_array(F.collect_set(spelling)).alias("ingredients"),
         F.sort_array(F.collect_set("disease_name")).alias("disease_names"),
         F.count("*").alias("n_rows"),
     )
@@ -176,12 +171,7 @@ def ground_truth(indications: DataFrame, contraindications: DataFrame) -> DataFr
     renames = {**OLDER_COLUMN_NAMES, "drug_name": "active_ingredients", "text": "source_text"}
     treated = conform_columns(indications, renames, GROUND_TRUTH_COLUMNS)
     forbidden = conform_columns(contraindications, renames, [*GROUND_TRUTH_COLUMNS, "source_text"])
-    rows = stack(
-        [
-            treated.withColumn("indication", F.lit(True)),
-            forbidden.withColumn("indication", F.lit(False)),
-        ]
-    )
+    rows = stack_flagged("indication", true=treated, false=forbidden)
     return with_pair_key(rows).selectExpr(
         *GROUND_TRUTH_COLUMNS,
         "pair_key",
@@ -193,12 +183,13 @@ def ground_truth(indications: DataFrame, contraindications: DataFrame) -> DataFr
 
 def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The pairs that a new release adds, removes or credits to other regulators."""
-    nobody = F.lit(0)
-    credits = old.select(*RELATION_PAIR, regulator_bit().alias("old"), nobody.alias("new")).union(
-        new.select(*RELATION_PAIR, nobody, regulator_bit())
-    )
-    pairs = credits.groupBy(*RELATION_PAIR).agg(
-        F.bit_or("old").alias("old"), F.bit_or("new").alias("new")
+    credited = [rows.select(*RELATION_PAIR, regulator_bit().alias("bit")) for rows in (new, old)]
+    pairs = (
+        stack_flagged("is_new", *credited)
+        .groupBy(*RELATION_PAIR)
+        .agg(
+            F.expr("bit_or(if(is_new, 0, bit)) AS old"), F.expr("bit_or(if(is_new, bit, 0)) AS new")
+        )
     )
     kind = F.when(F.col("old") == 0, "added").when(F.col("new") == 0, "removed")
     return pairs.where("old != new").select(

@@ -30,16 +30,17 @@ def mine_labels(archives: DataFrame, all_blocks: bool = False) -> DataFrame:
     `drug_name` joins the sorted ingredients, so a combination has one spelling. A section's text
     is its first text block, or with `all_blocks` those of its subsections too.
     """
-    labels = read_label_archives(
-        archives, ingredients=INGREDIENT_NAMES, sections=sections(MINED_CODES, " ", all_blocks)
-    ).withColumn("ingredients", _ingredient_set("ingredients"))
+    mined = sections(MINED_CODES, " ", all_blocks)
     texts = {
         name: normalize_unicode_whitespace(_section(code)["text"])
         for name, code in SECTION_CODES.items()
     }
-    drug_name = F.nullif(F.array_join("ingredients", ", "), F.lit(""))
-    return labels.withColumns({"drug_name": drug_name, **texts}).drop(
-        "member", "n_bytes", "sections"
+    return (
+        read_label_archives(archives, ingredients=INGREDIENT_NAMES, sections=mined)
+        .withColumn("ingredients", _ingredient_set("ingredients"))
+        .withColumn("drug_name", F.nullif(F.array_join("ingredients", ", "), F.lit("")))
+        .withColumns(texts)
+        .drop("member", "n_bytes", "sections")
     )
 
 

@@ -15,6 +15,7 @@ from labelgraph.functions.replies import (
 )
 from labelgraph.operators import questions
 from labelgraph.operators.enrichment import Responder
+from labelgraph.operators.linking import rerank_links, verify_links, with_link_status
 from labelgraph.runtime import materialize
 from labelgraph.schemas import NAME
 
@@ -56,38 +57,43 @@ def parse_normalizer_responses(
     parsed = rows.select(*kept, json_members(parse_whole_json(column)).alias("_entries"))
     entry = F.try_element_at("_entries", curie)
     identifier = json_string(json_field(entry, "id.identifier"))
+    label = json_string(json_field(entry, "id.label"))
     status = F.when(F.col("_entries").isNull(), "error").when(identifier.isNull(), "no_match")
     return parsed.select(
         *kept,
         status.otherwise("ok").alias("status"),
         identifier.alias("canonical_id"),
-        F.when(
-            identifier.isNotNull(), json_string(json_field(entry, "id.label"))
-        ).alias("canonical_label"),
+        F.when(identifier.isNotNull(), label).alias("canonical_label"),
     )
 
 
-def link_through_services(names: DataFrame, services: Responder) -> DataFrame:
-    """Link distinct cleaned names by the search service's first hit and its preferred id.
+def link_through_services(
+    names: DataFrame, services: Responder, model: Responder | None = None
+) -> DataFrame:
+    """Link distinct cleaned names with remote services in place of lexicon and equivalences.
 
-    `status` tells failed calls, which a later run repeats, from names that are really unknown.
+    With a `model`, the first hit is verified and replaced as in `link_entities`; without, it is
+    taken as it is. `status` also tells the failed calls, which a later run repeats.
     """
     searched = services.ask(names, questions.by_entity_type("lookup", "name"), "response")
-    first = parse_lookup_responses(searched).where("rank <= 1")
-    first = first.selectExpr(*NAME, "curie AS first_id", "label AS first_label", "status AS lookup")
-    question = questions.about("normalize", "first_id", curie="first_id")
-    asked = services.ask(materialize(first, "hits"), question, "response")
-    status = (
-        F.when(F.col("lookup") == "error", "lookup_failed")
-        .when(F.col("first_id").isNull(), "no_candidate")
-        .when(F.col("status") == "error", "normalize_failed")
-        .when(F.col("status") == "no_match", "not_normalized")
+    hits = materialize(parse_lookup_responses(searched), "hits")
+    first = hits.where("rank <= 1").selectExpr(
+        *NAME, "curie AS first_id", "label AS first_label", "status = 'error' AS lookup_failed"
     )
-    return parse_normalizer_responses(asked, "first_id").select(
-        *NAME,
-        "first_id",
-        "first_label",
-        F.col("canonical_id").alias("final_id"),
-        F.col("canonical_label").alias("final_label"),
-        status.otherwise("ok").alias("status"),
+    if model is None:
+        chosen = first.withColumns({"verified": F.lit(False), "chosen_id": F.col("first_id")})
+    else:
+        candidates = hits.dropna(subset=["curie", "label"])
+        chosen = rerank_links(verify_links(first, model), candidates, model)
+
+    question = questions.about("normalize", "chosen_id", curie="chosen_id")
+    normalized = parse_normalizer_responses(services.ask(chosen, question, "response"), "chosen_id")
+    links = normalized.withColumnsRenamed(
+        {"canonical_id": "final_id", "canonical_label": "final_label", "status": "normalizer"}
+    )
+    status = (
+        F.when(F.col("lookup_failed"), "lookup_failed")
+        .when(F.col("chosen_id").isNotNull() & (F.col("normalizer") == "error"), "normalize_failed")
+        .otherwise(F.col("status"))
     )
+    return with_link_status(links).withColumn("status", status).drop("lookup_failed", "normalizer")

@@ -31,12 +31,21 @@ from labelgraph.operators.ordering import first_row
 from labelgraph.operators.sections import mine_labels
 from labelgraph.plans.pairs import links_step
 from labelgraph.plans.steps import Build, Step
-from labelgraph.schemas import CONTRAINDICATION, INDICATION, PAIR, REGULATORS, RELATIONS
+from labelgraph.schemas import (
+    CONTRAINDICATION,
+    INDICATION,
+    PAIR,
+    REGULATORS,
+    RELATION_PAIR,
+    RELATIONS,
+)
 from labelgraph.sources.approvals import read_approval_files, records
 from labelgraph.sources.files import OK, readable, rejected
 from labelgraph.sources.folders import Inputs, Outputs
 
-LIST = ["source", "relation"]
+KEPT = "kept"
+EVIDENCE_STEPS = ("passages", "mentions", "links")
+
 PASSAGE = ["document_id", "row_no"]
 MENTION_ORDER = [*PASSAGE, "pos"]
 
@@ -59,6 +68,13 @@ class BuildSettings:
     candidates: int = MAX_CANDIDATES
     fanout_limit: int = BROAD_CLASS_CHILDREN
 
+    def __post_init__(self):
+        for chosen, known in ((self.regulators, REGULATORS), (self.relations, RELATIONS)):
+            if not chosen or not set(chosen) <= set(known):
+                raise ValueError(f"expected some of {', '.join(known)}, not {chosen}")
+        if INDICATION not in self.relations and "FDA" not in self.regulators:
+            raise ValueError("contraindications come only from FDA")
+
 
 def list_name(source: str, relation: str) -> str:
     """The name under which one regulator's list is saved, such as `fda_indications`."""
@@ -66,99 +82,134 @@ def list_name(source: str, relation: str) -> str:
 
 
 def list_build(
-    inputs: Inputs, outputs: Outputs, model: Responder, settings: BuildSettings = BuildSettings()
+    inputs: Inputs,
+    outputs: Outputs,
+    model: Responder,
+    settings: BuildSettings = BuildSettings(),
+    services: Responder | None = None,
 ) -> Build:
-    """The build of all lists that `settings` asks for."""
-    return Build(outputs, _ListSteps(inputs, model, settings).steps(), (inputs.folder, settings))
+    """The build of all lists that `settings` asks for.
+
+    With `services`, names are searched and ids normalized remotely instead of in the tables.
+    """
+    lists = _Lists(inputs, model, settings)
+    steps = lists.shared_steps(services) + lists.list_steps()
+    return Build(outputs, steps, (inputs.folder, settings, services is None))
+
+
+def _tally(rows: DataFrame, step: str, outcome: Column, n_rows: Column | int = 1) -> DataFrame:
+    return rows.select(F.lit(step), outcome, F.lit(n_rows)).toDF("step", "outcome", "n_rows")
+
+
+def _kept_if(column: str, value: str) -> Column:
+    return F.when(F.col(column) == value, KEPT).otherwise(F.col(column))
 
 
 @dataclass(frozen=True)
-class _ListSteps:
+class _LabelFiles:
+    """US labels as a source of passages."""
+
     inputs: Inputs
-    model: Responder
     settings: BuildSettings
+    step = "labels"
 
-    def steps(self) -> list[Step]:
-        regulators, relations = self.settings.regulators, self.settings.relations
-        parsing = []
-        if "FDA" in regulators:
-            parsing.append(Step("labels", self.labels))
-        if set(regulators) - {"FDA"}:
-            parsing.append(Step("approvals", self.approvals))
-        parsed = [step.name for step in parsing]
-        steps = [
-            *parsing,
-            *(Step(f"rejected_{name}", rejected, [name]) for name in parsed),
-            Step("passages", self.passages, parsed),
-            Step("mentions", lambda passages: mentions_in(passages.drop("text")), ["passages"]),
-            links_step(self.inputs, self.model, self.settings.candidates),
-            Step("row_counts", self.row_counts, ["passages", "mentions", "links", *parsed]),
-            Step("inheritance", self.inheritance),
-        ]
-
-        def list_step(source: str, relation: str) -> Step:
-            make = partial(self.regulator_list, source, relation)
-            return Step(list_name(source, relation), make, ["passages", "mentions", "links"])
-
-        asserted = {}
-        if INDICATION in relations:
-            lists = [list_step(source, INDICATION) for source in regulators]
-            steps += [*lists, Step("indications", self.merged, [step.name for step in lists])]
-            asserted[INDICATION] = "indications"
-        if CONTRAINDICATION in relations and "FDA" in regulators:
-            steps.append(list_step("FDA", CONTRAINDICATION))
-            asserted[CONTRAINDICATION] = list_name("FDA", CONTRAINDICATION)
-        for relation, name in asserted.items():
-            steps.append(Step(f"{relation}s_downfilled", self.downfilled, [name, "inheritance"]))
-        return [*steps, Step("training_pairs", self.training_pairs, list(asserted.values()))]
-
-    def labels(self) -> DataFrame:
+    def parse(self) -> DataFrame:
         archives = self.inputs.label_archives(self.settings.label_folders)
         return mine_labels(archives, self.settings.all_text_blocks)
 
-    def approvals(self) -> DataFrame:
+    def passages(self, parsed: DataFrame) -> DataFrame:
+        labels = readable(parsed).withColumns(
+            {"source": F.lit("FDA"), "document_id": F.col("archive_id"), "row_no": F.lit(0)}
+        )
+        sections = [F.col(f"{relation}s").alias(relation) for relation in self.settings.relations]
+        return labels.unpivot(["source", *PASSAGE, "drug_name"], sections, "relation", "text")
+
+    def tallies(self, parsed: DataFrame) -> DataFrame:
+        return _tally(parsed, "files", _kept_if("status", OK))
+
+
+@dataclass(frozen=True)
+class _ApprovalFiles:
+    """EU and Japanese approval files as a source of passages."""
+
+    inputs: Inputs
+    settings: BuildSettings
+    step = "approvals"
+
+    def parse(self) -> DataFrame:
         folders = {"EMA": self.settings.ema_folders, "PMDA": self.settings.pmda_folders}
         wanted = [source for source in folders if source in self.settings.regulators]
         files = stack(self.inputs.approval_files(source, folders[source]) for source in wanted)
         return read_approval_files(files)
 
+    def passages(self, parsed: DataFrame) -> DataFrame:
+        kept = approvals.standardize_approvals(records(parsed), self.settings.ema_policy)
+        indications = kept.withColumn("relation", F.lit(INDICATION))
+        return indications.withColumnRenamed("file_id", "document_id")
+
+    def tallies(self, parsed: DataFrame) -> DataFrame:
+        outcome = F.when(approvals.is_kept(self.settings.ema_policy), KEPT).otherwise("filtered")
+        files = _tally(parsed, "files", _kept_if("status", OK))
+        return files.union(_tally(records(parsed), "records", outcome))
+
+
+class _Lists:
+    """The steps of the build. Each method below the first two makes one saved table."""
+
+    def __init__(self, inputs: Inputs, model: Responder, settings: BuildSettings):
+        self.inputs = inputs
+        self.model = model
+        self.settings = settings
+        self.has_labels = "FDA" in settings.regulators
+        self.has_approvals = set(settings.regulators) != {"FDA"}
+        used = {_LabelFiles: self.has_labels, _ApprovalFiles: self.has_approvals}
+        self.sources = [kind(inputs, settings) for kind, wanted in used.items() if wanted]
+
+    def shared_steps(self, services: Responder | None) -> list[Step]:
+        parsed = [source.step for source in self.sources]
+        return [
+            *(Step(source.step, source.parse) for source in self.sources),
+            *(Step(f"rejected_{name}", rejected, [name]) for name in parsed),
+            Step("passages", self.passages, parsed),
+            Step("mentions", self.mentions, ["passages"]),
+            links_step(self.inputs, self.model, self.settings.candidates, services),
+            Step("row_counts", self.row_counts, [*EVIDENCE_STEPS, *parsed]),
+            Step("inheritance", self.inheritance),
+        ]
+
+    def list_steps(self) -> list[Step]:
+        def list_step(source: str, relation: str) -> Step:
+            make = partial(self.regulator_list, source, relation)
+            return Step(list_name(source, relation), make, EVIDENCE_STEPS)
+
+        steps, asserted = [], {}
+        if INDICATION in self.settings.relations:
+            steps = [list_step(source, INDICATION) for source in self.settings.regulators]
+            asserted[INDICATION] = Step("indications", self.merged, [step.name for step in steps])
+        if CONTRAINDICATION in self.settings.relations and self.has_labels:
+            asserted[CONTRAINDICATION] = list_step("FDA", CONTRAINDICATION)
+        for relation, step in asserted.items():
+            needs = [step.name, "inheritance"]
+            steps += [step, Step(f"{relation}s_downfilled", self.downfilled, needs)]
+        needs = [step.name for step in asserted.values()]
+        return [*steps, Step("training_pairs", self.training_pairs, needs)]
+
     def passages(self, *parsed: DataFrame) -> DataFrame:
         """Every wanted section and kept record, with the model's raw list of its diseases."""
-        return ask_for_diseases(stack(map(self._passages_in, parsed)), self.model)
-
-    def _passages_in(self, parsed: DataFrame) -> DataFrame:
-        if "records" in parsed.columns:
-            kept = approvals.standardize_approvals(records(parsed), self.settings.ema_policy)
-            return kept.withColumnRenamed("file_id", "document_id").withColumn(
-                "relation", F.lit(INDICATION)
-            )
-        labels = readable(parsed).withColumns(
-            {"source": F.lit("FDA"), "document_id": F.col("archive_id"), "row_no": F.lit(0)}
-        )
-        sections = [F.col(f"{relation}s").alias(relation) for relation in self.settings.relations]
-        return labels.unpivot(["source", *PASSAGE, "drug_name"], sections, "relation", "text")
+        passages = stack(source.passages(files) for source, files in zip(self.sources, parsed))
+        return ask_for_diseases(passages, self.model)
 
-    def _linked(self, mentions: DataFrame, links: DataFrame) -> DataFrame:
-        """Mentions with their final ids, and an `outcome`: `kept`, or why they are lost."""
-        unlinked = F.when(F.col("drug_id").isNull(), "unlinked_drug").when(
-            F.col("disease_id").isNull(), "unlinked_disease"
-        )
-        linked = link_mentions(mentions, links).withColumn("outcome", unlinked)
-        if set(self.settings.regulators) - {"FDA"}:
-            linked = apply_overrides(linked, self.inputs["drug_overrides"].where("source != 'FDA'"))
-        withdrawn = F.when(F.col("drug_id").isNull(), "withdrawn_by_override")
-        return linked.withColumn(
-            "outcome", F.coalesce("outcome", withdrawn, F.lit("kept"))
-        ).drop("override_id")
+    def mentions(self, passages: DataFrame) -> DataFrame:
+        """One row per listed disease. The text stays behind, to keep later shuffles narrow."""
+        return mentions_in(passages.drop("text"))
 
     def regulator_list(
         self, source: str, relation: str, passages: DataFrame, mentions: DataFrame, links: DataFrame
     ) -> DataFrame:
-        """The first mention of each pair. Only the winners fetch their passage's text."""
+        """The first mention of each pair, with its text and with its context or drug tags."""
         in_list = (F.col("source") == source) & (F.col("relation") == relation)
-        kept = self._linked(
-            mentions.where(in_list), links
-        ).where("outcome = 'kept'").drop("outcome")
+        linked = self._linked(mentions.where(in_list), links)
+        kept = linked.where(F.col("outcome") == KEPT).drop("outcome")
         texts = passages.where(in_list).select(*PASSAGE, "text")
         pairs = first_row(kept, PAIR, MENTION_ORDER).join(texts, PASSAGE)
         if relation == CONTRAINDICATION:
@@ -166,47 +217,50 @@ class _ListSteps:
         return extract_context(pairs, self.model)
 
     def merged(self, *lists: DataFrame) -> DataFrame:
+        """One row per indication pair, from the first regulator that lists it."""
         edges = merging.union_sources(dict(zip(self.settings.regulators, lists)))
         return merging.merge_lists(edges, *MENTION_ORDER)
 
     def inheritance(self) -> DataFrame:
+        """The subclasses to which each disease passes its edges."""
         return downfill.inheritance(self.inputs["ontology_edges"], self.settings.fanout_limit)
 
     def downfilled(self, asserted: DataFrame, heirs: DataFrame) -> DataFrame:
-        order = merging.by_precedence(*MENTION_ORDER)
-        return downfill.downfill(
-            asserted, heirs, self.inputs["ontology_nodes"], order, ["relation", *PAIR]
-        )
+        """A list together with the pairs that it implies."""
+        nodes, order = self.inputs["ontology_nodes"], merging.by_precedence(*MENTION_ORDER)
+        return downfill.downfill(asserted, heirs, nodes, order, RELATION_PAIR)
 
     def training_pairs(self, *asserted: DataFrame) -> DataFrame:
+        """The labelled pairs of the lists before downfill."""
         return merging.labelled_pairs(stack(asserted))
 
     def row_counts(
         self, passages: DataFrame, mentions: DataFrame, links: DataFrame, *parsed: DataFrame
     ) -> DataFrame:
         """Per step, how many rows were `kept` and how many were dropped for each reason."""
-
-        def tally(
-            rows: DataFrame, step: str, outcome: Column, n_rows: Column = F.lit(1)
-        ) -> DataFrame:
-            return rows.select(F.lit(step), outcome, n_rows).toDF("step", "outcome", "n_rows")
-
-        def kept_if(column: str, value: str) -> Column:
-            return F.when(F.col(column) == value, "kept").otherwise(F.col(column))
-
-        counts = approvals.is_kept(self.settings.ema_policy)
-        groups = self._linked(mentions, links).groupBy(*LIST, *PAIR, "outcome").count()
-        pairs = groups.where("outcome = 'kept'")
+        groups = self._linked(mentions, links).groupBy("source", *RELATION_PAIR, "outcome").count()
+        pairs = groups.where(F.col("outcome") == KEPT)
         tallies = [
-            *(tally(files, "files", kept_if("status", OK)) for files in parsed),
-            *(
-                tally(records(files), "records", F.when(counts, "kept").otherwise("filtered"))
-                for files in parsed
-                if "records" in files.columns
-            ),
-            tally(with_extraction_outcome(passages), "passages", kept_if("outcome", "found")),
-            tally(groups, "mentions", F.col("outcome"), F.col("count")),
-            tally(pairs, "pairs", F.lit("kept")),
-            tally(pairs, "pairs", F.lit("repeated"), F.col("count") - 1),
+            *(source.tallies(files) for source, files in zip(self.sources, parsed)),
+            _tally(with_extraction_outcome(passages), "passages", _kept_if("outcome", "found")),
+            _tally(groups, "mentions", F.col("outcome"), F.col("count")),
+            _tally(pairs, "pairs", F.lit(KEPT)),
+            _tally(pairs, "pairs", F.lit("repeated"), F.col("count") - 1),
         ]
         return stack(tallies).groupBy("step", "outcome").agg(F.sum("n_rows").alias("n_rows"))
+
+    def _linked(self, mentions: DataFrame, links: DataFrame) -> DataFrame:
+        """Mentions with their final ids, and an `outcome`: `kept`, or why they are lost.
+
+        An override corrects a link. It does not rescue a drug that could not be linked.
+        """
+        linked = link_mentions(mentions, links).withColumn("linked_id", F.col("drug_id"))
+        if self.has_approvals:
+            linked = apply_overrides(linked, self.inputs["drug_overrides"].where("source != 'FDA'"))
+        outcome = (
+            F.when(F.col("linked_id").isNull(), "unlinked_drug")
+            .when(F.col("disease_id").isNull(), "unlinked_disease")
+            .when(F.col("drug_id").isNull(), "withdrawn_by_override")
+            .otherwise(KEPT)
+        )
+        return linked.withColumn("outcome", outcome).drop("linked_id", "override_id")

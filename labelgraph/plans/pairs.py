@@ -9,16 +9,27 @@ from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.linking import link_entities, link_mentions
 from labelgraph.operators.lookup import MAX_CANDIDATES, distinct_names
 from labelgraph.operators.mentions import extract_mentions
+from labelgraph.operators.services import link_through_services
 from labelgraph.plans.steps import Build, Step
 from labelgraph.schemas import PAIR, RELATION_PAIR
 from labelgraph.sources.folders import Inputs, Outputs
 
 
-def links_step(inputs: Inputs, model: Responder, candidates: int = MAX_CANDIDATES) -> Step:
-    """The step that links each distinct drug and disease name of the saved mentions once."""
+def links_step(
+    inputs: Inputs,
+    model: Responder,
+    candidates: int = MAX_CANDIDATES,
+    services: Responder | None = None,
+) -> Step:
+    """The step that links each distinct drug and disease name of the saved mentions once.
+
+    It searches the `lexicon` and normalizes by `equivalences`, unless `services` do that.
+    """
 
     def link(mentions: DataFrame) -> DataFrame:
         names = distinct_names(mentions, drug="drug_name", disease="disease_name")
+        if services is not None:
+            return link_through_services(names, services, model)
         return link_entities(names, inputs["lexicon"], inputs["equivalences"], model, candidates)
 
     return Step("links", link, ["mentions"])

@@ -13,10 +13,12 @@ from labelgraph.operators.hierarchy import BROAD_CLASS_CHILDREN
 from labelgraph.operators.identifiers import renormalize
 from labelgraph.operators.joins import stack
 from labelgraph.runtime import side_by_side
-from labelgraph.schemas import INDICATION, PAIR, RELATION_PAIR, RELATIONS
+from labelgraph.schemas import PAIR, RELATION_PAIR, RELATIONS
 from labelgraph.sources.folders import Inputs
 from labelgraph.sources.stored import current_folder, mark_finished, next_folder
 
+Tables = dict[str, DataFrame]
+
 INPUT_TABLES = (
     "linked_rows",
     "ontology_nodes",
@@ -51,47 +53,21 @@ def build_release(
     The release replaces the previous one only when all of it is written.
     """
     spark = inputs.spark
-    checked = Inputs(spark, inputs.folder, check=True)
-    loads = [partial(checked.__getitem__, name) for name in INPUT_TABLES]
-    rows, nodes, ontology_edges, equivalences, graph_edges, curated_lists = side_by_side(
-        spark, *loads
-    )
+    inputs.require(*INPUT_TABLES)
     folder = next_folder(spark, path)
 
-    def write(name: str, table: DataFrame) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
-
-    def merged(relation: str) -> DataFrame:
-        return write(f"{relation}s", merging.merge_lists(merging.linked_edges(rows, relation)))
-
-    heirs, *lists = side_by_side(
+    rows = inputs["linked_rows"]
+    merged = {
+        f"{kind}s": merging.merge_lists(merging.linked_edges(rows, kind)) for kind in RELATIONS
+    }
+    lists, heirs = side_by_side(
         spark,
-        partial(downfill.inheritance, ontology_edges, fanout_limit),
-        *(partial(merged, relation) for relation in RELATIONS),
+        lambda: _write_all(spark, folder, merged),
+        lambda: downfill.inheritance(inputs["ontology_edges"], fanout_limit),
     )
-    written = {f"{relation}s": edges for relation, edges in zip(RELATIONS, lists)}
-    indications = written[f"{INDICATION}s"]
-    outside = {short: comparison.graph_pairs(graph_edges, name) for short, name in graphs.items()}
-    novel = comparison.novel_edges(indications, next(iter(outside.values())))
-    covered = downfill.covered_diseases(indications, heirs)
-    derived = {
-        **{
-            f"{name}_downfilled": downfill.downfill(
-                edges, heirs, nodes, merging.by_precedence(), RELATION_PAIR
-            )
-            for name, edges in written.items()
-        },
-        "training_pairs": merging.labelled_pairs(stack(lists)),
-        "novel_edges": novel.toDF(*ASSETS["novel_edges"]),
-        "indications_renormalized": renormalize(indications, equivalences),
-        "reports/uncovered_diseases": comparison.uncovered_diseases(curated_lists, covered),
-        "reports/drug_list_comparison": comparison.compare_drug_list(indications, curated_lists),
-        "reports/graph_overlap": comparison.overlap_regions({"ours": indications, **outside}),
-    }
-    writes = [partial(write, name, table) for name, table in derived.items()]
-    written.update(zip(derived, side_by_side(spark, *writes)))
-    manifest = write("manifest", _manifest(spark, written))
+    derived = _products(inputs, lists, heirs) | _comparisons(inputs, lists, heirs, graphs)
+    written = lists | _write_all(spark, folder, derived)
+    manifest = _write(folder, "manifest", _manifest(spark, written))
     mark_finished(spark, folder)
     return manifest
 
@@ -101,6 +77,43 @@ def read_asset(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{current_folder(spark, path)}/{name}")
 
 
+def _write(folder: str, name: str, table: DataFrame) -> DataFrame:
+    table.write.parquet(f"{folder}/{name}")
+    return table.sparkSession.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+
+def _write_all(spark: SparkSession, folder: str, tables: Tables) -> Tables:
+    writes = [partial(_write, folder, name, table) for name, table in tables.items()]
+    return dict(zip(tables, side_by_side(spark, *writes)))
+
+
+def _products(inputs: Inputs, lists: Tables, heirs: DataFrame) -> Tables:
+    nodes, order = inputs["ontology_nodes"], merging.by_precedence()
+    downfilled = {
+        f"{name}_downfilled": downfill.downfill(edges, heirs, nodes, order, RELATION_PAIR)
+        for name, edges in lists.items()
+    }
+    return downfilled | {
+        "training_pairs": merging.labelled_pairs(stack(lists.values())),
+        "indications_renormalized": renormalize(lists["indications"], inputs["equivalences"]),
+    }
+
+
+def _comparisons(
+    inputs: Inputs, lists: Tables, heirs: DataFrame, graphs: Mapping[str, str]
+) -> Tables:
+    ours, curated, edges = lists["indications"], inputs["curated_lists"], inputs["graph_edges"]
+    outside = {short: comparison.graph_pairs(edges, name) for short, name in graphs.items()}
+    novel = comparison.novel_edges(ours, next(iter(outside.values())))
+    covered = downfill.covered_diseases(ours, heirs)
+    return {
+        "novel_edges": novel.toDF(*ASSETS["novel_edges"]),
+        "reports/uncovered_diseases": comparison.uncovered_diseases(curated, covered),
+        "reports/drug_list_comparison": comparison.compare_drug_list(ours, curated),
+        "reports/graph_overlap": comparison.overlap_regions({"ours": ours, **outside}),
+    }
+
+
 def _manifest(spark: SparkSession, written: Mapping[str, DataFrame]) -> DataFrame:
     edges = [written[name].select(F.lit(name), *ends, F.lit(1)) for name, ends in ASSETS.items()]
     listed = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(ASSETS))).alias("asset"))

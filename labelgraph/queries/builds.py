@@ -97,6 +97,7 @@ def full_build(
     settings: BuildSettings = BuildSettings(),
     backend: Backend | None = None,
     policy: CallPolicy = CallPolicy(),
+    services: Responder | None = None,
     reuse: bool = True,
 ) -> DataFrame:
     """Run everything from raw files to the downfilled lists, saving each step under its name.
@@ -106,7 +107,7 @@ def full_build(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     model = Responder(inputs["replies"], backend, outputs.path("replies"), policy)
-    tables = list_build(inputs, outputs, model, settings).run(reuse=reuse)
+    tables = list_build(inputs, outputs, model, settings, services).run(reuse=reuse)
     lists = [table for name, table in tables.items() if name.endswith("_downfilled")]
     return stack(rows.select(*RELATION_PAIR, "source", "inferred") for rows in lists)
 

@@ -191,9 +191,9 @@ def attach_batch_results(
     results, unreadable = batch_files.read_results(spark, results_dir)
     passages = _indication_passages(Inputs(spark, data_dir)).select("passage_id", "request_key")
     outputs = Outputs(spark, output_dir)
-    attached = outputs.save_all(
-        context_replies=call_log.attach_responses(passages, results), unreadable_lines=unreadable
-    )["context_replies"]
+    replies = call_log.attach_responses(passages, results)
+    saved = outputs.save_all(context_replies=replies, unreadable_lines=unreadable)
+    attached = saved["context_replies"]
     failed = attached.where(~call_log.succeeded())
     outputs.save("resubmit", failed.select("request_key", "n_attempts").distinct())
     return attached.drop("request_key")

@@ -103,11 +103,12 @@ def standardize_approvals(
     outcomes = records.withColumn(
         "outcome", F.when(approvals.is_kept(), "kept").otherwise("dropped")
     )
-    return Outputs(spark, output_dir).save_all(
+    saved = Outputs(spark, output_dir).save_all(
         approvals=approvals.standardize_approvals(records),
         approval_counts=stage_yield(outcomes, ["source"], ["kept", "dropped"], total="n_records"),
         rejected_approvals=rejected(parsed),
-    )["approvals"]
+    )
+    return saved["approvals"]
 
 
 def ema_not_refused(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from labelgraph.operators import mentions
 from labelgraph.operators.cleaning import split_pair_key
 from labelgraph.operators.context import with_request_key
 from labelgraph.operators.enrichment import Responder
-from labelgraph.operators.joins import attach, stack
+from labelgraph.operators.joins import stack
 from labelgraph.operators.lookup import lookup_candidates
 from labelgraph.operators.merging import linked_edges
 from labelgraph.operators.questions import DRUG_TAGS
@@ -76,10 +76,11 @@ def learn_candidate_ranker(
     classifier = ranker.train_ranker(examples, outputs.path("model"))
     held_out = examples.where("held_out")
     picked = ranker.pick_candidates(held_out, classifier)
-    return outputs.save_all(
+    saved = outputs.save_all(
         predictions=picked.selectExpr(*NAME, "chosen_id", "curie AS predicted_id"),
         quality=ranker.ranker_quality(held_out, picked),
-    )["predictions"]
+    )
+    return saved["predictions"]
 
 
 def learn_mention_extractor(
@@ -94,20 +95,12 @@ def learn_mention_extractor(
         lambda: materialize(asked.select("passage_id", *tagger.TEXT, "disease_list"), "lists"),
         lambda: materialize(tagger.split_sentences(passages, inputs["lexicon"]), "sentences"),
     )
-    taught = lists.where(~held_out & mentions.is_answered()).select(
-        *tagger.TEXT, "disease_list"
-    ).distinct()
-    answers = taught.withColumn("disease_names", mentions.disease_names())
-    classifier = tagger.train_tagger(sentences, answers, outputs.path("model"))
-
-    tagged = tagger.tag_mentions(sentences.where(held_out), classifier)
-    found = attach(lists.where(held_out), tagged, tagger.TEXT, "inner")
+    classifier = tagger.train_tagger(sentences, lists.where(~held_out), outputs.path("model"))
+    found = tagger.tag_mentions(lists.where(held_out), sentences.where(held_out), classifier)
     predictions = outputs.save("predictions", found.select("passage_id", "disease_name"))
-    judged = lists.where(held_out & F.col("disease_list").isNotNull())
-    quality = tagger.mention_quality(
-        predictions.join(judged, "passage_id", "left_semi"), mentions.mentions_in(judged)
-    )
-    outputs.save("quality", quality)
+    answered = lists.where(held_out & F.col("disease_list").isNotNull())
+    judged = predictions.join(answered, "passage_id", "left_semi")
+    outputs.save("quality", tagger.mention_quality(judged, mentions.mentions_in(answered)))
     return predictions
 
 
@@ -120,19 +113,15 @@ def rank_repurposing_candidates(
 ) -> DataFrame:
     """Train on the pairs linked before `train_until` and suggest `k` new diseases per drug."""
     outputs = Outputs(spark, output_dir)
-    edges, is_training = linked_edges(
-        Inputs(spark, data_dir)["linked_rows"]
-    ), F.col("linked_at") < train_until
-    training = edges.where(is_training)
-    model = repurposing.RepurposingModel(
-        **outputs.save_all(**repurposing.fit_repurposing(training)._asdict())
-    )
-    suggestions = outputs.save("predictions", repurposing.suggest(model, training, k))
-    baseline = repurposing.suggest(repurposing.by_popularity(model), training, k)
-    outputs.save(
-        "quality",
-        repurposing.count_found(
-            edges.where(~is_training), learned=suggestions, popularity=baseline
-        ),
+    edges = linked_edges(Inputs(spark, data_dir)["linked_rows"])
+    training = edges.where(F.col("linked_at") < train_until)
+    later = edges.where(F.col("linked_at") >= train_until)
+    model = repurposing.fit_repurposing(training).save(outputs)
+    baseline = repurposing.suggest(model.by_popularity(), training, k)
+    learned, popular = side_by_side(
+        spark,
+        lambda: outputs.save("predictions", repurposing.suggest(model, training, k)),
+        lambda: materialize(baseline, "baseline"),
     )
-    return suggestions
+    outputs.save("quality", repurposing.count_found(later, learned=learned, popularity=popular))
+    return learned

@@ -11,7 +11,7 @@ from labelgraph.operators.call_log import latest_answers
 from labelgraph.operators.calling import Backend, CallPolicy
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.merging import linked_edges
-from labelgraph.runtime import materialize
+from labelgraph.runtime import materialize, side_by_side
 from labelgraph.schemas import CONTRAINDICATION, DRUG, INDICATION, NAME
 from labelgraph.sources.folders import Inputs, Outputs
 
@@ -55,9 +55,10 @@ def prefer_namespace(
     inputs = Inputs(spark, data_dir)
     names = lookup.distinct_names(inputs["passages"], drug="drug_name")
     drugs = inputs["lexicon"].where(F.col("entity_type") == DRUG)
-    return lookup.prefer_namespace(
-        lookup.lookup_candidates(names, drugs, k), namespace
-    ).drop("entity_type")
+    return (
+        lookup.prefer_namespace(lookup.lookup_candidates(names, drugs, k), namespace)
+        .drop("entity_type")
+    )
 
 
 def misspelled_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +137,12 @@ def top_hit_indications(
         F.count_if(F.col("disease_id").isNull()).alias("n_unresolved_diseases"),
     )
     outputs = Outputs(spark, output_dir)
-    outputs.save("unresolved_counts", counts)
-    return outputs.save("indications", resolved, "source")
+    saved, _ = side_by_side(
+        spark,
+        lambda: outputs.save("indications", resolved, "source"),
+        lambda: outputs.save("unresolved_counts", counts),
+    )
+    return saved
 
 
 def top_hit_contraindications(

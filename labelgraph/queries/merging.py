@@ -28,10 +28,11 @@ def validate_linked_rows(
     """
     inputs, outputs = Inputs(spark, data_dir, check=True), Outputs(spark, output_dir)
     checked = validation.check_linked_rows(inputs["linked_rows"], inputs["equivalences"])
-    quarantined = outputs.save_all(
+    saved = outputs.save_all(
         accepted_rows=checked.where("size(reasons) = 0").drop("reasons"),
         quarantined_rows=checked.where("size(reasons) > 0"),
-    )["quarantined_rows"]
+    )
+    quarantined = saved["quarantined_rows"]
     outputs.save("quarantine_counts", validation.count_reasons(quarantined))
     return quarantined.select("row_id", "source", "reasons")
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from labelgraph.runtime import scratch_folder, side_by_side
 from labelgraph.schemas import TABLES, require_columns
 from labelgraph.sources.approvals import approval_files_in
-from labelgraph.sources.delimited import TAB, write_delimited
+from labelgraph.sources.delimited import COMMA, TAB, read_delimited, write_delimited
 from labelgraph.sources.labels import label_archives_in
-from labelgraph.sources.stored import read_table, write_table
+from labelgraph.sources.stored import exists, read_table, write_table
 
 # By default a stream skips files that are a week older than the newest it has seen.
 ANY_AGE = "36500d"
@@ -23,7 +23,8 @@ class Inputs:
     """A folder that holds each input table as `NAME.parquet`, a file or a folder of files.
 
     Tables are read with their declared schemas. With `check`, the files' own schema is first
-    compared with the declared one, so that a missing column is an error rather than nulls.
+    compared with the declared one, so that a missing column is an error rather than nulls. A table
+    that is published as text, like the ontology, may be `NAME.tsv` or `NAME.csv` instead.
     """
 
     def __init__(self, spark: SparkSession, folder: str, check: bool = False):
@@ -32,10 +33,21 @@ class Inputs:
         self.check = check
 
     def __getitem__(self, name: str) -> DataFrame:
-        path, schema = f"{self.folder}/{name}.parquet", TABLES[name]
-        if self.check:
-            require_columns(self.spark.read.parquet(path), schema, name)
-        return self.spark.read.schema(schema).parquet(path)
+        return self._read(name, self.check)
+
+    def require(self, *names: str) -> None:
+        """Raise unless each of these tables is there and has its declared columns."""
+        side_by_side(self.spark, *(partial(self._read, name, check=True) for name in names))
+
+    def _read(self, name: str, check: bool) -> DataFrame:
+        stem, schema = f"{self.folder}/{name}", TABLES[name]
+        if not exists(self.spark, f"{stem}.parquet"):
+            for suffix, sep in {"tsv": TAB, "csv": COMMA}.items():
+                if exists(self.spark, f"{stem}.{suffix}"):
+                    return read_delimited(self.spark, f"{stem}.{suffix}", schema, sep)
+        if check:
+            require_columns(self.spark.read.parquet(f"{stem}.parquet"), schema, name)
+        return self.spark.read.schema(schema).parquet(f"{stem}.parquet")
 
     def label_archives(self, folders: str | Sequence[str] | None = None) -> DataFrame:
         """The zip files below `folders` or, without any, the `label_archives` table."""

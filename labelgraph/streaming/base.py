@@ -45,9 +45,10 @@ class StreamedTable(ABC):
         """Follow the streams at an interval such as `1 minute`, or without one to their end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.option(
-            "checkpointLocation", self.outputs.path(f"{self.name}_progress")
-        ).start()
+        return (
+            writer.option("checkpointLocation", self.outputs.path(f"{self.name}_progress"))
+            .start()
+        )
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run and return the table."""

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgraph.operators.sections import mine_labels
-from labelgraph.runtime import side_by_side
 from labelgraph.sources.files import readable, rejected
 from labelgraph.sources.incremental import MergeRules, append_batch
 from labelgraph.streaming.base import StreamedTable
 
+CONTENT = ("drug_name", "indications", "contraindications")
+
 
 class LatestLabels(StreamedTable):
     """The latest readable delivery of each file name. Unreadable ones go to `rejected_labels`."""
@@ -30,26 +31,15 @@ class LatestLabels(StreamedTable):
         return mine_labels(archives).drop("ingredients", "usage")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        latest = F.struct(
-            "received_at", "archive_id", "drug_name", "indications", "contraindications"
-        )
+        latest = F.struct("received_at", "archive_id", *CONTENT).alias("latest")
         mined = batch.persist()
-        deliveries = readable(mined).select(
-            "file_name", latest.alias("latest"), F.lit(1).alias("n_deliveries")
-        )
         try:
-            side_by_side(
-                batch.sparkSession,
-                lambda: self.table.merge(deliveries, batch_id),
-                lambda: append_batch(
-                    rejected(mined), self.outputs.path("rejected_labels"), batch_id
-                ),
-            )
+            append_batch(rejected(mined), self.outputs.path("rejected_labels"), batch_id)
+            deliveries = readable(mined).select("file_name", latest, F.lit(1).alias("n_deliveries"))
+            self.table.merge(deliveries, batch_id)
         finally:
             mined.unpersist()
 
     def read(self) -> DataFrame:
-        latest = ("archive_id", "received_at", "drug_name", "indications", "contraindications")
-        return self.table.read().select(
-            "file_name", *(f"latest.{name}" for name in latest), "n_deliveries"
-        )
+        labels = self.table.read().select("*", "latest.*")
+        return labels.select("file_name", "archive_id", "received_at", *CONTENT, "n_deliveries")

@@ -1,11 +1,13 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from labelgraph import cli
 from labelgraph.sources.folders import Outputs
 from tests import documents
-from tests.support import assert_rows, column, ok_replies, sha, write_tables
+from tests.support import add_file, assert_rows, column
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -20,40 +22,54 @@ def test_a_job_takes_its_options_and_saves_its_result(spark, tiny_dir, out):
         cli.main(["run", "slice_passages", tiny_dir, out, "size=many"])
 
 
-def test_the_build_reads_folders_of_raw_files(spark, tmp_path, out):
+def made_up_remote():
+    """A model and name services in one, with replies that are made up for the test."""
+
+    def reply(call):
+        if call.task.startswith("lookup"):
+            hits = [
+                {"curie": f"{space}:{call.prompt}", "label": call.prompt}
+                for space in ("X", "MONDO")
+            ]
+            return json.dumps(hits)
+        if call.task == "normalize":
+            return json.dumps({call.prompt: {"id": {"identifier": call.prompt}}})
+        return {"verify_drug": "TRUE", "choose_disease": "MONDO:flu"}.get(call.task, "flu")
+
+    return reply
+
+
+REMOTE = made_up_remote()
+
+
+def test_the_build_runs_from_raw_files_and_remote_calls_alone(spark, tmp_path, out):
+    forbidding = documents.section(documents.CONTRAINDICATIONS, "Not with flu.")
     raw = {
-        "labels": documents.label_zip(
-            documents.section(documents.CONTRAINDICATIONS, "No flu"), ingredients=["a"]
+        "labels/a.zip": documents.label_zip(forbidding, ingredients=["a"]),
+        "pmda/a.csv": documents.pmda_csv(("A", "For flu.")),
+        "tables/ontology_nodes.csv": b"id,category,name\nMONDO:2,biolink:Disease,bird flu",
+        "tables/ontology_edges.tsv": (
+            b"subject\tpredicate\tobject\nMONDO:2\tbiolink:subclass_of\tMONDO:flu"
         ),
-        "pmda": documents.pmda_csv(("A", "For flu")),
     }
     for name, content in raw.items():
-        (tmp_path / name).mkdir()
-        (tmp_path / name / "file.zip").write_bytes(content)
-    data = write_tables(
-        tmp_path / "tables",
-        lexicon=[("C:1", "a", "a", "drug"), ("MONDO:1", "flu", "flu", "disease")],
-        equivalences=[("C:1", "C:1"), ("MONDO:1", "MONDO:1")],
-        ontology_edges=[("MONDO:2", "biolink:subclass_of", "MONDO:1")],
-        replies=ok_replies(
-            ("indication", sha("For flu"), "flu"),
-            ("contraindication", sha("No flu"), "flu"),
-            ("verify_drug", "a|a", "TRUE"),
-            ("choose_disease", "flu", "MONDO:1"),
-        ),
-    )
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    for name in ("replies", "drug_overrides"):
+        add_file(tmp_path / "tables", name, [])
     command = [
-        "build",
-        data,
-        out,
-        "--label-folders",
-        f"{tmp_path}/labels",
-        "--pmda-folders",
-        f"{tmp_path}/pmda",
+        *("build", f"{tmp_path}/tables", out, "--regulators", "FDA", "PMDA"),
+        *("--label-folders", f"{tmp_path}/labels", "--pmda-folders", f"{tmp_path}/pmda"),
+        *("--backend", f"{__name__}:REMOTE", "--services", f"{__name__}:REMOTE"),
+        *("--calls-per-minute", "60000"),
     ]
     cli.main(command)
     outputs = Outputs(spark, out)
-    downfilled = outputs.read("indications_downfilled").select("disease_id", "source")
-    assert_rows(downfilled, [("MONDO:1", "PMDA"), ("MONDO:2", None)])
+    assert_rows(
+        outputs.read("indications_downfilled").select(
+            "drug_id", "disease_id", "disease_label", "source"
+        ),
+        [("X:a", "MONDO:flu", None, "PMDA"), ("X:a", "MONDO:2", "bird flu", None)],
+    )
     cli.main([*command, "--step", "training_pairs"])
     assert_rows(outputs.read("steps"), [("training_pairs", "ran", 2)])

@@ -121,9 +121,8 @@ def test_settings_that_cannot_work_are_refused(spark):
 def test_names_are_escaped_in_urls(monkeypatch):
     monkeypatch.setattr(calling.request, "urlopen", lambda url, timeout: io.BytesIO(url.encode()))
     service = HttpService({"lookup_drug": "https://search.example/?q={query}&n=30"})
-    assert service(
-        Call("lookup_drug", "key", "a&b/é")
-    ) == "https://search.example/?q=a%26b%2F%C3%A9&n=30"
+    fetched = service(Call("lookup_drug", "key", "a&b/é"))
+    assert fetched == "https://search.example/?q=a%26b%2F%C3%A9&n=30"
 
 
 def test_only_unverified_names_are_shown_a_menu(spark, spy, out):

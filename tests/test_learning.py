@@ -6,14 +6,14 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from labelgraph.learning import repurposing, verdicts
+from labelgraph.learning import repurposing, tagger, verdicts
 from labelgraph.learning.classifier import TokenClassifier
 from labelgraph.queries import extraction, learning
 from labelgraph.queries.extraction_sql import DISEASE_LISTS, EXTRACT_MENTIONS
 from labelgraph.queries.linking_sql import LOOKUP_CANDIDATES
 from labelgraph.queries.shared_sql import EDGES, INDICATIONS
 from labelgraph.schemas import TABLES
-from labelgraph.sources.folders import Outputs
+from labelgraph.sources.folders import Inputs, Outputs
 from tests.support import (
     assert_rows,
     bag,
@@ -130,6 +130,16 @@ def test_the_tagger_beats_the_dictionary(spark, trained, sample_dir):
     assert outputs.read("quality").first().f1 == pytest.approx(f1(result))
 
 
+def test_the_saved_tagger_finds_unlisted_names_and_skips_untreated_ones(spark, trained, sample_dir):
+    _, outputs = trained(learning.learn_mention_extractor)
+    # The passage and its diseases are made up for the test.
+    text = "Long-term control of severe bamobupathy. No benefit was seen in drelthalgia."
+    passages = frame(spark, "relation string, text string", ("indication", text))
+    lexicon = Inputs(spark, sample_dir)["lexicon"]
+    found = tagger.extract_mentions(passages, lexicon, outputs.path("model"))
+    assert column(found, "disease_name") == ["severe bamobupathy"]
+
+
 def test_saved_drug_taggers_recall_rare_tags_and_work_on_new_names(spark, large_dir, out):
     rows = dicts(learning.learn_drug_tags(spark, large_dir, out))
     for task in ("allergen", "diagnostic"):
@@ -148,14 +158,13 @@ def test_drug_taggers_that_saw_one_verdict_predict_it(spark, tmp_path):
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_suggestions_are_those_of_scoring_every_candidate(trained, request, data):
     result, outputs = trained(learning.rank_repurposing_candidates, data)
-    edges = run_sql(
-        request.getfixturevalue(f"{data}_dir"), f"FROM {EDGES} WHERE linked_at < '2025-10-01'"
-    ).to_pylist()
+    training = f"FROM {EDGES} WHERE linked_at < '2025-10-01'"
+    edges = run_sql(request.getfixturevalue(f"{data}_dir"), training).to_pylist()
     seen = {(edge["drug_id"], edge["disease_id"]) for edge in edges}
     treats = {
         (edge["drug_id"], edge["disease_id"]) for edge in edges if edge["relation"] == "indication"
     }
-    family = dict(iter(bag(outputs.read("families"))))
+    family = dict(iter(bag(repurposing.RepurposingModel.load(outputs).families)))
     fame = {
         disease: math.log1p(n) for disease, n in Counter(disease for _, disease in treats).items()
     }

@@ -3,12 +3,22 @@
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
-from labelgraph.operators import linking, lookup, spelling
+from labelgraph.operators import dictionary, linking, lookup, spelling
 from labelgraph.queries import linking as jobs
 from labelgraph.sources.folders import Outputs
-from tests.support import assert_rows, column, frame, read_rows, recorded, table, write_tables
+from tests.support import (
+    assert_rows,
+    column,
+    frame,
+    read_rows,
+    recorded,
+    settings,
+    table,
+    write_tables,
+)
 
 
 def diseases(spark, *names):
@@ -68,6 +78,15 @@ def test_no_near_spelling_is_missed(spark):
     assert_rows(spelling.suggest_spellings(names, known), expected)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_dictionary_matches_may_overlap_but_not_nest(spark, ansi):
+    entries = [("D:1", "a b"), ("D:2", "b c d"), ("D:3", "c"), ("D:4", None), ("D:5", "?")]
+    texts = frame(spark, "text string", "A b - c\xa0d, c", "?", None)
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        found = dictionary.lexicon_mentions(texts, lexicon(spark, *entries))
+        assert_rows(found.select("word_pos", "curie"), [(0, "D:1"), (1, "D:2"), (4, "D:3")])
+
+
 def test_each_way_of_losing_a_name_has_its_status(spark):
     known = lexicon(spark, ("D:1", "flu"), ("D:2", "bird flu"), ("D:3", "gout"), ("D:4", "mumps"))
     model = recorded(
@@ -98,9 +117,8 @@ def test_unresolved_rows_are_dropped_unless_kept(spark):
         lookup.distinct_names(rows, disease="said"), lexicon(spark, ("D:1", "flu"))
     )
     assert_rows(linking.resolve_concepts(rows, "said", "disease", hits), [("Flu!", "D:1", "flu")])
-    assert linking.resolve_concepts(
-        rows, "said", "disease", hits, keep_unresolved=True
-    ).count() == 3
+    kept = linking.resolve_concepts(rows, "said", "disease", hits, keep_unresolved=True)
+    assert_rows(kept, [("Flu!", "D:1", "flu"), ("rash", None, None), (None, None, None)])
 
 
 def test_top_hit_lists_are_written_per_regulator_with_their_losses(spark, tiny_dir, out):
