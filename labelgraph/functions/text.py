@@ -80,16 +80,14 @@ def text_words(text: ColumnOrName) -> Column:
 def edit_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The Levenshtein distance, which is just the difference in length if one holds the other."""
     nested = F.contains(left, right) | F.contains(right, left)
-    return F.when(nested, F.abs(F.length(left) - F.length(right))).otherwise(
-        F.levenshtein(left, right)
-    )
+    surplus = F.abs(F.length(left) - F.length(right))
+    return F.when(nested, surplus).otherwise(F.levenshtein(left, right))
 
 
 def parse_name_set(text: ColumnOrName) -> Column:
     """The sorted distinct names in a set or list written as text, such as `{'B', 'A'}`."""
-    bare = F.translate(
-        F.when(as_column(text) == "set()", "").otherwise(as_column(text)), "{}[]'", ""
-    )
+    text = as_column(text)
+    bare = F.when(text == "set()", "").otherwise(F.translate(text, "{}[]'", ""))
     names = F.array_remove(F.transform(F.split(bare, ","), lambda name: F.trim(name)), "")
     return F.sort_array(F.array_distinct(names))
 

@@ -106,20 +106,14 @@ def suggest(model: RepurposingModel, edges: DataFrame, k: int = 10) -> DataFrame
     seen = edges.select(*PAIR).distinct()
     needs = model.families.join(seen.groupBy("drug_id").count(), "drug_id", "left")
     last = F.coalesce("count", F.lit(0)) + k - 1
-    blocks = needs.withColumn(
-        "first", F.explode(F.sequence(F.lit(0), last, F.lit(PLACES_PER_TASK)))
-    )
+    block_end = F.least(last, F.col("block") + PLACES_PER_TASK - 1)
     places = (
-        blocks.repartition("drug_id", "first")
+        needs.withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(PLACES_PER_TASK))))
+        .repartition("drug_id", "block")
         .withColumn("family", F.explode(F.array_distinct(F.array("family", F.lit(EVERYONE)))))
-        .withColumn(
-            "place",
-            F.explode(F.sequence("first", F.least(last, F.col("first") + PLACES_PER_TASK - 1))),
-        )
-    )
-    offers = attach(
-        places.select("drug_id", "family", "place"), model.rankings, ["family", "place"], "inner"
+        .select("drug_id", "family", F.explode(F.sequence("block", block_end)).alias("place"))
     )
+    offers = attach(places, model.rankings, ["family", "place"], "inner")
     best = offers.groupBy(*PAIR).agg(F.max("score").alias("score")).join(seen, PAIR, "left_anti")
     ranked = top_rows(best, ["drug_id"], [F.desc("score"), "disease_id"], k)
     return ranked.select("drug_id", "rank", "disease_id", "score")

@@ -93,6 +93,16 @@ def downfill_seed_gated(
     return _along(edges, ends)
 
 
+def paths_as_edges(paths: DataFrame, edges: DataFrame) -> DataFrame:
+    """Rows of `downfill_paths` with the names and labels that asserted edges have.
+
+    The chain of inheritance stands for the disease's name; the drug's come from its first edge.
+    """
+    named = edges.select("drug_id", "drug_name", "drug_label", "row_id")
+    drugs = first_row(named, ["drug_id"], ["row_id"]).drop("row_id")
+    return attach(paths.withColumnRenamed("inheritance", "disease_name"), drugs, ["drug_id"])
+
+
 def with_asserted(inherited: DataFrame, edges: DataFrame) -> DataFrame:
     """Rows along paths together with the distinct pairs of `edges`, told apart by `inferred`."""
     seeds = edges.select(*PAIR).distinct().withColumn("id_path", F.col("disease_id"))

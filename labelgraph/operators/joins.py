@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 JOINED_ROWS_PER_SLICE = 1_000_000
@@ -13,8 +13,11 @@ MAX_SLICES = 4096
 MAX_SALTED_KEYS = 10_000
 
 
-def _key_hash(names: Iterable[str]) -> Column:
-    return F.xxhash64(*(F.col(name).cast("string") for name in names))
+def _join_keys(names: Iterable[str]) -> list[str]:
+    """SQL for the hash of some columns, followed by the columns themselves."""
+    columns = [f"`{name}`" for name in names]
+    as_text = ", ".join(f"string({column})" for column in columns)
+    return [f"xxhash64({as_text})", *columns]
 
 
 def attach(
@@ -29,9 +32,9 @@ def attach(
     """
     keys = dict(on) if isinstance(on, Mapping) else dict(zip(on, on))
     hidden = {name: f"_lookup_{name}" for name in keys.values()}
-    condition = [_key_hash(keys) == _key_hash(hidden.values())]
-    condition += [F.col(ours) == F.col(hidden[theirs]) for ours, theirs in keys.items()]
-    return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
+    equal = (f"{a} = {b}" for a, b in zip(_join_keys(keys), _join_keys(hidden.values())))
+    joined = rows.join(table.withColumnsRenamed(hidden), F.expr(" AND ".join(equal)), how)
+    return joined.drop(*hidden.values())
 
 
 def salted_join(

@@ -104,9 +104,8 @@ def rerank_links(links: DataFrame, candidates: DataFrame, model: Responder) -> D
     doubted = F.when(~F.col("verified") & F.col("curies").isNotNull(), F.col("name"))
     replies = model.ask(offered, questions.by_entity_type("choose", doubted))
     pick = strip_ascii("answer")
-    chosen = F.when(F.col("verified"), F.col("first_id")).when(
-        F.array_contains("curies", pick), pick
-    )
+    was_offered = F.array_contains("curies", pick)
+    chosen = F.when(F.col("verified"), F.col("first_id")).when(was_offered, pick)
     return replies.select(*links.columns, chosen.alias("chosen_id"))
 
 
@@ -134,13 +133,11 @@ def link_entities(
     """
     matches = materialize(lookup.match_concepts(names, lexicon, k, prefix=True), "matches")
     hits = lookup.rank_concepts(matches, k=1, prefix=True)
-    first = names.join(
-        hits.selectExpr(*NAME, "curie AS first_id", "label AS first_label"), NAME, "left"
-    )
-    chosen = rerank_links(verify_links(first, model), lookup.rank_concepts(matches, k), model)
-    return with_link_status(
-        normalize_ids(chosen, "chosen_id", equivalences, "final_id", "final_label")
-    )
+    first = hits.selectExpr(*NAME, "curie AS first_id", "label AS first_label")
+    verified = verify_links(names.join(first, NAME, "left"), model)
+    chosen = rerank_links(verified, lookup.rank_concepts(matches, k), model)
+    normalized = normalize_ids(chosen, "chosen_id", equivalences, "final_id", "final_label")
+    return with_link_status(normalized)
 
 
 def link_yield(links: DataFrame) -> DataFrame:

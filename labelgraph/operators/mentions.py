@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelgraph.functions import computed_once
 from labelgraph.functions.text import clean_name, has_text, strip_unicode
 from labelgraph.operators import questions
 from labelgraph.operators.call_log import succeeded
-from labelgraph.operators.cleaning import EXTRACTION_ERROR, clean_terms, drop_missing, is_term
+from labelgraph.operators.cleaning import EXTRACTION_ERROR, clean_terms, is_term
 from labelgraph.operators.counts import stage_yield
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.joins import stack
@@ -92,32 +93,29 @@ def extraction_yield(passages: DataFrame, model: Responder) -> DataFrame:
 def explode_list_literal(rows: DataFrame, column: str, separator: Column | str = ",") -> DataFrame:
     """One upper-cased `item` per piece of a list written like `['a', 'b (preventative)']`.
 
-    The preventative tag becomes a flag. A separator inside a name cuts that name, which is why
-    the current prompts ask for pipes.
+    The preventative tag becomes a flag. The separator is one punctuation mark, and cuts any name
+    that holds it, which is why the builds ask for pipes rather than commas.
     """
-    pattern = F.concat(F.lit(r"\Q"), F.lit(separator), F.lit(r"\E"))
-    pieces = F.split(F.regexp_replace(column, r"[\[\]']", ""), pattern)
-    tidied = F.transform(
-        pieces, lambda piece: F.replace(F.upper(strip_unicode(piece)), F.lit(" \n"))
+    pieces = F.split(
+        F.regexp_replace(column, r"[\[\]']", ""), F.concat(F.lit("\\"), F.lit(separator))
     )
-    items = rows.select("*", F.posexplode(tidied).alias("pos", "item")).withColumns(
-        {
-            "item": F.replace("item", F.lit(PREVENTATIVE_TAG)),
-            "preventative": F.col("item").contains(PREVENTATIVE_TAG),
-        }
+    tidied = F.replace(F.upper(strip_unicode("item")), F.lit(" \n"))
+    return (
+        rows.select("*", F.posexplode(pieces).alias("pos", "item"))
+        .withColumn("item", computed_once(tidied))
+        .withColumn("preventative", F.col("item").contains(PREVENTATIVE_TAG))
+        .withColumn("item", F.replace("item", F.lit(PREVENTATIVE_TAG)))
+        .where(~F.col("item").isin(*LIST_MARKERS))
     )
-    return items.where(~F.col("item").isin(*LIST_MARKERS))
 
 
 def extract_list_items(passages: DataFrame, model: Responder) -> DataFrame:
-    """The items of each passage's `source_list` in the earlier reply formats.
+    """The upper-cased items of each passage's `source_list`, for the top-hit lists.
 
     EU passages and contraindications are answered with bracketed lists, the rest with pipes.
     """
     bracketed = (F.col("source") == "EMA") | (F.col("relation") == CONTRAINDICATION)
-    lists = model.ask(
-        drop_missing(passages, "text"), questions.listed_diseases(bracketed), "source_list"
-    )
+    lists = model.ask(passages, questions.listed_diseases(bracketed), "source_list")
     return explode_list_literal(lists, "source_list", F.when(bracketed, ",").otherwise("|"))
 
 

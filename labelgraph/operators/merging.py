@@ -41,8 +41,8 @@ GROUND_TRUTH_COLUMNS = (
     "disease_label",
 )
 
-# Column headers of lists that earlier versions saved, and what they are called now.
-OLDER_COLUMN_NAMES = {
+# Headers under which lists have been kept in spreadsheets, and our names for those columns.
+SPREADSHEET_HEADERS = {
     "active ingredients": "active_ingredients",
     "active ingredients in therapy": "active_ingredients",
     "drug ID": "drug_id",
@@ -166,9 +166,9 @@ def labelled_pairs(edges: DataFrame) -> DataFrame:
 def ground_truth(indications: DataFrame, contraindications: DataFrame) -> DataFrame:
     """Stack both relations into one wide, flagged table. Repeated rows stay.
 
-    The lists may use the current column names or those of earlier versions.
+    The lists may use our column names, or spreadsheet headers and saved row indexes.
     """
-    renames = {**OLDER_COLUMN_NAMES, "drug_name": "active_ingredients", "text": "source_text"}
+    renames = {**SPREADSHEET_HEADERS, "drug_name": "active_ingredients", "text": "source_text"}
     treated = conform_columns(indications, renames, GROUND_TRUTH_COLUMNS)
     forbidden = conform_columns(contraindications, renames, [*GROUND_TRUTH_COLUMNS, "source_text"])
     rows = stack_flagged("indication", true=treated, false=forbidden)

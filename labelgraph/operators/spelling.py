@@ -51,13 +51,10 @@ def suggest_spellings(
     agree on everything outside some two chunks. Joining on that misses none.
     """
     synonyms = searchable(lexicon).groupBy(*SYNONYM).agg(F.min("curie").alias("curie"))
-    probes = _signatures(
-        names.select(*NAME).where(F.length("name") >= min_length), "name", MAX_EDITS
-    )
-    # Both sides are far larger than the tables they come from, which size estimates do not see.
-    pairs = probes.join(
-        _signatures(synonyms, "synonym", 0).hint("merge"), ["signature", "entity_type"]
-    )
+    long_names = names.select(*NAME).where(F.length("name") >= min_length)
+    probes, index = _signatures(long_names, "name", MAX_EDITS), _signatures(synonyms, "synonym", 0)
+    # No broadcast: both sides are far larger than their tables, which size estimates do not see.
+    pairs = probes.join(index.hint("merge"), ["signature", "entity_type"])
     distance = F.levenshtein("name", "synonym", MAX_EDITS).alias("distance")
     near = pairs.select(*NAME, "curie", "synonym", distance).where("distance >= 0")
     return first_row(near, NAME, ["distance", "curie", "synonym"])

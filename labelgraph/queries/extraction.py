@@ -76,7 +76,7 @@ def extraction_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_list_literals(
     spark: SparkSession, data_dir: str, model: Responder | None = None
 ) -> DataFrame:
-    """Split disease lists in the earlier reply formats into items, keeping the preventative tag."""
+    """Split bracketed and piped disease lists into upper-cased items, with the preventative tag."""
     inputs = Inputs(spark, data_dir)
     items = mentions.extract_list_items(inputs["passages"], model or Responder(inputs["replies"]))
     return items.select("passage_id", "pos", "item", "preventative")

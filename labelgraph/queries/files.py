@@ -123,9 +123,5 @@ def export_delimited(
 ) -> DataFrame:
     """Export the linked rows as `linked_rows_tsv` and `linked_rows_csv`, and reread the first."""
     rows, outputs = Inputs(spark, data_dir)["linked_rows"], Outputs(spark, output_dir)
-    side_by_side(
-        spark,
-        partial(outputs.export, "linked_rows_tsv", rows, TAB),
-        partial(outputs.export, "linked_rows_csv", rows, COMMA),
-    )
+    side_by_side(spark, *(partial(outputs.export, "linked_rows", rows, s) for s in (TAB, COMMA)))
     return read_export(spark, outputs.path("linked_rows_tsv"), rows.schema, TAB)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labelgraph.operators import comparison, downfill, hierarchy, merging
-from labelgraph.operators.joins import attach, flag_membership, stack
+from labelgraph.operators.joins import flag_membership, stack
 from labelgraph.operators.ordering import first_row
 from labelgraph.runtime import materialize, side_by_side
-from labelgraph.schemas import CONTRAINDICATION, DISEASE, INDICATION, PAIR, RELATION_PAIR, TABLES
+from labelgraph.schemas import CONTRAINDICATION, DISEASE, INDICATION, RELATION_PAIR, TABLES
 from labelgraph.sources.delimited import TAB, read_delimited
 from labelgraph.sources.folders import Inputs, Outputs
 
@@ -120,14 +120,10 @@ def downfill_paths(
 
     Writes `downfill_paths`, which also holds the asserted pairs.
     """
-    inputs = Inputs(spark, data_dir)
-    edges = _indications(inputs)
-    inherited = downfill.downfill_paths(
-        edges, inputs["ontology_nodes"], _links(inputs), fanout_limit
-    )
-    saved = Outputs(spark, output_dir).save(
-        "downfill_paths", downfill.with_asserted(inherited, edges)
-    )
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    edges, nodes = _indications(inputs), inputs["ontology_nodes"]
+    inherited = downfill.downfill_paths(edges, nodes, _links(inputs), fanout_limit)
+    saved = outputs.save("downfill_paths", downfill.with_asserted(inherited, edges))
     return saved.where("inferred").drop("inferred")
 
 
@@ -139,17 +135,14 @@ def downfill_seed_gated(
 ) -> DataFrame:
     """Pass indications of diseases with few subclasses down their whole branch.
 
-    Flags the diseases on the curated list and exports `downfill_seed_gated`, tab-separated.
+    Flags the diseases on the curated list. Writes `downfill_seed_gated`, also tab-separated.
     """
     inputs = Inputs(spark, data_dir)
     edges = _indications(inputs)
-    rows = downfill.with_asserted(
-        downfill.downfill_seed_gated(edges, _links(inputs), fanout_limit), edges
-    )
+    inherited = downfill.downfill_seed_gated(edges, _links(inputs), fanout_limit)
+    rows = downfill.with_asserted(inherited, edges)
     flagged = flag_membership(rows, "disease_id", _curated_diseases(inputs), "in_disease_list")
-    listed = materialize(flagged, "downfilled")
-    Outputs(spark, output_dir).export("downfill_seed_gated", listed)
-    return listed
+    return Outputs(spark, output_dir).save_and_export("downfill_seed_gated", flagged)
 
 
 def ground_truth_table(
@@ -157,23 +150,15 @@ def ground_truth_table(
 ) -> DataFrame:
     """Stack indications, the rows they pass down narrow paths, and contraindications.
 
-    Exports `ground_truth`, tab-separated. An inherited row shows its chain as the disease name.
+    Writes `ground_truth`, also tab-separated.
     """
     inputs = Inputs(spark, data_dir)
-    indications = _indications(inputs)
-    paths = downfill.downfill_paths(indications, inputs["ontology_nodes"], _links(inputs))
-    drugs = first_row(
-        indications.select("drug_id", "drug_name", "drug_label", "row_id"), ["drug_id"], ["row_id"]
-    )
-    inherited = attach(
-        paths.selectExpr(*PAIR, "disease_label", "inheritance AS disease_name"), drugs, ["drug_id"]
-    )
+    asserted = _indications(inputs)
+    paths = downfill.downfill_paths(asserted, inputs["ontology_nodes"], _links(inputs))
+    indications = stack([asserted, downfill.paths_as_edges(paths, asserted)])
     contraindications = merging.linked_edges(inputs["linked_rows"], CONTRAINDICATION)
-    table = materialize(
-        merging.ground_truth(stack([indications, inherited]), contraindications), "truth"
-    )
-    Outputs(spark, output_dir).export("ground_truth", table)
-    return table
+    table = merging.ground_truth(indications, contraindications)
+    return Outputs(spark, output_dir).save_and_export("ground_truth", table)
 
 
 def conflicting_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.mentions import ask_for_diseases
 from labelgraph.operators.ordering import first_row
 from labelgraph.plans.release import OUTSIDE_GRAPHS
-from labelgraph.runtime import materialize
 from labelgraph.schemas import INDICATION, PAIR
 from labelgraph.sources.delimited import COMMA, read_graph_file
 from labelgraph.sources.folders import Inputs, Outputs
@@ -47,16 +46,14 @@ def novel_edges(
     graph_name: str = "graph_a",
     graph_csv: str | None = None,
 ) -> DataFrame:
-    """List the indication pairs that an outside graph lacks, and export them as `novel_edges`.
+    """List the indication pairs that an outside graph lacks. Writes `novel_edges`, also as CSV.
 
     The graph is taken from the CSV files at `graph_csv`, if given, or else from `graph_edges`.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     graph = read_graph_file(spark, graph_csv, graph_name) if graph_csv else inputs["graph_edges"]
     novel = comparison.novel_edges(_indications(inputs), comparison.graph_pairs(graph, graph_name))
-    novel = materialize(novel.toDF("source", "target"), "novel")
-    Outputs(spark, output_dir).export("novel_edges", novel, COMMA)
-    return novel
+    return outputs.save_and_export("novel_edges", novel.toDF("source", "target"), COMMA)
 
 
 def explain_novel_edges(
@@ -77,12 +74,10 @@ def uncovered_diseases(
     Writes `uncovered_diseases` and their number, `uncovered_count`.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    covered = downfill.covered_diseases(
-        _indications(inputs), downfill.inheritance(inputs["ontology_edges"])
-    )
-    missed = outputs.save(
-        "uncovered_diseases", comparison.uncovered_diseases(inputs["curated_lists"], covered)
-    )
+    heirs = downfill.inheritance(inputs["ontology_edges"])
+    covered = downfill.covered_diseases(_indications(inputs), heirs)
+    missed = comparison.uncovered_diseases(inputs["curated_lists"], covered)
+    missed = outputs.save("uncovered_diseases", missed)
     outputs.save("uncovered_count", missed.agg(F.count("*").alias("n_diseases")))
     return missed
 
@@ -138,13 +133,12 @@ def review_sample(
     seed: int = 42,
     replace: bool = False,
 ) -> DataFrame:
-    """Draw random passages with their extracted lists, and export them as `sample` for curators."""
+    """Draw random passages and their extracted lists for curators. Writes `sample`, also as CSV."""
     inputs = Inputs(spark, data_dir)
     population = drop_missing(inputs["passages"], "text").drop("mined_at")
     drawn = sampling.sample_exact(population, "passage_id", size, seed, replace)
-    sample = materialize(ask_for_diseases(drawn, Responder(inputs["replies"])), "sample")
-    Outputs(spark, output_dir).export("sample", sample, COMMA)
-    return sample
+    sample = ask_for_diseases(drawn, Responder(inputs["replies"]))
+    return Outputs(spark, output_dir).save_and_export("sample", sample, COMMA)
 
 
 def slice_passages(

@@ -15,6 +15,8 @@ from labelgraph.sources.delimited import COMMA, TAB, read_delimited, write_delim
 from labelgraph.sources.labels import label_archives_in
 from labelgraph.sources.stored import exists, read_table, write_table
 
+SUFFIXES = {TAB: "tsv", COMMA: "csv"}
+
 # By default a stream skips files that are a week older than the newest it has seen.
 ANY_AGE = "36500d"
 
@@ -42,7 +44,7 @@ class Inputs:
     def _read(self, name: str, check: bool) -> DataFrame:
         stem, schema = f"{self.folder}/{name}", TABLES[name]
         if not exists(self.spark, f"{stem}.parquet"):
-            for suffix, sep in {"tsv": TAB, "csv": COMMA}.items():
+            for sep, suffix in SUFFIXES.items():
                 if exists(self.spark, f"{stem}.{suffix}"):
                     return read_delimited(self.spark, f"{stem}.{suffix}", schema, sep)
         if check:
@@ -88,8 +90,14 @@ class Outputs:
         return dict(zip(tables, side_by_side(self.spark, *writes)))
 
     def export(self, name: str, df: DataFrame, sep: str = TAB) -> str:
-        """Replace a delimited export and return the folder that holds its files."""
-        return write_delimited(df, self.path(name), sep)
+        """Replace the export `NAME_tsv` or `NAME_csv` and return the folder of its files."""
+        return write_delimited(df, self.path(f"{name}_{SUFFIXES[sep]}"), sep)
+
+    def save_and_export(self, name: str, df: DataFrame, sep: str = TAB) -> DataFrame:
+        """`save`, and also export the rows as `NAME_tsv` or `NAME_csv`."""
+        saved = self.save(name, df)
+        self.export(name, saved, sep)
+        return saved
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a saved table."""

@@ -83,7 +83,7 @@ def test_the_sample_holds_real_passages_from_both_halves(spark, sample_dir, out)
     assert len(bag(sample)) == 100 and bag(sample) <= population
     middle = sorted(row[0] for row in population)[len(population) // 2]
     assert 30 <= sum(key < middle for key in column(sample, "passage_id")) <= 70
-    assert read_export(spark, f"{out}/sample", sample.schema, ",").count() == 100
+    assert read_export(spark, f"{out}/sample_csv", sample.schema, ",").count() == 100
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):

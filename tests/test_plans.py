@@ -118,7 +118,7 @@ def test_novel_edges_read_and_write_csv(spark, tiny_dir, outputs):
     graph = Inputs(spark, tiny_dir)["graph_edges"].where("graph_name = 'graph_a'")
     folder = outputs.export("graph", graph.select("disease", "drug"), ",")
     novel = reports.novel_edges(spark, tiny_dir, outputs.folder, "from csv", folder)
-    written = read_export(spark, outputs.path("novel_edges"), novel.schema, ",")
+    written = read_export(spark, outputs.path("novel_edges_csv"), novel.schema, ",")
     assert_rows(written, run_sql(tiny_dir, reports_sql.NOVEL_EDGES))
 
 
@@ -130,7 +130,7 @@ def test_equal_rows_multiply_and_nulls_match_in_an_outer_merge(spark):
     assert_rows(merged, [("a", 2, 3, 6), (None, 1, 1, 1), ("b", 1, 0, 1)])
 
 
-def test_lists_with_older_headers_join_the_ground_truth(spark):
+def test_lists_with_spreadsheet_headers_join_the_ground_truth(spark):
     def saved(*headers):
         return frame(spark, ", ".join(f"`{header}` string" for header in headers), tuple("0123456"))
 
