@@ -53,7 +53,10 @@ def normalize_unicode_whitespace(text: ColumnOrName) -> Column:
 
 def strip_markup(text: ColumnOrName) -> Column:
     """Replace each tag by a space and tidy the white space. Entities stay as they are."""
-    return normalize_unicode_whitespace(F.regexp_replace(text, MARKUP_TAG, " "))
+    # No tag starts after the last '>'. Searching there would scan to the end for every '<'.
+    tail = F.substring_index(text, ">", -1)
+    tagged = F.left(text, F.length(text) - F.length(tail))
+    return normalize_unicode_whitespace(F.concat(F.regexp_replace(tagged, MARKUP_TAG, " "), tail))
 
 
 def clean_name(name: ColumnOrName, pattern: str = NOT_IN_CLEAN_NAME, trim: bool = True) -> Column:

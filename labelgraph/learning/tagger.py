@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from labelgraph.functions.text import clean_name, normalize_unicode_whitespace, split_words
 from labelgraph.learning.classifier import TokenClassifier, token
 from labelgraph.operators.context import with_request_key
-from labelgraph.operators.dictionary import find_phrases, lexicon_phrases
+from labelgraph.operators.dictionary import find_phrases, lexicon_phrases, outermost
 from labelgraph.operators.joins import attach
-from labelgraph.operators.mentions import disease_names, is_answered
+from labelgraph.operators.mentions import is_answered, mentions_in
 from labelgraph.runtime import materialize
 
 OUTSIDE, BEGINS, CONTINUES = range(3)
@@ -25,26 +25,28 @@ HTML_TAG = r"</?[A-Za-z][^<>]*+>"
 SENTENCE_BREAK = r"(?<=[.!?]) "
 
 
-def _tags(spans: str) -> Column:
-    """The tag that an array of `start, size` spans gives each of a sentence's `words`."""
+def _with_tags(sentences: DataFrame, matches: DataFrame, name: str) -> DataFrame:
+    """Add an array with the tag that the matches give each word, up to the end of the last."""
 
-    def tag(_word: Column, at: Column) -> Column:
-        inside = F.exists(spans, lambda span: (at - span["start"]).between(1, span["size"] - 1))
-        begins = F.exists(spans, lambda span: span["start"] == at)
-        return F.when(inside, CONTINUES).when(begins, BEGINS).otherwise(OUTSIDE)
+    def tags_through(span: Column, number: Column) -> Column:
+        done = F.coalesce(F.get("spans", number - 1)["end"], F.lit(0))
+        start = F.greatest(span["start"], done)
+        first = F.when(start == span["start"], BEGINS).otherwise(CONTINUES)
+        rest = F.array_repeat(F.lit(CONTINUES), span["end"] - start - 1)
+        return F.concat(F.array_repeat(F.lit(OUTSIDE), start - done), F.array(first), rest)
 
-    return F.transform("words", tag)
-
-
-def _occurrences(name: Column) -> Column:
-    """The spans at which an array of words occurs in a sentence's `words`."""
+    span = F.expr("struct(word_pos AS start, word_pos + n_words AS `end`)")
+    tags = (
+        outermost(matches)
+        .groupBy("text_key")
+        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        .select("text_key", F.flatten(F.transform("spans", tags_through)).alias(name))
+    )
+    return sentences.join(tags, "text_key", "left")
 
-    def span_from(word: Column, at: Column) -> Column:
-        span = F.struct(at.alias("start"), F.size(name).alias("size"))
-        return F.when(word == F.get(name, 0), span)
 
-    spans = F.transform("words", span_from)
-    return F.filter(spans, lambda span: F.slice("words", span["start"] + 1, span["size"]) == name)
+def _tag(tags: str, at: Column) -> Column:
+    return F.coalesce(F.get(tags, at), F.lit(OUTSIDE))
 
 
 def split_sentences(passages: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -58,10 +60,7 @@ def split_sentences(passages: DataFrame, lexicon: DataFrame) -> DataFrame:
         .withColumn("words", split_words(clean_name("sentence")))
     )
     sentences = materialize(split.drop("number", "sentence"), "sentences")
-    found = find_phrases(sentences.select("text_key", "words"), lexicon_phrases(lexicon))
-    span = F.expr("struct(word_pos AS start, n_words AS size)")
-    matches = found.groupBy("text_key").agg(F.collect_list(span).alias("listed"))
-    return sentences.join(matches, "text_key", "left").withColumn("listed", _tags("listed"))
+    return _with_tags(sentences, find_phrases(sentences, lexicon_phrases(lexicon)), "listed")
 
 
 def _word_tokens(sentences: DataFrame) -> DataFrame:
@@ -75,13 +74,13 @@ def _word_tokens(sentences: DataFrame) -> DataFrame:
         last = F.right(F.get("pieces", at + offset), F.lit(1))
         return F.when(last.isin(*",.:;"), last)
 
-    listed, opening = F.get("listed", at), F.array_join(F.slice("words", 2, 2), " ")
+    listed, opening = _tag("listed", at), F.array_join(F.slice("words", 2, 2), " ")
     features = F.array(
         *(token(f"word {offset}", word(offset)) for offset in (-2, -1, 0, 1)),
         token("pair", word(-1), word(0)),
         token("ending", F.right("word", F.lit(4))),
         token("marks", mark(-1), mark(0)),
-        token("listed", listed, F.get("listed", at + 1)),
+        token("listed", listed, _tag("listed", at + 1)),
         token("listed after", listed, mark(-1), F.when(mark(-1).isNull(), word(-1))),
         token("first word", F.get("words", 0)),
         token("opening", "relation", opening),
@@ -93,12 +92,12 @@ def _word_tokens(sentences: DataFrame) -> DataFrame:
 def train_tagger(sentences: DataFrame, lists: DataFrame, path: str) -> TokenClassifier:
     """Learn from the texts for which `lists` holds the language model's `disease_list`."""
     answers = lists.where(is_answered()).select(*TEXT, "disease_list").distinct()
-    marked = (
-        sentences.join(answers.withColumn("names", F.transform(disease_names(), split_words)), TEXT)
-        .withColumn("truth", F.flatten(F.transform("names", _occurrences)))
-        .withColumn("truth", _tags("truth"))
-    )
-    examples = _word_tokens(marked).withColumn("target", F.get("truth", "at"))
+    phrase = F.array_join(split_words("disease_name"), " ")
+    named = mentions_in(answers).select(*TEXT, phrase.alias("phrase"))
+    taught = sentences.join(answers, TEXT, "left_semi")
+    anywhere = find_phrases(taught, named.select("phrase").distinct())
+    marked = _with_tags(taught, anywhere.join(named, named.columns, "left_semi"), "truth")
+    examples = _word_tokens(marked).withColumn("target", _tag("truth", F.col("at")))
     return TokenClassifier.train(examples, path, n_classes=3)
 
 
@@ -106,7 +105,8 @@ def tag_mentions(
     passages: DataFrame, sentences: DataFrame, classifier: TokenClassifier
 ) -> DataFrame:
     """One row per passage and distinct `disease_name` that the tagger finds in its sentences."""
-    scored = classifier.score(_word_tokens(sentences))
+    words = _word_tokens(sentences).select(*TEXT, "text_key", "at", "word", "tokens")
+    scored = classifier.score(words)
     chance = F.col("probabilities")
     inside = scored.where(chance[OUTSIDE] < 0.5)
     sentence = Window.partitionBy("text_key").orderBy("at")

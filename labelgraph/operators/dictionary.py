@@ -50,29 +50,31 @@ def _likely_runs(texts: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Where the phrases occur in `text_key, words` rows, except inside a longer occurrence.
+    """Every `word_pos, n_words` at which a `phrase` occurs in rows of `text_key, words`.
 
     Phrases may have any length, yet only the few runs that could match are compared in full.
     """
-    end = F.col("word_pos") + F.col("n_words")
     phrase = F.array_join(F.slice("words", F.col("word_pos") + 1, F.col("n_words")), " ")
     runs = (
         texts.join(_likely_runs(texts, phrases), "text_key")
-        .select("text_key", "words", F.inline("runs"))
-        .where(end <= F.size("words"))
-        .select("text_key", "word_pos", "n_words", phrase.alias("phrase"))
+        .select(*texts.columns, F.inline("runs"))
+        .where("word_pos + n_words <= size(words)")
+        .withColumn("phrase", phrase)
+        .drop("words")
     )
+    return attach(runs, phrases, ["phrase"], "inner")
+
+
+def outermost(matches: DataFrame) -> DataFrame:
+    """The matches that do not lie wholly inside a longer one in the same text."""
+    end = F.col("word_pos") + F.col("n_words")
     earlier = (
         Window.partitionBy("text_key")
         .orderBy("word_pos", F.desc("n_words"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return (
-        attach(runs, phrases, ["phrase"], "inner")
-        .withColumn("covered_to", F.coalesce(F.max(end).over(earlier), F.lit(0)))
-        .where(end > F.col("covered_to"))
-        .drop("covered_to")
-    )
+    reached = matches.withColumn("reached", F.coalesce(F.max(end).over(earlier), F.lit(0)))
+    return reached.where(end > F.col("reached")).drop("reached")
 
 
 def lexicon_mentions(
@@ -85,4 +87,4 @@ def lexicon_mentions(
         texts.select("text_key", text_words("text").alias("words")),
         lexicon_phrases(lexicon, entity_type),
     )
-    return attach(keyed, found, ["text_key"], "inner").drop("text_key")
+    return attach(keyed, outermost(found), ["text_key"], "inner").drop("text_key")

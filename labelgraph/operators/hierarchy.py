@@ -20,7 +20,7 @@ ROOT = "MONDO:0000001"
 # A class with this many direct subclasses is too broad for them to inherit its treatments.
 BROAD_CLASS_CHILDREN = 100
 
-LINKS_PER_PASS = 4
+LINKS_PER_PASS = 12
 
 
 def subclass_links(edges: DataFrame) -> DataFrame:
@@ -107,27 +107,32 @@ def paths_from(starts: DataFrame, links: DataFrame) -> DataFrame:
     `starts` has one column. If the links have a `step` column, `steps` gathers its values along
     the path. Only paths that are returned are ever built, several links per stored pass.
     """
-    gathered = ["array_append(steps, step) AS steps"] if "step" in links.columns else []
-    links = materialize(links, "links")
-    frontier = (
+    # At every parent a path may also end, which a link to no child stands for. An ended path is
+    # no longer `open` and matches nothing, so one chain of outer joins gives all lengths at once.
+    endings = links.select("parent").distinct()
+    moves = materialize(stack([links, endings]).withColumn("open", F.lit(True)), "moves")
+    gathered = {"path": "child", "steps": "step"} if "step" in links.columns else {"path": "child"}
+    grown = [
+        f"if(child IS NULL, {array}, array_append({array}, {value})) AS {array}"
+        for array, value in gathered.items()
+    ]
+    paths = (
         starts.toDF("last")
         .distinct()
-        .selectExpr("last", "array(last) AS path", "CAST(array() AS array<string>) AS steps")
+        .selectExpr("last", "true AS open", "array(last) AS path", "array() AS steps")
     )
-    found, covered, longest = [], 0, 0
-    while longest == covered:
-        levels = []
+    ended, any_open = [], True
+    while any_open:
         for _ in range(LINKS_PER_PASS):
-            extended = attach(frontier, links, {"last": "parent"}, "inner")
-            frontier = extended.where("NOT array_contains(path, child)").selectExpr(
-                "child AS last", "array_append(path, child) AS path", *gathered
+            paths = (
+                attach(paths, moves, {"last": "parent", "open": "open"})
+                .where("child IS NULL OR NOT array_contains(path, child)")
+                .selectExpr("coalesce(child, last) AS last", "child IS NOT NULL AS open", *grown)
             )
-            levels.append(frontier)
-        covered += LINKS_PER_PASS
-        paths, longest = materialize_measured(stack(levels), "paths", F.max(F.size("path") - 1))
-        found.append(paths)
-        frontier = paths.where(F.size("path") > covered)
-    return stack(found).drop("last")
+        stored, any_open = materialize_measured(paths, "paths", F.bool_or("open"))
+        ended.append(stored.where("NOT open AND size(path) > 1"))
+        paths = stored.where("open")
+    return stack(ended).select(*gathered)
 
 
 def with_ancestors(pairs: DataFrame, ancestry: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgraph.functions import computed_once
-from labelgraph.functions.text import clean_name, has_text, strip_unicode
+from labelgraph.functions.text import has_text, strip_unicode
 from labelgraph.operators import questions
 from labelgraph.operators.call_log import succeeded
 from labelgraph.operators.cleaning import EXTRACTION_ERROR, clean_terms, is_term
@@ -31,12 +31,6 @@ def is_answered() -> Column:
     return F.coalesce("disease_list", F.lit(EXTRACTION_ERROR)) != EXTRACTION_ERROR
 
 
-def disease_names() -> Column:
-    """The cleaned names in a row's `disease_list`, as an array."""
-    terms = F.filter(_items("disease_list"), is_term)
-    return F.transform(terms, lambda item: clean_name(item))
-
-
 def ask_for_diseases(passages: DataFrame, model: Responder) -> DataFrame:
     """Add the model's raw `disease_list`. Passages without a text are not asked about."""
     return model.ask(passages, questions.diseases(), "disease_list")
@@ -66,7 +60,7 @@ def extract_mentions(passages: DataFrame, model: Responder) -> DataFrame:
 
 def with_extraction_outcome(lists: DataFrame) -> DataFrame:
     """Add each passage's `n_mentions` and its `outcome`: missing, failed, none or found."""
-    n_mentions = F.array_size(disease_names())
+    n_mentions = F.array_size(F.filter(_items("disease_list"), is_term))
     outcome = (
         F.when(~has_text("text"), "missing")
         .when(~is_answered(), "failed")

@@ -11,6 +11,7 @@ name is linked once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -113,6 +114,9 @@ class _LabelFiles:
     settings: BuildSettings
     step = "labels"
 
+    def paths(self) -> Sequence[str]:
+        return self.settings.label_folders or [self.inputs.path("label_archives")]
+
     def parse(self) -> DataFrame:
         archives = self.inputs.label_archives(self.settings.label_folders)
         return mine_labels(archives, self.settings.all_text_blocks)
@@ -136,6 +140,10 @@ class _ApprovalFiles:
     settings: BuildSettings
     step = "approvals"
 
+    def paths(self) -> Sequence[str]:
+        table = self.inputs.path("approval_files")
+        return [table, *self.settings.ema_folders, *self.settings.pmda_folders]
+
     def parse(self) -> DataFrame:
         folders = {"EMA": self.settings.ema_folders, "PMDA": self.settings.pmda_folders}
         wanted = [source for source in folders if source in self.settings.regulators]
@@ -160,6 +168,7 @@ class _Lists:
         self.inputs = inputs
         self.model = model
         self.settings = settings
+        self.overrides = [inputs.path("drug_overrides")]
         self.has_labels = "FDA" in settings.regulators
         self.has_approvals = set(settings.regulators) != {"FDA"}
         used = {_LabelFiles: self.has_labels, _ApprovalFiles: self.has_approvals}
@@ -168,19 +177,19 @@ class _Lists:
     def shared_steps(self, services: Responder | None) -> list[Step]:
         parsed = [source.step for source in self.sources]
         return [
-            *(Step(source.step, source.parse) for source in self.sources),
+            *(Step(source.step, source.parse, reads=source.paths()) for source in self.sources),
             *(Step(f"rejected_{name}", rejected, [name]) for name in parsed),
             Step("passages", self.passages, parsed),
             Step("mentions", self.mentions, ["passages"]),
             links_step(self.inputs, self.model, self.settings.candidates, services),
-            Step("row_counts", self.row_counts, [*EVIDENCE_STEPS, *parsed]),
-            Step("inheritance", self.inheritance),
+            Step("row_counts", self.row_counts, [*EVIDENCE_STEPS, *parsed], self.overrides),
+            Step("inheritance", self.inheritance, reads=[self.inputs.path("ontology_edges")]),
         ]
 
     def list_steps(self) -> list[Step]:
         def list_step(source: str, relation: str) -> Step:
             make = partial(self.regulator_list, source, relation)
-            return Step(list_name(source, relation), make, EVIDENCE_STEPS)
+            return Step(list_name(source, relation), make, EVIDENCE_STEPS, self.overrides)
 
         steps, asserted = [], {}
         if INDICATION in self.settings.relations:
@@ -189,8 +198,8 @@ class _Lists:
         if CONTRAINDICATION in self.settings.relations and self.has_labels:
             asserted[CONTRAINDICATION] = list_step("FDA", CONTRAINDICATION)
         for relation, step in asserted.items():
-            needs = [step.name, "inheritance"]
-            steps += [step, Step(f"{relation}s_downfilled", self.downfilled, needs)]
+            needs, nodes = [step.name, "inheritance"], self.inputs.path("ontology_nodes")
+            steps += [step, Step(f"{relation}s_downfilled", self.downfilled, needs, [nodes])]
         needs = [step.name for step in asserted.values()]
         return [*steps, Step("training_pairs", self.training_pairs, needs)]
 

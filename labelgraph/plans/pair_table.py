@@ -61,7 +61,7 @@ class PairTable:
         reduced = RULES.combine(_changes(edges, batch), "batch")
         changes, names = materialize_measured(reduced, "batches", F.collect_set("batch"), "batch")
         for name in sorted(names, key=lambda name: (name != FIRST_LOAD, name)):
-            self.table.merge(changes.where(F.col("batch") == name), name)
+            self.table.merge_combined(changes.where(F.col("batch") == name).drop("batch"), name)
 
     def read(self) -> DataFrame:
         """The pairs with their latest labels, and the `action` that the batches took on each."""

@@ -32,7 +32,7 @@ def links_step(
             return link_through_services(names, services, model)
         return link_entities(names, inputs["lexicon"], inputs["equivalences"], model, candidates)
 
-    return Step("links", link, ["mentions"])
+    return Step("links", link, ["mentions"], [inputs.path("lexicon"), inputs.path("equivalences")])
 
 
 def count_pairs(mentions: DataFrame, links: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def pair_build(inputs: Inputs, outputs: Outputs, model: Responder) -> Build:
         return extract_mentions(inputs["passages"], model).drop("text", "mined_at")
 
     steps = [
-        Step("mentions", mentions),
+        Step("mentions", mentions, reads=[inputs.path("passages")]),
         links_step(inputs, model),
         Step("pairs", count_pairs, ["mentions", "links"]),
     ]

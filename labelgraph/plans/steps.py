@@ -13,17 +13,27 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from labelgraph.sources.folders import Outputs
-from labelgraph.sources.stored import MissingTableError, Version, current_version, write_table
+from labelgraph.sources.stored import (
+    MissingTableError,
+    Version,
+    current_version,
+    stamp,
+    write_table,
+)
 
 REPORT = "steps"
 
 
 class Step(NamedTuple):
-    """A table to save under `name`. `make` is given the saved tables that `needs` names."""
+    """A table to save under `name`. `make` is given the saved tables that `needs` names.
+
+    `reads` lists the paths of the other data that it uses.
+    """
 
     name: str
     make: Callable[..., DataFrame]
     needs: Sequence[str] = ()
+    reads: Sequence[str] = ()
 
 
 class _Outcome(NamedTuple):
@@ -36,9 +46,10 @@ class Build:
     """Runs steps, listed so that each follows those it needs, into one output folder.
 
     A saved step is reused only if it was finished, with the same `settings`, from the very
-    versions of its inputs that are current now. So running a step again outdates all steps after
-    it. Changes to the data that the first steps read are not detected: pass `reuse=False` then.
-    Every run saves the table `steps`, which says what ran, what was reused and with how many rows.
+    versions of the steps it needs that are current now, and if the data it reads still has as many
+    files and bytes. So running a step again outdates all steps after it, and new data outdates
+    only the steps that depend on it. Every run saves the table `steps`, which says what ran, what
+    was reused and with how many rows.
     """
 
     def __init__(self, outputs: Outputs, steps: Sequence[Step], settings: object = None):
@@ -92,13 +103,14 @@ class Build:
         return current_version(self.outputs.spark, self.outputs.path(name))
 
     def _fingerprint(self, step: Step) -> str:
-        inputs = [(name, self._version(name).number) for name in step.needs]
-        return hashlib.sha256(repr((self.settings, inputs)).encode()).hexdigest()[:12]
+        versions = [(name, self._version(name).number) for name in step.needs]
+        stamps = [stamp(self.outputs.spark, path) for path in step.reads]
+        return hashlib.sha256(repr((self.settings, versions, stamps)).encode()).hexdigest()[:12]
 
     def _make(self, step: Step, inputs: Sequence[DataFrame]) -> _Outcome:
-        written = Observation()
+        fingerprint, written = self._fingerprint(step), Observation()
         rows = step.make(*inputs).observe(written, F.count("*").alias("n_rows"))
-        table = write_table(rows, self.outputs.path(step.name), self._fingerprint(step))
+        table = write_table(rows, self.outputs.path(step.name), fingerprint)
         return _Outcome(table, "ran", written.get["n_rows"])
 
     def _report(self, outcomes: dict[str, _Outcome]) -> None:

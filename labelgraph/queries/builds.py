@@ -102,8 +102,9 @@ def full_build(
 ) -> DataFrame:
     """Run everything from raw files to the downfilled lists, saving each step under its name.
 
-    Run again with the same `output_dir` to go on after a stop, and with `reuse=False` after the
-    inputs have changed. Either way the `backend` is not asked what it has answered before.
+    Running again into the same `output_dir` redoes only what was stopped or has new data. With
+    `reuse=False` all steps run, which also retries failed requests and picks up newly recorded
+    replies. Either way the `backend` is not asked what it has answered before.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     model = Responder(inputs["replies"], backend, outputs.path("replies"), policy)

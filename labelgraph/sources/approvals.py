@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import io
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
@@ -34,6 +35,8 @@ PMDA_HEADERS = {
 }
 EMA_PREAMBLE_ROWS = 8
 
+NEVER_IN_UTF8 = "\ud800"
+
 Cells = dict[int, str | None]
 
 
@@ -108,11 +111,17 @@ def _parse_workbook(_name: str, content: bytes, headers: Mapping[str, str], skip
     return _pick_records(rows.get(skip_rows + 1, {}), body, headers)
 
 
+def _csv_rows(text: str) -> Iterator[Cells]:
+    """The records of a CSV text. Only LF and CRLF end one, so a lone CR is hidden meanwhile."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+    lines = io.StringIO(re.sub("\r(?!\n)", NEVER_IN_UTF8, text), newline="")
+    for fields in filter(None, csv.reader(lines, strict=True)):
+        yield {at: field.replace(NEVER_IN_UTF8, "\r") for at, field in enumerate(fields)}
+
+
 def _parse_csv(_name: str, content: bytes, headers: Mapping[str, str]) -> dict:
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     try:
-        lines = io.StringIO(content.decode("utf-8-sig"), newline="")
-        rows = [dict(enumerate(fields)) for fields in csv.reader(lines, strict=True) if fields]
+        rows = list(_csv_rows(content.decode("utf-8-sig")))
     except UnicodeDecodeError:
         return {"status": "bad_encoding"}
     except csv.Error:

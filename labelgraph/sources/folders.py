@@ -41,15 +41,19 @@ class Inputs:
         """Raise unless each of these tables is there and has its declared columns."""
         side_by_side(self.spark, *(partial(self._read, name, check=True) for name in names))
 
+    def path(self, name: str) -> str:
+        """Where the table of that name is kept."""
+        paths = [f"{self.folder}/{name}.{suffix}" for suffix in ("parquet", *SUFFIXES.values())]
+        return next((path for path in paths if exists(self.spark, path)), paths[0])
+
     def _read(self, name: str, check: bool) -> DataFrame:
-        stem, schema = f"{self.folder}/{name}", TABLES[name]
-        if not exists(self.spark, f"{stem}.parquet"):
-            for sep, suffix in SUFFIXES.items():
-                if exists(self.spark, f"{stem}.{suffix}"):
-                    return read_delimited(self.spark, f"{stem}.{suffix}", schema, sep)
+        path, schema = self.path(name), TABLES[name]
+        for sep, suffix in SUFFIXES.items():
+            if path.endswith(suffix):
+                return read_delimited(self.spark, path, schema, sep)
         if check:
-            require_columns(self.spark.read.parquet(f"{stem}.parquet"), schema, name)
-        return self.spark.read.schema(schema).parquet(f"{stem}.parquet")
+            require_columns(self.spark.read.parquet(path), schema, name)
+        return self.spark.read.schema(schema).parquet(path)
 
     def label_archives(self, folders: str | Sequence[str] | None = None) -> DataFrame:
         """The zip files below `folders` or, without any, the `label_archives` table."""

@@ -87,7 +87,11 @@ class MergedTable:
 
     def merge(self, rows: DataFrame, batch: str | int) -> DataFrame:
         """Upsert a named batch and return it as stored. Merging a name again changes nothing."""
-        stored = append_batch(self.rules.combine(rows), self.path, batch)
+        return self.merge_combined(self.rules.combine(rows), batch)
+
+    def merge_combined(self, rows: DataFrame, batch: str | int) -> DataFrame:
+        """`merge` for rows that the rules have already reduced to one per key."""
+        stored = append_batch(rows, self.path, batch)
         self._compact()
         return stored
 

@@ -43,6 +43,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The number of files and bytes at `path`: a cheap way to notice that its data has changed."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    content = file_system.getContentSummary(location)
+    return content.getFileCount(), content.getLength()
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Publish a version that was filled by several writes."""
     file_system, marker = _locate(spark, f"{folder}/{FINISHED_MARKER}")

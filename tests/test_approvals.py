@@ -72,10 +72,10 @@ def test_unusable_workbooks_are_quarantined(spark, tmp_path, out):
 
 
 def test_csv_records_may_be_short_long_blank_or_on_several_lines(spark, tmp_path):
-    text = f'\ufeff\n{TEXT},Notes,{DRUG},{TEXT}\r\n"a\r\n\nb ""c""",,d,x,y\n\r\nshort\n""\n,,e'
+    text = f'\ufeff\n{TEXT},Notes,{DRUG},{TEXT}\r\n"a\r\n\nb ""c""",,d,x,y\n\r\nsh\rort\n""\n,,e'
     rows = files.read_pmda_csv(spark, folder_with(tmp_path, PMDA=[text.encode()])).drop("file_id")
     assert_rows(
-        rows, [(1, "d", 'a\r\n\nb "c"'), (2, None, "short"), (3, None, None), (4, "e", None)]
+        rows, [(1, "d", 'a\r\n\nb "c"'), (2, None, "sh\rort"), (3, None, None), (4, "e", None)]
     )
 
 

@@ -15,7 +15,7 @@ CASES = {
         "Non-Hodgkin's lymphoma": "nonhodgkins lymphoma", " Sjögren / 2 ": "sjgren  2", "??": ""
     },
     text.normalize_whitespace: {" a\t\r\n b\x0b": "a b", "a\xa0 b": "a\xa0 b", "": ""},
-    text.strip_markup: {"<p>a&amp;</p> b<br/>c": "a&amp; b c", "1 < 2 > 0 <>": "1 0 <>"},
+    text.strip_markup: {"<p>a&amp;</p> b<br/>c": "a&amp; b c", "1 < 2 > 0 <>é<<": "1 0 <>é<<"},
     text.text_words: {"A\xa0b-c <i>d</i> --": ["a", "bc", "idi"], "!": []},
     text.parse_name_set: {"{'B', 'A', 'B', ''}": ["A", "B"], "set()": [], "[a]": ["a"]},
     replies.parse_verdict: {

@@ -47,6 +47,16 @@ def test_a_diamond_has_two_paths_and_a_cycle_ends(spark):
     assert sorted(map("".join, column(paths, "path"))) == ["ab", "abd", "ac", "acd"]
 
 
+def test_paths_need_no_gate_and_go_on_past_a_stored_pass(spark):
+    depth = hierarchy.LINKS_PER_PASS
+    graph = links(spark, [*pairwise(range(depth + 1)), *((0, leaf) for leaf in "abc")])
+    edges = frame(spark, "drug_id string, disease_id string", ("A:1", "0"))
+    nodes = table(spark, "ontology_nodes")
+    paths = downfill.downfill_paths(edges, nodes, graph, fanout_limit=None)
+    chains = [">".join(map(str, range(end + 1))) for end in range(1, depth + 1)]
+    assert sorted(column(paths, "id_path")) == [*chains, "0>a", "0>b", "0>c"]
+
+
 def test_a_class_of_100_receives_but_does_not_pass_on(spark):
     tree = [
         ("top", "99"),

@@ -58,6 +58,20 @@ def test_running_one_step_or_changing_settings_outdates_later_steps(outputs):
     assert steps_that_ran(outputs) == {"numbers", "shifted"}
 
 
+def test_new_data_outdates_only_the_steps_that_depend_on_it(spark, outputs, tmp_path):
+    lines = tmp_path / "lines.txt"
+    steps = [
+        Step("lines", lambda: spark.read.text(str(lines)), reads=[str(lines)]),
+        Step("counted", lambda rows: rows.groupBy().count(), ["lines"]),
+        Step("unrelated", lambda: spark.range(1)),
+    ]
+    for text in ("a\n", "a\nb\n"):
+        lines.write_text(text)
+        tables = Build(outputs, steps).run()
+    assert_rows(tables["counted"], [(2,)])
+    assert steps_that_ran(outputs) == {"lines", "counted"}
+
+
 def test_a_step_names_its_missing_inputs(spark, tiny_dir, out):
     with pytest.raises(MissingTableError, match="pairs needs the saved output of mentions, links"):
         builds.build_pairs(spark, tiny_dir, out, step="pairs")
