@@ -140,6 +140,6 @@ def settings(spark, values):
 @contextmanager
 def computed_ahead(cases, compute):
     """A future per case. Jobs on small tables mostly wait, so several run at a time."""
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(8) as pool:
         yield {case: pool.submit(compute, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
