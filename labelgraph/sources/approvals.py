@@ -34,6 +34,7 @@ PMDA_HEADERS = {
     "text": "Indications",
 }
 EMA_PREAMBLE_ROWS = 8
+LAST_SHEET_ROW = 1 << 20
 
 NEVER_IN_UTF8 = "\ud800"
 
@@ -89,6 +90,8 @@ def _sheet_rows(sheet: Element, shared_strings: Iterable[Element]) -> Iterator[t
     row_no = 0
     for row in sheet.iter(ns + "row"):
         row_no = int(row.get("r", row_no + 1))
+        if not 1 <= row_no <= LAST_SHEET_ROW:
+            raise ValueError(f"a sheet has no row {row_no}")
         cells, column = {}, 0
         for cell in row.findall(ns + "c"):
             column = _column_number(cell.get("r", "")) or column + 1
@@ -101,27 +104,32 @@ def _sheet_rows(sheet: Element, shared_strings: Iterable[Element]) -> Iterator[t
         yield row_no, cells
 
 
+def workbook_rows(content: bytes) -> dict[int, Cells]:
+    """The rows of a workbook's first sheet by their numbers."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        return dict(_sheet_rows(*_first_sheet(book)))
+
+
 def _parse_workbook(_name: str, content: bytes, headers: Mapping[str, str], skip_rows: int) -> dict:
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as book:
-            rows = dict(_sheet_rows(*_first_sheet(book)))
+        rows = workbook_rows(content)
     except ZIP_ERRORS + XML_ERRORS:
         return {"status": "bad_workbook"}
     body = ((row_no, cells) for row_no, cells in rows.items() if row_no > skip_rows + 1)
     return _pick_records(rows.get(skip_rows + 1, {}), body, headers)
 
 
-def _csv_rows(text: str) -> Iterator[Cells]:
+def csv_rows(text: str, sep: str = ",") -> Iterator[Cells]:
     """The records of a CSV text. Only LF and CRLF end one, so a lone CR is hidden meanwhile."""
     csv.field_size_limit(max(csv.field_size_limit(), len(text)))
     lines = io.StringIO(re.sub("\r(?!\n)", NEVER_IN_UTF8, text), newline="")
-    for fields in filter(None, csv.reader(lines, strict=True)):
+    for fields in filter(None, csv.reader(lines, delimiter=sep, strict=True)):
         yield {at: field.replace(NEVER_IN_UTF8, "\r") for at, field in enumerate(fields)}
 
 
 def _parse_csv(_name: str, content: bytes, headers: Mapping[str, str]) -> dict:
     try:
-        rows = list(_csv_rows(content.decode("utf-8-sig")))
+        rows = list(csv_rows(content.decode("utf-8-sig")))
     except UnicodeDecodeError:
         return {"status": "bad_encoding"}
     except csv.Error:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from labelgraph.schemas import STRING, require_columns, struct
-from labelgraph.sources.stored import current_folder, marking_writer, next_folder
+from labelgraph.sources.stored import as_pattern, current_folder, marking_writer, next_folder
 
 COMMA = ","
 TAB = "\t"
@@ -56,20 +57,38 @@ def read_delimited(
     path: str,
     schema: T.StructType,
     sep: str = COMMA,
-    multi_line: bool = False,
+    multi_line: bool = True,
     null_token: str = "",
+    stream: DataStreamReader | None = None,
 ) -> DataFrame:
     """Read the declared columns, by header name, from files that another tool wrote.
 
-    The files may hold further columns in any order but must all have the same header. Set
-    `multi_line` only if values hold line breaks, since it stops Spark from splitting a file.
+    The files may hold further columns in any order but must all have the same header and line
+    ends. A record with too few or too many fields is an error. Turn `multi_line` off if no value
+    can hold a line break, so that Spark may split a file. With `stream`, that reader follows them.
     """
-    reader = spark.read.options(**DIALECT, enforceSchema=False, nullValue=null_token)
-    found = reader.csv(path, sep=sep, multiLine=multi_line)
+    options = DIALECT | {
+        "sep": sep,
+        "multiLine": multi_line,
+        "nullValue": null_token,
+        "mode": "FAILFAST",
+        "enforceSchema": False,
+        "columnPruning": False,
+    }
+    if multi_line and not _ends_lines_with_return(spark, path):
+        # Left to guess the line end, the parser would also rewrite carriage returns within values.
+        options["lineSep"] = "\n"
+    found = spark.read.options(**options).csv(path)
     require_columns(found, struct(**dict.fromkeys(schema.names, STRING)), path)
+    if stream:
+        found = stream.schema(found.schema).options(**options).csv(as_pattern(path))
     return found.select([F.col(f"`{field.name}`").cast(field.dataType) for field in schema])
 
 
+def _ends_lines_with_return(spark: SparkSession, path: str) -> bool:
+    return any(line.value.endswith("\r") for line in spark.read.text(path, lineSep="\n").head(1))
+
+
 def read_graph_file(
     spark: SparkSession,
     path: str,
@@ -79,7 +98,6 @@ def read_graph_file(
     sep: str = COMMA,
 ) -> DataFrame:
     """The edges of an outside knowledge graph, in the shape of the `graph_edges` table."""
-    edges = read_delimited(
-        spark, path, struct(**{drug_column: STRING, disease_column: STRING}), sep
-    )
+    schema = struct(**{drug_column: STRING, disease_column: STRING})
+    edges = read_delimited(spark, path, schema, sep, multi_line=False)
     return edges.toDF("drug", "disease").select(F.lit(graph_name).alias("graph_name"), "*")

@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import lzma
+import re
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from urllib.parse import quote
 from xml.etree import ElementTree
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from labelgraph.operators.joins import stack
+from labelgraph.sources import stored
+
 OK = "ok"
 
+HIDDEN_NAME = re.compile(r"/[._]|\._COPYING_(/|$)")
+
 # What `zipfile` raises for cut, corrupt, encrypted or unsupported archives.
 ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -41,20 +49,70 @@ def parse_xml(document: bytes | str) -> ElementTree.Element:
     return ElementTree.fromstring(document, ElementTree.XMLParser(target=_DoctypeRefusingBuilder()))
 
 
+def _fetch(path: str, length: int) -> bytes | None:
+    """A file's bytes, or None if it lies in a kind of store that only Spark can read."""
+    if length == 0:
+        return b""
+    try:
+        file_system, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), "/:@"))
+    except pa.ArrowInvalid:
+        return None
+    with file_system.open_input_file(location) as file:
+        return file.read()
+
+
+def _fetch_all(paths, lengths):
+    return pa.array(map(_fetch, paths.to_pylist(), lengths.to_pylist()), pa.binary())
+
+
+def _files_below(spark: SparkSession, root: str) -> DataFrame:
+    """`path, length, modificationTime, content` of every file, with bytes read by executors.
+
+    Spark's reader passes over empty files and names that start with `.` or `_`. If the store
+    counts more files than it finds, those are listed and fetched separately.
+    """
+    visible = stored.visible_files(spark, root)
+    if visible.count() == stored.count_files(spark, root):
+        return visible
+    skipped = [
+        file._asdict()
+        for file in stored.walk(spark, root)
+        if file.length == 0 or HIDDEN_NAME.search(file.path[len(root) :] or root[root.rfind("/") :])
+    ]
+    if not skipped:
+        return visible
+    listed = spark.createDataFrame(pa.Table.from_pylist(skipped))
+    content = F.arrow_udf(_fetch_all, "binary")("path", "length")
+    spread = listed.repartition(min(len(skipped), spark.sparkContext.defaultParallelism), "path")
+    return visible.unionByName(spread.withColumn("content", content))
+
+
 def read_files(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
     """Every file below the folders: `file_id, folder, file_name, received_at, content`.
 
-    `file_id` is a hash of the path, so it stays the same when other files are added. Spark does
-    not list empty files or names that start with `.` or `_`.
+    `file_id` is a hash of the path within its folder and of that folder's place in the list. So it
+    stays the same when other files are added or the folder is moved.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load([folders] if isinstance(folders, str) else list(folders)).select(
-        F.xxhash64("path").alias("file_id"),
-        F.regexp_extract("path", "^(.*)/", 1).alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("received_at"),
-        "content",
-    )
+
+    def read(number: int, folder: str) -> DataFrame:
+        root = stored.qualified(spark, folder)
+        relative = F.substr("path", F.lit(len(root) + 1))
+        return _files_below(spark, root).select(
+            F.xxhash64(relative, F.lit(number)).alias("file_id"),
+            F.regexp_extract("path", "^(.*)/", 1).alias("folder"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("modificationTime").alias("received_at"),
+            "content",
+        )
+
+    folders = [folders] if isinstance(folders, str) else folders
+    return stack(read(number, folder) for number, folder in enumerate(folders))
+
+
+def stamp_folders(spark: SparkSession, folders: Sequence[str]) -> list[tuple]:
+    """A value that changes whenever a file below the folders does, hidden ones included."""
+    roots = [stored.qualified(spark, folder) for folder in folders]
+    return [stored.stamp_files(_files_below(spark, root)) for root in roots]
 
 
 def parse_files(
@@ -71,7 +129,7 @@ def parse_files(
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch["file_name"], batch["content"])
-            rows = [parse(name.as_py(), content.as_py()) for name, content in pairs]
+            rows = [parse(name.as_py(), content.as_py() or b"") for name, content in pairs]
             parsed = pa.RecordBatch.from_pylist(rows, arrow_schema)
             columns = batch.select(kept_names).columns + parsed.columns
             yield pa.RecordBatch.from_arrays(columns, kept_names + arrow_schema.names)

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from labelgraph.runtime import scratch_folder, side_by_side
 from labelgraph.schemas import TABLES, require_columns
 from labelgraph.sources.approvals import approval_files_in
 from labelgraph.sources.delimited import COMMA, TAB, read_delimited, write_delimited
 from labelgraph.sources.labels import label_archives_in
-from labelgraph.sources.stored import exists, read_table, write_table
+from labelgraph.sources.stored import as_pattern, current_version, exists, read_table, write_table
 
 SUFFIXES = {TAB: "tsv", COMMA: "csv"}
 
+# Tables whose values cannot hold a line break, so that their text files can be split.
+ONLY_IDENTIFIERS = ("ontology_edges", "graph_edges")
+
 # By default a stream skips files that are a week older than the newest it has seen.
 ANY_AGE = "36500d"
 
@@ -24,37 +29,59 @@ ANY_AGE = "36500d"
 class Inputs:
     """A folder that holds each input table as `NAME.parquet`, a file or a folder of files.
 
-    Tables are read with their declared schemas. With `check`, the files' own schema is first
-    compared with the declared one, so that a missing column is an error rather than nulls. A table
-    that is published as text, like the ontology, may be `NAME.tsv` or `NAME.csv` instead.
+    A table may also be `NAME.tsv` or `NAME.csv`, the result `NAME` of an earlier job, or lie
+    wherever `elsewhere` says. It is read with its declared schema, and a column that the files
+    lack is an error.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, check: bool = False):
+    def __init__(
+        self, spark: SparkSession, folder: str, elsewhere: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.check = check
+        self.elsewhere = dict(elsewhere or {})
+        self._checked: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, self.check)
+        return self._read(name)
 
     def require(self, *names: str) -> None:
         """Raise unless each of these tables is there and has its declared columns."""
-        side_by_side(self.spark, *(partial(self._read, name, check=True) for name in names))
+        side_by_side(self.spark, *(partial(self._read, name) for name in names))
 
     def path(self, name: str) -> str:
         """Where the table of that name is kept."""
+        if name in self.elsewhere:
+            return self.elsewhere[name]
         paths = [f"{self.folder}/{name}.{suffix}" for suffix in ("parquet", *SUFFIXES.values())]
-        return next((path for path in paths if exists(self.spark, path)), paths[0])
+        for path in paths:
+            if exists(self.spark, path):
+                return path
+        saved = current_version(self.spark, f"{self.folder}/{name}")
+        return saved.folder if saved else paths[0]
 
-    def _read(self, name: str, check: bool) -> DataFrame:
+    def _read(self, name: str, stream: DataStreamReader | None = None) -> DataFrame:
         path, schema = self.path(name), TABLES[name]
         for sep, suffix in SUFFIXES.items():
-            if path.endswith(suffix):
-                return read_delimited(self.spark, path, schema, sep)
-        if check:
-            require_columns(self.spark.read.parquet(path), schema, name)
+            if path.endswith(f".{suffix}"):
+                multi_line = name not in ONLY_IDENTIFIERS
+                return read_delimited(self.spark, path, schema, sep, multi_line, stream=stream)
+        self._check(name, path)
+        if stream:
+            return stream.schema(schema).parquet(as_pattern(path))
         return self.spark.read.schema(schema).parquet(path)
 
+    def _check(self, name: str, path: str) -> None:
+        if path in self._checked:
+            return
+        try:
+            require_columns(self.spark.read.parquet(path), TABLES[name], name)
+            self._checked.add(path)
+        except AnalysisException as error:
+            # A folder that has no files yet is an empty table.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+
     def label_archives(self, folders: str | Sequence[str] | None = None) -> DataFrame:
         """The zip files below `folders` or, without any, the `label_archives` table."""
         return label_archives_in(self.spark, folders) if folders else self["label_archives"]
@@ -67,10 +94,8 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of the files that are added to it."""
-        reader = self.spark.readStream.schema(TABLES[name]).option("maxFileAge", ANY_AGE)
-        # A stream accepts a single file only through a pattern, hence the braces.
-        pattern = f"{self.folder}/{{{name}}}.parquet"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        options = {"maxFileAge": ANY_AGE, "maxFilesPerTrigger": files_per_batch}
+        return self._read(name, self.spark.readStream.options(**options))
 
 
 class Outputs:
@@ -103,6 +128,10 @@ class Outputs:
         self.export(name, saved, sep)
         return saved
 
+    def has(self, name: str) -> bool:
+        """Whether a table of that name has been saved."""
+        return current_version(self.spark, self.path(name)) is not None
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a saved table."""
         return read_table(self.spark, self.path(name))

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FINISHED_MARKER = "_SUCCESS"
@@ -31,6 +33,14 @@ class Version(NamedTuple):
     folder: str
 
 
+class ListedFile(NamedTuple):
+    """A file, under the names that Spark's reader of whole files uses."""
+
+    path: str
+    length: int
+    modificationTime: datetime
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path of a location, so that any store Spark reads will do."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -43,24 +53,65 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """The number of files and bytes at `path`: a cheap way to notice that its data has changed."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def as_pattern(path: str) -> str:
+    """A pattern that matches just this path. A stream accepts a single file only in that form."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{{{name}}}"
+
+
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files at or below `path`, hidden and empty ones included."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
+def walk(spark: SparkSession, path: str) -> Iterator[ListedFile]:
+    """Every file at or below `path`, hidden and empty ones included."""
+    file_system, location = _locate(spark, path)
+    for entry in file_system.listStatus(location):
+        name = entry.getPath().toString()
+        if entry.isDirectory():
+            yield from walk(spark, name)
+        else:
+            changed = datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
+            yield ListedFile(name, entry.getLen(), changed)
+
+
+def visible_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files at or below `path` that Spark's readers see, as `ListedFile` with `content`."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
+def stamp_files(files: DataFrame) -> tuple:
+    """The number of listed files, and a hash of each one's path, length and time."""
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*ListedFile._fields))).first())
+
+
+def stamp(spark: SparkSession, path: str) -> tuple | None:
+    """A value that changes whenever a file of the table at `path` is added, removed or written."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
-    content = file_system.getContentSummary(location)
-    return content.getFileCount(), content.getLength()
+    if file_system.getFileStatus(location).isDirectory():
+        return stamp_files(visible_files(spark, path))
+    return tuple(walk(spark, path))
 
 
-def mark_finished(spark: SparkSession, folder: str) -> None:
+def mark_finished(spark: SparkSession, folder: str, marker: str = FINISHED_MARKER) -> None:
     """Publish a version that was filled by several writes."""
-    file_system, marker = _locate(spark, f"{folder}/{FINISHED_MARKER}")
-    file_system.create(marker).close()
+    file_system, location = _locate(spark, f"{folder}/{marker}")
+    file_system.create(location).close()
 
 
-def is_finished(spark: SparkSession, version: Version) -> bool:
+def is_finished(spark: SparkSession, version: Version, marker: str = FINISHED_MARKER) -> bool:
     """Whether the write of this version ran to its end."""
-    return exists(spark, f"{version.folder}/{FINISHED_MARKER}")
+    return exists(spark, f"{version.folder}/{marker}")
 
 
 def list_versions(spark: SparkSession, path: str) -> list[Version]:

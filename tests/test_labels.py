@@ -112,6 +112,23 @@ def test_archives_are_read_from_nested_folders_which_stay_unchanged(spark, tmp_p
     assert left == contents
 
 
+def test_hidden_and_empty_files_get_a_row_wherever_their_folder_lies(spark, tmp_path):
+    good = label_zip(ingredients=["a"])
+    names = ["ok.zip", "_ok.zip", ".ok.zip", "_in 50%/é #1.zip", "._c.zip", "empty.zip"]
+    first, second = tmp_path / "here", tmp_path / "_elsewhere" / "a b"
+    for path in (folder / name for folder in (first, second) for name in names):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"" if path.name == "empty.zip" else good)
+    here, there = (
+        read_label_archives(label_archives_in(spark, str(folder))).drop("folder", "received_at")
+        for folder in (first, second)
+    )
+    statuses = ["ok", "ok", "ok", "ok", "ignored", "bad_zip"]
+    expected = [(name.rpartition("/")[2], status) for name, status in zip(names, statuses)]
+    assert_rows(here.select("file_name", "status"), expected)
+    assert_rows(here, there)
+
+
 def test_mining_writes_its_quarantine_and_counts(spark, sample_dir, out):
     mined = dicts(files.mine_labels(spark, sample_dir, out))
     failed = [(row["archive_id"], row["status"]) for row in mined if row["status"] != "ok"]

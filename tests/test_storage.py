@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from labelgraph import runtime
+from labelgraph.queries import merging, streams
 from labelgraph.queries.hierarchy import subclass_graph
 from labelgraph.schemas import STRING, SchemaError, struct
 from labelgraph.sources import delimited, stored
@@ -118,7 +119,34 @@ def test_checked_inputs_name_every_difference(spark, tmp_path):
         str(tmp_path / "ontology_edges.parquet")
     )
     with pytest.raises(SchemaError, match="predicate is missing; object is int, not string"):
-        Inputs(spark, str(tmp_path), check=True)["ontology_edges"]
+        Inputs(spark, str(tmp_path))["ontology_edges"]
+
+
+def test_a_missing_column_is_an_error_before_anything_is_written(spark, tiny_dir, tmp_path, out):
+    rows = Inputs(spark, tiny_dir)["linked_rows"]
+    rows.drop("drug_id").write.parquet(str(tmp_path / "linked_rows.parquet"))
+    for job in (merging.training_pairs, streams.stream_merged_list):
+        with pytest.raises(SchemaError, match="drug_id is missing"):
+            job(spark, str(tmp_path), out)
+    assert not Path(out).exists()
+
+
+def test_an_exported_table_gives_jobs_and_streams_the_same_rows(spark, awkward_dir, tmp_path, out):
+    rows = Inputs(spark, awkward_dir)["linked_rows"]
+    (tmp_path / "linked_rows.tsv").symlink_to(delimited.write_delimited(rows, out))
+    assert rows.where(F.col("text").contains("\n")).count() > 0
+    assert_rows(Inputs(spark, tmp_path)["linked_rows"], rows.replace("", None))
+    for job in (merging.dedupe_edges, streams.stream_merged_list):
+        assert_rows(job(spark, tmp_path), job(spark, awkward_dir).replace("", None))
+
+
+def test_foreign_text_tables_may_hold_line_breaks_but_no_broken_records(spark, tmp_path):
+    nodes = tmp_path / "ontology_nodes.csv"
+    nodes.write_bytes(b'name,id,category\r\n"two\nlines",A:1,x\r\n')
+    assert_rows(Inputs(spark, tmp_path)["ontology_nodes"], [("A:1", "x", "two\nlines")])
+    nodes.write_bytes(b"name,id,category\ntwo\nlines,A:1,x\n")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        Inputs(spark, tmp_path)["ontology_nodes"].select("name").collect()
 
 
 def test_intermediate_rows_go_to_the_shared_folder(spark):
