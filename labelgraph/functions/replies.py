@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from labelgraph.functions import ColumnOrName, as_column
 from labelgraph.functions.text import strip_ascii
 
 CODE_FENCE = r"\A```json|```\z"
-END_MARK = "end of the framed text"
+ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parse_verdict(reply: ColumnOrName) -> Column:
@@ -23,16 +23,21 @@ def strip_code_fence(reply: ColumnOrName) -> Column:
     return F.regexp_replace(strip_ascii(reply), CODE_FENCE, "")
 
 
-def parse_whole_json(text: ColumnOrName) -> Column:
+def parse_whole_json(spark: SparkSession, text: ColumnOrName) -> Column:
     """The text as a variant, or null unless all of it is exactly one JSON value.
 
     Spark stops reading after the first value and ignores what follows. So the text is parsed as
-    the first of two array elements; the second is reached only if nothing trails the value.
+    the first of two array elements; the second is reached only if nothing trails the value. It is
+    the text's own digest, which the text cannot hold.
+
+    Of repeated keys the last counts. Spark offers that only as a session setting, which this sets.
     """
-    framed = json_elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))))
+    spark.conf.set(ALLOW_REPEATED_KEYS, True)
+    mark = F.md5(text)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
     complete = F.filter(
-        F.array(framed),
-        lambda pair: (F.size(pair) == 2) & (F.get(pair, 1).cast("string") == END_MARK),
+        F.array(json_elements(framed)),
+        lambda pair: (F.size(pair) == 2) & (F.get(pair, 1).cast("string") == mark),
     )
     return F.get(F.get(complete, 0), 0)
 

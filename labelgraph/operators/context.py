@@ -55,7 +55,8 @@ def parse_context(rows: DataFrame, column: str = "context") -> DataFrame:
 
     They are null if any part of the answer has another shape, rather than guessed at.
     """
-    parsed = rows.withColumn("entries", parse_whole_json(strip_code_fence(column)))
+    answer = parse_whole_json(rows.sparkSession, strip_code_fence(column))
+    parsed = rows.withColumn("entries", answer)
     listed = parsed.withColumn("entries", F.coalesce(json_elements("entries"), F.array("entries")))
     return listed.withColumn(
         "entries", F.when(F.forall("entries", _is_entry), F.col("entries").try_cast(ENTRIES))

@@ -9,7 +9,7 @@ from labelgraph.functions import computed_once
 from labelgraph.functions.text import has_text, strip_unicode
 from labelgraph.operators import questions
 from labelgraph.operators.call_log import succeeded
-from labelgraph.operators.cleaning import EXTRACTION_ERROR, clean_terms, is_term
+from labelgraph.operators.cleaning import EXTRACTION_ERROR, clean_terms, drop_sentinels, is_term
 from labelgraph.operators.counts import stage_yield
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.joins import stack
@@ -41,7 +41,7 @@ def explode_mentions(rows: DataFrame, column: str = "disease_list") -> DataFrame
 
     Lists that are null, the error marker or `None` give no rows.
     """
-    listed = rows.where((F.col(column) != EXTRACTION_ERROR) & (strip_unicode(column) != "None"))
+    listed = drop_sentinels(rows, column, [EXTRACTION_ERROR]).where(strip_unicode(column) != "None")
     return (
         listed.select("*", F.posexplode(_items(column)).alias("pos", "disease_name"))
         .drop(column)

@@ -27,7 +27,8 @@ def parse_lookup_responses(rows: DataFrame, column: str = "response") -> DataFra
     row, both with rank 0.
     """
     kept = [name for name in rows.columns if name != column]
-    parsed = rows.select(*kept, json_elements(parse_whole_json(column)).alias("_hits"))
+    reply = parse_whole_json(rows.sparkSession, column)
+    parsed = rows.select(*kept, json_elements(reply).alias("_hits"))
     hits = F.when(F.forall("_hits", is_json_object), F.col("_hits"))
     checked = parsed.withColumn("_hits", hits)
     status = F.when(F.col("_hits").isNull(), "error").when(F.size("_hits") == 0, "no_match")
@@ -54,7 +55,8 @@ def parse_normalizer_responses(
     preferred id for the curie.
     """
     kept = [name for name in rows.columns if name != column]
-    parsed = rows.select(*kept, json_members(parse_whole_json(column)).alias("_entries"))
+    reply = parse_whole_json(rows.sparkSession, column)
+    parsed = rows.select(*kept, json_members(reply).alias("_entries"))
     entry = F.try_element_at("_entries", curie)
     identifier = json_string(json_field(entry, "id.identifier"))
     label = json_string(json_field(entry, "id.label"))

@@ -35,8 +35,8 @@ def test_json_must_be_one_whole_value(spark):
     cases = {
         '{"a": 1}': '{"a":1}', " [] ": "[]", '{"a": 1} ok': None, "1, 2": None, "1]": None, "": None
     }
-    parsed = frame(spark, "x string", *cases).select("x", F.to_json(replies.parse_whole_json("x")))
-    assert_rows(parsed, list(cases.items()))
+    parsed = F.to_json(replies.parse_whole_json(spark, "x"))
+    assert_rows(frame(spark, "x string", *cases).select("x", parsed), list(cases.items()))
 
 
 def test_edit_distance_is_the_levenshtein_distance(spark):
