@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,16 @@ def unanswered(requests: DataFrame, log: DataFrame, *tasks: str) -> DataFrame:
     return requests.dropDuplicates(CALL).join(answered, CALL, "left_anti")
 
 
+def replies_hash() -> Column:
+    """An aggregate that changes whenever one of a group's replies does."""
+    return F.sum(F.xxhash64(*CALL, "reply_id", "response").cast("decimal(28, 0)"))
+
+
+def stamp_replies(log: DataFrame, *tasks: str) -> dict[str, Decimal]:
+    """The `replies_hash` of each of these tasks."""
+    return dict(log.where(F.col("task").isin(*tasks)).groupBy("task").agg(replies_hash()).collect())
+
+
 def attach_responses(rows: DataFrame, results: DataFrame, key: str = "request_key") -> DataFrame:
     """Attach offline batch results to rows by key, so that their order cannot matter.
 

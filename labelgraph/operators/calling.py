@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -37,8 +38,8 @@ class CallPolicy:
     """How hard a backend may be pressed.
 
     At most `tasks * threads` calls are open at once and, retries included, at most `per_minute`
-    start in a minute across the cluster. Replies are stored every `calls_per_save` requests, so a
-    stopped job loses no more than that.
+    start in a minute across the cluster. Replies are stored after as many requests as that rate
+    allows in `minutes_per_save`, or `calls_per_save` if fewer, so a stopped job loses no more.
     """
 
     attempts: int = 3
@@ -47,6 +48,7 @@ class CallPolicy:
     threads: int = 5
     per_minute: float | None = 200
     calls_per_save: int = 100_000
+    minutes_per_save: float = 5
 
     def __post_init__(self):
         if min(self.attempts, self.tasks, self.threads, self.calls_per_save) < 1:
@@ -54,6 +56,11 @@ class CallPolicy:
         if self.per_minute is not None and self.per_minute <= 0:
             raise ValueError("per_minute must be positive, or None for no limit")
 
+    def instalment(self) -> int:
+        """How many requests are sent between two saves."""
+        in_time = self.per_minute * self.minutes_per_save if self.per_minute else math.inf
+        return max(int(min(self.calls_per_save, in_time)), 1)
+
 
 @dataclass(frozen=True)
 class HttpService:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import threading
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelgraph.operators.call_log import CALL, latest_answers, unanswered
+from labelgraph.operators.call_log import CALL, latest_answers, stamp_replies, succeeded, unanswered
 from labelgraph.operators.calling import Backend, CallPolicy, call_backend
 from labelgraph.operators.joins import attach
-from labelgraph.operators.questions import PROMPTS, Question
-from labelgraph.runtime import materialize_measured
+from labelgraph.operators.questions import PROMPTS, Prompts, Question
+from labelgraph.runtime import materialize, materialize_measured
 from labelgraph.schemas import TABLES
 from labelgraph.sources.incremental import append_batch, read_batches
 
@@ -26,7 +26,8 @@ class Responder:
     Rows only ever see stored replies, so recomputing them repeats no call, and a later run sends
     only what failed. A task that is lost before its replies are stored calls again.
 
-    Replies are keyed by task and request: use a new `store` for a new model or new `prompts`.
+    Replies are keyed by task and request. A task whose template `prompts` changes is logged as
+    `TASK@DIGEST`, so no answer serves another prompt. Use a new `store` for a new model.
     """
 
     def __init__(
@@ -35,7 +36,7 @@ class Responder:
         backend: Backend | None = None,
         store: str | None = None,
         policy: CallPolicy = CallPolicy(),
-        prompts: Mapping[str, str] | None = None,
+        prompts: Prompts | None = None,
     ):
         if backend is not None and store is None:
             raise ValueError("a backend needs a store for its replies")
@@ -44,6 +45,7 @@ class Responder:
         self.store = store
         self.policy = policy
         self.prompts = {**PROMPTS, **(prompts or {})}
+        self.failed_tasks: set[str] = set()
         self._calling = threading.Lock()
 
     def log(self) -> DataFrame:
@@ -53,6 +55,22 @@ class Responder:
         stored = read_batches(self.recorded.sparkSession, self.store, TABLES["replies"])
         return self.recorded.unionByName(stored)
 
+    def given_replies(self) -> DataFrame:
+        """The successful replies that can change between runs without this responder asking."""
+        return (self.recorded if self.backend else self.log()).where(succeeded())
+
+    def stamp(self) -> dict[str, object]:
+        """For each task, a value that changes with its `given_replies`."""
+        stamps = stamp_replies(self.given_replies(), *map(self.logged_as, self.prompts))
+        return {task: stamps.get(self.logged_as(task)) for task in self.prompts}
+
+    def logged_as(self, task: str) -> str:
+        """The name of a task in the log."""
+        template = self.prompts.get(task)
+        if template == PROMPTS.get(task):
+            return task
+        return f"{task}@{hashlib.sha256(template.encode()).hexdigest()[:12]}"
+
     def ask(
         self, rows: DataFrame, question: Question, answer: str = "answer", origin: str | None = None
     ) -> DataFrame:
@@ -62,9 +80,15 @@ class Responder:
         `called` for just now, or is missing after an `error`.
         """
         first_new_id = self._call_missing(rows, question) if self.backend else None
-        answers = latest_answers(self.log(), *question.tasks).toDF(*CALL, "_reply_id", answer)
-        keyed = rows.withColumns({"_task": question.task, "_request": question.request})
-        answered = attach(keyed, answers, {"_task": "task", "_request": "request"})
+        answers = latest_answers(self.log(), *map(self.logged_as, question.tasks))
+        # Rows that ask nothing match nothing. They keep their partition instead of sharing a key.
+        own_partition = F.spark_partition_id().cast("string")
+        keyed = rows.withColumn("_request", question.request).withColumn(
+            "_task", F.nvl2("_request", self._logged_task(question), own_partition)
+        )
+        answered = attach(
+            keyed, answers.toDF("_task", "_request", "_reply_id", answer), ["_task", "_request"]
+        )
         if origin:
             reply_id = F.col("_reply_id")
             kind = F.when(reply_id.isNull(), "error").when(
@@ -73,27 +97,62 @@ class Responder:
             answered = answered.withColumn(origin, kind.otherwise("cached"))
         return answered.drop("_task", "_request", "_reply_id")
 
+    def remember(self, task: str, results: DataFrame) -> None:
+        """Add replies that were obtained elsewhere to the store, unless the log has them.
+
+        `results` holds `reply_id, request, status, response`. Of those with the same request and
+        status, the one with the greatest id counts, and without ids the greatest response.
+        """
+        last = F.max(F.struct("reply_id", "response"))["response"].alias("response")
+        offered = results.groupBy("request", "status").agg(last).select(
+            F.struct(F.lit(self.logged_as(task)).alias("task"), "*").alias("reply")
+        )
+        with self._calling:
+            logged = self.log().select(F.struct(*CALL, "status", "response").alias("reply"))
+            unknown = offered.join(logged, "reply", "left_anti").select("reply.*")
+            new, n_new = materialize_measured(unknown, "replies", F.count("*"))
+            if n_new:
+                timing = {"replied_at": F.now(), "latency_ms": F.lit(None).cast("int")}
+                self._store(new.withColumns(timing), self._next_id())
+
+    def _logged_task(self, question: Question) -> Column:
+        named = (F.when(question.task == task, self.logged_as(task)) for task in question.tasks)
+        return F.coalesce(*named)
+
     def _call_missing(self, rows: DataFrame, question: Question) -> int | None:
         """Store replies to the unanswered requests. Returns the least new `reply_id`, if any."""
         requests = rows.select(
-            question.task.alias("task"),
+            self._logged_task(question).alias("task"),
             question.request.alias("request"),
             question.prompt(self.prompts).alias("prompt"),
-        )
+        ).dropna(subset=CALL)
         # Steps that run side by side take turns, so that together they keep to the rate limit.
         with self._calling:
-            missing = unanswered(requests.dropna(subset=CALL), self.log(), *question.tasks)
-            pending, n_pending = materialize_measured(missing, "requests", F.count("*"))
-            n_saves = math.ceil(n_pending / self.policy.calls_per_save)
-            first_ids = [
-                self._call_and_store(pending.where(F.pmod(F.xxhash64(*CALL), n_saves) == save))
-                for save in range(n_saves)
-            ]
-        return min(first_ids, default=None)
-
-    def _call_and_store(self, requests: DataFrame) -> int:
-        first_id = self.log().agg(F.coalesce(F.max("reply_id"), F.lit(0)) + 1).first()[0]
-        replies = call_backend(requests, self.backend, self.policy)
-        reply_id = F.monotonically_increasing_id() + first_id
-        append_batch(replies.select(reply_id.alias("reply_id"), "*"), self.store, first_id)
+            missing = unanswered(requests, self.log(), *map(self.logged_as, question.tasks))
+            pending, n_open = materialize_measured(missing, "requests", F.count("*"))
+            if n_open == 0:
+                return None
+            first_id = next_id = self._next_id()
+            for instalment in in_instalments(pending, math.ceil(n_open / self.policy.instalment())):
+                stored = self._store(call_backend(instalment, self.backend, self.policy), next_id)
+                last_id, n_answered = stored.agg(F.max("reply_id"), F.count_if(succeeded())).first()
+                next_id, n_open = (last_id or next_id) + 1, n_open - n_answered
+            if n_open:
+                self.failed_tasks.update(question.tasks)
         return first_id
+
+    def _next_id(self) -> int:
+        return self.log().agg(F.coalesce(F.max("reply_id"), F.lit(0)) + 1).first()[0]
+
+    def _store(self, replies: DataFrame, first_id: int) -> DataFrame:
+        reply_id = F.monotonically_increasing_id() + first_id
+        return append_batch(replies.select(reply_id.alias("reply_id"), "*"), self.store)
+
+
+def in_instalments(requests: DataFrame, n_instalments: int) -> list[DataFrame]:
+    """The requests in that many parts of about equal size, each of which reads its own files."""
+    if n_instalments == 1:
+        return [requests]
+    numbered = requests.withColumn("instalment", F.pmod(F.xxhash64(*CALL), n_instalments))
+    stored = materialize(numbered.repartition("instalment"), "instalments", "instalment")
+    return [stored.where(F.col("instalment") == number) for number in range(n_instalments)]

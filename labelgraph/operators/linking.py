@@ -95,18 +95,21 @@ def verify_links(hits: DataFrame, model: Responder) -> DataFrame:
     return judged.fillna(False, "verified")
 
 
+def _of_doubted_names(rows: DataFrame, links: DataFrame) -> DataFrame:
+    return attach(rows, links.where("NOT verified").select(*NAME), NAME, "left_semi")
+
+
 def rerank_links(links: DataFrame, candidates: DataFrame, model: Responder) -> DataFrame:
     """Add `chosen_id`: `first_id` if it is verified, else the model's pick among the candidates.
 
-    Only unverified names are asked about. A reply that is not a candidate counts as no choice.
+    Only unverified names get a menu. A reply that is not a candidate counts as no choice.
     """
-    offered = links.join(lookup.format_candidates(candidates), NAME, "left")
-    doubted = F.when(~F.col("verified") & F.col("curies").isNotNull(), F.col("name"))
-    replies = model.ask(offered, questions.by_entity_type("choose", doubted))
+    menus = lookup.format_candidates(_of_doubted_names(candidates, links))
+    replies = model.ask(menus, questions.by_entity_type("choose", "name"))
     pick = strip_ascii("answer")
-    was_offered = F.array_contains("curies", pick)
-    chosen = F.when(F.col("verified"), F.col("first_id")).when(was_offered, pick)
-    return replies.select(*links.columns, chosen.alias("chosen_id"))
+    picks = replies.where(F.array_contains("curies", pick)).select(*NAME, pick.alias("pick"))
+    chosen = F.when(F.col("verified"), F.col("first_id")).otherwise(F.col("pick"))
+    return links.join(picks, NAME, "left").select(*links.columns, chosen.alias("chosen_id"))
 
 
 def with_link_status(links: DataFrame) -> DataFrame:
@@ -131,11 +134,12 @@ def link_entities(
     The first hit under prefix search is kept if the model verifies it. Otherwise the model
     chooses among `k` candidates found without prefix search. The choice is then normalized.
     """
-    matches = materialize(lookup.match_concepts(names, lexicon, k, prefix=True), "matches")
+    matches = materialize(lookup.match_concepts(names.select(NAME), lexicon, k, True), "matches")
     hits = lookup.rank_concepts(matches, k=1, prefix=True)
     first = hits.selectExpr(*NAME, "curie AS first_id", "label AS first_label")
-    verified = verify_links(names.join(first, NAME, "left"), model)
-    chosen = rerank_links(verified, lookup.rank_concepts(matches, k), model)
+    verified = materialize(verify_links(names.join(first, NAME, "left"), model), "verified")
+    candidates = lookup.rank_concepts(_of_doubted_names(matches, verified), k)
+    chosen = rerank_links(verified, candidates, model)
     normalized = normalize_ids(chosen, "chosen_id", equivalences, "final_id", "final_label")
     return with_link_status(normalized)
 
@@ -199,7 +203,5 @@ def judge_sufficiency(rows: DataFrame, model: Responder) -> DataFrame:
     """Per disease name and label: does the label keep every critical detail of the name?"""
     named = ["disease_name", "disease_label"]
     pairs = rows.dropna(subset=named).groupBy(*named).agg(F.count("*").alias("n_rows"))
-    question = questions.about(
-        "sufficient", pair_key(*named), name="disease_name", label="disease_label"
-    )
-    return model.ask(pairs, question).withColumn("sufficient", parse_verdict("answer"))
+    judged = model.ask(pairs, questions.sufficiency())
+    return judged.withColumn("sufficient", parse_verdict("answer"))

@@ -88,13 +88,18 @@ def prefix_matches(names: DataFrame, synonyms: DataFrame) -> DataFrame:
     """The `name, synonym` pairs in which the name is a start of the synonym that ends mid-word.
 
     Each such start is looked up among the names, so nothing is compared in vain and the work
-    grows with the lexicon's length. Starts made of whole words are among the word matches.
+    grows with the lexicon's length. A start travels as two hashes, and texts are fetched and
+    checked only for the hits. Starts made of whole words are among the word matches.
     """
-    cuts = synonyms.selectExpr("*", "explode(sequence(1, length(synonym) - 1)) AS cut")
+    keyed = synonyms.withColumn("synonym_key", F.xxhash64(*SYNONYM))
+    cuts = keyed.selectExpr("*", "explode(sequence(1, length(synonym) - 1)) AS cut")
     starts = cuts.where("NOT contains(substr(synonym, cut, 2), ' ')").selectExpr(
-        "entity_type", "left(synonym, cut) AS name", "synonym"
+        "xxhash64(left(synonym, cut), entity_type) AS start_key", "synonym_key"
     )
-    return attach(starts, names, NAME, "left_semi")
+    wanted = names.withColumn("start_key", F.xxhash64(*BY_NAME))
+    hits = attach(starts, wanted, ["start_key"], "inner")
+    pairs = attach(hits, keyed, ["synonym_key", "entity_type"], "inner")
+    return pairs.where("startswith(synonym, name)").select(*NAME, "synonym")
 
 
 def match_synonyms(names: DataFrame, lexicon: DataFrame, prefix: bool = False) -> DataFrame:

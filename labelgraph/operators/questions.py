@@ -17,6 +17,9 @@ from labelgraph.functions.identifiers import pair_key
 from labelgraph.functions.text import digest, has_text, render
 from labelgraph.schemas import CONTRAINDICATION, ENTITY_TYPES, INDICATION, RELATIONS
 
+# Templates by task.
+Prompts = Mapping[str, str]
+
 BRACKET_LIST = "bracket_list"
 CONTEXT = "context"
 DRUG_TAGS = {"is_allergen": "allergen", "is_diagnostic_agent": "diagnostic"}
@@ -87,7 +90,7 @@ class Question(NamedTuple):
     request: Column
     values: Mapping[str, ColumnOrName] = {}
 
-    def prompt(self, templates: Mapping[str, str]) -> Column:
+    def prompt(self, templates: Prompts) -> Column:
         """The row's task's template, filled from `values` and the row's columns."""
         filled = (F.when(self.task == t, render(templates[t], **self.values)) for t in self.tasks)
         return F.coalesce(*filled)
@@ -125,3 +128,8 @@ def listed_diseases(bracketed: Column) -> Question:
 def same_concept(name: str, label: str) -> Question:
     """Do a name and a label mean the same drug or disease?"""
     return by_entity_type("verify", pair_key(name, label), name=name, label=label)
+
+
+def sufficiency(name: str = "disease_name", label: str = "disease_label") -> Question:
+    """Does the ontology's label keep every critical detail of the name?"""
+    return about("sufficient", pair_key(name, label), name=name, label=label)

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from labelgraph.operators import questions
 from labelgraph.operators.joins import attach, salted_join
 from labelgraph.queries import extraction, files, linking, merging, reports
-from tests.support import assert_rows, column, settings
+from tests.support import assert_rows, column, recorded, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -42,6 +43,14 @@ def test_a_lookup_in_a_grouped_table_splits_a_hot_key(spark):
         assert largest_share(attach(rows, totals, ["key"], "inner")) < 0.1
 
 
+def test_rows_that_ask_nothing_share_no_key(spark):
+    rows = spark.range(0, 1000, numPartitions=50).selectExpr("id", "if(id = 0, 'a', NULL) AS name")
+    model = recorded(spark, ("allergen", "a", "TRUE"))
+    with settings(spark, NO_BROADCAST | NO_COALESCING):
+        answered = model.ask(rows, questions.about("allergen", "name"))
+        assert largest_share(answered.where("answer IS NULL")) < 0.3
+
+
 def test_a_salted_join_spreads_a_key_that_multiplies(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 100, 0, id) AS key")
     partners = spark.range(3000).selectExpr("if(id < 300, 0, id) AS key", "id AS partner")
