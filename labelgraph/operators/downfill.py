@@ -18,18 +18,22 @@ NARROW_CLASS_CHILDREN = 3
 NARROW_SEED_CHILDREN = 4
 
 
+def as_heirs(ancestry: DataFrame) -> DataFrame:
+    """A closure as `disease_id, heir, depth`."""
+    return ancestry.selectExpr("ancestor AS disease_id", "descendant AS heir", "depth")
+
+
 def inheritance(
     ontology_edges: DataFrame, fanout_limit: int = hierarchy.BROAD_CLASS_CHILDREN
 ) -> DataFrame:
     """Each `disease_id` with every `heir`: a subclass that is reached through no broad class."""
     links = hierarchy.subclass_links(ontology_edges)
-    reach = hierarchy.descendants(links, fanout_limit=fanout_limit)
-    return reach.selectExpr("ancestor AS disease_id", "descendant AS heir")
+    return as_heirs(hierarchy.descendants(links, fanout_limit=fanout_limit))
 
 
 def pass_down(edges: DataFrame, heirs: DataFrame) -> DataFrame:
     """A copy of each edge for every heir of its disease, with the heir as `disease_id`."""
-    copies = salted_join(edges, heirs, "disease_id", spread_by="drug_id")
+    copies = salted_join(edges, heirs.drop("depth"), "disease_id", spread_by="drug_id")
     return copies.withColumn("disease_id", F.col("heir")).drop("heir")
 
 

@@ -5,11 +5,13 @@ Terms may have several parents, and links may form cycles. No operator limits th
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelgraph.operators.joins import attach, stack
-from labelgraph.runtime import materialize, materialize_measured
+from labelgraph.operators.joins import attach, salted_join, stack
+from labelgraph.runtime import materialize, materialize_measured, side_by_side
 from labelgraph.schemas import PAIR
 
 SUBCLASS_OF = "biolink:subclass_of"
@@ -21,6 +23,8 @@ ROOT = "MONDO:0000001"
 BROAD_CLASS_CHILDREN = 100
 
 LINKS_PER_PASS = 12
+LEVELS_PER_PASS = 5
+MAX_STORED_PASSES = 8
 
 
 def subclass_links(edges: DataFrame) -> DataFrame:
@@ -63,27 +67,56 @@ def subclass_graph(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return attach(named, child_counts(links), ["parent"])
 
 
+def _new_pairs(pairs: list[DataFrame], covered: int) -> tuple[DataFrame, int | None]:
+    """Store the pairs whose least depth is beyond `covered`, and return the greatest of those."""
+    shortest = stack(pairs).groupBy("ancestor", "descendant").agg(F.min("depth").alias("depth"))
+    return materialize_measured(shortest.where(F.col("depth") > covered), "closure", F.max("depth"))
+
+
 def closure(links: DataFrame) -> DataFrame:
     """Every `ancestor, descendant` with their least `depth`. A term on a cycle is its own ancestor.
 
     Once all distances up to n are known, a shortest path of up to 2n links is a pair exactly n
-    apart followed by a known pair. So each pass doubles the depth that is covered.
+    apart followed by a known pair. So each pass doubles the depth that is covered, and it writes
+    only the pairs that it adds.
     """
-    pairs = links.selectExpr("parent AS ancestor", "child AS descendant", "1 AS depth")
-    covered = deepest = 1
+    direct = links.selectExpr("parent AS ancestor", "child AS descendant", "1 AS depth")
+    found, covered, deepest = [materialize(direct, "closure")], 1, 1
     while deepest == covered:
-        heads = pairs.where(F.col("depth") == covered).selectExpr("ancestor AS top", "descendant")
-        longer = attach(pairs, heads, {"ancestor": "descendant"}, "inner").select(
-            "top", "descendant", F.col("depth") + covered
-        )
-        shortest = (
-            pairs.union(longer)
-            .groupBy("ancestor", "descendant")
-            .agg(F.min("depth").alias("depth"))
+        heads = found[-1].where(F.col("depth") == covered).toDF("ancestor", "via", "head_depth")
+        tails = stack(found).withColumnRenamed("ancestor", "via")
+        longer = salted_join(tails, heads, "via", spread_by="descendant").selectExpr(
+            "ancestor", "descendant", "head_depth + depth AS depth"
         )
-        pairs, deepest = materialize_measured(shortest, "closure", F.max("depth"))
+        new, deepest = _new_pairs([*found, longer], covered)
+        found.append(new)
         covered *= 2
-    return pairs
+    return stack(found)
+
+
+def reach(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each of the `roots` as `ancestor` of all that it reaches, and of itself at `depth` 0.
+
+    The search is breadth first, several levels per stored pass, so it makes no other pair.
+    """
+    links = materialize(links, "links")
+    starts = roots.toDF("ancestor").distinct()
+    frontier = materialize(starts.selectExpr("*", "ancestor AS descendant", "0 AS depth"), "roots")
+    found, covered, deepest = [frontier], 0, 0
+    while deepest == covered:
+        levels = [frontier]
+        for _ in range(LEVELS_PER_PASS):
+            below = attach(levels[-1], links, {"descendant": "parent"}, "inner")
+            levels.append(
+                below.selectExpr("ancestor", "child AS descendant", "depth + 1 AS depth").distinct()
+            )
+        new, deepest = _new_pairs([*found, *levels[1:]], covered)
+        if len(found) == MAX_STORED_PASSES:
+            found = [materialize(stack(found), "closure")]
+        found.append(new)
+        covered += LEVELS_PER_PASS
+        frontier = new.where(F.col("depth") == covered)
+    return stack(found)
 
 
 def descendants(
@@ -91,14 +124,30 @@ def descendants(
 ) -> DataFrame:
     """Every `ancestor` and different `descendant` with their least `depth`.
 
-    `roots`, a table of one column, restricts the ancestors. A term with `fanout_limit` or more
-    children can be reached, but nothing is reached through it.
+    `roots`, a table of one column, restricts the ancestors and the work. A term with
+    `fanout_limit` or more children can be reached, but nothing is reached through it.
     """
     passable = without_broad(links, "parent", links, fanout_limit)
-    pairs = closure(passable).where("ancestor != descendant")
-    if roots is None:
-        return pairs
-    return attach(pairs, roots.toDF("ancestor").distinct(), ["ancestor"], "left_semi")
+    pairs = closure(passable) if roots is None else reach(passable, roots)
+    return pairs.where("ancestor != descendant")
+
+
+def terms_on_cycles(links: DataFrame) -> DataFrame:
+    """The `id` of every term that reaches itself, some more than once.
+
+    A term without a parent or without a child is on no cycle. Such terms are peeled off for as
+    long as that removes a tenth of the links, and only the rest is searched.
+    """
+    core, left = materialize_measured(links.where("parent != child"), "core", F.count("*"))
+    before = math.inf
+    while 0 < left <= 0.9 * before:
+        inner = core.select("parent").intersect(core.select("child")).toDF("id")
+        for end in ("parent", "child"):
+            core = attach(core, inner, {end: "id"}, "left_semi")
+        before = left
+        core, left = materialize_measured(core, "core", F.count("*"))
+    looping = closure(core).where("ancestor = descendant").selectExpr("ancestor AS id")
+    return looping.union(links.where("parent = child").select("parent"))
 
 
 def paths_from(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -180,15 +229,18 @@ def audit_ontology(
     nodes: DataFrame, links: DataFrame, root: str = ROOT, fanout_limit: int = BROAD_CLASS_CHILDREN
 ) -> DataFrame:
     """Per term: is it declared, too broad to pass anything on, below the root, on a cycle?"""
-    reach = closure(links)
+    spark = links.sparkSession
+    below_root, looping = side_by_side(
+        spark,
+        lambda: reach(links, links.where(F.col("parent") == root).select("parent")),
+        lambda: terms_on_cycles(links),
+    )
     facts = stack(
         [
             disease_terms(nodes).selectExpr("id", "'declared' AS fact"),
             links.selectExpr("stack(2, child, 'has_parent', parent, 'has_child') AS (id, fact)"),
-            reach.where("ancestor = descendant").selectExpr("ancestor AS id", "'on_cycle' AS fact"),
-            reach.where(F.col("ancestor") == root).selectExpr(
-                "descendant AS id", "'below_root' AS fact", "depth"
-            ),
+            looping.selectExpr("id", "'on_cycle' AS fact"),
+            below_root.selectExpr("descendant AS id", "'below_root' AS fact", "depth"),
         ]
     )
     fact = F.col("fact")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from labelgraph.operators.joins import attach, stack
 from labelgraph.runtime import materialize_measured
+from labelgraph.schemas import ENTITY_TYPES
 
 
 def normalize_ids(
@@ -22,12 +23,18 @@ def normalize_ids(
 
 def renormalize(edges: DataFrame, equivalences: DataFrame) -> DataFrame:
     """Add, or refresh, the current preferred id and label of both ends of every row."""
-    for end in ("drug", "disease"):
+    for end in ENTITY_TYPES:
         added = (f"curie_{end}", f"curie_label_{end}")
         edges = normalize_ids(edges.drop(*added), f"{end}_id", equivalences, *added)
     return edges
 
 
+def with_preferred_ids(edges: DataFrame, equivalences: DataFrame) -> DataFrame:
+    """Replace the ids of both ends by their preferred ones, where they have any."""
+    preferred = {f"{end}_id": F.coalesce(f"curie_{end}", f"{end}_id") for end in ENTITY_TYPES}
+    return renormalize(edges, equivalences).withColumns(preferred).select(edges.columns)
+
+
 def apply_overrides(
     rows: DataFrame, overrides: DataFrame, keys: Sequence[str] = ("source", "drug_name")
 ) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs over the disease ontology: its closure, downfill, and coverage of its branches."""
+"""Jobs over the disease ontology: its closure, downfill, and coverage of its branches.
+
+A job that takes `closure_dir` reads the closure that `disease_closure` saved in that folder, with
+the same `fanout_limit`, instead of computing it.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labelgraph.operators import comparison, downfill, hierarchy, merging
 from labelgraph.operators.joins import flag_membership, stack
 from labelgraph.operators.ordering import first_row
+from labelgraph.plans import closure
 from labelgraph.runtime import materialize, side_by_side
 from labelgraph.schemas import CONTRAINDICATION, DISEASE, INDICATION, RELATION_PAIR, TABLES
 from labelgraph.sources.delimited import TAB, read_delimited
@@ -52,8 +57,8 @@ def disease_closure(
     fanout_limit: int | None = None,
 ) -> DataFrame:
     """List all ancestors and descendants with their least distance. Writes `closure`."""
-    pairs = hierarchy.descendants(_links(Inputs(spark, data_dir)), roots, fanout_limit)
-    return Outputs(spark, output_dir).save("closure", pairs)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    return closure.save_closure(inputs, outputs, fanout_limit, roots)
 
 
 def ontology_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,18 +67,22 @@ def ontology_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.audit_ontology(inputs["ontology_nodes"], _links(inputs))
 
 
-def drugs_for_disease(spark: SparkSession, data_dir: str) -> DataFrame:
+def drugs_for_disease(
+    spark: SparkSession, data_dir: str, closure_dir: str | None = None
+) -> DataFrame:
     """Find for every curated disease the drugs indicated for it or for any of its subclasses."""
     inputs = Inputs(spark, data_dir)
-    ancestry = hierarchy.descendants(_links(inputs))
+    ancestry = closure.ancestry(inputs, closure_dir)
     return hierarchy.drugs_for_disease(_indications(inputs), ancestry, _curated_diseases(inputs))
 
 
-def coverage_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_by_branch(
+    spark: SparkSession, data_dir: str, closure_dir: str | None = None
+) -> DataFrame:
     """Show how many diseases of each branch have a treatment, and by how many drugs."""
     inputs = Inputs(spark, data_dir)
-    links = _links(inputs)
-    return hierarchy.coverage_by_branch(_indications(inputs), links, hierarchy.descendants(links))
+    ancestry = closure.ancestry(inputs, closure_dir)
+    return hierarchy.coverage_by_branch(_indications(inputs), _links(inputs), ancestry)
 
 
 def downfill_edges(
@@ -81,6 +90,7 @@ def downfill_edges(
     data_dir: str,
     output_dir: str | None = None,
     fanout_limit: int = hierarchy.BROAD_CLASS_CHILDREN,
+    closure_dir: str | None = None,
 ) -> DataFrame:
     """Copy every edge to the subclasses of its disease, stopping at very broad classes.
 
@@ -94,7 +104,7 @@ def downfill_edges(
     asserted, heirs = side_by_side(
         spark,
         lambda: materialize(first_row(edges, RELATION_PAIR, order), "asserted"),
-        lambda: downfill.inheritance(inputs["ontology_edges"], fanout_limit),
+        lambda: closure.heirs(inputs, closure_dir, fanout_limit, edges.select("disease_id")),
     )
     rows = downfill.downfill(asserted, heirs, inputs["ontology_nodes"], order, RELATION_PAIR)
     listed = rows.select(*RELATION_PAIR, *labels, "inferred", "row_id")
@@ -102,12 +112,16 @@ def downfill_edges(
 
 
 def downfill_impact(
-    spark: SparkSession, data_dir: str, fanout_limit: int = hierarchy.BROAD_CLASS_CHILDREN
+    spark: SparkSession,
+    data_dir: str,
+    fanout_limit: int = hierarchy.BROAD_CLASS_CHILDREN,
+    closure_dir: str | None = None,
 ) -> DataFrame:
     """Show before downfill which asserted diseases it multiplies most, to choose its limit."""
     inputs = Inputs(spark, data_dir)
-    heirs = downfill.inheritance(inputs["ontology_edges"], fanout_limit)
-    return downfill.downfill_impact(merging.linked_edges(inputs["linked_rows"]), heirs)
+    edges = merging.linked_edges(inputs["linked_rows"])
+    heirs = closure.heirs(inputs, closure_dir, fanout_limit, edges.select("disease_id"))
+    return downfill.downfill_impact(edges, heirs)
 
 
 def downfill_paths(
@@ -146,23 +160,27 @@ def downfill_seed_gated(
 
 
 def ground_truth_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, older_dir: str | None = None
 ) -> DataFrame:
     """Stack indications, the rows they pass down narrow paths, and contraindications.
 
-    Writes `ground_truth`, also tab-separated.
+    The lists that `import_older_lists` saved in `older_dir` are added as they are. Writes
+    `ground_truth`, also tab-separated.
     """
     inputs = Inputs(spark, data_dir)
     asserted = _indications(inputs)
     paths = downfill.downfill_paths(asserted, inputs["ontology_nodes"], _links(inputs))
-    indications = stack([asserted, downfill.paths_as_edges(paths, asserted)])
-    contraindications = merging.linked_edges(inputs["linked_rows"], CONTRAINDICATION)
-    table = merging.ground_truth(indications, contraindications)
+    rows = stack(Inputs(spark, folder)["linked_rows"] for folder in (data_dir, older_dir) if folder)
+    indications = [merging.linked_edges(rows, INDICATION), downfill.paths_as_edges(paths, asserted)]
+    table = merging.ground_truth(stack(indications), merging.linked_edges(rows, CONTRAINDICATION))
     return Outputs(spark, output_dir).save_and_export("ground_truth", table)
 
 
-def conflicting_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_pairs(
+    spark: SparkSession, data_dir: str, closure_dir: str | None = None
+) -> DataFrame:
     """Find pairs that are both indicated and contraindicated, directly or through downfill."""
     inputs = Inputs(spark, data_dir)
-    heirs = downfill.inheritance(inputs["ontology_edges"])
-    return downfill.conflicting_pairs(merging.linked_edges(inputs["linked_rows"]), heirs)
+    edges = merging.linked_edges(inputs["linked_rows"])
+    heirs = closure.heirs(inputs, closure_dir, roots=edges.select("disease_id"))
+    return downfill.conflicting_pairs(edges, heirs)

@@ -1,4 +1,7 @@
-"""Jobs that size, compare and sample the lists, and report on the call log."""
+"""Jobs that size, compare and sample the lists, and report on the call log.
+
+A job that takes `closure_dir` reads the closure that `disease_closure` saved in that folder.
+"""
 
 from __future__ import annotations
 
@@ -10,17 +13,20 @@ from labelgraph.operators import (
     comparison,
     counts,
     downfill,
-    hierarchy,
     merging,
     sampling,
     sketches,
+    tracing,
 )
 from labelgraph.operators.cleaning import drop_missing
 from labelgraph.operators.enrichment import Responder
+from labelgraph.operators.identifiers import with_preferred_ids
 from labelgraph.operators.mentions import ask_for_diseases
 from labelgraph.operators.ordering import first_row
+from labelgraph.plans import closure
 from labelgraph.plans.release import OUTSIDE_GRAPHS
-from labelgraph.schemas import INDICATION, PAIR
+from labelgraph.runtime import materialize
+from labelgraph.schemas import INDICATION, PAIR, RELATION_PAIR
 from labelgraph.sources.delimited import COMMA, read_graph_file
 from labelgraph.sources.folders import Inputs, Outputs
 
@@ -57,24 +63,43 @@ def novel_edges(
 
 
 def explain_novel_edges(
-    spark: SparkSession, data_dir: str, graph_name: str = "graph_a"
+    spark: SparkSession, data_dir: str, graph_name: str = "graph_a", closure_dir: str | None = None
 ) -> DataFrame:
     """Tell which novel indications are really new, and which the graph has at another level."""
     inputs = Inputs(spark, data_dir)
     graph = comparison.graph_pairs(inputs["graph_edges"], graph_name)
-    ancestry = hierarchy.descendants(hierarchy.subclass_links(inputs["ontology_edges"]))
+    ancestry = closure.ancestry(inputs, closure_dir)
     return comparison.explain_novel_edges(_indications(inputs), graph, ancestry)
 
 
+def grade_outside_edges(
+    spark: SparkSession, data_dir: str, closure_dir: str | None = None
+) -> DataFrame:
+    """Grade each edge of the outside graphs as supported, contradicted, conflict or unknown.
+
+    Both sides are compared by their preferred ids, and the lists hold for subclasses too.
+    """
+    inputs = Inputs(spark, data_dir)
+    edges, equivalences = merging.linked_edges(inputs["linked_rows"]), inputs["equivalences"]
+    pairs = edges.select(RELATION_PAIR).distinct()
+    asserted = materialize(with_preferred_ids(pairs, equivalences), "asserted")
+    claims = comparison.graph_pairs(inputs["graph_edges"]).toDF("graph_name", *PAIR)
+    heirs = closure.heirs(inputs, closure_dir, roots=asserted.select("disease_id"))
+    return tracing.grade_edges(with_preferred_ids(claims, equivalences), asserted, heirs)
+
+
 def uncovered_diseases(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    closure_dir: str | None = None,
 ) -> DataFrame:
     """List the curated diseases that no indication reaches, even after downfill.
 
     Writes `uncovered_diseases` and their number, `uncovered_count`.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    heirs = downfill.inheritance(inputs["ontology_edges"])
+    heirs = closure.heirs(inputs, closure_dir, roots=_indications(inputs).select("disease_id"))
     covered = downfill.covered_diseases(_indications(inputs), heirs)
     missed = comparison.uncovered_diseases(inputs["curated_lists"], covered)
     missed = outputs.save("uncovered_diseases", missed)

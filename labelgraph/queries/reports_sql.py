@@ -6,6 +6,7 @@ from labelgraph.queries.shared_sql import (
     EDGES,
     FIRST_ROWS,
     GRAPHS,
+    HEIRS,
     INDICATION_PAIRS,
     stripped,
 )
@@ -47,6 +48,35 @@ SELECT drug_id, disease_id,
 FROM novel LEFT JOIN nearest USING (drug_id, disease_id)
 """
 
+
+def _preferred(edges: str, kept: str) -> str:
+    return f"""(
+    SELECT DISTINCT {kept}, coalesce(a.canonical_id, drug_id) AS drug_id,
+        coalesce(b.canonical_id, disease_id) AS disease_id
+    FROM {edges} LEFT JOIN equivalences a ON a.curie = drug_id
+    LEFT JOIN equivalences b ON b.curie = disease_id
+)"""
+
+
+GRADE_OUTSIDE_EDGES = f"""
+WITH asserted AS MATERIALIZED {_preferred(EDGES, "relation")},
+held AS MATERIALIZED (
+    SELECT relation, drug_id, disease_id, min(how) AS how FROM (
+        SELECT *, 'asserted' AS how FROM asserted
+        UNION ALL
+        SELECT relation, drug_id, descendant, 'inferred'
+        FROM asserted JOIN {HEIRS} ON ancestor = disease_id
+    ) GROUP BY ALL
+)
+SELECT graph_name, drug_id, disease_id, coalesce(i.how, 'absent') AS indication,
+    coalesce(c.how, 'absent') AS contraindication,
+    CASE WHEN i.how IS NULL THEN if(c.how IS NULL, 'unknown', 'contradicted')
+        ELSE if(c.how IS NULL, 'supported', 'conflict') END AS grade
+FROM {_preferred(GRAPHS, "graph_name")}
+LEFT JOIN (FROM held WHERE relation = 'indication') i USING (drug_id, disease_id)
+LEFT JOIN (FROM held WHERE relation = 'contraindication') c USING (drug_id, disease_id)
+"""
+
 UNCOVERED_DISEASES = f"""
 SELECT curie AS disease_id, min(curie_label) AS label FROM curated_lists
 WHERE list_name = 'disease' AND curie IS NOT NULL

@@ -3,8 +3,13 @@
 import random
 from itertools import pairwise, product
 
+import pytest
+
 from labelgraph.operators import downfill, hierarchy, identifiers
-from tests.support import assert_rows, column, frame, table
+from labelgraph.queries import hierarchy as jobs
+from labelgraph.queries import hierarchy_sql
+from labelgraph.sources.stored import MissingTableError
+from tests.support import assert_rows, column, frame, run_sql, table
 
 
 def links(spark, pairs):
@@ -41,6 +46,54 @@ def test_the_closure_takes_roots_and_a_limit_on_children(spark):
     assert_rows(reach, [("a", "b", 1), ("a", "c", 2)])
 
 
+@pytest.fixture
+def stored_pairs(monkeypatch):
+    """Every table of pairs that a search stores."""
+    tables, store = [], hierarchy.materialize_measured
+
+    def noting(rows, purpose, measure):
+        stored, value = store(rows, purpose, measure)
+        tables.extend([stored] if "ancestor" in rows.columns else [])
+        return stored, value
+
+    monkeypatch.setattr(hierarchy, "materialize_measured", noting)
+    return tables
+
+
+def test_a_search_from_roots_makes_no_other_pairs(spark, stored_pairs, monkeypatch):
+    monkeypatch.setattr(hierarchy, "MAX_STORED_PASSES", 2)
+    chance = random.Random(2)
+    pairs = [*((chance.randrange(30), chance.randrange(30)) for _ in range(60))]
+    pairs += pairwise(range(29, 45))
+    found = hierarchy.descendants(links(spark, pairs), frame(spark, "id string", "0", "29", "no"))
+    assert_rows(found, [pair for pair in breadth_first(pairs) if pair[0] in ("0", "29")])
+    assert sum(rows.count() for rows in stored_pairs) == found.count()
+
+
+def test_the_audit_searches_only_from_the_root_and_around_cycles(spark, stored_pairs):
+    tree = [(n // 2, n) for n in range(2, 32)]
+    graph = links(spark, [*tree, (9, "a"), "ab", "ba", "bc", "cx", "xy", "yx", "ss"])
+    audit = hierarchy.audit_ontology(table(spark, "ontology_nodes"), graph, root="1")
+    assert_rows(
+        audit.where("on_cycle").select("id", "root_depth"),
+        [("a", 4), ("b", 5), ("x", 7), ("y", 8), ("s", None)],
+    )
+    assert {term for rows in stored_pairs for term in column(rows, "ancestor")} == set("1abcxy")
+
+
+def test_jobs_read_a_saved_closure_only_if_it_fits(spark, awkward_dir, tiny_dir, out, monkeypatch):
+    jobs.disease_closure(spark, awkward_dir, out)
+    with pytest.raises(MissingTableError, match="fanout_limit=100"):
+        jobs.conflicting_pairs(spark, awkward_dir, closure_dir=out)
+    with pytest.raises(MissingTableError, match="this ontology"):
+        jobs.drugs_for_disease(spark, tiny_dir, closure_dir=out)
+    jobs.disease_closure(spark, awkward_dir, out, fanout_limit=100)
+    monkeypatch.delattr(hierarchy, "descendants")
+    for name in ("drugs_for_disease", "downfill_edges"):
+        expected = run_sql(awkward_dir, getattr(hierarchy_sql, name.upper()))
+        assert_rows(getattr(jobs, name)(spark, awkward_dir, closure_dir=out), expected)
+
+
 def test_a_diamond_has_two_paths_and_a_cycle_ends(spark):
     graph = links(spark, ["ab", "ac", "bd", "cd", "da", "dd"])
     paths = hierarchy.paths_from(frame(spark, "id string", "a", "a"), graph)
