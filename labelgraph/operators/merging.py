@@ -49,6 +49,7 @@ SPREADSHEET_HEADERS = {
     "drug label": "drug_label",
     "drug ID Label": "drug_label",
     "disease name": "disease_name",
+    "disease treated": "disease_name",
     "disease list": "disease_name",
     "list of diseases": "disease_name",
     "disease ID": "disease_id",

@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 from labelgraph.functions.time import utc_month
 from labelgraph.runtime import materialize_measured
 from labelgraph.schemas import RELATION_PAIR
-from labelgraph.sources.incremental import MergedTable, MergeRules
+from labelgraph.sources.incremental import (
+    MergedTable,
+    MergeRules,
+    append_batch,
+    last_batch,
+    read_batches,
+)
+from labelgraph.sources.stored import is_finished, mark_finished
 
 FIRST_LOAD = "first-load"
+MERGED_MARKER = "_MERGED"
 
 RULES = MergeRules(
     schema=(
@@ -40,28 +48,44 @@ def _changes(edges: DataFrame, batch: Column) -> DataFrame:
 
 
 class PairTable:
-    """One row per relation and pair. Batches may come in any order, and more than once."""
+    """One row per relation and pair. Rows may come in any order, late, and more than once.
+
+    Rows whose `row_id` is new are first stored as an arrival, and merged from there. So a merge
+    that was stopped is finished by the next one, and no row counts twice.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.table = MergedTable(spark, path, RULES)
+        self.arrivals = f"{path}_arrivals"
 
-    def merge(self, edges: DataFrame, batch: str = FIRST_LOAD) -> None:
-        """Merge the linked rows of the first load or of a named batch."""
-        self.table.merge(_changes(edges, F.lit(batch)), batch)
+    def merge(self, edges: DataFrame, batch: str | Column = FIRST_LOAD) -> None:
+        """Merge linked rows as the first load, or as the batch of that name."""
+        self._merge_last_arrival()
+        if last_batch(self.spark, self.arrivals):
+            known = read_batches(self.spark, self.arrivals, "latest struct<row_id: bigint>")
+            unknown = edges.drop("text").join(known.select("latest.row_id"), "row_id", "left_anti")
+            edges, n_new = materialize_measured(unknown, "new-rows", F.count("*"))
+            if n_new == 0:
+                return
+        append_batch(_changes(edges, F.lit(batch)), self.arrivals)
+        self._merge_last_arrival()
 
     def merge_monthly(self, edges: DataFrame, first_load_end: datetime) -> None:
-        """Merge the rows before an instant as the first load, and each later UTC month as a batch.
+        """Merge rows from before an instant as the first load, and later ones by UTC month."""
+        early = F.col("linked_at") < first_load_end
+        self.merge(edges, F.when(early, FIRST_LOAD).otherwise(utc_month("linked_at")))
 
-        The rows are read once and reduced per batch. A month that was merged before is skipped,
-        so pass only months that are complete.
-        """
-        batch = F.when(F.col("linked_at") < first_load_end, FIRST_LOAD).otherwise(
-            utc_month("linked_at")
-        )
-        reduced = RULES.combine(_changes(edges, batch), "batch")
+    def _merge_last_arrival(self) -> None:
+        arrival = last_batch(self.spark, self.arrivals)
+        if arrival is None or is_finished(self.spark, arrival, MERGED_MARKER):
+            return
+        reduced = RULES.combine(self.spark.read.parquet(arrival.folder), "batch")
         changes, names = materialize_measured(reduced, "batches", F.collect_set("batch"), "batch")
         for name in sorted(names, key=lambda name: (name != FIRST_LOAD, name)):
-            self.table.merge_combined(changes.where(F.col("batch") == name).drop("batch"), name)
+            rows = changes.where(F.col("batch") == name).drop("batch")
+            self.table.merge_combined(rows, f"{name}.{arrival.number}")
+        mark_finished(self.spark, arrival.folder, MERGED_MARKER)
 
     def read(self) -> DataFrame:
         """The pairs with their latest labels, and the `action` that the batches took on each."""

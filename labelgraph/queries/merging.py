@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelgraph.operators import merging, validation
+from labelgraph.operators.cleaning import with_pair_key
+from labelgraph.operators.joins import stack
+from labelgraph.operators.ordering import number_rows
+from labelgraph.plans.lists import list_name
 from labelgraph.plans.pair_table import PairTable
-from labelgraph.schemas import INDICATION, PAIR, REGULATORS
+from labelgraph.runtime import materialize
+from labelgraph.schemas import INDICATION, PAIR, REGULATORS, RELATIONS, TABLES
+from labelgraph.sources.files import read_files, rejected
 from labelgraph.sources.folders import Inputs, Outputs
+from labelgraph.sources.older_lists import read_older_lists
+from labelgraph.sources.stored import MissingTableError, exists
 
 MID_YEAR = datetime(2025, 7, 1, tzinfo=UTC)
 
@@ -26,7 +35,7 @@ def validate_linked_rows(
 
     Writes `accepted_rows`, `quarantined_rows` and `quarantine_counts`.
     """
-    inputs, outputs = Inputs(spark, data_dir, check=True), Outputs(spark, output_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     checked = validation.check_linked_rows(inputs["linked_rows"], inputs["equivalences"])
     saved = outputs.save_all(
         accepted_rows=checked.where("size(reasons) = 0").drop("reasons"),
@@ -37,6 +46,38 @@ def validate_linked_rows(
     return quarantined.select("row_id", "source", "reasons")
 
 
+def import_older_lists(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lists: Mapping[tuple[str, str], str] | None = None,
+) -> DataFrame:
+    """Read lists that were saved under older headers into one table of linked rows.
+
+    `lists` gives the file or folder of each source and relation. By default they are the folders
+    of `data_dir` with names like `fda_indications`. Writes `rejected_lists` and `linked_rows`,
+    so the output folder can be the `data_dir` of the merging jobs.
+    """
+    if lists is None:
+        usual = {(s, r): f"{data_dir}/{list_name(s, r)}" for s in REGULATORS for r in RELATIONS}
+        lists = {kind: path for kind, path in usual.items() if exists(spark, path)}
+    if not lists:
+        raise MissingTableError(f"no lists in {data_dir}")
+    files = stack(
+        read_files(spark, path).withColumns({"source": F.lit(source), "relation": F.lit(relation)})
+        for (source, relation), path in lists.items()
+    )
+    parsed = materialize(read_older_lists(files), "older-lists")
+    records = parsed.selectExpr(
+        "source", "relation", "file_id", "received_at AS linked_at", "inline(records)"
+    )
+    rows = number_rows(records, ["source", "relation", "file_id", "row_no"], "row_id")
+    saved = Outputs(spark, output_dir).save_all(
+        linked_rows=rows.select(TABLES["linked_rows"].names), rejected_lists=rejected(parsed)
+    )
+    return with_pair_key(saved["linked_rows"].drop("row_id", "linked_at"))
+
+
 def dedupe_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first whole row of every pair within each regulator's list."""
     return merging.dedupe_edges(_edges(spark, data_dir).drop("linked_at"))
@@ -46,7 +87,7 @@ def merge_regulator_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the regulators' indications into one row per pair. Writes `indications`."""
-    edges = merging.linked_edges(Inputs(spark, data_dir, check=True)["linked_rows"], INDICATION)
+    edges = merging.linked_edges(Inputs(spark, data_dir)["linked_rows"], INDICATION)
     merged = merging.merge_lists(edges.select(*PAIR, "source", "row_id", *merging.EVIDENCE_COLUMNS))
     listed = merged.select(
         *PAIR, "pair_key", "row_id", *merging.EVIDENCE_COLUMNS, "fda", "ema", "pmda"
@@ -83,7 +124,10 @@ def upsert_edges(
     output_dir: str | None = None,
     first_load_end: datetime = MID_YEAR,
 ) -> DataFrame:
-    """Load the stored table `pairs`, then merge each later month of linked rows into it."""
+    """Load the stored table `pairs`, then merge each later month of linked rows into it.
+
+    A later run into the same `output_dir` adds the rows that it has not seen, whatever their month.
+    """
     table = PairTable(spark, Outputs(spark, output_dir).path("pairs"))
     table.merge_monthly(_edges(spark, data_dir), first_load_end)
     return table.read()

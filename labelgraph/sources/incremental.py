@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labelgraph.operators.joins import stack
 from labelgraph.sources.stored import (
     Version,
     finished_versions,
@@ -27,19 +28,31 @@ from labelgraph.sources.stored import (
 COMPACTED = re.compile(r"from-(\d+)-level-(\d+)")
 
 
-def _read(spark: SparkSession, parts: Sequence[Version], schema: StructType | str) -> DataFrame:
+def _read(
+    spark: SparkSession, parts: Sequence[Version], schema: StructType | str, nested: bool = False
+) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], schema).where(F.lit(False))
+    if nested:
+        # Spark finds the subfolders of a partitioned table only below a single folder.
+        return stack(spark.read.schema(schema).parquet(part.folder) for part in parts)
     return spark.read.schema(schema).parquet(*(part.folder for part in parts))
 
 
-def append_batch(rows: DataFrame, path: str, batch: str | int) -> DataFrame:
-    """Add a named batch to the table at `path`, unless it is there, and return it as stored."""
-    spark, tag = rows.sparkSession, f"batch-{batch}"
-    for part in list_versions(spark, f"{path}/parts"):
+def append_batch(
+    rows: DataFrame, path: str, batch: str | int | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add a batch to the table at `path`, unless its name is there, and return it as stored."""
+    spark, tag = rows.sparkSession, "" if batch is None else f"batch-{batch}"
+    for part in list_versions(spark, f"{path}/parts") if tag else []:
         if part.tag == tag and is_finished(spark, part):
             return _read(spark, [part], rows.schema)
-    return write_table(rows, f"{path}/parts", tag)
+    return write_table(rows, f"{path}/parts", tag, partition_by)
+
+
+def last_batch(spark: SparkSession, path: str) -> Version | None:
+    """The batch that was added to the table at `path` last, if any."""
+    return next(finished_versions(spark, f"{path}/parts"), None)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -53,11 +66,14 @@ class MergeRules:
 
     The aggregates must give the same result for any order and grouping of the rows, as `min`,
     `max` and `sum` do. Late rows and the split into batches then cannot change the table.
+
+    Each part has a subfolder per value of the keys in `partition_by`, which readers can skip.
     """
 
     schema: str
     keys: Sequence[str]
     aggregates: Mapping[str, Callable[[str], Column]]
+    partition_by: Sequence[str] = ()
 
     def combine(self, rows: DataFrame, *also_by: str) -> DataFrame:
         """One row per key, and per value of any further columns."""
@@ -91,19 +107,25 @@ class MergedTable:
 
     def merge_combined(self, rows: DataFrame, batch: str | int) -> DataFrame:
         """`merge` for rows that the rules have already reduced to one per key."""
-        stored = append_batch(rows, self.path, batch)
+        stored = append_batch(self._clustered(rows), self.path, batch, self.rules.partition_by)
         self._compact()
         return stored
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
         parts = self._live_parts()
-        rows = _read(self.spark, parts, self.rules.schema)
+        rows = self._rows(parts)
         return self.rules.combine(rows) if len(parts) > 1 else rows
 
     def read_uncombined(self) -> DataFrame:
         """The rows of all parts, which needs no shuffle. A key has at most one row per part."""
-        return _read(self.spark, self._live_parts(), self.rules.schema)
+        return self._rows(self._live_parts())
+
+    def _rows(self, parts: Sequence[Version]) -> DataFrame:
+        return _read(self.spark, parts, self.rules.schema, nested=bool(self.rules.partition_by))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.rules.partition_by) if self.rules.partition_by else rows
 
     def _live_parts(self) -> list[Version]:
         parts = []
@@ -118,5 +140,6 @@ class MergedTable:
             oldest, level = _extent(newest[-1])
             if level > _extent(newest[0])[1]:
                 return
-            rows = self.rules.combine(_read(self.spark, newest, self.rules.schema))
-            write_table(rows, f"{self.path}/parts", f"from-{oldest}-level-{level + 1}")
+            rows = self._clustered(self.rules.combine(self._rows(newest)))
+            tag = f"from-{oldest}-level-{level + 1}"
+            write_table(rows, f"{self.path}/parts", tag, self.rules.partition_by)

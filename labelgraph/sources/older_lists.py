@@ -1,0 +1,66 @@
+"""Lists of pairs that earlier tools saved as workbooks or delimited files, under other headers."""
+
+from __future__ import annotations
+
+import csv
+import posixpath
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType
+
+from labelgraph.operators.merging import SPREADSHEET_HEADERS
+from labelgraph.schemas import INT, PAIR, STRING, struct
+from labelgraph.sources.approvals import Cells, csv_rows, workbook_rows
+from labelgraph.sources.delimited import COMMA, TAB
+from labelgraph.sources.files import OK, XML_ERRORS, ZIP_ERRORS, parse_files
+
+COLUMNS = (
+    "drug_name", "drug_id", "drug_label", "disease_name", "disease_id", "disease_label", "text"
+)
+WORKBOOK = ".xlsx"
+SUFFIXES = (WORKBOOK, ".tsv", ".csv")
+
+PARSED = struct(
+    status=STRING, records=ArrayType(struct(row_no=INT, **dict.fromkeys(COLUMNS, STRING)))
+)
+
+# The ground-truth table's names for two of the columns.
+_EXPORTED_AS = {"active_ingredients": "drug_name", "source_text": "text"}
+
+
+def _column(header: str | None) -> str | None:
+    name = SPREADSHEET_HEADERS.get(header, header)
+    return _EXPORTED_AS.get(name, name)
+
+
+def _rows(suffix: str, content: bytes) -> list[Cells]:
+    if suffix == WORKBOOK:
+        return [cells for _, cells in sorted(workbook_rows(content).items()) if any(cells.values())]
+    text = content.decode("utf-8-sig")
+    return list(csv_rows(text, TAB if TAB in text.partition("\n")[0] else COMMA))
+
+
+def _parse_list(file_name: str, content: bytes) -> dict:
+    suffix = posixpath.splitext(file_name)[1].lower()
+    if suffix not in SUFFIXES:
+        return {"status": "ignored"}
+    try:
+        header, *rows = _rows(suffix, content) or [{}]
+    except (csv.Error, *ZIP_ERRORS, *XML_ERRORS):
+        return {"status": "unreadable"}
+    leftmost = {_column(header[position]): position for position in sorted(header, reverse=True)}
+    missing = [name for name in PAIR if name not in leftmost]
+    if missing:
+        return {"status": f"missing_column: {', '.join(missing)}"}
+    positions = [leftmost.get(name) for name in COLUMNS]
+    records = [(n, *(cells.get(at) or None for at in positions)) for n, cells in enumerate(rows)]
+    return {"status": OK, "records": records}
+
+
+def read_older_lists(files: DataFrame) -> DataFrame:
+    """Replace each file's `content` by a `status` and its `records`, under today's column names.
+
+    Each file's own header tells its layout. Saved row indexes and other unknown columns are left
+    out, and empty or absent values are null. A list without both id columns is rejected.
+    """
+    return parse_files(files, _parse_list, PARSED)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from labelgraph.functions.identifiers import is_linked, regulator_flags, regulator_rank
 from labelgraph.operators.downfill import pass_down
+from labelgraph.operators.joins import attach
 from labelgraph.operators.merging import linked_edges
-from labelgraph.runtime import side_by_side
+from labelgraph.runtime import materialize, side_by_side
 from labelgraph.schemas import RELATION_PAIR
 from labelgraph.sources.folders import Outputs
 from labelgraph.sources.incremental import MergeRules, append_batch
@@ -39,7 +40,7 @@ class MergedList(StreamedTable):
     )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("text")
+        return rows.withColumn("text", F.when(is_linked(), None).otherwise(F.col("text")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         first = F.struct(regulator_rank().alias("rank"), "row_id", "drug_label", "disease_label")
@@ -88,7 +89,10 @@ class DownfilledList(StreamedTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         pairs = batch.groupBy(*RELATION_PAIR).agg(F.min("linked_at").alias("first_seen"))
-        inherited = pass_down(pairs, self.heirs).withColumn("inferred", F.lit(True))
+        pairs = materialize(pairs, "pairs")
+        diseases = pairs.select("disease_id").distinct()
+        heirs = materialize(attach(self.heirs, diseases, ["disease_id"], "left_semi"), "heirs")
+        inherited = pass_down(pairs, heirs).withColumn("inferred", F.lit(True))
         self.table.merge(
             pairs.withColumn("inferred", F.lit(False)).unionByName(inherited), batch_id
         )

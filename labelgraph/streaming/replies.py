@@ -18,6 +18,8 @@ from labelgraph.sources.incremental import MergeRules
 from labelgraph.streaming.base import StreamedTable
 
 REPLY = "reply struct<reply_id: bigint, response: string>"
+PLACE = [*CALL, "bucket"]
+PLACED_CALL = "task string, request string, bucket int"
 
 
 class CallTable(StreamedTable):
@@ -120,19 +122,24 @@ class PassageAnswers(StreamedTable):
     """Each passage as `pending`, `failed` or `answered`, from streams of passages and replies.
 
     Both sides are kept: a new passage looks up the replies so far, and a new reply updates the
-    passages so far.
+    passages so far. They are stored in `buckets` folders by a hash of the request, and a batch
+    reads only the folders of its own requests. The number must stay the same for an output folder.
     """
 
     name = "passage_answers"
     outcome = {"called": F.max, "reply": F.max}
     rules = MergeRules(f"passage_id bigint, called boolean, {REPLY}", ["passage_id"], outcome)
-    reply_rules = MergeRules(f"task string, request string, called boolean, {REPLY}", CALL, outcome)
+    reply_rules = MergeRules(f"{PLACED_CALL}, called boolean, {REPLY}", PLACE, outcome, ["bucket"])
     passage_rules = MergeRules(
-        "passage_id bigint, task string, request string", ["passage_id"], dict.fromkeys(CALL, F.max)
+        schema=f"passage_id bigint, {PLACED_CALL}",
+        keys=["passage_id", "bucket"],
+        aggregates=dict.fromkeys(CALL, F.max),
+        partition_by=["bucket"],
     )
 
-    def __init__(self, outputs: Outputs):
+    def __init__(self, outputs: Outputs, buckets: int = 32):
         super().__init__(outputs)
+        self.buckets = buckets
         self.passages = self.side_table("passages", self.passage_rules)
         self.replies = self.side_table("replies", self.reply_rules)
 
@@ -141,19 +148,24 @@ class PassageAnswers(StreamedTable):
         answering = replies.where(F.col("task").isin(*RELATIONS)).select(
             *CALL, F.lit(True).alias("called"), ok_reply().alias("reply")
         )
-        return stack([asking.toDF("passage_id", *CALL), answering])
+        both = stack([asking.toDF("passage_id", *CALL), answering])
+        return both.withColumn("bucket", F.pmod(F.hash("request"), self.buckets))
+
+    @staticmethod
+    def near(table: MergedTable, new_rows: DataFrame) -> DataFrame:
+        """The stored rows in the buckets of some new ones."""
+        touched = new_rows.agg(F.collect_set("bucket")).first()[0]
+        return table.read_uncombined().where(F.col("bucket").isin(touched))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new_passages, new_replies = side_by_side(
+        passages, replies = side_by_side(
             batch.sparkSession,
             lambda: self.passages.merge(batch.where("passage_id IS NOT NULL"), batch_id),
             lambda: self.replies.merge(batch.where("called"), batch_id),
         )
-        changes = [
-            new_passages, attach(self.passages.read_uncombined(), new_replies, CALL, "inner")
-        ]
+        changes = [passages, attach(self.near(self.passages, replies), replies, PLACE, "inner")]
         if batch_id > 0:
-            changes.append(attach(new_passages, self.replies.read_uncombined(), CALL, "inner"))
+            changes.append(attach(passages, self.near(self.replies, passages), PLACE, "inner"))
         self.table.merge(stack(changes), batch_id)
 
     def read(self) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from labelgraph.operators.downfill import inheritance
 from labelgraph.queries import files, streams, streams_sql
@@ -14,7 +15,7 @@ from labelgraph.sources.incremental import read_batches
 from labelgraph.streaming.labels import LatestLabels
 from labelgraph.streaming.pairs import DownfilledList, MergedList
 from labelgraph.streaming.replies import AnswerCache, CallHealth, PassageAnswers
-from tests.support import add_file, assert_rows, dicts, read_rows, run_sql
+from tests.support import add_file, assert_rows, column, dicts, read_rows, run_sql
 
 
 def feed_with_a_stop(table, data_dir, arrivals, *names):
@@ -65,12 +66,23 @@ def test_tables_of_the_call_log(outputs, awkward_dir, tmp_path, kind, statement,
     assert_rows(result, run_sql(awkward_dir, statement))
 
 
+def test_a_small_batch_reads_only_its_own_bucket_of_the_history(spark, outputs, tiny_dir):
+    streams.stream_passage_answers(spark, tiny_dir, outputs.folder)
+    table = PassageAnswers(outputs)
+    for history in (table.passages, table.replies):
+        near = table.near(history, spark.sql("SELECT 7 AS bucket"))
+        opened = column(near.select(F.input_file_name().alias("file")), "file")
+        assert opened and all("/bucket=7/" in file for file in opened)
+        plan = near._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(bucket" in plan
+
+
 def test_the_merged_list_sets_failed_rows_aside(spark, outputs, awkward_dir, tmp_path):
     result = feed_with_a_stop(MergedList(outputs), awkward_dir, tmp_path, "linked_rows")
     assert_rows(result, run_sql(awkward_dir, streams_sql.STREAM_MERGED_LIST))
-    failed = f"SELECT row_id FROM linked_rows EXCEPT SELECT row_id FROM {EDGES}"
+    failed = f"SELECT row_id, text FROM linked_rows EXCEPT SELECT row_id, text FROM {EDGES}"
     assert_rows(
-        read_batches(spark, outputs.path("failed_rows"), "row_id bigint"),
+        read_batches(spark, outputs.path("failed_rows"), "row_id bigint, text string"),
         run_sql(awkward_dir, failed),
     )
 
