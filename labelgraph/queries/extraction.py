@@ -23,8 +23,9 @@ from labelgraph.operators import (
 )
 from labelgraph.operators.calling import Backend, CallPolicy
 from labelgraph.operators.enrichment import Responder
-from labelgraph.operators.joins import attach
-from labelgraph.runtime import materialize
+from labelgraph.operators.joins import attach, flag_membership, stack
+from labelgraph.operators.questions import Prompts
+from labelgraph.runtime import materialize, side_by_side
 from labelgraph.schemas import INDICATION
 from labelgraph.sources import batch_files
 from labelgraph.sources.folders import Inputs, Outputs
@@ -36,6 +37,10 @@ def _indication_passages(inputs: Inputs) -> DataFrame:
     return context.with_request_key(inputs["passages"].where(F.col("relation") == INDICATION))
 
 
+def _stored_model(inputs: Inputs, outputs: Outputs) -> Responder:
+    return Responder(inputs["replies"], store=outputs.path("replies"))
+
+
 def normalize_passage_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each passage two plain forms: `tidy` in its white space, and `plain` without markup."""
     return Inputs(spark, data_dir)["passages"].select(
@@ -97,18 +102,17 @@ def clinical_context(
 ) -> DataFrame:
     """List the clinical qualifiers of each indication, parsing each distinct answer once.
 
-    Writes `unparsable_context`, the answers that are not the JSON asked for.
+    It also uses the `replies` in the output folder. Writes `unparsable_context`, the answers that
+    are not the JSON asked for.
     """
-    inputs = Inputs(spark, data_dir)
-    passages = _indication_passages(inputs)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    passages, model = _indication_passages(inputs), model or _stored_model(inputs, outputs)
     texts = passages.select("request_key", "text").dropDuplicates(["request_key"])
-    answers = context.extract_context(texts, model or Responder(inputs["replies"]), "request_key")
+    answers = context.extract_context(texts, model, "request_key")
     parsed = materialize(
         context.parse_context(answers.drop("text").where("context IS NOT NULL")), "context"
     )
-    Outputs(spark, output_dir).save(
-        "unparsable_context", parsed.where("entries IS NULL").drop("entries")
-    )
+    outputs.save("unparsable_context", parsed.where("entries IS NULL").drop("entries"))
     described = attach(passages, parsed, ["request_key"], "inner")
     return context.explode_context(described.select("passage_id", "entries"))
 
@@ -127,7 +131,7 @@ def enrich_passages(
     backend: Backend,
     output_dir: str | None = None,
     policy: CallPolicy = CallPolicy(),
-    prompts: dict[str, str] | None = None,
+    prompts: Prompts | None = None,
 ) -> DataFrame:
     """Run a model over all passages, calling it only for requests that have no stored answer.
 
@@ -156,8 +160,8 @@ def annotate_passages(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     model = Responder(inputs["replies"], backend, outputs.path("replies"), policy)
     lists = mentions.with_extraction_outcome(mentions.ask_for_diseases(inputs["passages"], model))
-    indication = F.when(F.col("relation") == INDICATION, questions.passage_key())
-    described = context.extract_context(lists, model, indication)
+    treats = F.col("relation").eqNullSafe(INDICATION)
+    described = stack([context.extract_context(lists.where(treats), model), lists.where(~treats)])
     tagged = linking.tag_drugs(described, F.nullif(clean_name("drug_name"), F.lit("")), model)
     columns = ("passage_id", "relation", "outcome", "n_mentions", "disease_list", "context")
     return outputs.save("annotated_passages", tagged.select(*columns, *questions.DRUG_TAGS))
@@ -171,14 +175,41 @@ def export_batch_requests(
     batch_size: int = batch_files.REQUESTS_PER_FILE,
 ) -> DataFrame:
     """Write the unanswered clinical-context requests to `requests`, for offline inference."""
-    inputs, path = Inputs(spark, data_dir), Outputs(spark, output_dir).path("requests")
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     requests = _indication_passages(inputs).select(
         F.lit(questions.CONTEXT).alias("task"), F.col("request_key").alias("request"), "text"
     )
-    missing = call_log.unanswered(requests, inputs["replies"], questions.CONTEXT)
+    missing = call_log.unanswered(requests, _stored_model(inputs, outputs).log(), questions.CONTEXT)
     prompts = missing.select(F.col("request").alias("request_key"), render(prompt).alias("prompt"))
-    batch_files.export_requests(prompts, path, batch_size)
-    return batch_files.read_requests(spark, path)
+    batch_files.export_requests(prompts, outputs.path("requests"), batch_size)
+    return batch_files.read_requests(spark, outputs.path("requests"))
+
+
+def import_batch_results(
+    spark: SparkSession, data_dir: str, results_dir: str, output_dir: str
+) -> DataFrame:
+    """Add offline results to the `replies` in the folder that their requests were exported to.
+
+    Later jobs into that folder use the answers, and the next export leaves them out. Importing the
+    same results again changes nothing. Returns each passage's `origin`: `stored` if the input log
+    answers it, `batch` if only the output folder does, else `pending`. Writes `rejected_results`.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    model, lines = _stored_model(inputs, outputs), batch_files.read_results(spark, results_dir)
+    exported = batch_files.exported_keys(spark, outputs.path("requests"))
+    results = flag_membership(lines.where("readable"), "request", exported, "known")
+    model.remember(questions.CONTEXT, results.where("known"))
+    unusable = stack([lines.where("NOT readable"), results.where("NOT known")])
+    reason = F.when(F.col("readable"), "unknown_key").otherwise("unreadable")
+    outputs.save("rejected_results", unusable.select("file_name", "line", reason.alias("reason")))
+
+    recorded = call_log.latest_answers(model.recorded, questions.CONTEXT).select("request")
+    answers = call_log.latest_answers(model.log(), questions.CONTEXT)
+    answers = flag_membership(answers, "request", recorded, "recorded")
+    origin = F.when(F.col("recorded"), "stored").when(~F.col("recorded"), "batch")
+    return attach(_indication_passages(inputs), answers, {"request_key": "request"}).select(
+        "passage_id", "request_key", origin.otherwise("pending").alias("origin"), "response"
+    )
 
 
 def attach_batch_results(
@@ -186,14 +217,36 @@ def attach_batch_results(
 ) -> DataFrame:
     """Attach the offline clinical-context results in `results_dir` to their passages by key.
 
-    Writes `unreadable_lines`, and `resubmit` with the requests that failed or got no result.
+    Adds the answers to `replies`. Writes `unreadable_lines`, and `resubmit` with the requests that
+    failed or got no result.
     """
-    results, unreadable = batch_files.read_results(spark, results_dir)
-    passages = _indication_passages(Inputs(spark, data_dir)).select("passage_id", "request_key")
-    outputs = Outputs(spark, output_dir)
-    replies = call_log.attach_responses(passages, results)
-    saved = outputs.save_all(context_replies=replies, unreadable_lines=unreadable)
-    attached = saved["context_replies"]
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    lines = batch_files.read_results(spark, results_dir)
+    passages = _indication_passages(inputs).select("passage_id", "request_key")
+    attached = outputs.save_all(
+        context_replies=call_log.attach_responses(passages, lines.where("readable")),
+        unreadable_lines=lines.where("NOT readable").select("file_name", "line"),
+    )["context_replies"]
+    answers = attached.where(call_log.succeeded()).withColumnRenamed("request_key", "request")
+    _stored_model(inputs, outputs).remember(questions.CONTEXT, answers)
     failed = attached.where(~call_log.succeeded())
     outputs.save("resubmit", failed.select("request_key", "n_attempts").distinct())
     return attached.drop("request_key")
+
+
+def finish_batch(
+    spark: SparkSession, data_dir: str, results_dir: str, output_dir: str
+) -> DataFrame:
+    """Import offline results, get clinical context from them, and export what is still open.
+
+    Returns the rows of `import_batch_results` with `n_qualifiers` and `exported_again`.
+    """
+    passages = import_batch_results(spark, data_dir, results_dir, output_dir)
+    qualifiers, requests = side_by_side(
+        spark,
+        lambda: clinical_context(spark, data_dir, output_dir),
+        lambda: export_batch_requests(spark, data_dir, output_dir),
+    )
+    counts = qualifiers.groupBy("passage_id").agg(F.count("*").alias("n_qualifiers"))
+    counted = passages.join(counts, "passage_id", "left").fillna(0, "n_qualifiers")
+    return flag_membership(counted, "request_key", requests.select("request_key"), "exported_again")

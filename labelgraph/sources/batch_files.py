@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelgraph.functions.replies import parse_whole_json
+from labelgraph.functions import computed_once
+from labelgraph.functions.replies import is_json_absent, json_field, json_string, parse_whole_json
 from labelgraph.functions.text import strip_ascii
-from labelgraph.schemas import LONG, STRING, struct
-from labelgraph.sources.stored import current_folder, marking_writer, next_folder
+from labelgraph.sources.stored import (
+    MissingTableError,
+    current_folder,
+    finished_versions,
+    marking_writer,
+    next_folder,
+)
 
 REQUESTS_PER_FILE = 1000
 
-REQUEST_LINE = (
-    "key string, "
-    "request struct<contents: array<struct<role: string, parts: array<struct<text: string>>>>>"
-)
-RESULT_LINE = struct(reply_id=LONG, request=STRING, status=STRING, response=STRING)
+PARTS = "array<struct<text: string>>"
+REQUEST_LINE = f"key string, request struct<contents: array<struct<role: string, parts: {PARTS}>>>"
 
 
 def export_requests(requests: DataFrame, path: str, batch_size: int = REQUESTS_PER_FILE) -> str:
@@ -45,21 +48,46 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_results(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The results in a folder of JSON-lines files, and the lines that are not results.
+def exported_keys(spark: SparkSession, path: str) -> DataFrame:
+    """The key of every request that was ever exported to `path`."""
+    folders = [version.folder for version in finished_versions(spark, path)]
+    if not folders:
+        raise MissingTableError(f"no requests were exported to {path}")
+    return spark.read.schema("key string").json(folders, mode="FAILFAST")
+
+
+def _response_text(response: Column) -> Column:
+    """A response as text: the parts of its first candidate if it has any, else all of it."""
+    parts = F.try_variant_get(response, "$.candidates[0].content.parts", PARTS)
+    return F.coalesce(F.array_join(parts["text"], ""), response.cast("string"))
 
-    A result has at least a `reply_id`, a `request` and a `status`. Blank lines are skipped.
+
+def read_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `line` of some JSON-lines files, whether it is `readable`, and its result.
+
+    A result names its request in `key` or `request`, and has a `response`, an `error` or a
+    `status`; a `reply_id` is optional. It is `ok` if it has no error, and a status that is `ok` or
+    else none but a response. Blank lines are skipped.
     """
-    lines = (
-        spark.read.text(folder)
-        .where(strip_ascii("value") != "")
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("value").alias("line"),
-            F.inline_outer(F.array(parse_whole_json("value").try_cast(RESULT_LINE))),
-        )
+    lines = spark.read.text(folder).where(strip_ascii("value") != "")
+    parsed = lines.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line"),
+        computed_once(parse_whole_json(spark, "value")).alias("json"),
+    )
+    key, request, status, response, error, reply_id = (
+        json_field("json", name)
+        for name in ("key", "request", "status", "response", "error", "reply_id")
     )
-    usable = F.expr("reply_id IS NOT NULL AND request IS NOT NULL AND status IS NOT NULL")
-    return lines.where(usable).select(RESULT_LINE.names), lines.where(~usable).select(
-        "file_name", "line"
+    request, status = F.coalesce(json_string(key), json_string(request)), json_string(status)
+    has_response, has_error = ~is_json_absent(response), ~is_json_absent(error)
+    is_ok = ~has_error & F.when(F.length(status) > 0, status == "ok").otherwise(has_response)
+    return parsed.select(
+        "file_name",
+        "line",
+        (request.isNotNull() & (status.isNotNull() | has_response | has_error)).alias("readable"),
+        reply_id.try_cast("long").alias("reply_id"),
+        request.alias("request"),
+        F.when(is_ok, "ok").otherwise("error").alias("status"),
+        F.coalesce(_response_text(response), error.cast("string")).alias("response"),
     )

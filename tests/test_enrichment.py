@@ -8,11 +8,13 @@ from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import functions as F
 
 from labelgraph.operators import calling, linking, questions
 from labelgraph.operators.calling import Call, CallPolicy, HttpService
-from labelgraph.operators.enrichment import Responder
+from labelgraph.operators.enrichment import Responder, in_instalments
 from labelgraph.queries import extraction
+from labelgraph.queries import linking as linking_jobs
 from labelgraph.queries.linking import link_through_services
 from labelgraph.sources.folders import Outputs
 from labelgraph.sources.stored import current_folder
@@ -111,6 +113,24 @@ def test_replies_are_stored_in_instalments(spark, spy, out):
     assert len(spy.calls()) == len(set(column(model.log(), "reply_id"))) == 25
 
 
+def test_an_instalment_takes_minutes_and_reads_only_its_own_files(spark):
+    assert CallPolicy(per_minute=200).instalment() == 1000
+    requests = spark.range(90).selectExpr("'task' AS task", "string(id) AS request")
+    parts = [part.withColumn("file", F.input_file_name()) for part in in_instalments(requests, 3)]
+    files = [set(column(part, "file")) for part in parts]
+    assert list(map(len, files)) == [1, 1, 1] and len(set.union(*files)) == 3
+    assert sum(part.count() for part in parts) == 90
+
+
+def test_an_answer_serves_only_the_prompt_that_it_was_given_to(spark, spy, out):
+    log = table(spark, "replies", *ok_replies(("lookup_drug", "a", "recorded")))
+    expected = [("1 a", "called"), ("2 a", "called"), ("1 a", "cached"), ("recorded", "cached")]
+    for template, answer in zip(["1 {name}", "2 {name}", "1 {name}", "{name}"], expected):
+        backend = spy.on(lambda call: call.prompt)
+        model = Responder(log, backend, out, AT_ONCE, {"lookup_drug": template})
+        assert_rows(ask(spark, model, "a"), [("a", *answer)])
+
+
 def test_settings_that_cannot_work_are_refused(spark):
     with pytest.raises(ValueError, match="store"):
         Responder(table(spark, "replies"), backend=str)
@@ -235,6 +255,45 @@ def test_batch_results_are_attached_by_key_and_bad_lines_set_aside(spark, tmp_pa
     assert_rows(Outputs(spark, out).read("resubmit"), [(sha("b"), 1), (sha("c"), 0)])
 
 
+def test_exported_requests_come_back_as_context_and_are_not_exported_again(spark, tmp_path, out):
+    answer = '{"context": [{"stage": "I"}]}'
+    content = {"parts": [{"text": answer[:9]}, {"text": answer[9:]}]}
+    results = [
+        {"key": sha("a"), "response": answer},
+        {"key": sha("b"), "status": "", "response": {"candidates": [{"content": content}]}},
+        {"key": sha("c"), "request": {"contents": []}, "error": {"code": 429}},
+        {"key": "stray", "response": answer},
+    ]
+    lines = tmp_path / "results.jsonl"
+    lines.write_text("\n".join([*map(json.dumps, results), json.dumps(results[0]), '{"key": "']))
+    data = write_tables(tmp_path / "tables", passages=passages(*"abcd"))
+    extraction.export_batch_requests(spark, data, out)
+    expected = [(n, "batch", answer, 1, False) for n in (0, 1)]
+    expected += [(n, "pending", None, 0, True) for n in (2, 3)]
+    for _ in range(2):
+        finished = extraction.finish_batch(spark, data, str(lines), out)
+        assert_rows(finished.drop("request_key"), expected)
+        assert len(list(Path(out, "replies", "parts").iterdir())) == 1
+        reasons = column(Outputs(spark, out).read("rejected_results"), "reason")
+        assert sorted(reasons) == ["unknown_key", "unreadable"]
+
+
+def test_json_may_repeat_a_key_but_nothing_may_trail_it(spark, tmp_path):
+    log = ok_replies(
+        ("lookup_drug", "a", '[{"curie":"A:1","label":"a","x":1,"x":2}]'),
+        ("lookup_drug", "b", '[{"curie":"A:1"}],"end of the framed text"] junk'),
+        ("normalize", "A:1", '{"x":1,"x":2,"A:1":{"id":{"identifier":"B:1"}}}'),
+        ("context", sha("t"), '{"context":[{"stage":"I","stage":"II"}]}'),
+    )
+    data = write_tables(tmp_path, passages=passages("t"), replies=log)
+    assert_rows(
+        linking_jobs.parse_lookup_replies(spark, data),
+        [("drug", "a", 1, "ok", "A:1", "a"), ("drug", "b", 0, "error", None, None)],
+    )
+    assert_rows(linking_jobs.parse_normalizer_replies(spark, data), [("A:1", "ok", "B:1", None)])
+    assert_rows(extraction.clinical_context(spark, data), [(0, 0, 0, "stage", None, None, "II")])
+
+
 def test_unparsable_context_is_set_aside_as_it_came(spark, tmp_path, out):
     log = ok_replies(
         ("context", sha("a"), '{"context": [{"stage": "I"}]}'), ("context", sha("b"), " [{ ")
