@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,10 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _prompts(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text("utf-8"))
+
+
 # How the value of a job's option is read, by the option's declared type.
 OPTION_READERS: dict[str, Callable[[str], Any]] = {
     "str": str,
@@ -45,6 +51,7 @@ OPTION_READERS: dict[str, Callable[[str], Any]] = {
     "bool": {"true": True, "false": False}.__getitem__,
     "datetime": _instant,
     "Backend": pkgutil.resolve_name,
+    "Prompts": _prompts,
 }
 
 
@@ -83,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--fanout-limit", type=int, default=BuildSettings.fanout_limit)
     build.add_argument("--backend", type=pkgutil.resolve_name, help="the model, as module:callable")
     build.add_argument("--services", type=pkgutil.resolve_name, help="the name services, likewise")
+    build.add_argument("--prompts", type=_prompts, help="a JSON file of templates by task")
     build.add_argument("--calls-per-minute", type=float, default=CallPolicy.per_minute)
     scope = build.add_mutually_exclusive_group()
     scope.add_argument("--step", help="run only this step, from its saved inputs")
@@ -127,7 +135,7 @@ def _run_job(args: argparse.Namespace) -> None:
 
 def _build(args: argparse.Namespace) -> None:
     spark = _session()
-    inputs, outputs = Inputs(spark, args.data_dir, check=True), Outputs(spark, args.output_dir)
+    inputs, outputs = Inputs(spark, args.data_dir), Outputs(spark, args.output_dir)
     settings = BuildSettings(
         regulators=tuple(args.regulators),
         label_folders=tuple(args.label_folders),
@@ -138,7 +146,7 @@ def _build(args: argparse.Namespace) -> None:
     )
     policy = CallPolicy(per_minute=args.calls_per_minute)
     recorded = inputs["replies"]
-    model = Responder(recorded, args.backend, outputs.path("replies"), policy)
+    model = Responder(recorded, args.backend, outputs.path("replies"), policy, args.prompts)
     services = Responder(recorded, args.services, outputs.path("service_replies"), policy)
     build = list_build(inputs, outputs, model, settings, services if args.services else None)
     if args.step:

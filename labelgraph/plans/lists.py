@@ -1,17 +1,16 @@
 """The build from raw labels and approval files to merged and downfilled lists.
 
-    labels ----+                                      fda_, ema_, pmda_indications -> indications
-               +-> passages -> mentions -> links ->
-    approvals -+                                      fda_contraindications
+    labels ----+                                                  fda_, ema_, pmda_indications
+               +-> passages -> mentions -> links -> evidence ->
+    approvals -+                                                  fda_contraindications
 
-`indications` and `fda_contraindications` then give `training_pairs` and, with `inheritance`, the
-two downfilled lists. All lists share the steps before them, so each file is parsed once and each
-name is linked once.
+The first three merge into `indications`. That and `fda_contraindications` give `training_pairs`
+and, with `inheritance`, the two downfilled lists. All lists share the steps before them, so each
+file is parsed once and each name is linked once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,9 +28,10 @@ from labelgraph.operators.linking import link_mentions, tag_drugs
 from labelgraph.operators.lookup import MAX_CANDIDATES
 from labelgraph.operators.mentions import ask_for_diseases, mentions_in, with_extraction_outcome
 from labelgraph.operators.ordering import first_row
+from labelgraph.operators.questions import CONTEXT, DRUG_TAGS
 from labelgraph.operators.sections import mine_labels
 from labelgraph.plans.pairs import links_step
-from labelgraph.plans.steps import Build, Step
+from labelgraph.plans.steps import Build, RowByRow, Step
 from labelgraph.schemas import (
     CONTRAINDICATION,
     INDICATION,
@@ -45,7 +45,7 @@ from labelgraph.sources.files import OK, readable, rejected
 from labelgraph.sources.folders import Inputs, Outputs
 
 KEPT = "kept"
-EVIDENCE_STEPS = ("passages", "mentions", "links")
+EVIDENCE_STEPS = ("passages", "evidence")
 
 PASSAGE = ["document_id", "row_no"]
 MENTION_ORDER = [*PASSAGE, "pos"]
@@ -95,7 +95,7 @@ def list_build(
     """
     lists = _Lists(inputs, model, settings)
     steps = lists.shared_steps(services) + lists.list_steps()
-    return Build(outputs, steps, (inputs.folder, settings, services is None))
+    return Build(outputs, steps, settings)
 
 
 def _tally(rows: DataFrame, step: str, outcome: Column, n_rows: Column | int = 1) -> DataFrame:
@@ -114,12 +114,17 @@ class _LabelFiles:
     settings: BuildSettings
     step = "labels"
 
-    def paths(self) -> Sequence[str]:
-        return self.settings.label_folders or [self.inputs.path("label_archives")]
+    def parsing(self) -> Step:
+        """The step that mines each archive. An update parses only new and changed ones."""
+        folders = self.settings.label_folders
+        mine = partial(mine_labels, all_blocks=self.settings.all_text_blocks)
+        make = RowByRow(self.archives, ["archive_id", "file_hash"], mine)
+        reads = [] if folders else [self.inputs.path("label_archives")]
+        return Step(self.step, make, reads=reads, folders=folders)
 
-    def parse(self) -> DataFrame:
+    def archives(self) -> DataFrame:
         archives = self.inputs.label_archives(self.settings.label_folders)
-        return mine_labels(archives, self.settings.all_text_blocks)
+        return archives.withColumn("file_hash", F.xxhash64(*archives.columns))
 
     def passages(self, parsed: DataFrame) -> DataFrame:
         labels = readable(parsed).withColumns(
@@ -140,9 +145,9 @@ class _ApprovalFiles:
     settings: BuildSettings
     step = "approvals"
 
-    def paths(self) -> Sequence[str]:
-        table = self.inputs.path("approval_files")
-        return [table, *self.settings.ema_folders, *self.settings.pmda_folders]
+    def parsing(self) -> Step:
+        folders = [*self.settings.ema_folders, *self.settings.pmda_folders]
+        return Step(self.step, self.parse, (), [self.inputs.path("approval_files")], folders)
 
     def parse(self) -> DataFrame:
         folders = {"EMA": self.settings.ema_folders, "PMDA": self.settings.pmda_folders}
@@ -177,19 +182,21 @@ class _Lists:
     def shared_steps(self, services: Responder | None) -> list[Step]:
         parsed = [source.step for source in self.sources]
         return [
-            *(Step(source.step, source.parse, reads=source.paths()) for source in self.sources),
+            *(source.parsing() for source in self.sources),
             *(Step(f"rejected_{name}", rejected, [name]) for name in parsed),
-            Step("passages", self.passages, parsed),
+            Step("passages", self.passages, parsed, asks={self.model: RELATIONS}),
             Step("mentions", self.mentions, ["passages"]),
             links_step(self.inputs, self.model, self.settings.candidates, services),
-            Step("row_counts", self.row_counts, [*EVIDENCE_STEPS, *parsed], self.overrides),
+            Step("evidence", self.evidence, ["mentions", "links"], self.overrides),
+            Step("row_counts", self.row_counts, [*EVIDENCE_STEPS, *parsed]),
             Step("inheritance", self.inheritance, reads=[self.inputs.path("ontology_edges")]),
         ]
 
     def list_steps(self) -> list[Step]:
         def list_step(source: str, relation: str) -> Step:
             make = partial(self.regulator_list, source, relation)
-            return Step(list_name(source, relation), make, EVIDENCE_STEPS, self.overrides)
+            tasks = [CONTEXT] if relation == INDICATION else list(DRUG_TAGS.values())
+            return Step(list_name(source, relation), make, EVIDENCE_STEPS, asks={self.model: tasks})
 
         steps, asserted = [], {}
         if INDICATION in self.settings.relations:
@@ -212,13 +219,28 @@ class _Lists:
         """One row per listed disease. The text stays behind, to keep later shuffles narrow."""
         return mentions_in(passages.drop("text"))
 
+    def evidence(self, mentions: DataFrame, links: DataFrame) -> DataFrame:
+        """Mentions with their final ids, and an `outcome`: `kept`, or why they are lost.
+
+        An override corrects a link. It does not rescue a drug that could not be linked.
+        """
+        linked = link_mentions(mentions, links).withColumn("linked_id", F.col("drug_id"))
+        if self.has_approvals:
+            linked = apply_overrides(linked, self.inputs["drug_overrides"].where("source != 'FDA'"))
+        outcome = (
+            F.when(F.col("linked_id").isNull(), "unlinked_drug")
+            .when(F.col("disease_id").isNull(), "unlinked_disease")
+            .when(F.col("drug_id").isNull(), "withdrawn_by_override")
+            .otherwise(KEPT)
+        )
+        return linked.withColumn("outcome", outcome).drop("linked_id", "override_id")
+
     def regulator_list(
-        self, source: str, relation: str, passages: DataFrame, mentions: DataFrame, links: DataFrame
+        self, source: str, relation: str, passages: DataFrame, evidence: DataFrame
     ) -> DataFrame:
         """The first mention of each pair, with its text and with its context or drug tags."""
         in_list = (F.col("source") == source) & (F.col("relation") == relation)
-        linked = self._linked(mentions.where(in_list), links)
-        kept = linked.where(F.col("outcome") == KEPT).drop("outcome")
+        kept = evidence.where(in_list & (F.col("outcome") == KEPT)).drop("outcome")
         texts = passages.where(in_list).select(*PASSAGE, "text")
         pairs = first_row(kept, PAIR, MENTION_ORDER).join(texts, PASSAGE)
         if relation == CONTRAINDICATION:
@@ -243,11 +265,9 @@ class _Lists:
         """The labelled pairs of the lists before downfill."""
         return merging.labelled_pairs(stack(asserted))
 
-    def row_counts(
-        self, passages: DataFrame, mentions: DataFrame, links: DataFrame, *parsed: DataFrame
-    ) -> DataFrame:
+    def row_counts(self, passages: DataFrame, evidence: DataFrame, *parsed: DataFrame) -> DataFrame:
         """Per step, how many rows were `kept` and how many were dropped for each reason."""
-        groups = self._linked(mentions, links).groupBy("source", *RELATION_PAIR, "outcome").count()
+        groups = evidence.groupBy("source", *RELATION_PAIR, "outcome").count()
         pairs = groups.where(F.col("outcome") == KEPT)
         tallies = [
             *(source.tallies(files) for source, files in zip(self.sources, parsed)),
@@ -257,19 +277,3 @@ class _Lists:
             _tally(pairs, "pairs", F.lit("repeated"), F.col("count") - 1),
         ]
         return stack(tallies).groupBy("step", "outcome").agg(F.sum("n_rows").alias("n_rows"))
-
-    def _linked(self, mentions: DataFrame, links: DataFrame) -> DataFrame:
-        """Mentions with their final ids, and an `outcome`: `kept`, or why they are lost.
-
-        An override corrects a link. It does not rescue a drug that could not be linked.
-        """
-        linked = link_mentions(mentions, links).withColumn("linked_id", F.col("drug_id"))
-        if self.has_approvals:
-            linked = apply_overrides(linked, self.inputs["drug_overrides"].where("source != 'FDA'"))
-        outcome = (
-            F.when(F.col("linked_id").isNull(), "unlinked_drug")
-            .when(F.col("disease_id").isNull(), "unlinked_disease")
-            .when(F.col("drug_id").isNull(), "withdrawn_by_override")
-            .otherwise(KEPT)
-        )
-        return linked.withColumn("outcome", outcome).drop("linked_id", "override_id")

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelgraph.operators.call_log import replies_hash
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.linking import link_entities, link_mentions
 from labelgraph.operators.lookup import MAX_CANDIDATES, distinct_names
 from labelgraph.operators.mentions import extract_mentions
 from labelgraph.operators.services import link_through_services
-from labelgraph.plans.steps import Build, Step
-from labelgraph.schemas import PAIR, RELATION_PAIR
+from labelgraph.plans.steps import Build, RowByRow, Step
+from labelgraph.schemas import ENTITY_TYPES, NAME, PAIR, RELATION_PAIR, RELATIONS
 from labelgraph.sources.folders import Inputs, Outputs
 
+# What linking asks of the model, with the type of the names, and what it asks of the services.
+JUDGING_TASKS = {f"{verb}_{kind}": kind for verb in ("verify", "choose") for kind in ENTITY_TYPES}
+SERVICE_TASKS = ("lookup_drug", "lookup_disease", "normalize")
+
 
 def links_step(
     inputs: Inputs,
@@ -23,16 +28,35 @@ def links_step(
 ) -> Step:
     """The step that links each distinct drug and disease name of the saved mentions once.
 
-    It searches the `lexicon` and normalizes by `equivalences`, unless `services` do that.
+    It searches the `lexicon` and normalizes by `equivalences`, and an update links only the names
+    that are new or have new replies. With `services`, those search and normalize instead.
     """
 
-    def link(mentions: DataFrame) -> DataFrame:
-        names = distinct_names(mentions, drug="drug_name", disease="disease_name")
-        if services is not None:
-            return link_through_services(names, services, model)
+    def names_in(mentions: DataFrame) -> DataFrame:
+        return distinct_names(mentions, drug="drug_name", disease="disease_name")
+
+    def link(names: DataFrame) -> DataFrame:
         return link_entities(names, inputs["lexicon"], inputs["equivalences"], model, candidates)
 
-    return Step("links", link, ["mentions"], [inputs.path("lexicon"), inputs.path("equivalences")])
+    def link_remotely(mentions: DataFrame) -> DataFrame:
+        return link_through_services(names_in(mentions), services, model)
+
+    asks = {model: list(JUDGING_TASKS)}
+    if services is not None:
+        asks[services] = [*asks.get(services, []), *SERVICE_TASKS]
+        return Step("links", link_remotely, ["mentions"], asks=asks)
+    make = RowByRow(lambda rows: _with_replies(names_in(rows), model), [*NAME, "replies"], link)
+    reads = [inputs.path("lexicon"), inputs.path("equivalences")]
+    return Step("links", make, ["mentions"], reads, asks=asks)
+
+
+def _with_replies(names: DataFrame, model: Responder) -> DataFrame:
+    """Add `replies`, a hash of all that the model has said about each name."""
+    types = (F.when(F.col("task") == model.logged_as(t), kind) for t, kind in JUDGING_TASKS.items())
+    about = {"entity_type": F.coalesce(*types), "name": F.substring_index("request", "|", 1)}
+    judgements = model.given_replies().withColumns(about).where("entity_type IS NOT NULL")
+    hashes = judgements.groupBy(NAME).agg(replies_hash().alias("replies"))
+    return names.join(hashes, NAME, "left").withColumn("replies", F.xxhash64("replies"))
 
 
 def count_pairs(mentions: DataFrame, links: DataFrame) -> DataFrame:
@@ -50,8 +74,8 @@ def pair_build(inputs: Inputs, outputs: Outputs, model: Responder) -> Build:
         return extract_mentions(inputs["passages"], model).drop("text", "mined_at")
 
     steps = [
-        Step("mentions", mentions, reads=[inputs.path("passages")]),
+        Step("mentions", mentions, reads=[inputs.path("passages")], asks={model: RELATIONS}),
         links_step(inputs, model),
         Step("pairs", count_pairs, ["mentions", "links"]),
     ]
-    return Build(outputs, steps, inputs.folder)
+    return Build(outputs, steps)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from labelgraph.operators import comparison, downfill, merging
 from labelgraph.operators.hierarchy import BROAD_CLASS_CHILDREN
 from labelgraph.operators.identifiers import renormalize
 from labelgraph.operators.joins import stack
+from labelgraph.plans import closure
 from labelgraph.runtime import side_by_side
 from labelgraph.schemas import PAIR, RELATION_PAIR, RELATIONS
 from labelgraph.sources.folders import Inputs
@@ -19,14 +20,8 @@ from labelgraph.sources.stored import current_folder, mark_finished, next_folder
 
 Tables = dict[str, DataFrame]
 
-INPUT_TABLES = (
-    "linked_rows",
-    "ontology_nodes",
-    "ontology_edges",
-    "equivalences",
-    "graph_edges",
-    "curated_lists",
-)
+LOOKUP_TABLES = ("ontology_nodes", "ontology_edges", "equivalences", "graph_edges", "curated_lists")
+INPUT_TABLES = ("linked_rows", *LOOKUP_TABLES)
 
 # The outside graphs under their short names. Novel edges are those that the first one lacks.
 OUTSIDE_GRAPHS = {"a": "graph_a", "b": "graph_b"}
@@ -48,24 +43,34 @@ def build_release(
     graphs: Mapping[str, str] = OUTSIDE_GRAPHS,
     fanout_limit: int = BROAD_CLASS_CHILDREN,
 ) -> DataFrame:
-    """Write a new release at `path` and return its manifest.
-
-    The release replaces the previous one only when all of it is written.
-    """
-    spark = inputs.spark
+    """Write a new release of the `linked_rows` at `path` and return its manifest."""
     inputs.require(*INPUT_TABLES)
-    folder = next_folder(spark, path)
-
     rows = inputs["linked_rows"]
     merged = {
         f"{kind}s": merging.merge_lists(merging.linked_edges(rows, kind)) for kind in RELATIONS
     }
-    lists, heirs = side_by_side(
-        spark,
-        lambda: _write_all(spark, folder, merged),
-        lambda: downfill.inheritance(inputs["ontology_edges"], fanout_limit),
-    )
-    derived = _products(inputs, lists, heirs) | _comparisons(inputs, lists, heirs, graphs)
+    diseases = merging.linked_edges(rows).select("disease_id")
+    find_heirs = partial(closure.heirs, inputs, fanout_limit=fanout_limit, roots=diseases)
+    return publish(inputs, path, merged, find_heirs, graphs)
+
+
+def publish(
+    inputs: Inputs,
+    path: str,
+    merged: Tables,
+    find_heirs: Callable[[], DataFrame],
+    graphs: Mapping[str, str] = OUTSIDE_GRAPHS,
+    order: Sequence[str] = ("row_id",),
+) -> DataFrame:
+    """Write merged `indications` and `contraindications` and all that follows from them.
+
+    `order` ranks the rows of one regulator. The release replaces the previous one only when all of
+    it is written. Returns its manifest.
+    """
+    spark = inputs.spark
+    folder = next_folder(spark, path)
+    lists, heirs = side_by_side(spark, lambda: _write_all(spark, folder, merged), find_heirs)
+    derived = _products(inputs, lists, heirs, order) | _comparisons(inputs, lists, heirs, graphs)
     written = lists | _write_all(spark, folder, derived)
     manifest = _write(folder, "manifest", _manifest(spark, written))
     mark_finished(spark, folder)
@@ -87,8 +92,8 @@ def _write_all(spark: SparkSession, folder: str, tables: Tables) -> Tables:
     return dict(zip(tables, side_by_side(spark, *writes)))
 
 
-def _products(inputs: Inputs, lists: Tables, heirs: DataFrame) -> Tables:
-    nodes, order = inputs["ontology_nodes"], merging.by_precedence()
+def _products(inputs: Inputs, lists: Tables, heirs: DataFrame, order: Sequence[str]) -> Tables:
+    nodes, order = inputs["ontology_nodes"], merging.by_precedence(*order)
     downfilled = {
         f"{name}_downfilled": downfill.downfill(edges, heirs, nodes, order, RELATION_PAIR)
         for name, edges in lists.items()

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,6 +13,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from labelgraph.operators.enrichment import Responder
+from labelgraph.operators.joins import attach, stack_flagged
+from labelgraph.runtime import materialize, side_by_side
+from labelgraph.sources.files import stamp_folders
 from labelgraph.sources.folders import Outputs
 from labelgraph.sources.stored import (
     MissingTableError,
@@ -24,53 +29,88 @@ from labelgraph.sources.stored import (
 REPORT = "steps"
 
 
+class RowByRow(NamedTuple):
+    """Makes a table in which each row follows from one of `rows(*inputs)`, by `compute`.
+
+    The `keys`, which `compute` passes on, change whenever that row's result could.
+    """
+
+    rows: Callable[..., DataFrame]
+    keys: Sequence[str]
+    compute: Callable[[DataFrame], DataFrame]
+
+    def __call__(self, *inputs: DataFrame) -> DataFrame:
+        return self.compute(self.rows(*inputs))
+
+    def update(self, saved: DataFrame, *inputs: DataFrame) -> DataFrame:
+        """The same table, computing only what `saved` lacks. `_reused` marks the other rows."""
+        rows, keys = self.rows(*inputs), list(self.keys)
+        known = saved.select(*keys, F.lit(True).alias("known"))
+        wanted = materialize(rows.select(keys).join(known, keys, "left"), "keys")
+        new_keys = materialize(wanted.where("known IS NULL"), "new-keys")
+        computed = self.compute(attach(rows, new_keys, keys, "left_semi"))
+        return stack_flagged("_reused", attach(saved, wanted, keys, "left_semi"), computed)
+
+
 class Step(NamedTuple):
     """A table to save under `name`. `make` is given the saved tables that `needs` names.
 
-    `reads` lists the paths of the other data that it uses.
+    It may also read the tables at the paths in `reads` and the raw files below `folders`, and ask
+    each responder in `asks` about the tasks listed for it.
     """
 
     name: str
     make: Callable[..., DataFrame]
     needs: Sequence[str] = ()
     reads: Sequence[str] = ()
+    folders: Sequence[str] = ()
+    asks: Mapping[Responder, Sequence[str]] = {}
 
 
 class _Outcome(NamedTuple):
     table: DataFrame
     action: str
     n_rows: int
+    n_reused: int
+
+
+def _digest(*facts: object) -> str:
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:12]
 
 
 class Build:
     """Runs steps, listed so that each follows those it needs, into one output folder.
 
-    A saved step is reused only if it was finished, with the same `settings`, from the very
-    versions of the steps it needs that are current now, and if the data it reads still has as many
-    files and bytes. So running a step again outdates all steps after it, and new data outdates
-    only the steps that depend on it. Every run saves the table `steps`, which says what ran, what
-    was reused and with how many rows.
+    A saved step is reused only if it was finished and nothing that it rests on has changed: the
+    `settings`, the versions of the steps it needs, the path, length and time of each file it
+    reads, and for what it asks the prompts, the given replies and whether there is a backend. A
+    step in which a call failed is never reused. A `RowByRow` step whose keys alone have changed is
+    updated. Every run saves the table `steps`, which says what became of each step's rows.
     """
 
     def __init__(self, outputs: Outputs, steps: Sequence[Step], settings: object = None):
         self.outputs = outputs
         self.steps = {step.name: step for step in steps}
         self.settings = settings
+        self._stamps: dict[object, object] = {}
 
     def run(self, *targets: str, reuse: bool = True) -> dict[str, DataFrame]:
         """Bring the target steps, or all steps, up to date. Independent ones run side by side."""
         futures: dict[str, Future[_Outcome]] = {}
+        steps = self._needed_for(targets or self.steps)
+        self._take_stamps(steps)
 
         def update(step: Step) -> _Outcome:
             inputs = [futures[name].result().table for name in step.needs]
-            saved = self._version(step.name)
-            if reuse and saved and saved.tag == self._fingerprint(step):
+            saved = self._version(step.name) if reuse else None
+            if saved and saved.tag == self._tag(step):
                 table = self.outputs.read(step.name)
-                return _Outcome(table, "reused", table.count())
-            return self._make(step, inputs)
+                n_rows = table.count()
+                return _Outcome(table, "reused", n_rows, n_rows)
+            return self._make(step, inputs, saved)
 
         with ThreadPoolExecutor(len(self.steps)) as pool:
-            for step in self._needed_for(targets or self.steps):
+            for step in steps:
                 task = inheritable_thread_target(self.outputs.spark)(update)
                 futures[step.name] = pool.submit(task, step)
         outcomes = {name: future.result() for name, future in futures.items()}
@@ -80,9 +120,10 @@ class Build:
     def run_step(self, name: str) -> DataFrame:
         """Run one step alone, from its saved inputs."""
         step = self._step(name)
-        missing = [needed for needed in step.needs if self._version(needed) is None]
+        missing = [needed for needed in step.needs if not self.outputs.has(needed)]
         if missing:
             raise MissingTableError(f"step {name} needs the saved output of {', '.join(missing)}")
+        self._take_stamps([step])
         outcome = self._make(step, [self.outputs.read(needed) for needed in step.needs])
         self._report({name: outcome})
         return outcome.table
@@ -102,20 +143,47 @@ class Build:
     def _version(self, name: str) -> Version | None:
         return current_version(self.outputs.spark, self.outputs.path(name))
 
-    def _fingerprint(self, step: Step) -> str:
-        versions = [(name, self._version(name).number) for name in step.needs]
-        stamps = [stamp(self.outputs.spark, path) for path in step.reads]
-        return hashlib.sha256(repr((self.settings, versions, stamps)).encode()).hexdigest()[:12]
+    def _take_stamps(self, steps: Sequence[Step]) -> None:
+        """Note the state of all outside data once, before any step reads it."""
+        spark, takers = self.outputs.spark, {}
+        for step in steps:
+            takers |= {path: partial(stamp, spark, path) for path in step.reads}
+            takers[tuple(step.folders)] = partial(stamp_folders, spark, step.folders)
+            takers |= {asked: asked.stamp for asked in step.asks}
+        self._stamps = dict(zip(takers, side_by_side(spark, *takers.values())))
+
+    def _basis(self, step: Step) -> str:
+        """A digest of what all rows of a step rest on. Files that are its rows are not part."""
+        tables = [self._stamps[path] for path in step.reads if step.needs]
+        questions = [
+            (asked.backend is None, *map(asked.logged_as, tasks))
+            for asked, tasks in step.asks.items()
+        ]
+        return _digest(self.settings, tables, questions)
 
-    def _make(self, step: Step, inputs: Sequence[DataFrame]) -> _Outcome:
-        fingerprint, written = self._fingerprint(step), Observation()
-        rows = step.make(*inputs).observe(written, F.count("*").alias("n_rows"))
-        table = write_table(rows, self.outputs.path(step.name), fingerprint)
-        return _Outcome(table, "ran", written.get["n_rows"])
+    def _tag(self, step: Step) -> str:
+        versions = [(name, self._version(name).number) for name in step.needs]
+        files = [self._stamps[key] for key in (*step.reads, tuple(step.folders))]
+        replies = [self._stamps[asked][task] for asked in step.asks for task in step.asks[asked]]
+        return f"{self._basis(step)}.{_digest(versions, files, replies)}"
+
+    def _make(
+        self, step: Step, inputs: Sequence[DataFrame], saved: Version | None = None
+    ) -> _Outcome:
+        if saved and isinstance(step.make, RowByRow) and saved.tag.startswith(self._basis(step)):
+            action, rows = "updated", step.make.update(self.outputs.read(step.name), *inputs)
+        else:
+            action, rows = "ran", step.make(*inputs).withColumn("_reused", F.lit(False))
+        failed = any(asked.failed_tasks.intersection(tasks) for asked, tasks in step.asks.items())
+        tag, written = "calls-failed" if failed else self._tag(step), Observation()
+        counts = F.count("*").alias("n_rows"), F.count_if("_reused").alias("n_reused")
+        rows = rows.observe(written, *counts).drop("_reused")
+        return _Outcome(write_table(rows, self.outputs.path(step.name), tag), action, **written.get)
 
     def _report(self, outcomes: dict[str, _Outcome]) -> None:
         rows = [
-            {"step": name, "action": o.action, "n_rows": o.n_rows} for name, o in outcomes.items()
+            {"step": name, "action": o.action, "n_rows": o.n_rows, "n_reused": o.n_reused}
+            for name, o in outcomes.items()
         ]
         report = self.outputs.spark.createDataFrame(pa.Table.from_pylist(rows))
         self.outputs.save(REPORT, report.coalesce(1))

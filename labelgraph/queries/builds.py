@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from labelgraph.operators import tracing
 from labelgraph.operators.calling import Backend, CallPolicy
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.joins import stack
-from labelgraph.operators.questions import DRUG_TAGS
+from labelgraph.operators.linking import tag_rows
+from labelgraph.operators.merging import EVIDENCE_COLUMNS
+from labelgraph.operators.questions import DRUG_TAGS, Prompts, sufficiency
 from labelgraph.plans import release
-from labelgraph.plans.lists import BuildSettings, list_build, list_name
+from labelgraph.plans.lists import KEPT, MENTION_ORDER, BuildSettings, list_build, list_name
 from labelgraph.plans.pairs import pair_build
-from labelgraph.schemas import CONTRAINDICATION, INDICATION, PAIR, RELATION_PAIR
+from labelgraph.schemas import (
+    CONTRAINDICATION,
+    ENTITY_TYPES,
+    INDICATION,
+    PAIR,
+    RELATION_PAIR,
+    RELATIONS,
+)
 from labelgraph.sources.folders import Inputs, Outputs
 
 LABELLED_PAIR = (*PAIR, "drug_label", "disease_label")
+DOWNFILLED = [f"{relation}s_downfilled" for relation in RELATIONS]
 
 
 def _build_one_list(
@@ -99,20 +113,85 @@ def full_build(
     policy: CallPolicy = CallPolicy(),
     services: Responder | None = None,
     reuse: bool = True,
+    prompts: Prompts | None = None,
 ) -> DataFrame:
     """Run everything from raw files to the downfilled lists, saving each step under its name.
 
-    Running again into the same `output_dir` redoes only what was stopped or has new data. With
-    `reuse=False` all steps run, which also retries failed requests and picks up newly recorded
-    replies. Either way the `backend` is not asked what it has answered before.
+    Running again into the same `output_dir` gives the rows of a fresh build. It redoes only what
+    was stopped, had failed calls, or has new files, replies, prompts or a new `backend`; with
+    `reuse=False` all steps run. Either way the `backend` is not asked what it has answered before.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    model = Responder(inputs["replies"], backend, outputs.path("replies"), policy)
-    tables = list_build(inputs, outputs, model, settings, services).run(reuse=reuse)
-    lists = [table for name, table in tables.items() if name.endswith("_downfilled")]
+    model = Responder(inputs["replies"], backend, outputs.path("replies"), policy, prompts)
+    return _listed_pairs(list_build(inputs, outputs, model, settings, services).run(reuse=reuse))
+
+
+def _listed_pairs(tables: Mapping[str, DataFrame]) -> DataFrame:
+    lists = [tables[name] for name in DOWNFILLED if name in tables]
     return stack(rows.select(*RELATION_PAIR, "source", "inferred") for rows in lists)
 
 
+def update_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
+    """Bring the build in `output_dir` up to date, and show what happened to each pair.
+
+    Only new archives are parsed and only names with new replies are linked again; the table `steps`
+    counts what was reused. The `options` are those of `full_build`.
+    """
+    outputs = Outputs(spark, output_dir)
+    before = {name: outputs.read(name) for name in DOWNFILLED if outputs.has(name)}
+    new = full_build(spark, data_dir, outputs.folder, **options)
+    return tracing.pair_changes(_listed_pairs(before) if before else new.limit(0), new)
+
+
+def trace_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Trace every pair of the build in `output_dir` back to the documents that support it.
+
+    It reads the saved linked mentions and closure, and builds first only if there are no lists.
+    """
+    outputs = Outputs(spark, output_dir)
+    if not any(map(outputs.has, DOWNFILLED)):
+        full_build(spark, data_dir, outputs.folder)
+    evidence = outputs.read("evidence").where(F.col("outcome") == KEPT)
+    return tracing.trace_pairs(evidence, outputs.read("inheritance"))
+
+
+def release_from_sources(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BuildSettings = BuildSettings(),
+    backend: Backend | None = None,
+    policy: CallPolicy = CallPolicy(),
+    prompts: Prompts | None = None,
+) -> DataFrame:
+    """Go from raw files to a whole `release`, and return its merged indications.
+
+    They carry their clinical context, the model's verdict on whether the disease's label is
+    `sufficient`, and their current preferred ids. The build's steps are saved as by `full_build`.
+    """
+    if set(settings.relations) != set(RELATIONS) or "FDA" not in settings.regulators:
+        raise ValueError("a release needs both indications and FDA's contraindications")
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    inputs.require(*release.LOOKUP_TABLES)
+    model = Responder(inputs["replies"], backend, outputs.path("replies"), policy, prompts)
+    built, path = list_build(inputs, outputs, model, settings).run(), outputs.path("release")
+    merged = {
+        "indications": tag_rows(built["indications"], sufficiency(), model, "sufficient"),
+        "contraindications": built["fda_contraindications"],
+    }
+    release.publish(inputs, path, merged, lambda: built["inheritance"], order=MENTION_ORDER)
+    return release.read_asset(spark, path, "indications_renormalized").select(
+        *PAIR,
+        "source",
+        *EVIDENCE_COLUMNS,
+        "context",
+        "sufficient",
+        *(f"{part}_{end}" for end in ENTITY_TYPES for part in ("curie", "curie_label")),
+    )
+
+
 def build_pairs(
     spark: SparkSession,
     data_dir: str,

@@ -1,17 +1,20 @@
 """The builds from raw files, against the same rules stated in SQL over the parsed files."""
 
+from collections import defaultdict
+
 import pytest
 
+from labelgraph.plans.release import read_asset
 from labelgraph.queries import builds, files
 from labelgraph.queries.extraction_sql import EXTRACT_MENTIONS, TAG_DRUGS
 from labelgraph.queries.hierarchy_sql import DOWNFILL_EDGES
 from labelgraph.queries.linking_sql import LINK_ENTITIES
-from labelgraph.queries.shared_sql import ANSWERS, cleaned
+from labelgraph.queries.shared_sql import ANSWERS, HEIRS, SOURCE_ORDER, cleaned, verdict
 from labelgraph.schemas import RELATIONS
 from labelgraph.sources.folders import Outputs
 from tests.support import assert_rows, column, computed_ahead, dicts, run_sql
 
-FIRST_MENTIONS = f"""
+LINKED_MENTIONS = f"""
 WITH finals AS MATERIALIZED (FROM ({LINK_ENTITIES}) WHERE status = 'ok'),
 overrides AS (
     FROM drug_overrides QUALIFY override_id = max(override_id) OVER (PARTITION BY source, drug_name)
@@ -29,12 +32,29 @@ FROM linked l JOIN passages USING (passage_id)
 LEFT JOIN {ANSWERS} ON task = 'context' AND request = sha256(text)
 LEFT JOIN ({TAG_DRUGS}) ON name = {cleaned("l.drug_name")}
 WHERE drug_id IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY l.source, l.relation, drug_id, disease_id ORDER BY passage_id, pos) = 1
+ORDER BY passage_id, pos
+"""
+
+RELEASED = f"""
+SELECT drug_id, disease_id, source, drug_label, disease_label, disease_name, text, c.response,
+    {verdict("s.response")} AS sufficient, a.canonical_id AS a_id, a.canonical_label AS a_label,
+    b.canonical_id AS b_id, b.canonical_label AS b_label
+FROM linked_rows
+LEFT JOIN {ANSWERS} c ON c.task = 'context' AND c.request = sha256(text)
+LEFT JOIN {ANSWERS} s ON s.task = 'sufficient' AND s.request = disease_name || '|' || disease_label
+LEFT JOIN equivalences a ON a.curie = drug_id AND a.canonical_id IS NOT NULL
+LEFT JOIN equivalences b ON b.curie = disease_id AND b.canonical_id IS NOT NULL
+WHERE relation = 'indication'
+QUALIFY row_number() OVER (PARTITION BY drug_id, disease_id ORDER BY {SOURCE_ORDER}) = 1
 """
 
 BUILDS = [
-    "fda_indications", "ema_indications", "pmda_indications", "fda_contraindications", "full_build"
+    "release_from_sources",
+    "fda_indications",
+    "ema_indications",
+    "pmda_indications",
+    "fda_contraindications",
+    "full_build",
 ]
 
 
@@ -56,7 +76,7 @@ def built(spark, data):
 
 
 @pytest.fixture(scope="module")
-def first_mentions(spark, data):
+def mentions(spark, data):
     passages = [
         {**label, "source": "FDA", "relation": relation, "text": label[f"{relation}s"]}
         for label in dicts(files.mine_labels(spark, data).orderBy("archive_id"))
@@ -65,10 +85,22 @@ def first_mentions(spark, data):
     approvals = dicts(files.standardize_approvals(spark, data).orderBy("file_id", "row_no"))
     passages += [{**record, "relation": "indication"} for record in approvals]
     numbered = [{**passage, "passage_id": n} for n, passage in enumerate(passages)]
-    rows = run_sql(data, FIRST_MENTIONS, passages=numbered).to_pylist()
+    rows = run_sql(data, LINKED_MENTIONS, passages=numbered).to_pylist()
     return [{**passages[row["passage_id"]], **row} for row in rows]
 
 
+def by_listed_pair(mentions):
+    groups = defaultdict(list)
+    for row in mentions:
+        groups[row["relation"], row["drug_id"], row["disease_id"], row["source"]].append(row)
+    return groups
+
+
+@pytest.fixture(scope="module")
+def first_mentions(mentions):
+    return [group[0] for group in by_listed_pair(mentions).values()]
+
+
 @pytest.fixture(scope="module")
 def downfilled(data, first_mentions):
     asserted = {(row["row_id"], row["disease_id"]): row for row in first_mentions}
@@ -124,6 +156,28 @@ def test_every_row_of_the_full_build_is_accounted_for(built, first_mentions):
     assert total("pairs", "kept") == len(first_mentions)
 
 
+def test_a_release_from_raw_files_judges_and_renormalizes_its_indications(
+    spark, data, built, first_mentions, downfilled
+):
+    result, outputs = built("release_from_sources")
+    assert_rows(result, run_sql(data, RELEASED, linked_rows=first_mentions))
+    manifest = dicts(read_asset(spark, outputs.path("release"), "manifest"))
+    sizes = {row["asset"]: row["n_rows"] for row in manifest}
+    assert len(sizes) == 6 and sum(sizes[name] for name in builds.DOWNFILLED) == len(downfilled)
+
+
+def test_pairs_are_traced_from_the_saved_build_alone(spark, data, built, mentions):
+    heirs, expected = defaultdict(list), []
+    for row in run_sql(data, f"FROM {HEIRS}").to_pylist():
+        heirs[row["ancestor"]].append((row["descendant"], row["depth"]))
+    for (relation, drug, stated, source), rows in by_listed_pair(mentions).items():
+        documents = {row.get("archive_id", row.get("file_id")) for row in rows}
+        summary = len(documents), min(documents), sorted({row["disease_name"] for row in rows})
+        for disease, depth in [(stated, 0), *heirs[stated]]:
+            expected.append((relation, drug, disease, stated, source, depth, *summary))
+    assert_rows(builds.trace_pairs(spark, "no tables", built("full_build")[1].folder), expected)
+
+
 def test_a_second_full_build_reuses_every_step(spark, data, built):
     result, outputs = built("full_build")
     assert_rows(builds.full_build(spark, data, outputs.folder), result)

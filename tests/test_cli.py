@@ -72,4 +72,4 @@ def test_the_build_runs_from_raw_files_and_remote_calls_alone(spark, tmp_path, o
         [("X:a", "MONDO:flu", None, "PMDA"), ("X:a", "MONDO:2", "bird flu", None)],
     )
     cli.main([*command, "--step", "training_pairs"])
-    assert_rows(outputs.read("steps"), [("training_pairs", "ran", 2)])
+    assert_rows(outputs.read("steps"), [("training_pairs", "ran", 2, 0)])

@@ -16,8 +16,9 @@ from labelgraph.queries.merging_sql import UPSERT_EDGES
 from labelgraph.schemas import SchemaError
 from labelgraph.sources.delimited import read_export
 from labelgraph.sources.folders import Inputs, Outputs
+from labelgraph.sources.incremental import MergedTable
 from labelgraph.sources.stored import MissingTableError, current_folder
-from tests.support import assert_rows, frame, run_sql
+from tests.support import add_file, assert_rows, frame, read_rows, run_sql
 
 
 @pytest.fixture
@@ -44,7 +45,7 @@ def test_a_stopped_build_redoes_only_the_unfinished_step(outputs):
     assert_rows(counting_build(outputs).run()["last"], [(2,), (4,), (6,)])
     assert_rows(
         outputs.read("steps"),
-        [("numbers", "reused", 3), ("shifted", "reused", 3), ("last", "ran", 3)],
+        [("numbers", "reused", 3, 3), ("shifted", "reused", 3, 3), ("last", "ran", 3, 0)],
     )
 
 
@@ -120,6 +121,26 @@ def test_batches_may_come_in_any_order_and_twice(spark, awkward_dir, out):
     assert_rows(pairs.read(), run_sql(awkward_dir, UPSERT_EDGES))
 
 
+def test_late_rows_of_merged_months_count_once_even_after_a_stop(
+    spark, tiny_dir, tmp_path, out, monkeypatch
+):
+    rows, merge = read_rows(tiny_dir, "linked_rows"), MergedTable.merge_combined
+
+    def stop_in_october(table, changes, batch):
+        if batch.startswith("2025-10"):
+            raise RuntimeError("stopped")
+        return merge(table, changes, batch)
+
+    add_file(tmp_path, "linked_rows", rows[::2])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(MergedTable, "merge_combined", stop_in_october)
+        merging_jobs.upsert_edges(spark, tmp_path, out)
+    assert_rows(merging_jobs.upsert_edges(spark, tiny_dir, out), run_sql(tiny_dir, UPSERT_EDGES))
+    files = sorted(Path(out).rglob("*"))
+    assert_rows(merging_jobs.upsert_edges(spark, tmp_path, out), run_sql(tiny_dir, UPSERT_EDGES))
+    assert sorted(Path(out).rglob("*")) == files
+
+
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, awkward_dir, outputs):
     failed = merging_jobs.validate_linked_rows(spark, awkward_dir, outputs.folder)
     both = outputs.read("accepted_rows").union(outputs.read("quarantined_rows").drop("reasons"))
