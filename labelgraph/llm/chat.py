@@ -129,8 +129,8 @@ def format_chats(
     )
     prefixes = materialize(_prefix_hashes(turns), "prefixes")
     kept = attach(prefixes.select(PART).distinct(), _maximal(prefixes), ["conv_id"], "inner")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "role", "text")))
-    parts = turns.groupBy(PART).agg(F.array_distinct(in_order).alias("turns"))
+    in_order = F.sort_array(F.collect_set(F.struct("place", "role", "text")))
+    parts = turns.groupBy(PART).agg(in_order.alias("turns"))
     return parts.join(kept, PART).select(
         *PART,
         F.size("turns").cast("long").alias("n_turns"),

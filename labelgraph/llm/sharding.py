@@ -66,8 +66,9 @@ def histogram_sort(
 
     Each splitter is off by at most `tolerance` times a shard's size, or by half a row if that is
     more. Null keys come first. Rows with equal keys, such as repeated rows, get consecutive places
-    and may lie in several shards. With few rows some shards stay empty, and with none all do.
-    Columns already named `shard` or `slot` are replaced.
+    and may lie in several shards, but one task sorts them, so the last key should be nearly unique.
+    With few rows some shards stay empty, and with none all do. Columns already named `shard` or
+    `slot` are replaced.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
