@@ -177,6 +177,10 @@ def _mark(elements: list[_Element], texts: list[tuple[_Element, int]]) -> None:
     article = max(credible, key=lambda e: (e.role, e.titled, e.words), default=None)
     for element in elements[1:]:
         element.marked = element is article or element.parent.marked
+        # The title in an article's own header belongs to the article.
+        above = element.block.parent
+        if element.block.tag == "h1" and above.tag == "header" and above.marked:
+            element.furniture = above.parent.furniture
 
 
 def read_page(html: str) -> list[Token]:
