@@ -18,9 +18,9 @@ from labelgraph.runtime import materialize, materialize_measured
 LINKS_PER_TASK = 250_000
 
 
-def _union_find(links: pa.Table, seed: int) -> pa.RecordBatch:
-    """The root of every linked node: the node of its tree that draws the smallest number."""
-    ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
+def union_find(a: np.ndarray, b: np.ndarray, seed: int = 0) -> list[np.ndarray]:
+    """The linked nodes, and for each the node of its tree that draws the smallest number."""
+    ends = np.concatenate([a, b])
     _, first, numbers = np.unique(
         arrays.draw(ends.view(np.uint64), seed), return_index=True, return_inverse=True
     )
@@ -30,18 +30,22 @@ def _union_find(links: pa.Table, seed: int) -> pa.RecordBatch:
         while (parents[parents] != parents).any():
             parents = parents[parents]
         roots = parents[roots]
-    return pa.record_batch([nodes, nodes[parents]], names=["node", "root"])
+    return [nodes, nodes[parents]]
 
 
 def _forests(limit: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def forest(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        a, b = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        return pa.record_batch(union_find(a, b, seed), names=["node", "root"])
+
     held = []
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= limit:
-            yield _union_find(pa.Table.from_batches(held), seed)
+            yield forest(held)
             held = []
     if held:
-        yield _union_find(pa.Table.from_batches(held), seed)
+        yield forest(held)
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from labelgraph.llm import arrays, superminhash
 from labelgraph.llm.components import connected_components
 from labelgraph.llm.frames import row_key, stored_keys, whole_row, without
-from labelgraph.llm.prefix_filter import candidate_pairs
+from labelgraph.llm.prefix_filter import links_between_groups
 from labelgraph.operators.joins import attach
 from labelgraph.runtime import materialize, materialize_measured
 
@@ -130,8 +130,8 @@ def _roots(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
     unsettled, n_unsettled = stored_keys(_unsettled(seats, roots), "unsettled")
     if n_unsettled == 0:
         return roots
-    pairs = candidate_pairs(sets.join(unsettled, "node"), similarity.percent)
-    return connected_components(_confirmed(pairs, sets, similarity.percent).union(roots))
+    further = links_between_groups(sets.join(unsettled, "node"), similarity.percent)
+    return connected_components(further.union(roots))
 
 
 def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Which sets of different groups can be similar, by prefix filtering (Xiao et al., 2008).
+"""All links between groups of sets, found by prefix filtering (Xiao et al., 2008).
 
 With all shingles in one order, rarest first, two similar sets must share one of their first few.
 So sets that have only common passages in common never meet, however many they are.
@@ -15,13 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgraph.llm import arrays
+from labelgraph.llm.components import union_find
+from labelgraph.llm.frames import stored_keys
 from labelgraph.operators.joins import attach, salted_join
 from labelgraph.runtime import materialize
 
 # Only this many of the most common shingles are ranked by their counts, and all others come before
 # them in the order of their hashes. Any order finds the same similar pairs.
 RANKED_SHINGLES = 1_000_000
-SHINGLES_PER_BLOCK = 1 << 20
+SHINGLES_PER_BLOCK = 1 << 19
+SETS_PER_BLOCK = 512
+SETS_PER_SLICE = 20_000
+MATRIX_COLUMNS = 4096
 
 
 def _prefixes(sets: DataFrame, percent: int, ranked_shingles: int) -> DataFrame:
@@ -60,18 +65,18 @@ def _prefixes(sets: DataFrame, percent: int, ranked_shingles: int) -> DataFrame:
     return sets.mapInArrow(all_leading, "shingle long, size long, left long, node long, root long")
 
 
-def candidate_pairs(
+def _enough(percent: int, common: Column | np.ndarray, sizes: Column | np.ndarray):
+    """Whether two sets with so many `common` shingles and these summed sizes are similar."""
+    return (100 + percent) * common >= percent * sizes
+
+
+def contested_prefixes(
     sets: DataFrame, percent: int, ranked_shingles: int = RANKED_SHINGLES
 ) -> DataFrame:
-    """Pairs `a, b` of nodes with different roots, among them all that are `percent` similar.
+    """The leading shingles through which a set could be similar to one with another root.
 
-    `sets` holds `node`, `root` and sorted `shingles`. The members of a shingle's largest group are
-    never paired with each other, so a large group of near copies costs no more than its size.
+    `in_largest` tells whether the set's root is the most common one at that shingle.
     """
-
-    def enough(left: Column, sizes: Column) -> Column:
-        return (100 + percent) * left >= percent * sizes
-
     prefixes = materialize(_prefixes(sets, percent, ranked_shingles), "prefixes")
     contested = (
         prefixes.groupBy("shingle", "root")
@@ -80,30 +85,84 @@ def candidate_pairs(
         .agg(
             F.max_by("root", F.struct("members", "root")).alias("largest"),
             F.min("smallest").alias("smallest"),
+            F.sum("members").alias("members"),
             F.count("*").alias("groups"),
         )
         .where("groups > 1")
     )
-    entries = materialize(
+    in_largest = F.col("root") == F.col("largest")
+    return (
         attach(prefixes, contested, ["shingle"], "inner")
-        .where(enough(F.col("left"), F.col("size") + F.col("smallest")))
-        .select(*prefixes.columns, (F.col("root") == F.col("largest")).alias("in_largest")),
-        "entries",
+        .where(_enough(percent, F.col("left"), F.col("size") + F.col("smallest")))
+        .select(*prefixes.columns, "members", in_largest.alias("in_largest"))
     )
-    # The smaller set of a pair needs a shorter prefix. It meets every other set, or only those
-    # outside the largest group if it is in that group itself.
-    smaller = entries.where(enough(F.col("left"), 2 * F.col("size"))).withColumn(
-        "meeting", F.xxhash64("shingle", "in_largest")
+
+
+def _blocks(entries: DataFrame, sets_per_block: int) -> DataFrame:
+    """A `block` of bounded size for each node, shared with nodes of the same busiest shingle."""
+    busiest = F.max(F.struct("members", "shingle", "in_largest"))
+    nodes = entries.groupBy("node", "size").agg(F.xxhash64(busiest).alias("anchor"))
+    load = F.greatest(F.count("*") / sets_per_block, F.sum("size") / SHINGLES_PER_BLOCK)
+    anchors = nodes.groupBy("anchor").agg(F.ceil(load).alias("n_blocks"))
+    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "n_blocks"))
+    return attach(nodes, anchors, ["anchor"], "inner").select("node", block.alias("block"))
+
+
+def _tiles(entries: DataFrame, percent: int) -> DataFrame:
+    """The pairs of blocks, as `tile`, that can hold two similar sets with different roots."""
+    holders = entries.groupBy("shingle", "block").agg(
+        F.bool_or(_enough(percent, F.col("left"), 2 * F.col("size"))).alias("early"),
+        F.bool_and("in_largest").alias("in_largest"),
+        F.when(F.min("root") == F.max("root"), F.min("root")).alias("only_root"),
     )
+    # The smaller set of a pair must hold the shingle early in its prefix. It meets every other
+    # holder, or only those outside the largest group if it is in that group itself.
+    smaller = holders.where("early").withColumn("meeting", F.xxhash64("shingle", "in_largest"))
     visitors = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    larger = entries.withColumn("visitor", F.explode(visitors)).select(
-        F.xxhash64("shingle", "visitor").alias("meeting"),
-        F.struct("size", "node", "root", "left").alias("other"),
+    larger = holders.withColumn("visitor", F.explode(visitors)).selectExpr(
+        "xxhash64(shingle, visitor) AS meeting", "block AS other", "only_root AS other_root"
     )
     return (
-        salted_join(smaller, larger, "meeting", spread_by="node")
-        .where("root != other.root AND (size, node) < (other.size, other.node)")
-        .where(enough(F.least("left", "other.left"), F.col("size") + F.col("other.size")))
-        .select(F.col("node").alias("a"), F.col("other.node").alias("b"))
+        salted_join(smaller, larger, "meeting", spread_by="block")
+        .where("(only_root = other_root) IS NOT TRUE")
+        .select(F.array_distinct(F.sort_array(F.array("block", "other"))).alias("tile"))
         .distinct()
     )
+
+
+def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """Count the common shingles of a tile's sets by matrix products, and join the similar ones."""
+    sets, roots = tile["shingles"].combine_chunks(), tile["root"].to_numpy()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    codes = sets.flatten().dictionary_encode().indices.to_numpy()
+    is_shared = np.bincount(codes) > 1
+    owners = np.repeat(np.arange(len(sets)), sizes)[is_shared[codes]]
+    strips, columns = np.divmod(arrays.offsets(is_shared)[codes[is_shared[codes]]], MATRIX_COLUMNS)
+    common = np.zeros((len(sets), len(sets)))
+    for strip in range(strips.max(initial=-1) + 1):
+        here = strips == strip
+        holds = np.zeros((len(sets), columns[here].max() + 1), np.float32)
+        holds[owners[here], columns[here]] = 1
+        common += holds @ holds.T
+    a, b = np.nonzero(_enough(percent, common, sizes[:, None] + sizes) & (roots[:, None] < roots))
+    return pa.table(union_find(roots[a], roots[b]), names=["a", "b"])
+
+
+def links_between_groups(
+    sets: DataFrame,
+    percent: int,
+    ranked_shingles: int = RANKED_SHINGLES,
+    sets_per_block: int = SETS_PER_BLOCK,
+) -> DataFrame:
+    """Links `a, b` that connect the roots of all sets that are `percent` similar.
+
+    `sets` holds `node`, `root` and sorted `shingles`. What the filter leaves is compared two blocks
+    at a time, and a task returns only a spanning forest, so no pairs of sets are ever listed. The
+    blocks of a shingle's largest group do not meet each other.
+    """
+    entries = materialize(contested_prefixes(sets, percent, ranked_shingles), "entries")
+    blocks, _ = stored_keys(_blocks(entries, sets_per_block), "blocks")
+    tiles = _tiles(attach(entries, blocks, ["node"], "inner"), percent)
+    halves = materialize(tiles.withColumn("block", F.explode("tile")), "tiles")
+    members = salted_join(halves, sets.join(blocks, "node"), "block", "tile", SETS_PER_SLICE)
+    return members.groupBy("tile").applyInArrow(lambda t: _link_tile(t, percent), "a long, b long")

@@ -8,7 +8,7 @@ import pytest
 
 from labelgraph.llm import arrays, near_duplicates, queries, queries_sql, superminhash
 from labelgraph.llm.components import connected_components
-from labelgraph.llm.prefix_filter import candidate_pairs
+from labelgraph.llm.prefix_filter import contested_prefixes, links_between_groups
 from tests.llm.support import documents, prose, read, run_sql, with_clashing_columns
 from tests.support import assert_rows, bag, frame
 
@@ -42,6 +42,15 @@ def sets_frame(spark, sets, roots):
     return frame(spark, "node long, root long, shingles array<long>", *rows)
 
 
+def groups_of(links):
+    """The connected groups of more than one node."""
+    groups = set()
+    for link in map(frozenset, links):
+        touched = {group for group in groups if group & link}
+        groups = groups - touched | {link.union(*touched)}
+    return {group for group in groups if len(group) > 1}
+
+
 def test_stopping_early_changes_no_signature():
     sets = [random_hashes(n) for n in (1, 2, 7, 40, 300)]
     expected = [plain_signature(members, 24) for members in sets]
@@ -68,24 +77,26 @@ def test_components_are_found_across_many_small_tasks(spark):
     assert sorted(map(sorted, members.values())) == sorted(map(list, groups))
 
 
-@pytest.mark.parametrize("ranked_shingles", [3, 1000])
-def test_prefix_filtering_loses_no_similar_pair_of_different_groups(spark, ranked_shingles):
-    generator = random.Random(1)
-    sets = [set(generator.sample(range(14), generator.randint(1, 13))) for _ in range(150)]
-    roots = [generator.choice([0, 0, 1, n]) for n in range(len(sets))]
-    found = bag(candidate_pairs(sets_frame(spark, sets, roots), 75, ranked_shingles))
-    similar = {
-        (a, b)
+@pytest.mark.parametrize(("ranked_shingles", "sets_per_block"), [(3, 1), (1000, 4), (1000, 500)])
+def test_prefix_filtering_connects_exactly_the_groups_with_similar_sets(
+    spark, ranked_shingles, sets_per_block
+):
+    generator = random.Random(sets_per_block)
+    sets = [set(generator.sample(range(22), generator.randint(1, 15))) for _ in range(400)]
+    roots = [generator.choice([0, n // 2, n, n, n]) for n in range(len(sets))]
+    similar = [
+        (roots[a], roots[b])
         for a, b in combinations(range(len(sets)), 2)
-        if roots[a] != roots[b] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
-    }
-    assert len(similar) > 100 and similar <= {tuple(sorted(pair)) for pair in found}
-    assert all(roots[a] != roots[b] for a, b in found)
+        if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
+    ]
+    sets = sets_frame(spark, sets, roots)
+    found = links_between_groups(sets, 75, ranked_shingles, sets_per_block)
+    assert len(groups_of(similar)) > 10 and groups_of(bag(found)) == groups_of(similar)
 
 
-def test_a_common_passage_pairs_nothing(spark):
+def test_a_common_passage_leaves_nothing_to_compare(spark):
     sets = [{*range(80), *range(100 * n, 100 * n + 20)} for n in range(1, 300)]
-    assert candidate_pairs(sets_frame(spark, sets, range(300)), 75).collect() == []
+    assert contested_prefixes(sets_frame(spark, sets, range(300)), 75).collect() == []
 
 
 def test_the_sample_matches_brute_force(spark, sample_dir):
