@@ -39,6 +39,8 @@ CONTENT_NAMES = frozenset("article content entry main post story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as `has-sidebar` describe an element without saying what it is.
 STATE_NAME = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_]\S*")
+# A character reference with more digits than Python will read as a number.
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # An element's roles, in rising order of their claim to hold the article.
@@ -187,7 +189,7 @@ def read_page(html: str) -> list[Token]:
     """The tokens of a page, however malformed, with character references decoded."""
     reader = _Reader()
     # Some versions of the parser refuse marked sections, which HTML reads as comments.
-    reader.feed(html.replace("<![", "<!_["))
+    reader.feed(ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<!_["))
     reader.close()
     events = [(element, text, len(text.split()) if text else 0) for element, text in reader.events]
     _mark(reader.elements, [(element, words) for element, _, words in events if words])

@@ -69,6 +69,7 @@ def test_weights_from_labelled_pages_find_articles_that_no_markup_points_out(spa
         (f"<article><p hidden>no<p>{A}<ul><li>x<li>y</ul><table><td>1<td>2", f"{A}\nx\ny\n1\n2"),
         (f"<header><h1>S</h1></header><main><header><h1><b>T</h1>by</header>{A}", f"T\n{A}"),
         (f"<b><article><p>{A}</b></p></div><p>{B}</article>", f"{A}\n{B}"),
+        (f"a&#{'9' * 5000};b&#xD800;", "a\ufffdb\ufffd"),
         ("<div>" * 30_000 + "deep" + "</span>" * 30_000, "deep"),
     ],
     ids=lambda value: value[:20],
