@@ -88,12 +88,15 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array, trim: str = "") -> Words:
     """Split at ASCII white space and cut `trim` characters off both ends. Null has no words."""
-    lists = pc.ascii_split_whitespace(texts.fill_null(""))
-    words = pc.ascii_trim(lists.flatten(), trim) if trim else lists.flatten()
-    filled = pc.greater(pc.binary_length(words), 0)
-    coded = words.filter(filled).dictionary_encode()
-    owners = pc.list_parent_indices(lists).filter(filled).to_numpy()
-    per_text = np.bincount(owners, minlength=len(texts))
+    found, per_text = [], np.zeros(len(texts), np.int64)
+    for block in block_slices(texts):
+        lists = pc.ascii_split_whitespace(texts[block].fill_null(""))
+        words = pc.ascii_trim(lists.flatten(), trim) if trim else lists.flatten()
+        filled = pc.greater(pc.binary_length(words), 0)
+        found.append(words.filter(filled))
+        owners = pc.list_parent_indices(lists).filter(filled).to_numpy()
+        per_text[block] = np.bincount(owners, minlength=len(lists))
+    coded = pa.chunked_array(found, texts.type).dictionary_encode().combine_chunks()
     return Words(coded.dictionary, coded.indices.to_numpy(), per_text)
 
 

@@ -10,6 +10,7 @@ Embeddings and softmax are trained together on a bounded sample. Scoring needs n
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from labelgraph.runtime import materialize
 
 BUCKETS = 1 << 22
 SHORTEST_GRAM, LONGEST_GRAM = 3, 5
+WORDS_AT_ONCE = 10_000
 # One word in some tens is enough to make a text toxic. Scaling the average by this much lets the
 # vectors stay near unit size, where the optimizer's steps suit them.
 GAIN = 30.0
@@ -71,21 +73,28 @@ def _words(texts: pa.Array) -> arrays.Words:
     return arrays.split_words(pc.utf8_lower(texts), trim=string.punctuation)
 
 
-def _bags(words: pa.Array) -> Sparse:
-    """Words by subword buckets: each word itself, and the n-grams of `<word>`."""
-    numbers = np.arange(len(words), dtype=np.int32)
+def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The word's number and the hash of each word itself and of each n-gram of `<word>`."""
+    numbers = np.arange(len(words))
     owners = np.repeat(numbers, pc.utf8_length(words).to_numpy() + 2)
     marked = "<" + "><".join(words.to_numpy(zero_copy_only=False)) + ">"
-    characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32)[: len(owners)]
-    rows, columns = [numbers], [arrays.below(arrays.hash_strings(words), BUCKETS).astype(np.int32)]
+    characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
+    rows, hashes = [numbers], [arrays.hash_strings(words)]
     grams = characters.astype(np.uint64) * arrays.GOLDEN
     for n in range(2, LONGEST_GRAM + 1):
         grams = (grams[:-1] ^ characters[n - 1 :]) * arrays.GOLDEN
         if n >= SHORTEST_GRAM:
             in_one_word = owners[: len(grams)] == owners[n - 1 :]
             rows.append(owners[n - 1 :][in_one_word])
-            columns.append(arrays.below(grams[in_one_word], BUCKETS).astype(np.int32))
-    return Sparse(np.concatenate(rows), np.concatenate(columns), 1.0, (len(words), BUCKETS))
+            hashes.append(grams[in_one_word])
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
+def _bags(words: pa.Array) -> Iterator[Sparse]:
+    """Words by subword buckets, as a sum of matrices that cover a few words each."""
+    for first in range(0, max(len(words), 1), WORDS_AT_ONCE):
+        rows, hashes = _subwords(words[first : first + WORDS_AT_ONCE])
+        yield Sparse(first + rows, arrays.below(hashes, BUCKETS), 1.0, (len(words), BUCKETS))
 
 
 def _second_probability(margin: np.ndarray) -> np.ndarray:
@@ -112,7 +121,7 @@ class ToxicityModel(NamedTuple):
         scores = np.zeros(len(texts))
         for block in arrays.block_slices(texts):
             words = _words(texts[block])
-            word_votes = _bags(words.distinct).times(votes)
+            word_votes = sum(bags.times(votes) for bags in _bags(words.distinct))
             total = np.bincount(words.owners(), word_votes[words.index], len(words.per_text))
             margin = total / np.maximum(words.per_text, 1) + self.biases[1] - self.biases[0]
             scores[block] = _second_probability(margin) * (words.per_text > 0)
@@ -128,12 +137,19 @@ ALL_CLEAN = ToxicityModel(np.zeros(0, int), np.zeros((0, 1)), np.zeros((1, 2)),
 
 
 def _originality(words: arrays.Words) -> np.ndarray:
-    """A weight per text by which a group of near copies counts about as much as one text."""
-    hashes = words.hashes()
-    triples = (hashes * arrays.GOLDEN + np.roll(hashes, 1)) * arrays.GOLDEN + np.roll(hashes, 2)
-    _, codes, counts = np.unique(triples, return_inverse=True, return_counts=True)
-    own = np.bincount(words.owners(), 1 / counts[codes], len(words.per_text))
-    return (own + 1) / (words.per_text + 1)
+    """A weight per text by which a group of near copies counts about as much as one text.
+
+    It is the mean of one over the count of a text's word triples, taking a quarter by their hashes.
+    """
+    triples = np.zeros(len(words.index), np.uint64)
+    for shift in range(3):
+        triples += np.roll(words.index, shift).view(np.uint32)
+        triples *= arrays.GOLDEN
+    taken = triples < 2**62
+    owners, n_texts = words.owners()[taken], len(words.per_text)
+    _, codes, counts = np.unique(triples[taken], return_inverse=True, return_counts=True)
+    own = np.bincount(owners, 1 / counts[codes], n_texts)
+    return (own + 1) / (np.bincount(owners, minlength=n_texts) + 1)
 
 
 def _word_shares(words: arrays.Words) -> Sparse:
@@ -145,11 +161,14 @@ def _word_shares(words: arrays.Words) -> Sparse:
 
 
 def _telling_buckets(
-    shares: Sparse, bags: Sparse, by_label: list[np.ndarray], training: Training
+    shares: Sparse, words: pa.Array, by_label: list[np.ndarray], training: Training
 ) -> np.ndarray:
     """The buckets that are clearly more common in toxic texts."""
-    texts_with_word = shares._replace(values=1.0).transposed()
-    clean, toxic = (bags.transposed().times(texts_with_word.times(weight)) for weight in by_label)
+    texts_per_word = [shares._replace(values=1.0).transposed().times(weight) for weight in by_label]
+    clean, toxic = np.zeros((2, BUCKETS), np.float32)
+    for bags in _bags(words):
+        for uses, texts in zip((clean, toxic), texts_per_word):
+            np.add.at(uses, bags.columns, texts[bags.rows].astype(np.float32))
     totals = np.array([clean.sum(), toxic.sum()]) + 1
     lifted = np.flatnonzero(toxic > training.min_lift * totals[1] / totals[0] * clean)
     seen = np.stack([clean[lifted], toxic[lifted]])
@@ -160,11 +179,15 @@ def _telling_buckets(
     return np.sort(lifted[np.argsort(-evidence, kind="stable")[:count]])
 
 
-def _narrowed(shares: Sparse, bags: Sparse, buckets: np.ndarray) -> tuple[Sparse, Sparse]:
-    """Both matrices with only these buckets and the words that hold any of them."""
-    kept = np.isin(bags.columns, buckets)
-    words, rows = np.unique(bags.rows[kept], return_inverse=True)
-    bags = Sparse(rows, buckets.searchsorted(bags.columns[kept]), 1.0, (len(words), len(buckets)))
+def _narrowed(shares: Sparse, all_words: pa.Array, buckets: np.ndarray) -> tuple[Sparse, Sparse]:
+    """Texts by words and words by buckets, with only these buckets and the words that hold any."""
+    wanted = np.zeros(BUCKETS, bool)
+    wanted[buckets] = True
+    owners, held = np.hstack(
+        [np.stack([bags.rows, bags.columns])[:, wanted[bags.columns]] for bags in _bags(all_words)]
+    )
+    words, rows = np.unique(owners, return_inverse=True)
+    bags = Sparse(rows, buckets.searchsorted(held), 1.0, (len(words), len(buckets)))
     kept = np.isin(shares.columns, words)
     columns, shape = words.searchsorted(shares.columns[kept]), (shares.shape[0], len(words))
     return Sparse(shares.rows[kept], columns, shares.values[kept], shape), bags
@@ -178,13 +201,14 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
     if len(set(labels)) < 2:
         return ALL_CLEAN
     words = _words(texts)
-    originality, shares, bags = _originality(words), _word_shares(words), _bags(words.distinct)
+    pa.default_memory_pool().release_unused()
+    originality, shares = _originality(words), _word_shares(words)
     by_label = [originality * (labels == label) for label in (0, 1)]
     importance = sum(weight / weight.sum() for weight in by_label) / 2
-    buckets = _telling_buckets(shares, bags, by_label, training)
+    buckets = _telling_buckets(shares, words.distinct, by_label, training)
     if len(buckets) == 0:
         return ALL_CLEAN
-    shares, bags = _narrowed(shares, bags, buckets)
+    shares, bags = _narrowed(shares, words.distinct, buckets)
 
     weights = np.random.default_rng(training.seed).normal(0, 0.3, (training.dimensions, 2))
     embeddings, biases = np.zeros((len(buckets), training.dimensions)), np.zeros(2)
