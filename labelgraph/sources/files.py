@@ -22,8 +22,6 @@ from labelgraph.sources import stored
 
 OK = "ok"
 
-HIDDEN_NAME = re.compile(r"/[._]|\._COPYING_(/|$)")
-
 # What `zipfile` raises for cut, corrupt, encrypted or unsupported archives.
 ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -74,16 +72,10 @@ def _files_below(spark: SparkSession, root: str) -> DataFrame:
     visible = stored.visible_files(spark, root)
     if visible.count() == stored.count_files(spark, root):
         return visible
-    skipped = [
-        file._asdict()
-        for file in stored.walk(spark, root)
-        if file.length == 0 or HIDDEN_NAME.search(file.path[len(root) :] or root[root.rfind("/") :])
-    ]
-    if not skipped:
-        return visible
-    listed = spark.createDataFrame(pa.Table.from_pylist(skipped))
+    listed = pa.Table.from_pylist([file._asdict() for file in stored.walk(spark, root)])
+    skipped = spark.createDataFrame(listed).join(visible.select("path"), "path", "left_anti")
+    spread = skipped.repartition(spark.sparkContext.defaultParallelism, "path")
     content = F.arrow_udf(_fetch_all, "binary")("path", "length")
-    spread = listed.repartition(min(len(skipped), spark.sparkContext.defaultParallelism), "path")
     return visible.unionByName(spread.withColumn("content", content))
 
 
