@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,7 @@ END = arrays.GOLDEN | SINGLE
 KEYS_PER_COUNT = 6 << 20
 TEXT_BYTES_PER_SHARD = 16 << 20
 MAX_BROADCAST_BYTES = 192 << 20
+BROADCAST_PIECE_BYTES = 16 << 20
 
 COUNTS = "shard int, keys binary, counts binary"
 SHARDS = "shard int, tokens binary, counts binary, filter binary, n_tokens long, n_distinct long"
@@ -232,14 +234,23 @@ class _Scorer(NamedTuple):
 
 
 def _score_by_broadcast(texts: DataFrame, model: LanguageModel, scorer: _Scorer) -> DataFrame:
-    tables = _in_memory(model.shards.toArrow(), range(model.n_shards))
-    shared = texts.sparkSession.sparkContext.broadcast(tables)
+    # A few shards at a time, so that neither sender nor receiver holds a second copy of the model.
+    context, pieces, piece_of = texts.sparkSession.sparkContext, [], np.full(model.n_shards, -1)
+    shards_per_piece = BROADCAST_PIECE_BYTES * model.n_shards // (model.n_bytes + 1) + 1
+    for rows in batched(model.shards.toLocalIterator(), shards_per_piece):
+        shards = pa.Table.from_pylist([row.asDict() for row in rows])
+        piece_of[shards["shard"].to_numpy()] = len(pieces)
+        pieces.append(context.broadcast(_in_memory(shards, range(model.n_shards))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.blocks(batches):
             grams = ngrams(block["text"], scorer.order)
             keys, index = grams.distinct()
-            levels, exact = _look_up(shared.value, keys)
+            holders = piece_of[arrays.below(keys, len(piece_of))]
+            levels, exact = np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64)
+            for number, piece in enumerate(pieces):
+                held = np.flatnonzero(holders == number)
+                levels[held], exact[held] = _look_up(piece.value, keys[held])
             yield scorer.scores(block["doc_id"], grams, levels[index], exact[index[0]])
 
     return texts.mapInArrow(score, SCORES)

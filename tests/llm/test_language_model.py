@@ -68,7 +68,8 @@ def test_the_sample_has_exact_base_scores_and_close_model_scores(spark, sample_d
     assert np.mean(errors) < 0.005
 
 
-def test_odd_rows_score_alike_by_broadcast_and_by_exchange(spark):
+def test_odd_rows_score_alike_by_broadcast_and_by_exchange(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BROADCAST_PIECE_BYTES", 5 << 20)
     texts = [prose(n, 30, vocabulary=40) for n in range(100)]
     texts += [None, "", " \n", "É é A\ta\xa0a", "twice", "twice", prose(0, 450_000, 99)]
     rows = [(None, "Unseen words a e"), *((n // 2, text) for n, text in enumerate(texts))]
