@@ -23,8 +23,6 @@ ROOT = "MONDO:0000001"
 BROAD_CLASS_CHILDREN = 100
 
 LINKS_PER_PASS = 12
-LEVELS_PER_PASS = 5
-MAX_STORED_PASSES = 8
 
 
 def subclass_links(edges: DataFrame) -> DataFrame:
@@ -67,56 +65,40 @@ def subclass_graph(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return attach(named, child_counts(links), ["parent"])
 
 
-def _new_pairs(pairs: list[DataFrame], covered: int) -> tuple[DataFrame, int | None]:
-    """Store the pairs whose least depth is beyond `covered`, and return the greatest of those."""
-    shortest = stack(pairs).groupBy("ancestor", "descendant").agg(F.min("depth").alias("depth"))
-    return materialize_measured(shortest.where(F.col("depth") > covered), "closure", F.max("depth"))
+def _chained(pairs: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Each pair continued by each jump from its descendant."""
+    heads, tails = pairs.toDF("ancestor", "via", "before"), jumps.toDF("via", "descendant", "after")
+    return salted_join(tails, heads, "via", spread_by="descendant").selectExpr(
+        "ancestor", "descendant", "before + after AS depth"
+    )
 
 
-def closure(links: DataFrame) -> DataFrame:
+def closure(links: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """Every `ancestor, descendant` with their least `depth`. A term on a cycle is its own ancestor.
 
-    Once all distances up to n are known, a shortest path of up to 2n links is a pair exactly n
-    apart followed by a known pair. So each pass doubles the depth that is covered, and it writes
-    only the pairs that it adds.
+    Once all distances up to n are known, a shortest path of up to 2n links is a known pair and a
+    jump of exactly n links. So each pass doubles the depth that is covered, and it writes only the
+    pairs that it adds. With `roots`, a table of one column, only their pairs are made besides the
+    jumps, of which a term has about as many as it has parents.
     """
     direct = links.selectExpr("parent AS ancestor", "child AS descendant", "1 AS depth")
-    found, covered, deepest = [materialize(direct, "closure")], 1, 1
-    while deepest == covered:
-        heads = found[-1].where(F.col("depth") == covered).toDF("ancestor", "via", "head_depth")
-        tails = stack(found).withColumnRenamed("ancestor", "via")
-        longer = salted_join(tails, heads, "via", spread_by="descendant").selectExpr(
-            "ancestor", "descendant", "head_depth + depth AS depth"
-        )
-        new, deepest = _new_pairs([*found, longer], covered)
-        found.append(new)
-        covered *= 2
-    return stack(found)
-
-
-def reach(links: DataFrame, roots: DataFrame) -> DataFrame:
-    """Each of the `roots` as `ancestor` of all that it reaches, and of itself at `depth` 0.
-
-    The search is breadth first, several levels per stored pass, so it makes no other pair.
-    """
-    links = materialize(links, "links")
-    starts = roots.toDF("ancestor").distinct()
-    frontier = materialize(starts.selectExpr("*", "ancestor AS descendant", "0 AS depth"), "roots")
-    found, covered, deepest = [frontier], 0, 0
-    while deepest == covered:
-        levels = [frontier]
-        for _ in range(LEVELS_PER_PASS):
-            below = attach(levels[-1], links, {"descendant": "parent"}, "inner")
-            levels.append(
-                below.selectExpr("ancestor", "child AS descendant", "depth + 1 AS depth").distinct()
-            )
-        new, deepest = _new_pairs([*found, *levels[1:]], covered)
-        if len(found) == MAX_STORED_PASSES:
-            found = [materialize(stack(found), "closure")]
-        found.append(new)
-        covered += LEVELS_PER_PASS
-        frontier = new.where(F.col("depth") == covered)
-    return stack(found)
+    first = jumps = materialize(direct, "jumps")
+    if roots is not None:
+        starts = roots.toDF("ancestor").distinct()
+        first = materialize(attach(jumps, starts, ["ancestor"], "left_semi"), "closure")
+    found, covered = first, 1
+    while True:
+        longer = found.union(_chained(found, jumps))
+        shortest = longer.groupBy("ancestor", "descendant").agg(F.min("depth").alias("depth"))
+        added = shortest.where(F.col("depth") > covered)
+        added, deepest = materialize_measured(added, "closure", F.max("depth"))
+        found, covered = found.union(added), 2 * covered
+        if deepest != covered:
+            return found
+        if roots is None:
+            jumps = added.where(F.col("depth") == covered)
+        else:
+            jumps = materialize(_chained(jumps, jumps).distinct(), "jumps")
 
 
 def descendants(
@@ -128,8 +110,7 @@ def descendants(
     `fanout_limit` or more children can be reached, but nothing is reached through it.
     """
     passable = without_broad(links, "parent", links, fanout_limit)
-    pairs = closure(passable) if roots is None else reach(passable, roots)
-    return pairs.where("ancestor != descendant")
+    return closure(passable, roots).where("ancestor != descendant")
 
 
 def terms_on_cycles(links: DataFrame) -> DataFrame:
@@ -232,7 +213,7 @@ def audit_ontology(
     spark = links.sparkSession
     below_root, looping = side_by_side(
         spark,
-        lambda: reach(links, links.where(F.col("parent") == root).select("parent")),
+        lambda: closure(links, links.where(F.col("parent") == root).select("parent")),
         lambda: terms_on_cycles(links),
     )
     facts = stack(

@@ -48,7 +48,7 @@ def test_the_closure_takes_roots_and_a_limit_on_children(spark):
 
 @pytest.fixture
 def stored_pairs(monkeypatch):
-    """Every table of pairs that a search stores."""
+    """The pairs that each pass of a search adds."""
     tables, store = [], hierarchy.materialize_measured
 
     def noting(rows, purpose, measure):
@@ -60,14 +60,14 @@ def stored_pairs(monkeypatch):
     return tables
 
 
-def test_a_search_from_roots_makes_no_other_pairs(spark, stored_pairs, monkeypatch):
-    monkeypatch.setattr(hierarchy, "MAX_STORED_PASSES", 2)
+def test_a_search_from_roots_takes_few_passes_and_adds_only_their_pairs(spark, stored_pairs):
     chance = random.Random(2)
     pairs = [*((chance.randrange(30), chance.randrange(30)) for _ in range(60))]
-    pairs += pairwise(range(29, 45))
+    pairs += pairwise(range(29, 130))
     found = hierarchy.descendants(links(spark, pairs), frame(spark, "id string", "0", "29", "no"))
     assert_rows(found, [pair for pair in breadth_first(pairs) if pair[0] in ("0", "29")])
-    assert sum(rows.count() for rows in stored_pairs) == found.count()
+    assert len(stored_pairs) == 7
+    assert {term for rows in stored_pairs for term in column(rows, "ancestor")} <= {"0", "29"}
 
 
 def test_the_audit_searches_only_from_the_root_and_around_cycles(spark, stored_pairs):
