@@ -114,6 +114,7 @@ def _occurrences(sightings: DataFrame, prefixes: DataFrame, rule: Contamination)
         attach(sightings.where("passes"), prefixes, ["shingle"], "inner")
         .where(F.when(within_bounds, F.size(in_place) >= F.col("needed")))
         .select("row_key", "window_id", start.alias("start"), (start + length).alias("end"))
+        .distinct()
     )
 
 

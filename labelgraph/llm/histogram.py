@@ -19,6 +19,7 @@ from labelgraph.runtime import materialize
 # A range is what one task sorts at a time. Ranges grow beyond this size only to stay this few.
 RANGE_BYTES = 4 << 20
 MAX_RANGES = 1 << 16
+MAX_TIED_RANGES = 8
 PROBES_PER_CELL = 32
 SMALLEST_LONG = -(2**63)
 
@@ -87,7 +88,7 @@ class KeyHistogram:
     def refine(self, too_coarse: Callable[[], Collection[int]] = tuple) -> None:
         """Split cells until none is larger than a range or has its position in `too_coarse()`.
 
-        A cell with a single key cannot be split and stays as it is.
+        A cell with a single key stays as it is, unless its rows would fill many ranges.
         """
         while True:
             coarse, probes = set(too_coarse()), []
@@ -95,9 +96,18 @@ class KeyHistogram:
                 parts = 4 * cell.size // self.range_bytes if cell.size > self.range_bytes else 1
                 probes += cell.probes(max(parts, PROBES_PER_CELL) if position in coarse else parts)
             if len(probes) == len(self.cells):
-                return
+                most_tied = max((cell.size for cell in self.cells if cell.rows > 1), default=0)
+                if most_tied <= MAX_TIED_RANGES * self.range_bytes:
+                    return
+                self._break_ties()
             self.cells = self._count(probes)
 
+    def _break_ties(self) -> None:
+        """Extend each key by a row number. Only a stored copy of the rows can keep those fixed."""
+        key = F.concat("key", sort_key([F.monotonically_increasing_id()]))
+        self._rows = materialize(self._rows.withColumn("key", key), "numbered")
+        self._keys = self._rows.drop("row")
+
     def exchange(self) -> DataFrame:
         """Shuffle the rows into ranges of neighbouring cells, each in one task and sorted by key.
 

@@ -128,8 +128,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing = Packing()
 
     `tokenizer` is the path of a `tokenizers` file where the job is submitted. A piece has the
     `length` tokens from `start` of its document's `doc_tokens`, as little-endian 32-bit `ids`, at
-    `offset` in its sequence. Sequence ids rise with `doc_id` but have gaps, and do not depend on
-    how the input is partitioned.
+    `offset` in its sequence. Sequence ids rise with `doc_id` but have gaps. The result does not
+    depend on how the input is partitioned, unless the copies of one row fill many runs.
 
     A null or empty text is just the end id. Null ids come first. Every row is packed, repeated
     ones as often as they occur, and other columns are ignored. A special token that is spelled out

@@ -1,14 +1,15 @@
 """Shards by histogram sort."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from labelgraph.llm import queries, sharding
+from labelgraph.llm.histogram import KeyHistogram
 from tests.llm.support import documents, prose, read, with_clashing_columns
-from tests.support import assert_rows, bag, dicts, frame
+from tests.support import assert_rows, bag, column, dicts, frame
 
 
 def size_of(row):
@@ -55,6 +56,16 @@ def test_large_groups_of_copies_and_of_repeated_rows_are_spread(spark):
     assert len(sizes) == 12 and max(sizes) - min(sizes) <= 2 * 32
 
 
+def test_no_task_sorts_all_copies_of_a_much_repeated_row(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS k")
+    histogram = KeyHistogram(rows, [F.col("k")], F.lit(1), range_bytes=100)
+    histogram.refine()
+    placed = histogram.exchange().orderBy("rank").collect()
+    assert [row.rank for row in placed] == list(range(3000))
+    assert [row.row.k for row in placed] == sorted(column(rows, "k"))
+    assert max(Counter(row.range for row in placed).values()) <= 100
+
+
 def test_the_rows_move_once_and_without_python(spark):
     docs = documents(spark, *((n, prose(n, 9)) for n in range(300)))
     sharded = sharding.shard_documents(docs, 5, range_bytes=500)
