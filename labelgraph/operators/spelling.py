@@ -7,6 +7,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelgraph.functions import computed_once
 from labelgraph.operators.lookup import SYNONYM, searchable
 from labelgraph.operators.ordering import first_row
 from labelgraph.schemas import NAME
@@ -55,6 +56,7 @@ def suggest_spellings(
     probes, index = _signatures(long_names, "name", MAX_EDITS), _signatures(synonyms, "synonym", 0)
     # No broadcast: both sides are far larger than their tables, which size estimates do not see.
     pairs = probes.join(index.hint("merge"), ["signature", "entity_type"])
-    distance = F.levenshtein("name", "synonym", MAX_EDITS).alias("distance")
-    near = pairs.select(*NAME, "curie", "synonym", distance).where("distance >= 0")
+    distance = F.levenshtein("name", "synonym", MAX_EDITS)
+    once = pairs.select(*NAME, "curie", "synonym").distinct()
+    near = once.withColumn("distance", computed_once(distance)).where("distance >= 0")
     return first_row(near, NAME, ["distance", "curie", "synonym"])
