@@ -12,7 +12,7 @@ from labelgraph.operators.calling import Backend, CallPolicy
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.joins import stack
 from labelgraph.operators.linking import tag_rows
-from labelgraph.operators.merging import EVIDENCE_COLUMNS
+from labelgraph.operators.merging import EVIDENCE_COLUMNS, merge_lists
 from labelgraph.operators.questions import DRUG_TAGS, Prompts, sufficiency
 from labelgraph.plans import release
 from labelgraph.plans.lists import KEPT, MENTION_ORDER, BuildSettings, list_build, list_name
@@ -132,16 +132,22 @@ def _listed_pairs(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def update_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BuildSettings = BuildSettings(),
+    backend: Backend | None = None,
+    policy: CallPolicy = CallPolicy(),
+    prompts: Prompts | None = None,
 ) -> DataFrame:
     """Bring the build in `output_dir` up to date, and show what happened to each pair.
 
     Only new archives are parsed and only names with new replies are linked again; the table `steps`
-    counts what was reused. The `options` are those of `full_build`.
+    counts what was reused.
     """
     outputs = Outputs(spark, output_dir)
     before = {name: outputs.read(name) for name in DOWNFILLED if outputs.has(name)}
-    new = full_build(spark, data_dir, outputs.folder, **options)
+    new = full_build(spark, data_dir, outputs.folder, settings, backend, policy, prompts=prompts)
     return tracing.pair_changes(_listed_pairs(before) if before else new.limit(0), new)
 
 
@@ -179,7 +185,7 @@ def release_from_sources(
     built, path = list_build(inputs, outputs, model, settings).run(), outputs.path("release")
     merged = {
         "indications": tag_rows(built["indications"], sufficiency(), model, "sufficient"),
-        "contraindications": built["fda_contraindications"],
+        "contraindications": merge_lists(built["fda_contraindications"], *MENTION_ORDER),
     }
     release.publish(inputs, path, merged, lambda: built["inheritance"], order=MENTION_ORDER)
     return release.read_asset(spark, path, "indications_renormalized").select(
