@@ -60,6 +60,12 @@ def binary_slices(values: np.ndarray, edges: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. An idle worker would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def block_slices(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Stretches of whole texts with about `size` bytes each."""
     return runs(np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // size)
@@ -67,7 +73,8 @@ def block_slices(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
 
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that each has about `BLOCK_BYTES` in its `text` column."""
-    return (batch[rows] for batch in batches for rows in block_slices(batch["text"]))
+    yield from (batch[rows] for batch in batches for rows in block_slices(batch["text"]))
+    release_memory()
 
 
 class Words(NamedTuple):

@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelgraph.llm.arrays import BLOCK_BYTES
 from labelgraph.operators.joins import attach
 from labelgraph.runtime import materialize_measured
 
 MAX_BROADCAST_KEYS = 500_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ascii_lower(text: Column) -> Column:
@@ -46,6 +48,16 @@ def row_key() -> Column:
     return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("row_key")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, whose session now hands them to Python a block at a time unless told otherwise.
+
+    Spark's default is tens of megabytes, of which the JVM and Python each hold several copies.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BLOCK_BYTES * 15 // 16)
+    return rows
+
+
 def stored_keys(keys: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """Store and count rows of a few numbers each. They are broadcast if they prove to be few."""
     stored, count = materialize_measured(keys, purpose, F.count("*"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelgraph.llm.frames import in_small_batches
 from labelgraph.llm.markup import Token, read_page
 
 # Where a token lies: in or beside the article that its page marks, or on a page that marks none.
@@ -144,4 +145,5 @@ def extract_main_text(pages: DataFrame, rates: Rates) -> DataFrame:
     def extract(htmls):
         return pa.array([main_text_of(html.as_py(), rates) for html in htmls], pa.string())
 
-    return pages.withColumn("text", F.arrow_udf(extract, "string")(F.make_valid_utf8("html")))
+    text = F.arrow_udf(extract, "string")(F.make_valid_utf8("html"))
+    return in_small_batches(pages).withColumn("text", text)

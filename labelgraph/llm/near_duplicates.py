@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from labelgraph.llm import arrays, superminhash
 from labelgraph.llm.components import connected_components
-from labelgraph.llm.frames import row_key, stored_keys, whole_row, without
+from labelgraph.llm.frames import in_small_batches, row_key, stored_keys, whole_row, without
 from labelgraph.llm.prefix_filter import links_between_groups
 from labelgraph.operators.joins import attach
 from labelgraph.runtime import materialize, materialize_measured
@@ -136,7 +136,7 @@ def _roots(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
 
 def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row its `row_key`, its `n_shingles` and the key of its group's `keeper`."""
-    texts = docs.select(row_key(), "text")
+    texts = in_small_batches(docs).select(row_key(), "text")
     signed = materialize(texts.mapInArrow(partial(_sign, similarity), SIGNED), "signatures")
     nodes = materialize(
         signed.where("n_shingles > 0")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgraph.llm import arrays
+from labelgraph.llm.frames import in_small_batches
 from labelgraph.llm.histogram import RANGE_BYTES, KeyHistogram
 from labelgraph.llm.sharding import document_size
 from labelgraph.llm.tokenizing import Encoder
@@ -148,6 +149,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing = Packing()
             pieces = _pack_run(run, shared.value["encoder"], packing, first)
             next_sequence[in_range] = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
+            arrays.release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     keys = [F.col("doc_id"), F.xxhash64("text")]
@@ -157,7 +159,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing = Packing()
     ordered = histogram.exchange().select(
         "row.doc_id", F.make_valid_utf8("row.text").alias("text"), "range", run.alias("run")
     )
-    return ordered.mapInArrow(pack, PIECES)
+    return in_small_batches(ordered).mapInArrow(pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int = 0) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelgraph.llm import arrays
+from labelgraph.llm.frames import in_small_batches
 from labelgraph.operators.joins import attach
 from labelgraph.runtime import materialize
 
@@ -201,7 +202,7 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
     if len(set(labels)) < 2:
         return ALL_CLEAN
     words = _words(texts)
-    pa.default_memory_pool().release_unused()
+    arrays.release_memory()
     originality, shares = _originality(words), _word_shares(words)
     by_label = [originality * (labels == label) for label in (0, 1)]
     importance = sum(weight / weight.sum() for weight in by_label) / 2
@@ -277,9 +278,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text that is null or has no words scores 0. A column already named `score` is replaced.
     """
-    return docs.withColumn("score", model.score(F.col("text")))
+    return in_small_batches(docs).withColumn("score", model.score(F.col("text")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below `threshold`, repeated ones too, with their columns as they are."""
-    return docs.where(model.score(F.col("text")) < threshold)
+    return in_small_batches(docs).where(model.score(F.col("text")) < threshold)
