@@ -71,9 +71,9 @@ def block_slices(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     return runs(np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // size)
 
 
-def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut so that each has about `BLOCK_BYTES` in its `text` column."""
-    yield from (batch[rows] for batch in batches for rows in block_slices(batch["text"]))
+def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that each has about `size` bytes in its `text` column."""
+    yield from (batch[rows] for batch in batches for rows in block_slices(batch["text"], size))
     release_memory()
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgraph.llm import arrays, bloom
+from labelgraph.llm.frames import in_small_batches
 from labelgraph.runtime import materialize, materialize_measured
 
 # The lowest bit of a key is set for a single token and clear for a longer n-gram.
@@ -117,6 +118,7 @@ def _count(
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         keys = np.concatenate(held)
         held.clear()
+        arrays.release_memory()
         keys.sort()
         starts = arrays.run_starts(keys)
         keys, counts = keys[starts], np.diff(starts, append=len(keys)).astype(np.uint32)
@@ -160,7 +162,7 @@ def train_language_model(
     A text that is null or has no words is just its end token. Tokens are told apart by 63-bit
     hashes. With 12 bits per entry, about one probe in a hundred is a false positive.
     """
-    texts = docs.select("text")
+    texts = in_small_batches(docs).select("text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = order * size // text_bytes_per_shard + 1
     shards = (
@@ -179,9 +181,10 @@ def _in_memory(shards: pa.Table, numbers: Iterable[int]) -> tuple[np.ndarray, ..
     in_order = np.argsort(shards["shard"].to_numpy()).tolist()
     stored = dict(zip(shards["shard"].to_pylist(), shards["filter"]))
     filters = [stored.get(number, pa.scalar(bytes(8))) for number in numbers]
+    counts = _numbers((shards["counts"][row] for row in in_order), np.int64)
     return (
         _numbers((shards["tokens"][row] for row in in_order), np.uint64),
-        _numbers((shards["counts"][row] for row in in_order), np.int64),
+        counts.astype(np.min_scalar_type(counts.max(initial=0))),
         _numbers(filters, np.uint64),
         arrays.offsets([blob.as_buffer().size // 8 for blob in filters]),
     )
@@ -243,7 +246,7 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel, scorer: _Scorer)
         pieces.append(context.broadcast(_in_memory(shards, range(model.n_shards))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.blocks(batches):
+        for block in arrays.blocks(batches, arrays.BLOCK_BYTES // scorer.order):
             grams = ngrams(block["text"], scorer.order)
             keys, index = grams.distinct()
             holders = piece_of[arrays.below(keys, len(piece_of))]
@@ -323,5 +326,5 @@ def score_texts(
     """
     denominator = model.n_tokens + smoothing.pseudocount * (model.n_distinct + 1)
     score = _score_by_broadcast if model.n_bytes <= max_broadcast_bytes else _score_by_exchange
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     return score(texts, model, _Scorer(model.order, smoothing, denominator))
