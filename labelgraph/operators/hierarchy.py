@@ -6,6 +6,8 @@ Terms may have several parents, and links may form cycles. No operator limits th
 from __future__ import annotations
 
 import math
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ ROOT = "MONDO:0000001"
 BROAD_CLASS_CHILDREN = 100
 
 LINKS_PER_PASS = 12
+MAX_BROADCAST_BYTES = 4 << 20
 
 
 def subclass_links(edges: DataFrame) -> DataFrame:
@@ -65,12 +68,40 @@ def subclass_graph(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return attach(named, child_counts(links), ["parent"])
 
 
-def _chained(pairs: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Each pair continued by each jump from its descendant."""
-    heads, tails = pairs.toDF("ancestor", "via", "before"), jumps.toDF("via", "descendant", "after")
-    return salted_join(tails, heads, "via", spread_by="descendant").selectExpr(
-        "ancestor", "descendant", "before + after AS depth"
-    )
+class _Pairs(NamedTuple):
+    """Stored `ancestor, descendant, depth` rows, their greatest depth and the size of their ids."""
+
+    rows: DataFrame
+    deepest: int | None
+    n_bytes: int
+
+
+def _stored(pairs: DataFrame, purpose: str) -> _Pairs:
+    size = F.sum(F.octet_length("ancestor") + F.octet_length("descendant"))
+    rows, (deepest, n_bytes) = materialize_measured(pairs, purpose, F.struct(F.max("depth"), size))
+    return _Pairs(rows, deepest, n_bytes or 0)
+
+
+def _chained(pairs: _Pairs, jumps: _Pairs) -> DataFrame:
+    """Each pair continued by each jump from its descendant. No term's share meets in one task."""
+    heads = pairs.rows.toDF("ancestor", "via", "before")
+    tails = jumps.rows.toDF("via", "descendant", "after")
+    if pairs.n_bytes <= MAX_BROADCAST_BYTES:
+        joined = tails.join(F.broadcast(heads), "via")
+    else:
+        joined = salted_join(tails, heads, "via", spread_by="descendant")
+    return joined.selectExpr("ancestor", "descendant", "before + after AS depth")
+
+
+def _further(found: _Pairs, jumps: _Pairs) -> _Pairs:
+    """The pairs that one more jump adds."""
+    paths = found.rows.union(_chained(found, jumps))
+    shortest = paths.groupBy("ancestor", "descendant").agg(F.min("depth").alias("depth"))
+    return _stored(shortest.where(F.col("depth") > found.deepest), "closure")
+
+
+def _doubled(jumps: _Pairs) -> _Pairs:
+    return _stored(_chained(jumps, jumps).distinct(), "jumps")
 
 
 def closure(links: DataFrame, roots: DataFrame | None = None) -> DataFrame:
@@ -82,23 +113,21 @@ def closure(links: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     jumps, of which a term has about as many as it has parents.
     """
     direct = links.selectExpr("parent AS ancestor", "child AS descendant", "1 AS depth")
-    first = jumps = materialize(direct, "jumps")
+    found = jumps = _stored(direct, "jumps")
     if roots is not None:
         starts = roots.toDF("ancestor").distinct()
-        first = materialize(attach(jumps, starts, ["ancestor"], "left_semi"), "closure")
-    found, covered = first, 1
-    while True:
-        longer = found.union(_chained(found, jumps))
-        shortest = longer.groupBy("ancestor", "descendant").agg(F.min("depth").alias("depth"))
-        added = shortest.where(F.col("depth") > covered)
-        added, deepest = materialize_measured(added, "closure", F.max("depth"))
-        found, covered = found.union(added), 2 * covered
-        if deepest != covered:
-            return found
+        found = _stored(attach(jumps.rows, starts, ["ancestor"], "left_semi"), "closure")
+    covered = 1
+    while found.deepest == covered:
+        covered *= 2
         if roots is None:
-            jumps = added.where(F.col("depth") == covered)
+            added = _further(found, jumps)
+            jumps = added._replace(rows=added.rows.where(F.col("depth") == covered))
         else:
-            jumps = materialize(_chained(jumps, jumps).distinct(), "jumps")
+            steps = partial(_further, found, jumps), partial(_doubled, jumps)
+            added, jumps = side_by_side(links.sparkSession, *steps)
+        found = _Pairs(found.rows.union(added.rows), added.deepest, found.n_bytes + added.n_bytes)
+    return found.rows
 
 
 def descendants(

@@ -38,7 +38,9 @@ def test_the_closure_is_that_of_a_breadth_first_search(spark):
     assert_rows(hierarchy.descendants(links(spark, pairs)), breadth_first(pairs))
 
 
-def test_the_closure_takes_roots_and_a_limit_on_children(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, hierarchy.MAX_BROADCAST_BYTES])
+def test_the_closure_takes_roots_and_a_limit_on_children(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(hierarchy, "MAX_BROADCAST_BYTES", broadcast_bytes)
     tree = links(spark, ["ab", "bc", "cd", "ce", "xy"])
     reach = hierarchy.descendants(
         tree, roots=frame(spark, "id string", "a", "a", "c"), fanout_limit=2
@@ -48,12 +50,12 @@ def test_the_closure_takes_roots_and_a_limit_on_children(spark):
 
 @pytest.fixture
 def stored_pairs(monkeypatch):
-    """The pairs that each pass of a search adds."""
+    """The pairs with which a search starts, and those that each pass adds."""
     tables, store = [], hierarchy.materialize_measured
 
     def noting(rows, purpose, measure):
         stored, value = store(rows, purpose, measure)
-        tables.extend([stored] if "ancestor" in rows.columns else [])
+        tables.extend([stored] if purpose == "closure" else [])
         return stored, value
 
     monkeypatch.setattr(hierarchy, "materialize_measured", noting)
@@ -66,7 +68,7 @@ def test_a_search_from_roots_takes_few_passes_and_adds_only_their_pairs(spark, s
     pairs += pairwise(range(29, 130))
     found = hierarchy.descendants(links(spark, pairs), frame(spark, "id string", "0", "29", "no"))
     assert_rows(found, [pair for pair in breadth_first(pairs) if pair[0] in ("0", "29")])
-    assert len(stored_pairs) == 7
+    assert len(stored_pairs) == 1 + 7
     assert {term for rows in stored_pairs for term in column(rows, "ancestor")} <= {"0", "29"}
 
 
