@@ -12,12 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelgraph.llm.histogram import KeyHistogram
 from labelgraph.operators.joins import attach
-from labelgraph.runtime import materialize
+from labelgraph.runtime import materialize, materialize_measured
 
 PART = ["conv_id", "part"]
 HASHES = ["hash_a", "hash_b"]
 TURNS_PER_PART = 1024
+# What a turn weighs in a sort besides its text.
+BYTES_PER_TURN = 64
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,37 @@ class Template:
     unknown_role: str = "unknown"
 
 
+def _place(said: Column) -> Column:
+    """What orders a turn and tells it apart: its number, then two hashes of role and text."""
+    hashes = (F.xxhash64(F.lit(name), said.role, said.text).alias(name) for name in HASHES)
+    return F.struct(said.turn.alias("turn"), *hashes).alias("place")
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add `part`, which rises by one after every `turns_per_part` distinct turns.
+
+    Longer conversations are ranked by a histogram sort, so that many tasks share one of any
+    length, even if its turns all have the same number or none.
+    """
+    lengths = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
+    numbered = lengths.select("conv_id", F.monotonically_increasing_id().alias("number"))
+    long_ones, n_long = materialize_measured(numbered, "long-conversations", F.count("*"))
+    if n_long == 0:
+        return turns.withColumn("part", F.lit(0).cast("long"))
+    distinct = materialize(attach(turns, long_ones, ["conv_id"], "inner").distinct(), "long-turns")
+    place = _place(F.col("said"))
+    keys = [F.col("number"), *(place[name] for name in ("turn", *HASHES))]
+    histogram = KeyHistogram(distinct, keys, F.octet_length("said.text") + BYTES_PER_TURN)
+    histogram.refine()
+    ranked = materialize(histogram.exchange().select("row.conv_id", "row.said", "rank"), "ranked")
+    firsts = ranked.groupBy("conv_id").agg(F.min("rank").alias("first"))
+    split = attach(ranked, firsts, ["conv_id"], "inner").selectExpr(
+        "conv_id", "said", f"(rank - first) DIV {turns_per_part} AS part"
+    )
+    whole = attach(turns, long_ones, ["conv_id"], "left_anti").withColumn("part", F.lit(0))
+    return split.unionByName(whole)
+
+
 def _running_sums(turns: DataFrame, **summands: Column) -> DataFrame:
     """Sum values along each conversation. Only the totals of its parts meet in one place."""
     turns, first = turns.withColumns(summands), Window.unboundedPreceding
@@ -55,8 +89,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     distinct = turns.select(*PART, "place").distinct()
     numbered = materialize(_running_sums(distinct, position=F.lit(1)), "positions")
     summands = {
-        name: F.xxhash64(F.lit(name), "position", "place.digest").cast("decimal(20, 0)")
-        for name in HASHES
+        name: F.xxhash64("position", f"place.{name}").cast("decimal(20, 0)") for name in HASHES
     }
     return _running_sums(numbered, **summands).select(*PART, "position", *HASHES)
 
@@ -110,8 +143,8 @@ def format_chats(
     Returns `conv_id, part, n_turns, n_copies, text, trained_spans`. Turns are compared by role,
     text and order, not by their numbers. Of `n_copies` equal conversations the smallest id stays.
     The spans count characters from 0 and cover what the trained role says, with its closing. A
-    conversation has one row for each `part` of `turns_per_part` turn numbers, nearly always only
-    part 0, so that no task holds an endless one.
+    conversation has one row for each `part` of `turns_per_part` turns, counted from 0 however the
+    turns are numbered, so that no task holds an endless one.
 
     Rows without a `conv_id` belong to no conversation and are left out. Repeated rows count once.
     A null text is empty and a null role is the template's unknown one. A turn without a number
@@ -119,18 +152,14 @@ def format_chats(
     ignored.
     """
     role, text = F.coalesce("role", F.lit(template.unknown_role)), F.coalesce("text", F.lit(""))
-    digest = F.unhex(F.md5(F.concat(F.md5(role), text)))
-    turns = logged.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part"),
-        F.struct("turn", digest.alias("digest")).alias("place"),
-        role.alias("role"),
-        text.alias("text"),
-    )
-    prefixes = materialize(_prefix_hashes(turns), "prefixes")
+    turn = F.col("turn").cast("long")
+    said = F.struct(turn.alias("turn"), role.alias("role"), text.alias("text"))
+    rows = logged.where(F.col("conv_id").isNotNull()).select("conv_id", said.alias("said"))
+    turns = _in_parts(rows, turns_per_part)
+    prefixes = materialize(_prefix_hashes(turns.select(*PART, _place(F.col("said")))), "prefixes")
     kept = attach(prefixes.select(PART).distinct(), _maximal(prefixes), ["conv_id"], "inner")
-    in_order = F.sort_array(F.collect_set(F.struct("place", "role", "text")))
-    parts = turns.groupBy(PART).agg(in_order.alias("turns"))
+    placed = F.transform(F.collect_set("said"), lambda s: F.struct(_place(s), s.alias("said")))
+    parts = turns.groupBy(PART).agg(F.sort_array(placed).said.alias("turns"))
     return parts.join(kept, PART).select(
         *PART,
         F.size("turns").cast("long").alias("n_turns"),

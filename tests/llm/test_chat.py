@@ -70,5 +70,22 @@ def test_odd_rows_have_defined_results(spark):
     }
 
 
+def test_parts_count_distinct_turns_whatever_their_numbers(spark):
+    numberings = {1: lambda i: None, 2: lambda i: 7, 3: lambda i: -i, 4: lambda i: i * 10**12}
+    rows = [(c, turn(i), "user", f"{c}-{i}") for c, turn in numberings.items() for i in range(25)]
+    rows += [(5, i * 10**12, "user", f"5-{i}") for i in range(3)] * 9
+    result = format_chats(logged(spark, *rows), Template("", ":", " "), turns_per_part=10).collect()
+    sizes = [(c, part, n) for c in numberings for part, n in enumerate([10, 10, 5])]
+    assert sorted((row.conv_id, row.part, row.n_turns) for row in result) == [*sizes, (5, 0, 3)]
+    rendered = sorted(turn for row in result for turn in row.text.split())
+    assert rendered == sorted({f"user:{text}" for *_, text in rows})
+
+
+def test_a_conversation_larger_than_a_sorted_range_keeps_its_order_and_absorbs_snapshots(spark):
+    turns = [(3 * i - 5000, "user", f"{i} " + "x" * 1000) for i in range(6000)]
+    rows = [(c, *turn) for c, n in enumerate([5, 1024, 2500, 6000]) for turn in turns[:n]]
+    assert_matches_brute_force(format_chats(logged(spark, *rows)), rows)
+
+
 def test_no_turns_give_no_rows(spark):
     assert_rows(format_chats(logged(spark)), [])
