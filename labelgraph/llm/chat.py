@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelgraph.llm.histogram import KeyHistogram
-from labelgraph.operators.joins import attach
+from labelgraph.operators.joins import attach, stack
 from labelgraph.runtime import materialize, materialize_measured
 
 PART = ["conv_id", "part"]
 HASHES = ["hash_a", "hash_b"]
+# The largest prime that a long can hold.
+MODULUS = 2**63 - 25
 TURNS_PER_PART = 1024
 # What a turn weighs in a sort besides its text.
 BYTES_PER_TURN = 64
@@ -65,51 +67,48 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     return split.unionByName(whole)
 
 
-def _running_sums(turns: DataFrame, **summands: Column) -> DataFrame:
-    """Sum values along each conversation. Only the totals of its parts meet in one place."""
-    turns, first = turns.withColumns(summands), Window.unboundedPreceding
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(first, -1)
+def _prefix_hashes(turns: DataFrame) -> DataFrame:
+    """For each turn, its `index` in its part, whether it `is_last`, and hashes of all up to it.
+
+    They are running sums of hashes of each turn's content and position. So the parts of a
+    conversation are summed apart, and only their totals meet in one place.
+    """
+    places = turns.groupBy(PART).agg(F.collect_set(_place(F.col("said"))).alias("places"))
+    summands = (
+        F.xxhash64("part", "index", f"place.{name}").cast("decimal(20, 0)").alias(name)
+        for name in HASHES
+    )
+    hashed = places.select(*PART, F.posexplode(F.sort_array("places")).alias("index", "place"))
+    hashed = hashed.select(*PART, "index", *summands)
+    by_part, first = Window.partitionBy("conv_id").orderBy("part"), Window.unboundedPreceding
     carried = (
-        turns.groupBy(PART)
-        .agg(*(F.sum(name).alias(name) for name in summands))
-        .select(*PART, *(F.sum(name).over(earlier).alias(f"{name}_before") for name in summands))
+        hashed.groupBy(PART)
+        .agg(F.max("index").alias("end"), *(F.sum(name).alias(name) for name in HASHES))
+        .select(
+            *PART,
+            F.when(F.lead("part").over(by_part).isNull(), F.col("end")).alias("end"),
+            *(F.sum(n).over(by_part.rowsBetween(first, -1)).alias(f"{n}_before") for n in HASHES),
+        )
     )
-    so_far = Window.partitionBy(PART).orderBy("place").rowsBetween(first, 0)
-    sums = {
-        name: F.coalesce(f"{name}_before", F.lit(0)) + F.sum(name).over(so_far) for name in summands
-    }
-    return turns.join(carried, PART).withColumns(sums).select(turns.columns)
+    so_far = Window.partitionBy(PART).orderBy("index").rowsBetween(first, 0)
 
+    def rolled(name: str) -> Column:
+        total = F.coalesce(f"{name}_before", F.lit(0)) + F.sum(name).over(so_far)
+        return F.pmod(total, F.lit(MODULUS)).cast("long").alias(name)
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each turn, its `position` and 128 bits that stand for all turns up to it.
-
-    They are running sums of hashes of each turn's content and position.
-    """
-    distinct = turns.select(*PART, "place").distinct()
-    numbered = materialize(_running_sums(distinct, position=F.lit(1)), "positions")
-    summands = {
-        name: F.xxhash64("position", f"place.{name}").cast("decimal(20, 0)") for name in HASHES
-    }
-    return _running_sums(numbered, **summands).select(*PART, "position", *HASHES)
+    is_last = F.col("index").eqNullSafe(F.col("end")).alias("is_last")
+    return hashed.join(carried, PART).select(*PART, "index", is_last, *map(rolled, HASHES))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    """The `conv_id` and `n_copies` of each distinct conversation that no other one continues."""
-    last = F.max_by(F.struct(*HASHES), "position").alias("last")
-    ends = prefixes.groupBy("conv_id").agg(last, F.count("*").alias("length"))
-    continued = (
-        attach(prefixes, ends.select("conv_id", "length"), ["conv_id"], "inner")
-        .where("position < length")
-        .select(HASHES)
-        .distinct()
-    )
+    """Each `conv_id, part` and `n_copies` of the distinct conversations that no other continues."""
+    continued = prefixes.where("NOT is_last").select(HASHES).distinct()
     return (
-        ends.select("conv_id", "last.*")
+        prefixes.where("is_last")
         .groupBy(HASHES)
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+        .agg(*(F.min(name).alias(name) for name in PART), F.count("*").alias("n_copies"))
         .join(continued, HASHES, "left_anti")
-        .drop(*HASHES)
+        .selectExpr("conv_id", "explode(sequence(0, part)) AS part", "n_copies")
     )
 
 
@@ -156,11 +155,15 @@ def format_chats(
     said = F.struct(turn.alias("turn"), role.alias("role"), text.alias("text"))
     rows = logged.where(F.col("conv_id").isNotNull()).select("conv_id", said.alias("said"))
     turns = _in_parts(rows, turns_per_part)
-    prefixes = materialize(_prefix_hashes(turns.select(*PART, _place(F.col("said")))), "prefixes")
-    kept = attach(prefixes.select(PART).distinct(), _maximal(prefixes), ["conv_id"], "inner")
+    prefixes = materialize(_prefix_hashes(turns), "prefixes")
     placed = F.transform(F.collect_set("said"), lambda s: F.struct(_place(s), s.alias("said")))
-    parts = turns.groupBy(PART).agg(F.sort_array(placed).said.alias("turns"))
-    return parts.join(kept, PART).select(
+    # Grouping the turns together with the list of kept parts shuffles the texts only once.
+    parts = (
+        stack([turns, _maximal(prefixes)])
+        .groupBy(PART)
+        .agg(F.sort_array(placed).said.alias("turns"), F.max("n_copies").alias("n_copies"))
+    )
+    return parts.where("n_copies IS NOT NULL").select(
         *PART,
         F.size("turns").cast("long").alias("n_turns"),
         "n_copies",
