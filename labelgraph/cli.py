@@ -29,6 +29,7 @@ from labelgraph.queries import (
     reports,
     streams,
 )
+from labelgraph.runtime import SESSION_SETTINGS
 from labelgraph.schemas import REGULATORS
 from labelgraph.sources.folders import Inputs, Outputs
 
@@ -99,11 +100,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    return (
-        SparkSession.builder.appName("labelgraph")
-        .config("spark.ui.enabled", False)
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName("labelgraph").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def _list_jobs(_args: argparse.Namespace) -> None:

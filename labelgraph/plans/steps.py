@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.joins import attach, stack_flagged
-from labelgraph.runtime import materialize, side_by_side
+from labelgraph.runtime import materialize, side_by_side, temporary_scratch
 from labelgraph.sources.files import stamp_folders
 from labelgraph.sources.folders import Outputs
 from labelgraph.sources.stored import (
@@ -107,7 +107,8 @@ class Build:
                 table = self.outputs.read(step.name)
                 n_rows = table.count()
                 return _Outcome(table, "reused", n_rows, n_rows)
-            return self._make(step, inputs, saved)
+            with temporary_scratch(self.outputs.spark):
+                return self._make(step, inputs, saved)
 
         with ThreadPoolExecutor(len(self.steps)) as pool:
             for step in steps:
@@ -124,7 +125,8 @@ class Build:
         if missing:
             raise MissingTableError(f"step {name} needs the saved output of {', '.join(missing)}")
         self._take_stamps([step])
-        outcome = self._make(step, [self.outputs.read(needed) for needed in step.needs])
+        with temporary_scratch(self.outputs.spark):
+            outcome = self._make(step, [self.outputs.read(needed) for needed in step.needs])
         self._report({name: outcome})
         return outcome.table
 

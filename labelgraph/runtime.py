@@ -1,11 +1,14 @@
-"""What jobs need from their session: shared scratch space and side-by-side actions."""
+"""What jobs need from their session: settings, shared scratch space and side-by-side actions."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +16,21 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For an application with one session. Builds and recursive passes run many similar queries, whose
+# generated code is then compiled once and by one class loader.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.ui.enabled": False,
+}
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="labelgraph-")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -25,14 +43,31 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="labelgraph-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, grouped by application so that it is easy to expire."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/labelgraph/{application}/{purpose}-{uuid.uuid4().hex}"
+    parent = _temporary_folder.get() or f"{shared_folder(spark)}/labelgraph/{application}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch tables in a new folder of its own, and remove that at the end.
+
+    So the block must write its results to paths that were chosen before it began.
+    """
+    folder = scratch_folder(spark, "temporary")
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    outer = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        file_system.delete(location, True)
 
 
 def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
@@ -58,5 +93,6 @@ def materialize_measured(
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        tasks = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, task) for task in tasks]
         return [future.result() for future in futures]

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from labelgraph.runtime import temporary_scratch
 from labelgraph.sources.folders import Outputs
 from labelgraph.sources.incremental import MergedTable, MergeRules
 
@@ -43,8 +44,13 @@ class StreamedTable(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the streams at an interval such as `1 minute`, or without one to their end."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with temporary_scratch(batch.sparkSession):
+                self.apply(batch, batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply).trigger(**trigger)
+        writer = self.prepare(*streams).writeStream.foreachBatch(process).trigger(**trigger)
         return (
             writer.option("checkpointLocation", self.outputs.path(f"{self.name}_progress"))
             .start()

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from labelgraph.runtime import SESSION_SETTINGS
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -17,6 +18,7 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -Xms4g -XX:M
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)

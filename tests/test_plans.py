@@ -13,11 +13,12 @@ from labelgraph.plans.steps import Build, Step
 from labelgraph.queries import builds, reports, reports_sql
 from labelgraph.queries import merging as merging_jobs
 from labelgraph.queries.merging_sql import UPSERT_EDGES
+from labelgraph.runtime import materialize
 from labelgraph.schemas import SchemaError
 from labelgraph.sources.delimited import read_export
 from labelgraph.sources.folders import Inputs, Outputs
 from labelgraph.sources.incremental import MergedTable
-from labelgraph.sources.stored import MissingTableError, current_folder
+from labelgraph.sources.stored import MissingTableError, current_folder, exists
 from tests.support import add_file, assert_rows, frame, read_rows, run_sql
 
 
@@ -39,6 +40,18 @@ def steps_that_ran(outputs):
     return {row.step for row in outputs.read("steps").where("action = 'ran'").collect()}
 
 
+def test_a_saved_step_leaves_no_scratch_tables(spark, outputs):
+    files = []
+
+    def make():
+        rows = materialize(spark.range(2), "test")
+        files.extend(rows.inputFiles())
+        return rows
+
+    assert_rows(Build(outputs, [Step("numbers", make)]).run()["numbers"], [(0,), (1,)])
+    assert files and not any(exists(spark, name) for name in files)
+
+
 def test_a_stopped_build_redoes_only_the_unfinished_step(outputs):
     with pytest.raises(SparkRuntimeException, match="stopped"):
         counting_build(outputs, last="if(id < 3, id, raise_error('stopped'))").run()

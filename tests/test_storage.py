@@ -1,6 +1,7 @@
 """Stored tables, exports, input checks and scratch space."""
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -157,6 +158,35 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     )
 
 
+def is_stored(rows):
+    return all(stored.exists(rows.sparkSession, name) for name in rows.inputFiles())
+
+
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark, out):
+    def scratch():
+        return runtime.materialize(spark.range(2), "test")
+
+    earlier = scratch()
+    with runtime.temporary_scratch(spark):
+        own = [scratch(), *runtime.side_by_side(spark, scratch, scratch)]
+        with pytest.raises(InterruptedError), runtime.temporary_scratch(spark):
+            nested = scratch()
+            raise InterruptedError
+        assert not is_stored(nested) and all(map(is_stored, own))
+        with ThreadPoolExecutor() as pool:
+            of_another_job = pool.submit(scratch).result()
+        result = stored.write_table(own[0], out)
+    assert not any(map(is_stored, own))
+    for rows in (earlier, of_another_job, result, scratch()):
+        assert_rows(rows, [(0,), (1,)])
+
+
+def test_a_local_session_gets_a_folder_without_being_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert Path(runtime.shared_folder(session)).samefile(runtime.shared_folder(session))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
