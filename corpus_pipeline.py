@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labelgraph.llm import decontamination, near_duplicates, queries, toxicity
-from labelgraph.runtime import materialize
+from labelgraph.runtime import scratch_folder, temporary_scratch
+from labelgraph.sources.stored import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +46,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result in the shared folder."""
+    """Apply the stages to the folder's `documents`, storing each result in the shared folder.
+
+    A stage's signatures, candidates and other working tables go as soon as its result is written.
+    """
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with temporary_scratch(spark):
+            docs = write_table(stage(spark, docs, sf_dir), folder)
     return docs
