@@ -1,11 +1,13 @@
 """The stages from raw documents to packed sequences."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from labelgraph.runtime import materialize
+from labelgraph.runtime import materialize, scratch_folder
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -38,6 +40,17 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, folder):
     assert_rows(packed, [(doc_id,) for doc_id, _ in CLEAN + ODD])
 
 
+def test_a_run_leaves_only_the_results_of_its_stages(spark, folder):
+    docs = documents(spark, *CLEAN, *CONTAMINATED, *COPIES, *TOXIC)
+    pq.write_table(docs.toArrow(), folder / "documents.parquet")
+    scratch = Path(scratch_folder(spark, "test").removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
+    packed = corpus_pipeline.run(spark, folder).where("start = 0").select("doc_id")
+    assert_rows(packed, [(doc_id,) for doc_id, _ in CLEAN])
+    left = [path.name.partition("-")[0] for path in set(scratch.glob("*")) - before]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
+
+
 def test_an_empty_corpus_passes_through(spark, folder):
     pq.write_table(documents(spark).toArrow(), folder / "documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
