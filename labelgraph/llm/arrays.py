@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -54,6 +54,13 @@ def runs(values: np.ndarray) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*run_starts(values).tolist(), len(values)]))
 
 
+def stretches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """The consecutive rows with one number in `column`, wherever the batches happen to end."""
+    parts = (batch[rows] for batch in batches for rows in runs(batch[column].to_numpy()))
+    for _, stretch in groupby(parts, lambda part: part[column][0].as_py()):
+        yield pa.Table.from_batches(stretch)
+
+
 def binary_slices(values: np.ndarray, edges: np.ndarray) -> pa.BinaryArray:
     """The bytes of `values` from each of the `edges` to the next, without copying them."""
     buffers = [None, pa.py_buffer((edges * values.itemsize).astype(np.int32)), pa.py_buffer(values)]

@@ -15,6 +15,9 @@ from labelgraph.llm import arrays
 
 # All bits of an entry lie in one 64-bit word, so that a probe reads memory once.
 BITS_PER_PROBE = 5
+# The upper half of a key chooses its filter, and within that only the lower half counts. Among
+# the million or so keys of a filter, this adds about one false positive in two thousand probes.
+LOWER_HALF = np.uint64(2**32 - 1)
 
 # The least count of each level from 1 on: 1, 2, 3, 5, 8, 12, 18 and so on.
 LEAST_COUNTS = np.array(list(accumulate(range(90), lambda c, _: c + (c + 1) // 2, initial=1)))
@@ -29,7 +32,7 @@ def quantize(counts: np.ndarray) -> np.ndarray:
 
 def _entries(keys: np.ndarray, level: int, n_words: int | np.ndarray) -> tuple[np.ndarray, ...]:
     """The word of each key's entry at that level, and its bits."""
-    hashes = arrays.draw(keys, level)
+    hashes = arrays.draw(keys & LOWER_HALF, level)
     bits = np.zeros(len(keys), np.uint64)
     for shift in range(0, 6 * BITS_PER_PROBE, 6):
         bits |= np.uint64(1) << ((hashes >> shift) & np.uint64(63))

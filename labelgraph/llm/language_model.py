@@ -35,7 +35,11 @@ TEXT_BYTES_PER_SHARD = 16 << 20
 MAX_BROADCAST_BYTES = 192 << 20
 BROADCAST_PIECE_BYTES = 16 << 20
 
-COUNTS = "shard int, keys binary, counts binary"
+KEYS = "shard int, upper binary, lower binary"
+COUNTS = f"{KEYS}, counts binary"
+BLOCKS = "doc_id long, text string, block long, line long"
+QUESTIONS = f"{KEYS}, block long, line long"
+ANSWERS = "block long, line long, shard int, levels binary, exact binary"
 SHARDS = "shard int, tokens binary, counts binary, filter binary, n_tokens long, n_distinct long"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -102,14 +106,31 @@ def _numbers(blobs: Iterable[pa.Scalar], dtype: type) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype)
 
 
+def _singles(keys: np.ndarray) -> np.ndarray:
+    """The positions of the keys that stand for single tokens."""
+    return np.flatnonzero(keys & SINGLE)
+
+
 def _by_shard(n_shards: int, keys: np.ndarray, **more: np.ndarray) -> dict[str, pa.Array]:
-    """Columns with one row per shard for sorted `keys`, and for `more` numbers about each key."""
+    """Columns with one row per shard for sorted `keys`, and for `more` numbers about each key.
+
+    A filter needs only the `lower` half of a key. The `upper` half is sent for single tokens,
+    whose counts must be exact.
+    """
     shards = arrays.below(keys, n_shards).astype(np.int32)
-    starts = arrays.run_starts(shards)
+    starts, single = arrays.run_starts(shards), _singles(keys)
     edges = np.append(starts, len(keys))
-    numbers = {"keys": keys, **more}
+    upper = arrays.binary_slices((keys[single] >> 32).astype(np.uint32), single.searchsorted(edges))
+    numbers = {"lower": keys.astype(np.uint32), **more}
     blobs = {name: arrays.binary_slices(values, edges) for name, values in numbers.items()}
-    return {"shard": pa.array(shards[starts]), **blobs}
+    return {"shard": pa.array(shards[starts]), "upper": upper, **blobs}
+
+
+def _received(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The keys that `_by_shard` sent to one shard, those of longer n-grams without upper halves."""
+    keys = _numbers(rows["lower"], np.uint32).astype(np.uint64)
+    keys[_singles(keys)] |= _numbers(rows["upper"], np.uint32).astype(np.uint64) << 32
+    return keys
 
 
 def _count(
@@ -135,10 +156,10 @@ def _count(
 
 
 def _build_shard(partial_counts: pa.Table, bits_per_entry: int) -> pa.Table:
-    coded = pa.array(_numbers(partial_counts["keys"], np.uint64)).dictionary_encode()
+    coded = pa.array(_received(partial_counts)).dictionary_encode()
     keys, summands = coded.dictionary.to_numpy(), _numbers(partial_counts["counts"], np.uint32)
     counts = np.bincount(coded.indices.to_numpy(), summands).astype(np.int64)
-    single = np.flatnonzero(keys & SINGLE)
+    single = _singles(keys)
     single = single[np.argsort(keys[single])]
     shard = {
         "shard": partial_counts["shard"][:1],
@@ -193,7 +214,7 @@ def _in_memory(shards: pa.Table, numbers: Iterable[int]) -> tuple[np.ndarray, ..
 def _look_up(tables: tuple[np.ndarray, ...], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The level of each key in the filter, and its exact count if it is a single token."""
     tokens, token_counts, words, bounds = tables
-    single = np.flatnonzero(keys & SINGLE)
+    single = _singles(keys)
     single = single[np.argsort(keys[single])]
     exact = np.zeros(len(keys), np.int64)
     if len(tokens):
@@ -260,9 +281,21 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel, scorer: _Scorer)
 
 
 def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the number of each text's `block`, and its `line` in it."""
     first = TaskContext.get().partitionId() << 32
     for number, block in enumerate(arrays.blocks(batches), first):
-        yield block.append_column("block", pa.array(np.full(len(block), number)))
+        numbered = block.append_column("block", pa.array(np.full(len(block), number)))
+        yield numbered.append_column("line", pa.array(np.arange(len(block))))
+
+
+def _ask(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct keys of each stretch of a block by shard, signed with its first line."""
+    for stretch in arrays.stretches(batches, "stretch"):
+        keys, _ = ngrams(stretch["text"].combine_chunks(), order).distinct()
+        questions = _by_shard(n_shards, np.sort(keys))
+        for name in ("block", "line"):
+            questions[name] = pa.repeat(stretch[name][0], len(questions["shard"]))
+        yield pa.record_batch(questions)
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,40 +308,50 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 loaded = part["shard"][0].as_py()
                 tables = _in_memory(pa.table(part.filter(part["block"].is_null())), [loaded])
             asked = part.filter(part["block"].is_valid())
-            found = _look_up(tables, _numbers(asked["keys"], np.uint64))
-            edges = arrays.offsets(pc.binary_length(asked["keys"]).to_numpy() // 8)
-            answers = (arrays.binary_slices(values, edges) for values in found)
-            columns = [asked["block"], asked["shard"], *answers]
-            yield pa.record_batch(columns, names=["block", "shard", "levels", "exact"])
+            keys = _received(asked)
+            levels, exact = _look_up(tables, keys)
+            answers = {name: asked[name] for name in ("block", "line", "shard")}
+            found = [("levels", levels, "lower"), ("exact", exact[_singles(keys)], "upper")]
+            for name, values, halves in found:
+                edges = arrays.offsets(pc.binary_length(asked[halves]).to_numpy() // 4)
+                answers[name] = arrays.binary_slices(values, edges)
+            yield pa.record_batch(answers)
+
+
+def _score_stretch(stretch: pa.Table, answers: pa.Table, scorer: _Scorer) -> pa.RecordBatch:
+    grams = ngrams(stretch["text"].combine_chunks(), scorer.order)
+    keys, index = grams.distinct()
+    as_asked, answers = np.argsort(keys), answers.sort_by("shard")
+    levels, exact = np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64)
+    levels[as_asked] = _numbers(answers["levels"], np.uint8)
+    exact[as_asked[_singles(keys[as_asked])]] = _numbers(answers["exact"], np.int64)
+    return scorer.scores(stretch["doc_id"].combine_chunks(), grams, levels[index], exact[index[0]])
 
 
 def _score_by_exchange(texts: DataFrame, model: LanguageModel, scorer: _Scorer) -> DataFrame:
-    n_shards = model.n_shards
-
-    def ask(block):
-        keys, _ = ngrams(block["text"].combine_chunks(), scorer.order).distinct()
-        questions = pa.table(_by_shard(n_shards, np.sort(keys)))
-        return questions.append_column("block", pa.repeat(block["block"][0], len(questions)))
-
     def score(block, answers):
-        grams = ngrams(block["text"].combine_chunks(), scorer.order)
-        keys, index = grams.distinct()
-        index, answers = np.argsort(np.argsort(keys))[index], answers.sort_by("shard")
-        levels, exact = _numbers(answers["levels"], np.uint8), _numbers(answers["exact"], np.int64)
-        doc_ids = block["doc_id"].combine_chunks()
-        return pa.table(scorer.scores(doc_ids, grams, levels[index], exact[index[0]]))
-
-    numbered = texts.mapInArrow(_number_blocks, "doc_id long, text string, block long")
-    blocks = materialize(numbered, "blocks").groupBy("block")
-    questions = blocks.applyInArrow(ask, "shard int, keys binary, block long")
+        block, answers = block.sort_by("line"), answers.sort_by("line")
+        first_lines = answers["line"].to_numpy()
+        stretches = arrays.runs(first_lines.searchsorted(block["line"].to_numpy(), side="right"))
+        return pa.Table.from_batches(
+            _score_stretch(block[rows], answers[own], scorer)
+            for rows, own in zip(stretches, arrays.runs(first_lines), strict=True)
+        )
+
+    blocks = materialize(texts.mapInArrow(_number_blocks, BLOCKS), "blocks")
+    # Questions are asked where the texts lie. If a file is split within a block, each stretch of
+    # that block asks for itself.
+    stretch = F.xxhash64("block", "_metadata.file_block_start").alias("stretch")
+    ask = partial(_ask, model.order, model.n_shards)
+    questions = blocks.select("*", stretch).drop("doc_id").mapInArrow(ask, QUESTIONS)
     answers = materialize(
         model.shards.unionByName(questions, allowMissingColumns=True)
         .repartition("shard")
         .sortWithinPartitions("shard", F.asc_nulls_first("block"))
-        .mapInArrow(_answer, "block long, shard int, levels binary, exact binary"),
+        .mapInArrow(_answer, ANSWERS),
         "answers",
     )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
 
 
 def score_texts(

@@ -12,7 +12,6 @@ import os
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -112,13 +111,6 @@ def _pack_run(
     return pa.record_batch(columns)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each `run`, wherever the batches happen to end."""
-    parts = (batch[rows] for batch in batches for rows in arrays.runs(batch["run"].to_numpy()))
-    for _, run in groupby(parts, lambda part: part["run"][0].as_py()):
-        yield pa.Table.from_batches(run)
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in `folder`, by default the one that `TOKENIZER_DIR` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -141,7 +133,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing = Packing()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = {}
-        for run in _runs(batches):
+        for run in arrays.stretches(batches, "run"):
             if "encoder" not in shared.value:
                 shared.value["encoder"] = Encoder(shared.value["json"])
             in_range = run["range"][0].as_py()

@@ -7,8 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from labelgraph.llm import bloom, language_model, queries
+from labelgraph.runtime import materialize
 from tests.llm.support import documents, prose, read, spaced_words, with_clashing_columns
 from tests.support import assert_rows, column, dicts
 
@@ -85,6 +87,25 @@ def test_odd_rows_score_alike_by_broadcast_and_by_exchange(spark, monkeypatch):
     assert_rows(language_model.score_texts(docs, model, max_broadcast_bytes=0), broadcast)
 
 
+@pytest.fixture
+def small_file_splits(spark):
+    settings = {"parquet.block.size": 10_000, "spark.sql.files.maxPartitionBytes": 20_000}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_a_block_that_several_tasks_read_scores_alike_by_exchange(spark, small_file_splits):
+    docs = documents(spark, *((n, prose(n, 40)) for n in range(1000))).coalesce(1)
+    readers = materialize(docs, "texts").select(F.spark_partition_id()).distinct()
+    model = language_model.train_language_model(docs, text_bytes_per_shard=100_000)
+    broadcast = dicts(language_model.score_texts(docs, model))
+    assert readers.count() > 3 and model.n_shards > 3
+    assert_rows(language_model.score_texts(docs, model, max_broadcast_bytes=0), broadcast)
+
+
 def test_shards_without_any_key_read_as_zero(spark):
     model = language_model.train_language_model(documents(spark, (1, "a" * 30)), 2, 600, 1)
     docs = documents(spark, (1, prose(1, 50)))
