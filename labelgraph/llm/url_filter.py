@@ -30,7 +30,10 @@ COUNTS = ("labelled", "unwanted")
 
 
 class Rule(NamedTuple):
-    """A verdict for a host and its subdomains wherever the path starts with `path`."""
+    """A verdict for a host and its subdomains wherever the path starts with `path`.
+
+    The case of A to Z matters in the path, but not in the host.
+    """
 
     verdict: str
     host: str
@@ -73,7 +76,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The `name` and `verdict` of the longest rule that fits, the first listed among equals."""
     found = []
     for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
-        fits = F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path)
+        if rule.verdict not in (ALLOW, BLOCK):
+            raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {rule.verdict!r}")
+        domain = ascii_lower(F.lit(f".{rule.host}"))
+        fits = F.concat(F.lit("."), host).endswith(domain) & path.startswith(rule.path)
         name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
         found.append(F.when(fits, F.struct(name.alias("name"), verdict.alias("verdict"))))
     return F.coalesce(*found, F.lit(None).cast("struct<name: string, verdict: string>"))

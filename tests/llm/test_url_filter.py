@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from labelgraph.llm import queries, url_filter
@@ -42,6 +43,17 @@ def test_odd_urls_follow_the_rules(spark):
     assert_rows(found.select("host", "path", "rule", "verdict"), list(map(by_rules, urls)))
 
 
+def test_a_rule_fits_its_host_in_any_case(spark):
+    urls = [("x://www.spam.test/Ads", None), ("x://SPAM.test/ads", None)]
+    found = judged(spark, urls, [url_filter.Rule("block", "Spam.Test", "/Ads")])
+    assert_rows(found.select("path", "verdict"), [("/Ads", "block"), ("/ads", "allow")])
+
+
+def test_a_rule_with_an_unknown_verdict_is_refused(spark):
+    with pytest.raises(ValueError, match="'deny'"):
+        judged(spark, [], [url_filter.Rule("deny", "spam.test", "/")])
+
+
 def test_templates_carry_labels_over_to_unseen_urls(spark):
     names = [f"x{prose(n, 1)}" for n in range(40)]
     labelled = [(f"x://shop.test/item/{n}.html", n == 0) for n in range(60)]
