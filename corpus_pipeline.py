@@ -7,11 +7,15 @@ An empty table passes through every stage as an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labelgraph.llm import decontamination, near_duplicates, queries, toxicity
-from labelgraph.runtime import scratch_folder, temporary_scratch
-from labelgraph.sources.stored import write_table
+from labelgraph.operators.joins import stack
+from labelgraph.runtime import SESSION_SETTINGS, temporary_scratch
+from labelgraph.sources.folders import Outputs
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,16 +47,52 @@ STAGES = [
     ("decontamination", remove_contaminated),
     ("packing", pack),
 ]
+STAGE_NAMES = [name for name, _ in STAGES]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result in the shared folder.
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, start: str = STAGE_NAMES[0]
+) -> DataFrame:
+    """Apply the stages to the folder's `documents`, saving each result under the stage's name.
 
-    A stage's signatures, candidates and other working tables go as soon as its result is written.
+    Without `output_dir` they go to a new place in the shared folder. A stopped run goes on if
+    `start` names the stage that did not finish, which then reads the saved result before it. A
+    stage's signatures, candidates and other working tables go as soon as its result is written.
     """
-    docs = queries.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
+    outputs, first = Outputs(spark, output_dir), STAGE_NAMES.index(start)
+    if first == 0:
+        docs = queries.read(spark, sf_dir, "documents")
+    else:
+        docs = outputs.read(STAGE_NAMES[first - 1])
+    for name, stage in STAGES[first:]:
         with temporary_scratch(spark):
-            docs = write_table(stage(spark, docs, sf_dir), folder)
+            docs = outputs.save(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def corpus_sizes(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """The documents and bytes of text that a finished run had at first and after each filter."""
+    tables = {"documents": queries.read(spark, sf_dir, "documents")}
+    tables |= {name: Outputs(spark, output_dir).read(name) for name in STAGE_NAMES[:-1]}
+    n_bytes = F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
+    sizes = F.count("*").alias("n_documents"), n_bytes.alias("n_bytes")
+    return stack(
+        docs.agg(F.lit(step).alias("step"), F.lit(name).alias("table"), *sizes)
+        for step, (name, docs) in enumerate(tables.items())
+    ).orderBy("step")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline as the command line says, and show what each filter left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of documents, labels and benchmark")
+    parser.add_argument("output_dir")
+    parser.add_argument("--start", choices=STAGE_NAMES, default=STAGE_NAMES[0], help="first stage")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("labelgraph").config(map=SESSION_SETTINGS).getOrCreate()
+    run(spark, args.data_dir, args.output_dir, args.start)
+    corpus_sizes(spark, args.data_dir, args.output_dir).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -7,7 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from labelgraph.llm.__main__ import main as run_job
 from labelgraph.runtime import materialize, scratch_folder
+from labelgraph.sources.folders import Outputs
+from labelgraph.sources.stored import MissingTableError
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -47,8 +50,31 @@ def test_a_run_leaves_only_the_results_of_its_stages(spark, folder):
     before = set(scratch.glob("*"))
     packed = corpus_pipeline.run(spark, folder).where("start = 0").select("doc_id")
     assert_rows(packed, [(doc_id,) for doc_id, _ in CLEAN])
-    left = [path.name.partition("-")[0] for path in set(scratch.glob("*")) - before]
-    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
+    (output,) = set(scratch.glob("*")) - before
+    assert sorted(path.name for path in output.iterdir()) == sorted(corpus_pipeline.STAGE_NAMES)
+    extras = [CONTAMINATED + COPIES + TOXIC, CONTAMINATED + COPIES, CONTAMINATED, []]
+    expected = [(len(CLEAN + more), sum(len(text) for _, text in CLEAN + more)) for more in extras]
+    sizes = corpus_pipeline.corpus_sizes(spark, folder, output)
+    assert sizes.select("n_documents", "n_bytes").collect() == expected
+
+
+def test_a_stopped_run_goes_on_from_the_last_saved_result(spark, folder, out):
+    with pytest.raises(MissingTableError):
+        corpus_pipeline.run(spark, folder, out, start="packing")
+    pq.write_table(documents(spark, *CLEAN).toArrow(), folder / "documents.parquet")
+    outputs = Outputs(spark, out)
+    for name, n_kept in zip(corpus_pipeline.STAGE_NAMES, [4, 3, 2]):
+        outputs.save(name, documents(spark, *CLEAN[:n_kept]))
+    corpus_pipeline.main([str(folder), out, "--start", "packing"])
+    assert_rows(outputs.read("packing").select("doc_id"), [(0,), (1,)])
+
+
+def test_the_command_line_saves_one_job(spark, folder, out):
+    docs = documents(spark, CLEAN[0], *CONTAMINATED)
+    pq.write_table(docs.toArrow(), folder / "documents.parquet")
+    run_job(["benchmark_overlap", str(folder), out])
+    saved = Outputs(spark, out).read("benchmark_overlap")
+    assert_rows(saved.select("doc_id", "n_hit"), [(0, 0), (300, 20)])
 
 
 def test_an_empty_corpus_passes_through(spark, folder):
