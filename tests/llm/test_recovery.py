@@ -1,9 +1,11 @@
 """Results outlive the loss of all that executors hold."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+
 import pytest
 from pyspark.sql import functions as F
 
-from labelgraph.llm import queries
+from labelgraph.llm.__main__ import JOBS
 
 
 def lose_executor_state(spark):
@@ -18,6 +20,19 @@ def sorted_rows(result):
     return sorted(result.collect(), key=repr)
 
 
+def amid_losses(spark, action):
+    """The result of an action during each of whose Spark jobs the executors' state is lost once."""
+    tracker, struck = spark.sparkContext.statusTracker(), set()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while wait([running], timeout=0.005).not_done:
+            if new := set(tracker.getActiveJobsIds()) - struck:
+                struck |= new
+                lose_executor_state(spark)
+    assert struck
+    return running.result()
+
+
 def test_the_loss_makes_spark_compute_shuffles_again(spark):
     mapped = spark.sparkContext.accumulator(0)
 
@@ -33,23 +48,10 @@ def test_the_loss_makes_spark_compute_shuffles_again(spark):
     assert sorted_rows(result) == before and mapped.value == 20
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        queries.toxicity_scores,
-        queries.document_shards,
-        queries.page_texts,
-        queries.nearest_embeddings,
-        queries.duplicate_groups,
-        queries.packed_documents,
-        queries.url_verdicts,
-        queries.language_model_scores,
-        queries.benchmark_overlap,
-        queries.rendered_chats,
-    ],
-)
-def test_a_result_is_the_same_when_computed_again_after_the_loss(spark, tiny_dir, job):
+@pytest.mark.parametrize("job", JOBS)
+def test_a_result_is_the_same_after_a_loss_and_amid_losses(spark, tiny_dir, job):
     result = job(spark, tiny_dir)
     before = sorted_rows(result)
     lose_executor_state(spark)
     assert before and sorted_rows(result) == before
+    assert amid_losses(spark, lambda: sorted_rows(job(spark, tiny_dir))) == before
