@@ -54,6 +54,31 @@ def runs(values: np.ndarray) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*run_starts(values).tolist(), len(values)]))
 
 
+def members(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of some ranges, laid end to end: the number of its range, and itself."""
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return owners, np.arange(len(owners)) + (starts - offsets(sizes)[:-1])[owners]
+
+
+def member_chunks(
+    starts: np.ndarray, sizes: np.ndarray, chunk: int = 1 << 19
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """`members` for as many whole ranges at a time as have about `chunk` positions."""
+    for some in runs(np.cumsum(sizes) // chunk):
+        owners, positions = members(starts[some], sizes[some])
+        yield owners + some.start, positions
+
+
+def lists(values: pa.Array | np.ndarray, edges: np.ndarray) -> pa.ListArray:
+    """The values from each of the `edges` to the next."""
+    return pa.ListArray.from_arrays(edges.astype(np.int32), values)
+
+
+def flat(rows: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """The values and the edges of some lists, of which a null one is empty."""
+    return rows.flatten(), offsets(rows.value_lengths().fill_null(0).to_numpy())
+
+
 def stretches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """The consecutive rows with one number in `column`, wherever the batches happen to end."""
     parts = (batch[rows] for batch in batches for rows in runs(batch[column].to_numpy()))
@@ -104,12 +129,12 @@ def split_words(texts: pa.Array, trim: str = "") -> Words:
     """Split at ASCII white space and cut `trim` characters off both ends. Null has no words."""
     found, per_text = [], np.zeros(len(texts), np.int64)
     for block in block_slices(texts):
-        lists = pc.ascii_split_whitespace(texts[block].fill_null(""))
-        words = pc.ascii_trim(lists.flatten(), trim) if trim else lists.flatten()
+        split = pc.ascii_split_whitespace(texts[block].fill_null(""))
+        words = pc.ascii_trim(split.flatten(), trim) if trim else split.flatten()
         filled = pc.greater(pc.binary_length(words), 0)
         found.append(words.filter(filled))
-        owners = pc.list_parent_indices(lists).filter(filled).to_numpy()
-        per_text[block] = np.bincount(owners, minlength=len(lists))
+        owners = pc.list_parent_indices(split).filter(filled).to_numpy()
+        per_text[block] = np.bincount(owners, minlength=len(split))
     coded = pa.chunked_array(found, texts.type).dictionary_encode().combine_chunks()
     return Words(coded.dictionary, coded.indices.to_numpy(), per_text)
 
