@@ -15,10 +15,14 @@ JOBS = (
     queries.url_verdicts,
     queries.toxicity_scores,
     queries.duplicate_groups,
+    queries.fingerprint_groups,
+    queries.collapsed_documents,
     queries.benchmark_overlap,
     queries.language_model_scores,
     queries.nearest_embeddings,
     queries.rendered_chats,
+    queries.token_alignments,
+    queries.vocabulary_map,
     queries.packed_documents,
     queries.document_shards,
 )

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelgraph.llm import (
+    alignment,
     chat,
     decontamination,
     language_model,
     main_text,
     near_duplicates,
     packing,
+    periodic_runs,
     search,
     sharding,
+    simhash,
+    token_links,
     toxicity,
     url_filter,
 )
@@ -23,6 +27,7 @@ from labelgraph.llm.url_filter import ALLOW, BLOCK, Rule
 TOXICITY_FOLD = 0
 LANGUAGE_MODEL_FOLD = 1
 TOKENIZER = "byte_bpe_50k.json"
+SECOND_TOKENIZER = "piece_bpe_32k.model"
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
     Rule(ALLOW, "example.net", "/en/"),
@@ -140,3 +145,55 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rendered_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The conversations that are no snapshot of a longer one, as training text."""
     return chat.format_chats(read(spark, sf_dir, "conversations"))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs and its longest, with digests for comparisons."""
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+
+    found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("longest", periodic_runs.longest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def collapsed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents with their periodic `runs`. A text that has any keeps one period of each."""
+    found = periodic_runs.find_periodic_runs(read(spark, sf_dir, "documents"))
+    text = F.when(F.size("runs") > 0, F.col("collapsed")).otherwise(F.col("text"))
+    return found.withColumn("text", text).drop("collapsed")
+
+
+def fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and its group by links of at most three bits."""
+    groups = simhash.simhash_groups(read(spark, sf_dir, "documents"))
+    return groups.withColumn("fingerprint", simhash.as_hex(F.col("fingerprint")))
+
+
+def _linked_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None) -> DataFrame:
+    files = (packing.tokenizer_file(name, tokenizer_dir) for name in (TOKENIZER, SECOND_TOKENIZER))
+    aligned = alignment.align_tokens(read(spark, sf_dir, "documents"), *files)
+    summary = token_links.summary(F.col("alignment")).alias("summary")
+    return aligned.select("doc_id", summary).select("doc_id", "summary.*")
+
+
+def token_alignments(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How the two tokenizers' tokens align in every document, and how usual its links are."""
+    scored = token_links.score_links(_linked_documents(spark, sf_dir, tokenizer_dir))
+    return scored.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def vocabulary_map(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How often the documents link each id of the second tokenizer with each id of the first."""
+    return token_links.count_links(_linked_documents(spark, sf_dir, tokenizer_dir)).drop("link")
