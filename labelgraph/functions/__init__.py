@@ -13,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly that name, which may hold dots and backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def computed_once(value: Column) -> Column:
     """The value, for a new column that is costly to compute and is filtered on afterwards.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from labelgraph.functions import ColumnOrName
@@ -62,3 +62,25 @@ def number_rows(
     )
     numbered = ranged.join(shifts, F.struct(*keys) == F.col("_group"))
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+
+
+def totals_before(rows: DataFrame, order: Sequence[ColumnOrName], **amounts: Column) -> DataFrame:
+    """Add, for each of the `amounts`, its sum over all rows that come earlier in a total `order`.
+
+    As in `number_rows`, tasks sum one stored range each, and only the ranges' totals meet.
+    """
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranges, "ranges")
+
+    def before(amount: Column, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+
+    by_range = Window.partitionBy(F.lit(0)).orderBy("_range")
+    carried = ranged.groupBy("_range").agg(
+        *(before(F.sum(amount), by_range).alias(f"_{name}") for name, amount in amounts.items())
+    )
+    in_range = Window.partitionBy("_range").orderBy(*order)
+    summed = ranged.withColumns({name: before(value, in_range) for name, value in amounts.items()})
+    totals = ((F.col(name) + F.col(f"_{name}")).alias(name) for name in amounts)
+    return summed.join(carried, "_range").select(*rows.columns, *totals)

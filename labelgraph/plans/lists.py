@@ -40,9 +40,11 @@ from labelgraph.schemas import (
     RELATION_PAIR,
     RELATIONS,
 )
-from labelgraph.sources.approvals import read_approval_files, records
-from labelgraph.sources.files import OK, readable, rejected
+from labelgraph.sources.approvals import listed_approvals, read_approval_files, records
+from labelgraph.sources.files import OK, file_rows, readable, rejected
 from labelgraph.sources.folders import Inputs, Outputs
+from labelgraph.sources.labels import listed_archives
+from labelgraph.sources.listing import FileTree
 
 KEPT = "kept"
 EVIDENCE_STEPS = ("passages", "evidence")
@@ -106,24 +108,26 @@ def _kept_if(column: str, value: str) -> Column:
     return F.when(F.col(column) == value, KEPT).otherwise(F.col(column))
 
 
-@dataclass(frozen=True)
 class _LabelFiles:
     """US labels as a source of passages."""
 
-    inputs: Inputs
-    settings: BuildSettings
     step = "labels"
 
+    def __init__(self, inputs: Inputs, settings: BuildSettings):
+        self.inputs = inputs
+        self.settings = settings
+        self.tree = settings.label_folders and FileTree(inputs.spark, settings.label_folders)
+
     def parsing(self) -> Step:
         """The step that mines each archive. An update parses only new and changed ones."""
-        folders = self.settings.label_folders
         mine = partial(mine_labels, all_blocks=self.settings.all_text_blocks)
         make = RowByRow(self.archives, ["archive_id", "file_hash"], mine)
-        reads = [] if folders else [self.inputs.path("label_archives")]
-        return Step(self.step, make, reads=reads, folders=folders)
+        if self.tree:
+            return Step(self.step, make, trees=[self.tree])
+        return Step(self.step, make, reads=[self.inputs.path("label_archives")])
 
     def archives(self) -> DataFrame:
-        archives = self.inputs.label_archives(self.settings.label_folders)
+        archives = listed_archives(self.tree) if self.tree else self.inputs["label_archives"]
         return archives.withColumn("file_hash", F.xxhash64(*archives.columns))
 
     def passages(self, parsed: DataFrame) -> DataFrame:
@@ -137,23 +141,28 @@ class _LabelFiles:
         return _tally(parsed, "files", _kept_if("status", OK))
 
 
-@dataclass(frozen=True)
 class _ApprovalFiles:
     """EU and Japanese approval files as a source of passages."""
 
-    inputs: Inputs
-    settings: BuildSettings
     step = "approvals"
 
+    def __init__(self, inputs: Inputs, settings: BuildSettings):
+        self.inputs = inputs
+        self.settings = settings
+        folders = {"EMA": settings.ema_folders, "PMDA": settings.pmda_folders}
+        self.wanted = [source for source in folders if source in settings.regulators]
+        self.trees = {s: FileTree(inputs.spark, folders[s]) for s in self.wanted if folders[s]}
+
     def parsing(self) -> Step:
-        folders = [*self.settings.ema_folders, *self.settings.pmda_folders]
-        return Step(self.step, self.parse, (), [self.inputs.path("approval_files")], folders)
+        reads = [self.inputs.path("approval_files")]
+        return Step(self.step, self.parse, reads=reads, trees=list(self.trees.values()))
+
+    def files(self, source: str) -> DataFrame:
+        tree = self.trees.get(source)
+        return listed_approvals(tree, source) if tree else self.inputs.approval_files(source)
 
     def parse(self) -> DataFrame:
-        folders = {"EMA": self.settings.ema_folders, "PMDA": self.settings.pmda_folders}
-        wanted = [source for source in folders if source in self.settings.regulators]
-        files = stack(self.inputs.approval_files(source, folders[source]) for source in wanted)
-        return read_approval_files(files)
+        return read_approval_files(stack(map(self.files, self.wanted)))
 
     def passages(self, parsed: DataFrame) -> DataFrame:
         kept = approvals.standardize_approvals(records(parsed), self.settings.ema_policy)
@@ -162,7 +171,7 @@ class _ApprovalFiles:
 
     def tallies(self, parsed: DataFrame) -> DataFrame:
         outcome = F.when(approvals.is_kept(self.settings.ema_policy), KEPT).otherwise("filtered")
-        files = _tally(parsed, "files", _kept_if("status", OK))
+        files = _tally(file_rows(parsed), "files", _kept_if("status", OK))
         return files.union(_tally(records(parsed), "records", outcome))
 
 

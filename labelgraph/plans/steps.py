@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.joins import attach, stack_flagged
 from labelgraph.runtime import materialize, side_by_side, temporary_scratch
-from labelgraph.sources.files import stamp_folders
 from labelgraph.sources.folders import Outputs
+from labelgraph.sources.listing import FileTree
 from labelgraph.sources.stored import (
     MissingTableError,
     Version,
@@ -55,7 +55,7 @@ class RowByRow(NamedTuple):
 class Step(NamedTuple):
     """A table to save under `name`. `make` is given the saved tables that `needs` names.
 
-    It may also read the tables at the paths in `reads` and the raw files below `folders`, and ask
+    It may also read the tables at the paths in `reads` and the raw files of `trees`, and ask
     each responder in `asks` about the tasks listed for it.
     """
 
@@ -63,7 +63,7 @@ class Step(NamedTuple):
     make: Callable[..., DataFrame]
     needs: Sequence[str] = ()
     reads: Sequence[str] = ()
-    folders: Sequence[str] = ()
+    trees: Sequence[FileTree] = ()
     asks: Mapping[Responder, Sequence[str]] = {}
 
 
@@ -150,8 +150,7 @@ class Build:
         spark, takers = self.outputs.spark, {}
         for step in steps:
             takers |= {path: partial(stamp, spark, path) for path in step.reads}
-            takers[tuple(step.folders)] = partial(stamp_folders, spark, step.folders)
-            takers |= {asked: asked.stamp for asked in step.asks}
+            takers |= {source: source.stamp for source in (*step.trees, *step.asks)}
         self._stamps = dict(zip(takers, side_by_side(spark, *takers.values())))
 
     def _basis(self, step: Step) -> str:
@@ -165,7 +164,7 @@ class Build:
 
     def _tag(self, step: Step) -> str:
         versions = [(name, self._version(name).number) for name in step.needs]
-        files = [self._stamps[key] for key in (*step.reads, tuple(step.folders))]
+        files = [self._stamps[key] for key in (*step.reads, *step.trees)]
         replies = [self._stamps[asked][task] for asked in step.asks for task in step.asks[asked]]
         return f"{self._basis(step)}.{_digest(versions, files, replies)}"
 

@@ -1,4 +1,4 @@
-"""Jobs that read label archives and approval files, and export delimited files.
+"""Jobs that read label archives and approval files, and that save and read lists as files.
 
 A job that takes `files_dir` reads the raw files below that folder instead of the table of files.
 """
@@ -18,6 +18,9 @@ from labelgraph.sources import labels
 from labelgraph.sources.delimited import COMMA, TAB, read_export
 from labelgraph.sources.files import rejected
 from labelgraph.sources.folders import Inputs, Outputs
+from labelgraph.sources.list_files import read_list_file
+from labelgraph.sources.single_file import write_single_file
+from labelgraph.sources.stored import qualified
 
 
 def read_label_archives(
@@ -28,6 +31,15 @@ def read_label_archives(
     return archives.select("archive_id", "status", "member", "n_bytes")
 
 
+def label_folder_inventory(spark: SparkSession, files_dir: str) -> DataFrame:
+    """Count the files and bytes of each status in every folder of a download of labels."""
+    archives = labels.label_archives_in(spark, files_dir)
+    below = F.substr("folder", F.lit(len(qualified(spark, files_dir)) + 2))
+    sized = archives.withColumns({"folder": below, "file_bytes": F.col("length")})
+    groups = labels.read_label_archives(sized).groupBy("folder", "status")
+    return groups.agg(F.count("*").alias("n_files"), F.sum("file_bytes").alias("n_bytes"))
+
+
 def _section_yield(mined: DataFrame) -> DataFrame:
     outcomes = sections.section_outcomes(mined)
     return stage_yield(outcomes, ["section"], ["found", "missing", "failed"], total="n_archives")
@@ -125,3 +137,16 @@ def export_delimited(
     rows, outputs = Inputs(spark, data_dir)["linked_rows"], Outputs(spark, output_dir)
     side_by_side(spark, *(partial(outputs.export, "linked_rows", rows, s) for s in (TAB, COMMA)))
     return read_export(spark, outputs.path("linked_rows_tsv"), rows.schema, TAB)
+
+
+def single_file_list(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Save the linked rows in their order as one tab-separated file, and read it back."""
+    path = path or Outputs(spark).path("linked_rows.tsv")
+    rows = Inputs(spark, data_dir)["linked_rows"]
+    write_single_file(rows, path, ["row_id"], rows.drop("row_id", "linked_at").columns)
+    return read_list(spark, path)
+
+
+def read_list(spark: SparkSession, path: str) -> DataFrame:
+    """Read one workbook or delimited file of any size, with every record's position."""
+    return read_list_file(spark, path)

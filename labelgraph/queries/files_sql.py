@@ -8,3 +8,9 @@ SELECT row_id, source, relation,
     nullif(text, '') AS text, linked_at
 FROM linked_rows
 """
+
+SINGLE_FILE_LIST = """
+SELECT row_number() OVER (ORDER BY row_id) AS row_no,
+    nullif(COLUMNS(* EXCLUDE (row_id, linked_at)), '')
+FROM linked_rows
+"""

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from labelgraph.operators import merging, validation
 from labelgraph.operators.cleaning import with_pair_key
-from labelgraph.operators.joins import stack
-from labelgraph.operators.ordering import number_rows
+from labelgraph.operators.joins import attach
+from labelgraph.operators.ordering import totals_before
 from labelgraph.plans.lists import list_name
 from labelgraph.plans.pair_table import PairTable
 from labelgraph.runtime import materialize
 from labelgraph.schemas import INDICATION, PAIR, REGULATORS, RELATIONS, TABLES
-from labelgraph.sources.files import read_files, rejected
+from labelgraph.sources.files import record_rows, rejected
 from labelgraph.sources.folders import Inputs, Outputs
-from labelgraph.sources.older_lists import read_older_lists
+from labelgraph.sources.list_files import read_older_lists
+from labelgraph.sources.listing import FileTree
 from labelgraph.sources.stored import MissingTableError, exists
 
 MID_YEAR = datetime(2025, 7, 1, tzinfo=UTC)
@@ -63,15 +64,14 @@ def import_older_lists(
         lists = {kind: path for kind, path in usual.items() if exists(spark, path)}
     if not lists:
         raise MissingTableError(f"no lists in {data_dir}")
-    files = stack(
-        read_files(spark, path).withColumns({"source": F.lit(source), "relation": F.lit(relation)})
-        for (source, relation), path in lists.items()
-    )
-    parsed = materialize(read_older_lists(files), "older-lists")
-    records = parsed.selectExpr(
-        "source", "relation", "file_id", "received_at AS linked_at", "inline(records)"
-    )
-    rows = number_rows(records, ["source", "relation", "file_id", "row_no"], "row_id")
+    parsed = read_older_lists(FileTree(spark, list(lists.values())).listing)
+    source, relation = (F.lit(list(values))[F.col("root")] for values in zip(*lists))
+    parsed = parsed.select(source.alias("source"), relation.alias("relation"), "*").drop("root")
+    parsed = materialize(parsed, "older-lists")
+    sizes = parsed.groupBy("source", "relation", "file_id").agg(F.count("row_no").alias("n_rows"))
+    firsts = totals_before(sizes, ["source", "relation", "file_id"], first_id=F.col("n_rows"))
+    placed = attach(record_rows(parsed), firsts.select("file_id", "first_id"), ["file_id"])
+    rows = placed.selectExpr("*", "first_id + row_no - 1 AS row_id", "received_at AS linked_at")
     saved = Outputs(spark, output_dir).save_all(
         linked_rows=rows.select(TABLES["linked_rows"].names), rejected_lists=rejected(parsed)
     )

@@ -1,26 +1,33 @@
 """Published tables of approvals: EU workbooks and Japanese CSV files.
 
 Publishers add, move and rename columns from one file to the next, so each file's header is
-matched on its own. Every reader gives one row per file, with a `status` and its `records`.
+matched on its own. Every reader gives one row per file with its `status`, and one row with a
+`row_no` per record of a usable file.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import posixpath
-import re
-import zipfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from xml.etree.ElementTree import Element
+from itertools import islice
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from labelgraph.schemas import INT, STRING, struct
-from labelgraph.sources.files import OK, XML_ERRORS, ZIP_ERRORS, parse_files, parse_xml, read_files
+from labelgraph.sources.files import (
+    OK,
+    Cells,
+    Layout,
+    UnusableFile,
+    leftmost,
+    parse_files,
+    record_rows,
+)
+from labelgraph.sources.listing import FileTree
+from labelgraph.sources.records import BAD_QUOTING, OpenQuote, read_records
+from labelgraph.sources.workbooks import read_sheets
 
 # The columns that are read, and the header under which each regulator publishes them.
 EMA_HEADERS = {
@@ -34,112 +41,34 @@ PMDA_HEADERS = {
     "text": "Indications",
 }
 EMA_PREAMBLE_ROWS = 8
-LAST_SHEET_ROW = 1 << 20
-
-NEVER_IN_UTF8 = "\ud800"
-
-Cells = dict[int, str | None]
-
-
-def _pick_records(
-    header: Cells, rows: Iterable[tuple[int, Cells]], headers: Mapping[str, str]
-) -> dict:
-    leftmost = {header[position]: position for position in sorted(header, reverse=True)}
-    missing = [text for text in headers.values() if text not in leftmost]
-    if missing:
-        return {"status": f"missing_header: {'; '.join(missing)}"}
-    positions = [leftmost[text] for text in headers.values()]
-    records = [(row_no, *(cells.get(at) or None for at in positions)) for row_no, cells in rows]
-    return {"status": OK, "records": records}
-
-
-def _namespace(element: Element) -> str:
-    return element.tag[: element.tag.rfind("}") + 1]
-
-
-def _first_sheet(book: zipfile.ZipFile) -> tuple[Element, Iterable[Element]]:
-    """The sheet of the first tab, wherever it is stored, and the workbook's shared strings."""
-    parts, strings = {}, "xl/sharedStrings.xml"
-    for link in parse_xml(book.read("xl/_rels/workbook.xml.rels")):
-        part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-        parts[link.get("Id")] = part
-        if link.get("Type", "").endswith("/sharedStrings"):
-            strings = part
-    tab = parse_xml(book.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")[0]
-    link_id = [value for key, value in tab.items() if key.endswith("}id")][0]
-    shared = parse_xml(book.read(strings)).findall("{*}si") if strings in book.namelist() else []
-    return parse_xml(book.read(parts[link_id])), shared
-
-
-def _string_text(string: Element, ns: str) -> str:
-    """The text of a plain or formatted string, without its phonetic hints."""
-    return "".join(run.findtext(ns + "t", "") for run in [string, *string.findall(ns + "r")])
-
-
-def _column_number(cell_name: str) -> int:
-    number = 0
-    for letter in cell_name.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
-
-
-def _sheet_rows(sheet: Element, shared_strings: Iterable[Element]) -> Iterator[tuple[int, Cells]]:
-    """Each row's number and cells. A row or cell without an address follows the one before."""
-    ns = _namespace(sheet)
-    shared = [_string_text(string, ns) for string in shared_strings]
-    row_no = 0
-    for row in sheet.iter(ns + "row"):
-        row_no = int(row.get("r", row_no + 1))
-        if not 1 <= row_no <= LAST_SHEET_ROW:
-            raise ValueError(f"a sheet has no row {row_no}")
-        cells, column = {}, 0
-        for cell in row.findall(ns + "c"):
-            column = _column_number(cell.get("r", "")) or column + 1
-            inline, value = cell.find(ns + "is"), cell.findtext(ns + "v")
-            if inline is not None:
-                value = _string_text(inline, ns)
-            elif value and cell.get("t") == "s":
-                value = shared[int(value)]
-            cells[column] = value
-        yield row_no, cells
-
-
-def workbook_rows(content: bytes) -> dict[int, Cells]:
-    """The rows of a workbook's first sheet by their numbers."""
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
-        return dict(_sheet_rows(*_first_sheet(book)))
-
-
-def _parse_workbook(_name: str, content: bytes, headers: Mapping[str, str], skip_rows: int) -> dict:
-    try:
-        rows = workbook_rows(content)
-    except ZIP_ERRORS + XML_ERRORS:
-        return {"status": "bad_workbook"}
-    body = ((row_no, cells) for row_no, cells in rows.items() if row_no > skip_rows + 1)
-    return _pick_records(rows.get(skip_rows + 1, {}), body, headers)
 
 
-def csv_rows(text: str, sep: str = ",") -> Iterator[Cells]:
-    """The records of a CSV text. Only LF and CRLF end one, so a lone CR is hidden meanwhile."""
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    lines = io.StringIO(re.sub("\r(?!\n)", NEVER_IN_UTF8, text), newline="")
-    for fields in filter(None, csv.reader(lines, delimiter=sep, strict=True)):
-        yield {at: field.replace(NEVER_IN_UTF8, "\r") for at, field in enumerate(fields)}
+def _layout(headers: Mapping[str, str]) -> Layout:
+    texts = list(headers.values())
 
+    def find(header: Cells) -> list[int]:
+        positions = leftmost(header)
+        if missing := [text for text in texts if text not in positions]:
+            raise UnusableFile(f"missing_header: {'; '.join(missing)}")
+        return [positions[text] for text in texts]
 
-def _parse_csv(_name: str, content: bytes, headers: Mapping[str, str]) -> dict:
-    try:
-        rows = list(csv_rows(content.decode("utf-8-sig")))
-    except UnicodeDecodeError:
-        return {"status": "bad_encoding"}
-    except csv.Error:
-        return {"status": "bad_quoting"}
-    return _pick_records(rows[0] if rows else {}, enumerate(rows[1:], start=1), headers)
+    return Layout(list(headers), find)
 
 
-def _parsed_schema(headers: Mapping[str, str]) -> StructType:
-    record = struct(row_no=INT, **dict.fromkeys(headers, STRING))
-    return struct(status=STRING, records=ArrayType(record))
+def _parse_csv(layout: Layout, _name: str, file: BinaryIO) -> Iterator[dict]:
+    """The file is checked to its end before any record is given."""
+    try:
+        checked = read_records(file)
+        header, n_records = next(checked, []), sum(1 for _ in checked)
+        positions = layout.find(dict(enumerate(header)))
+    except UnusableFile as fault:
+        yield {"status": BAD_QUOTING if isinstance(fault, OpenQuote) else str(fault)}
+        return
+    yield {"status": OK}
+    file.seek(0)
+    for row_no, fields in enumerate(islice(read_records(file), 1, n_records + 1), start=1):
+        values = layout.pick(dict(enumerate(fields)), positions)
+        yield {"status": OK, "row_no": row_no, **values}
 
 
 def read_workbooks(files: DataFrame, headers: Mapping[str, str], skip_rows: int = 0) -> DataFrame:
@@ -147,14 +76,15 @@ def read_workbooks(files: DataFrame, headers: Mapping[str, str], skip_rows: int
 
     `row_no` is the row's number in the sheet. Rows with none of the wanted values are left out.
     """
-    parse = partial(_parse_workbook, headers=dict(headers), skip_rows=skip_rows)
-    filled = F.filter("records", lambda row: F.coalesce(*(row[c] for c in headers)).isNotNull())
-    return parse_files(files, parse, _parsed_schema(headers)).withColumn("records", filled)
+    parsed = read_sheets(files, _layout(headers), header_row=skip_rows + 1)
+    filled = parsed.where(F.isnull("row_no") | F.coalesce(*headers).isNotNull())
+    return filled.withColumn("row_no", F.col("sheet_row")).drop("sheet_row")
 
 
 def read_csv_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Read UTF-8 CSV files, accepting or rejecting each as a whole. `row_no` counts from 1."""
-    return parse_files(files, partial(_parse_csv, headers=dict(headers)), _parsed_schema(headers))
+    schema = struct(status=STRING, row_no=INT, **dict.fromkeys(headers, STRING))
+    return parse_files(files, partial(_parse_csv, _layout(headers)), schema)
 
 
 def read_ema_files(files: DataFrame) -> DataFrame:
@@ -174,10 +104,16 @@ def read_approval_files(files: DataFrame) -> DataFrame:
 
 def records(parsed: DataFrame) -> DataFrame:
     """One row per record of the parsed files."""
-    return parsed.select("file_id", "source", F.inline("records"))
+    own_columns = parsed.columns[parsed.columns.index("row_no") :]
+    return record_rows(parsed).select("file_id", "source", *own_columns)
+
+
+def listed_approvals(tree: FileTree, source: str) -> DataFrame:
+    """One regulator's listed files as `approval_files`, with `path` and `length` for `content`."""
+    files = tree.listing.files.drop("root", "folder", "received_at")
+    return files.select("file_id", F.lit(source).alias("source"), *files.columns[1:])
 
 
 def approval_files_in(spark: SparkSession, folders: str | Sequence[str], source: str) -> DataFrame:
-    """One regulator's files below some folders, in the shape of the `approval_files` table."""
-    files = read_files(spark, folders)
-    return files.select("file_id", F.lit(source).alias("source"), "file_name", "content")
+    """The `listed_approvals` below some folders."""
+    return listed_approvals(FileTree(spark, folders), source)

@@ -1,27 +1,31 @@
-"""Whole files as rows, and the one place where their bytes meet Python."""
+"""Files as rows, and what all parsers of their bytes share."""
 
 from __future__ import annotations
 
+import io
 import lzma
-import re
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Sequence
-from urllib.parse import quote
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from labelgraph.operators.joins import stack
-from labelgraph.sources import stored
+from labelgraph.sources.access import open_file
 
 OK = "ok"
 
+# A file's row holds its bytes, or says where they lie.
+BYTES_COLUMNS = ("content", "path", "length")
+ROWS_PER_BATCH = 1000
+XML_BYTES_AT_ONCE = 1 << 16
+
 # What `zipfile` raises for cut, corrupt, encrypted or unsupported archives.
 ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -36,99 +40,103 @@ ZIP_ERRORS = (
 # What the XML parser raises for malformed documents and unknown encodings.
 XML_ERRORS = (ElementTree.ParseError, LookupError, ValueError)
 
+# A row's values by their positions.
+Cells = dict[int, str | None]
 
-class _DoctypeRefusingBuilder(ElementTree.TreeBuilder):
-    def doctype(self, name, public_id, system_id):
-        raise ElementTree.ParseError("a DOCTYPE is not allowed")
 
+class UnusableFile(Exception):
+    """A file is set aside. The message is its `status`."""
 
-def parse_xml(document: bytes | str) -> ElementTree.Element:
-    """Parse untrusted XML. Refusing a DOCTYPE rules out entity expansion and external entities."""
-    return ElementTree.fromstring(document, ElementTree.XMLParser(target=_DoctypeRefusingBuilder()))
 
+class Layout(NamedTuple):
+    """The columns to read from tables with a header.
 
-def _fetch(path: str, length: int) -> bytes | None:
-    """A file's bytes, or None if it lies in a kind of store that only Spark can read."""
-    if length == 0:
-        return b""
-    try:
-        file_system, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), "/:@"))
-    except pa.ArrowInvalid:
-        return None
-    with file_system.open_input_file(location) as file:
-        return file.read()
+    `find` gives each column's position under a header, None if it is absent and may be, or raises
+    `UnusableFile`.
+    """
 
+    columns: Sequence[str]
+    find: Callable[[Cells], list[int | None]]
 
-def _fetch_all(paths, lengths):
-    return pa.array(map(_fetch, paths.to_pylist(), lengths.to_pylist()), pa.binary())
+    def pick(self, cells: Cells, positions: Sequence[int | None]) -> dict:
+        """A row's value in each column; null where it is empty or absent."""
+        return {name: cells.get(at) or None for name, at in zip(self.columns, positions)}
 
 
-def _files_below(spark: SparkSession, root: str) -> DataFrame:
-    """`path, length, modificationTime, content` of every file, with bytes read by executors.
+def leftmost(header: Cells) -> dict[str | None, int]:
+    """The first position of each text in a header."""
+    return {header[position]: position for position in sorted(header, reverse=True)}
 
-    Spark's reader passes over empty files and names that start with `.` or `_`. If the store
-    counts more files than it finds, those are listed and fetched separately.
-    """
-    visible = stored.visible_files(spark, root)
-    if visible.count() == stored.count_files(spark, root):
-        return visible
-    listed = pa.Table.from_pylist([file._asdict() for file in stored.walk(spark, root)])
-    skipped = spark.createDataFrame(listed).join(visible.select("path"), "path", "left_anti")
-    spread = skipped.repartition(spark.sparkContext.defaultParallelism, "path")
-    content = F.arrow_udf(_fetch_all, "binary")("path", "length")
-    return visible.unionByName(spread.withColumn("content", content))
 
+class _DoctypeRefusingBuilder(ElementTree.TreeBuilder):
+    def doctype(self, name, public_id, system_id):
+        raise ElementTree.ParseError("a DOCTYPE is not allowed")
 
-def read_files(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
-    """Every file below the folders: `file_id, folder, file_name, received_at, content`.
 
-    `file_id` is a hash of the path within its folder and of that folder's place in the list. So it
-    stays the same when other files are added or the folder is moved.
-    """
+def parse_xml(document: bytes | str) -> ElementTree.Element:
+    """Parse untrusted XML. Refusing a DOCTYPE rules out entity expansion and external entities."""
+    return ElementTree.fromstring(document, ElementTree.XMLParser(target=_DoctypeRefusingBuilder()))
 
-    def read(number: int, folder: str) -> DataFrame:
-        root = stored.qualified(spark, folder)
-        relative = F.substr("path", F.lit(len(root) + 1))
-        return _files_below(spark, root).select(
-            F.xxhash64(relative, F.lit(number)).alias("file_id"),
-            F.regexp_extract("path", "^(.*)/", 1).alias("folder"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("received_at"),
-            "content",
-        )
 
-    folders = [folders] if isinstance(folders, str) else folders
-    return stack(read(number, folder) for number, folder in enumerate(folders))
+def stream_xml(document: BinaryIO, depth: int) -> Iterator[ElementTree.Element]:
+    """The elements at a depth below the root of untrusted XML. Each is let go once it is given."""
+    builder, parents = _DoctypeRefusingBuilder(), "/".join("*" * depth)
+    # The document grows below this element while it is parsed.
+    holder, parser = builder.start("holder", {}), ElementTree.XMLParser(target=builder)
+    while piece := document.read(XML_BYTES_AT_ONCE):
+        parser.feed(piece)
+        for parent in holder.findall(parents):
+            yield from parent[:-1]
+            del parent[:-1]
+    parser.close()
+    yield from holder.findall(f"{parents}/*")
 
 
-def stamp_folders(spark: SparkSession, folders: Sequence[str]) -> list[tuple]:
-    """A value that changes whenever a file below the folders does, hidden ones included."""
-    roots = [stored.qualified(spark, folder) for folder in folders]
-    return [stored.stamp_files(_files_below(spark, root)) for root in roots]
+def _open(row: dict) -> BinaryIO:
+    if row.get("content") is None and row.get("path"):
+        return open_file(row["path"])
+    return io.BytesIO(row.get("content") or b"")
 
 
 def parse_files(
-    files: DataFrame, parse: Callable[[str, bytes], dict], parsed_schema: StructType
+    files: DataFrame, parse: Callable[[str, BinaryIO], Iterable[dict]], parsed_schema: StructType
 ) -> DataFrame:
-    """Replace `content` by the columns that `parse(file_name, content)` returns for each file.
+    """Replace each file by the rows of `parse(file_name, file)`, keeping its other columns.
 
-    Files are parsed in memory where they are read, so their bytes are never shuffled.
+    Files are parsed where they are read, so their bytes are never shuffled, and rows leave the
+    parser in small batches.
     """
-    kept = [field for field in files.schema if field.name != "content"]
+    kept = [field for field in files.schema if field.name not in BYTES_COLUMNS]
     kept_names = [field.name for field in kept]
+    needed = [name for name in files.columns if name in ("file_name", *BYTES_COLUMNS)]
     arrow_schema = to_arrow_schema(parsed_schema)
 
+    def parse_all(batch: pa.RecordBatch) -> Iterator[tuple[int, dict]]:
+        for number, row in enumerate(map(pa.StructScalar.as_py, batch.to_struct_array())):
+            with _open(row) as file:
+                yield from ((number, parsed) for parsed in parse(row["file_name"], file))
+
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch["file_name"], batch["content"])
-            rows = [parse(name.as_py(), content.as_py() or b"") for name, content in pairs]
-            parsed = pa.RecordBatch.from_pylist(rows, arrow_schema)
-            columns = batch.select(kept_names).columns + parsed.columns
-            yield pa.RecordBatch.from_arrays(columns, kept_names + arrow_schema.names)
+            for some in batched(parse_all(batch.select(needed)), ROWS_PER_BATCH):
+                numbers, rows = map(list, zip(*some))
+                parsed = pa.RecordBatch.from_pylist(rows, arrow_schema)
+                columns = batch.select(kept_names).take(numbers).columns + parsed.columns
+                yield pa.RecordBatch.from_arrays(columns, kept_names + arrow_schema.names)
 
     return files.mapInArrow(parse_batches, StructType(kept + parsed_schema.fields))
 
 
+def file_rows(parsed: DataFrame) -> DataFrame:
+    """Of parsed tables, the one row per file that tells its `status`."""
+    return parsed.where("row_no IS NULL")
+
+
+def record_rows(parsed: DataFrame) -> DataFrame:
+    """Of parsed tables, the rows that are records."""
+    return parsed.where("row_no IS NOT NULL")
+
+
 def readable(parsed: DataFrame) -> DataFrame:
     """The parsed files that can be used."""
     return parsed.where(F.col("status") == OK)

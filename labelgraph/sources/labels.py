@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import io
 import re
 import zipfile
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any, BinaryIO, NamedTuple
 from xml.etree.ElementTree import Element
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType
 
 from labelgraph.schemas import LONG, STRING, struct
-from labelgraph.sources.files import OK, XML_ERRORS, ZIP_ERRORS, parse_files, parse_xml, read_files
+from labelgraph.sources.files import OK, XML_ERRORS, ZIP_ERRORS, parse_files, parse_xml
+from labelgraph.sources.listing import FileTree
 
 HL7 = "{urn:hl7-org:v3}"
 
@@ -102,11 +102,11 @@ def _parse_document(document: bytes) -> Element:
         return parse_xml(document.decode(declared[1].decode()))
 
 
-def _parse_archive(file_name: str, content: bytes, readers: dict[str, Callable]) -> dict:
+def _parse_archive(file_name: str, file: BinaryIO, readers: dict[str, Callable]) -> dict:
     if file_name.startswith(COMPANION_PREFIXES) or not file_name.endswith(".zip"):
         return {"status": "ignored"}
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with zipfile.ZipFile(file) as archive:
             member = max(filter(_is_document, archive.namelist()), default=None)
             if member is None:
                 return {"status": "no_xml"}
@@ -130,9 +130,17 @@ def read_label_archives(archives: DataFrame, **parts: LabelPart) -> DataFrame:
     types = {name: part.data_type for name, part in parts.items()}
     readers = {name: part.read for name, part in parts.items()}
     schema = struct(status=STRING, member=STRING, n_bytes=LONG, **types)
-    return parse_files(archives, partial(_parse_archive, readers=readers), schema)
+    return parse_files(archives, lambda name, file: [_parse_archive(name, file, readers)], schema)
+
+
+def listed_archives(tree: FileTree) -> DataFrame:
+    """Listed files as `label_archives`, with `path` and `length` in place of `content`.
+
+    Only the XML member of each is ever fetched, not its images.
+    """
+    return tree.listing.files.drop("root").withColumnRenamed("file_id", "archive_id")
 
 
 def label_archives_in(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
-    """The files below some folders, in the shape of the `label_archives` table."""
-    return read_files(spark, folders).withColumnRenamed("file_id", "archive_id")
+    """The `listed_archives` below some folders."""
+    return listed_archives(FileTree(spark, folders))

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labelgraph.functions import column_named
+
 FINISHED_MARKER = "_SUCCESS"
 VERSION_NAME = re.compile(r"v(\d+)(?:-([\w.-]+))?")
 
@@ -33,15 +34,7 @@ class Version(NamedTuple):
     folder: str
 
 
-class ListedFile(NamedTuple):
-    """A file, under the names that Spark's reader of whole files uses."""
-
-    path: str
-    length: int
-    modificationTime: datetime
-
-
-def _locate(spark: SparkSession, path: str):
+def hadoop_location(spark: SparkSession, path: str):
     """The Hadoop file system and path of a location, so that any store Spark reads will do."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -49,13 +42,13 @@ def _locate(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_location(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_location(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -65,47 +58,30 @@ def as_pattern(path: str) -> str:
     return f"{folder}/{{{name}}}"
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    """The number of files at or below `path`, hidden and empty ones included."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getFileCount()
-
-
-def walk(spark: SparkSession, path: str) -> Iterator[ListedFile]:
-    """Every file at or below `path`, hidden and empty ones included."""
-    file_system, location = _locate(spark, path)
-    for entry in file_system.listStatus(location):
-        name = entry.getPath().toString()
-        if entry.isDirectory():
-            yield from walk(spark, name)
-        else:
-            changed = datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
-            yield ListedFile(name, entry.getLen(), changed)
-
-
 def visible_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at or below `path` that Spark's readers see, as `ListedFile` with `content`."""
+    """`path, modificationTime, length, content` of the files that Spark sees below `path`."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
 
 
 def stamp_files(files: DataFrame) -> tuple:
-    """The number of listed files, and a hash of each one's path, length and time."""
-    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*ListedFile._fields))).first())
+    """The number of listed files, and a hash of all that the list says about them."""
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
 
 
 def stamp(spark: SparkSession, path: str) -> tuple | None:
     """A value that changes whenever a file of the table at `path` is added, removed or written."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_location(spark, path)
     if not file_system.exists(location):
         return None
-    if file_system.getFileStatus(location).isDirectory():
-        return stamp_files(visible_files(spark, path))
-    return tuple(walk(spark, path))
+    entry = file_system.getFileStatus(location)
+    if entry.isDirectory():
+        return stamp_files(visible_files(spark, path).drop("content"))
+    return entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
 
 
 def mark_finished(spark: SparkSession, folder: str, marker: str = FINISHED_MARKER) -> None:
     """Publish a version that was filled by several writes."""
-    file_system, location = _locate(spark, f"{folder}/{marker}")
+    file_system, location = hadoop_location(spark, f"{folder}/{marker}")
     file_system.create(location).close()
 
 
@@ -116,7 +92,7 @@ def is_finished(spark: SparkSession, version: Version, marker: str = FINISHED_MA
 
 def list_versions(spark: SparkSession, path: str) -> list[Version]:
     """All writes that were begun at `path`, newest first."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_location(spark, path)
     if not file_system.exists(location):
         return []
     names = [entry.getPath().getName() for entry in file_system.listStatus(location)]
@@ -169,7 +145,7 @@ def write_table(
     folder = next_folder(df.sparkSession, path, tag)
     marking_writer(df).parquet(folder, partitionBy=list(partition_by) or None)
     written = df.sparkSession.read.schema(df.schema).parquet(folder)
-    return written.select(df.columns) if partition_by else written
+    return written.select(list(map(column_named, df.columns))) if partition_by else written
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
