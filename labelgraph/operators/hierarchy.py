@@ -5,13 +5,13 @@ Terms may have several parents, and links may form cycles. No operator limits th
 
 from __future__ import annotations
 
-import math
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelgraph.operators.cycles import terms_on_cycles
 from labelgraph.operators.joins import attach, salted_join, stack
 from labelgraph.runtime import materialize, materialize_measured, side_by_side
 from labelgraph.schemas import PAIR
@@ -142,24 +142,6 @@ def descendants(
     return closure(passable, roots).where("ancestor != descendant")
 
 
-def terms_on_cycles(links: DataFrame) -> DataFrame:
-    """The `id` of every term that reaches itself, some more than once.
-
-    A term without a parent or without a child is on no cycle. Such terms are peeled off for as
-    long as that removes a tenth of the links, and only the rest is searched.
-    """
-    core, left = materialize_measured(links.where("parent != child"), "core", F.count("*"))
-    before = math.inf
-    while 0 < left <= 0.9 * before:
-        inner = core.select("parent").intersect(core.select("child")).toDF("id")
-        for end in ("parent", "child"):
-            core = attach(core, inner, {end: "id"}, "left_semi")
-        before = left
-        core, left = materialize_measured(core, "core", F.count("*"))
-    looping = closure(core).where("ancestor = descendant").selectExpr("ancestor AS id")
-    return looping.union(links.where("parent = child").select("parent"))
-
-
 def paths_from(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Every `path` of one or more links that leaves a start and visits no term twice.
 

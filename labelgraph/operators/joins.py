@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JOINED_ROWS_PER_SLICE = 1_000_000
 MAX_SLICES = 4096
 MAX_SALTED_KEYS = 10_000
+BITS_PER_RANGE_CLASS = 2
 
 
 def _join_keys(names: Iterable[str]) -> list[str]:
@@ -71,6 +72,27 @@ def salted_join(
     return attach(spread, copied, [key, "_slice"], "inner").drop("_slice")
 
 
+def range_join(points: DataFrame, at: str, ranges: DataFrame, first: str, last: str) -> DataFrame:
+    """Each point with each range that holds it, both ends included. All three are integers.
+
+    Ranges are classed by their length. A class has bins so wide that none of its ranges touches
+    more than two, and a point meets only the ranges in its own bin of each class.
+    """
+    length_bits = F.length(F.bin(F.col(last) - F.col(first)))
+    bin_bits = (F.ceil(length_bits / BITS_PER_RANGE_CLASS) * BITS_PER_RANGE_CLASS).cast("int")
+    classed = ranges.where(F.col(first) <= F.col(last)).withColumn("_bits", bin_bits)
+    classes = F.lit(classed.agg(F.collect_set("_bits")).first()[0]).cast("array<int>")
+
+    def bin_of(column: str) -> Column:
+        return F.expr(f"struct(_bits, shiftright(bigint(`{column}`), _bits) AS number)")
+
+    bins = F.explode(F.array_distinct(F.array(bin_of(first), bin_of(last))))
+    binned_ranges = classed.withColumn("_bin", bins).drop("_bits")
+    binned_points = points.withColumn("_bits", F.explode(classes)).withColumn("_bin", bin_of(at))
+    met = salted_join(binned_points.drop("_bits"), binned_ranges, "_bin", spread_by=at)
+    return met.where(F.col(at).between(F.col(first), F.col(last))).drop("_bin")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matching columns by name. Missing columns are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -1,4 +1,4 @@
-"""The ontology's closure for a job: computed on the spot, or saved once and shared."""
+"""The ontology's closure or groups for a job: computed on the spot, or saved once and shared."""
 
 from __future__ import annotations
 
@@ -6,16 +6,28 @@ import hashlib
 
 from pyspark.sql import DataFrame
 
-from labelgraph.operators import downfill, hierarchy
+from labelgraph.operators import cycles, downfill, hierarchy
 from labelgraph.sources.folders import Inputs, Outputs
 from labelgraph.sources.stored import MissingTableError, finished_versions, stamp, write_table
 
 CLOSURE = "closure"
+CONDENSED = ("term_groups", "group_links")
 
 
-def _tag(inputs: Inputs, fanout_limit: int | None) -> str:
+def _ontology_tag(inputs: Inputs) -> str:
     ontology = stamp(inputs.spark, inputs.path("ontology_edges"))
-    return f"fanout-{fanout_limit}-{hashlib.sha256(repr(ontology).encode()).hexdigest()[:12]}"
+    return hashlib.sha256(repr(ontology).encode()).hexdigest()[:12]
+
+
+def _tag(inputs: Inputs, fanout_limit: int | None) -> str:
+    return f"fanout-{fanout_limit}-{_ontology_tag(inputs)}"
+
+
+def _saved(outputs: Outputs, name: str, tag: str, made_how: str = "") -> DataFrame:
+    for version in finished_versions(outputs.spark, outputs.path(name)):
+        if version.tag == tag:
+            return outputs.spark.read.parquet(version.folder)
+    raise MissingTableError(f"no {name} of this ontology{made_how} at {outputs.path(name)}")
 
 
 def save_closure(
@@ -40,11 +52,8 @@ def ancestry(
     if closure_dir is None:
         links = hierarchy.subclass_links(inputs["ontology_edges"])
         return hierarchy.descendants(links, roots, fanout_limit)
-    path, tag = Outputs(inputs.spark, closure_dir).path(CLOSURE), _tag(inputs, fanout_limit)
-    for version in finished_versions(inputs.spark, path):
-        if version.tag == tag:
-            return inputs.spark.read.parquet(version.folder)
-    raise MissingTableError(f"no closure of this ontology with {fanout_limit=} at {path}")
+    outputs = Outputs(inputs.spark, closure_dir)
+    return _saved(outputs, CLOSURE, _tag(inputs, fanout_limit), f" with {fanout_limit=}")
 
 
 def heirs(
@@ -55,3 +64,17 @@ def heirs(
 ) -> DataFrame:
     """`ancestry` in the form that downfill takes."""
     return downfill.as_heirs(ancestry(inputs, closure_dir, fanout_limit, roots))
+
+
+def condensed(inputs: Inputs, groups_dir: str | None = None) -> cycles.Condensed:
+    """The ontology without its cycles. With `groups_dir`, it must have been saved there."""
+    if groups_dir is None:
+        return cycles.condense(hierarchy.subclass_links(inputs["ontology_edges"]))
+    outputs, tag = Outputs(inputs.spark, groups_dir), _ontology_tag(inputs)
+    return cycles.Condensed(*(_saved(outputs, name, tag) for name in CONDENSED))
+
+
+def save_condensed(inputs: Inputs, outputs: Outputs) -> cycles.Condensed:
+    """Write `term_groups` and `group_links`, noting what they were made of."""
+    tag, tables = _ontology_tag(inputs), zip(CONDENSED, condensed(inputs))
+    return cycles.Condensed(*(write_table(rows, outputs.path(name), tag) for name, rows in tables))

@@ -16,7 +16,7 @@ from labelgraph.plans import closure
 from labelgraph.runtime import side_by_side
 from labelgraph.schemas import PAIR, RELATION_PAIR, RELATIONS
 from labelgraph.sources.folders import Inputs
-from labelgraph.sources.stored import current_folder, mark_finished, next_folder
+from labelgraph.sources.stored import current_folder, mark_finished, next_folder, write_all
 
 Tables = dict[str, DataFrame]
 
@@ -69,10 +69,10 @@ def publish(
     """
     spark = inputs.spark
     folder = next_folder(spark, path)
-    lists, heirs = side_by_side(spark, lambda: _write_all(spark, folder, merged), find_heirs)
+    lists, heirs = side_by_side(spark, lambda: write_all(spark, folder, merged), find_heirs)
     derived = _products(inputs, lists, heirs, order) | _comparisons(inputs, lists, heirs, graphs)
-    written = lists | _write_all(spark, folder, derived)
-    manifest = _write(folder, "manifest", _manifest(spark, written))
+    written = lists | write_all(spark, folder, derived)
+    manifest = write_all(spark, folder, {"manifest": _manifest(spark, written)})["manifest"]
     mark_finished(spark, folder)
     return manifest
 
@@ -82,16 +82,6 @@ def read_asset(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{current_folder(spark, path)}/{name}")
 
 
-def _write(folder: str, name: str, table: DataFrame) -> DataFrame:
-    table.write.parquet(f"{folder}/{name}")
-    return table.sparkSession.read.schema(table.schema).parquet(f"{folder}/{name}")
-
-
-def _write_all(spark: SparkSession, folder: str, tables: Tables) -> Tables:
-    writes = [partial(_write, folder, name, table) for name, table in tables.items()]
-    return dict(zip(tables, side_by_side(spark, *writes)))
-
-
 def _products(inputs: Inputs, lists: Tables, heirs: DataFrame, order: Sequence[str]) -> Tables:
     nodes, order = inputs["ontology_nodes"], merging.by_precedence(*order)
     downfilled = {

@@ -1,4 +1,4 @@
-"""What the export job returns, in DuckDB SQL."""
+"""What the export jobs return, in DuckDB SQL."""
 
 EXPORT_DELIMITED = """
 SELECT row_id, source, relation,

@@ -1,22 +1,27 @@
 """Jobs over the disease ontology: its closure, downfill, and coverage of its branches.
 
 A job that takes `closure_dir` reads the closure that `disease_closure` saved in that folder, with
-the same `fanout_limit`, instead of computing it.
+the same `fanout_limit`, instead of computing it. Likewise, one that takes `groups_dir` reads what
+`condense_ontology` saved.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labelgraph.operators import comparison, downfill, hierarchy, merging
+from labelgraph.operators import comparison, cycles, downfill, hierarchy, merging, reachability
 from labelgraph.operators.joins import flag_membership, stack
 from labelgraph.operators.ordering import first_row
 from labelgraph.plans import closure
+from labelgraph.plans.ontology import SavedOntology
 from labelgraph.runtime import materialize, side_by_side
 from labelgraph.schemas import CONTRAINDICATION, DISEASE, INDICATION, RELATION_PAIR, TABLES
 from labelgraph.sources.delimited import TAB, read_delimited
 from labelgraph.sources.folders import Inputs, Outputs
 
+LABELS = ("drug_label", "disease_label")
+
 
 def _links(inputs: Inputs) -> DataFrame:
     return hierarchy.subclass_links(inputs["ontology_edges"])
@@ -30,6 +35,19 @@ def _curated_diseases(inputs: Inputs) -> DataFrame:
     return comparison.curated(inputs["curated_lists"], DISEASE).select("curie")
 
 
+def _first_edges(inputs: Inputs) -> DataFrame:
+    edges = merging.linked_edges(inputs["linked_rows"])
+    narrow = edges.select(*RELATION_PAIR, *LABELS, "source", "row_id")
+    return first_row(narrow, RELATION_PAIR, merging.by_precedence())
+
+
+def _ontology(inputs: Inputs, nodes_tsv: str | None, edges_tsv: str | None) -> list[DataFrame]:
+    return [
+        read_delimited(inputs.spark, path, TABLES[name], TAB) if path else inputs[name]
+        for name, path in [("ontology_nodes", nodes_tsv), ("ontology_edges", edges_tsv)]
+    ]
+
+
 def subclass_graph(
     spark: SparkSession,
     data_dir: str,
@@ -41,11 +59,7 @@ def subclass_graph(
 
     Nodes and edges come from the tab-separated files, if given, or else from the tables.
     """
-    inputs = Inputs(spark, data_dir)
-    nodes, edges = (
-        read_delimited(spark, path, TABLES[name], TAB) if path else inputs[name]
-        for name, path in [("ontology_nodes", nodes_tsv), ("ontology_edges", edges_tsv)]
-    )
+    nodes, edges = _ontology(Inputs(spark, data_dir), nodes_tsv, edges_tsv)
     return Outputs(spark, output_dir).save("subclass_links", hierarchy.subclass_graph(nodes, edges))
 
 
@@ -67,6 +81,70 @@ def ontology_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.audit_ontology(inputs["ontology_nodes"], _links(inputs))
 
 
+def condense_ontology(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Collapse the ontology's cycles into groups. Writes `term_groups` and `group_links`."""
+    saved = closure.save_condensed(Inputs(spark, data_dir), Outputs(spark, output_dir))
+    return cycles.with_parent_groups(saved)
+
+
+def most_specific_pairs(
+    spark: SparkSession, data_dir: str, groups_dir: str | None = None
+) -> DataFrame:
+    """Tell which of each drug's listed diseases are subclasses of its others."""
+    inputs = Inputs(spark, data_dir)
+    labels = reachability.interval_labels(closure.condensed(inputs, groups_dir))
+    pairs = merging.linked_edges(inputs["linked_rows"]).select(RELATION_PAIR).distinct()
+    counted = reachability.count_relatives(pairs, "disease_id", ["relation", "drug_id"], labels)
+    return counted.withColumn("most_specific", F.col("n_narrower") == 0)
+
+
+def branch_treatments(
+    spark: SparkSession, data_dir: str, groups_dir: str | None = None
+) -> DataFrame:
+    """`drugs_for_disease` without the depths, for an ontology whose closure would be too large."""
+    inputs = Inputs(spark, data_dir)
+    labels = reachability.interval_labels(closure.condensed(inputs, groups_dir))
+    return reachability.treatments_below(_indications(inputs), labels, _curated_diseases(inputs))
+
+
+def save_ontology(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fanout_limit: int = hierarchy.BROAD_CLASS_CHILDREN,
+    nodes_tsv: str | None = None,
+    edges_tsv: str | None = None,
+) -> DataFrame:
+    """Save the links, their closure and the downfilled lists as `ontology`, for later updates.
+
+    The ontology comes from the tab-separated files, if given, or else from the tables.
+    """
+    inputs = Inputs(spark, data_dir)
+    saved = SavedOntology(spark, Outputs(spark, output_dir).path("ontology"))
+    saved.save(*_ontology(inputs, nodes_tsv, edges_tsv), _first_edges(inputs), fanout_limit)
+    return saved.read("downfilled")
+
+
+def update_ontology(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    nodes_tsv: str | None = None,
+    edges_tsv: str | None = None,
+) -> DataFrame:
+    """Bring what `save_ontology` saved up to a new version, and list the entries that change.
+
+    The version comes from the tab-separated files, if given, or else from the tables. Writes
+    `ontology_changes`, and `ontology_report` with the links changed and the ancestors reused.
+    """
+    outputs = Outputs(spark, output_dir)
+    version = _ontology(Inputs(spark, data_dir), nodes_tsv, edges_tsv)
+    changes, report = SavedOntology(spark, outputs.path("ontology")).update(*version)
+    return outputs.save_all(ontology_changes=changes, ontology_report=report)["ontology_changes"]
+
+
 def drugs_for_disease(
     spark: SparkSession, data_dir: str, closure_dir: str | None = None
 ) -> DataFrame:
@@ -97,17 +175,14 @@ def downfill_edges(
     Writes `downfilled`, with one folder per relation.
     """
     inputs, order = Inputs(spark, data_dir), merging.by_precedence()
-    labels = ("drug_label", "disease_label")
-    edges = merging.linked_edges(inputs["linked_rows"]).select(
-        *RELATION_PAIR, *labels, "source", "row_id"
-    )
+    edges = merging.linked_edges(inputs["linked_rows"])
     asserted, heirs = side_by_side(
         spark,
-        lambda: materialize(first_row(edges, RELATION_PAIR, order), "asserted"),
+        lambda: materialize(_first_edges(inputs), "asserted"),
         lambda: closure.heirs(inputs, closure_dir, fanout_limit, edges.select("disease_id")),
     )
     rows = downfill.downfill(asserted, heirs, inputs["ontology_nodes"], order, RELATION_PAIR)
-    listed = rows.select(*RELATION_PAIR, *labels, "inferred", "row_id")
+    listed = rows.select(*RELATION_PAIR, *LABELS, "inferred", "row_id")
     return Outputs(spark, output_dir).save("downfilled", listed, "relation")
 
 

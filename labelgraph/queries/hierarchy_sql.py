@@ -48,6 +48,47 @@ SELECT ancestor AS disease_id, drug_id, count(*) AS n_diseases, min(depth) AS de
 FROM families JOIN {INDICATION_PAIRS} p ON p.disease_id = descendant GROUP BY ancestor, drug_id
 """
 
+BRANCH_TREATMENTS = f"SELECT * EXCLUDE (depth) FROM ({DRUGS_FOR_DISEASE})"
+
+CONDENSE_ONTOLOGY = f"""
+WITH links AS MATERIALIZED {LINKS}, reached AS MATERIALIZED {ANCESTRY},
+fellows AS (
+    (SELECT ancestor AS id, descendant AS fellow FROM reached
+        INTERSECT SELECT descendant, ancestor FROM reached)
+    UNION SELECT parent, parent FROM links UNION SELECT child, child FROM links
+),
+terms AS (SELECT id, min(fellow) AS group_id, count(*) AS n_terms FROM fellows GROUP BY id),
+entering AS (
+    SELECT c.group_id, count_if(p.group_id = c.group_id) AS n_inner,
+        list_sort(list(DISTINCT p.group_id) FILTER (p.group_id <> c.group_id)) AS parents
+    FROM links JOIN terms p ON p.id = parent JOIN terms c ON c.id = child GROUP BY c.group_id
+)
+SELECT id, group_id, n_terms, coalesce(n_inner, 0)::BIGINT AS n_inner_links,
+    coalesce(parents, []) AS parent_groups
+FROM terms LEFT JOIN entering USING (group_id)
+"""
+
+MOST_SPECIFIC_PAIRS = f"""
+WITH reached AS MATERIALIZED {ANCESTRY},
+one_way AS (
+    SELECT ancestor, descendant FROM reached EXCEPT SELECT descendant, ancestor FROM reached
+),
+pairs AS MATERIALIZED (SELECT DISTINCT relation, drug_id, disease_id FROM {EDGES}),
+related AS MATERIALIZED (
+    SELECT n.relation, n.drug_id, ancestor, descendant
+    FROM pairs n JOIN one_way ON descendant = n.disease_id
+    JOIN pairs b ON (b.relation, b.drug_id, b.disease_id) = (n.relation, n.drug_id, ancestor)
+)
+SELECT relation, drug_id, disease_id, sum(broader)::BIGINT AS n_broader,
+    sum(narrower)::BIGINT AS n_narrower, n_narrower = 0 AS most_specific
+FROM (
+    SELECT *, 0 AS broader, 0 AS narrower FROM pairs
+    UNION ALL SELECT relation, drug_id, descendant, 1, 0 FROM related
+    UNION ALL SELECT relation, drug_id, ancestor, 0, 1 FROM related
+)
+GROUP BY relation, drug_id, disease_id
+"""
+
 COVERAGE_BY_BRANCH = f"""
 WITH branches AS (FROM {ANCESTRY} UNION SELECT parent, parent, 0 FROM {LINKS})
 SELECT ancestor AS disease_id, count(DISTINCT descendant) AS n_diseases,

@@ -121,4 +121,4 @@ class FileTree:
     def stamp(self) -> tuple:
         """List afresh, and return a value that changes whenever a file does."""
         vars(self).pop("listing", None)
-        return stored.stamp_files(self.listing.files.select("path", "length", "received_at"))
+        return stored.stamp_rows(self.listing.files.select("path", "length", "received_at"))

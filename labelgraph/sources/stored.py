@@ -9,7 +9,8 @@ tells a retention job what it may remove. A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labelgraph.functions import column_named
+from labelgraph.runtime import side_by_side
 
 FINISHED_MARKER = "_SUCCESS"
 VERSION_NAME = re.compile(r"v(\d+)(?:-([\w.-]+))?")
@@ -63,9 +65,9 @@ def visible_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
 
 
-def stamp_files(files: DataFrame) -> tuple:
-    """The number of listed files, and a hash of all that the list says about them."""
-    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+def stamp_rows(rows: DataFrame) -> tuple:
+    """The number of some distinct rows, such as listed files, and a hash of them all."""
+    return tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first())
 
 
 def stamp(spark: SparkSession, path: str) -> tuple | None:
@@ -75,7 +77,7 @@ def stamp(spark: SparkSession, path: str) -> tuple | None:
         return None
     entry = file_system.getFileStatus(location)
     if entry.isDirectory():
-        return stamp_files(visible_files(spark, path).drop("content"))
+        return stamp_rows(visible_files(spark, path).drop("content"))
     return entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
 
 
@@ -148,6 +150,19 @@ def write_table(
     return written.select(list(map(column_named, df.columns))) if partition_by else written
 
 
+def write_all(
+    spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Write tables side by side, by name, into a version that is not yet marked finished."""
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    writes = [partial(write, name, table) for name, table in tables.items()]
+    return dict(zip(tables, side_by_side(spark, *writes)))
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The current rows of a table that `write_table` wrote."""
     reader = spark.read.schema(schema) if schema else spark.read

@@ -8,6 +8,7 @@ first of those. It gives out the others as rows, and Spark joins them to the cel
 from __future__ import annotations
 
 import posixpath
+import re
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -37,6 +38,8 @@ from labelgraph.sources.files import (
 BAD_WORKBOOK = "bad_workbook"
 LAST_SHEET_ROW = 1 << 20
 KEPT_STRING_BYTES = 32 << 20
+# How a workbook writes a control character, or an underscore that would start such a code.
+ESCAPED = re.compile("_x00([01][0-9A-Fa-f]|5[Ff])_")
 
 # What only the join needs: a shared string, the strings that a record lacks by its columns, and
 # how many records a file had given when it turned out to be broken.
@@ -57,7 +60,8 @@ def _namespace(element: Element) -> str:
 
 def _string_text(string: Element, ns: str) -> str:
     """The text of a plain or formatted string, without its phonetic hints."""
-    return "".join(run.findtext(ns + "t", "") for run in [string, *string.findall(ns + "r")])
+    text = "".join(run.findtext(ns + "t", "") for run in [string, *string.findall(ns + "r")])
+    return ESCAPED.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x00" in text else text
 
 
 def _column_position(cell_name: str) -> int:

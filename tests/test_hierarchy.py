@@ -72,7 +72,7 @@ def test_a_search_from_roots_takes_few_passes_and_adds_only_their_pairs(spark, s
     assert {term for rows in stored_pairs for term in column(rows, "ancestor")} <= {"0", "29"}
 
 
-def test_the_audit_searches_only_from_the_root_and_around_cycles(spark, stored_pairs):
+def test_the_audit_pairs_terms_only_with_the_root(spark, stored_pairs):
     tree = [(n // 2, n) for n in range(2, 32)]
     graph = links(spark, [*tree, (9, "a"), "ab", "ba", "bc", "cx", "xy", "yx", "ss"])
     audit = hierarchy.audit_ontology(table(spark, "ontology_nodes"), graph, root="1")
@@ -80,7 +80,7 @@ def test_the_audit_searches_only_from_the_root_and_around_cycles(spark, stored_p
         audit.where("on_cycle").select("id", "root_depth"),
         [("a", 4), ("b", 5), ("x", 7), ("y", 8), ("s", None)],
     )
-    assert {term for rows in stored_pairs for term in column(rows, "ancestor")} == set("1abcxy")
+    assert {term for rows in stored_pairs for term in column(rows, "ancestor")} == {"1"}
 
 
 def test_jobs_read_a_saved_closure_only_if_it_fits(spark, awkward_dir, tiny_dir, out, monkeypatch):
