@@ -41,13 +41,17 @@ def searchable(lexicon: DataFrame) -> DataFrame:
 
 
 def word_matches(
-    names: DataFrame, synonyms: DataFrame, strings_per_slice: int = STRINGS_PER_SLICE
+    names: DataFrame,
+    synonyms: DataFrame,
+    strings_per_slice: int = STRINGS_PER_SLICE,
+    contained: Column | bool = True,
 ) -> DataFrame:
     """The `name, synonym` pairs in which one's words contain the other's. Pairs may repeat.
 
     A string that is contained in another shares all its words with it, so it is enough to follow
     one: the word that is rarest on the other side. Common words are thus followed only by strings
-    that have no others, and their long lists are cut into slices for different tasks.
+    that have no others, and their long lists are cut into slices for different tasks. A condition
+    on `is_name` may say which side is to be the `contained` one.
     """
     strings = names.selectExpr("name AS text", "entity_type", "true AS is_name").union(
         synonyms.selectExpr(*SYNONYM, "false")
@@ -62,7 +66,7 @@ def word_matches(
         "coalesce(if(is_name, n_synonyms, n_names), 0) AS n_across",
     )
     rarest = counted.groupBy(*strings.columns).agg(F.expr("min(struct(n_across, word)) AS rarest"))
-    parts = rarest.where("rarest.n_across > 0").selectExpr(
+    parts = rarest.where((F.col("rarest.n_across") > 0) & contained).selectExpr(
         "rarest.word",
         "entity_type",
         "NOT is_name AS is_name",
@@ -75,9 +79,9 @@ def word_matches(
         "text AS whole",
         f"pmod(xxhash64(text), n_here DIV {strings_per_slice} + 1) AS slice",
     )
-    contained = F.size(F.array_except(word_set("part"), F.split("whole", " "))) == 0
+    holds_part = F.size(F.array_except(word_set("part"), F.split("whole", " "))) == 0
     # Equal strings meet from both sides. They are common, so one meeting is skipped.
-    matching = F.when(F.expr("part = whole"), F.col("is_name")).otherwise(contained)
+    matching = F.when(F.expr("part = whole"), F.col("is_name")).otherwise(holds_part)
     pairs = attach(wholes, parts, [*WORD, "is_name", "slice"], "inner").where(matching)
     return pairs.selectExpr(
         "entity_type", "if(is_name, whole, part) AS name", "if(is_name, part, whole) AS synonym"
@@ -121,6 +125,11 @@ def match_concepts(names: DataFrame, lexicon: DataFrame, k: int, prefix: bool =
     `score` is the Jaccard similarity of the word sets, `distance` the edit distance, and
     `by_words` tells whether the match holds without prefix search.
     """
+    return score_matches(match_synonyms(names, lexicon, prefix), lexicon, k)
+
+
+def score_matches(pairs: DataFrame, lexicon: DataFrame, k: int) -> DataFrame:
+    """The rows of `match_concepts` for some matching `name, synonym` pairs."""
     # Concepts that share a synonym tie on everything but their curie, so only the first k of them
     # can be among the best k of any name.
     concepts = searchable(lexicon).select(*SYNONYM, "curie", "label")
@@ -130,7 +139,7 @@ def match_concepts(names: DataFrame, lexicon: DataFrame, k: int, prefix: bool =
 
     n_shared = F.size(F.array_intersect(word_set("name"), word_set("synonym")))
     sizes = F.size(word_set("name")), F.size(word_set("synonym"))
-    return attach(match_synonyms(names, lexicon, prefix), leading, SYNONYM, "inner").withColumns(
+    return attach(pairs, leading, SYNONYM, "inner").withColumns(
         {
             "score": n_shared / (sizes[0] + sizes[1] - n_shared),
             "distance": edit_distance("name", "synonym"),

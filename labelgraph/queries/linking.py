@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labelgraph.functions.identifiers import is_curie
 from labelgraph.operators import identifiers, linking, lookup, mentions, services, spelling
+from labelgraph.operators.bounded_lookup import bounded_matches
 from labelgraph.operators.call_log import latest_answers
 from labelgraph.operators.calling import Backend, CallPolicy
 from labelgraph.operators.enrichment import Responder
@@ -37,6 +38,15 @@ def lookup_candidates(
     return lookup.lookup_candidates(_names(inputs), inputs["lexicon"], k).drop("match_kind")
 
 
+def bounded_candidates(
+    spark: SparkSession, data_dir: str, k: int = lookup.MAX_CANDIDATES
+) -> DataFrame:
+    """`lookup_candidates` with early stopping, for a lexicon with very common words."""
+    inputs = Inputs(spark, data_dir)
+    names = materialize(_names(inputs), "names")
+    return lookup.rank_concepts(bounded_matches(names, inputs["lexicon"], k), k).drop("match_kind")
+
+
 def resolve_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every name its first hit under prefix search, where the last word may be incomplete."""
     inputs = Inputs(spark, data_dir)

@@ -76,6 +76,8 @@ LOOKUP_CANDIDATES = f"""
 SELECT entity_type, name, rank, curie, label, score FROM {candidates(NAMES)} WHERE rank <= 30
 """
 
+BOUNDED_CANDIDATES = LOOKUP_CANDIDATES
+
 RESOLVE_NAMES = f"""
 SELECT entity_type, name, curie, label, match_kind
 FROM {NAMES}

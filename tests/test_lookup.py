@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelgraph.operators import dictionary, linking, lookup, spelling
+from labelgraph.operators.bounded_lookup import bounded_matches
 from labelgraph.queries import linking as jobs
 from labelgraph.sources.folders import Outputs
 from tests.support import (
@@ -46,6 +47,23 @@ def test_slicing_common_words_loses_no_match(spark):
     assert_rows(matches.distinct(), expected)
 
 
+def test_stopping_early_scores_far_fewer_pairs_and_changes_no_candidate(spark):
+    chance, common = random.Random(5), ["syndrome", "type", "of", "acute"]
+
+    def phrase(n_common, n_rare):
+        rare = ["x" * chance.randint(1, 9) + str(chance.randrange(40)) for _ in range(n_rare)]
+        words = chance.choices(common, k=n_common) + rare
+        return " ".join(chance.sample(words, len(words)))
+
+    entries = [(f"D:{n % 900}", phrase(1 + n % 3, n % 50 and 1 + n % 2)) for n in range(3000)]
+    known = lexicon(spark, *entries, *(("D:1", f"one {n}") for n in range(9)), ("D:2", "one a b"))
+    names = diseases(spark, *{phrase(1 + n % 4, n % 5 == 0) for n in range(99)}, "one", "of none")
+    bounded, everything = bounded_matches(names, known, 3), lookup.match_concepts(names, known, 3)
+    assert_rows(lookup.rank_concepts(bounded, 3), lookup.rank_concepts(everything, 3))
+    few, many = (rows.where("name = 'syndrome'").count() for rows in (bounded, everything))
+    assert 0 < few < many / 30
+
+
 def test_prefix_search_puts_equal_then_started_then_contained_names_first(spark):
     known = lexicon(
         spark, ("D:4", "Hay Fev"), ("D:3", "hay fever"), ("D:2", "fev, hay"), ("D:1", "hay")
