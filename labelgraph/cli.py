@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labelgraph.operators.approvals import AUTHORISED, NOT_REFUSED
 from labelgraph.operators.calling import CallPolicy
-from labelgraph.operators.enrichment import Responder
+from labelgraph.plans.answers import stored_model, stored_services
 from labelgraph.plans.lists import BuildSettings, list_build
 from labelgraph.plans.steps import REPORT
 from labelgraph.queries import (
@@ -26,6 +26,7 @@ from labelgraph.queries import (
     learning,
     linking,
     merging,
+    offline,
     reports,
     streams,
 )
@@ -33,7 +34,9 @@ from labelgraph.runtime import SESSION_SETTINGS
 from labelgraph.schemas import REGULATORS
 from labelgraph.sources.folders import Inputs, Outputs
 
-JOB_MODULES = (builds, files, extraction, linking, merging, hierarchy, reports, streams, learning)
+JOB_MODULES = (
+    builds, offline, files, extraction, linking, merging, hierarchy, reports, streams, learning
+)
 
 
 def _instant(text: str) -> datetime:
@@ -52,7 +55,9 @@ OPTION_READERS: dict[str, Callable[[str], Any]] = {
     "bool": {"true": True, "false": False}.__getitem__,
     "datetime": _instant,
     "Backend": pkgutil.resolve_name,
+    "Services": pkgutil.resolve_name,
     "Prompts": _prompts,
+    "Graphs": lambda names: {name: name for name in names.split(",")},
 }
 
 
@@ -91,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--fanout-limit", type=int, default=BuildSettings.fanout_limit)
     build.add_argument("--backend", type=pkgutil.resolve_name, help="the model, as module:callable")
     build.add_argument("--services", type=pkgutil.resolve_name, help="the name services, likewise")
+    build.add_argument("--relink", action="store_true", help="link by the tables after services")
     build.add_argument("--prompts", type=_prompts, help="a JSON file of templates by task")
     build.add_argument("--calls-per-minute", type=float, default=CallPolicy.per_minute)
     scope = build.add_mutually_exclusive_group()
@@ -142,10 +148,9 @@ def _build(args: argparse.Namespace) -> None:
         fanout_limit=args.fanout_limit,
     )
     policy = CallPolicy(per_minute=args.calls_per_minute)
-    recorded = inputs["replies"]
-    model = Responder(recorded, args.backend, outputs.path("replies"), policy, args.prompts)
-    services = Responder(recorded, args.services, outputs.path("service_replies"), policy)
-    build = list_build(inputs, outputs, model, settings, services if args.services else None)
+    model = stored_model(inputs, outputs, args.backend, policy, args.prompts)
+    services = stored_services(inputs, outputs, args.services, policy)
+    build = list_build(inputs, outputs, model, settings, services, args.relink)
     if args.step:
         build.run_step(args.step)
     else:

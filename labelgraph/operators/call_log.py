@@ -24,8 +24,8 @@ def ok_reply() -> Column:
 
 
 def latest_answers(log: DataFrame, *tasks: str) -> DataFrame:
-    """Per request of these tasks, `reply_id` and `response` of its last successful call."""
-    answered = log.where(succeeded() & F.col("task").isin(*tasks))
+    """Per request of these tasks, or of all, `reply_id` and `response` of its last success."""
+    answered = log.where(succeeded() & F.col("task").isin(*tasks) if tasks else succeeded())
     return answered.groupBy(*CALL).agg(
         F.max("reply_id").alias("reply_id"), F.max_by("response", "reply_id").alias("response")
     )

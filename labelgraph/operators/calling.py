@@ -1,14 +1,16 @@
-"""Calling a remote backend from Spark tasks, with pacing and retries."""
+"""Calling a remote backend from Spark tasks, with pacing, retries and a journal."""
 
 from __future__ import annotations
 
 import math
-import threading
 import time
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from operator import itemgetter
 from typing import NamedTuple
 from urllib import parse, request
 
@@ -17,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from labelgraph.operators.pacing import Pacer, retry_after
 from labelgraph.schemas import TABLES
+from labelgraph.sources.journal import TaskJournal
 
 REPLY = StructType([field for field in TABLES["replies"] if field.name != "reply_id"])
 
@@ -38,8 +42,8 @@ class CallPolicy:
     """How hard a backend may be pressed.
 
     At most `tasks * threads` calls are open at once and, retries included, at most `per_minute`
-    start in a minute across the cluster. Replies are stored after as many requests as that rate
-    allows in `minutes_per_save`, or `calls_per_save` if fewer, so a stopped job loses no more.
+    start in a minute across the cluster; fewer while the backend asks to retry later. Replies join
+    the log after as many requests as that rate allows in `minutes_per_save`, or `calls_per_save`.
     """
 
     attempts: int = 3
@@ -75,70 +79,67 @@ class HttpService:
             return reply.read().decode()
 
 
-class _Pacer:
-    """Keeps the calls of one task's threads a fixed interval apart."""
-
-    def __init__(self, interval: float):
-        self._interval = interval
-        self._next_start = time.monotonic()
-        self._lock = threading.Lock()
-
-    def wait(self) -> None:
-        with self._lock:
-            now = time.monotonic()
-            start = max(now, self._next_start)
-            self._next_start = start + self._interval
-        if start > now:
-            time.sleep(start - now)
-
-
-def _pause_after(error: Exception, attempt: int, policy: CallPolicy) -> float:
-    """Exponential backoff, or longer if an HTTP error's `Retry-After` asks for it."""
-    asked = str((getattr(error, "headers", None) or {}).get("Retry-After", ""))
-    return max(policy.backoff_seconds * 2**attempt, int(asked) if asked.isdecimal() else 0)
-
-
-def _call(backend: Backend, call: Call, policy: CallPolicy, pacer: _Pacer) -> list[dict]:
-    """One log row per attempt."""
-    log = []
-    for attempt in range(policy.attempts):
-        pacer.wait()
-        started, failure = time.monotonic(), None
-        try:
-            response = backend(call)
-        except Exception as error:
-            response, failure = f"{type(error).__name__}: {error}", error
-        log.append(
-            {
-                "task": call.task,
-                "request": call.request,
-                "status": "ok" if failure is None else "error",
-                "response": None if response is None else str(response).encode(errors="replace"),
-                "replied_at": datetime.now(UTC),
-                "latency_ms": int((time.monotonic() - started) * 1000),
-            }
-        )
-        if failure is None or attempt + 1 == policy.attempts:
-            break
-        time.sleep(_pause_after(failure, attempt, policy))
-    return log
-
-
-def call_backend(requests: DataFrame, backend: Backend, policy: CallPolicy) -> DataFrame:
+def _attempt(backend: Backend, call: Call, pacer: Pacer) -> dict:
+    started, status = pacer.wait(), "ok"
+    try:
+        response = backend(call)
+        pacer.succeeded()
+    except Exception as error:
+        status, response = "error", f"{type(error).__name__}: {error}"
+        if (seconds := retry_after(error)) is not None:
+            pacer.refused(started, seconds)
+    return {
+        "task": call.task,
+        "request": call.request,
+        "status": status,
+        "response": None if response is None else str(response).encode(errors="replace").decode(),
+        "replied_at": datetime.now(UTC),
+        "latency_ms": int((time.monotonic() - started) * 1000),
+    }
+
+
+class _Caller:
+    """Makes the calls of one task, going on from what its earlier attempts put in the journal."""
+
+    def __init__(self, backend: Backend, policy: CallPolicy, journal: TaskJournal | None):
+        self.backend = backend
+        self.policy = policy
+        self.journal = journal
+        self.pacer = Pacer(60 * policy.tasks / policy.per_minute if policy.per_minute else 0)
+        self.earlier = defaultdict(list)
+        for row in sorted(journal.earlier() if journal else [], key=itemgetter("replied_at")):
+            row["replied_at"] = datetime.fromisoformat(row["replied_at"])
+            self.earlier[row["task"], row["request"]].append(row)
+
+    def log_of(self, call: Call) -> list[dict]:
+        """One row per attempt."""
+        log = self.earlier.pop((call.task, call.request), [])
+        while len(log) < self.policy.attempts and all(row["status"] != "ok" for row in log):
+            if log:
+                time.sleep(self.policy.backoff_seconds * 2 ** (len(log) - 1))
+            log.append(_attempt(self.backend, call, self.pacer))
+            if self.journal:
+                self.journal.add(log[-1])
+        return log
+
+
+def call_backend(
+    requests: DataFrame, backend: Backend, policy: CallPolicy, journal: str | None = None
+) -> DataFrame:
     """Send each `task, request, prompt` row to the backend and log every attempt.
 
-    A failure becomes a row with status `error`. Spark calls again whenever it recomputes the
-    result, so store it before using it, as `Responder` does.
+    A failure becomes a row with status `error`. Each attempt is noted at once in the new folder
+    `journal`, so a task that Spark runs again repeats only the calls that were still open. Without
+    one, Spark calls again whenever it recomputes the result.
     """
-    interval = 60 * policy.tasks / policy.per_minute if policy.per_minute else 0
     schema = to_arrow_schema(REPLY)
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pacer = _Pacer(interval)
-        with ThreadPoolExecutor(policy.threads) as pool:
+        noting = closing(TaskJournal(journal)) if journal else nullcontext()
+        with noting as notes, ThreadPoolExecutor(policy.threads) as pool:
+            caller = _Caller(backend, policy, notes)
             for batch in batches:
-                calls = (Call(**row) for row in batch.to_pylist())
-                logs = pool.map(lambda call: _call(backend, call, policy, pacer), calls)
+                logs = pool.map(caller.log_of, (Call(**row) for row in batch.to_pylist()))
                 yield pa.RecordBatch.from_pylist([row for log in logs for row in log], schema)
 
     spread = requests.select(*Call._fields).repartition(policy.tasks, "task", "request")

@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import hashlib
 import math
+import posixpath
 import threading
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelgraph.operators.call_log import CALL, latest_answers, stamp_replies, succeeded, unanswered
-from labelgraph.operators.calling import Backend, CallPolicy, call_backend
-from labelgraph.operators.joins import attach
+from labelgraph.operators.call_log import CALL, latest_answers, stamp_replies, succeeded
+from labelgraph.operators.calling import REPLY, Backend, CallPolicy, call_backend
+from labelgraph.operators.joins import attach_evenly, is_broadcast
 from labelgraph.operators.questions import PROMPTS, Prompts, Question
 from labelgraph.runtime import materialize, materialize_measured
 from labelgraph.schemas import TABLES
-from labelgraph.sources.incremental import append_batch, read_batches
+from labelgraph.sources.access import can_reach
+from labelgraph.sources.incremental import append_batch, find_batch, read_batches
+from labelgraph.sources.journal import read_journal
+from labelgraph.sources.stored import list_versions, next_folder, qualified
+
+ASKED = ["_task", "_request"]
+JOURNALS = "journals"
 
 
 class Responder:
@@ -24,10 +32,14 @@ class Responder:
     Without a `backend` it answers from the `recorded` log alone. With one, it first sends every
     distinct request that has no successful reply and adds the replies to the table at `store`.
     Rows only ever see stored replies, so recomputing them repeats no call, and a later run sends
-    only what failed. A task that is lost before its replies are stored calls again.
+    only what failed. Tasks also note each call in a journal beside the store as soon as it ends.
+    So neither a lost task nor a stopped job repeats one, unless only Spark can open that store.
 
     Replies are keyed by task and request. A task whose template `prompts` changes is logged as
     `TASK@DIGEST`, so no answer serves another prompt. Use a new `store` for a new model.
+
+    `index` may hold the `latest_answers` of the recorded log in buckets. Questions then neither
+    group that log nor shuffle its answers.
     """
 
     def __init__(
@@ -37,6 +49,7 @@ class Responder:
         store: str | None = None,
         policy: CallPolicy = CallPolicy(),
         prompts: Prompts | None = None,
+        index: DataFrame | None = None,
     ):
         if backend is not None and store is None:
             raise ValueError("a backend needs a store for its replies")
@@ -45,15 +58,17 @@ class Responder:
         self.store = store
         self.policy = policy
         self.prompts = {**PROMPTS, **(prompts or {})}
+        self.index = index
         self.failed_tasks: set[str] = set()
         self._calling = threading.Lock()
 
+    def stored(self) -> DataFrame:
+        """The replies in the store."""
+        return read_batches(self.recorded.sparkSession, self.store, TABLES["replies"])
+
     def log(self) -> DataFrame:
         """The recorded replies and those stored since."""
-        if self.store is None:
-            return self.recorded
-        stored = read_batches(self.recorded.sparkSession, self.store, TABLES["replies"])
-        return self.recorded.unionByName(stored)
+        return self.recorded.unionByName(self.stored()) if self.store else self.recorded
 
     def given_replies(self) -> DataFrame:
         """The successful replies that can change between runs without this responder asking."""
@@ -80,22 +95,34 @@ class Responder:
         `called` for just now, or is missing after an `error`.
         """
         first_new_id = self._call_missing(rows, question) if self.backend else None
-        answers = latest_answers(self.log(), *map(self.logged_as, question.tasks))
+        answers = self._answers(question)
         # Rows that ask nothing match nothing. They keep their partition instead of sharing a key.
         own_partition = F.spark_partition_id().cast("string")
         keyed = rows.withColumn("_request", question.request).withColumn(
             "_task", F.nvl2("_request", self._logged_task(question), own_partition)
         )
-        answered = attach(
-            keyed, answers.toDF("_task", "_request", "_reply_id", answer), ["_task", "_request"]
-        )
+        if question.repeats and not all(map(is_broadcast, answers)):
+            replied = attach_evenly(keyed, ASKED, partial(_with_reply, answers))
+        else:
+            replied = _with_reply(answers, keyed)
+        answered = replied.withColumn(answer, F.col("_reply.response"))
         if origin:
-            reply_id = F.col("_reply_id")
+            reply_id = F.col("_reply.reply_id")
             kind = F.when(reply_id.isNull(), "error").when(
                 reply_id >= F.lit(first_new_id), "called"
             )
             answered = answered.withColumn(origin, kind.otherwise("cached"))
-        return answered.drop("_task", "_request", "_reply_id")
+        return answered.drop(*ASKED, "_reply")
+
+    def open_requests(self, rows: DataFrame, question: Question) -> DataFrame:
+        """`task, request, prompt` of each distinct request that has no successful reply."""
+        asked = rows.select(
+            self._logged_task(question), question.request, question.prompt(self.prompts)
+        ).toDF(*CALL, "prompt")
+        requests = asked.dropna(subset=CALL).dropDuplicates(CALL)
+        for answers in self._answers(question):
+            requests = requests.join(answers, CALL, "left_anti")
+        return requests
 
     def remember(self, task: str, results: DataFrame) -> None:
         """Add replies that were obtained elsewhere to the store, unless the log has them.
@@ -103,10 +130,12 @@ class Responder:
         `results` holds `reply_id, request, status, response`. Of those with the same request and
         status, the one with the greatest id counts, and without ids the greatest response.
         """
+        self.remember_calls(results.withColumn("task", F.lit(self.logged_as(task))))
+
+    def remember_calls(self, results: DataFrame) -> None:
+        """`remember` for results that name their `task` as it is logged."""
         last = F.max(F.struct("reply_id", "response"))["response"].alias("response")
-        offered = results.groupBy("request", "status").agg(last).select(
-            F.struct(F.lit(self.logged_as(task)).alias("task"), "*").alias("reply")
-        )
+        offered = results.groupBy(*CALL, "status").agg(last).select(F.struct("*").alias("reply"))
         with self._calling:
             logged = self.log().select(F.struct(*CALL, "status", "response").alias("reply"))
             unknown = offered.join(logged, "reply", "left_anti").select("reply.*")
@@ -115,38 +144,65 @@ class Responder:
                 timing = {"replied_at": F.now(), "latency_ms": F.lit(None).cast("int")}
                 self._store(new.withColumns(timing), self._next_id())
 
+    def _answers(self, question: Question) -> list[DataFrame]:
+        """Tables of answers. Of those that several have for a request, the last one counts."""
+        tasks = list(map(self.logged_as, question.tasks))
+        if self.index is None:
+            return [latest_answers(self.log(), *tasks)]
+        indexed = self.index.where(F.col("task").isin(tasks))
+        return [indexed, latest_answers(self.stored(), *tasks)] if self.store else [indexed]
+
     def _logged_task(self, question: Question) -> Column:
         named = (F.when(question.task == task, self.logged_as(task)) for task in question.tasks)
         return F.coalesce(*named)
 
     def _call_missing(self, rows: DataFrame, question: Question) -> int | None:
         """Store replies to the unanswered requests. Returns the least new `reply_id`, if any."""
-        requests = rows.select(
-            self._logged_task(question).alias("task"),
-            question.request.alias("request"),
-            question.prompt(self.prompts).alias("prompt"),
-        ).dropna(subset=CALL)
         # Steps that run side by side take turns, so that together they keep to the rate limit.
         with self._calling:
-            missing = unanswered(requests, self.log(), *map(self.logged_as, question.tasks))
+            self._recover()
+            missing = self.open_requests(rows, question)
             pending, n_open = materialize_measured(missing, "requests", F.count("*"))
             if n_open == 0:
                 return None
             first_id = next_id = self._next_id()
             for instalment in in_instalments(pending, math.ceil(n_open / self.policy.instalment())):
-                stored = self._store(call_backend(instalment, self.backend, self.policy), next_id)
+                stored = self._call(instalment, next_id)
                 last_id, n_answered = stored.agg(F.max("reply_id"), F.count_if(succeeded())).first()
                 next_id, n_open = (last_id or next_id) + 1, n_open - n_answered
             if n_open:
                 self.failed_tasks.update(question.tasks)
         return first_id
 
+    def _call(self, requests: DataFrame, first_id: int) -> DataFrame:
+        spark = requests.sparkSession
+        folder = qualified(spark, next_folder(spark, f"{self.store}/{JOURNALS}"))
+        journal = folder if can_reach(folder) else None
+        replies = call_backend(requests, self.backend, self.policy, journal)
+        return self._store(replies, first_id, journal and posixpath.basename(journal))
+
+    def _recover(self) -> None:
+        """Store what a stopped job left in its journal. Only the last one can be unfinished."""
+        spark = self.recorded.sparkSession
+        for journal in list_versions(spark, f"{self.store}/{JOURNALS}")[:1]:
+            if find_batch(spark, self.store, name := posixpath.basename(journal.folder)) is None:
+                self._store(read_journal(spark, journal.folder, REPLY), self._next_id(), name)
+
     def _next_id(self) -> int:
         return self.log().agg(F.coalesce(F.max("reply_id"), F.lit(0)) + 1).first()[0]
 
-    def _store(self, replies: DataFrame, first_id: int) -> DataFrame:
+    def _store(self, replies: DataFrame, first_id: int, batch: str | None = None) -> DataFrame:
         reply_id = F.monotonically_increasing_id() + first_id
-        return append_batch(replies.select(reply_id.alias("reply_id"), "*"), self.store)
+        return append_batch(replies.select(reply_id.alias("reply_id"), "*"), self.store, batch)
+
+
+def _with_reply(answers: list[DataFrame], rows: DataFrame) -> DataFrame:
+    """Add `_reply`, the id and response of the last among the answers to each row's request."""
+    names = [f"_reply_{number}" for number in range(len(answers))]
+    for name, table in zip(names, answers):
+        replies = table.select(*CALL, F.struct("reply_id", "response")).toDF(*ASKED, name)
+        rows = rows.join(replies, ASKED, "left")
+    return rows.withColumn("_reply", F.greatest(*names, F.lit(None))).drop(*names)
 
 
 def in_instalments(requests: DataFrame, n_instalments: int) -> list[DataFrame]:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelgraph.functions import column_named
+
 JOINED_ROWS_PER_SLICE = 1_000_000
+SLICES_PER_TASK = 16
 MAX_SLICES = 4096
 MAX_SALTED_KEYS = 10_000
 BITS_PER_RANGE_CLASS = 2
@@ -38,6 +41,32 @@ def attach(
     return joined.drop(*hidden.values())
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark estimates a table to be small enough to send to every task."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
+def attach_evenly(
+    rows: DataFrame, keys: Sequence[str], look_up: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add to `rows` what `look_up` adds to a table of their `keys`, however often a key repeats.
+
+    Every key is cut into slices by its rows' numbers, or else their texts. Only one narrow row per
+    slice is looked up, and the rows meet the results by key and slice. So no task gets much more
+    than its share, and the table behind `look_up` can stay where it lies. `rows` are read twice.
+    """
+    numbers, texts = (
+        [column_named(name) for name, kind in rows.dtypes if kind in kinds]
+        for kinds in (("int", "bigint"), ("string",))
+    )
+    n_slices = SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*numbers or texts), F.lit(n_slices)))
+    wanted = sliced.select(*keys, "_slice").dropna().distinct()
+    return attach(sliced, look_up(wanted), [*keys, "_slice"]).drop("_slice")
+
+
 def salted_join(
     rows: DataFrame,
     partners: DataFrame,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelgraph.functions import ColumnOrName
+from labelgraph.functions import ColumnOrName, as_column
 from labelgraph.functions.identifiers import pair_key
 from labelgraph.functions.replies import parse_verdict
 from labelgraph.functions.text import clean_name, strip_ascii
@@ -13,7 +13,7 @@ from labelgraph.operators import lookup, questions
 from labelgraph.operators.counts import stage_yield
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.identifiers import normalize_ids
-from labelgraph.operators.joins import attach, flag_membership
+from labelgraph.operators.joins import attach, attach_evenly, flag_membership
 from labelgraph.operators.ordering import number_rows
 from labelgraph.runtime import materialize
 from labelgraph.schemas import DISEASE, DRUG, ENTITY_TYPES, NAME
@@ -82,11 +82,27 @@ def tag_rows(
     return model.ask(rows, question, tag).withColumn(tag, parse_verdict(tag))
 
 
+def drug_tags(names: DataFrame, model: Responder) -> DataFrame:
+    """Flag the distinct rows whose `name` is an allergy-test allergen or a diagnostic agent."""
+    tasks = tuple(questions.DRUG_TAGS.values())
+    question = questions.Question(tasks, F.col("_tag"), F.col("name"), repeats=False)
+    asked = model.ask(names.withColumn("_tag", F.explode(F.lit(list(tasks)))), question)
+    verdicts = (
+        F.bool_or(F.when(F.col("_tag") == task, parse_verdict("answer"))).alias(tag)
+        for tag, task in questions.DRUG_TAGS.items()
+    )
+    return asked.groupBy(names.columns).agg(*verdicts)
+
+
 def tag_drugs(rows: DataFrame, name: ColumnOrName, model: Responder) -> DataFrame:
-    """Flag allergy-test allergens and diagnostic agents by their cleaned `name`."""
-    for tag, task in questions.DRUG_TAGS.items():
-        rows = tag_rows(rows, questions.about(task, name, name=name), model, tag)
-    return rows
+    """Add the `drug_tags` of each row's cleaned `name`."""
+
+    def look_up(names: DataFrame) -> DataFrame:
+        tagged = drug_tags(names.withColumnRenamed("_name", "name"), model)
+        return tagged.withColumnRenamed("name", "_name")
+
+    named = rows.withColumn("_name", as_column(name))
+    return attach_evenly(named, ["_name"], look_up).drop("_name")
 
 
 def verify_links(hits: DataFrame, model: Responder) -> DataFrame:

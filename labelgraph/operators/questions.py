@@ -22,6 +22,7 @@ Prompts = Mapping[str, str]
 
 BRACKET_LIST = "bracket_list"
 CONTEXT = "context"
+OWN_PROMPT = "prompt"
 DRUG_TAGS = {"is_allergen": "allergen", "is_diagnostic_agent": "diagnostic"}
 
 CONTEXT_QUALIFIERS = (
@@ -78,17 +79,24 @@ PROMPTS = {
     ),
     "lookup_drug": "{name}",
     "lookup_disease": "{name}",
+    "search_drug": "{name}",
+    "search_disease": "{name}",
     "normalize": "{curie}",
+    OWN_PROMPT: "{prompt}",
 }
 
 
 class Question(NamedTuple):
-    """One question per row. `tasks` lists every value that `task` can take."""
+    """One question per row. `tasks` lists every value that `task` can take.
+
+    `repeats` tells whether many rows may have the same request.
+    """
 
     tasks: tuple[str, ...]
     task: Column
     request: Column
     values: Mapping[str, ColumnOrName] = {}
+    repeats: bool = True
 
     def prompt(self, templates: Prompts) -> Column:
         """The row's task's template, filled from `values` and the row's columns."""
@@ -102,9 +110,17 @@ def about(task: str, request: ColumnOrName, **values: ColumnOrName) -> Question:
 
 
 def by_entity_type(verb: str, request: ColumnOrName, **values: ColumnOrName) -> Question:
-    """The task `VERB_drug` or `VERB_disease`, after the row's `entity_type`."""
+    """For distinct names, the task `VERB_drug` or `VERB_disease` after their `entity_type`."""
     tasks = tuple(f"{verb}_{entity_type}" for entity_type in ENTITY_TYPES)
-    return Question(tasks, F.concat(F.lit(f"{verb}_"), "entity_type"), as_column(request), values)
+    task = F.concat(F.lit(f"{verb}_"), "entity_type")
+    return Question(tasks, task, as_column(request), values, repeats=False)
+
+
+def own_prompt(base_prompt: str, value: Column) -> Question:
+    """Any prompt about each value that has text. The request is the whole prompt's digest."""
+    text = value.cast("string")
+    prompt = F.when(has_text(text), F.concat(F.lit(f"{base_prompt}\n\nInput: "), text))
+    return about(OWN_PROMPT, digest(prompt), prompt=prompt)
 
 
 def passage_key() -> Column:

@@ -16,9 +16,13 @@ from labelgraph.functions.replies import (
 from labelgraph.operators import questions
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.linking import rerank_links, verify_links, with_link_status
+from labelgraph.operators.lookup import MAX_CANDIDATES
+from labelgraph.operators.ordering import top_rows
 from labelgraph.runtime import materialize
 from labelgraph.schemas import NAME
 
+FIRST_HIT = ("curie AS first_id", "label AS first_label")
+
 
 def parse_lookup_responses(rows: DataFrame, column: str = "response") -> DataFrame:
     """Replace a search reply by one `rank, status, curie, label` row per candidate.
@@ -69,24 +73,49 @@ def parse_normalizer_responses(
     )
 
 
+def _complete_hits(hits: DataFrame, k: int) -> DataFrame:
+    """The first `k` hits of each name that have both id and label, ranked anew."""
+    complete = hits.dropna(subset=["curie", "label"]).withColumnRenamed("rank", "place")
+    return top_rows(complete, NAME, ["place"], k).select(*NAME, "rank", "curie", "label")
+
+
+def _judged(
+    replies: DataFrame, outcomes: DataFrame, services: Responder, model: Responder, k: int
+) -> DataFrame:
+    first = _complete_hits(parse_lookup_responses(replies), 1).selectExpr(*NAME, *FIRST_HIT)
+    verified = materialize(verify_links(outcomes.join(first, NAME, "left"), model), "verified")
+    doubted = replies.join(verified.where("NOT verified AND first_id IS NOT NULL"), NAME, "semi")
+    searched = services.ask(doubted, questions.by_entity_type("search", "name"))
+    latest = searched.select(*NAME, F.coalesce("answer", "response").alias("response"))
+    return rerank_links(verified, _complete_hits(parse_lookup_responses(latest), k), model)
+
+
+def service_equivalences(ids: DataFrame, services: Responder) -> DataFrame:
+    """The table `equivalences` for the ids in a table of one column, as the service has them."""
+    question = questions.about("normalize", "curie")._replace(repeats=False)
+    replies = services.ask(ids.toDF("curie").distinct(), question, "response")
+    return parse_normalizer_responses(replies).drop("status")
+
+
 def link_through_services(
-    names: DataFrame, services: Responder, model: Responder | None = None
+    names: DataFrame, services: Responder, model: Responder | None = None, k: int = MAX_CANDIDATES
 ) -> DataFrame:
     """Link distinct cleaned names with remote services in place of lexicon and equivalences.
 
-    With a `model`, the first hit is verified and replaced as in `link_entities`; without, it is
-    taken as it is. `status` also tells the failed calls, which a later run repeats.
+    The tasks `lookup_*` search with a prefix. Without a `model`, their first hit is taken as it is.
+    With one, the first that has a label is verified and replaced as in `link_entities`, from `k`
+    candidates of the tasks `search_*`, or of the lookup where those give no answer. `status` also
+    tells the failed calls, which a later run repeats.
     """
-    searched = services.ask(names, questions.by_entity_type("lookup", "name"), "response")
-    hits = materialize(parse_lookup_responses(searched), "hits")
-    first = hits.where("rank <= 1").selectExpr(
-        *NAME, "curie AS first_id", "label AS first_label", "status = 'error' AS lookup_failed"
-    )
+    looked_up = services.ask(names, questions.by_entity_type("lookup", "name"), "response")
+    replies = materialize(looked_up, "lookups")
+    first = parse_lookup_responses(replies).where("rank <= 1")
+    first = first.selectExpr(*NAME, *FIRST_HIT, "status = 'error' AS lookup_failed")
     if model is None:
         chosen = first.withColumns({"verified": F.lit(False), "chosen_id": F.col("first_id")})
     else:
-        candidates = hits.dropna(subset=["curie", "label"])
-        chosen = rerank_links(verify_links(first, model), candidates, model)
+        chosen = _judged(replies, first.select(*NAME, "lookup_failed"), services, model, k)
+    chosen = materialize(chosen, "chosen")
 
     question = questions.about("normalize", "chosen_id", curie="chosen_id")
     normalized = parse_normalizer_responses(services.ask(chosen, question, "response"), "chosen_id")

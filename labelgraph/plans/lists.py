@@ -30,7 +30,7 @@ from labelgraph.operators.mentions import ask_for_diseases, mentions_in, with_ex
 from labelgraph.operators.ordering import first_row
 from labelgraph.operators.questions import CONTEXT, DRUG_TAGS
 from labelgraph.operators.sections import mine_labels
-from labelgraph.plans.pairs import links_step
+from labelgraph.plans.pairs import THROUGH_SERVICES, links_step
 from labelgraph.plans.steps import Build, RowByRow, Step
 from labelgraph.schemas import (
     CONTRAINDICATION,
@@ -58,7 +58,8 @@ class BuildSettings:
     """Which lists to build, from where and how.
 
     Raw files come from the folders given here or, where none are, from the tables
-    `label_archives` and `approval_files`. Only US labels state contraindications.
+    `label_archives` and `approval_files`. Only US labels state contraindications. The model is
+    asked for clinical context only for the indications of the regulators in `context_for`.
     """
 
     regulators: tuple[str, ...] = REGULATORS
@@ -70,6 +71,7 @@ class BuildSettings:
     all_text_blocks: bool = False
     candidates: int = MAX_CANDIDATES
     fanout_limit: int = BROAD_CLASS_CHILDREN
+    context_for: tuple[str, ...] = REGULATORS
 
     def __post_init__(self):
         for chosen, known in ((self.regulators, REGULATORS), (self.relations, RELATIONS)):
@@ -90,11 +92,16 @@ def list_build(
     model: Responder,
     settings: BuildSettings = BuildSettings(),
     services: Responder | None = None,
+    relink: bool = False,
 ) -> Build:
     """The build of all lists that `settings` asks for.
 
-    With `services`, names are searched and ids normalized remotely instead of in the tables.
+    With `services`, names are searched and ids normalized remotely instead of in the tables. A
+    folder that was linked in that way goes back to the tables only with `relink`.
     """
+    if not (services or relink) and outputs.has("links"):
+        if THROUGH_SERVICES in outputs.read("links").columns:
+            raise ValueError(f"{outputs.folder} was linked through services: pass them, or relink")
     lists = _Lists(inputs, model, settings)
     steps = lists.shared_steps(services) + lists.list_steps()
     return Build(outputs, steps, settings)
@@ -254,7 +261,9 @@ class _Lists:
         pairs = first_row(kept, PAIR, MENTION_ORDER).join(texts, PASSAGE)
         if relation == CONTRAINDICATION:
             return tag_drugs(pairs, clean_name("drug_name"), self.model)
-        return extract_context(pairs, self.model)
+        if source in self.settings.context_for:
+            return extract_context(pairs, self.model)
+        return pairs.withColumn("context", F.lit(None).cast("string"))
 
     def merged(self, *lists: DataFrame) -> DataFrame:
         """One row per indication pair, from the first regulator that lists it."""

@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 
 from labelgraph.functions.time import utc_month
 from labelgraph.runtime import materialize_measured
-from labelgraph.schemas import RELATION_PAIR
-from labelgraph.sources.incremental import (
-    MergedTable,
-    MergeRules,
-    append_batch,
-    last_batch,
-    read_batches,
-)
-from labelgraph.sources.stored import is_finished, mark_finished
+from labelgraph.schemas import LONG, RELATION_PAIR, struct
+from labelgraph.sources.bucketed import BucketedTable
+from labelgraph.sources.incremental import MergedTable, MergeRules, append_batch, last_batch
+from labelgraph.sources.stored import finished_versions, is_finished, mark_finished
 
 FIRST_LOAD = "first-load"
 MERGED_MARKER = "_MERGED"
@@ -51,26 +46,38 @@ class PairTable:
     """One row per relation and pair. Rows may come in any order, late, and more than once.
 
     Rows whose `row_id` is new are first stored as an arrival, and merged from there. So a merge
-    that was stopped is finished by the next one, and no row counts twice.
+    that was stopped is finished by the next one, and no row counts twice. The ids that have come
+    are kept in buckets, so a merge shuffles only its own rows and skips ids outside their range.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.table = MergedTable(spark, path, RULES)
         self.arrivals = f"{path}_arrivals"
+        self.row_ids = BucketedTable(spark, f"{path}_row_ids", struct(row_id=LONG), ["row_id"])
 
     def merge(self, edges: DataFrame, batch: str | Column = FIRST_LOAD) -> None:
         """Merge linked rows as the first load, or as the batch of that name."""
         self._merge_last_arrival()
         if last_batch(self.spark, self.arrivals):
-            known = read_batches(self.spark, self.arrivals, "latest struct<row_id: bigint>")
-            unknown = edges.drop("text").join(known.select("latest.row_id"), "row_id", "left_anti")
+            unknown = self.unseen(edges.drop("text"))
             edges, n_new = materialize_measured(unknown, "new-rows", F.count("*"))
             if n_new == 0:
                 return
         append_batch(_changes(edges, F.lit(batch)), self.arrivals)
         self._merge_last_arrival()
 
+    def unseen(self, edges: DataFrame) -> DataFrame:
+        """The rows whose `row_id` is in none of one or more arrivals."""
+        indexed = set(self.row_ids.names())
+        for arrival in finished_versions(self.spark, f"{self.arrivals}/parts"):
+            if (name := f"arrival-{arrival.number}") not in indexed:
+                rows = self.spark.read.parquet(arrival.folder)
+                self.row_ids.write(rows.select("latest.row_id"), name)
+        in_range = F.col("row_id").between(*edges.agg(F.min("row_id"), F.max("row_id")).first())
+        known = self.row_ids.read(*self.row_ids.names()).where(in_range)
+        return edges.join(known, "row_id", "left_anti")
+
     def merge_monthly(self, edges: DataFrame, first_load_end: datetime) -> None:
         """Merge rows from before an instant as the first load, and later ones by UTC month."""
         early = F.col("linked_at") < first_load_end

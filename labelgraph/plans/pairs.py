@@ -17,7 +17,9 @@ from labelgraph.sources.folders import Inputs, Outputs
 
 # What linking asks of the model, with the type of the names, and what it asks of the services.
 JUDGING_TASKS = {f"{verb}_{kind}": kind for verb in ("verify", "choose") for kind in ENTITY_TYPES}
-SERVICE_TASKS = ("lookup_drug", "lookup_disease", "normalize")
+SERVICE_TASKS = ("lookup_drug", "lookup_disease", "search_drug", "search_disease", "normalize")
+# Saved links have this column if they came from the services.
+THROUGH_SERVICES = "through_services"
 
 
 def links_step(
@@ -39,7 +41,8 @@ def links_step(
         return link_entities(names, inputs["lexicon"], inputs["equivalences"], model, candidates)
 
     def link_remotely(mentions: DataFrame) -> DataFrame:
-        return link_through_services(names_in(mentions), services, model)
+        links = link_through_services(names_in(mentions), services, model, candidates)
+        return links.withColumn(THROUGH_SERVICES, F.lit(True))
 
     asks = {model: list(JUDGING_TASKS)}
     if services is not None:

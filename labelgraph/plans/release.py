@@ -20,10 +20,11 @@ from labelgraph.sources.stored import current_folder, mark_finished, next_folder
 
 Tables = dict[str, DataFrame]
 
-LOOKUP_TABLES = ("ontology_nodes", "ontology_edges", "equivalences", "graph_edges", "curated_lists")
-INPUT_TABLES = ("linked_rows", *LOOKUP_TABLES)
+LOOKUP_TABLES = ("ontology_nodes", "ontology_edges", "graph_edges", "curated_lists")
+INPUT_TABLES = ("linked_rows", "equivalences", *LOOKUP_TABLES)
 
-# The outside graphs under their short names. Novel edges are those that the first one lacks.
+# Outside graphs under their short names. Novel edges are those that the first one lacks.
+Graphs = Mapping[str, str]
 OUTSIDE_GRAPHS = {"a": "graph_a", "b": "graph_b"}
 
 # The assets that the manifest counts, with the columns that hold their drug and disease ids.
@@ -40,7 +41,7 @@ ASSETS = {
 def build_release(
     inputs: Inputs,
     path: str,
-    graphs: Mapping[str, str] = OUTSIDE_GRAPHS,
+    graphs: Graphs = OUTSIDE_GRAPHS,
     fanout_limit: int = BROAD_CLASS_CHILDREN,
 ) -> DataFrame:
     """Write a new release of the `linked_rows` at `path` and return its manifest."""
@@ -59,18 +60,23 @@ def publish(
     path: str,
     merged: Tables,
     find_heirs: Callable[[], DataFrame],
-    graphs: Mapping[str, str] = OUTSIDE_GRAPHS,
+    graphs: Graphs = OUTSIDE_GRAPHS,
     order: Sequence[str] = ("row_id",),
+    equivalences: DataFrame | None = None,
 ) -> DataFrame:
     """Write merged `indications` and `contraindications` and all that follows from them.
 
-    `order` ranks the rows of one regulator. The release replaces the previous one only when all of
-    it is written. Returns its manifest.
+    `order` ranks the rows of one regulator, and `equivalences` replaces the input table. The
+    release replaces the previous one only when all of it is written. Returns its manifest.
     """
+    if not graphs:
+        raise ValueError("a release is compared with at least one outside graph")
     spark = inputs.spark
     folder = next_folder(spark, path)
     lists, heirs = side_by_side(spark, lambda: write_all(spark, folder, merged), find_heirs)
     derived = _products(inputs, lists, heirs, order) | _comparisons(inputs, lists, heirs, graphs)
+    equivalences = equivalences or inputs["equivalences"]
+    derived["indications_renormalized"] = renormalize(lists["indications"], equivalences)
     written = lists | write_all(spark, folder, derived)
     manifest = write_all(spark, folder, {"manifest": _manifest(spark, written)})["manifest"]
     mark_finished(spark, folder)
@@ -88,15 +94,10 @@ def _products(inputs: Inputs, lists: Tables, heirs: DataFrame, order: Sequence[s
         f"{name}_downfilled": downfill.downfill(edges, heirs, nodes, order, RELATION_PAIR)
         for name, edges in lists.items()
     }
-    return downfilled | {
-        "training_pairs": merging.labelled_pairs(stack(lists.values())),
-        "indications_renormalized": renormalize(lists["indications"], inputs["equivalences"]),
-    }
+    return downfilled | {"training_pairs": merging.labelled_pairs(stack(lists.values()))}
 
 
-def _comparisons(
-    inputs: Inputs, lists: Tables, heirs: DataFrame, graphs: Mapping[str, str]
-) -> Tables:
+def _comparisons(inputs: Inputs, lists: Tables, heirs: DataFrame, graphs: Graphs) -> Tables:
     ours, curated, edges = lists["indications"], inputs["curated_lists"], inputs["graph_edges"]
     outside = {short: comparison.graph_pairs(edges, name) for short, name in graphs.items()}
     novel = comparison.novel_edges(ours, next(iter(outside.values())))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,12 @@ from labelgraph.operators.joins import stack
 from labelgraph.operators.linking import tag_rows
 from labelgraph.operators.merging import EVIDENCE_COLUMNS, merge_lists
 from labelgraph.operators.questions import DRUG_TAGS, Prompts, sufficiency
+from labelgraph.operators.services import service_equivalences
 from labelgraph.plans import release
+from labelgraph.plans.answers import Services, stored_model, stored_services
 from labelgraph.plans.lists import KEPT, MENTION_ORDER, BuildSettings, list_build, list_name
 from labelgraph.plans.pairs import pair_build
+from labelgraph.plans.release import Graphs
 from labelgraph.schemas import (
     CONTRAINDICATION,
     ENTITY_TYPES,
@@ -111,19 +115,23 @@ def full_build(
     settings: BuildSettings = BuildSettings(),
     backend: Backend | None = None,
     policy: CallPolicy = CallPolicy(),
-    services: Responder | None = None,
+    services: Services | None = None,
     reuse: bool = True,
     prompts: Prompts | None = None,
+    relink: bool = False,
 ) -> DataFrame:
     """Run everything from raw files to the downfilled lists, saving each step under its name.
 
     Running again into the same `output_dir` gives the rows of a fresh build. It redoes only what
     was stopped, had failed calls, or has new files, replies, prompts or a new `backend`; with
     `reuse=False` all steps run. Either way the `backend` is not asked what it has answered before.
+    A build that was linked through `services` needs them again, unless told to `relink`.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    model = Responder(inputs["replies"], backend, outputs.path("replies"), policy, prompts)
-    return _listed_pairs(list_build(inputs, outputs, model, settings, services).run(reuse=reuse))
+    model = stored_model(inputs, outputs, backend, policy, prompts)
+    remote = stored_services(inputs, outputs, services, policy)
+    build = list_build(inputs, outputs, model, settings, remote, relink)
+    return _listed_pairs(build.run(reuse=reuse))
 
 
 def _listed_pairs(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -139,15 +147,18 @@ def update_build(
     backend: Backend | None = None,
     policy: CallPolicy = CallPolicy(),
     prompts: Prompts | None = None,
+    services: Services | None = None,
+    relink: bool = False,
 ) -> DataFrame:
     """Bring the build in `output_dir` up to date, and show what happened to each pair.
 
     Only new archives are parsed and only names with new replies are linked again; the table `steps`
-    counts what was reused.
+    counts what was reused. The `services` are asked only what they have not answered.
     """
     outputs = Outputs(spark, output_dir)
     before = {name: outputs.read(name) for name in DOWNFILLED if outputs.has(name)}
-    new = full_build(spark, data_dir, outputs.folder, settings, backend, policy, prompts=prompts)
+    options = {"services": services, "prompts": prompts, "relink": relink}
+    new = full_build(spark, data_dir, outputs.folder, settings, backend, policy, **options)
     return tracing.pair_changes(_listed_pairs(before) if before else new.limit(0), new)
 
 
@@ -171,23 +182,31 @@ def release_from_sources(
     backend: Backend | None = None,
     policy: CallPolicy = CallPolicy(),
     prompts: Prompts | None = None,
+    services: Services | None = None,
+    graphs: Graphs = release.OUTSIDE_GRAPHS,
+    relink: bool = False,
 ) -> DataFrame:
     """Go from raw files to a whole `release`, and return its merged indications.
 
     They carry their clinical context, the model's verdict on whether the disease's label is
     `sufficient`, and their current preferred ids. The build's steps are saved as by `full_build`.
+    The reports compare the indications with the outside `graphs`.
     """
     if set(settings.relations) != set(RELATIONS) or "FDA" not in settings.regulators:
         raise ValueError("a release needs both indications and FDA's contraindications")
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    inputs.require(*release.LOOKUP_TABLES)
-    model = Responder(inputs["replies"], backend, outputs.path("replies"), policy, prompts)
-    built, path = list_build(inputs, outputs, model, settings).run(), outputs.path("release")
+    inputs.require(*release.LOOKUP_TABLES, *([] if services else ["equivalences"]))
+    model = stored_model(inputs, outputs, backend, policy, prompts)
+    remote, path = stored_services(inputs, outputs, services, policy), outputs.path("release")
+    built = list_build(inputs, outputs, model, settings, remote, relink).run()
+    ids = built["indications"].select(F.explode(F.array(*PAIR)))
+    preferred = remote and service_equivalences(ids, remote)
     merged = {
         "indications": tag_rows(built["indications"], sufficiency(), model, "sufficient"),
         "contraindications": merge_lists(built["fda_contraindications"], *MENTION_ORDER),
     }
-    release.publish(inputs, path, merged, lambda: built["inheritance"], order=MENTION_ORDER)
+    heirs = built["inheritance"]
+    release.publish(inputs, path, merged, lambda: heirs, graphs, MENTION_ORDER, preferred)
     return release.read_asset(spark, path, "indications_renormalized").select(
         *PAIR,
         "source",
@@ -198,6 +217,15 @@ def release_from_sources(
     )
 
 
+def released_pairs(spark: SparkSession, release_dir: str) -> DataFrame:
+    """List the downfilled pairs of a written release, with the preferred ids of its indications."""
+    read = partial(release.read_asset, spark, Outputs(spark, release_dir).path("release"))
+    preferred = [f"curie_{end}" for end in ENTITY_TYPES]
+    renormalized = read("indications_renormalized").select(*RELATION_PAIR, *preferred)
+    pairs = _listed_pairs({name: read(name) for name in DOWNFILLED})
+    return pairs.join(renormalized, RELATION_PAIR, "left")
+
+
 def build_pairs(
     spark: SparkSession,
     data_dir: str,

@@ -25,6 +25,7 @@ from labelgraph.operators.calling import Backend, CallPolicy
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.joins import attach, flag_membership, stack
 from labelgraph.operators.questions import Prompts
+from labelgraph.plans.answers import index_answers, stored_model
 from labelgraph.runtime import materialize, side_by_side
 from labelgraph.schemas import INDICATION
 from labelgraph.sources import batch_files
@@ -37,10 +38,6 @@ def _indication_passages(inputs: Inputs) -> DataFrame:
     return context.with_request_key(inputs["passages"].where(F.col("relation") == INDICATION))
 
 
-def _stored_model(inputs: Inputs, outputs: Outputs) -> Responder:
-    return Responder(inputs["replies"], store=outputs.path("replies"))
-
-
 def normalize_passage_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each passage two plain forms: `tidy` in its white space, and `plain` without markup."""
     return Inputs(spark, data_dir)["passages"].select(
@@ -106,7 +103,7 @@ def clinical_context(
     are not the JSON asked for.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    passages, model = _indication_passages(inputs), model or _stored_model(inputs, outputs)
+    passages, model = _indication_passages(inputs), model or stored_model(inputs, outputs)
     texts = passages.select("request_key", "text").dropDuplicates(["request_key"])
     answers = context.extract_context(texts, model, "request_key")
     parsed = materialize(
@@ -122,7 +119,7 @@ def tag_drugs(spark: SparkSession, data_dir: str, model: Responder | None = None
     inputs = Inputs(spark, data_dir)
     names = inputs["passages"].groupBy(clean_name("drug_name").alias("name"))
     counted = names.agg(F.count("*").alias("n_passages")).where(has_text("name"))
-    return linking.tag_drugs(counted, "name", model or Responder(inputs["replies"]))
+    return linking.drug_tags(counted, model or Responder(inputs["replies"]))
 
 
 def enrich_passages(
@@ -138,8 +135,7 @@ def enrich_passages(
     New replies are added to `replies` in the output folder, where later runs find them.
     """
     inputs = Inputs(spark, data_dir)
-    store = Outputs(spark, output_dir).path("replies")
-    model = Responder(inputs["replies"], backend, store, policy, prompts)
+    model = stored_model(inputs, Outputs(spark, output_dir), backend, policy, prompts)
     passages = context.with_request_key(inputs["passages"])
     answered = model.ask(passages, questions.diseases("request_key"), "response", origin="origin")
     return answered.select("passage_id", "request_key", "origin", "response")
@@ -148,7 +144,7 @@ def enrich_passages(
 def annotate_passages(
     spark: SparkSession,
     data_dir: str,
-    backend: Backend,
+    backend: Backend | None,
     output_dir: str | None = None,
     policy: CallPolicy = CallPolicy(),
 ) -> DataFrame:
@@ -158,15 +154,29 @@ def annotate_passages(
     asked about again by the next run into the same folder.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    model = Responder(inputs["replies"], backend, outputs.path("replies"), policy)
+    model = stored_model(inputs, outputs, backend, policy)
     lists = mentions.with_extraction_outcome(mentions.ask_for_diseases(inputs["passages"], model))
-    treats = F.col("relation").eqNullSafe(INDICATION)
+    lists, treats = materialize(lists, "disease-lists"), F.col("relation").eqNullSafe(INDICATION)
     described = stack([context.extract_context(lists.where(treats), model), lists.where(~treats)])
+    described = materialize(described.drop("text"), "described")
     tagged = linking.tag_drugs(described, F.nullif(clean_name("drug_name"), F.lit("")), model)
     columns = ("passage_id", "relation", "outcome", "n_mentions", "disease_list", "context")
     return outputs.save("annotated_passages", tagged.select(*columns, *questions.DRUG_TAGS))
 
 
+def annotate_from_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Index the logged answers once, and annotate all passages from them without a model.
+
+    Writes `answers` in buckets. Until the log changes, every job and build into that folder asks
+    its questions there, without grouping or shuffling the log.
+    """
+    outputs = Outputs(spark, output_dir)
+    index_answers(Inputs(spark, data_dir), outputs)
+    return annotate_passages(spark, data_dir, None, outputs.folder)
+
+
 def export_batch_requests(
     spark: SparkSession,
     data_dir: str,
@@ -174,13 +184,21 @@ def export_batch_requests(
     prompt: str = BATCH_CONTEXT_PROMPT,
     batch_size: int = batch_files.REQUESTS_PER_FILE,
 ) -> DataFrame:
-    """Write the unanswered clinical-context requests to `requests`, for offline inference."""
+    """Write the unanswered clinical-context requests to `requests`, for offline inference.
+
+    The keys of another `prompt` end in `@` and its digest. Their answers serve only jobs that are
+    given that very prompt for the task `context`.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    changed = {} if prompt == BATCH_CONTEXT_PROMPT else {questions.CONTEXT: prompt}
+    model = stored_model(inputs, outputs, prompts=changed)
+    task = model.logged_as(questions.CONTEXT)
     requests = _indication_passages(inputs).select(
-        F.lit(questions.CONTEXT).alias("task"), F.col("request_key").alias("request"), "text"
+        F.lit(task).alias("task"), F.col("request_key").alias("request"), "text"
     )
-    missing = call_log.unanswered(requests, _stored_model(inputs, outputs).log(), questions.CONTEXT)
-    prompts = missing.select(F.col("request").alias("request_key"), render(prompt).alias("prompt"))
+    missing = call_log.unanswered(requests, model.log(), task)
+    key = F.concat("request", F.lit(task.removeprefix(questions.CONTEXT)))
+    prompts = missing.select(key.alias("request_key"), render(prompt).alias("prompt"))
     batch_files.export_requests(prompts, outputs.path("requests"), batch_size)
     return batch_files.read_requests(spark, outputs.path("requests"))
 
@@ -195,13 +213,14 @@ def import_batch_results(
     answers it, `batch` if only the output folder does, else `pending`. Writes `rejected_results`.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    model, lines = _stored_model(inputs, outputs), batch_files.read_results(spark, results_dir)
+    model, lines = stored_model(inputs, outputs), batch_files.read_results(spark, results_dir)
     exported = batch_files.exported_keys(spark, outputs.path("requests"))
     results = flag_membership(lines.where("readable"), "request", exported, "known")
-    model.remember(questions.CONTEXT, results.where("known"))
+    task = F.concat(F.lit(questions.CONTEXT), F.regexp_extract("request", "@.*", 0))
+    call = {"task": task, "request": F.substring_index("request", "@", 1)}
+    model.remember_calls(results.where("known").withColumns(call))
     unusable = stack([lines.where("NOT readable"), results.where("NOT known")])
-    reason = F.when(F.col("readable"), "unknown_key").otherwise("unreadable")
-    outputs.save("rejected_results", unusable.select("file_name", "line", reason.alias("reason")))
+    outputs.save("rejected_results", batch_files.with_reason(unusable))
 
     recorded = call_log.latest_answers(model.recorded, questions.CONTEXT).select("request")
     answers = call_log.latest_answers(model.log(), questions.CONTEXT)
@@ -228,7 +247,7 @@ def attach_batch_results(
         unreadable_lines=lines.where("NOT readable").select("file_name", "line"),
     )["context_replies"]
     answers = attached.where(call_log.succeeded()).withColumnRenamed("request_key", "request")
-    _stored_model(inputs, outputs).remember(questions.CONTEXT, answers)
+    stored_model(inputs, outputs).remember(questions.CONTEXT, answers)
     failed = attached.where(~call_log.succeeded())
     outputs.save("resubmit", failed.select("request_key", "n_attempts").distinct())
     return attached.drop("request_key")

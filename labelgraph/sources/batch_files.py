@@ -91,3 +91,9 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
         F.when(is_ok, "ok").otherwise("error").alias("status"),
         F.coalesce(_response_text(response), error.cast("string")).alias("response"),
     )
+
+
+def with_reason(unusable: DataFrame) -> DataFrame:
+    """Result lines that are set aside, with their `reason`: `unreadable`, or else `unknown_key`."""
+    reason = F.when(F.col("readable"), "unknown_key").otherwise("unreadable")
+    return unusable.select("file_name", "line", reason.alias("reason"))

@@ -39,14 +39,19 @@ def _read(
     return spark.read.schema(schema).parquet(*(part.folder for part in parts))
 
 
+def find_batch(spark: SparkSession, path: str, batch: str | int) -> Version | None:
+    """The batch of that name in the table at `path`, if it was written to its end."""
+    parts = (part for part in list_versions(spark, f"{path}/parts") if part.tag == f"batch-{batch}")
+    return next((part for part in parts if is_finished(spark, part)), None)
+
+
 def append_batch(
     rows: DataFrame, path: str, batch: str | int | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add a batch to the table at `path`, unless its name is there, and return it as stored."""
     spark, tag = rows.sparkSession, "" if batch is None else f"batch-{batch}"
-    for part in list_versions(spark, f"{path}/parts") if tag else []:
-        if part.tag == tag and is_finished(spark, part):
-            return _read(spark, [part], rows.schema)
+    if tag and (part := find_batch(spark, path, batch)):
+        return _read(spark, [part], rows.schema)
     return write_table(rows, f"{path}/parts", tag, partition_by)
 
 

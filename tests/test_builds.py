@@ -147,7 +147,7 @@ def test_every_row_of_the_full_build_is_accounted_for(built, first_mentions):
             c["n_rows"] for c in counts if c["step"] == step and outcome in (None, c["outcome"])
         )
 
-    assert total("files") == sizes["labels"] + sizes["approvals"]
+    assert total("files") + total("records") == sizes["labels"] + sizes["approvals"]
     assert total("files") - total("files", "kept") == sizes["rejected_labels"] + sizes[
         "rejected_approvals"
     ]
