@@ -47,7 +47,6 @@ class Training:
     sample_bytes: int = 16 << 20
     min_lift: float = 2.0
     min_evidence: float = 15.0
-    max_subwords: int = 100_000
     dimensions: int = 8
     steps: int = 300
     learning_rate: float = 0.1
@@ -175,9 +174,7 @@ def _telling_buckets(
     seen = np.stack([clean[lifted], toxic[lifted]])
     expected = np.outer(totals / totals.sum(), seen.sum(axis=0))
     evidence = 2 * (seen * np.log(np.maximum(seen, 1e-9) / expected)).sum(axis=0)
-    enough = evidence >= min(training.min_evidence, evidence.max(initial=0) / 2)
-    count = min(enough.sum(), training.max_subwords)
-    return np.sort(lifted[np.argsort(-evidence, kind="stable")[:count]])
+    return lifted[evidence >= min(training.min_evidence, evidence.max(initial=0) / 2)]
 
 
 def _narrowed(shares: Sparse, all_words: pa.Array, buckets: np.ndarray) -> tuple[Sparse, Sparse]:
@@ -194,6 +191,18 @@ def _narrowed(shares: Sparse, all_words: pa.Array, buckets: np.ndarray) -> tuple
     return Sparse(shares.rows[kept], columns, shares.values[kept], shape), bags
 
 
+def loss_gradients(
+    model: ToxicityModel, shares: Sparse, bags: Sparse, labels: np.ndarray, importance: np.ndarray
+) -> list[np.ndarray]:
+    """How the weighted cross-entropy changes with the embeddings, the weights and the biases."""
+    margin = shares.times(bags.times(model.margins())) + model.biases[1] - model.biases[0]
+    errors = (_second_probability(margin) - labels) * importance
+    blame = GAIN * bags.transposed().times(shares.transposed().times(errors))
+    by_logit = np.outer(blame, [-1, 1])
+    by_bias = errors.sum() * np.array([-1, 1])
+    return [by_logit @ model.weights.T, model.embeddings.T @ by_logit, by_bias]
+
+
 def train(texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """Minimise the cross-entropy, with both labels weighing the same, by full-batch Adam.
 
@@ -217,15 +226,9 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
     parameters = [embeddings, weights, biases]
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     for step in range(1, training.steps + 1):
-        margin = shares.times(bags.times(model.margins())) + biases[1] - biases[0]
-        errors = (_second_probability(margin) - labels) * importance
-        blame = GAIN * bags.transposed().times(shares.transposed().times(errors))
-        by_logit = np.outer(blame, [-1, 1])
-        gradients = [
-            by_logit @ weights.T + training.weight_decay * embeddings,
-            embeddings.T @ by_logit + training.weight_decay * weights,
-            errors.sum() * np.array([-1, 1]),
-        ]
+        gradients = loss_gradients(model, shares, bags, labels, importance)
+        gradients[0] += training.weight_decay * embeddings
+        gradients[1] += training.weight_decay * weights
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
         for parameter, gradient, (mean, square) in zip(parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
@@ -276,7 +279,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the whole `text` is toxic, to every row.
 
-    A text that is null or has no words scores 0. A column already named `score` is replaced.
+    Every word counts the same, however long the text is, and a text that is null or has no words
+    scores 0. Repeated rows get equal scores, and an empty table gives an empty one. A column
+    already named `score` is replaced.
     """
     return in_small_batches(docs).withColumn("score", model.score(F.col("text")))
 

@@ -1,13 +1,15 @@
 """The toxicity classifier."""
 
+import string
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
-from labelgraph.llm import queries, toxicity
+from labelgraph.llm import arrays, queries, toxicity
 from tests.llm.support import documents, prose, read, with_clashing_columns
 from tests.support import bag, column, dicts, frame
 
@@ -52,6 +54,49 @@ def test_held_out_labels_have_no_influence(spark, tiny_dir, tmp_path):
     assert before == after
 
 
+def plain_buckets(word):
+    hashes, marked = [xxhash.xxh3_64_intdigest(word)], f"<{word}>"
+    for gram in (marked[at : at + n] for n in (3, 4, 5) for at in range(len(marked) - n + 1)):
+        hashes.append(0)
+        for character in gram:
+            hashes[-1] = (hashes[-1] ^ ord(character)) * int(arrays.GOLDEN) % 2**64
+    return [value * toxicity.BUCKETS >> 64 for value in hashes]
+
+
+def softmax(model, mean_vectors):
+    logits = np.exp(toxicity.GAIN * mean_vectors @ model.weights + model.biases)
+    return logits / logits.sum(axis=-1, keepdims=True)
+
+
+def test_scores_match_a_plain_forward_pass(model):
+    vectors, expected = dict(zip(model.buckets, model.embeddings)), []
+    texts = [*TEXTS[:12], f"{prose(1, 300)} (Grunthögs) -- snarf, SNARF!"]
+    for text in texts:
+        words = [*filter(None, (word.strip(string.punctuation) for word in text.lower().split()))]
+        found = [vectors[b] for word in words for b in plain_buckets(word) if b in vectors]
+        expected.append(softmax(model, sum(found, 0 * model.embeddings[0]) / len(words))[1])
+    assert model.predict(pa.array(texts)) == pytest.approx(expected, rel=1e-4)
+
+
+def test_gradients_match_finite_differences():
+    generator, labels = np.random.default_rng(0), np.array([0, 1, 1, 0])
+    shares, bags, importance = (generator.random(shape) / 3 for shape in [(4, 5), (5, 6), 4])
+    parameters = [generator.normal(0, 0.2, shape) for shape in [(6, 3), (3, 2), 2]]
+    model = toxicity.ToxicityModel(np.arange(6), *parameters)
+
+    def loss():
+        chances = softmax(model, shares @ bags @ model.embeddings)
+        return -importance @ np.log(chances[range(4), labels])
+
+    sparse = (toxicity.Sparse(*m.nonzero(), m.ravel(), m.shape) for m in (shares, bags))
+    gradients = toxicity.loss_gradients(model, *sparse, labels, importance)
+    for parameter, gradient in zip(parameters, gradients):
+        for place in np.ndindex(parameter.shape):
+            before = loss()
+            parameter[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
+
+
 def test_unseen_misspellings_are_caught(model):
     misspelled = ["grunthogg", "Snarfwitt!", "zzwypcrux", "gruntthog"]
     scores = model.predict(pa.array([f"{prose(word, 12)} {word}" for word in misspelled]))
