@@ -7,6 +7,9 @@ score per row, and picks the best by partial selection. Only k rows per query le
 
 from __future__ import annotations
 
+import math
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,29 +20,37 @@ from labelgraph.llm import arrays
 from labelgraph.operators.ordering import first_row, top_rows
 from labelgraph.runtime import materialize_measured
 
-# No product of two vectors below this squared length can overflow 64 bits.
-MAX_SQUARED_LENGTH = 9e18
-FOUND = "query_id long, id long, score long"
+LONG = np.iinfo(np.int64)
+# A score that a long cannot hold is given as the nearest one, with an `overflow` of 1 or -1.
+FOUND = "query_id long, id long, score long, overflow long"
 
 
 def quantize(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
-    """Dense vectors as sparse integer rows `id, terms, weights` of the non-zero `floor(scale * x)`.
+    """Dense vectors as sparse rows `id, terms, weights` of the non-zero `floor(scale * x)`.
 
-    Vectors that are null, hold a null or non-finite component, or are so long that their scores
-    could overflow, are left out.
+    The weights are whole doubles, so they are exact at any size. Vectors that are null or hold a
+    null or non-finite component are left out, and no others.
     """
-    scaled = F.transform(vector_column, lambda x: x.cast("double") * scale)
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), scaled.alias("scaled"))
-    squared_length = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x)
-    whole = rows.where(squared_length < MAX_SQUARED_LENGTH).select(
-        "id", F.transform("scaled", lambda x: F.floor(x)).alias("dense")
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.rint(scaled) - (F.rint(scaled) > scaled).cast("int")
+
+    finite = F.forall(vector_column, lambda x: F.abs(x) < math.inf)
+    rows = vectors.where(finite).select(
+        F.col(id_column).cast("long").alias("id"), F.transform(vector_column, whole).alias("dense")
     )
     terms = F.array_compact(F.transform("dense", lambda x, i: F.when(x != 0, i.cast("long"))))
-    return whole.select("id", terms.alias("terms"), F.array_remove("dense", 0).alias("weights"))
+    return rows.select("id", terms.alias("terms"), F.array_remove("dense", 0.0).alias("weights"))
 
 
-def _postings(rows: pa.Table) -> dict[int, tuple[np.ndarray | slice, np.ndarray]]:
-    """For each term, the rows that have it and their weights.
+def _largest_weight(rows: pa.Table) -> float:
+    extremes = pc.min_max(pc.list_flatten(rows["weights"])).as_py().values()
+    return max(abs(weight or 0) for weight in extremes)
+
+
+def _postings(rows: pa.Table, kind: type) -> dict[int, tuple[np.ndarray | slice, np.ndarray]]:
+    """For each term, the rows that have it and their weights as that `kind` of integer.
 
     A term that many rows have gets a weight for every row, which is faster to add.
     """
@@ -48,11 +59,12 @@ def _postings(rows: pa.Table) -> dict[int, tuple[np.ndarray | slice, np.ndarray]
     order = np.argsort(terms, kind="stable")
     terms, owners = terms[order], pc.list_parent_indices(lists).to_numpy()[order]
     weights = rows["weights"].combine_chunks().flatten().to_numpy()[order]
+    weights = np.frompyfunc(int, 1, 1)(weights) if kind is object else weights.astype(kind)
     postings = {}
     for run in arrays.runs(terms):
         where, values = owners[run], weights[run]
         if 4 * len(where) > len(rows):
-            dense = np.zeros(len(rows), np.int64)
+            dense = np.zeros(len(rows), kind)
             dense[where] = values
             where, values = slice(None), dense
         postings[int(terms[run.start])] = where, values
@@ -68,25 +80,29 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def _search_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """A query whose sums could pass 64 bits in this block is scored with unbounded integers."""
     rows = rows.sort_by("id")
-    ids, postings = rows["id"].to_numpy(), _postings(rows)
-    found = [np.zeros((3, 0), np.int64)]
+    ids, largest = rows["id"].to_numpy(), _largest_weight(rows)
+    postings_of = cache(lambda kind: _postings(rows, kind))
+    found = [np.zeros((4, 0), np.int64)]
     for query_id, terms, weights in zip(queries["id"], queries["terms"], queries["weights"]):
-        scores = np.zeros(len(ids), np.int64)
-        for term, weight in zip(terms.as_py(), weights.as_py()):
+        weights = list(map(int, weights.as_py()))
+        kind = np.int64 if (sum(map(abs, weights)) + 1) * (int(largest) + 1) <= LONG.max else object
+        scores, postings = np.zeros(len(ids), kind), postings_of(kind)
+        for term, weight in zip(terms.as_py(), weights):
             if term in postings:
                 where, values = postings[term]
                 scores[where] += weight * values
         best = _best(scores, k)
-        found.append(np.stack([np.full(len(best), query_id.as_py()), ids[best], scores[best]]))
-    return pa.table(list(np.hstack(found)), names=["query_id", "id", "score"])
+        held = scores[best].clip(LONG.min, LONG.max)
+        asking, overflow = np.full(len(best), query_id.as_py()), np.sign(scores[best] - held)
+        found.append(np.array([asking, ids[best], held, overflow], np.int64))
+    return pa.table(list(np.hstack(found)), names=["query_id", "id", "score", "overflow"])
 
 
 def _in_blocks(rows: DataFrame, per_block: int) -> tuple[DataFrame, Column, Column]:
     """One stored row per id, with the number of its own block and the numbers of all blocks."""
-    typed = rows.select(
-        F.col("id").cast("long"), *(F.col(c).cast("array<long>") for c in ("terms", "weights"))
-    )
+    typed = rows.select(F.col("id").cast("long"), F.col("terms").cast("array<long>"), "weights")
     numbers = F.concat(F.array("id"), "terms", "weights")
     usable = typed.where(F.forall(numbers, lambda number: number.isNotNull()))
     distinct = first_row(usable, ["id"], ["terms", "weights"])
@@ -106,11 +122,12 @@ def top_k(
 ) -> DataFrame:
     """Each query's `k` rows of highest inner product: `query_id, rank, id, score`.
 
-    Both tables hold `id`, distinct integer `terms` and their integer `weights`. Every row is
+    Both tables hold `id`, distinct integer `terms` and their whole `weights`. Every row is
     scored, so one that shares no term with the query scores 0 and can still be among the best.
     Ties go to the smaller id, and with fewer than `k` rows all are returned. Rows that hold a null
     take no part. Of rows with the same id, only the one whose terms and weights sort first does.
-    Other columns are ignored.
+    Vectors may be of any length and size; it is an error only if a returned score does not fit a
+    long. If either table is empty, so is the result. Other columns are ignored.
     """
     queries, own_query_block, all_query_blocks = _in_blocks(queries, queries_per_block)
     rows, own_row_block, all_row_blocks = _in_blocks(rows, rows_per_block)
@@ -121,5 +138,7 @@ def top_k(
     found = tiles.applyInArrow(lambda q, r: _search_block(q, r, k + skip_own_id), FOUND)
     if skip_own_id:
         found = found.where("id != query_id")
-    best = top_rows(found, ["query_id"], [F.desc("score"), "id"], k)
-    return best.select("query_id", "rank", "id", "score")
+    best = top_rows(found, ["query_id"], [F.desc("overflow"), F.desc("score"), "id"], k)
+    complaint = F.format_string("the score of row %d for query %d overflows", "id", "query_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(complaint))
+    return best.select("query_id", "rank", "id", score.alias("score"))

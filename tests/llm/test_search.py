@@ -3,6 +3,8 @@
 import math
 import random
 
+import pytest
+
 from labelgraph.llm import queries, queries_sql, search
 from tests.llm.support import read, run_sql, with_clashing_columns
 from tests.support import assert_rows, frame
@@ -48,13 +50,21 @@ def test_odd_vectors_take_no_part_and_repeated_ids_count_once(spark):
         (6, [1.0, None]),
         (7, [math.nan, 1.0]),
         (8, [-math.inf, 1.0]),
-        (9, [1e30, 1.0]),
     )
     rows = search.quantize(with_clashing_columns(vectors), "vec_id", "embedding", 256)
     expected = [(1, 1, 2, 128 * 256), (1, 2, 1, 128 * 128 + 1), (1, 3, 3, 0), (1, 4, 4, -256)]
     assert_rows(search.top_k(rows.where("id = 1"), rows, 5, rows_per_block=1), expected)
 
 
+def test_huge_vectors_are_ranked_exactly_unless_a_returned_score_overflows(spark):
+    vectors = [(0, [1.0, 1.0]), (1, [2e7, 0.0]), (2, [1e30, -1e30]), (3, [-1e30, 0.0]), (4, [0.5])]
+    rows = search.quantize(frame(spark, "id long, v array<float>", *vectors), "id", "v", 256)
+    found = search.top_k(rows.where("id = 0"), rows, 3, skip_own_id=True)
+    assert_rows(found, [(0, 1, 1, 2 * 10**7 * 256**2), (0, 2, 4, 128 * 256), (0, 3, 2, 0)])
+    with pytest.raises(Exception, match="row 3 for query 0 overflows"):
+        search.top_k(rows.where("id = 0"), rows, 5).collect()
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = frame(spark, SPARSE, (1, [1], [1])), frame(spark, SPARSE)
     assert search.top_k(some, none, 3).collect() == search.top_k(none, some, 3).collect() == []
