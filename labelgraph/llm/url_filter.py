@@ -1,6 +1,6 @@
 """Judging URLs by rules and by a tree of path templates per host, without Python tasks.
 
-Numbers and hexadecimal ids in a path become placeholders. The tree then grows one level at a time:
+Numbers and hexadecimal ids in a path become placeholders. The tree then grows to any depth:
 a branch keeps its own segment only if its labels differ significantly from its siblings'. All
 other branches merge into one wildcard, which pools their evidence for the levels below. So
 `/user/ann/spam` and `/user/bob/spam` can condemn `/*/*/spam`, though neither is common.
@@ -27,6 +27,7 @@ VARIABLE = r"(?<![0-9A-Za-z-])[0-9A-Fa-f-]{8,}+(?![A-Za-z])|[0-9]+"
 # Scripts and styles with their content, all other tags, and character references.
 MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>|&#?\w++;"
 COUNTS = ("labelled", "unwanted")
+FORK = ["node", "level"]
 
 
 class Rule(NamedTuple):
@@ -46,8 +47,7 @@ class TreeSettings:
 
     A branch needs `min_labelled` labels and a share of unwanted ones that is `min_z` standard
     errors from its siblings'. A template's share is smoothed with `smoothing` labels at its host's
-    share, and the host's at `prior`; it is rejected from `max_purity` on. What lies deeper than
-    `max_depth` counts as one segment.
+    share, and the host's at `prior`; it is rejected from `max_purity` on.
     """
 
     min_labelled: int = 5
@@ -55,7 +55,6 @@ class TreeSettings:
     smoothing: float = 3.0
     prior: float = 0.1
     max_purity: float = 0.7
-    max_depth: int = 8
 
 
 def _url_part(url: Column, group: int) -> Column:
@@ -111,37 +110,52 @@ def _stands_apart(settings: TreeSettings) -> Column:
     return (n >= settings.min_labelled) & significant
 
 
-def _grow(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each shape's `template` by its segment at that level, or by a wildcard."""
-    shapes = shapes.withColumn("segment", F.get("segments", level))
-    parent, branch = ["host", "template"], ["host", "template", "segment"]
-    branches = _totals(shapes.where("segment IS NOT NULL"), branch, "")
-    distinct = (
-        attach(branches, _totals(branches, parent, "parent_"), parent, "inner")
-        .where(_stands_apart(settings))
-        .select(*branch, F.col("segment").alias("literal"))
-    )
+def _next_splits(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """For each `node`, the branches that stand apart at any `level` if all before it merge."""
+    ahead = shapes.select("node", *COUNTS, F.posexplode("rest").alias("level", "segment"))
+    branches = _totals(ahead.where("labelled > 0"), [*FORK, "segment"], "")
+    compared = attach(branches, _totals(branches, FORK, "parent_"), FORK, "inner")
+    return compared.where(_stands_apart(settings)).select(*FORK, "segment")
+
+
+def _wildcards(count: Column) -> Column:
+    return F.repeat(F.lit(f"/{WILDCARD}"), count)
+
+
+def _grow(shapes: DataFrame, splits: DataFrame) -> DataFrame:
+    """Extend each shape's `template` through its node's nearest split, or else to its end."""
+    nearest = splits.groupBy("node").agg(F.min("level").alias("level"))
+    at_split = attach(shapes, nearest, ["node"]).withColumn("segment", F.get("rest", "level"))
+    marked = attach(at_split, splits.withColumn("literal", F.col("segment")), [*FORK, "segment"])
+    merged = F.least("level", F.size("rest"))
     step = F.when(F.col("segment").isNotNull(), F.coalesce("literal", F.lit(WILDCARD)))
-    return (
-        attach(shapes, distinct, branch)
-        .withColumn("template", F.concat_ws("/", "template", step))
-        .drop("segment", "literal")
-    )
+    template = F.concat_ws("/", F.concat("template", _wildcards(merged)), step)
+    rest = F.slice("rest", merged + 2, F.size("rest"))
+    grown = {"template": template, "rest": rest, "node": F.xxhash64("host", template)}
+    return marked.withColumns(grown).select(shapes.columns)
 
 
 def path_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The `template` and its smoothed `purity` for each `host` and `shape` of the labelled urls."""
+    """The `template` and its smoothed `purity` for each `host` and `shape` of the labelled urls.
+
+    A pass skips all levels at which nothing splits, so there are as many passes as a template has
+    literal segments.
+    """
     counted = urls.groupBy("host", "shape").agg(
         F.count("label").alias("labelled"), F.count_if("label").alias("unwanted")
     )
-    segments = F.split("shape", "/", settings.max_depth + 1)
-    shapes, depth = materialize_measured(
-        counted.withColumns({"segments": segments, "template": F.lit("")}),
-        "shapes",
-        F.max(F.size("segments")),
-    )
-    for level in range(1, depth or 0):
-        shapes = materialize(_grow(shapes, level, settings), "templates")
+    segments = F.split("shape", "/")
+    rest = F.slice(segments, 2, F.size(segments))
+    roots = counted.withColumns({"template": F.lit(""), "rest": rest, "node": F.xxhash64("host")})
+    shapes = materialize(roots, "shapes")
+    while True:
+        splits, found = materialize_measured(_next_splits(shapes, settings), "splits", F.count("*"))
+        if not found:
+            break
+        growing = F.size("rest") > 0
+        grown = _grow(shapes.where(growing), splits)
+        shapes = materialize(grown.union(shapes.where(~growing)), "templates")
+    shapes = shapes.withColumn("template", F.concat("template", _wildcards(F.size("rest"))))
 
     def smoothed(prefix: str, prior: Column) -> Column:
         unwanted = F.col(f"{prefix}unwanted") + settings.smoothing * prior
@@ -165,7 +179,8 @@ def judge_urls(
     `unwanted` labels the rows, and is null for those that are only to be judged. A rule that fits
     decides; otherwise the template's purity does, so a host without labels is allowed. A url that
     is null or lacks `://` has an empty host and path. Repeated rows count as often as they occur.
-    Columns that already have one of the added names are replaced.
+    A path of any depth is used whole, and of equally long rules the first listed wins. An empty
+    table gives an empty one. Columns that already have one of the added names are replaced.
     """
     path = path_of(F.col("url"))
     urls = rows.select(

@@ -1,6 +1,9 @@
 """URL rules and path templates. All addresses here are made up."""
 
+import math
+import random
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +82,55 @@ def test_templates_carry_labels_over_to_unseen_urls(spark):
     assert {row["url"]: (row["verdict"], row["template"]) for row in unseen} == expected
 
 
+def plain_templates(rows, prefix=""):
+    """The template of each `(segments, label, url)`, by growing the tree one level at a time."""
+    labels = defaultdict(list)
+    for segments, label, url in rows:
+        if not segments:
+            yield url, label, prefix
+        elif label is not None:
+            labels[segments[0]].append(label)
+    children = defaultdict(list)
+    for (segment, *rest), label, url in (row for row in rows if row[0]):
+        own = labels.get(segment, [])
+        others = [value for name, values in labels.items() if name != segment for value in values]
+        share = sum(own + others) / max(len(own + others), 1)
+        apart = len(own) >= 5 and others and (
+            abs(sum(own) / len(own) - sum(others) / len(others))
+            > 3.000001 * math.sqrt(share * (1 - share) * (1 / len(own) + 1 / len(others)))
+        )
+        children[segment if apart else "*"].append((rest, label, url))
+    for step, below in children.items():
+        yield from plain_templates(below, f"{prefix}/{step}")
+
+
+def test_trees_of_any_depth_match_a_plain_recursion(spark):
+    chance, rows, expected = random.Random(1), [], []
+    for host in ("a.test", "b.test"):
+        paths = [chance.choices("xxyz", k=chance.choice([0, 1, 3, 12, 12, 13])) for _ in range(900)]
+        bad = (path[11:12] == ["z"] or path[1:3] == ["y", "x"] for path in paths)
+        labels = [chance.choice([None, not is_bad, *[is_bad] * 12]) for is_bad in bad]
+        urls = ["/".join([f"x://{host}", *path]) for path in paths]
+        rows += zip(urls, labels)
+        placed, known = list(plain_templates(list(zip(paths, labels, urls)))), defaultdict(list)
+        for _, label, template in placed:
+            for key in (template, None) if label is not None else ():
+                known[key].append(label)
+        prior = (sum(known[None]) + 0.3) / (len(known[None]) + 3)
+        for url, _, template in placed:
+            purity = (sum(known[template]) + 3 * prior) / (len(known[template]) + 3)
+            expected.append((url, template, purity, "block" if purity >= 0.7 else "allow"))
+    assert any(row[1].split("/")[12:] == ["z"] and row[3] == "block" for row in expected)
+    assert_rows(judged(spark, rows).select("url", "template", "purity", "verdict"), expected)
+
+
+def test_of_equally_long_rules_the_first_wins(spark):
+    rules = [url_filter.Rule("block", "a.test", "/"), url_filter.Rule("allow", "test", "/ab")]
+    host, path = F.lit("a.test"), F.lit("/ab")
+    fits = (url_filter.matching_rule(host, path, some).verdict for some in (rules, rules[::-1]))
+    assert spark.range(1).select(*fits).first() == ("block", "allow")
+
+
 def test_pages_with_little_text_or_mostly_symbols_are_junk(spark):
     text = prose(1, 100)
     pages = [None, "", f"<p>{text}", f"<script>{text}", f"<p>{text.replace(' ', ' %%% ')}"]
