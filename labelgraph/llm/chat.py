@@ -8,6 +8,9 @@ and a conversation goes if its last hash occurs before the end of another.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +21,8 @@ from labelgraph.runtime import materialize, materialize_measured
 
 PART = ["conv_id", "part"]
 HASHES = ["hash_a", "hash_b"]
+OFFSETS = ["turn_offset", "text_offset"]
+FROM_START = Window.unboundedPreceding
 # The largest prime that a long can hold.
 MODULUS = 2**63 - 25
 TURNS_PER_PART = 1024
@@ -34,6 +39,17 @@ class Template:
     closing: str = "<|im_end|>\n"
     trained_role: str = "assistant"
     unknown_role: str = "unknown"
+    asking_role: str = "user"
+
+    def frame_length(self) -> int:
+        """The characters that rendering adds to a turn."""
+        return len(self.opening + self.separator + self.closing)
+
+    def is_imitated_by(self, turn: Column) -> Column:
+        """Whether a turn holds something that would be read as a part of this template."""
+        places = [(turn.role, self.separator)]
+        places += product([turn.role, turn.text], [self.opening.strip(), self.closing.strip()])
+        return reduce(or_, (value.contains(mark) for value, mark in places if mark), F.lit(False))
 
 
 def _place(said: Column) -> Column:
@@ -42,17 +58,43 @@ def _place(said: Column) -> Column:
     return F.struct(said.turn.alias("turn"), *hashes).alias("place")
 
 
-def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add `part`, which rises by one after every `turns_per_part` distinct turns.
+def _cut(indexed: DataFrame, template: Template, turns_per_part: int) -> DataFrame:
+    """Add `part` to turns with an `index`. A cut depends only on the turns up to it."""
+    strided = indexed.withColumn("stride", F.expr(f"index DIV {turns_per_part}"))
+    question = F.min(F.when(F.col("said.role") == template.asking_role, F.col("index")))
+    in_order, stride = Window.partitionBy("conv_id").orderBy("stride"), F.col("stride")
+    overdue = F.lag("question").over(in_order).isNull()
+    cuts = (
+        strided.groupBy("conv_id", "stride")
+        .agg(question.alias("question"))
+        .withColumn("cut", F.when(overdue, stride * turns_per_part).otherwise(F.col("question")))
+        .withColumn("earlier_cuts", F.count("cut").over(in_order.rowsBetween(FROM_START, -1)))
+    )
+    part = F.col("earlier_cuts") - F.when(F.col("index") >= F.col("cut"), 0).otherwise(1)
+    placed = attach(strided, cuts, ["conv_id", "stride"], "inner")
+    return placed.select("conv_id", "said", part.alias("part"))
+
+
+def _offsets(parted: DataFrame, template: Template) -> DataFrame:
+    """How many turns and characters of its conversation come before each part."""
+    n_chars = F.sum(F.length("said.role") + F.length("said.text") + template.frame_length())
+    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(FROM_START, -1)
+    sums = (F.sum(size).over(before) for size in (F.count("*"), n_chars))
+    return parted.groupBy(PART).agg(*sums).toDF(*PART, *OFFSETS)
 
-    Longer conversations are ranked by a histogram sort, so that many tasks share one of any
-    length, even if its turns all have the same number or none.
+
+def _in_parts(turns: DataFrame, template: Template, turns_per_part: int) -> list[DataFrame]:
+    """The turns with their `part`, and the offsets of the parts of long conversations.
+
+    Those are ranked by a histogram sort, so that many tasks share one of any length, even if its
+    turns all have the same number or none.
     """
     lengths = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
     numbered = lengths.select("conv_id", F.monotonically_increasing_id().alias("number"))
     long_ones, n_long = materialize_measured(numbered, "long-conversations", F.count("*"))
+    whole = turns.withColumn("part", F.lit(0).cast("long"))
     if n_long == 0:
-        return turns.withColumn("part", F.lit(0).cast("long"))
+        return [whole, _offsets(whole.limit(0), template)]
     distinct = materialize(attach(turns, long_ones, ["conv_id"], "inner").distinct(), "long-turns")
     place = _place(F.col("said"))
     keys = [F.col("number"), *(place[name] for name in ("turn", *HASHES))]
@@ -60,11 +102,10 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     histogram.refine()
     ranked = materialize(histogram.exchange().select("row.conv_id", "row.said", "rank"), "ranked")
     firsts = ranked.groupBy("conv_id").agg(F.min("rank").alias("first"))
-    split = attach(ranked, firsts, ["conv_id"], "inner").selectExpr(
-        "conv_id", "said", f"(rank - first) DIV {turns_per_part} AS part"
-    )
-    whole = attach(turns, long_ones, ["conv_id"], "left_anti").withColumn("part", F.lit(0))
-    return split.unionByName(whole)
+    indexed = attach(ranked, firsts, ["conv_id"], "inner").selectExpr("*", "rank - first AS index")
+    split = materialize(_cut(indexed, template, turns_per_part), "parts")
+    short = attach(whole, long_ones, ["conv_id"], "left_anti")
+    return [split.unionByName(short), _offsets(split, template)]
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -108,7 +149,8 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
         .groupBy(HASHES)
         .agg(*(F.min(name).alias(name) for name in PART), F.count("*").alias("n_copies"))
         .join(continued, HASHES, "left_anti")
-        .selectExpr("conv_id", "explode(sequence(0, part)) AS part", "n_copies")
+        .withColumn("n_parts", F.col("part") + 1)
+        .selectExpr("conv_id", "explode(sequence(0, part)) AS part", "n_copies", "n_parts")
     )
 
 
@@ -139,33 +181,42 @@ def format_chats(
 ) -> DataFrame:
     """Render the conversations of `logged` (`conv_id, turn, role, text`) that no other continues.
 
-    Returns `conv_id, part, n_turns, n_copies, text, trained_spans`. Turns are compared by role,
-    text and order, not by their numbers. Of `n_copies` equal conversations the smallest id stays.
-    The spans count characters from 0 and cover what the trained role says, with its closing. A
-    conversation has one row for each `part` of `turns_per_part` turns, counted from 0 however the
-    turns are numbered, so that no task holds an endless one.
+    Returns `conv_id, part, n_turns, n_copies, text, trained_spans, holds_markers, n_parts,
+    turn_offset, text_offset`. Turns are compared by role, text and order, not by their numbers. Of
+    `n_copies` equal conversations the smallest id stays. The spans count the row's characters from
+    0 and cover what the trained role says, with its closing. Texts are never changed; a row whose
+    turns imitate the template `holds_markers`, and its text cannot be split into turns again.
+
+    So that no task holds an endless conversation, one of over `turns_per_part` turns comes in
+    `n_parts` rows. Their texts, in the order of `part`, are its whole text, and the offsets say
+    where each begins. A part begins at the first turn of the asking role in each further
+    `turns_per_part` turns; only after that many turns without one does it begin elsewhere.
 
     Rows without a `conv_id` belong to no conversation and are left out. Repeated rows count once.
     A null text is empty and a null role is the template's unknown one. A turn without a number
-    comes first, and turns with the same number follow the order of their hashes. Other columns are
-    ignored.
+    comes first, and turns with the same number follow the order of their hashes. An empty table
+    gives an empty one, and other columns are ignored.
     """
     role, text = F.coalesce("role", F.lit(template.unknown_role)), F.coalesce("text", F.lit(""))
     turn = F.col("turn").cast("long")
     said = F.struct(turn.alias("turn"), role.alias("role"), text.alias("text"))
     rows = logged.where(F.col("conv_id").isNotNull()).select("conv_id", said.alias("said"))
-    turns = _in_parts(rows, turns_per_part)
+    turns, offsets = _in_parts(rows, template, turns_per_part)
     prefixes = materialize(_prefix_hashes(turns), "prefixes")
     placed = F.transform(F.collect_set("said"), lambda s: F.struct(_place(s), s.alias("said")))
     # Grouping the turns together with the list of kept parts shuffles the texts only once.
+    facts = (F.max(name).alias(name) for name in ("n_copies", "n_parts", *OFFSETS))
     parts = (
-        stack([turns, _maximal(prefixes)])
+        stack([turns, _maximal(prefixes), offsets])
         .groupBy(PART)
-        .agg(F.sort_array(placed).said.alias("turns"), F.max("n_copies").alias("n_copies"))
+        .agg(F.sort_array(placed).said.alias("turns"), *facts)
     )
     return parts.where("n_copies IS NOT NULL").select(
         *PART,
         F.size("turns").cast("long").alias("n_turns"),
         "n_copies",
         *_rendered(F.col("turns"), template),
+        F.exists("turns", template.is_imitated_by).alias("holds_markers"),
+        "n_parts",
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in OFFSETS),
     )
