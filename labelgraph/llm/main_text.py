@@ -4,6 +4,9 @@ Labelled pages tell how likely each kind of token is to lie in an article. A wor
 probability and a tag its logarithm, so words are positive and tags negative: `<p>` costs next to
 nothing, while a tag that is rare in articles costs as much as several words. One linear scan then
 finds the stretch of the page with the highest total.
+
+A token's kind includes what the markup around it says: whether the page marks it as its article,
+and whether tags or names call it furniture. None of that is a veto, and labels can outweigh it.
 """
 
 from __future__ import annotations
@@ -11,14 +14,14 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby
+from itertools import groupby, product, starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgraph.llm.frames import in_small_batches
-from labelgraph.llm.markup import Token, read_page
+from labelgraph.llm.markup import FRAMED, HINT, NAMED, PLAIN, Token, read_page
 
 # Where a token lies: in or beside the article that its page marks, or on a page that marks none.
 INSIDE, BESIDE, UNMARKED = "inside", "beside", "unmarked"
@@ -30,15 +33,24 @@ PROSE_TAGS = frozenset("blockquote br h1 h2 h3 h4 h5 h6 p pre".split())
 PRIOR_TOKENS = 20
 PRIOR_SHARE = 0.2
 
-Rates = Mapping[tuple[str, str], float]
+# The kind that stands for all words of a zone and cue. Below this rate they are an inset, such as
+# an advert, which is left out even if the article goes on around it.
+ALL_WORDS, INSET_RATE = "", 0.05
+
+# By zone, cue and kind.
+Rates = Mapping[tuple[str, str, str], float]
 
 
-def _prior(zone: str, kind: str) -> float:
+def _prior(zone: str, cue: str, kind: str) -> float:
     """How likely a token is to lie in an article before any page has been seen."""
-    if zone != UNMARKED:
-        return 0.9999 if zone == INSIDE else 0.0001
     block, _, detail = kind.partition(" ")
-    return 0.9 if block in PROSE_TAGS or detail == "text" else 0.05
+    if cue in (NAMED, FRAMED) and (kind == ALL_WORDS or detail in ("text", "link")):
+        return 0.01
+    if zone != UNMARKED:
+        return 0.95 if zone == INSIDE else 0.02
+    if kind == ALL_WORDS or block in PROSE_TAGS or detail == "text":
+        return 0.2 if cue == HINT else 0.9
+    return 0.05
 
 
 def _zones(tokens: list[Token]) -> list[str]:
@@ -47,8 +59,8 @@ def _zones(tokens: list[Token]) -> list[str]:
 
 
 def _lines(tokens: Iterable[Token]) -> dict[int, str]:
-    """The text of each block that has any outside furniture."""
-    shown = (token for token in tokens if token.text and not token.furniture)
+    """The text of each block that has any."""
+    shown = (token for token in tokens if token.text)
     joined = {
         line: " ".join("".join(token.text for token in block).split())
         for line, block in groupby(shown, lambda token: token.line)
@@ -57,12 +69,16 @@ def _lines(tokens: Iterable[Token]) -> dict[int, str]:
 
 
 def _labels(tokens: list[Token], main_text: str | None) -> list[bool]:
-    """Which tokens lie in the article: by its known text, else by the page's own markup."""
+    """Which words are the article's, and which tags lie within it.
+
+    That is told by its known text, or else by the page's own markup.
+    """
     if main_text is None:
-        return [token.marked for token in tokens]
+        return [t.marked and (t.text is None or t.cue in (PLAIN, HINT)) for t in tokens]
     wanted = {" ".join(line.split()) for line in main_text.splitlines()}
-    found = [line for line, text in _lines(tokens).items() if text in wanted]
-    return [bool(found) and found[0] <= token.line <= found[-1] for token in tokens]
+    found = {line for line, text in _lines(tokens).items() if text in wanted}
+    span = range(min(found), max(found) + 1) if found else ()
+    return [token.line in (span if token.text is None else found) for token in tokens]
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,34 +91,38 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 continue
             for token, zone, label in zip(tokens, _zones(tokens), labels):
                 amount = 1 if token.text is None else token.words
-                dropped = token.furniture and token.text is not None
-                # Every page also shows how its tokens would have to score if it marked nothing.
-                for where in {UNMARKED} if dropped else {UNMARKED, zone}:
-                    seen[where, token.kind] += amount
-                    inside[where, token.kind] += amount * (label and not dropped)
+                kinds = [token.kind] if token.text is None else [token.kind, ALL_WORDS]
+                # Every page also shows how its tokens would have to score if its markup said less.
+                contexts = {(zone, token.cue), (UNMARKED, token.cue), (UNMARKED, PLAIN)}
+                for context, kind in product(contexts, kinds):
+                    seen[*context, kind] += amount
+                    inside[*context, kind] += amount * label
     if seen:
         columns = [*map(list, zip(*seen)), list(seen.values()), [inside[key] for key in seen]]
-        yield pa.record_batch(columns, names=["zone", "kind", "seen", "inside"])
+        yield pa.record_batch(columns, names=["zone", "cue", "kind", "seen", "inside"])
 
 
 def fit_rates(pages: DataFrame, main_text: str | None = None, sample_pages: int = 5000) -> Rates:
     """How likely each kind of token is to lie in an article, from about `sample_pages` pages.
 
-    `main_text` may name a column with the known text of some pages, one block per line. Other
-    pages label themselves if their markup points out the article, and else teach nothing. There is
-    a fixed number of kinds, so the result is small.
+    `main_text` may name a column with the known text of some pages, one block per line. The sample
+    is then drawn among those. If there are none, pages label themselves where their markup points
+    out the article. There is a fixed number of kinds, so the result is small.
     """
     known = F.col(main_text) if main_text else F.lit(None).cast("string")
-    one_in = pages.count() // sample_pages + 1
-    sample = pages.where(F.pmod(F.xxhash64("html"), F.lit(one_in)) == 0).select(
+    n_pages, n_known = pages.agg(F.count("*"), F.count(known)).first()
+    drawn = F.pmod(F.xxhash64("html"), F.lit((n_known or n_pages) // sample_pages + 1)) == 0
+    sample = pages.where(drawn & known.isNotNull() if n_known else drawn).select(
         F.make_valid_utf8("html").alias("html"), known.alias("main_text")
     )
-    counts = sample.mapInArrow(_count_tokens, "zone string, kind string, seen long, inside long")
+    counts = sample.mapInArrow(
+        _count_tokens, "zone string, cue string, kind string, seen long, inside long"
+    )
     rates = {}
-    for zone, kind, seen, inside in counts.groupBy("zone", "kind").sum("seen", "inside").collect():
-        prior = _prior(zone, kind)
+    for *key, seen, inside in counts.groupBy("zone", "cue", "kind").sum().collect():
+        prior = _prior(*key)
         observed = (inside + PRIOR_TOKENS * prior) / (seen + PRIOR_TOKENS)
-        rates[zone, kind] = PRIOR_SHARE * prior + (1 - PRIOR_SHARE) * observed
+        rates[*key] = PRIOR_SHARE * prior + (1 - PRIOR_SHARE) * observed
     return rates
 
 
@@ -119,18 +139,24 @@ def best_stretch(scores: Iterable[float]) -> slice:
 
 
 def main_text_of(html: str | None, rates: Rates) -> str:
-    """The blocks that the best stretch of a page touches, without any furniture among them."""
+    """The blocks that the best stretch of a page touches, without any insets among them."""
+
+    def rate(*key: str) -> float:
+        return rates.get(key) or _prior(*key)
 
     def score(token: Token, zone: str) -> float:
-        rate = rates.get((zone, token.kind)) or _prior(zone, token.kind)
-        if token.text is None:
-            return math.log(rate)
-        return 0.0 if token.furniture else rate * token.words
+        own = rate(zone, token.cue, token.kind)
+        return math.log(own) if token.text is None else own * token.words
 
-    tokens = read_page(html or "")
-    stretch = tokens[best_stretch(map(score, tokens, _zones(tokens)))]
-    touched = range(stretch[0].line, stretch[-1].line + 1) if stretch else ()
-    return "\n".join(_lines(token for token in tokens if token.line in touched).values())
+    page = read_page(html or "")
+    zoned = [
+        (token, zone)
+        for token, zone in zip(page, _zones(page))
+        if token.text is None or token.cue == PLAIN or rate(zone, token.cue, ALL_WORDS) > INSET_RATE
+    ]
+    stretch = zoned[best_stretch(starmap(score, zoned))]
+    touched = range(stretch[0][0].line, stretch[-1][0].line + 1) if stretch else ()
+    return "\n".join(_lines(token for token, _ in zoned if token.line in touched).values())
 
 
 def extract_main_text(pages: DataFrame, rates: Rates) -> DataFrame:
@@ -139,7 +165,8 @@ def extract_main_text(pages: DataFrame, rates: Rates) -> DataFrame:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are
     left out. Character references are decoded, and white space within a block becomes one space.
     Null or empty pages and pages without an article give an empty text, and of two equally good
-    stretches the first wins. Every row stays, and a column already named `text` is replaced.
+    stretches the first wins. A page of any length or depth is read to its end. Every row stays, so
+    an empty table gives an empty one, and a column already named `text` is replaced.
     """
 
     def extract(htmls):

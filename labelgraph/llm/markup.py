@@ -28,12 +28,21 @@ FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
-FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe
-    widget""".split()
+UNMISTAKABLE_NAMES = frozenset(
+    """ad ads advert advertisement adverts breadcrumb breadcrumbs masthead navbar newsletter
+    pagination popup promo sponsored""".split()
 )
+FURNITURE_NAMES = UNMISTAKABLE_NAMES | frozenset(
+    """banner comment comments consent cookie cookies footer header menu modal nav navigation notice
+    pager related replies share sharing sidebar social sponsor subscribe widget""".split()
+)
+# Words that only say what shape a box has or where it is, as in `cookie-bar` or `site-footer`.
+LAYOUT_NAMES = frozenset(
+    """area article articles bar block body bottom box button buttons container entry form icons
+    inner item items left link links list main outer page panel post posts primary right secondary
+    section site slot stories thread top unit wrap wrapper""".split()
+)
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -44,22 +53,25 @@ ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # An element's roles, in rising order of their claim to hold the article.
-UNSEEN, FURNITURE, SUSPECT, ORDINARY, NAMED_CONTENT, MAIN, ARTICLE = range(7)
+UNSEEN, FURNITURE, HEADER, SUSPECT, HINTED, ORDINARY, NAMED_CONTENT, MAIN, ARTICLE = range(9)
+# What the elements around a token say: nothing, a name that mentions furniture among other things,
+# a name or a form that is furniture, or a tag or ARIA role that is.
+CUES = PLAIN, HINT, NAMED, FRAMED = "plain", "hint", "named", "framed"
 
 
 class Token(NamedTuple):
     """A tag, whose `text` is None, or a stretch of text.
 
     `kind` names the tag or what holds the text, and `line` counts the blocks before it.
-    `furniture` marks menus, adverts and the like; `marked` is what the page presents as its
-    article.
+    `cue` tells how much it looks like a menu, an advert or the like; `marked` is what the page
+    presents as its article. Both are only evidence, to be weighed.
     """
 
     kind: str
     text: str | None
     words: int
     line: int
-    furniture: bool
+    cue: str
     marked: bool
 
 
@@ -74,31 +86,43 @@ class _Element:
     linked: bool = False
     unseen: bool = False
     titled: bool = False
-    furniture: bool = False
+    cue: str = PLAIN
     marked: bool = False
 
+    @property
+    def furniture(self) -> bool:
+        return self.cue in (NAMED, FRAMED)
+
 
 def _role(tag: str, attributes: dict[str, str]) -> int:
     if tag in UNSEEN_TAGS:
         return UNSEEN
     if tag in ("html", "body"):
         return ORDINARY
-    names, aria_role = frozenset(), attributes.get("role", "").lower()
+    names, aria_role = [], attributes.get("role", "").lower()
     if attributes:
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         if hidden or HIDING_STYLE.search(attributes.get("style", "")):
             return UNSEEN
         given = " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop"))
-        names = frozenset(map(str.lower, NAME_WORD.findall(STATE_NAME.sub("", given))))
+        names = [{*map(str.lower, NAME_WORD.findall(n))} for n in STATE_NAME.sub("", given).split()]
     if tag in FURNITURE_TAGS or aria_role in FURNITURE_ROLES:
-        return FURNITURE
+        return HEADER if tag == "header" else FURNITURE
+    if tag in HEADING_TAGS:
+        return ORDINARY
     if "main" in (tag, aria_role):
         return MAIN
-    if tag == "form" or names & FURNITURE_NAMES:
+    mentions = [words for words in names if words & FURNITURE_NAMES]
+    for words in mentions:
+        if words & UNMISTAKABLE_NAMES or not words - FURNITURE_NAMES - LAYOUT_NAMES:
+            return HEADER if "header" in words else SUSPECT
+    if tag == "form":
         return SUSPECT
     if "article" in (tag, aria_role):
         return ARTICLE
-    return NAMED_CONTENT if names & CONTENT_NAMES and tag != "p" else ORDINARY
+    if mentions:
+        return HINTED
+    return NAMED_CONTENT if tag != "p" and any(w & CONTENT_NAMES for w in names) else ORDINARY
 
 
 class _Reader(HTMLParser):
@@ -159,15 +183,24 @@ def _add_up(elements: list[_Element], texts: list[tuple[_Element, int]]) -> None
         element.parent.titled |= element.titled
 
 
+def _own_cue(element: _Element, page: _Element) -> str:
+    """A named box around most of a page is only its layout, and a name within code a colour."""
+    holds_most = 2 * element.words > page.words
+    if element.role == HINTED:
+        return PLAIN if holds_most else HINT
+    if element.role == FURNITURE or element.tag == "header":
+        return FRAMED
+    return PLAIN if element.block.tag == "pre" or (holds_most and element.titled) else NAMED
+
+
 def _mark(elements: list[_Element], texts: list[tuple[_Element, int]]) -> None:
-    """Set `furniture` and `marked`."""
+    """Set `cue` and `marked`."""
     page = elements[0]
     _add_up(elements, texts)
     for element in elements[1:]:
-        # A form or a named box around the heading and most words is only the page's layout.
-        layout = element.titled and 2 * element.words > page.words
-        own = element.role == FURNITURE or (element.role == SUSPECT and not layout)
-        element.furniture = own or element.parent.furniture
+        element.cue = element.parent.cue
+        if UNSEEN < element.role < ORDINARY:
+            element.cue = max(element.cue, _own_cue(element, page), key=CUES.index)
     _add_up(elements, texts)
     credible = [
         element
@@ -179,10 +212,10 @@ def _mark(elements: list[_Element], texts: list[tuple[_Element, int]]) -> None:
     article = max(credible, key=lambda e: (e.role, e.titled, e.words), default=None)
     for element in elements[1:]:
         element.marked = element is article or element.parent.marked
-        # The title in an article's own header belongs to the article.
+        # The headings in the headers of an article and of its sections belong to it.
         above = element.block.parent
-        if element.block.tag == "h1" and above.tag == "header" and above.marked:
-            element.furniture = above.parent.furniture
+        if element.block.tag in HEADING_TAGS and above.role == HEADER and above.marked:
+            element.cue = above.parent.cue
 
 
 def read_page(html: str) -> list[Token]:
@@ -202,5 +235,5 @@ def read_page(html: str) -> list[Token]:
             kind, line = block, line + 1
         else:
             kind = f"{block} {element.tag if element.tag in INLINE_TAGS else 'other'}"
-        tokens.append(Token(kind, text, words, line, element.furniture, element.marked))
+        tokens.append(Token(kind, text, words, line, element.cue, element.marked))
     return tokens

@@ -3,6 +3,7 @@
 import html
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -23,6 +24,11 @@ def article_of(page):
     return "\n".join(filter(None, lines))
 
 
+def bare(page):
+    """The page without the markup that says what its parts are."""
+    return re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page)
+
+
 @given(st.lists(st.integers(-5, 5), max_size=25))
 def test_the_scan_finds_the_best_stretch(scores):
     sums = [sum(scores[i:j]) for j in range(len(scores) + 1) for i in range(j + 1)]
@@ -40,8 +46,7 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
 def test_weights_from_labelled_pages_find_articles_that_no_markup_points_out(spark, sample_dir):
     rows = []
     for number, page in enumerate(read(sample_dir, "pages")["html"].to_pylist()):
-        bare = re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page)
-        rows.append((number % 2 == 0, bare, article_of(page)))
+        rows.append((number % 2 == 0, bare(page), article_of(page)))
     pages = frame(spark, "held_out boolean, html string, known string", *rows)
 
     def accuracy(rates):
@@ -52,6 +57,30 @@ def test_weights_from_labelled_pages_find_articles_that_no_markup_points_out(spa
     assert accuracy({}) < 0.5
 
 
+def test_the_job_carries_what_marked_pages_teach_over_to_bare_ones(spark, sample_dir, tmp_path):
+    marked = read(sample_dir, "pages")["html"].to_pylist()
+    rows = [(n, "", bare(page) if n % 2 else page) for n, page in enumerate(marked)]
+    pages = frame(spark, "page_id long, url string, html string", *rows)
+    pq.write_table(pages.toArrow(), tmp_path / "pages.parquet")
+    found = column(queries.page_texts(spark, tmp_path).orderBy("page_id"), "text")
+    unfitted = [main_text.main_text_of(html, {}) for *_, html in rows]
+    fitted_share, unfitted_share = (
+        2 * sum(text == article_of(page) for text, page in [*zip(texts, marked)][1::2]) / len(rows)
+        for texts in (found, unfitted)
+    )
+    assert fitted_share > 0.97 and unfitted_share < 0.5
+
+
+def test_a_few_hand_labels_survive_sampling_and_outweigh_a_name(spark):
+    def page(n):
+        return f"<article><p>{prose(n, 40)}<div class=notice>{B}</div></article>"
+
+    rows = [(page(n), f"{prose(n, 40)}\n{B}" if n < 5 else None) for n in range(3000)]
+    pages = frame(spark, "html string, known string", *rows)
+    assert main_text.main_text_of(page(1), {}) == A
+    assert main_text.main_text_of(page(1), main_text.fit_rates(pages, "known", 10)) == f"{A}\n{B}"
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
@@ -69,6 +98,13 @@ def test_weights_from_labelled_pages_find_articles_that_no_markup_points_out(spa
         (f"<article><p hidden>no<p>{A}<ul><li>x<li>y</ul><table><td>1<td>2", f"{A}\nx\ny\n1\n2"),
         (f"<header><h1>S</h1></header><main><header><h1><b>T</h1>by</header>{A}", f"T\n{A}"),
         (f"<b><article><p>{A}</b></p></div><p>{B}</article>", f"{A}\n{B}"),
+        (f"<div class=content-sidebar-wrap><article><h2>T</h2><p>{A}", f"T\n{A}"),
+        (f"<h1>Site</h1><article class='post comments-open'><p>{A}</article>", A),
+        (f"<main>{A}<section id=social-history>s</section><p id=market-share>m", f"{A}\ns\nm"),
+        (f"<article><h2 id=related-work>R</h2><h2 class=section-header>S</h2>{A}", f"R\nS\n{A}"),
+        (f"<article><div class=entry-header><h1>T</h1>by</div><p>{A}", f"T\n{A}"),
+        (f"<article><p>{A}<pre>x <span class=hljs-comment># y</span></pre>", f"{A}\nx # y"),
+        (f"<p>{prose(4, 9)}</p>{MENU}<p>{prose(5, 9)}</p>", prose(4, 9)),
         (f"a&#{'9' * 5000};b&#xD800;", "a\ufffdb\ufffd"),
         ("<div>" * 30_000 + "deep" + "</span>" * 30_000, "deep"),
     ],
