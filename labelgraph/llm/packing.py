@@ -126,7 +126,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing = Packing()
 
     A null or empty text is just the end id. Null ids come first. Every row is packed, repeated
     ones as often as they occur, and other columns are ignored. A special token that is spelled out
-    in a text gets its id, as the tokenizer has it.
+    in a text gets its id, as the tokenizer has it. A text of any length is packed whole, over as
+    many sequences as it needs. Of equally cheap cuts the later is taken. An empty table gives an
+    empty one.
     """
     # A worker keeps a broadcast value from task to task, and with it the encoder's known words.
     shared = docs.sparkSession.sparkContext.broadcast({"json": Path(tokenizer).read_text("utf-8")})

@@ -81,15 +81,16 @@ def count_links(linked: DataFrame) -> DataFrame:
     counts = linked.select(F.explode("links").alias("link")).groupBy("link").count()
     a_id, b_id = F.shiftright("link", ID_BITS), F.col("link") % 2**ID_BITS
     best = F.col("count") == F.max("count").over(Window.partitionBy(b_id))
-    return counts.select("link", a_id.alias("a_id"), b_id.alias("b_id"), "count", best.alias("best"))
+    ids = a_id.alias("a_id"), b_id.alias("b_id")
+    return counts.select("link", *ids, "count", best.alias("best"))
 
 
 def score_links(linked: DataFrame) -> DataFrame:
     """Add how usual each row's `links` are among those of all rows.
 
-    `n_best` of its `n_links` are best ones, and `count_sum` adds up the counts of all. Null or empty
-    `links` give zeros. Every row stays, and a repeated one counts as often as it occurs, so an empty
-    table gives an empty one. Columns with the added names are replaced.
+    `n_best` of its `n_links` are best ones, and `count_sum` adds up the counts of all. Null or
+    empty `links` give zeros. Every row stays, and a repeated one counts as often as it occurs. An
+    empty table gives an empty one. Columns with the added names are replaced.
     """
     numbered = linked.select(whole_row(), F.monotonically_increasing_id().alias("number"))
     stored = materialize(numbered, "token-links")

@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from labelgraph.llm import periodic_runs, queries
 from labelgraph.llm.suffix_array import SuffixArray
@@ -103,7 +102,7 @@ def test_runs_match_brute_force_and_never_span_texts(strings, min_words):
 def test_nested_overlapping_and_tied_runs_match_brute_force(spark):
     generator = random.Random(0)
     texts = [fibonacci_text(3000), "x " * 11, "x " * 12, "x " * 12 + "y " * 12, "a A " * 6]
-    texts += ["a\xa0a " * 12, "é\té\né\vé\fé\ré  " * 2, f"{prose(1, 6)} " * 2, f"{prose(1, 5)} " * 2]
+    texts += ["a\xa0a " * 12, "é\té\né\vé\fé\ré  " * 2, *(f"{prose(1, n)} " * 2 for n in (5, 6))]
     for seed in range(150):
         text = prose(seed, generator.randint(1, 4), vocabulary=3)
         for _ in range(3):
@@ -127,7 +126,7 @@ def test_odd_rows_all_stay_and_very_long_texts_are_searched_whole(spark):
     half = " ".join(map(str, range(200_000)))
     rows = [(1, None), (1, None), (None, ""), (2, " \n"), (3, "z " * 600_000)]
     docs = with_clashing_columns(documents(spark, *rows, (4, f"start {half} {half}")))
-    found = periodic_runs.find_periodic_runs(docs.withColumns({"runs": F.lit(1), "found": F.lit(2)}))
+    found = periodic_runs.find_periodic_runs(docs.selectExpr("*", "1 AS runs", "2 AS found"))
     assert found.columns == [*docs.columns, "found", "runs", "collapsed"]
     assert_rows(
         [(row["doc_id"], row["runs"], row["collapsed"]) for row in dicts(found)],

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,15 @@ def test_skewed_keys_are_sorted_and_split_within_the_tolerance(spark):
     assert all(len(shard) == pytest.approx(len(keys) / 7, rel=0.02) for shard in shards)
 
 
+def test_without_tolerance_each_splitter_is_the_nearest_exact_prefix_sum(spark):
+    sizes = [1 + n * n % 97 for n in range(2000)]
+    rows = frame(spark, "k long, weight long", *((n**3, size) for n, size in enumerate(sizes)))
+    placed = sharding.histogram_sort(rows, [F.col("k")], F.col("weight"), 7, tolerance=0)
+    shards, sums = by_shard(dicts(placed)).values(), list(accumulate(sizes))
+    ends = accumulate(sum(row["weight"] for row in shard) for shard in shards)
+    assert list(ends) == [min(sums, key=lambda s: abs(s - n * sums[-1] / 7)) for n in range(1, 8)]
+
+
 def test_large_groups_of_copies_and_of_repeated_rows_are_spread(spark):
     rows = [(n, prose(n, 5)) for n in range(600)]
     rows += [(n, "the same text again") for n in range(600, 1200)] + [(None, "one whole row")] * 600
@@ -76,7 +86,7 @@ def test_the_rows_move_once_and_without_python(spark):
 
 def test_odd_rows_all_get_a_place_and_survive_storing(spark, out):
     rows = [(1, None), (None, None), (2, ""), (3, "é" * 2_000_000), (4, "a"), (4, "a"), (4, "b")]
-    docs = with_clashing_columns(documents(spark, *rows)).drop("odd.name")
+    docs = with_clashing_columns(documents(spark, *rows))
     sharded = sharding.shard_documents(docs.withColumn("slot", F.lit("old")), 24)
     assert sharded.columns == [*docs.columns, "shard", "slot"]
     assert set(by_shard(dicts(sharded))) <= set(range(24))
