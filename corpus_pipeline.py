@@ -2,7 +2,7 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. The three
 filters return the rows that stay with their columns unchanged, whatever further columns there are.
-An empty table passes through every stage as an empty table.
+Every stage reads whole texts, however long they are, and passes an empty table on as an empty one.
 """
 
 from __future__ import annotations
@@ -19,25 +19,36 @@ from labelgraph.sources.folders import Outputs
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on the folder's `labels` rejects. Null and empty texts stay."""
+    """Drop what a classifier fitted on the folder's `labels` scores at 0.5 or more.
+
+    Null and empty texts stay, a long text is the mean of all its words, and copies share a fate.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, the one with the smallest id.
 
-    Null and empty texts are in no group. Rows that repeat both id and text stay once.
+    Null and empty texts are in no group. Rows that repeat both id and text stay once, and long
+    texts are compared by all their shingles.
     """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a twentieth or more of `benchmark` text. Null and empty texts stay."""
+    """Drop documents with a twentieth or more of `benchmark` text.
+
+    Null and empty texts stay, a long text is searched to its end, and copies share a fate.
+    """
     return decontamination.drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences with their token ids. A null text is only its end id."""
+    """The pieces of the training sequences with their token ids.
+
+    A null or empty text is only its end id, a long one fills as many sequences as it needs, and a
+    repeated row is packed again. Of equally cheap cuts the later is taken.
+    """
     return queries.packed_pieces(docs)
 
 
