@@ -161,7 +161,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     `component_id` is the smallest id that a chain of links reaches, and `kept` says whether it is
     the row's own. A text that is null or has no words is linked with nothing. Rows are grouped by
     their texts alone: repeated rows get the same result, and a row without an id joins its group
-    but names it, as null, only if no member has an id. Other columns are ignored.
+    but names it, as null, only if no member has an id. A text of any length is compared by all its
+    shingles. An empty table gives an empty one, and other columns are ignored.
     """
     doc_id, component_id = F.col("row_key.doc_id"), F.col("keeper.doc_id")
     return _keepers(docs, similarity).select(

@@ -7,6 +7,7 @@ So sets that have only common passages in common never meet, however many they a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgraph.llm import arrays
-from labelgraph.llm.components import union_find
+from labelgraph.llm.components import connected_components, union_find
 from labelgraph.llm.frames import stored_keys
-from labelgraph.operators.joins import attach, salted_join
-from labelgraph.runtime import materialize
+from labelgraph.operators.joins import attach, salted_join, stack
+from labelgraph.runtime import materialize, materialize_measured
 
 # Only this many of the most common shingles are ranked by their counts, and all others come before
 # them in the order of their hashes. Any order finds the same similar pairs.
@@ -27,6 +28,8 @@ SHINGLES_PER_BLOCK = 1 << 19
 SETS_PER_BLOCK = 512
 SETS_PER_SLICE = 20_000
 MATRIX_COLUMNS = 4096
+# With more tiles than this per block, a few of them are compared ahead of the others.
+TILES_PER_BLOCK = 2
 
 
 def _prefixes(sets: DataFrame, percent: int, ranked_shingles: int) -> DataFrame:
@@ -77,7 +80,10 @@ def contested_prefixes(
 
     `in_largest` tells whether the set's root is the most common one at that shingle.
     """
-    prefixes = materialize(_prefixes(sets, percent, ranked_shingles), "prefixes")
+    return _contested(materialize(_prefixes(sets, percent, ranked_shingles), "prefixes"), percent)
+
+
+def _contested(prefixes: DataFrame, percent: int) -> DataFrame:
     contested = (
         prefixes.groupBy("shingle", "root")
         .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
@@ -101,11 +107,11 @@ def contested_prefixes(
 def _blocks(entries: DataFrame, sets_per_block: int) -> DataFrame:
     """A `block` of bounded size for each node, shared with nodes of the same busiest shingle."""
     busiest = F.max(F.struct("members", "shingle", "in_largest"))
-    nodes = entries.groupBy("node", "size").agg(F.xxhash64(busiest).alias("anchor"))
+    nodes = entries.groupBy("node", "root", "size").agg(F.xxhash64(busiest).alias("anchor"))
     load = F.greatest(F.count("*") / sets_per_block, F.sum("size") / SHINGLES_PER_BLOCK)
     anchors = nodes.groupBy("anchor").agg(F.ceil(load).alias("n_blocks"))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "n_blocks"))
-    return attach(nodes, anchors, ["anchor"], "inner").select("node", block.alias("block"))
+    return attach(nodes, anchors, ["anchor"], "inner").select("node", "root", block.alias("block"))
 
 
 def _tiles(entries: DataFrame, percent: int) -> DataFrame:
@@ -148,6 +154,23 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table(union_find(roots[a], roots[b]), names=["a", "b"])
 
 
+def _compare(tiles: DataFrame, blocked_sets: DataFrame, percent: int) -> DataFrame:
+    halves = tiles.withColumn("block", F.explode("tile"))
+    members = salted_join(halves, blocked_sets, "block", "tile", SETS_PER_SLICE)
+    return members.groupBy("tile").applyInArrow(lambda t: _link_tile(t, percent), "a long, b long")
+
+
+def _one_per_block(tiles: DataFrame, seed: int) -> DataFrame:
+    drawn = F.min_by("tile", F.xxhash64("tile", "block", F.lit(seed))).alias("tile")
+    chosen = tiles.withColumn("block", F.explode("tile")).groupBy("block").agg(drawn)
+    return materialize(chosen.select("tile").distinct(), "tiles")
+
+
+def _rerooted(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    moved = attach(rows, merged.toDF("root", "new_root"), ["root"])
+    return moved.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
+
+
 def links_between_groups(
     sets: DataFrame,
     percent: int,
@@ -159,10 +182,26 @@ def links_between_groups(
     `sets` holds `node`, `root` and sorted `shingles`. What the filter leaves is compared two blocks
     at a time, and a task returns only a spanning forest, so no pairs of sets are ever listed. The
     blocks of a shingle's largest group do not meet each other.
+
+    Variants of one template would make every block meet every other. So while the tiles are many,
+    each block first meets one other. The groups that this joins need no further comparison, and the
+    tiles are drawn up anew. Once such a wave joins little, all that remain are compared.
     """
-    entries = materialize(contested_prefixes(sets, percent, ranked_shingles), "entries")
-    blocks, _ = stored_keys(_blocks(entries, sets_per_block), "blocks")
-    tiles = _tiles(attach(entries, blocks, ["node"], "inner"), percent)
-    halves = materialize(tiles.withColumn("block", F.explode("tile")), "tiles")
-    members = salted_join(halves, sets.join(blocks, "node"), "block", "tile", SETS_PER_SLICE)
-    return members.groupBy("tile").applyInArrow(lambda t: _link_tile(t, percent), "a long, b long")
+    contested, found, promising = contested_prefixes(sets, percent, ranked_shingles), [], True
+    for wave in count():
+        entries, n_groups = materialize_measured(
+            contested, "entries", F.approx_count_distinct("root")
+        )
+        blocks, _ = stored_keys(_blocks(entries, sets_per_block), "blocks")
+        tiles, n_tiles = materialize_measured(
+            _tiles(attach(entries, blocks.drop("root"), ["node"], "inner"), percent),
+            "tiles",
+            F.count("*"),
+        )
+        blocked_sets = sets.drop("root").join(blocks, "node")
+        if not promising or n_tiles <= TILES_PER_BLOCK * blocks.select("block").distinct().count():
+            return stack([*found, _compare(tiles, blocked_sets, percent)])
+        merged = connected_components(_compare(_one_per_block(tiles, wave), blocked_sets, percent))
+        found.append(merged.toDF("a", "b"))
+        promising = 8 * merged.where("node != root").count() > n_groups
+        contested = _contested(_rerooted(entries.drop("members", "in_largest"), merged), percent)

@@ -6,7 +6,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from labelgraph.llm import arrays, near_duplicates, queries, queries_sql, superminhash
+from labelgraph.llm import (
+    arrays,
+    near_duplicates,
+    prefix_filter,
+    queries,
+    queries_sql,
+    superminhash,
+)
 from labelgraph.llm.components import connected_components
 from labelgraph.llm.prefix_filter import contested_prefixes, links_between_groups
 from tests.llm.support import documents, prose, read, run_sql, with_clashing_columns
@@ -117,6 +124,26 @@ def test_crowded_buckets_chains_and_borderline_pairs_match_brute_force(spark):
     assert_rows(near_duplicates.near_duplicate_groups(docs.repartition(5)), expected)
 
 
+def test_variants_of_a_template_match_brute_force_without_meeting_all_others(spark, monkeypatch):
+    copies, compare = [], prefix_filter._compare
+
+    def counting(tiles, sets, percent):
+        copies.append(tiles.selectExpr("explode(tile) AS block").join(sets, "block").count())
+        return compare(tiles, sets, percent)
+
+    monkeypatch.setattr(prefix_filter, "_compare", counting)
+    chance, parts = random.Random(0), [prose(n, 9) for n in range(10)]
+    texts = [" ".join(f"{part} {chance.randrange(3)}" for part in parts) for _ in range(700)]
+    docs = documents(spark, *enumerate(texts))
+    expected = run_sql(queries_sql.DUPLICATE_GROUPS, documents=docs.toArrow())
+    assert_rows(near_duplicates.near_duplicate_groups(docs), expected)
+    assert len(copies) > 1 and sum(copies) < 12 * len(texts)
+
+
+def test_no_documents_give_no_groups(spark):
+    assert near_duplicates.near_duplicate_groups(documents(spark)).collect() == []
+
+
 def test_null_and_repeated_ids_are_grouped_by_their_texts(spark):
     one, two, huge = prose(1, 50), prose(2, 50), prose(3, 500_000)
     rows = [(None, one), (7, one), (7, one), (9, one + " x"), (9, two), (None, "alone"), (3, None)]
