@@ -102,7 +102,8 @@ def test_runs_match_brute_force_and_never_span_texts(strings, min_words):
 def test_nested_overlapping_and_tied_runs_match_brute_force(spark):
     generator = random.Random(0)
     texts = [fibonacci_text(3000), "x " * 11, "x " * 12, "x " * 12 + "y " * 12, "a A " * 6]
-    texts += ["a\xa0a " * 12, "é\té\né\vé\fé\ré  " * 2, *(f"{prose(1, n)} " * 2 for n in (5, 6))]
+    texts += ["a\xa0a " * 12, "é\té\né\vé\fé\ré  " * 2]
+    texts += [f"{prose(1, period)} " * 2 for period in (5, 6)]
     for seed in range(150):
         text = prose(seed, generator.randint(1, 4), vocabulary=3)
         for _ in range(3):
