@@ -6,6 +6,7 @@ import hashlib
 import math
 import posixpath
 import threading
+import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -176,7 +177,7 @@ class Responder:
 
     def _call(self, requests: DataFrame, first_id: int) -> DataFrame:
         spark = requests.sparkSession
-        folder = qualified(spark, next_folder(spark, f"{self.store}/{JOURNALS}"))
+        folder = qualified(spark, next_folder(spark, f"{self.store}/{JOURNALS}", uuid.uuid4().hex))
         journal = folder if can_reach(folder) else None
         replies = call_backend(requests, self.backend, self.policy, journal)
         return self._store(replies, first_id, journal and posixpath.basename(journal))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from labelgraph.operators import approvals, sections
 from labelgraph.operators.counts import stage_yield
-from labelgraph.runtime import materialize, side_by_side
+from labelgraph.runtime import side_by_side
 from labelgraph.sources import approvals as approval_files
 from labelgraph.sources import labels
 from labelgraph.sources.delimited import COMMA, TAB, read_export
@@ -79,7 +79,6 @@ def label_code_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records_quarantining(parsed: DataFrame, outputs: Outputs) -> DataFrame:
-    parsed = materialize(parsed, "approvals")
     outputs.save("rejected_approvals", rejected(parsed))
     return approval_files.records(parsed)
 
@@ -110,7 +109,7 @@ def standardize_approvals(
     Writes `approvals`, `approval_counts` and `rejected_approvals`.
     """
     files = Inputs(spark, data_dir)["approval_files"]
-    parsed = materialize(approval_files.read_approval_files(files), "approvals")
+    parsed = approval_files.read_approval_files(files)
     records = approval_files.records(parsed)
     outcomes = records.withColumn(
         "outcome", F.when(approvals.is_kept(), "kept").otherwise("dropped")

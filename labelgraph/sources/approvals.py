@@ -2,31 +2,23 @@
 
 Publishers add, move and rename columns from one file to the next, so each file's header is
 matched on its own. Every reader gives one row per file with its `status`, and one row with a
-`row_no` per record of a usable file.
+`row_no` per record of a usable file. The rows are stored, so each file is parsed once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import islice
-from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelgraph.schemas import INT, STRING, struct
-from labelgraph.sources.files import (
-    OK,
-    Cells,
-    Layout,
-    UnusableFile,
-    leftmost,
-    parse_files,
-    record_rows,
-)
+from labelgraph.operators.joins import stack
+from labelgraph.runtime import materialize, side_by_side
+from labelgraph.sources.files import Cells, Layout, UnusableFile, leftmost, record_rows
 from labelgraph.sources.listing import FileTree
-from labelgraph.sources.records import BAD_QUOTING, OpenQuote, read_records
+from labelgraph.sources.ranges import read_serially
+from labelgraph.sources.records import BAD_QUOTING, COMMA, OPEN_QUOTE
 from labelgraph.sources.workbooks import read_sheets
 
 # The columns that are read, and the header under which each regulator publishes them.
@@ -55,22 +47,6 @@ def _layout(headers: Mapping[str, str]) -> Layout:
     return Layout(list(headers), find)
 
 
-def _parse_csv(layout: Layout, _name: str, file: BinaryIO) -> Iterator[dict]:
-    """The file is checked to its end before any record is given."""
-    try:
-        checked = read_records(file)
-        header, n_records = next(checked, []), sum(1 for _ in checked)
-        positions = layout.find(dict(enumerate(header)))
-    except UnusableFile as fault:
-        yield {"status": BAD_QUOTING if isinstance(fault, OpenQuote) else str(fault)}
-        return
-    yield {"status": OK}
-    file.seek(0)
-    for row_no, fields in enumerate(islice(read_records(file), 1, n_records + 1), start=1):
-        values = layout.pick(dict(enumerate(fields)), positions)
-        yield {"status": OK, "row_no": row_no, **values}
-
-
 def read_workbooks(files: DataFrame, headers: Mapping[str, str], skip_rows: int = 0) -> DataFrame:
     """Read the first sheet of each xlsx file, whose header follows `skip_rows` rows.
 
@@ -83,8 +59,9 @@ def read_workbooks(files: DataFrame, headers: Mapping[str, str], skip_rows: int
 
 def read_csv_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Read UTF-8 CSV files, accepting or rejecting each as a whole. `row_no` counts from 1."""
-    schema = struct(status=STRING, row_no=INT, **dict.fromkeys(headers, STRING))
-    return parse_files(files, partial(_parse_csv, _layout(headers)), schema)
+    parsed = read_serially(files, _layout(headers), COMMA)
+    numbered = parsed.withColumn("row_no", F.col("row_no").cast("int"))
+    return materialize(numbered.replace(OPEN_QUOTE, BAD_QUOTING, "status"), "approvals")
 
 
 def read_ema_files(files: DataFrame) -> DataFrame:
@@ -99,7 +76,8 @@ def read_pmda_files(files: DataFrame) -> DataFrame:
 
 def read_approval_files(files: DataFrame) -> DataFrame:
     """Parse the files of both regulators. Columns that only the EU has are null for Japan."""
-    return read_ema_files(files).unionByName(read_pmda_files(files), allowMissingColumns=True)
+    readers = (partial(read, files) for read in (read_ema_files, read_pmda_files))
+    return stack(side_by_side(files.sparkSession, *readers))
 
 
 def records(parsed: DataFrame) -> DataFrame:

@@ -8,11 +8,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from labelgraph.schemas import STRING, require_columns, struct
+from labelgraph.sources import stored
+from labelgraph.sources.access import can_reach
+from labelgraph.sources.files import Layout, require_records
+from labelgraph.sources.listing import FileTree
+from labelgraph.sources.ranges import read_in_ranges
+from labelgraph.sources.records import COMMA, TAB
 from labelgraph.sources.stored import as_pattern, current_folder, marking_writer, next_folder
 
-COMMA = ","
-TAB = "\t"
-
 # RFC 4180 quoting, with values and instants kept exactly.
 DIALECT = {
     "header": True,
@@ -23,8 +26,11 @@ DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
 
-# A file whose values hold line breaks cannot be split, so no file may grow too large for one task.
+# Spark's reader cannot split a file whose values hold line breaks. So exports consist of small
+# files, and a single file of more bytes than this is read in ranges instead.
 ROWS_PER_FILE = 500_000
+LARGEST_UNSPLIT_FILE = 8 << 20
+COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = TAB) -> str:
@@ -64,8 +70,9 @@ def read_delimited(
     """Read the declared columns, by header name, from files that another tool wrote.
 
     The files may hold further columns in any order but must all have the same header and line
-    ends. A record with too few or too many fields is an error. Turn `multi_line` off if no value
-    can hold a line break, so that Spark may split a file. With `stream`, that reader follows them.
+    ends. A record with too few or too many fields is an error. One large file is read by many
+    tasks, in two passes; turn `multi_line` off if no value can hold a line break, and one is
+    enough. With `stream`, that reader follows the files.
     """
     options = DIALECT | {
         "sep": sep,
@@ -82,9 +89,30 @@ def read_delimited(
     require_columns(found, struct(**dict.fromkeys(schema.names, STRING)), path)
     if stream:
         found = stream.schema(found.schema).options(**options).csv(as_pattern(path))
+    elif multi_line and _is_worth_splitting(spark, path):
+        found = _read_split(spark, path, found.columns, schema.names, sep).replace(null_token, None)
     return found.select([F.col(f"`{field.name}`").cast(field.dataType) for field in schema])
 
 
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    file_system, location = stored.hadoop_location(spark, path)
+    return (
+        file_system.isFile(location)
+        and file_system.getFileStatus(location).getLen() > LARGEST_UNSPLIT_FILE
+        and not path.endswith(COMPRESSED)
+        and can_reach(stored.qualified(spark, path))
+    )
+
+
+def _read_split(
+    spark: SparkSession, path: str, header: list[str], columns: list[str], sep: str
+) -> DataFrame:
+    positions = list(map(header.index, columns))
+    layout = Layout([f"_c{position}" for position in positions], lambda _: positions, ragged=False)
+    parsed = read_in_ranges(FileTree(spark, path).listing, layout, sep)
+    return require_records(parsed).select(layout.columns).toDF(*columns)
+
+
 def _ends_lines_with_return(spark: SparkSession, path: str) -> bool:
     return any(line.value.endswith("\r") for line in spark.read.text(path, lineSep="\n").head(1))
 

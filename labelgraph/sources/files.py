@@ -52,11 +52,12 @@ class Layout(NamedTuple):
     """The columns to read from tables with a header.
 
     `find` gives each column's position under a header, None if it is absent and may be, or raises
-    `UnusableFile`.
+    `UnusableFile`. If records may be `ragged`, short ones are filled with nulls and long ones cut.
     """
 
     columns: Sequence[str]
     find: Callable[[Cells], list[int | None]]
+    ragged: bool = True
 
     def pick(self, cells: Cells, positions: Sequence[int | None]) -> dict:
         """A row's value in each column; null where it is empty or absent."""
@@ -146,3 +147,10 @@ def rejected(parsed: DataFrame) -> DataFrame:
     """The files that cannot be used: the columns that identify each, and its `reason`."""
     identity = parsed.columns[: parsed.columns.index("status")]
     return parsed.where(F.col("status") != OK).select(*identity, F.col("status").alias("reason"))
+
+
+def require_records(parsed: DataFrame) -> DataFrame:
+    """The `record_rows`, if all files can be used. Otherwise `UnusableFile` gives one's reason."""
+    for file in rejected(parsed).head(1):
+        raise UnusableFile(file.reason)
+    return record_rows(parsed)

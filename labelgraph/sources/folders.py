@@ -5,17 +5,29 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from labelgraph.runtime import scratch_folder, side_by_side
 from labelgraph.schemas import TABLES, require_columns
+from labelgraph.sources.access import locate
 from labelgraph.sources.approvals import approval_files_in
 from labelgraph.sources.delimited import COMMA, TAB, read_delimited, write_delimited
 from labelgraph.sources.labels import label_archives_in
-from labelgraph.sources.stored import as_pattern, current_version, exists, read_table, write_table
+from labelgraph.sources.stored import (
+    as_pattern,
+    current_version,
+    exists,
+    qualified,
+    read_table,
+    write_table,
+)
 
 SUFFIXES = {TAB: "tsv", COMMA: "csv"}
 
@@ -26,6 +38,17 @@ ONLY_IDENTIFIERS = ("ontology_edges", "graph_edges")
 ANY_AGE = "36500d"
 
 
+def _footer_declares(path: str, schema: StructType) -> bool:
+    """Whether `path` is one Parquet file with these columns. Spark would need a job to tell."""
+    try:
+        file_system, location = locate(path)
+        found = pq.read_metadata(location, filesystem=file_system).schema.to_arrow_schema()
+        types = {name: found.field(name).type for name in schema.names}
+        return all(from_arrow_type(types[field.name]) == field.dataType for field in schema)
+    except (pa.ArrowException, OSError, KeyError, TypeError):
+        return False
+
+
 class Inputs:
     """A folder that holds each input table as `NAME.parquet`, a file or a folder of files.
 
@@ -72,7 +95,7 @@ class Inputs:
         return self.spark.read.schema(schema).parquet(path)
 
     def _check(self, name: str, path: str) -> None:
-        if path in self._checked:
+        if path in self._checked or _footer_declares(qualified(self.spark, path), TABLES[name]):
             return
         try:
             require_columns(self.spark.read.parquet(path), TABLES[name], name)

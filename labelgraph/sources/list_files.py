@@ -18,8 +18,7 @@ from labelgraph.sources.files import (
     Layout,
     UnusableFile,
     leftmost,
-    record_rows,
-    rejected,
+    require_records,
 )
 from labelgraph.sources.listing import FileTree, Listing
 from labelgraph.sources.ranges import delimited_header, read_in_ranges
@@ -93,6 +92,4 @@ def read_list_file(spark: SparkSession, path: str, **options) -> DataFrame:
         parsed = read_sheets(tree.listing.files, layout, **options)
     else:
         parsed = read_in_ranges(tree.listing, layout, **options)
-    for file in rejected(parsed).head(1):
-        raise UnusableFile(file.reason)
-    return record_rows(parsed).select("row_no", *layout.columns).toDF(*names)
+    return require_records(parsed).select("row_no", *layout.columns).toDF(*names)

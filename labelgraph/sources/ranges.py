@@ -13,6 +13,7 @@ and stored, and a task holds one range or one batch of records at a time.
 from __future__ import annotations
 
 import io
+from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, islice
@@ -28,16 +29,15 @@ from labelgraph.operators.joins import attach, stack
 from labelgraph.runtime import materialize, materialize_measured
 from labelgraph.schemas import INT, LONG, STRING, struct
 from labelgraph.sources.access import open_file
-from labelgraph.sources.delimited import COMMA, TAB
 from labelgraph.sources.files import OK, ROWS_PER_BATCH, Cells, Layout, UnusableFile, parse_files
 from labelgraph.sources.listing import Listing, n_tasks
-from labelgraph.sources.records import OPEN_QUOTE, OpenQuote, read_records
+from labelgraph.sources.records import COMMA, OPEN_QUOTE, TAB, OpenQuote, read_records
 
 SMALLEST_RANGE, LARGEST_RANGE = 256 << 10, 16 << 20
 LONGEST_HEADER = 1 << 20
 
 NOTE = struct(ends_inside=BooleanType(), n_records=LONG, fault=STRING)
-HEAD = struct(status=STRING, sep=STRING, positions=ArrayType(INT))
+HEAD = struct(status=STRING, sep=STRING, positions=ArrayType(INT), width=INT)
 
 
 def delimited_header(file: BinaryIO, sep: str | None = None) -> tuple[str, Cells]:
@@ -52,7 +52,8 @@ def delimited_header(file: BinaryIO, sep: str | None = None) -> tuple[str, Cells
 def _read_head(layout: Layout, sep: str | None, _name: str, file: BinaryIO) -> list[dict]:
     try:
         sep, header = delimited_header(file, sep)
-        return [{"status": OK, "sep": sep, "positions": layout.find(header)}]
+        width = None if layout.ragged else len(header)
+        return [{"status": OK, "sep": sep, "positions": layout.find(header), "width": width}]
     except UnusableFile as fault:
         return [{"status": str(fault)}]
 
@@ -130,6 +131,9 @@ def _read_range(row: dict) -> Iterator[list[pa.Array]]:
         own = islice(records, row["in_quotes"], row["in_quotes"] + row["n_records"])
         below_header = (pair for pair in enumerate(own, row["first_row"]) if pair[0] > 0)
         for some in batched(below_header, ROWS_PER_BATCH):
+            for number, fields in some if row["width"] else ():
+                if len(fields) != row["width"]:
+                    raise ValueError(f"record {number} of {row['path']} has {len(fields)} fields")
             numbers, fields = zip(*some)
             yield [pa.array(numbers, pa.int64()), *(_values(fields, at) for at in row["positions"])]
 
@@ -155,20 +159,44 @@ def _faults(scanned: DataFrame) -> DataFrame:
     return scanned.groupBy("file_id").agg(F.coalesce(first, left_open).alias("fault")).dropna()
 
 
+def _read_whole(layout: Layout, sep: str | None, _name: str, file: BinaryIO) -> Iterator[dict]:
+    """The file is checked to its end before any record is given."""
+    try:
+        sep, header = delimited_header(file, sep)
+        file.seek(0)
+        deque(read_records(file, sep), maxlen=0)
+        positions = layout.find(header)
+    except UnusableFile as fault:
+        yield {"status": str(fault)}
+        return
+    yield {"status": OK}
+    file.seek(0)
+    for row_no, fields in islice(enumerate(read_records(file, sep)), 1, None):
+        yield {"status": OK, "row_no": row_no, **layout.pick(dict(enumerate(fields)), positions)}
+
+
+def read_serially(files: DataFrame, layout: Layout, sep: str | None = None) -> DataFrame:
+    """The rows of `read_in_ranges`, with one task per file. That suits many small files."""
+    schema = struct(status=STRING, row_no=LONG, **dict.fromkeys(layout.columns, STRING))
+    return parse_files(files, partial(_read_whole, layout, sep), schema)
+
+
 def read_in_ranges(
     listing: Listing, layout: Layout, sep: str | None = None, range_bytes: int | None = None
 ) -> DataFrame:
     """One row per listed file with its `status`, and one per record of the files that are `ok`.
 
-    `row_no` counts a file's records after its header from 1. Short records are filled with nulls
-    and long ones cut. A file with a flaw anywhere gives no record; its status names the first flaw.
-    By default the ranges are small enough to keep all cores busy.
+    `row_no` counts a file's records after its header from 1. A file with a flaw anywhere gives no
+    record; its status names the first flaw. By default the ranges are small enough to keep all
+    cores busy. Files that were listed with their `content` cannot be split, and are read serially.
     """
+    if "content" in listing.files.columns:
+        return read_serially(listing.files, layout, sep)
     spark = listing.files.sparkSession
     fair_share = listing.n_bytes // spark.sparkContext.defaultParallelism + 1
     size = range_bytes or min(max(fair_share, SMALLEST_RANGE), LARGEST_RANGE)
     starts = F.sequence(F.lit(0), F.greatest(F.col("place.length") - 1, F.lit(0)), F.lit(size))
-    files = listing.files.drop("content").withColumn("place", F.struct("path", "length"))
+    files = listing.files.withColumn("place", F.struct("path", "length"))
     heads, n_ranges = materialize_measured(
         parse_files(files, partial(_read_head, layout, sep), HEAD), "heads", F.sum(F.size(starts))
     )
@@ -177,7 +205,8 @@ def read_in_ranges(
     ranges = (
         heads.where(F.col("status") == OK)
         .withColumn("start", F.explode(starts))
-        .selectExpr(*identity, "place.path", "sep", "positions", "start", f"start + {size} AS end")
+        .selectExpr("*", "place.path", f"start + {size} AS end")
+        .drop("place", "status")
     )
     noted = StructType([*ranges.schema, *struct(notes=ArrayType(NOTE))])
     scanned = materialize(_scanned(ranges.repartition(tasks).mapInArrow(_survey, noted)), "ranges")

@@ -10,6 +10,7 @@ from itertools import chain, islice
 
 from labelgraph.sources.files import UnusableFile
 
+COMMA, TAB = ",", "\t"
 BAD_ENCODING, BAD_QUOTING, OPEN_QUOTE = "bad_encoding", "bad_quoting", "ends_inside_quotes"
 
 LONE_RETURN = re.compile("\r(?!\n)")
@@ -22,7 +23,7 @@ class OpenQuote(UnusableFile):
 
 
 def read_records(
-    lines: Iterable[bytes], sep: str = ",", at_start: bool = True, in_quotes: bool = False
+    lines: Iterable[bytes], sep: str = COMMA, at_start: bool = True, in_quotes: bool = False
 ) -> Iterator[list[str]]:
     """The fields of each record. Only LF and CRLF end one, and a blank line is none.
 

@@ -37,7 +37,7 @@ def groups_of(pairs):
 
 
 def tangle(seed, n_terms=120):
-    """Links that mostly lead a short way forward, with a ring and a chain of diamonds beside them."""
+    """Links that mostly lead a short way forward, and a ring and a chain of diamonds."""
     chance, names = random.Random(seed), random.Random(seed).sample(range(1000), n_terms + 20)
     starts = (chance.randrange(4, n_terms) for _ in range(2 * n_terms))
     pairs = [(names[start], names[start + chance.randint(-4, 12)]) for start in starts]
@@ -117,12 +117,12 @@ def test_a_range_join_and_running_totals_match_plain_loops(spark):
     chance = random.Random(3)
     starts = (chance.randint(-300, 300) for _ in range(150))
     ranges = [(start, start + chance.choice([-1, 0, 3, 4, 63, 64, 10**12])) for start in starts]
-    points = spark.range(-200, 200, 3)
+    points, numbers = spark.range(-200, 200, 3), range(-200, 200, 3)
     with settings(spark, MANY_TASKS):
         joined = range_join(points, "id", frame(spark, "a long, b long", *ranges), "a", "b")
-        assert_rows(joined, [(n, a, b) for n in range(-200, 200, 3) for a, b in ranges if a <= n <= b])
+        assert_rows(joined, [(n, a, b) for n in numbers for a, b in ranges if a <= n <= b])
         summed = totals_before(points, [F.desc("id")], total=F.col("id"))
-        assert_rows(summed, [(n, sum(range(n + 3, 200, 3))) for n in range(-200, 200, 3)])
+        assert_rows(summed, [(n, sum(range(n + 3, 200, 3))) for n in numbers])
     assert "NestedLoop" not in joined._jdf.queryExecution().executedPlan().toString()
 
 

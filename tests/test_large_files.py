@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from labelgraph.operators.enrichment import Responder
 from labelgraph.plans.lists import BuildSettings, list_build
 from labelgraph.queries import files
-from labelgraph.sources import access, listing, stored, workbooks
+from labelgraph.sources import access, delimited, listing, stored, workbooks
 from labelgraph.sources.files import Layout, UnusableFile, file_rows, record_rows
 from labelgraph.sources.folders import Inputs, Outputs
 from labelgraph.sources.list_files import read_list_file
@@ -100,6 +100,22 @@ def test_one_quoted_file_is_written_and_read_by_many_tasks(spark, tmp_path):
     assert len(per_task) > 1 and max(per_task) < 2 * 20_000 / len(per_task)
 
 
+def test_an_input_table_in_one_large_file_is_split_and_still_checked(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    path = tmp_path / "linked_rows.tsv"
+    write_single_file(Inputs(spark, sample_dir)["linked_rows"], str(path), ["row_id"])
+    serial = Inputs(spark, tmp_path)["linked_rows"]
+    monkeypatch.setattr(delimited, "LARGEST_UNSPLIT_FILE", 0)
+    split = Inputs(spark, tmp_path)["linked_rows"]
+    assert_rows(split, serial)
+    assert split.select(F.spark_partition_id()).distinct().count() > 1
+    with path.open("a") as file:
+        file.write("too\tfew\n")
+    with pytest.raises(Exception, match="has 2 fields"):
+        Inputs(spark, tmp_path)["linked_rows"].count()
+
+
 def test_the_file_has_only_needed_quotes_and_replaces_another_only_when_whole(spark, tmp_path):
     path = tmp_path / "list.csv"
     rows = frame(spark, "n int, `a.b` string", (2, ' \\ "x" '), (1, None), (3, "c\rd"), (4, "e\tf"))
@@ -115,12 +131,14 @@ def test_the_file_has_only_needed_quotes_and_replaces_another_only_when_whole(sp
         write_single_file(rows, str(tmp_path), ["n"])
 
 
-def test_a_store_that_only_spark_opens_is_still_written_and_listed(spark, tmp_path, mounted):
+def test_a_store_that_only_spark_opens_is_still_written_and_read(spark, tmp_path, mounted):
     write_files(tmp_path, {"in/a.zip": label_zip()})
     write_single_file(spark.range(3, numPartitions=3), f"{mounted}/in/list.tsv", ["id"])
     assert Path(tmp_path, "in/list.tsv").read_text() == "id\n0\n1\n2\n"
     inventory = files.label_folder_inventory(spark, f"{mounted}/in")
     assert_rows(inventory.drop("n_bytes"), [("", "ok", 1), ("", "ignored", 1)])
+    parsed = read_in_ranges(FileTree(spark, f"{mounted}/in/list.tsv").listing, first_three())
+    assert_rows(record_rows(parsed).select("row_no", "a"), [(1, "0"), (2, "1"), (3, "2")])
 
 
 def test_a_user_s_list_keeps_its_own_columns_in_any_format(spark, tmp_path):

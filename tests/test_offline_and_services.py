@@ -15,7 +15,7 @@ from labelgraph.sources.batch_files import read_requests
 from labelgraph.sources.folders import Inputs, Outputs
 from tests.support import add_file, assert_rows, bag, column, ok_replies, sha, write_tables
 from tests.test_enrichment import Spy, passages
-from tests.test_rebuilds import SETTINGS, label, report
+from tests.test_rebuilds import SETTINGS, label
 
 
 def results(spark, out, reply, *more_lines):
@@ -51,7 +51,7 @@ def test_an_offline_build_goes_round_by_round_and_waits_for_each(spark, tmp_path
     after_first = {(1, "ok"): 1, (1, "error"): 1, (2, "pending"): 2}
     assert go_on(first) == go_on(first) == after_first
     outputs = Outputs(spark, out)
-    assert_rows(outputs.read("rejected_results").select("reason"), [["unreadable"], ["unknown_key"]])
+    assert_rows(column(outputs.read("rejected_results"), "reason"), ["unreadable", "unknown_key"])
     assert read_requests(spark, f"{out}/resubmit").first().prompt.endswith("lost")
     for _ in range(3):
         assert not outputs.has("training_pairs")
@@ -100,7 +100,7 @@ def test_services_link_a_build_its_update_and_its_release(spark, tmp_path, out):
         tmp_path / "tables",
         label_archives=[label(1, "a", "flu|down")],
         replies=ok_replies(*lists, *verdicts, ("choose_disease", "gout", "search:gout")),
-        graph_edges=[("mine", "lookup:a+", "lookup:flu+"), ("graph_a", "lookup:a+", "search:gout+")],
+        graph_edges=[("mine", "lookup:a+", "lookup:flu+")],
     )
 
     def reply(call):
