@@ -86,7 +86,8 @@ def _judged(
     verified = materialize(verify_links(outcomes.join(first, NAME, "left"), model), "verified")
     doubted = replies.join(verified.where("NOT verified AND first_id IS NOT NULL"), NAME, "semi")
     searched = services.ask(doubted, questions.by_entity_type("search", "name"))
-    latest = searched.select(*NAME, F.coalesce("answer", "response").alias("response"))
+    hits = json_elements(parse_whole_json(replies.sparkSession, "answer"))
+    latest = searched.select(*NAME, F.nvl2(hits, "answer", "response").alias("response"))
     return rerank_links(verified, _complete_hits(parse_lookup_responses(latest), k), model)
 
 
@@ -104,7 +105,7 @@ def link_through_services(
 
     The tasks `lookup_*` search with a prefix. Without a `model`, their first hit is taken as it is.
     With one, the first that has a label is verified and replaced as in `link_entities`, from `k`
-    candidates of the tasks `search_*`, or of the lookup where those give no answer. `status` also
+    candidates of the tasks `search_*`, or of the lookup where those give no list. `status` also
     tells the failed calls, which a later run repeats.
     """
     looked_up = services.ask(names, questions.by_entity_type("lookup", "name"), "response")

@@ -69,11 +69,6 @@ class PairTable:
 
     def unseen(self, edges: DataFrame) -> DataFrame:
         """The rows whose `row_id` is in none of one or more arrivals."""
-        indexed = set(self.row_ids.names())
-        for arrival in finished_versions(self.spark, f"{self.arrivals}/parts"):
-            if (name := f"arrival-{arrival.number}") not in indexed:
-                rows = self.spark.read.parquet(arrival.folder)
-                self.row_ids.write(rows.select("latest.row_id"), name)
         in_range = F.col("row_id").between(*edges.agg(F.min("row_id"), F.max("row_id")).first())
         known = self.row_ids.read(*self.row_ids.names()).where(in_range)
         return edges.join(known, "row_id", "left_anti")
@@ -83,7 +78,15 @@ class PairTable:
         early = F.col("linked_at") < first_load_end
         self.merge(edges, F.when(early, FIRST_LOAD).otherwise(utc_month("linked_at")))
 
+    def _index_arrivals(self) -> None:
+        indexed = set(self.row_ids.names())
+        for arrival in finished_versions(self.spark, f"{self.arrivals}/parts"):
+            if (name := f"arrival-{arrival.number}") not in indexed:
+                rows = self.spark.read.parquet(arrival.folder)
+                self.row_ids.write(rows.select("latest.row_id"), name)
+
     def _merge_last_arrival(self) -> None:
+        self._index_arrivals()
         arrival = last_batch(self.spark, self.arrivals)
         if arrival is None or is_finished(self.spark, arrival, MERGED_MARKER):
             return

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # For an application with one session. Builds and recursive passes run many similar queries, whose
-# generated code is then compiled once and by one class loader.
+# generated code is then compiled once, by one class loader, and whose plans are described briefly.
 SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": 2000,
     "spark.sql.artifact.isolation.enabled": False,
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": False,
 }
 
