@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelgraph.llm.frames import ascii_lower, row_key, without
-from labelgraph.operators.joins import attach
+from labelgraph.operators.joins import attach, salted_join
 from labelgraph.runtime import materialize
 
 # All ASCII characters but digits and lower-case letters.
@@ -111,34 +111,48 @@ def _occurrences(sightings: DataFrame, prefixes: DataFrame, rule: Contamination)
     )
     within_bounds = (start >= 0) & (start + length <= F.col("n_words"))
     return (
-        attach(sightings.where("passes"), prefixes, ["shingle"], "inner")
+        salted_join(sightings.where("passes"), prefixes, "shingle", spread_by="row_key")
         .where(F.when(within_bounds, F.size(in_place) >= F.col("needed")))
         .select("row_key", "window_id", start.alias("start"), (start + length).alias("end"))
         .distinct()
     )
 
 
-def _hits(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
-    """For each document with occurrences, the words that they cover and their `item_ids`."""
+def _hits(occurrences: DataFrame) -> DataFrame:
+    """For each document with occurrences, the `n_hit` words that they cover."""
     earlier = (
         Window.partitionBy("row_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     )
     newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
     covered = occurrences.select("row_key", newly_hit.alias("newly_hit"))
-    found = attach(
-        occurrences.select("row_key", "window_id").distinct(),
-        windows.select("window_id", "item_id"),
-        ["window_id"],
-        "inner",
-    )
-    return (
-        covered.unionByName(found, allowMissingColumns=True)
+    return covered.groupBy("row_key").agg(F.sum("newly_hit").alias("n_hit"))
+
+
+def _quoted_items(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each document with occurrences, the sorted `item_ids` of their windows.
+
+    Windows that belong to the same items form a class, and documents that quote the same classes
+    share one list. So an instruction that many items and documents have meets those items once.
+    """
+    holders = windows.select("window_id", "item_id")
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "item_id"))) for half in (0, 1))
+    classes = holders.groupBy("window_id").agg(F.concat_ws(" ", *halves).alias("class"))
+    members = attach(holders, classes, ["window_id"], "inner").drop("window_id").distinct()
+    quotes = materialize(
+        attach(occurrences, classes, ["window_id"], "inner")
         .groupBy("row_key")
-        .agg(F.sum("newly_hit").alias("n_hit"), F.collect_set("item_id").alias("item_ids"))
+        .agg(F.sort_array(F.collect_set("class")).alias("classes"))
+        .withColumn("mix", F.unhex(F.md5(F.array_join("classes", ",")))),
+        "quotes",
     )
+    mixes = quotes.select("mix", F.explode("classes").alias("class")).distinct()
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    lists = salted_join(mixes, members, "class", spread_by="mix").groupBy("mix").agg(item_ids)
+    return attach(quotes, lists, ["mix"], "inner").select("row_key", "item_ids")
 
 
-def _measure(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
+def _measure(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> list[DataFrame]:
+    """Every row's verdict, and the occurrences and the windows that it rests on."""
     windows = materialize(_item_windows(benchmark, rule), "windows")
     widths = sorted({rule.shingle_words, *windows.agg(F.collect_set("width")).first()[0]})
     corpus = (
@@ -171,13 +185,13 @@ def _measure(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> Data
     occurrences = materialize(_occurrences(sightings, prefixes, rule), "occurrences")
     every_row = sightings.where("is_first").select("row_key", "n_words")
     n_hit = F.coalesce("n_hit", F.lit(0))
-    return attach(every_row, _hits(occurrences, windows), ["row_key"]).select(
+    verdicts = attach(every_row, _hits(occurrences), ["row_key"]).select(
         "row_key",
         "n_words",
         n_hit.alias("n_hit"),
-        F.array_sort(F.coalesce("item_ids", F.array())).alias("item_ids"),
         ((n_hit > 0) & (100 * n_hit >= rule.hit_percent * F.col("n_words"))).alias("contaminated"),
     )
+    return [verdicts, occurrences, windows]
 
 
 def find_contamination(
@@ -188,14 +202,17 @@ def find_contamination(
     `n_hit` words lie in an occurrence of a window of `benchmark` (`item_id, text`). `item_ids` are
     the distinct items with such a window, as sorted strings; an item without an id hits words but
     is not listed. A null text has no words. Each row is judged by its own text, also where ids are
-    null or repeat, and other columns are ignored.
+    null or repeat, and by all of it, however long it is. No documents give no rows, an empty
+    benchmark hits nothing, and other columns are ignored.
     """
-    measured = _measure(docs, benchmark, rule)
-    return measured.select("row_key.doc_id", *measured.columns[1:])
+    verdicts, *evidence = _measure(docs, benchmark, rule)
+    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+    listed = attach(verdicts, _quoted_items(*evidence), ["row_key"])
+    return listed.select("row_key.doc_id", "n_words", "n_hit", item_ids, "contaminated")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()
 ) -> DataFrame:
     """The rows that are not contaminated, repeated ones too, with their columns as they are."""
-    return without(docs, _measure(docs, benchmark, rule).where("contaminated"))
+    return without(docs, _measure(docs, benchmark, rule)[0].where("contaminated"))

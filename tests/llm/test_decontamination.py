@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from labelgraph.llm import queries, queries_sql
+from labelgraph.llm import decontamination, queries, queries_sql
 from labelgraph.llm.decontamination import Contamination, drop_contaminated, find_contamination
 from tests.llm.support import documents, prose, read, run_sql, with_clashing_columns
 from tests.support import assert_rows, frame
@@ -41,6 +41,21 @@ def test_borderline_texts_and_short_items_match_brute_force(spark, tmp_path):
     assert_matches_brute_force(spark, tmp_path)
 
 
+def test_a_shared_instruction_meets_its_items_once(spark, tmp_path, monkeypatch):
+    joins, join = {}, decontamination.salted_join
+
+    def noting(rows, partners, key, spread_by):
+        return joins.setdefault(key, join(rows, partners, key, spread_by))
+
+    monkeypatch.setattr(decontamination, "salted_join", noting)
+    items = [f"{prose(7, 20)} {prose(-n, 15)}" for n in range(10, 110)]
+    texts = [f"{prose(n, n)} {prose(7, 20)}" for n in range(300, 500)] + items[:2]
+    pq.write_table(documents(spark, *enumerate(texts)).toArrow(), tmp_path / "documents.parquet")
+    pq.write_table(benchmark(spark, *enumerate(items)).toArrow(), tmp_path / "benchmark.parquet")
+    assert_matches_brute_force(spark, tmp_path)
+    assert joins["class"].count() < 5 * len(items) and joins["shingle"].count() < 10 * len(texts)
+
+
 def test_a_lower_containment_finds_windows_with_a_changed_word(spark):
     changed = [" ".join([*WORDS[:n], "x", *WORDS[n + 1 : 13]]) for n in range(13)]
     found = find_contamination(
