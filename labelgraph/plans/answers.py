@@ -22,7 +22,7 @@ Services = Backend | Responder
 
 
 def _index(outputs: Outputs) -> BucketedTable:
-    return BucketedTable(outputs.spark, outputs.path("answers"), ANSWERS, CALL)
+    return BucketedTable(outputs.spark, outputs.path("answer_index"), ANSWERS, CALL)
 
 
 def _state_of_log(inputs: Inputs) -> str:

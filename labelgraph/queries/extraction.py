@@ -169,8 +169,8 @@ def annotate_from_index(
 ) -> DataFrame:
     """Index the logged answers once, and annotate all passages from them without a model.
 
-    Writes `answers` in buckets. Until the log changes, every job and build into that folder asks
-    its questions there, without grouping or shuffling the log.
+    Writes `answer_index` in buckets. Until the log changes, builds and model runs into that folder
+    ask their questions there, without grouping or shuffling the log.
     """
     outputs = Outputs(spark, output_dir)
     index_answers(Inputs(spark, data_dir), outputs)

@@ -79,7 +79,7 @@ def _note(lines: list[bytes], sep: str, at_start: bool, in_quotes: bool) -> dict
     return {"ends_inside": False, "n_records": n_records}
 
 
-def survey_range(path: str, sep: str, start: int, end: int) -> list[dict]:
+def note_range(path: str, sep: str, start: int, end: int) -> list[dict]:
     """The notes on the lines that begin in a byte range: if outside quotes, and if inside."""
     with _open_at_line(path, start) as file:
         own = end - file.tell()
@@ -87,14 +87,14 @@ def survey_range(path: str, sep: str, start: int, end: int) -> list[dict]:
     return [_note(lines, sep, start == 0, in_quotes) for in_quotes in (False, True)]
 
 
-def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _take_notes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ranges = batch.select(["path", "sep", "start", "end"]).to_pylist()
-        notes = pa.array((survey_range(**row) for row in ranges), pa.list_(to_arrow_type(NOTE)))
+        notes = pa.array((note_range(**row) for row in ranges), pa.list_(to_arrow_type(NOTE)))
         yield batch.append_column("notes", notes)
 
 
-def _scanned(surveyed: DataFrame) -> DataFrame:
+def _scanned(noted: DataFrame) -> DataFrame:
     """Add whether each range truly starts `in_quotes`, its true note, and its `first_row`.
 
     A range either keeps the state, flips it, or ends in the same one whatever it began in. So the
@@ -111,7 +111,7 @@ def _scanned(surveyed: DataFrame) -> DataFrame:
     settled = F.when(from_outside == from_inside, from_outside.cast("long") + F.col("flips"))
     state = (before(F.last(settled, ignorenulls=True)) + F.col("flips")) % 2
     return (
-        surveyed.withColumn("flips", flips)
+        noted.withColumn("flips", flips)
         .withColumn("in_quotes", state == 1)
         .withColumn("note", F.col("notes")[F.col("in_quotes").cast("int")])
         .select("*", "note.*", before(F.sum("note.n_records")).alias("first_row"))
@@ -208,8 +208,9 @@ def read_in_ranges(
         .selectExpr("*", "place.path", f"start + {size} AS end")
         .drop("place", "status")
     )
-    noted = StructType([*ranges.schema, *struct(notes=ArrayType(NOTE))])
-    scanned = materialize(_scanned(ranges.repartition(tasks).mapInArrow(_survey, noted)), "ranges")
+    schema = StructType([*ranges.schema, *struct(notes=ArrayType(NOTE))])
+    noted = ranges.repartition(tasks).mapInArrow(_take_notes, schema)
+    scanned = materialize(_scanned(noted), "ranges")
     faults = _faults(scanned)
     sound = attach(scanned.where("n_records > 0"), faults, ["file_id"], "left_anti")
     status = F.coalesce("fault", "status").alias("status")
