@@ -30,9 +30,11 @@ def parse_whole_json(spark: SparkSession, text: ColumnOrName) -> Column:
     the first of two array elements; the second is reached only if nothing trails the value. It is
     the text's own digest, which the text cannot hold.
 
-    Of repeated keys the last counts. Spark offers that only as a session setting, which this sets.
+    Of repeated keys the last counts. Spark offers that only as a session setting, which this turns
+    on unless the caller has set it.
     """
-    spark.conf.set(ALLOW_REPEATED_KEYS, True)
+    if spark.conf.get(ALLOW_REPEATED_KEYS, None) is None:
+        spark.conf.set(ALLOW_REPEATED_KEYS, True)
     mark = F.md5(text)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
     complete = F.filter(

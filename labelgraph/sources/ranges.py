@@ -45,6 +45,8 @@ def delimited_header(file: BinaryIO, sep: str | None = None) -> tuple[str, Cells
     head = file.read(LONGEST_HEADER + 1)
     if len(head) > LONGEST_HEADER:
         head = head[: head.rfind(b"\n") + 1]
+        if not head.strip():
+            raise UnusableFile("no_header")
     sep = sep or (TAB if b"\t" in head.lstrip(b"\r\n").partition(b"\n")[0] else COMMA)
     return sep, dict(enumerate(next(read_records(io.BytesIO(head), sep), [])))
 
@@ -58,12 +60,12 @@ def _read_head(layout: Layout, sep: str | None, _name: str, file: BinaryIO) -> l
         return [{"status": str(fault)}]
 
 
-def _open_at_line(path: str, start: int) -> BinaryIO:
-    """The file, at its first line that begins at `start` or later."""
+def _open_at_line(path: str, start: int, end: int) -> BinaryIO:
+    """The file, at the first line that begins in a byte range, or else at that range's end."""
     file = open_file(path)
     if start:
         file.seek(start - 1)
-        file.readline()
+        file.readline(end - start + 1)
     return file
 
 
@@ -81,7 +83,7 @@ def _note(lines: list[bytes], sep: str, at_start: bool, in_quotes: bool) -> dict
 
 def note_range(path: str, sep: str, start: int, end: int) -> list[dict]:
     """The notes on the lines that begin in a byte range: if outside quotes, and if inside."""
-    with _open_at_line(path, start) as file:
+    with _open_at_line(path, start, end) as file:
         own = end - file.tell()
         lines = io.BytesIO(file.read(own - 1) + file.readline()).readlines() if own > 0 else []
     return [_note(lines, sep, start == 0, in_quotes) for in_quotes in (False, True)]
@@ -126,7 +128,7 @@ def _values(records: Iterable[list[str]], position: int | None) -> pa.Array:
 
 def _read_range(row: dict) -> Iterator[list[pa.Array]]:
     """The numbers and the wanted columns of the records that start in a range, in batches."""
-    with _open_at_line(row["path"], row["start"]) as file:
+    with _open_at_line(row["path"], row["start"], row["end"]) as file:
         records = read_records(file, row["sep"], row["start"] == 0, row["in_quotes"])
         own = islice(records, row["in_quotes"], row["in_quotes"] + row["n_records"])
         below_header = (pair for pair in enumerate(own, row["first_row"]) if pair[0] > 0)

@@ -23,6 +23,8 @@ from labelgraph.sources.single_file import write_single_file
 from tests.documents import label_zip, sheet_row, workbook
 from tests.support import assert_rows, column, frame, settings
 
+pytestmark = pytest.mark.side_by_side
+
 
 def first_three():
     return Layout(["a", "b", "c"], lambda header: [0, 1, 2])
@@ -156,6 +158,7 @@ def test_a_user_s_list_keeps_its_own_columns_in_any_format(spark, tmp_path):
         ("a.tsv", b'a\tb\n1\t2\n3\t"open\n4\t5\n', "ends_inside_quotes"),
         ("a.tsv", b"a\tb\n1\t2\n\xff\n", "bad_encoding"),
         ("a.xlsx", b"cut", "bad_workbook"),
+        pytest.param("a.csv", b"a,b\r" * 300_000, "no_header", id="no line ends"),
     ],
 )
 def test_a_broken_list_is_rejected_with_the_reason(spark, tmp_path, name, content, reason):
