@@ -3,11 +3,15 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from labelgraph.llm import queries
 from labelgraph.llm.chat import Template, format_chats
 from tests.llm.support import read, with_clashing_columns
 from tests.support import assert_rows, dicts, frame
 
+pytestmark = pytest.mark.side_by_side
+
 
 def logged(spark, *rows):
     return frame(spark, "conv_id long, turn long, role string, text string", *rows)

@@ -8,6 +8,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -16,6 +17,8 @@ from labelgraph.llm.suffix_array import SuffixArray
 from tests.llm.support import documents, prose, read, with_clashing_columns
 from tests.support import assert_rows, bag, dicts
 
+pytestmark = pytest.mark.side_by_side
+
 SYMBOLS = st.lists(st.integers(1, 3), max_size=40).map(lambda symbols: [*symbols, 0])
 
 
