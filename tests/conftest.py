@@ -1,6 +1,8 @@
 """One Spark session for all tests, and the folders of tables that they read."""
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,6 +15,8 @@ from tests.support import write_tables
 # The tests plan many small queries, which the quick compiler and a ready heap serve best.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -Xms4g -XX:MetaspaceSize=1g"
 
+SHARED_FIXTURES = {"spark", "tiny_dir", "sample_dir", "large_dir", "awkward_dir", "empty_dir"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -71,3 +75,48 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+def _parameters(item):
+    """The values that the test's own marks give it, unlike those of a parametrized fixture."""
+    given = (mark.args[0] for mark in item.iter_markers("parametrize"))
+    names = (name for some in given for name in ([some] if isinstance(some, str) else some))
+    return {name: item.callspec.params[name] for name in names}
+
+
+def _is_independent(item):
+    """Whether a Spark test of a `side_by_side` module patches nothing and changes no setting."""
+    if not item.get_closest_marker("side_by_side") or "settings" in item.function.__code__.co_names:
+        return False
+    needs = set(inspect.signature(item.function).parameters) - set(_parameters(item))
+    return {"spark"} <= needs <= SHARED_FIXTURES | {"tmp_path", "out"}
+
+
+@pytest.fixture(scope="module")
+def finished_tests(request, tmp_path_factory):
+    """The module's independent tests, run at the same time, because each mostly waits for Spark."""
+
+    def arguments(item):
+        folder = tmp_path_factory.mktemp("test")
+        own = {"tmp_path": folder, "out": str(folder / "out"), **_parameters(item)}
+        names = inspect.signature(item.function).parameters
+        return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}
+
+    items = (item for item in request.session.items if item.module is request.module)
+    calls = {item: arguments(item) for item in filter(_is_independent, items)}
+    with ThreadPoolExecutor(6) as pool:
+        return {item: pool.submit(item.function, **values) for item, values in calls.items()}
+
+
+def pytest_collection_modifyitems(items):
+    for item in filter(_is_independent, items):
+        item.fixturenames = [*item.fixturenames, "finished_tests"]
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """An independent test has already run. Its failure, if any, is raised here."""
+    if not _is_independent(pyfuncitem):
+        return None
+    pyfuncitem.funcargs["finished_tests"][pyfuncitem].result()
+    return True
