@@ -41,11 +41,15 @@ def attach(
     return joined.drop(*hidden.values())
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """How large Spark takes a table to be without running a job; for stored rows, their files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_broadcast(table: DataFrame) -> bool:
     """Whether Spark estimates a table to be small enough to send to every task."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def attach_evenly(

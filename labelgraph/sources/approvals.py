@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from labelgraph.operators.joins import stack
 from labelgraph.runtime import materialize, side_by_side
-from labelgraph.sources.files import Cells, Layout, UnusableFile, leftmost, record_rows
+from labelgraph.sources.files import named_layout, record_rows
 from labelgraph.sources.listing import FileTree
-from labelgraph.sources.ranges import read_serially
+from labelgraph.sources.ranges import read_by_size
 from labelgraph.sources.records import BAD_QUOTING, COMMA, OPEN_QUOTE
 from labelgraph.sources.workbooks import read_sheets
 
@@ -35,31 +35,22 @@ PMDA_HEADERS = {
 EMA_PREAMBLE_ROWS = 8
 
 
-def _layout(headers: Mapping[str, str]) -> Layout:
-    texts = list(headers.values())
-
-    def find(header: Cells) -> list[int]:
-        positions = leftmost(header)
-        if missing := [text for text in texts if text not in positions]:
-            raise UnusableFile(f"missing_header: {'; '.join(missing)}")
-        return [positions[text] for text in texts]
-
-    return Layout(list(headers), find)
-
-
 def read_workbooks(files: DataFrame, headers: Mapping[str, str], skip_rows: int = 0) -> DataFrame:
     """Read the first sheet of each xlsx file, whose header follows `skip_rows` rows.
 
     `row_no` is the row's number in the sheet. Rows with none of the wanted values are left out.
     """
-    parsed = read_sheets(files, _layout(headers), header_row=skip_rows + 1)
+    parsed = read_sheets(files, named_layout(headers), header_row=skip_rows + 1)
     filled = parsed.where(F.isnull("row_no") | F.coalesce(*headers).isNotNull())
     return filled.withColumn("row_no", F.col("sheet_row")).drop("sheet_row")
 
 
 def read_csv_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Read UTF-8 CSV files, accepting or rejecting each as a whole. `row_no` counts from 1."""
-    parsed = read_serially(files, _layout(headers), COMMA)
+    """Read UTF-8 CSV files, accepting or rejecting each as a whole. `row_no` counts from 1.
+
+    A large file that was listed in a folder is shared by many tasks.
+    """
+    parsed = read_by_size(files, named_layout(headers), COMMA)
     numbered = parsed.withColumn("row_no", F.col("row_no").cast("int"))
     return materialize(numbered.replace(OPEN_QUOTE, BAD_QUOTING, "status"), "approvals")
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from labelgraph.operators.joins import estimated_bytes, stack
+from labelgraph.runtime import shared_folder
 from labelgraph.schemas import STRING, require_columns, struct
-from labelgraph.sources import stored
+from labelgraph.sources import ranges, stored
 from labelgraph.sources.access import can_reach
-from labelgraph.sources.files import Layout, require_records
-from labelgraph.sources.listing import FileTree
-from labelgraph.sources.ranges import read_in_ranges
+from labelgraph.sources.compressed import CODECS, inflate, is_compressed
+from labelgraph.sources.files import named_layout, require_records, suffix_of
+from labelgraph.sources.listing import spread
 from labelgraph.sources.records import COMMA, TAB
 from labelgraph.sources.stored import as_pattern, current_folder, marking_writer, next_folder
 
@@ -27,10 +29,10 @@ DIALECT = {
 }
 
 # Spark's reader cannot split a file whose values hold line breaks. So exports consist of small
-# files, and a single file of more bytes than this is read in ranges instead.
+# files, and the large files of other tools are read in ranges instead.
 ROWS_PER_FILE = 500_000
-LARGEST_UNSPLIT_FILE = 8 << 20
-COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
+# The suffixes of files that only Hadoop's own codecs inflate.
+HADOOP_CODECS = (".deflate", ".lz4", ".snappy")
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = TAB) -> str:
@@ -70,9 +72,9 @@ def read_delimited(
     """Read the declared columns, by header name, from files that another tool wrote.
 
     The files may hold further columns in any order but must all have the same header and line
-    ends. A record with too few or too many fields is an error. One large file is read by many
-    tasks, in two passes; turn `multi_line` off if no value can hold a line break, and one is
-    enough. With `stream`, that reader follows the files.
+    ends. A record with too few or too many fields is an error. Each large file, compressed or not,
+    is read by many tasks in two passes; turn `multi_line` off if no value can hold a line break,
+    and one is enough. With `stream`, that reader follows the files.
     """
     options = DIALECT | {
         "sep": sep,
@@ -89,28 +91,39 @@ def read_delimited(
     require_columns(found, struct(**dict.fromkeys(schema.names, STRING)), path)
     if stream:
         found = stream.schema(found.schema).options(**options).csv(as_pattern(path))
-    elif multi_line and _is_worth_splitting(spark, path):
-        found = _read_split(spark, path, found.columns, schema.names, sep).replace(null_token, None)
+    elif multi_line and estimated_bytes(found) > ranges.LARGEST_UNSPLIT_FILE:
+        found = _with_large_files_split(found, path, schema.names, sep, null_token)
     return found.select([F.col(f"`{field.name}`").cast(field.dataType) for field in schema])
 
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    file_system, location = stored.hadoop_location(spark, path)
-    return (
-        file_system.isFile(location)
-        and file_system.getFileStatus(location).getLen() > LARGEST_UNSPLIT_FILE
-        and not path.endswith(COMPRESSED)
-        and can_reach(stored.qualified(spark, path))
-    )
-
-
-def _read_split(
-    spark: SparkSession, path: str, header: list[str], columns: list[str], sep: str
+def _with_large_files_split(
+    found: DataFrame, path: str, names: list[str], sep: str, null_token: str
 ) -> DataFrame:
-    positions = list(map(header.index, columns))
-    layout = Layout([f"_c{position}" for position in positions], lambda _: positions, ragged=False)
-    parsed = read_in_ranges(FileTree(spark, path).listing, layout, sep)
-    return require_records(parsed).select(layout.columns).toDF(*columns)
+    """The named columns of `found`, which goes on to read only the small files below `path`."""
+    spark = found.sparkSession
+    files = spark.read.format("binaryFile").load(path).drop("content", "modificationTime")
+    has_columns_in_folder_names = files.columns != ["path", "length"]
+    if has_columns_in_folder_names or not can_reach(stored.qualified(spark, path)):
+        return found
+    can_inflate = can_reach(stored.qualified(spark, shared_folder(spark)))
+    left_to_spark = HADOOP_CODECS if can_inflate else (*HADOOP_CODECS, *CODECS)
+
+    def is_split(name: str, length: str) -> Column:
+        is_large = F.col(length) > ranges.LARGEST_UNSPLIT_FILE
+        return is_large & ~suffix_of(F.col(name)).isin(*left_to_spark)
+
+    large = files.where(is_split("path", "length")).selectExpr(
+        "xxhash64(path) AS file_id", "substring_index(path, '/', -1) AS file_name", "*"
+    )
+    is_packed = is_compressed(F.col("file_name"))
+    plain, packed = spread(large.where(~is_packed)), spread(large.where(is_packed))
+    listings = [plain, inflate(packed.files)] if packed.n_bytes else [plain]
+    layout = named_layout({f"_c{n}": name for n, name in enumerate(names)}, ragged=False)
+    parsed = (ranges.read_in_ranges(some, layout, sep) for some in listings if some.n_bytes)
+    values = [F.nullif(column, F.lit(null_token)) for column in layout.columns]
+    split = (require_records(rows).select(values).toDF(*names) for rows in parsed)
+    small = found.where(~is_split("_metadata.file_name", "_metadata.file_size"))
+    return stack([small.select([f"`{name}`" for name in names]), *split])
 
 
 def _ends_lines_with_return(spark: SparkSession, path: str) -> bool:

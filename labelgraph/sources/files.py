@@ -6,13 +6,13 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import batched
 from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,6 +69,24 @@ def leftmost(header: Cells) -> dict[str | None, int]:
     return {header[position]: position for position in sorted(header, reverse=True)}
 
 
+def named_layout(headers: Mapping[str, str], ragged: bool = True) -> Layout:
+    """Columns that every file must have, each under its header text at whatever position."""
+    texts = list(headers.values())
+
+    def find(header: Cells) -> list[int]:
+        positions = leftmost(header)
+        if missing := [text for text in texts if text not in positions]:
+            raise UnusableFile(f"missing_header: {'; '.join(missing)}")
+        return [positions[text] for text in texts]
+
+    return Layout(list(headers), find, ragged)
+
+
+def suffix_of(name: Column) -> Column:
+    """A file name from its last dot on, in lower case; empty if it has none."""
+    return F.lower(F.regexp_extract(name, r"\.[^./]*$", 0))
+
+
 class _DoctypeRefusingBuilder(ElementTree.TreeBuilder):
     def doctype(self, name, public_id, system_id):
         raise ElementTree.ParseError("a DOCTYPE is not allowed")

@@ -10,6 +10,7 @@ from labelgraph.operators.merging import SPREADSHEET_HEADERS
 from labelgraph.runtime import side_by_side
 from labelgraph.schemas import PAIR
 from labelgraph.sources.access import open_file
+from labelgraph.sources.compressed import codec_of, inflate
 from labelgraph.sources.files import (
     BYTES_COLUMNS,
     XML_ERRORS,
@@ -19,6 +20,7 @@ from labelgraph.sources.files import (
     UnusableFile,
     leftmost,
     require_records,
+    suffix_of,
 )
 from labelgraph.sources.listing import FileTree, Listing
 from labelgraph.sources.ranges import delimited_header, read_in_ranges
@@ -53,7 +55,7 @@ def read_older_lists(listing: Listing) -> DataFrame:
     out, and empty or absent values are null. A list without both id columns is rejected.
     """
     files, layout = listing.files, Layout(COLUMNS, _find_older_columns)
-    suffix = F.lower(F.regexp_extract("file_name", r"\.[^.]*$", 0))
+    suffix = suffix_of(F.col("file_name"))
     delimited = listing._replace(files=files.where(suffix.isin(*DELIMITED)))
     from_text, from_sheets = side_by_side(
         files.sparkSession,
@@ -80,16 +82,21 @@ def read_list_file(spark: SparkSession, path: str, **options) -> DataFrame:
 
     The other columns are the header's, as text; a column whose name is empty or taken is called
     `_cN` after its position. Empty values are null. A broken file raises `UnusableFile` with the
-    reason. The `options` are those of `read_sheets` or `read_in_ranges`.
+    reason. A delimited file may be compressed, if its name ends in `.gz`, `.bz2` or `.zst`. The
+    `options` are those of `read_sheets` or `read_in_ranges`.
     """
     tree, is_workbook = FileTree(spark, path), path.lower().endswith(WORKBOOK)
-    header, names = _header(tree.roots[0], is_workbook, options), ["row_no"]
+    listing, plain_path = tree.listing, tree.roots[0]
+    if codec_of(path):
+        listing = inflate(listing.files)
+        plain_path = listing.files.first().path
+    header, names = _header(plain_path, is_workbook, options), ["row_no"]
     for position, text in header.items():
         is_free = text and text.lower() not in map(str.lower, names)
         names.append(text if is_free else f"_c{position}")
     layout = Layout([f"_c{position}" for position in header], lambda _: list(header))
     if is_workbook:
-        parsed = read_sheets(tree.listing.files, layout, **options)
+        parsed = read_sheets(listing.files, layout, **options)
     else:
-        parsed = read_in_ranges(tree.listing, layout, **options)
+        parsed = read_in_ranges(listing, layout, **options)
     return require_records(parsed).select("row_no", *layout.columns).toDF(*names)

@@ -3,18 +3,24 @@
 Spark's own readers keep every file's name on the driver, and pass over empty files and names that
 start with `.` or `_`. Here each level of folders is a table whose rows are spread over tasks. They
 list those folders, which gives the level's files and the next level. The driver sees only counts.
+
+A mounted file system gives names cheaply, but wants a call for the size and time of each. So a task
+streams the names of a crowded folder and examines only the first few thousand. The others join the
+next level, where all tasks share them.
 """
 
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
-from itertools import batched
+from functools import cached_property, partial
+from itertools import batched, islice
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,8 +35,9 @@ BYTES_PER_TASK = 128 << 20
 # What opening a file costs, in bytes that could be read meanwhile.
 BYTES_PER_OPENING = 64 << 10
 ENTRIES_PER_BATCH = 10_000
+EXAMINED_PER_FOLDER = 20_000
 
-# A folder has no length.
+# A folder has no length, nor has an entry that is yet to be examined.
 ENTRY = struct(root=INT, path=STRING, length=LONG, modificationTime=TIMESTAMP)
 
 
@@ -47,20 +54,49 @@ def n_tasks(spark: SparkSession, n_pieces: int, n_bytes: int = 0) -> int:
     return max(min(n_pieces, max(by_size, spark.sparkContext.defaultParallelism)), 1)
 
 
-def _entries(root: int, path: str) -> Iterator[dict]:
-    """What lies directly in a folder. A file is its own only entry."""
+def spread(files: DataFrame) -> Listing:
+    """Files that tasks can open by their `path`, measured and dealt to as many as they need."""
+    n_files, n_bytes = files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    tasks = n_tasks(files.sparkSession, n_files, n_bytes)
+    return Listing(files.drop("content").repartition(tasks), n_bytes)
+
+
+def _leads_back(file_system: FileSystem, location: str) -> bool:
+    link = Path(location)
+    is_link = isinstance(file_system, LocalFileSystem) and link.is_symlink()
+    return is_link and any(map(link.samefile, link.parents))
+
+
+def _children(file_system: FileSystem, location: str, n_examined: int) -> Iterator[FileInfo]:
+    """What lies directly in a folder. Entries that are left unexamined pass for folders."""
+    if not isinstance(file_system, LocalFileSystem):
+        yield from file_system.get_file_info(FileSelector(location))
+        return
+    with os.scandir(location) as found:
+        paths = (entry.path for entry in found)
+        yield from map(file_system.get_file_info, islice(paths, n_examined))
+        yield from (FileInfo(path, FileType.Directory) for path in paths)
+
+
+def _entries(n_examined: int, is_given: bool, root: int, path: str) -> Iterator[dict]:
+    """The rows for what lies directly in a folder. A file is its own only entry."""
     file_system, location = locate(path)
     itself = file_system.get_file_info(location)
-    for entry in [itself] if itself.is_file else file_system.get_file_info(FileSelector(location)):
+    is_folder = itself.type == FileType.Directory and not _leads_back(file_system, location)
+    if not (is_given or is_folder or itself.is_file):
+        return
+    for entry in [itself] if itself.is_file else _children(file_system, location, n_examined):
         if entry.type in (FileType.File, FileType.Directory):
             found = path if itself.is_file else f"{path.rstrip('/')}/{entry.base_name}"
             length = entry.size if entry.is_file else None
             yield {"root": root, "path": found, "length": length, "modificationTime": entry.mtime}
 
 
-def _list_level(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_level(
+    n_examined: int, is_given: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     folders = (folder for batch in batches for folder in batch.to_pylist())
-    entries = (entry for folder in folders for entry in _entries(**folder))
+    entries = (entry for folder in folders for entry in _entries(n_examined, is_given, **folder))
     for some in batched(entries, ENTRIES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(some), to_arrow_schema(ENTRY))
 
@@ -70,7 +106,8 @@ def _walk(spark: SparkSession, roots: Sequence[str]) -> Listing:
     frontier, n_folders = spark.range(1, numPartitions=1).select(named), len(roots)
     levels, n_files, n_bytes = [], 0, 0
     while n_folders:
-        entries = frontier.repartition(n_tasks(spark, n_folders)).mapInArrow(_list_level, ENTRY)
+        list_level = partial(_list_level, EXAMINED_PER_FOLDER, not levels)
+        entries = frontier.repartition(n_tasks(spark, n_folders)).mapInArrow(list_level, ENTRY)
         sizes = F.struct(F.count_if(F.isnull("length")), F.count("length"), F.sum("length"))
         level, (n_folders, more_files, more_bytes) = materialize_measured(entries, "listing", sizes)
         levels.append(level.where("length IS NOT NULL"))
@@ -91,7 +128,8 @@ class FileTree:
     """Every file at or below some paths, hidden and empty ones included.
 
     In a store that only Spark's readers can open, these are the files that they see, with their
-    `content`. A path that does not exist is an error.
+    `content`. A path that does not exist is an error. Links are followed, unless they lead nowhere
+    or back to a folder above themselves.
     """
 
     def __init__(self, spark: SparkSession, paths: str | Sequence[str]):

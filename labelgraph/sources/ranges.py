@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import io
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched, islice
+from itertools import batched, islice, zip_longest
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -30,10 +31,11 @@ from labelgraph.runtime import materialize, materialize_measured
 from labelgraph.schemas import INT, LONG, STRING, struct
 from labelgraph.sources.access import open_file
 from labelgraph.sources.files import OK, ROWS_PER_BATCH, Cells, Layout, UnusableFile, parse_files
-from labelgraph.sources.listing import Listing, n_tasks
+from labelgraph.sources.listing import Listing, n_tasks, spread
 from labelgraph.sources.records import COMMA, OPEN_QUOTE, TAB, OpenQuote, read_records
 
 SMALLEST_RANGE, LARGEST_RANGE = 256 << 10, 16 << 20
+LARGEST_UNSPLIT_FILE = 8 << 20
 LONGEST_HEADER = 1 << 20
 
 NOTE = struct(ends_inside=BooleanType(), n_records=LONG, fault=STRING)
@@ -121,9 +123,12 @@ def _scanned(noted: DataFrame) -> DataFrame:
     )
 
 
-def _values(records: Iterable[list[str]], position: int | None) -> pa.Array:
-    wanted = slice(0) if position is None else slice(position, position + 1)
-    return pa.array(["".join(fields[wanted]) or None for fields in records], pa.string())
+def _columns(records: Sequence[list[str]], positions: Sequence[int | None]) -> Iterator[pa.Array]:
+    """The values at each of some positions, with null for those that are empty or absent."""
+    by_position, nothing = dict(enumerate(zip_longest(*records))), [None] * len(records)
+    for position in positions:
+        values = pa.array(by_position.get(position, nothing), pa.string())
+        yield pc.if_else(pc.equal(values, ""), None, values)
 
 
 def _read_range(row: dict) -> Iterator[list[pa.Array]]:
@@ -137,7 +142,7 @@ def _read_range(row: dict) -> Iterator[list[pa.Array]]:
                 if len(fields) != row["width"]:
                     raise ValueError(f"record {number} of {row['path']} has {len(fields)} fields")
             numbers, fields = zip(*some)
-            yield [pa.array(numbers, pa.int64()), *(_values(fields, at) for at in row["positions"])]
+            yield [pa.array(numbers, pa.int64()), *_columns(fields, row["positions"])]
 
 
 def _records(ranges: DataFrame, identity: list[str], layout: Layout) -> DataFrame:
@@ -218,3 +223,16 @@ def read_in_ranges(
     status = F.coalesce("fault", "status").alias("status")
     judged = heads.join(faults, "file_id", "left").select(*identity, status)
     return stack([judged, _records(sound.repartition(tasks), identity, layout)])
+
+
+def read_by_size(files: DataFrame, layout: Layout, sep: str | None = None) -> DataFrame:
+    """The rows of `read_in_ranges`, for files that have their `content` or a `path` and `length`.
+
+    Only the large ones among the latter are cut into ranges. One task each reads the others.
+    """
+    if "length" not in files.columns:
+        return read_serially(files, layout, sep)
+    at_path = F.isnull("content") if "content" in files.columns else F.lit(True)
+    is_large = (F.coalesce("length", F.lit(0)) > LARGEST_UNSPLIT_FILE) & at_path
+    whole, large = read_serially(files.where(~is_large), layout, sep), spread(files.where(is_large))
+    return stack([whole, read_in_ranges(large, layout, sep)]) if large.n_bytes else whole

@@ -1,27 +1,33 @@
 """Listing, splitting and streaming files. The broken files here are made up for the tests."""
 
 import csv
+import gzip
 import io
+import os
 import random
 import tracemalloc
-from collections import deque
+from collections import Counter, deque
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from labelgraph.operators.enrichment import Responder
+from labelgraph.operators.joins import stack
 from labelgraph.plans.lists import BuildSettings, list_build
 from labelgraph.queries import files
-from labelgraph.sources import access, delimited, listing, stored, workbooks
-from labelgraph.sources.files import Layout, UnusableFile, file_rows, record_rows
+from labelgraph.schemas import LONG, STRING, struct
+from labelgraph.sources import access, compressed, delimited, listing, ranges, stored, workbooks
+from labelgraph.sources.approvals import PMDA_HEADERS, approval_files_in, read_pmda_files
+from labelgraph.sources.files import Layout, UnusableFile, file_rows, named_layout, record_rows
 from labelgraph.sources.folders import Inputs, Outputs
 from labelgraph.sources.list_files import read_list_file
 from labelgraph.sources.listing import FileTree
 from labelgraph.sources.ranges import read_in_ranges
 from labelgraph.sources.single_file import write_single_file
 from tests.documents import label_zip, sheet_row, workbook
-from tests.support import assert_rows, column, frame, settings
+from tests.support import assert_rows, column, frame, read_rows, settings
 
 pytestmark = pytest.mark.side_by_side
 
@@ -47,6 +53,21 @@ def serial_read(text):
     return "ok", [[value or None for value in [*fields, "", ""][:3]] for fields in records]
 
 
+def quoted_rows(numbers):
+    return [(n, f'looks\n{n},like,"one"\r\n' if n % 9 else None) for n in numbers]
+
+
+def quoted_csv(numbers):
+    text = io.StringIO()
+    records = [("unwanted", "a.b", "n"), *(("x", a or "NA", n) for n, a in quoted_rows(numbers))]
+    csv.writer(text, lineterminator="\n").writerows(records)
+    return text.getvalue().encode()
+
+
+def n_busy_tasks(rows):
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
 def shared_workbook(rows, end=""):
     """A workbook that keeps every text as a shared string, the header's last."""
     texts = list(dict.fromkeys(text for row in reversed(rows) for text in row))
@@ -108,16 +129,71 @@ def test_an_input_table_in_one_large_file_is_split_and_still_checked(
     path = tmp_path / "linked_rows.tsv"
     write_single_file(Inputs(spark, sample_dir)["linked_rows"], str(path), ["row_id"])
     serial = Inputs(spark, tmp_path)["linked_rows"]
-    monkeypatch.setattr(delimited, "LARGEST_UNSPLIT_FILE", 0)
+    monkeypatch.setattr(ranges, "LARGEST_UNSPLIT_FILE", 0)
     split = Inputs(spark, tmp_path)["linked_rows"]
     assert_rows(split, serial)
-    assert split.select(F.spark_partition_id()).distinct().count() > 1
+    assert n_busy_tasks(split) > 1
     with path.open("a") as file:
         file.write("too\tfew\n")
     with pytest.raises(Exception, match="has 2 fields"):
         Inputs(spark, tmp_path)["linked_rows"].count()
 
 
+def test_each_large_file_of_a_folder_is_split_whether_compressed_or_not(
+    spark, tmp_path, monkeypatch
+):
+    contents = {
+        "small.csv": quoted_csv(range(10)),
+        "small.csv.gz": gzip.compress(quoted_csv(range(10, 20))),
+        "large 1%.csv": quoted_csv(range(20, 30_000)),
+        "large.csv.gz": gzip.compress(quoted_csv(range(30_000, 60_000))),
+        "_hidden.csv": quoted_csv(range(1000)),
+    }
+    folder, schema = write_files(tmp_path, contents), struct(n=LONG, **{"a.b": STRING})
+    monkeypatch.setattr(ranges, "LARGEST_UNSPLIT_FILE", 1000)
+    rows = delimited.read_delimited(spark, folder, schema, null_token="NA")
+    assert_rows(rows, quoted_rows(range(60_000)))
+    assert all(n_busy_tasks(rows.where(f"n >= 20 AND n DIV 30000 = {n}")) > 1 for n in (0, 1))
+    write_files(tmp_path, {"other.csv": b"n,renamed\n" + b"1,x\n" * 1000})
+    with pytest.raises(UnusableFile, match="missing_header: a.b"):
+        delimited.read_delimited(spark, folder, schema)
+
+
+def test_approval_files_give_the_same_rows_and_reasons_when_split(
+    spark, large_dir, tmp_path, monkeypatch
+):
+    published = [row for row in read_rows(large_dir, "approval_files") if row["source"] == "PMDA"]
+    contents = {f"{row['file_id']}.csv": row["content"] for row in published}
+    header = ",".join(PMDA_HEADERS.values())
+    contents["all.csv"] = (header + '\nsalt,"one\ntwo,three"' * 50_000).encode()
+    contents["cut.csv"] = contents["all.csv"][:-1]
+    listed = approval_files_in(spark, write_files(tmp_path, contents), "PMDA")
+    mixed = stack([Inputs(spark, large_dir)["approval_files"], listed])
+    serial = read_pmda_files(mixed)
+    lengths = sorted(map(len, contents.values()))
+    monkeypatch.setattr(ranges, "LARGEST_UNSPLIT_FILE", lengths[len(lengths) // 4])
+    split = read_pmda_files(mixed)
+    assert split.columns == serial.columns and len(set(column(serial, "status"))) > 2
+    assert_rows(split, serial)
+    parsed = ranges.read_by_size(listed, named_layout(PMDA_HEADERS), ",")
+    assert n_busy_tasks(record_rows(parsed).where("file_name = 'all.csv'")) > 1
+
+
+@pytest.mark.parametrize("suffix", compressed.CODECS)
+def test_a_compressed_list_is_inflated_once_and_read_by_many_tasks(spark, tmp_path, suffix):
+    plain, packed = quoted_csv(range(30_000)), b""
+    for half in (plain[:500_001], plain[500_001:]):
+        with pa.output_stream(tmp_path / f"half{suffix}") as stream:
+            stream.write(half)
+        packed += (tmp_path / f"half{suffix}").read_bytes()
+    folder = write_files(tmp_path, {f"list.csv{suffix}": packed, f"cut{suffix}": packed[:-20]})
+    read = files.read_list(spark, f"{folder}/list.csv{suffix}")
+    assert_rows(read, [(n + 1, "x", a or "NA", str(n)) for n, a in quoted_rows(range(30_000))])
+    assert n_busy_tasks(read) > 1
+    with pytest.raises(UnusableFile, match="bad_compression"):
+        files.read_list(spark, f"{folder}/cut{suffix}")
+
+
 def test_the_file_has_only_needed_quotes_and_replaces_another_only_when_whole(spark, tmp_path):
     path = tmp_path / "list.csv"
     rows = frame(spark, "n int, `a.b` string", (2, ' \\ "x" '), (1, None), (3, "c\rd"), (4, "e\tf"))
@@ -224,6 +300,39 @@ def test_executors_list_a_deep_tree_with_its_hidden_and_empty_files(spark, tmp_p
     assert tree.stamp() != before
 
 
+@pytest.mark.parametrize("n_examined", [0, 25, 1000])
+def test_a_crowded_folder_is_shared_out_and_odd_links_are_passed_over(
+    spark, tmp_path, monkeypatch, n_examined
+):
+    contents = {f"{n}.zip": b"x" * (n % 3) for n in range(200)}
+    contents |= {f"sub{n}/inner": b"inner" for n in range(20)}
+    folder = write_files(tmp_path, contents)
+    links = {"nowhere": "missing", "sub0/back": "..", "same": "2.zip", "twin": "sub1"}
+    for name, target in links.items():
+        Path(folder, name).symlink_to(target)
+    os.mkfifo(tmp_path / "pipe")
+    monkeypatch.setattr(listing, "EXAMINED_PER_FOLDER", n_examined)
+    found = FileTree(spark, folder).listing
+    lengths = {name: len(data) for name, data in contents.items()} | {"same": 2, "twin/inner": 5}
+    assert_rows(
+        found.files.select("path", "length", F.unix_seconds("received_at")),
+        [
+            (f"file:{folder}/{name}", length, int(Path(folder, name).stat().st_mtime))
+            for name, length in lengths.items()
+        ],
+    )
+    assert found.n_bytes == sum(lengths.values())
+
+
+def test_one_task_examines_few_entries_of_a_folder_and_holds_none(tmp_path):
+    folder = write_files(tmp_path, {f"{n}.zip": b"" for n in range(3000)})
+    tracemalloc.start()
+    examined = Counter(row["length"] == 0 for row in listing._entries(9, True, 0, f"file:{folder}"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert examined == {True: 9, False: 2991} and peak < 50_000
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="FileNotFoundError"):
         files.label_folder_inventory(spark, f"{tmp_path}/missing")
