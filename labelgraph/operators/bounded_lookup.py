@@ -4,6 +4,9 @@ A synonym of s words that holds a name's m words scores exactly m / s, and its e
 least the difference in length. So a word's synonyms, shortest first, come in the order of the best
 that they can achieve. Each name first meets only the head of its rarest word's list. If k concepts
 then beat the best that the next synonym could be, the name is done; only the others read on.
+
+Under prefix search, equal synonyms outrank those that start with the name, and these outrank all
+others. So the three kinds are sought one after another, each for the names still short of k.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labelgraph.functions.text import word_set
 from labelgraph.operators import lookup
-from labelgraph.operators.joins import attach
+from labelgraph.operators.joins import attach, stack
 from labelgraph.operators.lookup import SYNONYM, WORD
 from labelgraph.operators.ordering import first_row, top_rows
 from labelgraph.runtime import materialize, materialize_measured
@@ -36,6 +39,12 @@ def _with_rarest_word(names: DataFrame, heads: DataFrame) -> DataFrame:
     return first_row(counted, NAME, ["count", "word"]).dropna().drop("count")
 
 
+def _short_of(k: int, names: DataFrame, matches: DataFrame) -> DataFrame:
+    """The names that have fewer than `k` different concepts among some matches."""
+    counts = matches.select(*NAME, "curie").distinct().groupBy(NAME).count()
+    return names.select(NAME).join(counts.where(F.col("count") >= k), NAME, "left_anti")
+
+
 def _unfinished(matches: DataFrame, unread: DataFrame, k: int) -> DataFrame:
     """The names for which fewer than `k` concepts beat all synonyms from the `unread` one on."""
     own_words = F.size(word_set("name"))
@@ -46,25 +55,54 @@ def _unfinished(matches: DataFrame, unread: DataFrame, k: int) -> DataFrame:
         F.coalesce(surplus, F.lit(0)).alias("least_distance"),
     )
     beats = F.expr("score > best_score OR score = best_score AND distance < least_distance")
-    ahead = attach(matches, bounds, NAME, "inner").where(beats).select(*NAME, "curie").distinct()
-    done = ahead.groupBy(NAME).count().where(F.col("count") >= k)
-    return bounds.select(NAME).join(done, NAME, "left_anti")
-
-
-def bounded_matches(names: DataFrame, lexicon: DataFrame, k: int) -> DataFrame:
-    """Enough of the rows of `lookup.match_concepts` to rank each name's best `k` concepts."""
-    synonyms = materialize(lookup.searchable(lexicon).select(SYNONYM).distinct(), "synonyms")
-    head_length = HEAD_PER_CANDIDATE * k
-    heads = materialize(_heads(synonyms, head_length + 1), "heads")
-    met = attach(materialize(_with_rarest_word(names, heads), "names"), heads, WORD, "inner")
-    holds_name = F.size(F.array_except(word_set("name"), word_set("synonym"))) == 0
-    longer = met.where((F.col("rank") <= head_length) & holds_name).select(*NAME, "synonym")
-    shorter = lookup.word_matches(names, synonyms, contained=~F.col("is_name"))
-    first = materialize(lookup.score_matches(shorter.union(longer), lexicon, k), "matches")
-    unfinished, n_unfinished = materialize_measured(
-        _unfinished(first, met.where(F.col("rank") > head_length), k), "unfinished", F.count("*")
-    )
-    if n_unfinished == 0:
-        return first
-    further = lookup.word_matches(unfinished, synonyms, contained=F.col("is_name"))
-    return first.union(lookup.score_matches(further, lexicon, k))
+    return _short_of(k, bounds, attach(matches, bounds, NAME, "inner").where(beats))
+
+
+class SynonymIndex:
+    """A lexicon's stored synonyms and the head of each word's list, for any number of searches.
+
+    The heads are long enough for most searches of up to `k` candidates to end in them. A search
+    for more is just as exact, but reads on more often.
+    """
+
+    def __init__(self, lexicon: DataFrame, k: int):
+        self._lexicon, self._head_length = lexicon, HEAD_PER_CANDIDATE * k
+        synonyms = lookup.searchable(lexicon).select(SYNONYM).distinct()
+        self._synonyms = materialize(synonyms, "synonyms")
+        self._heads = materialize(_heads(self._synonyms, self._head_length + 1), "heads")
+
+    def _equal(self, names: DataFrame) -> DataFrame:
+        return names.withColumn("synonym", F.col("name")).join(self._synonyms, SYNONYM, "left_semi")
+
+    def _started(self, names: DataFrame) -> DataFrame:
+        return lookup.prefix_matches(names, self._synonyms, whole_words=True)
+
+    def _by_words(self, names: DataFrame, k: int) -> DataFrame:
+        followed = materialize(_with_rarest_word(names, self._heads), "names")
+        met = attach(followed, self._heads, WORD, "inner")
+        in_head = F.col("rank") <= self._head_length
+        holds_name = F.size(F.array_except(word_set("name"), word_set("synonym"))) == 0
+        longer = met.where(in_head & holds_name).select(*NAME, "synonym")
+        shorter = lookup.word_matches(names, self._synonyms, contained=~F.col("is_name"))
+        scored = lookup.score_matches(shorter.union(longer), self._lexicon, k)
+        first = materialize(scored, "matches")
+        unfinished, n_unfinished = materialize_measured(
+            _unfinished(first, met.where(~in_head), k), "unfinished", F.count("*")
+        )
+        if n_unfinished == 0:
+            return first
+        further = lookup.word_matches(unfinished, self._synonyms, contained=F.col("is_name"))
+        return first.union(lookup.score_matches(further, self._lexicon, k))
+
+    def matches(self, names: DataFrame, k: int, prefix: bool = False) -> DataFrame:
+        """Enough of the rows of `lookup.match_concepts` to rank each name's best `k` concepts."""
+        names, found = materialize(names.select(NAME), "names"), []
+        for find in (self._equal, self._started) if prefix else ():
+            scored = lookup.score_matches(find(names), self._lexicon, k)
+            found.append(materialize(scored, "matches"))
+            names = materialize(_short_of(k, names, stack(found)), "names")
+        return stack([self._by_words(names, k), *found])
+
+    def candidates(self, names: DataFrame, k: int, prefix: bool = False) -> DataFrame:
+        """The rows of `lookup.lookup_candidates`."""
+        return lookup.rank_concepts(self.matches(names, k, prefix), k, prefix)

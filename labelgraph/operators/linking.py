@@ -9,7 +9,7 @@ from labelgraph.functions import ColumnOrName, as_column
 from labelgraph.functions.identifiers import pair_key
 from labelgraph.functions.replies import parse_verdict
 from labelgraph.functions.text import clean_name, strip_ascii
-from labelgraph.operators import lookup, questions
+from labelgraph.operators import lookup, questions, search
 from labelgraph.operators.counts import stage_yield
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.identifiers import normalize_ids
@@ -44,7 +44,7 @@ def resolve_concepts(
 def link_top_hits(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Give `drug_name` and `disease_name` their first hits, unchecked; null where there is none."""
     names = lookup.distinct_names(rows, drug="drug_name", disease="disease_name")
-    hits = materialize(lookup.lookup_candidates(names, lexicon, k=1), "hits")
+    hits = materialize(search.candidates(names, lexicon, k=1), "hits")
     for end in ENTITY_TYPES:
         rows = resolve_concepts(rows, f"{end}_name", end, hits, keep_unresolved=True)
     return rows
@@ -62,7 +62,7 @@ def repair_unresolved(
     is_broken = has_failed[DRUG] | has_failed[DISEASE]
     broken, sound = rows.where(is_broken), rows.where(~is_broken)
     names = lookup.distinct_names(broken, **retried)
-    hits = materialize(lookup.lookup_candidates(names, lexicon, k=1, prefix=True), "hits")
+    hits = materialize(search.candidates(names, lexicon, k=1, prefix=True), "hits")
     for end, name in retried.items():
         resolved = resolve_concepts(broken, name, end, hits, keep_unresolved=True, into="hit")
         repairs = {
@@ -111,8 +111,8 @@ def verify_links(hits: DataFrame, model: Responder) -> DataFrame:
     return judged.fillna(False, "verified")
 
 
-def _of_doubted_names(rows: DataFrame, links: DataFrame) -> DataFrame:
-    return attach(rows, links.where("NOT verified").select(*NAME), NAME, "left_semi")
+def _doubted_names(links: DataFrame) -> DataFrame:
+    return links.where("NOT verified").select(*NAME)
 
 
 def rerank_links(links: DataFrame, candidates: DataFrame, model: Responder) -> DataFrame:
@@ -120,7 +120,7 @@ def rerank_links(links: DataFrame, candidates: DataFrame, model: Responder) -> D
 
     Only unverified names get a menu. A reply that is not a candidate counts as no choice.
     """
-    menus = lookup.format_candidates(_of_doubted_names(candidates, links))
+    menus = lookup.format_candidates(attach(candidates, _doubted_names(links), NAME, "left_semi"))
     replies = model.ask(menus, questions.by_entity_type("choose", "name"))
     pick = strip_ascii("answer")
     picks = replies.where(F.array_contains("curies", pick)).select(*NAME, pick.alias("pick"))
@@ -144,18 +144,18 @@ def link_entities(
     equivalences: DataFrame,
     model: Responder,
     k: int = lookup.MAX_CANDIDATES,
+    bounded: bool | None = None,
 ) -> DataFrame:
     """Link distinct cleaned names to preferred identifiers, one row per name.
 
     The first hit under prefix search is kept if the model verifies it. Otherwise the model
     chooses among `k` candidates found without prefix search. The choice is then normalized.
+    Whether the searches are `bounded`, by default in a large lexicon, changes only the work.
     """
-    matches = materialize(lookup.match_concepts(names.select(NAME), lexicon, k, True), "matches")
-    hits = lookup.rank_concepts(matches, k=1, prefix=True)
+    hits, candidates_of = search.search_for_linking(names.select(NAME), lexicon, k, bounded)
     first = hits.selectExpr(*NAME, "curie AS first_id", "label AS first_label")
     verified = materialize(verify_links(names.join(first, NAME, "left"), model), "verified")
-    candidates = lookup.rank_concepts(_of_doubted_names(matches, verified), k)
-    chosen = rerank_links(verified, candidates, model)
+    chosen = rerank_links(verified, candidates_of(_doubted_names(verified)), model)
     normalized = normalize_ids(chosen, "chosen_id", equivalences, "final_id", "final_label")
     return with_link_status(normalized)
 

@@ -88,16 +88,18 @@ def word_matches(
     )
 
 
-def prefix_matches(names: DataFrame, synonyms: DataFrame) -> DataFrame:
+def prefix_matches(names: DataFrame, synonyms: DataFrame, whole_words: bool = False) -> DataFrame:
     """The `name, synonym` pairs in which the name is a start of the synonym that ends mid-word.
 
     Each such start is looked up among the names, so nothing is compared in vain and the work
     grows with the lexicon's length. A start travels as two hashes, and texts are fetched and
-    checked only for the hits. Starts made of whole words are among the word matches.
+    checked only for the hits. Starts made of `whole_words` are among the word matches, so they are
+    left out unless asked for.
     """
     keyed = synonyms.withColumn("synonym_key", F.xxhash64(*SYNONYM))
     cuts = keyed.selectExpr("*", "explode(sequence(1, length(synonym) - 1)) AS cut")
-    starts = cuts.where("NOT contains(substr(synonym, cut, 2), ' ')").selectExpr(
+    around_cut = F.substr("synonym", "cut", F.lit(1 if whole_words else 2))
+    starts = cuts.where(~around_cut.contains(" ")).selectExpr(
         "xxhash64(left(synonym, cut), entity_type) AS start_key", "synonym_key"
     )
     wanted = names.withColumn("start_key", F.xxhash64(*BY_NAME))
@@ -172,12 +174,6 @@ def lookup_candidates(
     return rank_concepts(match_concepts(names, lexicon, k, prefix), k, prefix)
 
 
-def resolve_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Every name with its first hit under prefix search, or with nulls."""
-    hits = lookup_candidates(names, lexicon, k=1, prefix=True)
-    return names.join(hits.drop("rank", "score"), NAME, "left")
-
-
 def format_candidates(candidates: DataFrame) -> DataFrame:
     """Per name, the numbered `menu` that a model chooses from, and its entries for audits."""
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelgraph.functions.identifiers import is_curie
-from labelgraph.operators import identifiers, linking, lookup, mentions, services, spelling
-from labelgraph.operators.bounded_lookup import bounded_matches
+from labelgraph.operators import identifiers, linking, lookup, mentions, search, services, spelling
 from labelgraph.operators.call_log import latest_answers
 from labelgraph.operators.calling import Backend, CallPolicy
 from labelgraph.operators.enrichment import Responder
@@ -25,9 +24,10 @@ def _names(inputs: Inputs) -> DataFrame:
     return mentions.names_to_link(inputs["passages"], inputs["replies"])
 
 
-def _links(inputs: Inputs, model: Responder | None = None) -> DataFrame:
+def _links(inputs: Inputs, model: Responder | None = None, **options) -> DataFrame:
     model = model or Responder(inputs["replies"])
-    return linking.link_entities(_names(inputs), inputs["lexicon"], inputs["equivalences"], model)
+    tables = inputs["lexicon"], inputs["equivalences"]
+    return linking.link_entities(_names(inputs), *tables, model, **options)
 
 
 def lookup_candidates(
@@ -35,7 +35,7 @@ def lookup_candidates(
 ) -> DataFrame:
     """Rank up to `k` candidate identifiers for every drug and disease name."""
     inputs = Inputs(spark, data_dir)
-    return lookup.lookup_candidates(_names(inputs), inputs["lexicon"], k).drop("match_kind")
+    return search.candidates(_names(inputs), inputs["lexicon"], k).drop("match_kind")
 
 
 def bounded_candidates(
@@ -43,14 +43,18 @@ def bounded_candidates(
 ) -> DataFrame:
     """`lookup_candidates` with early stopping, for a lexicon with very common words."""
     inputs = Inputs(spark, data_dir)
-    names = materialize(_names(inputs), "names")
-    return lookup.rank_concepts(bounded_matches(names, inputs["lexicon"], k), k).drop("match_kind")
+    return search.candidates(_names(inputs), inputs["lexicon"], k, bounded=True).drop("match_kind")
+
+
+def bounded_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`link_entities` with early stopping, which ranks many candidates only for doubted names."""
+    return _links(Inputs(spark, data_dir), bounded=True)
 
 
 def resolve_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every name its first hit under prefix search, where the last word may be incomplete."""
     inputs = Inputs(spark, data_dir)
-    return lookup.resolve_names(_names(inputs), inputs["lexicon"])
+    return search.resolve_names(_names(inputs), inputs["lexicon"])
 
 
 def candidate_menus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +70,7 @@ def prefer_namespace(
     names = lookup.distinct_names(inputs["passages"], drug="drug_name")
     drugs = inputs["lexicon"].where(F.col("entity_type") == DRUG)
     return (
-        lookup.prefer_namespace(lookup.lookup_candidates(names, drugs, k), namespace)
+        lookup.prefer_namespace(search.candidates(names, drugs, k), namespace)
         .drop("entity_type")
     )
 

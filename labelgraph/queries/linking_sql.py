@@ -86,6 +86,8 @@ LEFT JOIN (FROM {candidates(NAMES, prefix=True)} WHERE rank = 1) USING (entity_t
 
 LINK_ENTITIES = f"SELECT * FROM {links(NAMES)}"
 
+BOUNDED_LINKS = LINK_ENTITIES
+
 LINK_YIELD = f"""
 SELECT entity_type, count(*) AS n_names, count(*) FILTER (status = 'ok') AS n_ok,
     count(*) FILTER (status = 'no_candidate') AS n_no_candidate,

@@ -6,8 +6,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from labelgraph.operators import dictionary, linking, lookup, spelling
-from labelgraph.operators.bounded_lookup import bounded_matches
+from labelgraph.operators import dictionary, linking, lookup, search, spelling
+from labelgraph.operators.bounded_lookup import SynonymIndex
+from labelgraph.queries import builds
 from labelgraph.queries import linking as jobs
 from labelgraph.sources.folders import Outputs
 from tests.support import (
@@ -49,7 +50,8 @@ def test_slicing_common_words_loses_no_match(spark):
     assert_rows(matches.distinct(), expected)
 
 
-def test_stopping_early_scores_far_fewer_pairs_and_changes_no_candidate(spark):
+@pytest.mark.parametrize(("k", "prefix"), [(3, False), (1, True), (3, True), (8, True)])
+def test_stopping_early_scores_far_fewer_pairs_and_changes_no_candidate(spark, k, prefix):
     chance, common = random.Random(5), ["syndrome", "type", "of", "acute"]
 
     def phrase(n_common, n_rare):
@@ -59,11 +61,24 @@ def test_stopping_early_scores_far_fewer_pairs_and_changes_no_candidate(spark):
 
     entries = [(f"D:{n % 900}", phrase(1 + n % 3, n % 50 and 1 + n % 2)) for n in range(3000)]
     known = lexicon(spark, *entries, *(("D:1", f"one {n}") for n in range(9)), ("D:2", "one a b"))
-    names = diseases(spark, *{phrase(1 + n % 4, n % 5 == 0) for n in range(99)}, "one", "of none")
-    bounded, everything = bounded_matches(names, known, 3), lookup.match_concepts(names, known, 3)
-    assert_rows(lookup.rank_concepts(bounded, 3), lookup.rank_concepts(everything, 3))
+    whole = sorted({phrase(1 + n % 4, n % 5 == 0) for n in range(99)})
+    names = diseases(spark, *{*whole, *(name[:-1].strip() for name in whole), "one", "of none"})
+    bounded = SynonymIndex(known, 3).matches(names, k, prefix)
+    everything = lookup.match_concepts(names, known, k, prefix)
+    assert_rows(*(lookup.rank_concepts(rows, k, prefix) for rows in (bounded, everything)))
     few, many = (rows.where("name = 'syndrome'").count() for rows in (bounded, everything))
-    assert 0 < few < many / 30
+    # The index was made for three candidates, so a search for more saves less.
+    assert 0 < few < many / (30 if k <= 3 else 2)
+
+
+def test_a_build_over_a_large_lexicon_stops_early_and_gives_the_same_pairs(
+    spark, tiny_dir, monkeypatch
+):
+    expected = builds.pmda_indications(spark, tiny_dir).toArrow()
+    monkeypatch.setattr(search, "LARGEST_ONE_PASS_LEXICON", 0)
+    monkeypatch.delattr(lookup, "match_concepts")
+    assert len(expected) > 0
+    assert_rows(builds.pmda_indications(spark, tiny_dir), expected)
 
 
 def test_prefix_search_puts_equal_then_started_then_contained_names_first(spark):
