@@ -5,7 +5,8 @@ every subtree is one interval of positions. A term's label is its own interval a
 subtrees that it reaches by other links. So a chain of any length has one interval per term, where
 its closure has a row per pair. Labels grow only with how tangled the other links are.
 
-All passes double the distance that they cover, so their number is logarithmic in the depth.
+All passes double the distance that they cover, so their number is logarithmic in the depth. A term's
+intervals are swept in blocks of positions, so many tasks share those of a hub.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from labelgraph.operators.ordering import totals_before
 from labelgraph.runtime import materialize, materialize_measured
 from labelgraph.schemas import PAIR
 
+POSITIONS_PER_BLOCK = 1 << 18
+
 
 class Labels(NamedTuple):
     """The `position` of each `id`, and for each position the intervals from `first` to `last`.
@@ -60,8 +63,8 @@ def _subtree_sizes(forest: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         )
 
 
-def _subtrees(sizes: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
-    """The `first` and `last` position below each `node`, in preorder."""
+def _subtrees(sizes: DataFrame, jumps: Sequence[DataFrame]) -> tuple[DataFrame, int]:
+    """The `first` and `last` position below each `node`, in preorder from 1, and how many exist."""
     lined_up = totals_before(sizes, ["parent", "node"], before=F.col("size"))
     family = F.struct("parent").alias("family")
     eldest = lined_up.groupBy(family).agg(F.min("before").alias("eldest"))
@@ -75,53 +78,80 @@ def _subtrees(sizes: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
         rows = rows.join(gains, "node", "left").selectExpr(
             "node", "size", "first + coalesce(gain, 0) AS first"
         )
-    return materialize(rows.selectExpr("node", "first", "first + size - 1 AS last"), "subtrees")
+    subtrees = rows.selectExpr("node", "first", "first + size - 1 AS last")
+    return materialize_measured(subtrees, "subtrees", F.count("*"))
+
+
+class _Blocks(NamedTuple):
+    """All positions, cut into stretches of one `size`."""
+
+    size: int
+    n_positions: int
+
+    def of(self, intervals: DataFrame) -> DataFrame:
+        """Add the `block` in which each interval begins."""
+        return intervals.withColumn("block", F.expr(f"first DIV {self.size}"))
 
 
-def _covered_so_far() -> Column:
-    earlier = Window.partitionBy("node").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+def _covered_before(order: str, *within: str) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.max("last").over(earlier), F.lit(-1))
 
 
-def _outermost(reached: DataFrame) -> tuple[DataFrame, int | None]:
-    """Store the subtrees that lie in no other of their node, and count the positions they cover."""
-    kept = reached.withColumn("covered", _covered_so_far()).where("last > covered").drop("covered")
+def _outermost(reached: DataFrame, blocks: _Blocks) -> tuple[DataFrame, int | None]:
+    """Store the subtrees that lie in no other of their node, and count the positions they cover.
+
+    Each block of a node is swept alone, and hands only its furthest end on to the later ones.
+    """
+    rows = blocks.of(reached)
+    if blocks.n_positions >= blocks.size:
+        ends = rows.groupBy("node", "block").agg(F.max("last").alias("last"))
+        carried = ends.withColumn("carried", _covered_before("block", "node")).drop("last")
+        rows = rows.join(carried, ["node", "block"]).where("last > carried")
+    swept = rows.withColumn("covered", _covered_before("first", "node", "block"))
+    kept = swept.where("last > covered").select(reached.columns)
     return materialize_measured(kept, "reached", F.expr("sum(last - first + 1)"))
 
 
-def _reached(links: DataFrame, subtrees: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
+def _reached(
+    links: DataFrame, subtrees: DataFrame, jumps: Sequence[DataFrame], blocks: _Blocks
+) -> DataFrame:
     """The `top` of each outermost subtree that a `node` reaches.
 
     Links that leave a subtree are first handed up the forest, and then joined to each other.
     """
     tops = links.union(subtrees.select("node", "node")).toDF("node", "top")
-    reached, covered = _outermost(attach(tops, subtrees, {"top": "node"}, "inner"))
+    reached, covered = _outermost(attach(tops, subtrees, {"top": "node"}, "inner"), blocks)
     for jump in jumps:
         lifted = attach(reached.where("node != top"), jump, ["node"], "inner")
         lifted = lifted.select("up", "top", "first", "last").distinct()
-        reached, covered = _outermost(reached.union(lifted))
+        reached, covered = _outermost(reached.union(lifted), blocks)
     before = None
     while covered != before:
         before, exits = covered, reached.where("node != top")
         heads = exits.selectExpr("node", "top AS via")
         tails = exits.withColumnRenamed("node", "via")
         onward = salted_join(heads, tails, "via", spread_by="node").drop("via").distinct()
-        reached, covered = _outermost(reached.union(onward))
+        reached, covered = _outermost(reached.union(onward), blocks)
     return reached
 
 
-def interval_labels(condensed: Condensed) -> Labels:
-    """Label every term of a graph whose cycles have been collapsed."""
+def interval_labels(condensed: Condensed, block_size: int = POSITIONS_PER_BLOCK) -> Labels:
+    """Label every term of a graph whose cycles have been collapsed.
+
+    A term's neighbouring subtrees become one interval if they begin in the same block.
+    """
     sizes, jumps = _subtree_sizes(_forest(condensed))
-    subtrees = _subtrees(sizes, jumps)
+    subtrees, n_positions = _subtrees(sizes, jumps)
+    blocks = _Blocks(block_size, n_positions)
     positions = subtrees.selectExpr("node", "first AS position")
-    begins = (F.col("first") > _covered_so_far() + 1).cast("int")
-    stretch = F.sum("begins").over(Window.partitionBy("node").orderBy("first"))
+    begins = (F.col("first") > _covered_before("first", "node", "block") + 1).cast("int")
+    stretch = F.sum("begins").over(Window.partitionBy("node", "block").orderBy("first"))
     intervals = (
-        _reached(condensed.links, subtrees, jumps)
+        blocks.of(_reached(condensed.links, subtrees, jumps, blocks))
         .withColumn("begins", begins)
         .withColumn("stretch", stretch)
-        .groupBy("node", "stretch")
+        .groupBy("node", "block", "stretch")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
     return Labels(

@@ -115,6 +115,18 @@ def test_a_chain_with_shortcuts_from_its_top_has_one_interval_per_term(spark):
     assert_rows(labels.intervals, [(n, n, 500) for n in range(1, 501)])
 
 
+def test_a_hub_s_intervals_are_swept_in_blocks_and_hold_just_its_subclasses(spark):
+    pairs = [(str(parent), str(child)) for parent, child in tangle(4)]
+    pairs += [("hub", child) for child in sorted({child for _, child in pairs})[::3]]
+    labels = reachability.interval_labels(cycles.condense(links(spark, pairs)), block_size=7)
+    above, below = labels.positions.toDF("above", "position"), labels.positions.toDF("below", "at")
+    held = labels.intervals.selectExpr("position", "explode(sequence(first, last)) AS at")
+    assert_rows(
+        held.join(above, "position").join(below, "at").select("above", "below"),
+        [(term, other) for term, reached in reach_of(pairs).items() for other in reached],
+    )
+
+
 def test_a_range_join_and_running_totals_match_plain_loops(spark):
     chance = random.Random(3)
     starts = (chance.randint(-300, 300) for _ in range(150))
