@@ -16,7 +16,9 @@ JOBS = (
     queries.toxicity_scores,
     queries.duplicate_groups,
     queries.fingerprint_groups,
+    queries.fingerprint_representatives,
     queries.collapsed_documents,
+    queries.unlooped_documents,
     queries.benchmark_overlap,
     queries.language_model_scores,
     queries.nearest_embeddings,

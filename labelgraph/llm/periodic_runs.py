@@ -11,6 +11,9 @@ A task indexes a few megabytes of whole texts at a time, and nothing is shuffled
 
 from __future__ import annotations
 
+import re
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +26,7 @@ from labelgraph.llm.suffix_array import SuffixArray
 
 MIN_WORDS = 12
 FOUND = "runs array<struct<start: long, length: long, period: long>>, collapsed string"
+SPACE_AND_WORD = re.compile(r"[ \t-\r]*[^ \t-\r]*")
 
 
 def branching_squares(index: SuffixArray) -> np.ndarray:
@@ -99,6 +103,31 @@ def find_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     return unpacked(found.select("row", "found.*"), "runs", "collapsed")
 
 
+def _cut_repeats(text: str, runs: list[dict]) -> str:
+    words = SPACE_AND_WORD.findall(text)
+    kept = np.ones(len(words), bool)
+    for run in runs:
+        kept[run["start"] + run["period"] : run["start"] + run["length"]] = False
+    return "".join(compress(words, kept))
+
+
+def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Cut every run in each row's `text` down to its first period, keeping the rest of the layout.
+
+    The words are those of `collapsed`. A dropped word takes the white space before it along, so
+    paragraphs and indentation survive. Texts without runs, null and blank ones too, stay byte for
+    byte. Long texts, repeated rows, other columns and empty tables fare as in `find_periodic_runs`.
+    """
+
+    def shorten(texts):
+        runs = runs_of_texts(texts, min_words).field("runs").to_pylist()
+        cut = (_cut_repeats(text.as_py(), own) if own else None for text, own in zip(texts, runs))
+        return pa.array(cut, pa.string())
+
+    shortened = F.arrow_udf(shorten, "string")(F.make_valid_utf8("text"))
+    return in_small_batches(docs).withColumn("text", F.coalesce(shortened, "text"))
+
+
 def longest_run(runs: Column) -> Column:
     """The run of the most words, the first listed among equals; null if there is none."""
     lengths = runs["length"]

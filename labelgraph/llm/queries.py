@@ -171,12 +171,22 @@ def collapsed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.withColumn("text", text).drop("collapsed")
 
 
+def unlooped_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents with every loop cut to one period, and their lines and paragraphs intact."""
+    return periodic_runs.remove_repeats(read(spark, sf_dir, "documents"))
+
+
 def fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, and its group by links of at most three bits."""
     groups = simhash.simhash_groups(read(spark, sf_dir, "documents"))
     return groups.withColumn("fingerprint", simhash.as_hex(F.col("fingerprint")))
 
 
+def fingerprint_representatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole first document of every group of `fingerprint_groups`."""
+    return simhash.drop_fingerprint_duplicates(read(spark, sf_dir, "documents"))
+
+
 def _linked_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None) -> DataFrame:
     files = (packing.tokenizer_file(name, tokenizer_dir) for name in (TOKENIZER, SECOND_TOKENIZER))
     aligned = alignment.align_tokens(read(spark, sf_dir, "documents"), *files)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from labelgraph.llm import arrays
 from labelgraph.llm.components import connected_components
-from labelgraph.llm.frames import in_small_batches
+from labelgraph.llm.frames import in_small_batches, row_key, without
 from labelgraph.llm.pivots import PivotSearch, links_within_radius
 from labelgraph.operators.joins import attach
 from labelgraph.runtime import materialize
@@ -84,6 +84,12 @@ def group_fingerprints(signed: DataFrame, search: PivotSearch = PivotSearch()) -
     return attach(signed, named, ["fingerprint"])
 
 
+def _signed(docs: DataFrame, shingle_words: int, *others: Column) -> DataFrame:
+    sign = F.arrow_udf(lambda texts: fingerprints(texts, shingle_words), "long")
+    signed = in_small_batches(docs).select("doc_id", sign("text").alias("fingerprint"), *others)
+    return materialize(signed, "fingerprints")
+
+
 def simhash_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, search: PivotSearch = PivotSearch()
 ) -> DataFrame:
@@ -99,6 +105,16 @@ def simhash_groups(
     but names it, as null, only if no member has an id. An empty table gives an empty one, and other
     columns are ignored.
     """
-    sign = F.arrow_udf(lambda texts: fingerprints(texts, shingle_words), "long")
-    signed = in_small_batches(docs).select("doc_id", sign("text").alias("fingerprint"))
-    return group_fingerprints(materialize(signed, "fingerprints"), search)
+    return group_fingerprints(_signed(docs, shingle_words), search)
+
+
+def drop_fingerprint_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, search: PivotSearch = PivotSearch()
+) -> DataFrame:
+    """The rows whose `doc_id` names their group in `simhash_groups`, with all their columns.
+
+    Null and blank texts are one group, and long texts count whole. Rows that share that id within
+    the group all stay, as do all of a group without any id. An empty table gives an empty one.
+    """
+    groups = group_fingerprints(_signed(docs, shingle_words, row_key()), search)
+    return without(docs, groups.where("doc_id IS DISTINCT FROM component_id"))

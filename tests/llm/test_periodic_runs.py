@@ -139,5 +139,25 @@ def test_odd_rows_all_stay_and_very_long_texts_are_searched_whole(spark):
     )
 
 
+def test_removing_repeats_keeps_the_layout_and_all_odd_rows(spark):
+    looping = " Title\n\n" + "\tsay it  again\n" * 200_000 + "\nThe end \n"
+    rows = [(1, None), (1, None), (None, ""), (2, " \n"), (3, "no  loop\nhere ")]
+    docs = with_clashing_columns(documents(spark, *rows, (4, looping)))
+    expected = documents(spark, *rows, (4, " Title\n\n\tsay it  again\n\nThe end \n"))
+    assert_rows(periodic_runs.remove_repeats(docs), with_clashing_columns(expected))
+
+
+def test_removing_repeats_leaves_the_words_that_brute_force_keeps(spark, tiny_dir):
+    nested = documents(spark, (-1, fibonacci_text(500).replace("b ", "b\n")))
+    shortened = dicts(queries.unlooped_documents(spark, tiny_dir))
+    shortened += dicts(periodic_runs.remove_repeats(nested))
+    given = read(tiny_dir, "documents").to_pylist() + dicts(nested)
+    assert_rows(
+        [(doc["doc_id"], b" ".join(doc["text"].encode().split()).decode()) for doc in shortened],
+        [(doc["doc_id"], plain_result(doc["text"])[1]) for doc in given],
+    )
+
+
 def test_no_documents_give_no_rows(spark):
     assert queries.summarize_runs(documents(spark)).collect() == []
+    assert periodic_runs.remove_repeats(documents(spark)).collect() == []

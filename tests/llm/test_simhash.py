@@ -109,7 +109,21 @@ def test_odd_rows_are_grouped_by_their_whole_texts(spark):
     assert_rows(groups.withColumn("fingerprint", as_hex), plain_groups(rows))
 
 
+def test_only_the_rows_that_name_their_group_stay(spark):
+    one = prose(1, 2000)
+    rows = [(None, one), (7, one), (7, one), (9, one + " x"), (9, "tied votes of two"), (3, None)]
+    rows += [(None, "alone"), (-1, ""), (8, " \n"), (4, prose(2, 200_000))]
+    firsts = {(doc_id, digits) for doc_id, digits, first in plain_groups(rows) if doc_id == first}
+    kept = [row for row in rows if (row[0], f"{plain_fingerprint(row[1]):016x}") in firsts]
+    assert [doc_id for doc_id, _ in kept] == [7, 7, 9, None, -1, 4]
+    assert_rows(
+        simhash.drop_fingerprint_duplicates(with_clashing_columns(documents(spark, *rows))),
+        with_clashing_columns(documents(spark, *kept)),
+    )
+
+
 def test_no_documents_give_no_rows_and_an_impossible_search_is_refused(spark):
     assert simhash.simhash_groups(documents(spark)).collect() == []
+    assert simhash.drop_fingerprint_duplicates(documents(spark)).collect() == []
     with pytest.raises(ValueError, match="radius=64"):
         PivotSearch(radius=64)
