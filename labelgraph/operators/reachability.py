@@ -5,8 +5,8 @@ every subtree is one interval of positions. A term's label is its own interval a
 subtrees that it reaches by other links. So a chain of any length has one interval per term, where
 its closure has a row per pair. Labels grow only with how tangled the other links are.
 
-All passes double the distance that they cover, so their number is logarithmic in the depth. A term's
-intervals are swept in blocks of positions, so many tasks share those of a hub.
+All passes double the distance that they cover, so their number is logarithmic in the depth.
+A term's intervals are swept in blocks of positions, so many tasks share those of a hub.
 """
 
 from __future__ import annotations
