@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from itertools import chain, pairwise
 
 import numpy as np
@@ -42,7 +43,7 @@ def _splits_like_words(settings: dict) -> bool:
     return plain and not (splitter["add_prefix_space"] or settings["normalizer"] or spanning)
 
 
-def _joined(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def joined_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the strings laid end to end, and where each begins."""
     data = b"".join(strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
     return np.frombuffer(data, np.uint8), arrays.offsets(pc.binary_length(strings).to_numpy())
@@ -56,16 +57,44 @@ def _word_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return found
 
 
-def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before and after their words, and the number of pieces before each text."""
-    data, starts = _joined(texts)
-    cuts = _word_starts(data, starts)
-    cuts[1:-1] |= LETTER[data[:-1]] & AFTER_WORD[data[1:]]
+def cut_at(data: np.ndarray, starts: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Joined texts cut before the marked bytes, and the number of pieces before each text."""
     cuts[starts] = True
     cuts = np.flatnonzero(cuts)
     return arrays.binary_slices(data, cuts), cuts.searchsorted(starts)
 
 
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before and after their words."""
+    data, starts = joined_bytes(texts)
+    cuts = _word_starts(data, starts)
+    cuts[1:-1] |= LETTER[data[:-1]] & AFTER_WORD[data[1:]]
+    return cut_at(data, starts, cuts)
+
+
+class WordMemory:
+    """The ids that `encode_new` has given to words, kept until they fill `max_bytes`."""
+
+    def __init__(self, encode_new: Callable[[pa.Array], pa.ListArray], max_bytes: int):
+        self._encode_new, self._max_bytes = encode_new, max_bytes
+        self.words = pa.array([], pa.binary())
+        self.word_ids = pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, pieces: pa.Array, first_pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some cut texts laid end to end, and where each text begins."""
+        coded = pieces.dictionary_encode()
+        wanted = pc.index_in(self.words, coded.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(coded.dictionary), -1)
+        entries[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new_words = coded.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self.words) + np.arange(len(new_words))
+        word_ids = pa.concat_arrays([self.word_ids, self._encode_new(new_words)])
+        if word_ids.nbytes + self.words.nbytes + new_words.nbytes <= self._max_bytes:
+            self.words, self.word_ids = pa.concat_arrays([self.words, new_words]), word_ids
+        lists = word_ids.take(entries[coded.indices.to_numpy()])
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[first_pieces]
+
+
 class Encoder:
     """A tokenizer of the `tokenizers` library with a bounded memory of the words it has seen."""
 
@@ -76,8 +105,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_words = _splits_like_words(json.loads(tokenizer_json))
-        self.words = pa.array([], pa.binary())
-        self.word_ids = pa.array([], pa.list_(pa.uint32()))
+        self.memory = WordMemory(self._encode_new, MAX_REMEMBERED_BYTES)
 
         ids = range(self.tokenizer.get_vocab_size())
         self.widths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in ids])
@@ -99,7 +127,7 @@ class Encoder:
 
     def _encode_new(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. Words are strung together where that cannot change their ids."""
-        data, starts = _joined(words)
+        data, starts = joined_bytes(words)
         apart = ~_word_starts(data, starts)[starts]
         apart[::WORDS_PER_STRING] = True
         content = data.tobytes()
@@ -114,18 +142,7 @@ class Encoder:
         if not self.by_words:
             lists = self._ask(texts.to_pylist())
             return np.fromiter(chain(*lists), np.uint32), arrays.offsets(list(map(len, lists)))
-        pieces, first_pieces = _cut(texts)
-        coded = pieces.dictionary_encode()
-        wanted = pc.index_in(self.words, coded.dictionary).fill_null(-1).to_numpy()
-        entries = np.full(len(coded.dictionary), -1)
-        entries[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new_words = coded.dictionary.filter(entries < 0)
-        entries[entries < 0] = len(self.words) + np.arange(len(new_words))
-        word_ids = pa.concat_arrays([self.word_ids, self._encode_new(new_words)])
-        if word_ids.nbytes + self.words.nbytes + new_words.nbytes <= MAX_REMEMBERED_BYTES:
-            self.words, self.word_ids = pa.concat_arrays([self.words, new_words]), word_ids
-        lists = word_ids.take(entries[coded.indices.to_numpy()])
-        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[first_pieces]
+        return self.memory.encode(*_cut(texts))
 
     def sentence_starts(self, ids: np.ndarray) -> np.ndarray:
         """The positions after a line break, or after a full stop that is not inside a word."""

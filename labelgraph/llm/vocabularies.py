@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,18 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from labelgraph.llm import arrays
-from labelgraph.llm.tokenizing import Encoder
+from labelgraph.llm.tokenizing import Encoder, WordMemory, cut_at, joined_bytes
 
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # What a SentencePiece vocabulary writes for a space.
 SPACE_MARK = "▁"
+# `normalizer_spec { add_dummy_prefix: false }` as a protocol buffer, where the last value counts.
+NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
+# The bytes that continue a character in UTF-8.
+CONTINUING_BYTES = slice(0x80, 0xC0)
+MAX_REMEMBERED_BYTES = 24 << 20
+WORDS_PER_CALL = 8192
 
 
 def after_space(texts: pa.Array) -> pa.Array:
@@ -42,12 +49,41 @@ class ByteLevelVocabulary:
         return arrays.lists(ids.view(np.int32), edges)
 
 
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
+def _pairs_in_no_piece(spellings: pa.Array) -> np.ndarray:
+    """For every two bytes, whether one character can end and no piece can run on between them."""
+    data, starts = joined_bytes(spellings)
+    apart = np.ones((256, 256), bool)
+    apart[:, CONTINUING_BYTES] = False
+    apart.put(np.delete(_byte_pairs(data), starts[1:-1] - 1), False)
+    return apart.ravel()
+
+
+def _keeps_texts(model: SentencePieceProcessor) -> bool:
+    """Whether a model's normalizer does nothing but mark the spaces and put one before a text."""
+    probe = "  ".join(["", *map(chr, chain(range(1, 0xD800), range(0xE000, 0x10000))), ""])
+    return model.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
+
+
 class PieceVocabulary:
-    """A SentencePiece model, which puts the space before a text itself."""
+    """A SentencePiece model, which puts the space before a text itself.
+
+    Such a model has no rule that splits words, and would search each text as a whole. But no token
+    can span two bytes that are neighbours in none of its pieces. So texts are cut at all such
+    places, and each distinct part is encoded once. A model that rewrites texts gets them whole.
+    """
 
     def __init__(self, content: bytes):
         self._model = SentencePieceProcessor(model_proto=content)
         self.spellings = pa.array(map(self._spelling, range(len(self._model))), pa.binary())
+        self.by_words = _keeps_texts(self._model)
+        if self.by_words:
+            self._model = SentencePieceProcessor(model_proto=content + NO_LEADING_SPACE)
+        self._apart = _pairs_in_no_piece(self.spellings)
+        self._memory = WordMemory(self._ask, MAX_REMEMBERED_BYTES)
 
     def _spelling(self, number: int) -> bytes:
         piece = self._model.id_to_piece(number)
@@ -55,10 +91,19 @@ class PieceVocabulary:
             return bytes([int(piece.strip("<>"), 16)])
         return piece.replace(SPACE_MARK, " ").encode()
 
+    def _ask(self, strings: pa.Array) -> pa.ListArray:
+        calls = batched(strings.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+        ids = (self._model.encode(list(some), num_threads=1) for some in calls)
+        return pa.chunked_array(ids, pa.list_(pa.uint32())).combine_chunks()
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of a space and each text."""
-        found = [np.array(self._model.encode(text), np.int32) for text in texts.to_pylist()]
-        return arrays.lists(np.concatenate(found), arrays.offsets(list(map(len, found))))
+        if not self.by_words:
+            return self._ask(texts).cast(pa.list_(pa.int32()))
+        data, starts = joined_bytes(pc.replace_substring(after_space(texts), SPACE_MARK, " "))
+        cuts = np.pad(self._apart[_byte_pairs(data)], 1)
+        ids, edges = self._memory.encode(*cut_at(data, starts, cuts))
+        return arrays.lists(ids.view(np.int32), edges)
 
 
 Vocabulary = ByteLevelVocabulary | PieceVocabulary

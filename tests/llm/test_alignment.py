@@ -7,6 +7,7 @@ from functools import cache
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from labelgraph.llm import alignment, arrays, queries, token_links
+from labelgraph.llm import alignment, arrays, queries, token_links, vocabularies
 from labelgraph.llm.packing import tokenizer_file
 from labelgraph.llm.vocabularies import load_vocabulary
 from tests.llm.support import documents, prose, read, with_clashing_columns
@@ -86,6 +87,28 @@ def test_a_long_regular_stretch_is_jumped_in_few_probes(monkeypatch):
     assert len(a) == 99_999 and set(a - b) == {0, 1} and len(probes) < 30
 
 
+@pytest.mark.parametrize(("by_words", "remembered"), [(True, 1 << 20), (True, 0), (False, 0)])
+def test_texts_cut_into_words_get_the_pieces_of_whole_ones(monkeypatch, by_words, remembered):
+    generator, model = random.Random(remembered), tokenizers()[1]
+    monkeypatch.setattr(vocabularies, "MAX_REMEMBERED_BYTES", remembered)
+    if not by_words:
+        monkeypatch.setattr(vocabularies, "_keeps_texts", lambda _: False)
+    vocabulary = vocabularies.PieceVocabulary(model.serialized_model_proto())
+    assert vocabulary.by_words == by_words
+    pieces = [model.id_to_piece(n).replace("▁", " ") for n in range(len(model))]
+    pieces += [*" \n\t\r\x00\xa0▁😀ﬁ", "   "] * 1000
+    for _ in range(5):
+        texts = ["".join(generator.choices(pieces, k=1 + n % 30)) for n in range(2000)]
+        assert vocabulary.encode(pa.array(texts)).to_pylist() == model.encode(texts)
+
+
+def test_a_model_that_tidies_white_space_gets_whole_texts():
+    remove_extra_white_space = b"\x1a\x02\x20\x01"
+    model = tokenizers()[1]
+    tidy = vocabularies.PieceVocabulary(model.serialized_model_proto() + remove_extra_white_space)
+    assert tidy.encode(pa.array(["a   b "])).to_pylist() == [model.encode("a b")]
+
+
 def test_the_sample_matches_brute_force(spark, tiny_dir):
     assert_matches_brute_force(spark, tiny_dir)
 
