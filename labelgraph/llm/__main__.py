@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,7 @@ JOBS = (
     queries.vocabulary_map,
     queries.packed_documents,
     queries.document_shards,
+    queries.training_shards,
 )
 
 
@@ -40,8 +42,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("labelgraph").config(map=SESSION_SETTINGS).getOrCreate()
     outputs = Outputs(spark, args.output_dir)
+    job = jobs[args.job]
+    options = {"output_dir": outputs.folder} if "output_dir" in signature(job).parameters else {}
     with temporary_scratch(spark):
-        outputs.save(args.job, jobs[args.job](spark, args.data_dir)).show()
+        outputs.save(args.job, job(spark, args.data_dir, **options)).show()
 
 
 if __name__ == "__main__":

@@ -19,10 +19,12 @@ from labelgraph.llm import (
     simhash,
     token_links,
     toxicity,
+    training_set,
     url_filter,
 )
 from labelgraph.llm.frames import in_fold
 from labelgraph.llm.url_filter import ALLOW, BLOCK, Rule
+from labelgraph.sources.folders import Outputs
 
 TOXICITY_FOLD = 0
 LANGUAGE_MODEL_FOLD = 1
@@ -107,6 +109,20 @@ def packed_documents(
     return packed_pieces(read(spark, sf_dir, "documents"), tokenizer_dir).drop("ids")
 
 
+def training_shards(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    shards: int = 24,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write all documents as padded, shuffled `sequences` in shards, and return their manifest."""
+    pieces = packed_pieces(read(spark, sf_dir, "documents"), tokenizer_dir)
+    dealt = training_set.deal_sequences(pieces, packing.Packing().window, shards)
+    written = sharding.write_shards(dealt, Outputs(spark, output_dir).path("sequences"))
+    return training_set.manifest(written)
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every page's url: by rule, else by how much junk its template has yielded."""
     junk = url_filter.is_junk(F.col("html"))
