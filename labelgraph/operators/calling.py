@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from labelgraph.operators.pacing import Pacer, retry_after
 from labelgraph.schemas import TABLES
-from labelgraph.sources.journal import TaskJournal
+from labelgraph.sources.journal import NoticeBoard, TaskJournal
 
 REPLY = StructType([field for field in TABLES["replies"] if field.name != "reply_id"])
 
@@ -101,11 +101,17 @@ def _attempt(backend: Backend, call: Call, pacer: Pacer) -> dict:
 class _Caller:
     """Makes the calls of one task, going on from what its earlier attempts put in the journal."""
 
-    def __init__(self, backend: Backend, policy: CallPolicy, journal: TaskJournal | None):
+    def __init__(
+        self,
+        backend: Backend,
+        policy: CallPolicy,
+        journal: TaskJournal | None,
+        board: NoticeBoard | None,
+    ):
         self.backend = backend
         self.policy = policy
         self.journal = journal
-        self.pacer = Pacer(60 * policy.tasks / policy.per_minute if policy.per_minute else 0)
+        self.pacer = Pacer(60 * policy.tasks / policy.per_minute if policy.per_minute else 0, board)
         self.earlier = defaultdict(list)
         for row in sorted(journal.earlier() if journal else [], key=itemgetter("replied_at")):
             row["replied_at"] = datetime.fromisoformat(row["replied_at"])
@@ -124,20 +130,25 @@ class _Caller:
 
 
 def call_backend(
-    requests: DataFrame, backend: Backend, policy: CallPolicy, journal: str | None = None
+    requests: DataFrame,
+    backend: Backend,
+    policy: CallPolicy,
+    journal: str | None = None,
+    refusals: str | None = None,
 ) -> DataFrame:
     """Send each `task, request, prompt` row to the backend and log every attempt.
 
     A failure becomes a row with status `error`. Each attempt is noted at once in the new folder
     `journal`, so a task that Spark runs again repeats only the calls that were still open. Without
-    one, Spark calls again whenever it recomputes the result.
+    one, Spark calls again whenever it recomputes the result. In the folder `refusals`, the tasks of
+    this and of later jobs tell each other when the backend has asked to retry later.
     """
     schema = to_arrow_schema(REPLY)
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         noting = closing(TaskJournal(journal)) if journal else nullcontext()
         with noting as notes, ThreadPoolExecutor(policy.threads) as pool:
-            caller = _Caller(backend, policy, notes)
+            caller = _Caller(backend, policy, notes, NoticeBoard(refusals) if refusals else None)
             for batch in batches:
                 logs = pool.map(caller.log_of, (Call(**row) for row in batch.to_pylist()))
                 yield pa.RecordBatch.from_pylist([row for log in logs for row in log], schema)

@@ -24,7 +24,7 @@ from labelgraph.sources.journal import read_journal
 from labelgraph.sources.stored import list_versions, next_folder, qualified
 
 ASKED = ["_task", "_request"]
-JOURNALS = "journals"
+JOURNALS, REFUSALS = "journals", "refusals"
 
 
 class Responder:
@@ -35,6 +35,7 @@ class Responder:
     Rows only ever see stored replies, so recomputing them repeats no call, and a later run sends
     only what failed. Tasks also note each call in a journal beside the store as soon as it ends.
     So neither a lost task nor a stopped job repeats one, unless only Spark can open that store.
+    A plea to retry later is noted there too, and holds for all tasks, instalments and later runs.
 
     Replies are keyed by task and request. A task whose template `prompts` changes is logged as
     `TASK@DIGEST`, so no answer serves another prompt. Use a new `store` for a new model.
@@ -179,7 +180,8 @@ class Responder:
         spark = requests.sparkSession
         folder = qualified(spark, next_folder(spark, f"{self.store}/{JOURNALS}", uuid.uuid4().hex))
         journal = folder if can_reach(folder) else None
-        replies = call_backend(requests, self.backend, self.policy, journal)
+        refusals = journal and qualified(spark, f"{self.store}/{REFUSALS}")
+        replies = call_backend(requests, self.backend, self.policy, journal, refusals)
         return self._store(replies, first_id, journal and posixpath.basename(journal))
 
     def _recover(self) -> None:

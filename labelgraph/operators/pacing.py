@@ -8,12 +8,15 @@ import threading
 import time
 from email.utils import mktime_tz, parsedate_tz
 
+from labelgraph.sources.journal import NoticeBoard
+
 # The HTTP statuses "Too Many Requests" and "Service Unavailable".
 OVERLOADED = (429, 503)
 SLOWDOWN, RECOVERY = 2.0, 0.9
 LONGEST_INTERVAL = 60.0
 # Without a limit of its own, a task that is refused starts from this interval.
 SHORTEST_INTERVAL = 0.005
+SECONDS_BETWEEN_LOOKS = 1.0
 
 
 def retry_after(error: Exception) -> float | None:
@@ -31,17 +34,39 @@ class Pacer:
 
     A refusal halts all threads for as long as it asks and halves their rate. Every success wins a
     little of the rate back, until it is the full one again.
+
+    Through a `board`, a refusal also reaches the other tasks within a second, and those that start
+    later before their first call. That relies on the machines' clocks being roughly in step.
     """
 
-    def __init__(self, least_interval: float):
+    def __init__(self, least_interval: float, board: NoticeBoard | None = None):
         self.least_interval = self.interval = least_interval
-        self._next_start = self._slowed_at = -math.inf
-        self._lock = threading.Lock()
+        self._next_start = self._slowed_at = self._next_look = -math.inf
+        self._board, self._lock = board, threading.Lock()
+
+    def _heed(self, refused_at: float, halted_until: float, interval: float) -> None:
+        """Take over what is left of a refusal. Heeding one again changes nothing.
+
+        Each success shortens the interval by a share of itself and takes as long as the interval.
+        So the interval of a task that is answered falls by that share of the time that passes.
+        """
+        now, date = time.monotonic(), time.time()
+        recovered = (1 - RECOVERY) * max(date - halted_until, 0)
+        self.interval = max(self.interval, interval - recovered)
+        self._slowed_at = max(self._slowed_at, now - max(date - refused_at, 0))
+        self._next_start = max(self._next_start, now + halted_until - date)
+
+    def _look(self) -> None:
+        if self._board and time.monotonic() >= self._next_look:
+            for notice in self._board.read():
+                self._heed(**notice)
+            self._next_look = time.monotonic() + SECONDS_BETWEEN_LOOKS
 
     def wait(self) -> float:
         """Return when a call may start, with the time."""
         while True:
             with self._lock:
+                self._look()
                 now = time.monotonic()
                 if now >= self._next_start:
                     self._next_start = now + self.interval
@@ -57,6 +82,11 @@ class Pacer:
                 slower = min(SLOWDOWN * max(self.interval, SHORTEST_INTERVAL), LONGEST_INTERVAL)
                 self.interval, self._slowed_at = max(slower, self.interval), now
             self._next_start = max(self._next_start, now + max(seconds, self.interval))
+            if self._board:
+                to_date = time.time() - now
+                times = {"refused_at": self._slowed_at, "halted_until": self._next_start}
+                dates = {name: moment + to_date for name, moment in times.items()}
+                self._board.post(dates | {"interval": self.interval})
 
     def succeeded(self) -> None:
         """Note an answer."""

@@ -10,8 +10,9 @@ import json
 import threading
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +21,15 @@ from labelgraph.sources.access import locate
 
 # The stores in which others can read what was flushed to a file that is still open.
 SHOWS_OPEN_FILES = ("local", "hdfs")
+# Notices are equally long, so two attempts that write at once leave one whole notice.
+NOTICE_BYTES = 256
+
+
+def _whole_lines(store: FileSystem, folder: str) -> Iterator[dict]:
+    for entry in store.get_file_info(FileSelector(folder)):
+        with store.open_input_stream(entry.path) as file:
+            *lines, _cut = file.read().split(b"\n")
+        yield from map(json.loads, lines)
 
 
 class TaskJournal:
@@ -32,10 +42,7 @@ class TaskJournal:
 
     def earlier(self) -> Iterator[dict]:
         """What earlier attempts noted. A line that was cut short is skipped."""
-        for entry in self._store.get_file_info(FileSelector(self._folder)):
-            with self._store.open_input_stream(entry.path) as file:
-                *lines, _cut = file.read().split(b"\n")
-            yield from map(json.loads, lines)
+        return _whole_lines(self._store, self._folder)
 
     def add(self, record: dict) -> None:
         """Return once the store has the record. In an object store it gets a file of its own."""
@@ -54,6 +61,28 @@ class TaskJournal:
             self._file.close()
 
 
+class NoticeBoard:
+    """The latest notice of each partition, in a folder that running and later tasks all read.
+
+    Notices are only advice. One that cannot be written or read just now fails no task.
+    """
+
+    def __init__(self, folder: str):
+        self._store, self._folder = locate(folder)
+        self._store.create_dir(self._folder)
+        self._own = f"{self._folder}/{TaskContext.get().partitionId()}.json"
+
+    def post(self, notice: dict) -> None:
+        """Replace this partition's notice."""
+        with suppress(OSError), self._store.open_output_stream(self._own) as file:
+            file.write(json.dumps(notice).encode().ljust(NOTICE_BYTES) + b"\n")
+
+    def read(self) -> Iterator[dict]:
+        """The notices of all partitions."""
+        with suppress(OSError):
+            yield from _whole_lines(self._store, self._folder)
+
+
 def read_journal(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The whole records of all partitions and attempts."""
     return spark.read.schema(schema).json(folder, mode="DROPMALFORMED", recursiveFileLookup=True)

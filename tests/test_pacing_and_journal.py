@@ -9,6 +9,7 @@ from urllib.error import HTTPError
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from labelgraph.operators import pacing
 from labelgraph.operators.calling import CallPolicy, call_backend
@@ -34,6 +35,17 @@ def dying_at(number, spy):
     return backend
 
 
+@pytest.fixture
+def clock(monkeypatch):
+    """A clock for the pacers that only their sleeping moves on."""
+    clock = SimpleNamespace(now=0.0)
+    clock.monotonic = lambda: clock.now
+    clock.time = lambda: clock.now + 1000
+    clock.sleep = lambda seconds: setattr(clock, "now", clock.now + seconds)
+    monkeypatch.setattr(pacing, "time", clock)
+    return clock
+
+
 def test_refusals_are_told_from_other_errors():
     def asked(code, **headers):
         return pacing.retry_after(HTTPError("", code, "", headers, None))
@@ -43,11 +55,7 @@ def test_refusals_are_told_from_other_errors():
     assert pacing.retry_after(TimeoutError()) is None
 
 
-def test_calls_that_were_open_together_halve_the_rate_once(monkeypatch):
-    clock = SimpleNamespace(now=0.0)
-    clock.monotonic = lambda: clock.now
-    clock.sleep = lambda seconds: setattr(clock, "now", clock.now + seconds)
-    monkeypatch.setattr(pacing, "time", clock)
+def test_calls_that_were_open_together_halve_the_rate_once(clock):
     pacer = pacing.Pacer(1)
     for started in [pacer.wait() for _ in range(3)]:
         pacer.refused(started, 10)
@@ -56,6 +64,55 @@ def test_calls_that_were_open_together_halve_the_rate_once(monkeypatch):
     assert [pacer.wait(), pacer.wait()] == [18, 22]
 
 
+def test_a_refusal_slows_other_pacers_once_and_fades_with_time(clock):
+    notices = []
+    board = SimpleNamespace(post=notices.append, read=notices.copy)
+    first, second = pacing.Pacer(1, board), pacing.Pacer(1, board)
+    first_started, second_started = first.wait(), second.wait()
+    first.refused(first_started, 10)
+    assert [second.wait(), second.wait()] == [10, 12]
+    second.refused(second_started, 0)
+    assert second.interval == 2
+    for clock.now, interval in [(13, 2), (19, 1.5), (60, 1)]:
+        later = pacing.Pacer(1, board)
+        assert later.wait() >= 14 and later.interval == pytest.approx(interval)
+
+
+def test_one_task_s_refusal_halts_the_others(spark, tmp_path, out):
+    spy, refused = Spy(tmp_path), tmp_path / "refused"
+
+    def reply(call):
+        if call.request == "0":
+            refused.write_text(str(time.time()))
+            raise HTTPError("", 429, "busy", {"Retry-After": "4"}, None)
+        while not refused.exists() and TaskContext.get().partitionId() != own_task:
+            time.sleep(0.05)
+        return "done"
+
+    requests = spark.range(120).selectExpr("'t' AS task", "string(id) AS request", "'' AS prompt")
+    own_task = spark.sql("SELECT pmod(hash('t', '0'), 2)").first()[0]
+    policy = CallPolicy(attempts=1, tasks=2, threads=1, per_minute=2400)
+    replies = call_backend(requests, spy.on(reply), policy, refusals=Path(out).as_uri())
+    assert column(replies, "status").count("ok") == 119
+    since = np.array([call[-1] for call in spy.calls()]) - float(refused.read_text())
+    assert not any((since > 2) & (since < 3.9)) and any(since > 4)
+
+
+def test_a_new_run_waits_out_the_refusal_that_ended_the_last(spark, tmp_path, out):
+    spy = Spy(tmp_path)
+
+    def reply(call):
+        if call.request == "a":
+            raise HTTPError("", 429, "busy", {"Retry-After": "8"}, None)
+        return "done"
+
+    for name in "ab":
+        policy = CallPolicy(attempts=1, per_minute=None)
+        ask(spark, Responder(table(spark, "replies"), spy.on(reply), out, policy), name)
+    refused_at, asked_at = (call[-1] for call in spy.calls())
+    assert asked_at - refused_at > 7.9
+
+
 def test_the_rate_falls_after_refusals_and_then_recovers(spark, tmp_path, out):
     spy, refusals = Spy(tmp_path), [False] * 80 + [True] * 4 + [False] * 5
 
