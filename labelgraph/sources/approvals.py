@@ -48,7 +48,7 @@ def read_workbooks(files: DataFrame, headers: Mapping[str, str], skip_rows: int
 def read_csv_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Read UTF-8 CSV files, accepting or rejecting each as a whole. `row_no` counts from 1.
 
-    A large file that was listed in a folder is shared by many tasks.
+    A large file that was listed in a folder is shared by many tasks. Files may be compressed.
     """
     parsed = read_by_size(files, named_layout(headers), COMMA)
     numbered = parsed.withColumn("row_no", F.col("row_no").cast("int"))

@@ -6,25 +6,28 @@ parsing it, so only that is left to one task per file.
 
 from __future__ import annotations
 
+import io
 import posixpath
 import uuid
-from collections.abc import Iterator
 from functools import partial
+from types import SimpleNamespace
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelgraph.runtime import materialize_measured, scratch_folder
+from labelgraph.runtime import materialize_measured, scratch_folder, shared_folder
 from labelgraph.schemas import LONG, STRING, struct
-from labelgraph.sources.access import locate
+from labelgraph.sources.access import BUFFER_BYTES, can_reach, locate
 from labelgraph.sources.files import UnusableFile, parse_files, suffix_of
 from labelgraph.sources.listing import Listing
 from labelgraph.sources.stored import qualified
 
 # Arrow's name of the codec behind each file suffix.
 CODECS = {".bz2": "bz2", ".gz": "gzip", ".zst": "zstd"}
+# The first bytes of bzip2, of gzip, and of a plain and a skippable Zstandard frame.
+SIGNATURES = (b"BZh", b"\x1f\x8b", b"\x28\xb5\x2f\xfd", b"\x50\x2a\x4d\x18")
 BAD_COMPRESSION = "bad_compression"
 BYTES_AT_ONCE = 4 << 20
 
@@ -41,13 +44,51 @@ def is_compressed(name: Column) -> Column:
     return suffix_of(name).isin(*CODECS)
 
 
-def _plain_pieces(name: str, file: BinaryIO) -> Iterator[pa.Buffer]:
-    try:
-        stream = pa.CompressedInputStream(file, codec_of(name))
-        while piece := stream.read_buffer(BYTES_AT_ONCE):
-            yield piece
-    except OSError as error:
-        raise UnusableFile(BAD_COMPRESSION) from error
+def inner_suffix(name: Column) -> Column:
+    """The suffix before that of a codec, such as `.csv` of `a.csv.gz`; empty for other names."""
+    plain_name = F.regexp_replace(name, r"\.\w+$", "")
+    return F.when(is_compressed(name), suffix_of(plain_name)).otherwise("")
+
+
+def can_inflate(spark: SparkSession) -> bool:
+    """Whether tasks can write plain copies into the shared folder."""
+    return can_reach(qualified(spark, shared_folder(spark)))
+
+
+class _Inflating(io.RawIOBase):
+    def __init__(self, file: BinaryIO, codec: str):
+        # Arrow closes what it reads from, but the file may be wanted for another pass.
+        lent = SimpleNamespace(read=file.read, close=lambda: None, closed=False)
+        self._stream = pa.CompressedInputStream(pa.PythonFile(lent, "r"), codec)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        try:
+            data = self._stream.read(len(buffer))
+        except OSError as error:
+            raise UnusableFile(BAD_COMPRESSION) from error
+        buffer[: len(data)] = data
+        return len(data)
+
+
+def from_start(name: str, file: BinaryIO) -> BinaryIO:
+    """A new pass over a file's plain bytes. Reading a broken stream raises `UnusableFile`.
+
+    Some downloaders inflate a file but keep its name, so its first bytes must agree with that.
+    """
+    file.seek(0)
+    codec = codec_of(name) if file.read(4).startswith(SIGNATURES) else None
+    file.seek(0)
+    return io.BufferedReader(_Inflating(file, codec), BUFFER_BYTES) if codec else file
+
+
+def require_whole(name: str, file: BinaryIO) -> None:
+    """Raise `UnusableFile` if a compressed file is cut or corrupt anywhere."""
+    plain = from_start(name, file)
+    while plain is not file and plain.read(BYTES_AT_ONCE):
+        pass
 
 
 def _write_plain_copy(folder: str, name: str, file: BinaryIO) -> list[dict]:
@@ -55,25 +96,33 @@ def _write_plain_copy(folder: str, name: str, file: BinaryIO) -> list[dict]:
     path = f"{folder}/{uuid.uuid4().hex}"
     file_system, location = locate(path)
     file_system.create_dir(posixpath.dirname(location))
+    pieces = iter(partial(from_start(name, file).read, BYTES_AT_ONCE), b"")
     with file_system.open_output_stream(location, compression=None) as copy:
         try:
-            length = sum(map(copy.write, _plain_pieces(name, file)))
+            length = sum(map(copy.write, pieces))
         except UnusableFile:
             length = None
     return [{"path": path, "length": length}]
 
 
-def inflate(files: DataFrame) -> Listing:
+def inflate_each(files: DataFrame) -> tuple[Listing, DataFrame]:
     """Listed compressed files with the `path` and `length` of a plain copy in place of their own.
 
-    A task holds a few megabytes at a time. A cut or corrupt file raises `UnusableFile`.
+    A task holds a few megabytes at a time. The cut and corrupt files come apart, with a `status`.
     """
     spark = files.sparkSession
     write = partial(_write_plain_copy, qualified(spark, scratch_folder(spark, "inflated")))
-    sizes = F.struct(F.count_if(F.isnull("length")), F.sum("length"))
-    copies, (n_broken, n_bytes) = materialize_measured(
-        parse_files(files, write, PLAIN_COPY), "plain-copies", sizes
+    copies, n_bytes = materialize_measured(
+        parse_files(files, write, PLAIN_COPY), "plain-copies", F.sum("length")
     )
-    if n_broken:
+    whole = Listing(copies.where("length IS NOT NULL"), n_bytes or 0)
+    broken = copies.where("length IS NULL").drop(*PLAIN_COPY.names)
+    return whole, broken.withColumn("status", F.lit(BAD_COMPRESSION))
+
+
+def inflate(files: DataFrame) -> Listing:
+    """The plain copies of `inflate_each`. A cut or corrupt file raises `UnusableFile`."""
+    whole, broken = inflate_each(files)
+    if not broken.isEmpty():
         raise UnusableFile(BAD_COMPRESSION)
-    return Listing(copies, n_bytes or 0)
+    return whole

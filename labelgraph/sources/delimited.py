@@ -8,11 +8,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from labelgraph.operators.joins import estimated_bytes, stack
-from labelgraph.runtime import shared_folder
 from labelgraph.schemas import STRING, require_columns, struct
 from labelgraph.sources import ranges, stored
 from labelgraph.sources.access import can_reach
-from labelgraph.sources.compressed import CODECS, inflate, is_compressed
+from labelgraph.sources.compressed import CODECS, can_inflate, inflate, is_compressed
 from labelgraph.sources.files import named_layout, require_records, suffix_of
 from labelgraph.sources.listing import spread
 from labelgraph.sources.records import COMMA, TAB
@@ -105,8 +104,7 @@ def _with_large_files_split(
     has_columns_in_folder_names = files.columns != ["path", "length"]
     if has_columns_in_folder_names or not can_reach(stored.qualified(spark, path)):
         return found
-    can_inflate = can_reach(stored.qualified(spark, shared_folder(spark)))
-    left_to_spark = HADOOP_CODECS if can_inflate else (*HADOOP_CODECS, *CODECS)
+    left_to_spark = HADOOP_CODECS if can_inflate(spark) else (*HADOOP_CODECS, *CODECS)
 
     def is_split(name: str, length: str) -> Column:
         is_large = F.col(length) > ranges.LARGEST_UNSPLIT_FILE

@@ -10,7 +10,7 @@ from labelgraph.operators.merging import SPREADSHEET_HEADERS
 from labelgraph.runtime import side_by_side
 from labelgraph.schemas import PAIR
 from labelgraph.sources.access import open_file
-from labelgraph.sources.compressed import codec_of, inflate
+from labelgraph.sources.compressed import codec_of, inflate, inner_suffix
 from labelgraph.sources.files import (
     BYTES_COLUMNS,
     XML_ERRORS,
@@ -23,7 +23,7 @@ from labelgraph.sources.files import (
     suffix_of,
 )
 from labelgraph.sources.listing import FileTree, Listing
-from labelgraph.sources.ranges import delimited_header, read_in_ranges
+from labelgraph.sources.ranges import delimited_header, read_by_size, read_in_ranges
 from labelgraph.sources.workbooks import BAD_WORKBOOK, FirstSheet, read_sheets
 
 COLUMNS = (
@@ -52,19 +52,23 @@ def read_older_lists(listing: Listing) -> DataFrame:
     """One row per listed file with its `status`, and one per record under today's column names.
 
     Each file's own header tells its layout. Saved row indexes and other unknown columns are left
-    out, and empty or absent values are null. A list without both id columns is rejected.
+    out, and empty or absent values are null. A list without both id columns is rejected. A
+    delimited list may be compressed, as in `list.tsv.gz`, and is rejected if it is cut or corrupt.
     """
     files, layout = listing.files, Layout(COLUMNS, _find_older_columns)
     suffix = suffix_of(F.col("file_name"))
     delimited = listing._replace(files=files.where(suffix.isin(*DELIMITED)))
-    from_text, from_sheets = side_by_side(
+    is_packed = inner_suffix(F.col("file_name")).isin(*DELIMITED)
+    from_text, from_packed, from_sheets = side_by_side(
         files.sparkSession,
         lambda: read_in_ranges(delimited, layout),
+        lambda: read_by_size(files.where(is_packed), layout),
         lambda: read_sheets(files.where(suffix == WORKBOOK), layout),
     )
     from_sheets = from_sheets.drop("sheet_row").replace(BAD_WORKBOOK, "unreadable", "status")
-    others = files.where(~suffix.isin(WORKBOOK, *DELIMITED)).drop(*BYTES_COLUMNS)
-    return stack([from_text, from_sheets, others.withColumn("status", F.lit("ignored"))])
+    others = files.where(~suffix.isin(WORKBOOK, *DELIMITED) & ~is_packed).drop(*BYTES_COLUMNS)
+    ignored = others.withColumn("status", F.lit("ignored"))
+    return stack([from_text, from_packed, from_sheets, ignored])
 
 
 def _header(path: str, is_workbook: bool, options: dict) -> Cells:

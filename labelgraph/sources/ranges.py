@@ -30,6 +30,13 @@ from labelgraph.operators.joins import attach, stack
 from labelgraph.runtime import materialize, materialize_measured
 from labelgraph.schemas import INT, LONG, STRING, struct
 from labelgraph.sources.access import open_file
+from labelgraph.sources.compressed import (
+    can_inflate,
+    from_start,
+    inflate_each,
+    is_compressed,
+    require_whole,
+)
 from labelgraph.sources.files import OK, ROWS_PER_BATCH, Cells, Layout, UnusableFile, parse_files
 from labelgraph.sources.listing import Listing, n_tasks, spread
 from labelgraph.sources.records import COMMA, OPEN_QUOTE, TAB, OpenQuote, read_records
@@ -166,24 +173,26 @@ def _faults(scanned: DataFrame) -> DataFrame:
     return scanned.groupBy("file_id").agg(F.coalesce(first, left_open).alias("fault")).dropna()
 
 
-def _read_whole(layout: Layout, sep: str | None, _name: str, file: BinaryIO) -> Iterator[dict]:
+def _read_whole(layout: Layout, sep: str | None, name: str, file: BinaryIO) -> Iterator[dict]:
     """The file is checked to its end before any record is given."""
     try:
-        sep, header = delimited_header(file, sep)
-        file.seek(0)
-        deque(read_records(file, sep), maxlen=0)
+        require_whole(name, file)
+        sep, header = delimited_header(from_start(name, file), sep)
+        deque(read_records(from_start(name, file), sep), maxlen=0)
         positions = layout.find(header)
     except UnusableFile as fault:
         yield {"status": str(fault)}
         return
     yield {"status": OK}
-    file.seek(0)
-    for row_no, fields in islice(enumerate(read_records(file, sep)), 1, None):
+    for row_no, fields in islice(enumerate(read_records(from_start(name, file), sep)), 1, None):
         yield {"status": OK, "row_no": row_no, **layout.pick(dict(enumerate(fields)), positions)}
 
 
 def read_serially(files: DataFrame, layout: Layout, sep: str | None = None) -> DataFrame:
-    """The rows of `read_in_ranges`, with one task per file. That suits many small files."""
+    """The rows of `read_in_ranges`, with one task per file. That suits many small files.
+
+    A compressed file is inflated while it is read.
+    """
     schema = struct(status=STRING, row_no=LONG, **dict.fromkeys(layout.columns, STRING))
     return parse_files(files, partial(_read_whole, layout, sep), schema)
 
@@ -225,14 +234,28 @@ def read_in_ranges(
     return stack([judged, _records(sound.repartition(tasks), identity, layout)])
 
 
+def _read_inflated(packed: DataFrame, layout: Layout, sep: str | None) -> DataFrame:
+    if not can_inflate(packed.sparkSession):
+        return read_serially(packed, layout, sep)
+    whole, broken = inflate_each(packed)
+    return stack([read_in_ranges(whole, layout, sep), broken])
+
+
 def read_by_size(files: DataFrame, layout: Layout, sep: str | None = None) -> DataFrame:
     """The rows of `read_in_ranges`, for files that have their `content` or a `path` and `length`.
 
-    Only the large ones among the latter are cut into ranges. One task each reads the others.
+    Only the large ones among the latter are cut into ranges. One task each reads the others. Any
+    file may be compressed; one that is cut or corrupt has the status `bad_compression`.
     """
     if "length" not in files.columns:
         return read_serially(files, layout, sep)
     at_path = F.isnull("content") if "content" in files.columns else F.lit(True)
     is_large = (F.coalesce("length", F.lit(0)) > LARGEST_UNSPLIT_FILE) & at_path
-    whole, large = read_serially(files.where(~is_large), layout, sep), spread(files.where(is_large))
-    return stack([whole, read_in_ranges(large, layout, sep)]) if large.n_bytes else whole
+    is_packed = is_compressed(F.col("file_name"))
+    plain, packed = (spread(files.where(is_large & kind)) for kind in (~is_packed, is_packed))
+    parts = [read_serially(files.where(~is_large), layout, sep)]
+    if plain.n_bytes:
+        parts.append(read_in_ranges(plain, layout, sep))
+    if packed.n_bytes:
+        parts.append(_read_inflated(packed.files, layout, sep))
+    return stack(parts)

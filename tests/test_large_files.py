@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from labelgraph.operators.enrichment import Responder
 from labelgraph.operators.joins import stack
 from labelgraph.plans.lists import BuildSettings, list_build
-from labelgraph.queries import files
+from labelgraph.queries import files, merging
 from labelgraph.schemas import LONG, STRING, struct
 from labelgraph.sources import access, compressed, delimited, listing, ranges, stored, workbooks
 from labelgraph.sources.approvals import PMDA_HEADERS, approval_files_in, read_pmda_files
@@ -64,6 +64,13 @@ def quoted_csv(numbers):
     return text.getvalue().encode()
 
 
+def packed_as(suffix, content):
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, compressed.CODECS[suffix]) as stream:
+        stream.write(content)
+    return sink.getvalue().to_pybytes()
+
+
 def n_busy_tasks(rows):
     return rows.select(F.spark_partition_id()).distinct().count()
 
@@ -194,6 +201,47 @@ def test_a_compressed_list_is_inflated_once_and_read_by_many_tasks(spark, tmp_pa
         files.read_list(spark, f"{folder}/cut{suffix}")
 
 
+def test_compressed_approval_files_give_the_same_rows_and_reasons_at_any_size(
+    spark, tmp_path, monkeypatch
+):
+    records = [(n, f"salt {n}", f"one\n{n},two") for n in range(1, 20_001)]
+    lines = [",".join(PMDA_HEADERS.values()), *(f'{name},"{text}"' for _, name, text in records)]
+    plain = "\n".join(lines).encode()
+    good = {f"a.csv{suffix}": packed_as(suffix, plain) for suffix in compressed.CODECS}
+    cut = {f"cut-{name}": content[:-20] for name, content in good.items()}
+    cut["cut-and-garbled.csv.gz"] = gzip.compress(b"\xff" + plain * 3)[:-20]
+    good["inflated-on-the-way.csv.gz"] = plain
+    contents = good | cut | {"open.csv.gz": gzip.compress(plain[:-1])}
+    statuses = dict.fromkeys(good, "ok") | dict.fromkeys(cut, "bad_compression")
+    statuses["open.csv.gz"] = "bad_quoting"
+    expected = [(name, status, None, None, None) for name, status in statuses.items()]
+    expected += [(name, "ok", *record) for name in good for record in records]
+    listed = approval_files_in(spark, write_files(tmp_path, contents), "PMDA")
+    for largest_unsplit in (ranges.LARGEST_UNSPLIT_FILE, 0):
+        monkeypatch.setattr(ranges, "LARGEST_UNSPLIT_FILE", largest_unsplit)
+        assert_rows(read_pmda_files(listed).drop("file_id", "source"), expected)
+    one = listed.where("file_name = 'a.csv.gz'")
+    assert n_busy_tasks(record_rows(ranges.read_by_size(one, named_layout(PMDA_HEADERS)))) > 1
+
+
+def test_older_lists_may_be_compressed_in_any_store(spark, tmp_path, mounted, out):
+    plain = b'drug ID\tdisease IDs\tdisease treated\nD:1\tM:2\t"a\nb"\n'
+    contents = {
+        "a.tsv": plain,
+        "b.TSV.GZ": gzip.compress(plain),
+        "c.csv.zst": packed_as(".zst", plain.replace(b"\t", b",")),
+        "cut.tsv.bz2": packed_as(".bz2", plain)[:-20],
+        "notes.gz": gzip.compress(plain),
+    }
+    for folder in (write_files(tmp_path / "in", contents), f"{mounted}/in"):
+        rows = merging.import_older_lists(spark, folder, out, {("FDA", "indication"): folder})
+        assert_rows(rows.select("pair_key", "disease_name"), [("D:1|M:2", "a\nb")] * 3)
+        assert_rows(
+            Outputs(spark, out).read("rejected_lists").select("file_name", "reason"),
+            [("cut.tsv.bz2", "bad_compression"), ("notes.gz", "ignored")],
+        )
+
+
 def test_the_file_has_only_needed_quotes_and_replaces_another_only_when_whole(spark, tmp_path):
     path = tmp_path / "list.csv"
     rows = frame(spark, "n int, `a.b` string", (2, ' \\ "x" '), (1, None), (3, "c\rd"), (4, "e\tf"))
