@@ -117,8 +117,9 @@ def training_shards(
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents as padded, shuffled `sequences` in shards, and return their manifest."""
-    pieces = packed_pieces(read(spark, sf_dir, "documents"), tokenizer_dir)
-    dealt = training_set.deal_sequences(pieces, packing.Packing().window, shards)
+    tokenizer = packing.tokenizer_file(TOKENIZER, tokenizer_dir)
+    sequences = training_set.pack_sequences(read(spark, sf_dir, "documents"), tokenizer)
+    dealt = training_set.deal_sequences(sequences, shards)
     written = sharding.write_shards(dealt, Outputs(spark, output_dir).path("sequences"))
     return training_set.manifest(written)
 

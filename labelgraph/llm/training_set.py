@@ -1,28 +1,66 @@
-"""Packed pieces as the files that a trainer reads: whole sequences, mixed, in equal shards."""
+"""Documents as the files that a trainer reads: whole sequences, mixed, in equal shards."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelgraph.llm.packing import TOKEN_ID, assemble_sequences
+from labelgraph.llm import arrays
+from labelgraph.llm.packing import TOKEN_ID, Packing, pack_documents
 from labelgraph.llm.sharding import histogram_sort
 from labelgraph.runtime import materialize
 
+SEQUENCES = "sequence_id long, lengths array<long>, ids binary"
+# A task pads 2 to this power consecutive sequences at a time.
+BLOCK_BITS = 8
+
+
+def _padded(pieces: pa.Table, window: int, pad_id: int) -> pa.RecordBatch:
+    lengths, firsts = pieces["length"].to_numpy(), np.flatnonzero(pieces["offset"].to_numpy() == 0)
+    is_token = np.arange(window) < np.add.reduceat(lengths, firsts)[:, None]
+    ids = np.full(is_token.shape, pad_id, TOKEN_ID)
+    ids[is_token] = np.frombuffer(b"".join(pieces["ids"].to_pylist()), TOKEN_ID)
+    columns = {
+        "sequence_id": pieces["sequence_id"].to_numpy()[firsts],
+        "lengths": arrays.lists(lengths, np.append(firsts, len(lengths))),
+        "ids": arrays.binary_slices(ids.ravel(), window * np.arange(len(firsts) + 1)),
+    }
+    return pa.record_batch(columns)
 
-def deal_sequences(
-    pieces: DataFrame, window: int, shards: int, seed: int = 0, pad_id: int = 0
+
+def pack_sequences(
+    docs: DataFrame, tokenizer: str, packing: Packing = Packing(), pad_id: int = 0
 ) -> DataFrame:
-    """The rows of `assemble_sequences` with `shard` and `slot`, in an order that `seed` decides.
+    """The rows of `pack_documents` followed by `assemble_sequences`, without shuffling any token.
+
+    The pieces are joined in the task that cut them, where they still lie in order. Null, empty,
+    long and repeated texts, other columns and an empty table are treated as in `pack_documents`.
+    """
+    window = packing.window
+
+    def pad(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_padded(block, window, pad_id) for block in arrays.stretches(batches, "block"))
+
+    block = F.shiftright("sequence_id", BLOCK_BITS).alias("block")
+    return pack_documents(docs, tokenizer, packing).select("*", block).mapInArrow(pad, SEQUENCES)
+
+
+def deal_sequences(sequences: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+    """Add a `shard` and a `slot` to padded sequences, in an order that `seed` decides.
 
     The shards' lengths are at most one sequence apart, so data-parallel workers end an epoch
     together. The order does not depend on the partitioning, and ties of its hash go to the smaller
-    `sequence_id`. Other columns are ignored. With few sequences some shards stay empty, and an
-    empty table gives an empty one.
+    `sequence_id`. Columns with the added names are replaced. With few sequences some shards stay
+    empty, and an empty table gives an empty one.
     """
-    sequences = materialize(assemble_sequences(pieces, window, pad_id), "sequences")
     keys = [F.xxhash64("sequence_id", F.lit(seed)), F.col("sequence_id")]
-    return histogram_sort(sequences, keys, F.lit(TOKEN_ID.itemsize * window), shards, tolerance=0)
+    return histogram_sort(
+        materialize(sequences, "sequences"), keys, F.octet_length("ids"), shards, tolerance=0
+    )
 
 
 def manifest(sequences: DataFrame) -> DataFrame:

@@ -23,6 +23,10 @@ def token_stream(texts):
     return np.array([i for text in encoded for i in (*text.ids, 1)], "<u4").tobytes()
 
 
+def sequences_of(docs):
+    return training_set.pack_sequences(docs, packing.tokenizer_file(queries.TOKENIZER))
+
+
 def unpadded(sequences):
     in_order = sorted(sequences, key=lambda row: row["sequence_id"])
     return b"".join(row["ids"][: 4 * sum(row["lengths"])] for row in in_order)
@@ -42,21 +46,30 @@ def test_the_written_shards_hold_every_token_once_as_the_manifest_says(spark, ti
         assert entry["n_tokens"] == len(unpadded(own)) // 4 == 2048 * len(own) - entry["n_padding"]
 
 
+def test_joining_pieces_in_place_equals_grouping_them(spark):
+    rows = [(0, None), *((n, prose(n, 7 * n)) for n in range(1, 60)), (60, prose(0, 100_000))]
+    docs, path = documents(spark, *rows), packing.tokenizer_file(queries.TOKENIZER)
+    small = packing.Packing(window=16, run_bytes=1000)
+    in_place = training_set.pack_sequences(docs, path, small, pad_id=7)
+    grouped = packing.assemble_sequences(packing.pack_documents(docs, path, small), 16, pad_id=7)
+    assert dicts(in_place.orderBy("sequence_id")) == dicts(grouped.orderBy("sequence_id"))
+
+
 def test_only_the_seed_decides_the_order_of_odd_rows(spark):
     rows = [(None, "no id"), (0, None), (1, ""), *[(2, prose(0, 90))] * 9, (3, prose(1, 20_000))]
-    pieces = queries.packed_pieces(with_clashing_columns(documents(spark, *rows)))
-    pieces = pieces.withColumns({name: F.lit(name) for name in ("shard", "slot", "lengths", "a.b")})
-    dealt = training_set.deal_sequences(pieces, 2048, shards=3)
+    sequences = sequences_of(with_clashing_columns(documents(spark, *rows)))
+    sequences = with_clashing_columns(sequences).withColumn("shard", F.lit("old"))
+    dealt = training_set.deal_sequences(sequences, shards=3)
     assert unpadded(dicts(dealt)) == token_stream(text for _, text in rows)
     order = column(dealt.orderBy("shard", "slot"), "sequence_id")
     assert order != sorted(order)
-    anew = (training_set.deal_sequences(pieces.repartition(5), 2048, 3, seed) for seed in (0, 1))
+    anew = (training_set.deal_sequences(sequences.repartition(5), 3, seed) for seed in (0, 1))
     first, again, other = (bag(training_set.manifest(rows)) for rows in (dealt, *anew))
     assert first == again != other
 
 
 @pytest.mark.parametrize("n_documents", [0, 1])
 def test_shards_without_a_sequence_are_left_out_of_the_manifest(spark, n_documents):
-    pieces = queries.packed_pieces(documents(spark, *[(1, "")] * n_documents))
-    manifest = training_set.manifest(training_set.deal_sequences(pieces, 2048, shards=4))
+    sequences = sequences_of(documents(spark, *[(1, "")] * n_documents))
+    manifest = training_set.manifest(training_set.deal_sequences(sequences, shards=4))
     assert column(manifest, "n_padding") == [2047] * n_documents
