@@ -71,14 +71,16 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, purpose: str, partition_by: str | None = None, codec: str | None = None
+) -> DataFrame:
     """Compute `df` once into shared scratch space and continue from the written rows.
 
     This cuts the lineage in a way that outlives any executor, and gives the optimizer the true
-    size of the rows.
+    size of the rows. A `codec` takes the place of the session's Parquet compression.
     """
     folder = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(folder, partitionBy=partition_by)
+    df.write.parquet(folder, partitionBy=partition_by, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

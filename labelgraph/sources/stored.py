@@ -141,11 +141,15 @@ def marking_writer(df: DataFrame) -> DataFrameWriter:
 
 
 def write_table(
-    df: DataFrame, path: str, tag: str = "", partition_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    tag: str = "",
+    partition_by: Sequence[str] = (),
+    codec: str | None = None,
 ) -> DataFrame:
     """Replace the Parquet table at `path` and return the rows as written."""
     folder = next_folder(df.sparkSession, path, tag)
-    marking_writer(df).parquet(folder, partitionBy=list(partition_by) or None)
+    marking_writer(df).parquet(folder, partitionBy=list(partition_by) or None, compression=codec)
     written = df.sparkSession.read.schema(df.schema).parquet(folder)
     return written.select(list(map(column_named, df.columns))) if partition_by else written
 
