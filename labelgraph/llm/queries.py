@@ -120,8 +120,8 @@ def training_shards(
     tokenizer = packing.tokenizer_file(TOKENIZER, tokenizer_dir)
     sequences = training_set.pack_sequences(read(spark, sf_dir, "documents"), tokenizer)
     dealt = training_set.deal_sequences(sequences, shards)
-    written = sharding.write_shards(dealt, Outputs(spark, output_dir).path("sequences"))
-    return training_set.manifest(written)
+    path = Outputs(spark, output_dir).path("sequences")
+    return training_set.manifest(sharding.write_shards(dealt, path, training_set.CODEC))
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

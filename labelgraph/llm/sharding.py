@@ -93,6 +93,7 @@ def shard_documents(docs: DataFrame, shards: int, **options) -> DataFrame:
     return histogram_sort(docs, keys, document_size(), shards, **options)
 
 
-def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+def write_shards(sharded: DataFrame, path: str, codec: str | None = None) -> DataFrame:
     """Store sharded rows with one folder per shard and each file in the order of `slot`."""
-    return write_table(sharded.sortWithinPartitions("shard", "slot"), path, partition_by=["shard"])
+    in_order = sharded.sortWithinPartitions("shard", "slot")
+    return write_table(in_order, path, partition_by=["shard"], codec=codec)

@@ -17,6 +17,8 @@ from labelgraph.runtime import materialize
 SEQUENCES = "sequence_id long, lengths array<long>, ids binary"
 # A task pads 2 to this power consecutive sequences at a time.
 BLOCK_BITS = 8
+# Token ids seldom repeat in runs, so only a codec with entropy coding stores them tightly.
+CODEC = "zstd"
 
 
 def _padded(pieces: pa.Table, window: int, pad_id: int) -> pa.RecordBatch:
@@ -58,9 +60,8 @@ def deal_sequences(sequences: DataFrame, shards: int, seed: int = 0) -> DataFram
     empty, and an empty table gives an empty one.
     """
     keys = [F.xxhash64("sequence_id", F.lit(seed)), F.col("sequence_id")]
-    return histogram_sort(
-        materialize(sequences, "sequences"), keys, F.octet_length("ids"), shards, tolerance=0
-    )
+    stored = materialize(sequences, "sequences", codec=CODEC)
+    return histogram_sort(stored, keys, F.octet_length("ids"), shards, tolerance=0)
 
 
 def manifest(sequences: DataFrame) -> DataFrame:
