@@ -161,3 +161,12 @@ def test_a_stopped_job_repeats_no_finished_call(spark, tmp_path, out):
         assert_rows(answers, [(name, str(1 / int(name))) for name in names])
     assert len(spy.calls()) == model().log().where("replied_at IS NOT NULL").count() == 20
     assert len(set(column(model().log(), "reply_id"))) == 20
+
+
+def test_a_refusal_halves_a_fast_task_s_rate_and_no_more(clock):
+    pacer = pacing.Pacer(0)
+    for _ in range(200):
+        clock.sleep(0.0001)
+        started = pacer.wait()
+    pacer.refused(started, 0)
+    assert pacer.wait() - started == pytest.approx(0.0002)
