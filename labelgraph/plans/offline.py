@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import threading
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgraph.functions.text import digest
 from labelgraph.operators.call_log import CALL, latest_answers
 from labelgraph.operators.enrichment import Responder
-from labelgraph.operators.joins import attach, stack
+from labelgraph.operators.joins import among, attach, screened, stack
 from labelgraph.operators.questions import Question
 from labelgraph.runtime import materialize, materialize_measured, side_by_side
 from labelgraph.schemas import INT, STRING, struct
@@ -28,6 +28,14 @@ LEDGER = struct(request_key=STRING, task=STRING, request=STRING, round_no=INT, p
 ROUNDS = {"indication": 1, "contraindication": 1, "verify": 2, "choose": 3}
 LAST_ROUND = 4
 
+# These tables are largely digests in hex, which the default compression leaves at their length.
+CODEC = "zstd"
+
+
+def request_key() -> Column:
+    """The key under which a row's `task` and `request` are exported."""
+    return digest(F.concat_ws("\n", *CALL)).alias("request_key")
+
 
 class Batches:
     """The offline requests of one output folder, whose answers go into the store of a `model`."""
@@ -43,23 +51,27 @@ class Batches:
 
     def export(self, requests: DataFrame) -> None:
         """Replace the files `requests` by some distinct `task, request, prompt` rows."""
-        key = digest(F.concat_ws("\n", *CALL))
-        keyed = stack([self.ledger().limit(0), requests]).withColumn("request_key", key)
-        known = self.ledger().select("request_key", F.lit(True).alias("known"))
-        keyed, n_new = materialize_measured(
-            keyed.join(known, "request_key", "left"), "requests", F.count_if(F.isnull("known"))
-        )
+        known = self.ledger().select(*CALL, F.lit(True).alias("known"))
+        marked = stack([self.ledger().limit(0), requests.join(known, CALL, "left")])
+        keyed = marked.withColumn("request_key", request_key())
+        n_unknown = F.count_if(F.isnull("known"))
+        keyed, n_new = materialize_measured(keyed, "requests", n_unknown, codec=CODEC)
         batch_files.export_requests(keyed, self.outputs.path("requests"))
         if n_new:
-            append_batch(keyed.where("known IS NULL").select(LEDGER.names), self._ledger)
+            new = keyed.where("known IS NULL").select(LEDGER.names)
+            append_batch(new, self._ledger, codec=CODEC)
 
     def import_results(self, folder: str) -> None:
         """Store the results in some files, and set the other lines aside in `rejected_results`."""
-        lines = batch_files.read_results(self.outputs.spark, folder)
-        lines = materialize(lines.withColumnRenamed("request", "request_key"), "results")
-        exported = self.ledger().select("request_key", *CALL)
-        results = attach(lines.where("readable"), exported, ["request_key"])
-        unusable = stack([lines.where("NOT readable"), results.where("task IS NULL")])
+        lines, key = batch_files.read_results(self.outputs.spark, folder), ["request_key"]
+        lines = materialize(lines.withColumnRenamed("request", *key), "results", codec=CODEC)
+        readable = lines.where("readable")
+        exported = screened(self.ledger().select(*key, *CALL), readable, key)
+        matched = attach(readable.drop("file_name", "line"), exported, key)
+        matched = matched.withColumn(*key, F.when(F.isnull("task"), F.col(*key)))
+        results = materialize(matched, "results", codec=CODEC)
+        strays = among(readable, results.where("task IS NULL"), key)
+        unusable = stack([lines.where("NOT readable"), strays])
         side_by_side(
             self.outputs.spark,
             lambda: self.model.remember_calls(results.where("task IS NOT NULL")),
@@ -67,21 +79,23 @@ class Batches:
         )
 
     def awaited(self) -> DataFrame | None:
-        """The keys that were exported last, if no result at all has come for them yet."""
+        """The requests that were exported last, if no result at all has come for them yet."""
         last = last_batch(self.outputs.spark, self._ledger)
-        requests = last and self.outputs.spark.read.schema(LEDGER).parquet(last.folder)
-        if last is None or not requests.join(self.model.stored(), CALL, "left_semi").isEmpty():
+        if last is None:
             return None
-        return requests.select("request_key")
+        requests = self.outputs.spark.read.schema(LEDGER).parquet(last.folder).select(CALL)
+        return requests if among(self.model.stored(), requests, CALL).isEmpty() else None
 
     def account(self) -> DataFrame:
-        """The ledger with each request's `response` and `status`: `ok`, `pending` or `error`."""
-        awaited = self.awaited() or self.ledger().select("request_key").limit(0)
-        pending = awaited.withColumn("status", F.lit("pending"))
-        marked = self.ledger().join(pending, "request_key", "left")
+        """Each request's `round_no`, `response` and `status`: `ok`, `pending` or `error`.
+
+        Keys and prompts stay in the ledger.
+        """
+        awaited = self.awaited() or self.ledger().select(CALL).limit(0)
+        marked = self.ledger().join(awaited.withColumn("status", F.lit("pending")), CALL, "left")
         status = F.nvl2("reply_id", F.lit("ok"), F.coalesce("status", F.lit("error")))
         answered = marked.join(latest_answers(self.model.log()), CALL, "left")
-        return answered.select(*LEDGER.names, status.alias("status"), "response")
+        return answered.select(*CALL, "round_no", status.alias("status"), "response")
 
 
 class AnswersNeeded(Exception):
@@ -106,11 +120,13 @@ class OfflineModel(Responder):
     def ask(
         self, rows: DataFrame, question: Question, answer: str = "answer", origin: str | None = None
     ) -> DataFrame:
-        unasked = self.open_requests(rows, question).join(self._exported, CALL, "left_anti")
-        new, n_new = materialize_measured(unasked, "requests", F.count("*"))
+        exported = self._exported.where(F.col("task").isin(*map(self.logged_as, question.tasks)))
+        unasked = self.open_requests(rows, question).join(exported, CALL, "left_anti")
+        new, n_new = materialize_measured(unasked, "requests", F.count("*"), codec=CODEC)
         if n_new == 0:
             return super().ask(rows, question, answer, origin)
         round_no = F.lit(ROUNDS.get(question.tasks[0].partition("_")[0], LAST_ROUND))
+        new = new.withColumn("round_no", round_no)
         with self._gathering:
-            self.wanted.append(append_batch(new.withColumn("round_no", round_no), self._pending))
+            self.wanted.append(append_batch(new, self._pending, codec=CODEC))
         raise AnswersNeeded(question.tasks)

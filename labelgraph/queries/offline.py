@@ -17,7 +17,7 @@ from labelgraph.functions import column_named
 from labelgraph.operators import questions
 from labelgraph.operators.call_log import CALL
 from labelgraph.operators.enrichment import Responder
-from labelgraph.operators.joins import stack
+from labelgraph.operators.joins import among, attach, stack
 from labelgraph.operators.questions import Prompts
 from labelgraph.plans.answers import stored_model
 from labelgraph.plans.lists import BuildSettings, list_build
@@ -56,11 +56,12 @@ def offline_build(
     if batches.awaited() is None:
         offline = OfflineModel(model, batches.ledger())
         with suppress(AnswersNeeded):
-            list_build(inputs, outputs, offline, settings).run()
+            list_build(inputs, outputs, offline, settings, save_searches=True).run()
         batches.export(stack([batches.ledger().limit(0), *offline.wanted]).dropDuplicates(CALL))
     account = outputs.save("request_account", batches.account())
-    batch_files.export_requests(account.where("status = 'error'"), outputs.path("resubmit"))
-    return account.select(*CALL, "round_no", "status", "response")
+    failed = among(batches.ledger(), account.where("status = 'error'"), CALL)
+    batch_files.export_requests(failed, outputs.path("resubmit"))
+    return account
 
 
 def _table(inputs: Inputs, name: str) -> DataFrame:

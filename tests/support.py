@@ -143,3 +143,10 @@ def computed_ahead(cases, compute):
     with ThreadPoolExecutor(8) as pool:
         yield {case: pool.submit(compute, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
+
+
+def calls_of(monkeypatch, owner, name):
+    """A list that gets the positional arguments of every call of a function from now on."""
+    calls, function = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *a, **k: calls.append(a) or function(*a, **k))
+    return calls

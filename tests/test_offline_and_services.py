@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from labelgraph.operators import lookup
 from labelgraph.operators.calling import CallPolicy
 from labelgraph.operators.context import extract_context
 from labelgraph.plans.answers import stored_model
@@ -13,7 +14,16 @@ from labelgraph.plans.release import read_asset
 from labelgraph.queries import builds, extraction, offline
 from labelgraph.sources.batch_files import read_requests
 from labelgraph.sources.folders import Inputs, Outputs
-from tests.support import add_file, assert_rows, bag, column, ok_replies, sha, write_tables
+from tests.support import (
+    add_file,
+    assert_rows,
+    bag,
+    calls_of,
+    column,
+    ok_replies,
+    sha,
+    write_tables,
+)
 from tests.test_enrichment import Spy, passages
 from tests.test_rebuilds import SETTINGS, label
 
@@ -133,3 +143,22 @@ def test_services_link_a_build_its_update_and_its_release(spark, tmp_path, out):
     assert repeated == {("lookup_disease", "down"): 10}
     relinked = builds.update_build(spark, data, out, settings, relink=True)
     assert column(relinked, "change_kind") == ["removed"] * 2
+
+
+def test_an_offline_build_searches_again_only_in_a_new_lexicon(spark, tmp_path, out, monkeypatch):
+    data = write_tables(
+        tmp_path / "tables",
+        label_archives=[label(1, "a", "for flu")],
+        lexicon=[("M:1", "flu", "flu", "disease")],
+        replies=ok_replies(("indication", sha("for flu"), "flu")),
+    )
+    searches = calls_of(monkeypatch, lookup, "prefix_matches")
+
+    def go_on():
+        folder = results(spark, out, lambda prompt: "FALSE")
+        return set(column(offline.offline_build(spark, data, out, folder, SETTINGS), "task"))
+
+    offline.offline_build(spark, data, out, None, SETTINGS)
+    assert go_on() == {"verify_disease", "choose_disease"} and len(searches) == 1
+    add_file(data, "lexicon", [("A:1", "a", "a", "drug")])
+    assert "verify_drug" in go_on() and len(searches) == 2

@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from labelgraph.operators import questions
-from labelgraph.operators.joins import attach, salted_join
+from labelgraph.operators import downfill, joins, questions, tracing
+from labelgraph.operators.joins import among, attach, not_among, salted_join, screened
 from labelgraph.queries import extraction, files, linking, merging, reports
-from tests.support import assert_rows, column, recorded, settings
+from tests.support import assert_rows, calls_of, column, frame, recorded, settings, table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -98,3 +98,14 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir, plan_of):
 def test_archives_are_parsed_once_and_never_shuffled(spark, tiny_dir, plan_of):
     plan = plan_of(files.label_sections(spark, tiny_dir))
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("n_words", [1, joins.SCREEN_WORDS])
+def test_a_screen_loses_no_row_however_crowded_it_is(spark, monkeypatch, n_words):
+    monkeypatch.setattr(joins, "SCREEN_WORDS", n_words)
+    rows = spark.range(5000).selectExpr("nullif(id, 0) AS id")
+    keys, on = spark.range(0, 5000, 50).selectExpr("int(nullif(id, 0)) AS key"), {"id": "key"}
+    assert_rows(column(among(rows, keys, on), "id"), range(50, 5000, 50))
+    others = [None, *(n for n in range(5000) if n % 50)]
+    assert_rows(column(not_among(rows, keys, on), "id"), others)
+    assert (screened(rows, keys, on).count() < 110) == (n_words > 1)
