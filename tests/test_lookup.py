@@ -13,6 +13,7 @@ from labelgraph.queries import linking as jobs
 from labelgraph.sources.folders import Outputs
 from tests.support import (
     assert_rows,
+    calls_of,
     column,
     frame,
     read_rows,
@@ -175,3 +176,11 @@ def test_a_saved_list_is_renormalized_in_place(spark, tiny_dir, tmp_path, out):
     after = Outputs(spark, out).read("renormalized_rows")
     assert_rows(after.select("row_id", "drug_id"), before.select("row_id", "drug_id"))
     assert set(column(after, "curie_drug")) == {"NEW:1", None}
+
+
+def test_a_bounded_search_shuffles_only_entries_that_concern_its_names(spark, monkeypatch):
+    known = lexicon(spark, ("D:a", "x7"), *((f"D:{n}", f"x{n} y{n} fever") for n in range(1000)))
+    matched, scored = (calls_of(monkeypatch, lookup, f) for f in ("word_matches", "score_matches"))
+    found = SynonymIndex(known, 3).candidates(diseases(spark, "x7 fever"), 3)
+    assert_rows(found.select("rank", "curie"), [(1, "D:7"), (2, "D:a")])
+    assert max(call[1].count() for call in matched + scored) < 10
