@@ -109,3 +109,23 @@ def test_a_screen_loses_no_row_however_crowded_it_is(spark, monkeypatch, n_words
     others = [None, *(n for n in range(5000) if n % 50)]
     assert_rows(column(not_among(rows, keys, on), "id"), others)
     assert (screened(rows, keys, on).count() < 110) == (n_words > 1)
+
+
+def test_a_salted_join_shuffles_only_keys_that_both_sides_have(spark, monkeypatch):
+    rows, partners = spark.range(1000), spark.range(990, 3000)
+    joined = calls_of(monkeypatch, joins, "attach")
+    with settings(spark, NO_BROADCAST):
+        assert_rows(column(salted_join(rows, partners, "id", "id"), "id"), range(990, 1000))
+    assert max(side.count() for side in joined[0][:2]) < 20
+
+
+def test_tracing_sums_the_mentions_up_once(spark, plan_of):
+    evidence = spark.range(2).selectExpr(
+        *(f"'a' AS {name}" for name in ("relation", "drug_id", "disease_id", "source")),
+        "'flu' AS disease_name",
+        "id AS document_id",
+    )
+    heirs = frame(spark, "disease_id string, heir string, depth int", ("a", "b", 1))
+    traced = tracing.trace_pairs(evidence, heirs)
+    assert "collect_set" not in plan_of(traced)
+    assert_rows(traced.select("disease_id", "depth", "n_documents"), [("a", 0, 2), ("b", 1, 2)])
