@@ -129,3 +129,15 @@ def test_tracing_sums_the_mentions_up_once(spark, plan_of):
     traced = tracing.trace_pairs(evidence, heirs)
     assert "collect_set" not in plan_of(traced)
     assert_rows(traced.select("disease_id", "depth", "n_documents"), [("a", 0, 2), ("b", 1, 2)])
+
+
+def test_downfill_tells_new_pairs_from_asserted_ones_while_it_groups_them(spark, plan_of):
+    rows = [(drug, term, f"via {term}") for drug in ("A", None) for term in "ab"]
+    asserted = frame(spark, "drug_id string, disease_id string, drug_label string", *rows)
+    heirs = frame(spark, "disease_id string, heir string", *map(tuple, ["ab", "ac", "bc"]))
+    filled = downfill.downfill(asserted, heirs, table(spark, "ontology_nodes"), ["drug_label"])
+    assert "LeftAnti" not in plan_of(filled)
+    assert_rows(
+        filled.where("inferred").select(asserted.columns),
+        [("A", "c", "via a"), (None, "b", "via a"), (None, "c", "via a")],
+    )
