@@ -22,7 +22,6 @@ from labelgraph.operators.questions import Prompts
 from labelgraph.plans.answers import stored_model
 from labelgraph.plans.lists import BuildSettings, list_build
 from labelgraph.plans.offline import AnswersNeeded, Batches, OfflineModel
-from labelgraph.runtime import materialize
 from labelgraph.schemas import TABLES
 from labelgraph.sources import batch_files
 from labelgraph.sources.folders import Inputs, Outputs
@@ -87,6 +86,26 @@ def export_column_prompts(
     return batch_files.read_requests(spark, outputs.path("requests"))
 
 
+def _with_answers(rows: DataFrame, columns: dict[str, list[str]], model: Responder) -> DataFrame:
+    """Add the `columns`, each given by its base prompt and input column.
+
+    Only the distinct values are asked about, so the rows move once per input column.
+    """
+    hidden = {name: f"_answer_{number}" for number, name in enumerate(columns)}
+    answered = rows
+    for input_column in dict.fromkeys(asked for _, asked in columns.values()):
+        value = column_named(input_column).cast("string").alias("_value")
+        values = rows.select(value).where("_value != ''").distinct()
+        for name, (prompt, asked) in columns.items():
+            if asked == input_column:
+                question = questions.own_prompt(prompt, F.col("_value"))._replace(repeats=False)
+                values = model.ask(values, question, hidden[name])
+        answered = attach(answered.select("*", value), values, ["_value"]).drop("_value")
+    for name, answer in hidden.items():
+        answered = answered.withColumn(name, F.col(answer)).drop(answer)
+    return answered
+
+
 def annotate_column(
     spark: SparkSession,
     data_dir: str,
@@ -113,7 +132,4 @@ def annotate_column(
     columns = json.loads(outputs.read(saved).first()[0]) if outputs.has(saved) else {}
     columns[output_column] = base_prompt, input_column
     outputs.save(saved, spark.range(1).select(F.lit(json.dumps(columns)).alias("columns")))
-    for number, (name, (prompt, asked)) in enumerate(columns.items()):
-        rows = materialize(rows, "annotated") if number else rows
-        rows = model.ask(rows, questions.own_prompt(prompt, column_named(asked)), name)
-    return outputs.save(f"{table}_annotated", rows)
+    return outputs.save(f"{table}_annotated", _with_answers(rows, columns, model))

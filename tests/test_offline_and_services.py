@@ -8,6 +8,7 @@ import pytest
 from labelgraph.operators import lookup
 from labelgraph.operators.calling import CallPolicy
 from labelgraph.operators.context import extract_context
+from labelgraph.operators.enrichment import Responder
 from labelgraph.plans.answers import stored_model
 from labelgraph.plans.lists import BuildSettings
 from labelgraph.plans.release import read_asset
@@ -162,3 +163,13 @@ def test_an_offline_build_searches_again_only_in_a_new_lexicon(spark, tmp_path,
     assert go_on() == {"verify_disease", "choose_disease"} and len(searches) == 1
     add_file(data, "lexicon", [("A:1", "a", "a", "drug")])
     assert "verify_drug" in go_on() and len(searches) == 2
+
+
+def test_own_prompts_are_looked_up_once_per_distinct_value(spark, tmp_path, out, monkeypatch):
+    data = write_tables(tmp_path / "tables", passages=passages(*"ab" * 20, None))
+    offline.export_column_prompts(spark, data, out, "Say")
+    folder = results(spark, out, lambda text: text[-1])
+    asked = calls_of(monkeypatch, Responder, "ask")
+    rows = offline.annotate_column(spark, data, out, folder, "said", "Say")
+    assert bag(rows.select("text", "said")) == {("a", "a"): 20, ("b", "b"): 20, (None, None): 1}
+    assert [call[1].count() for call in asked] == [2]
