@@ -1,14 +1,18 @@
 """The groups of terms that all reach each other, found without listing who reaches whom.
 
-Every term draws a number, and learns the least number above it and the least below it. Terms on one
-cycle learn the same two. Where both are equal, the term lies on a cycle with the holder of that
-number, and is settled. Links between terms that learned different numbers lie on no cycle, and
-dropping them breaks the graph into parts. Small parts are searched by one task each, and large ones
-are broken up again. No table ever has more than two rows per link and term.
+A link to a term without children, or from one without parents, lies on no cycle. Peeling those off
+leaves little of a hierarchy, and what is left is searched at once if it is small.
+
+Otherwise every term draws a number, and learns the least number above it and the least below it.
+Terms on one cycle learn the same two. Where both are equal, the term lies on a cycle with the
+holder of that number, and is settled. Links between terms that learned different numbers lie on no
+cycle, and dropping them breaks the graph into parts. Small parts are searched by one task each, and
+large ones are broken up again. No table ever has more than two rows per link and term.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
@@ -22,6 +26,8 @@ from labelgraph.operators.joins import attach, stack
 from labelgraph.runtime import materialize, materialize_measured
 
 LINKS_PER_TASK = 250_000
+# Peeling goes on while a pass leaves at most this share of the links, so its work stays linear.
+LEFT_BY_A_USEFUL_PASS = 0.85
 ENDS = ("parent", "child")
 GROUP = ("group_id", "n_terms")
 
@@ -33,6 +39,20 @@ def with_ends(links: DataFrame, values: DataFrame, suffix: str) -> DataFrame:
     return links
 
 
+def _peeled(links: DataFrame, few_enough: int) -> tuple[DataFrame, int]:
+    """Some of the links, among them all that lie on a cycle, and their number."""
+    n_links = math.inf
+    while True:
+        ends = links.selectExpr("stack(2, parent, true, child, false) AS (id, is_parent)")
+        roles = ends.groupBy("id").agg(F.expr("min(is_parent) != max(is_parent) AS is_inner"))
+        inner = materialize(roles.where("is_inner").select("id"), "inner-terms")
+        for end in reversed(ENDS):
+            links = attach(links, inner, {end: "id"}, "left_semi")
+        before, (links, n_links) = n_links, materialize_measured(links, "peeled", F.count("*"))
+        if not few_enough < n_links <= LEFT_BY_A_USEFUL_PASS * before:
+            return links, n_links
+
+
 def _least_numbers(links: DataFrame) -> DataFrame:
     """For each `node`, the least `above` and the least `below` it, counting itself as both.
 
@@ -93,6 +113,11 @@ def _search_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(list(zip(*some)), names=["node", "root"])
 
 
+def _roots_in_parts(links: DataFrame) -> DataFrame:
+    parts = links.select("part", *ENDS).repartition("part").sortWithinPartitions("part")
+    return parts.mapInArrow(_search_parts, "node long, root long")
+
+
 def _roots(links: DataFrame, links_per_task: int) -> DataFrame:
     """One `root` per group, for at least every `node` that shares its group with another."""
     found = []
@@ -106,25 +131,37 @@ def _roots(links: DataFrame, links_per_task: int) -> DataFrame:
             attach(inner, inner.groupBy("part").count(), ["part"], "inner"), "parts", F.max("count")
         )
         fits = F.col("count") <= links_per_task
-        small = sized.where(fits).drop("count").repartition("part").sortWithinPartitions("part")
-        found.append(small.mapInArrow(_search_parts, "node long, root long"))
+        found.append(_roots_in_parts(sized.where(fits)))
         if (largest or 0) <= links_per_task:
             return stack(found)
         links = sized.where(~fits).select(*ENDS)
 
 
-def term_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For the `id` of each end of a link: its group's least id `group_id`, and its `n_terms`."""
-    terms = links.select(F.explode(F.array(*ENDS)).alias("id")).distinct()
+def _terms(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array(*ENDS)).alias("id")).distinct()
+
+
+def _entangled(links: DataFrame, links_per_task: int) -> DataFrame:
+    """The rows of `term_groups` for the groups of several terms."""
+    links, n_links = _peeled(links.where("parent != child").select(*ENDS), links_per_task)
     # Hashing a long maps it one to one, so the numbers are in random order and yet all differ.
     number = F.xxhash64(F.monotonically_increasing_id())
-    terms = materialize(terms.withColumn("node", number), "terms")
-    numbered = with_ends(links.where("parent != child"), terms, "node")
-    numbered = materialize(numbered.select("parent_node", "child_node").toDF(*ENDS), "links")
-    rooted = terms.join(_roots(numbered, links_per_task), "node", "left")
+    terms = materialize(_terms(links).withColumn("node", number), "terms")
+    numbered = with_ends(links, terms, "node").select("parent_node", "child_node").toDF(*ENDS)
+    if n_links <= links_per_task:
+        roots = _roots_in_parts(numbered.withColumn("part", F.lit(0)))
+    else:
+        roots = _roots(materialize(numbered, "links"), links_per_task)
+    rooted = terms.join(roots, "node", "left")
     rooted = materialize(rooted.select("id", F.coalesce("root", "node").alias("root")), "roots")
     groups = rooted.groupBy("root").agg(F.min("id"), F.count("*")).toDF("root", *GROUP)
-    return attach(rooted, groups, ["root"], "inner").drop("root")
+    return attach(rooted, groups.where("n_terms > 1"), ["root"], "inner").drop("root")
+
+
+def term_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """For the `id` of each end of a link: its group's least id `group_id`, and its `n_terms`."""
+    terms = _terms(links).join(_entangled(links, links_per_task), "id", "left")
+    return terms.withColumn("group_id", F.coalesce("group_id", "id")).fillna(1, "n_terms")
 
 
 def terms_on_cycles(links: DataFrame) -> DataFrame:

@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelgraph.operators.cycles import Condensed
-from labelgraph.operators.joins import attach, range_join, salted_join
+from labelgraph.operators.joins import attach, range_join, salted_join, screened
 from labelgraph.operators.ordering import totals_before
 from labelgraph.runtime import materialize, materialize_measured
 from labelgraph.schemas import PAIR
 
 POSITIONS_PER_BLOCK = 1 << 18
+POSITIONS_PER_BIN = 16
 
 
 class Labels(NamedTuple):
@@ -154,9 +155,10 @@ def interval_labels(condensed: Condensed, block_size: int = POSITIONS_PER_BLOCK)
         .groupBy("node", "block", "stretch")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
+    intervals = attach(intervals, positions, ["node"], "inner").select("position", "first", "last")
     return Labels(
         attach(condensed.groups, positions, {"group_id": "node"}, "inner").select("id", "position"),
-        attach(intervals, positions, ["node"], "inner").select("position", "first", "last"),
+        materialize(intervals, "intervals"),
     )
 
 
@@ -174,6 +176,18 @@ def flag_subclass(rows: DataFrame, term: str, of: str, labels: Labels, flag: str
     return flagged.withColumn(flag, F.coalesce(flag, F.col(term) == F.col(of), F.lit(False)))
 
 
+def _telling_intervals(seats: DataFrame, within: Sequence[str], labels: Labels) -> DataFrame:
+    """The intervals of the seats, without most of those that hold no other seat of their list.
+
+    An interval inside one bin needs a seat in that bin. A longer one passes by its own seat's.
+    """
+    own, first, last = (f"{at} DIV {POSITIONS_PER_BIN}" for at in ("position", "first", "last"))
+    wider = labels.intervals.where("first != position OR last != position")
+    spans = salted_join(seats, wider, "position", spread_by=within[-1])
+    spans = spans.withColumn("_bin", F.expr(f"if({first} = {last}, {first}, {own})"))
+    return screened(spans, seats.withColumn("_bin", F.expr(own)), [*within, "_bin"])
+
+
 def count_relatives(
     listed: DataFrame, term: str, within: Sequence[str], labels: Labels
 ) -> DataFrame:
@@ -186,18 +200,22 @@ def count_relatives(
     placed = materialize(_placed(listed, term, labels, "position", "left"), "listed")
     seat = [*within, "position"]
     seats = placed.where("position IS NOT NULL").groupBy(seat).count()
-    ends = salted_join(seats, labels.intervals, "position", spread_by=within[-1]).selectExpr(
-        *seat, "count", "stack(2, first, -1, last, 1) AS (at, side)"
+    ends = _telling_intervals(seats, within, labels).selectExpr(
+        *seat,
+        "count",
+        "stack(2, first, -1, if(position BETWEEN first AND last, count, 0L), last, 1, 0L)"
+        " AS (at, side, own)",
     )
+    line = ends.union(seats.selectExpr(*seat, "count", "position", "0", "0L"))
     swept = totals_before(
-        ends.union(seats.selectExpr(*seat, "count", "position", "0")),
+        materialize(line, "line"),
         [*within, "at", "side", "position"],
         passed=F.expr("if(side = 0, count, 0)"),
         open=F.expr("-side * count"),
     )
     counts = swept.groupBy(seat).agg(
-        F.expr("sum(if(side = 0, open - count, 0)) AS n_broader"),
-        F.expr("sum(if(side = 0, -count, side * passed)) AS n_narrower"),
+        F.expr("sum(if(side = 0, open, -own)) AS n_broader"),
+        F.expr("sum(side * passed - own) AS n_narrower"),
     )
     inside = attach(placed.where("position IS NOT NULL"), counts, seat, "inner")
     rows = inside.unionByName(placed.where("position IS NULL"), allowMissingColumns=True)

@@ -17,7 +17,18 @@ from labelgraph.plans.ontology import SavedOntology
 from labelgraph.queries import hierarchy as jobs
 from labelgraph.queries import hierarchy_sql
 from labelgraph.sources import stored
-from tests.support import NEW_YEAR, assert_rows, bag, frame, run_sql, settings, write_tables
+from tests.support import (
+    NEW_YEAR,
+    assert_rows,
+    bag,
+    calls_of,
+    column,
+    frame,
+    run_sql,
+    settings,
+    table,
+    write_tables,
+)
 from tests.test_hierarchy import breadth_first, links
 
 pytestmark = pytest.mark.side_by_side
@@ -213,3 +224,29 @@ def test_lists_follow_an_ontology_across_the_limit_and_survive_a_stop(
     versions = set(Path(out, "ontology").iterdir())
     assert jobs.update_ontology(spark, new, out).isEmpty()
     assert set(Path(out, "ontology").iterdir()) == versions
+
+
+def test_a_hierarchy_is_peeled_down_to_its_cycles(spark, monkeypatch):
+    monkeypatch.delattr(cycles, "_least_numbers")
+    pairs = [*((n // 4, n) for n in range(1, 1000)), (21, 5), (7, 7)]
+    expected = [(term, min(group), len(group)) for term, group in groups_of(pairs).items()]
+    assert_rows(cycles.term_groups(links(spark, pairs), links_per_task=100), expected)
+
+
+def test_a_ring_that_no_task_holds_is_still_found_in_few_passes(spark, monkeypatch):
+    passes = calls_of(monkeypatch, cycles, "materialize_measured")
+    ring = spark.range(3000).selectExpr("'r' || id AS parent", "'r' || (id + 1) % 3000 AS child")
+    groups = cycles.term_groups(ring, links_per_task=100)
+    assert bag(groups.drop("id")) == {("r0", 3000): 3000} and len(passes) < 50
+
+
+def test_intervals_that_hold_no_listed_term_are_not_swept(spark, monkeypatch):
+    positions = spark.range(10_000).selectExpr("string(id) AS id", "id AS position")
+    own = positions.selectExpr("position", "position AS first", "position AS last")
+    hub = spark.range(100, 10_000, 100).selectExpr("0L", "id", "id")
+    swept = calls_of(monkeypatch, reachability, "totals_before")
+    rows = frame(spark, "drug int, term string", (1, "0"), (1, "500"), (1, "501"))
+    labels = reachability.Labels(positions, own.union(hub))
+    counted = reachability.count_relatives(rows, "term", ["drug"], labels)
+    assert_rows(counted, [(1, "0", 0, 1), (1, "500", 1, 0), (1, "501", 0, 0)])
+    assert swept[0][0].count() < 10
