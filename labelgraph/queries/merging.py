@@ -14,7 +14,6 @@ from labelgraph.operators.joins import attach
 from labelgraph.operators.ordering import totals_before
 from labelgraph.plans.lists import list_name
 from labelgraph.plans.pair_table import PairTable
-from labelgraph.runtime import materialize
 from labelgraph.schemas import INDICATION, PAIR, REGULATORS, RELATIONS, TABLES
 from labelgraph.sources.files import record_rows, rejected
 from labelgraph.sources.folders import Inputs, Outputs
@@ -67,7 +66,6 @@ def import_older_lists(
     parsed = read_older_lists(FileTree(spark, list(lists.values())).listing)
     source, relation = (F.lit(list(values))[F.col("root")] for values in zip(*lists))
     parsed = parsed.select(source.alias("source"), relation.alias("relation"), "*").drop("root")
-    parsed = materialize(parsed, "older-lists")
     sizes = parsed.groupBy("source", "relation", "file_id").agg(F.count("row_no").alias("n_rows"))
     firsts = totals_before(sizes, ["source", "relation", "file_id"], first_id=F.col("n_rows"))
     placed = attach(record_rows(parsed), firsts.select("file_id", "first_id"), ["file_id"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labelgraph.operators.joins import stack
 from labelgraph.operators.merging import SPREADSHEET_HEADERS
-from labelgraph.runtime import side_by_side
+from labelgraph.runtime import materialize, side_by_side
 from labelgraph.schemas import PAIR
 from labelgraph.sources.access import open_file
 from labelgraph.sources.compressed import codec_of, inflate, inner_suffix
@@ -68,7 +68,9 @@ def read_older_lists(listing: Listing) -> DataFrame:
     from_sheets = from_sheets.drop("sheet_row").replace(BAD_WORKBOOK, "unreadable", "status")
     others = files.where(~suffix.isin(WORKBOOK, *DELIMITED) & ~is_packed).drop(*BYTES_COLUMNS)
     ignored = others.withColumn("status", F.lit("ignored"))
-    return stack([from_text, from_packed, from_sheets, ignored])
+    # The sheets' rows are stored already.
+    from_delimited = materialize(stack([from_text, from_packed]), "older-lists")
+    return stack([from_delimited, from_sheets, ignored])
 
 
 def _header(path: str, is_workbook: bool, options: dict) -> Cells:
