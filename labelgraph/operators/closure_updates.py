@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from labelgraph.functions import ColumnOrName
 from labelgraph.operators import downfill, hierarchy
-from labelgraph.operators.joins import attach, salted_join, stack
+from labelgraph.operators.joins import among, attach, not_among, salted_join, stack
 from labelgraph.operators.ordering import first_row
 from labelgraph.runtime import materialize
 from labelgraph.schemas import RELATION_PAIR
@@ -47,11 +47,12 @@ def update_closure(saved: DataFrame, old_links: DataFrame, new_links: DataFrame)
     """
     changed = materialize(differences(old_links, new_links), "changed-links")
     parents = changed.selectExpr("parent AS ancestor").distinct()
-    above = attach(saved, parents, {"descendant": "ancestor"}, "left_semi").select("ancestor")
+    above = among(saved, parents, {"descendant": "ancestor"}).select("ancestor")
     affected = materialize(parents.union(above).distinct(), "affected")
-    kept, deleted = (attach(saved, affected, ["ancestor"], how) for how in ("anti", "semi"))
+    kept, deleted = (pick(saved, affected, ["ancestor"]) for pick in (not_among, among))
+    kept = materialize(kept, "kept")
 
-    near = hierarchy.closure(attach(new_links, affected, {"parent": "ancestor"}, "left_semi"))
+    near = hierarchy.closure(among(new_links, affected, {"parent": "ancestor"}))
     heads, tails = near.toDF("ancestor", "via", "before"), kept.toDF("via", "descendant", "after")
     far = salted_join(tails, heads, "via", spread_by="descendant")
     paths = near.union(far.selectExpr("ancestor", "descendant", "before + after"))
@@ -75,16 +76,25 @@ def update_closure(saved: DataFrame, old_links: DataFrame, new_links: DataFrame)
     return ClosureUpdate(kept.union(derived), changes, report)
 
 
+class InferredUpdate(NamedTuple):
+    """The inferred rows that stay, the pairs that were derived again, and which came or went."""
+
+    kept: DataFrame
+    derived: DataFrame
+    changes: DataFrame
+
+
 def update_inferred(
     inferred: DataFrame, asserted: DataFrame, heirs: ClosureUpdate, order: Sequence[ColumnOrName]
-) -> tuple[DataFrame, DataFrame]:
-    """The inferred pairs with their `drug_label` after `heirs` changed, and which came or went.
+) -> InferredUpdate:
+    """The inferred pairs with their `drug_label` after `heirs` changed.
 
     A pair is in doubt only if one of its drug's asserted diseases gained or lost it as an heir. It
     is derived again from the ancestors of its own disease.
     """
     turned = heirs.changes.where(F.col("change_kind") != MOVED).withColumn("depth", F.lit(0))
-    touched = downfill.pass_down(asserted.select(RELATION_PAIR), downfill.as_heirs(turned))
+    turned = materialize(downfill.as_heirs(turned), "turned")
+    touched = downfill.pass_down(asserted.select(RELATION_PAIR), turned)
     doubted = materialize(touched.distinct().join(asserted, RELATION_PAIR, "left_anti"), "doubted")
 
     ancestors = heirs.rows.selectExpr("descendant AS disease_id", "ancestor")
@@ -93,6 +103,6 @@ def update_inferred(
     on = {"relation": "relation", "drug_id": "drug_id", "ancestor": "disease_id"}
     supported = first_row(attach(upward, seeds, on, "inner"), RELATION_PAIR, ["_order"])
     derived = materialize(supported.select(*RELATION_PAIR, "drug_label"), "derived")
-    kept, deleted = (inferred.join(doubted, RELATION_PAIR, how) for how in ("anti", "semi"))
+    kept, deleted = (pick(inferred, doubted, RELATION_PAIR) for pick in (not_among, among))
     changes = differences(deleted.select(RELATION_PAIR), derived.select(RELATION_PAIR))
-    return kept.select(derived.columns).union(derived), changes
+    return InferredUpdate(kept, derived, changes)

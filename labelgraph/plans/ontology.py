@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelgraph.operators import downfill, hierarchy
-from labelgraph.operators.closure_updates import update_closure, update_inferred
-from labelgraph.operators.joins import stack, stack_flagged
+from labelgraph.operators.closure_updates import (
+    InferredUpdate,
+    differences,
+    update_closure,
+    update_inferred,
+)
+from labelgraph.operators.joins import among, not_among, stack, stack_flagged
 from labelgraph.operators.merging import by_precedence
-from labelgraph.runtime import materialize, side_by_side
+from labelgraph.runtime import materialize, materialize_measured, side_by_side
 from labelgraph.schemas import RELATION_PAIR
 from labelgraph.sources import stored
 
@@ -70,10 +75,10 @@ class SavedOntology:
             partial(update_closure, self.read("heirs"), *passable),
         )
         asserted = lists.where("NOT inferred")
-        pairs, turned = update_inferred(lists.where("inferred"), asserted, heirs, by_precedence())
+        pairs = update_inferred(lists.where("inferred"), asserted, heirs, by_precedence())
         versions = [old_links, self.read("terms")], [links, hierarchy.disease_terms(nodes)]
         if any(stored.stamp_rows(old) != stored.stamp_rows(new) for old, new in zip(*versions)):
-            inferred = hierarchy.with_term_name(pairs, "disease_id", nodes, "disease_label")
+            inferred = self._labelled(pairs, nodes)
             tables = {"links": links, "closure": closure.rows, "heirs": heirs.rows}
             tables["downfilled"] = stack_flagged("inferred", true=inferred, false=asserted)
             self._publish(tables, nodes, limit)
@@ -81,10 +86,20 @@ class SavedOntology:
         moved = closure.changes.select(F.lit("closure"), "*").toDF(*CHANGES)
         reports = {"closure": closure.report, "heirs": heirs.report}
         return (
-            stack([moved, turned.toDF(*CHANGES[:4])]),
+            stack([moved, pairs.changes.toDF(*CHANGES[:4])]),
             stack(row.select(F.lit(name).alias("asset"), "*") for name, row in reports.items()),
         )
 
+    def _labelled(self, pairs: InferredUpdate, nodes: DataFrame) -> DataFrame:
+        """All inferred pairs. One that stays keeps its `disease_label` unless the name changed."""
+        names = self.read("terms").distinct(), hierarchy.disease_terms(nodes).distinct()
+        renamed, n_renamed = materialize_measured(differences(*names), "renamed", F.count("*"))
+        kept, fresh = pairs.kept.select(*pairs.derived.columns, "disease_label"), pairs.derived
+        if n_renamed:
+            kept, stale = (pick(kept, renamed, {"disease_id": "id"}) for pick in (not_among, among))
+            fresh = fresh.union(stale.drop("disease_label"))
+        return kept.union(hierarchy.with_term_name(fresh, "disease_id", nodes, "disease_label"))
+
     def _publish(self, tables: dict[str, DataFrame], nodes: DataFrame, fanout_limit: int) -> None:
         folder = stored.next_folder(self.spark, self.path, f"{TAG_PREFIX}{fanout_limit}")
         stored.write_all(self.spark, folder, tables | {"terms": hierarchy.disease_terms(nodes)})

@@ -250,3 +250,19 @@ def test_intervals_that_hold_no_listed_term_are_not_swept(spark, monkeypatch):
     counted = reachability.count_relatives(rows, "term", ["drug"], labels)
     assert_rows(counted, [(1, "0", 0, 1), (1, "500", 1, 0), (1, "501", 0, 0)])
     assert swept[0][0].count() < 10
+
+
+def test_an_update_labels_only_new_and_renamed_pairs(spark, out, monkeypatch):
+    def version(children, **names):
+        nodes = ((f"MONDO:{n}", hierarchy.DISEASE_CATEGORY, names.get(n, n)) for n in "bcde")
+        edges = ((f"MONDO:{n}", hierarchy.SUBCLASS_OF, "MONDO:a") for n in children)
+        return table(spark, "ontology_nodes", *nodes), table(spark, "ontology_edges", *edges)
+
+    row = (1, "FDA", "indication", None, "A:1", "a", None, "MONDO:a", None, None, NEW_YEAR)
+    saved = SavedOntology(spark, out)
+    saved.save(*version("bcd"), table(spark, "linked_rows", row), 100)
+    labelled = calls_of(monkeypatch, hierarchy, "with_term_name")
+    saved.update(*version("bcde", c="renamed"))
+    inferred = saved.read("downfilled").where("inferred")
+    assert_rows(column(inferred, "disease_label"), ["b", "renamed", "d", "e"])
+    assert_rows(column(labelled[0][0], "disease_id"), ["MONDO:c", "MONDO:e"])
