@@ -228,9 +228,11 @@ def treatments_below(indications: DataFrame, labels: Labels, diseases: DataFrame
     placed = materialize(_placed(pairs, "disease_id", labels, "at", "left"), "indications")
     asked = diseases.toDF("disease_id").distinct()
     spans = attach(_placed(asked, "disease_id", labels, "position"), labels.intervals, ["position"])
+    spans = materialize(spans.drop("position"), "spans")
     treated = placed.where("at IS NOT NULL").select("at", "drug_id")
     hits = range_join(treated.select("at").distinct(), "at", spans, "first", "last")
-    inside = salted_join(treated, hits.select("at", "disease_id"), "at", spread_by="drug_id")
+    hits = materialize(hits.select("at", "disease_id"), "hits")
+    inside = salted_join(treated, hits, "at", spread_by="drug_id")
     outside = attach(placed.where("at IS NULL"), asked, ["disease_id"], "left_semi")
     found = inside.unionByName(outside).groupBy("disease_id", "drug_id")
     return found.agg(F.count("*").alias("n_diseases"))

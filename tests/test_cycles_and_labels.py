@@ -266,3 +266,13 @@ def test_an_update_labels_only_new_and_renamed_pairs(spark, out, monkeypatch):
     inferred = saved.read("downfilled").where("inferred")
     assert_rows(column(inferred, "disease_label"), ["b", "renamed", "d", "e"])
     assert_rows(column(labelled[0][0], "disease_id"), ["MONDO:c", "MONDO:e"])
+
+
+def test_a_branch_s_range_join_is_made_once(spark):
+    positions = spark.range(3).selectExpr("string(id) AS id", "id AS position")
+    intervals = positions.selectExpr("position", "position AS first", "2L AS last")
+    treated = frame(spark, "drug_id string, disease_id string", ("A", "1"), ("A", "2"))
+    labels = reachability.Labels(positions, intervals)
+    found = reachability.treatments_below(treated, labels, positions.select("id"))
+    assert "shiftright(" not in found._jdf.queryExecution().analyzed().toString()
+    assert_rows(found, [("0", "A", 2), ("1", "A", 2), ("2", "A", 1)])
