@@ -9,7 +9,7 @@ from labelgraph.operators import downfill, hierarchy, identifiers
 from labelgraph.queries import hierarchy as jobs
 from labelgraph.queries import hierarchy_sql
 from labelgraph.sources.stored import MissingTableError
-from tests.support import assert_rows, column, frame, run_sql, table
+from tests.support import assert_rows, calls_of, column, frame, run_sql, table
 
 pytestmark = pytest.mark.side_by_side
 
@@ -143,3 +143,11 @@ def test_identifiers_settle_over_long_chains(spark):
         table(spark, "equivalences", *((a, b, a) for a, b in steps))
     )
     assert_rows(settled, [(str(n), "ok", "299", "299", 299 - n) for n in range(300)])
+
+
+def test_late_passes_continue_only_pairs_that_a_long_jump_follows(spark, monkeypatch):
+    monkeypatch.setattr(hierarchy, "MAX_BROADCAST_BYTES", 0)
+    joined = calls_of(monkeypatch, hierarchy, "salted_join")
+    pairs = [*pairwise(range(7)), *(("hub", f"leaf {n}") for n in range(500))]
+    assert_rows(hierarchy.descendants(links(spark, pairs)), breadth_first(pairs))
+    assert joined[-1][1].count() < 10
