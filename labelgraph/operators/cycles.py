@@ -166,7 +166,7 @@ def term_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataF
 
 def terms_on_cycles(links: DataFrame) -> DataFrame:
     """The `id` of every term that reaches itself, some more than once."""
-    entangled = term_groups(links).where("n_terms > 1").select("id")
+    entangled = _entangled(links, LINKS_PER_TASK).select("id")
     return entangled.union(links.where("parent = child").select("parent"))
 
 

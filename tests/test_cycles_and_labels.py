@@ -276,3 +276,10 @@ def test_a_branch_s_range_join_is_made_once(spark):
     found = reachability.treatments_below(treated, labels, positions.select("id"))
     assert "shiftright(" not in found._jdf.queryExecution().analyzed().toString()
     assert_rows(found, [("0", "A", 2), ("1", "A", 2), ("2", "A", 1)])
+
+
+def test_the_audit_groups_only_terms_that_may_lie_on_a_cycle(spark, monkeypatch):
+    monkeypatch.delattr(cycles, "term_groups")
+    graph = links(spark, ["ab", "bc", "cb", "cd", "ee"])
+    audit = hierarchy.audit_ontology(table(spark, "ontology_nodes"), graph, root="a")
+    assert_rows(audit.select("id", "on_cycle"), [(term, term in "bce") for term in "abcde"])
