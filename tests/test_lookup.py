@@ -184,3 +184,11 @@ def test_a_bounded_search_shuffles_only_entries_that_concern_its_names(spark, mo
     found = SynonymIndex(known, 3).candidates(diseases(spark, "x7 fever"), 3)
     assert_rows(found.select("rank", "curie"), [(1, "D:7"), (2, "D:a")])
     assert max(call[1].count() for call in matched + scored) < 10
+
+
+def test_prefix_search_shuffles_only_starts_that_may_be_names(spark, monkeypatch):
+    synonyms = diseases(spark, *(f"x{n}fever" for n in range(1000))).toDF("entity_type", "synonym")
+    joined = calls_of(monkeypatch, lookup, "attach")
+    found = lookup.prefix_matches(diseases(spark, "x7fev"), synonyms, screen=True)
+    assert_rows(found, [("disease", "x7fev", "x7fever")])
+    assert joined[0][0].count() < 10
